@@ -26,12 +26,21 @@ from martwright.retail.dimensions import (
     OverwrittenDimension,
 )
 from martwright.retail.facts import FACTS, ITEM_FACT, ORDER_FACT, PAYMENT_FACT, RETURN_FACT, SHIPMENT_FACT, Fact
-from martwright.retail.feeds import CUSTOMERS, FEEDS, ORDER_CHILDREN, ORDERS, RETURNS, Feed, landed_before, open_input
+from martwright.retail.feeds import (
+    CUSTOMERS,
+    FEEDS,
+    LEDGER,
+    ORDER_CHILDREN,
+    ORDERS,
+    RETURNS,
+    Feed,
+    landed_before,
+    open_input,
+)
 from martwright.retail.issues import issue_ledger
 from martwright.session import concurrently
 from martwright.sources.warehouse import Draft, Warehouse, Written
 
-LEDGER = "data_quality_issues"
 AUDIT_RESULTS = "audit_results"
 BACKFILLED_THROUGH = "backfilled_through"
 

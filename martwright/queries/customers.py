@@ -22,7 +22,7 @@ from martwright.queries import CUTOFF
 from martwright.retail.control import LATE_QUEUE, REPAIR_REQUESTS, RUN_LOG
 from martwright.retail.derived import DerivedTables
 from martwright.retail.dimensions import CUSTOMER_HISTORY, DIM_CUSTOMER, NEW_CUSTOMER, PERIOD_STAMPS
-from martwright.retail.feeds import CUSTOMERS, open_input
+from martwright.retail.feeds import CUSTOMERS, LEDGER, open_input
 from martwright.session import concurrently
 from martwright.sources.warehouse import Warehouse
 
@@ -224,4 +224,4 @@ def purge_closed_customers(spark: SparkSession, input_folder: str) -> DataFrame:
     warehouse = _loaded_warehouse(spark, input_folder, [CUSTOMERS.raw, REPAIR_REQUESTS])
     with warehouse.publishing() as draft:
         report = purge.erase_customers(draft, draft[CUSTOMERS.raw], purge.closed_customers(draft[CUSTOMERS.staged]))
-    return report.where(f"table_name <> '{customers.QUARANTINE}'")
+    return report.where(f"table_name <> '{customers.QUARANTINE}'").replace(CUSTOMERS.ledger, LEDGER, "table_name")

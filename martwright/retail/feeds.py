@@ -32,6 +32,8 @@ from martwright.operators.staging import conform, with_effective_time
 from martwright.retail.control import CONTROL_SCHEMAS
 from martwright.sources.raw import InputTables
 
+LEDGER = "data_quality_issues"
+
 
 @dataclass(frozen=True, eq=False)
 class Feed:
@@ -60,7 +62,7 @@ class Feed:
     @property
     def ledger(self) -> str:
         """The feed's section of the issue ledger."""
-        return f"data_quality_issues_{self.name}"
+        return f"{LEDGER}_{self.name}"
 
     @property
     def held(self) -> str:

@@ -28,11 +28,12 @@ class Timeline:
 
     def __init__(self, periods: DataFrame, key: str, block_size: int = PERIODS_PER_BLOCK):
         self.key = key
-        self._periods = periods
+        self.periods = periods
+        self.longest = largest_group(periods, key)
+        self._blocked = periods
         self._levels: list[DataFrame] = []
-        longest = largest_group(periods, key)
-        if longest > block_size:
-            self._cut_into_blocks(longest, block_size)
+        if self.longest > block_size:
+            self._cut_into_blocks(block_size)
 
     def attach(self, rows: DataFrame, at: str, columns: Sequence[str], how: str = "inner") -> DataFrame:
         """Join `columns` (SQL expressions over a period) to the rows whose instant `at` it covers.
@@ -47,19 +48,19 @@ class Timeline:
         for level in self._levels:
             rows = lookup(rows, level, key, "left", inside)
             rows = rows.withColumn("_block", F.expr("coalesce(_inner, 0)")).drop("_inner", "_from", "_to")
-        periods = self._periods.selectExpr(*key, "valid_from AS _from", "valid_to AS _to", *columns)
+        periods = self._blocked.selectExpr(*key, "valid_from AS _from", "valid_to AS _to", *columns)
         return lookup(rows, periods, key, how, inside).drop("_block", "_from", "_to")
 
-    def _cut_into_blocks(self, longest: int, block_size: int) -> None:
-        long_keys = materialize(keys_above(self._periods, self.key, block_size), "long_histories")
-        short = lookup(self._periods, long_keys, self.key, "left_anti")
-        long = Sequences.of(lookup(self._periods, long_keys, self.key, "left_semi"), self.key, ["valid_from"])
+    def _cut_into_blocks(self, block_size: int) -> None:
+        long_keys = materialize(keys_above(self.periods, self.key, block_size), "long_histories")
+        short = lookup(self.periods, long_keys, self.key, "left_anti")
+        long = Sequences.of(lookup(self.periods, long_keys, self.key, "left_semi"), self.key, ["valid_from"])
         numbered = materialize(long.scan(_number=running_sum("1")).rows(), "numbered_periods")
-        self._periods = short.selectExpr("*", "0L AS _block").unionByName(
+        self._blocked = short.selectExpr("*", "0L AS _block").unionByName(
             numbered.selectExpr("* EXCEPT (_number)", f"(_number - 1) DIV {block_size} AS _block")
         )
         span = block_size
-        while span < longest:
+        while span < self.longest:
             level = numbered.groupBy(
                 self.key,
                 F.expr(f"(_number - 1) DIV {span * block_size} AS _block"),

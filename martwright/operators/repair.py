@@ -17,6 +17,7 @@ last four depend on the repairs before them, and are replayed in queue order per
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -28,7 +29,7 @@ from martwright.operators.joins import lookup, union_all, with_keys
 from martwright.operators.point_in_time import Timeline
 from martwright.operators.repair_replay import BOUNDARY_CONFLICT, MERGE_WITH_NEXT, NO_SCD2_CHANGE, SPLIT_INSERT
 from martwright.operators.sequences import Sequences, greatest_before, largest_group, previous, running_sum
-from martwright.session import hot_key_rows
+from martwright.session import concurrently, hot_key_rows
 from martwright.sources.scratch import materialize
 
 cloudpickle.register_pickle_by_value(repair_replay)
@@ -45,9 +46,7 @@ class Repairs:
     decisions: DataFrame
 
 
-def screen_requests(
-    requests: DataFrame, versions: DataFrame, dimension: DataFrame, spec: HistorySpec
-) -> DataFrame:
+def screen_requests(requests: DataFrame, versions: DataFrame, timeline: Timeline, spec: HistorySpec) -> DataFrame:
     """Add the version's `late_state`, the `containing` period, and the `decision` if order cannot alter it."""
     instant = [spec.key, spec.time]
     staged = versions.selectExpr(
@@ -57,7 +56,7 @@ def screen_requests(
     rows = lookup(requests.selectExpr(REQUEST_ID, spec.version, *instant), staged, spec.version, "left")
     rows = lookup(rows, conflicts.selectExpr(*instant, "true AS _conflict"), instant, "left")
     period = f"struct({spec.state} AS state, {spec.details} AS details, valid_from, valid_to) AS containing"
-    rows = Timeline(dimension, spec.key).attach(rows, spec.time, [period], "left")
+    rows = timeline.attach(rows, spec.time, [period], "left")
     matches = f"struct({', '.join(instant)}) <=> _staged"
     return rows.selectExpr(
         "* EXCEPT (_staged, _conflict, containing)",
@@ -73,7 +72,8 @@ def triage_requests(
     requests: DataFrame, versions: DataFrame, dimension: DataFrame, spec: HistorySpec
 ) -> DataFrame:
     """Dry run: the `decision` on each request if it were the only one, with its `containing` period."""
-    screened = screen_requests(requests, versions, dimension, spec).selectExpr("*", "containing.valid_to AS _seam")
+    screened = screen_requests(requests, versions, Timeline(dimension, spec.key), spec)
+    screened = screened.selectExpr("*", "containing.valid_to AS _seam")
     successors = dimension.selectExpr(spec.key, "valid_from AS _seam", f"{spec.state} AS _next_state")
     return lookup(screened, successors, [spec.key, "_seam"], "left").selectExpr(
         "* EXCEPT (decision, _seam, _next_state)",
@@ -102,7 +102,10 @@ def preview_splits(late: DataFrame, dimension: DataFrame, spec: HistorySpec) ->
 
 def repair_history(requests: DataFrame, versions: DataFrame, dimension: DataFrame, spec: HistorySpec) -> Repairs:
     """Apply all requests as if one after the other, oldest first, with all keys in parallel."""
-    screened = screen_requests(requests, versions, dimension, spec)
+    spark = dimension.sparkSession
+    sizing = [partial(Timeline, dimension, spec.key), partial(largest_group, requests, spec.key)]
+    timeline, longest_queue = concurrently(spark, sizing)
+    screened = screen_requests(requests, versions, timeline, spec)
     # A new period is keyed by its version, negated if that version has started a period before.
     used = dimension.selectExpr(f"{spec.surrogate} AS {spec.version}", "-1 AS _sign")
     keyed = lookup(screened, used, spec.version, "left").selectExpr(
@@ -111,8 +114,7 @@ def repair_history(requests: DataFrame, versions: DataFrame, dimension: DataFram
     screened = materialize(keyed, "screened_requests")
     undecided = screened.where("decision IS NULL")
     periods = with_keys(dimension, undecided, spec.key)
-    workload = periods.select(spec.key).union(undecided.select(spec.key))
-    if largest_group(workload, spec.key) <= hot_key_rows(dimension.sparkSession):
+    if timeline.longest + longest_queue <= hot_key_rows(spark):
         stretch = f"{spec.key} AS _stretch"
         repairs = _replay(periods.selectExpr("*", stretch), undecided.selectExpr("*", stretch), spec)
     else:

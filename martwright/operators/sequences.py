@@ -72,7 +72,8 @@ def keys_above(rows: DataFrame, key: str, limit: int) -> DataFrame:
 
 def largest_group(rows: DataFrame, key: str) -> int:
     """How many rows the most frequent key has."""
-    return rows.groupBy(key).count().selectExpr("coalesce(max(count), 0)").first()[0]
+    largest = rows.groupBy(key).count().select("count").orderBy(F.desc("count")).first()
+    return largest[0] if largest else 0
 
 
 @dataclass(frozen=True)

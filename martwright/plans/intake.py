@@ -13,7 +13,6 @@ from martwright.operators.staging import without_rejected
 from martwright.retail.feeds import FEEDS, ORDER_ITEMS, ORDERS, RETURNS, Feed
 from martwright.retail.issues import (
     ORDER_NOT_FOUND,
-    cumulative_return_issues,
     feed_issues,
     orders_to_check,
     resolve_missing_orders,
@@ -39,9 +38,7 @@ def record_issues(draft: Draft, feed: Feed, issues: DataFrame, now: datetime) ->
 
 def check_rows(draft: Draft, feed: Feed, raw: DataFrame, tables: Mapping[str, DataFrame], now: datetime) -> None:
     """Run all of a feed's rules on raw rows and record what they find."""
-    record_issues(draft, feed, feed_issues(feed, raw, tables), now)
-    if feed is RETURNS:
-        record_issues(draft, feed, cumulative_return_issues(raw, tables[feed.parent], draft[feed.ledger]), now)
+    record_issues(draft, feed, feed_issues(feed, raw, tables, draft.get(feed.ledger)), now)
 
 
 def stage_rows(

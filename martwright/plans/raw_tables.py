@@ -1,14 +1,39 @@
-"""Append to raw tables from senders that overlap their deliveries or bring no arrival numbers."""
+"""Fill the raw tables: from delivered files, from overlapping deliveries, or with new arrival numbers."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from martwright.functions.times import utc_now
 from martwright.operators.joins import without_keys
 from martwright.operators.quality import RAW_ID
 from martwright.operators.versions import assign_ids, earliest_version
-from martwright.retail.feeds import Feed
-from martwright.sources.warehouse import Draft
+from martwright.retail.feeds import FEEDS, Feed
+from martwright.session import concurrently
+from martwright.sources.files import Folder
+from martwright.sources.landing import land, read_csv
+from martwright.sources.warehouse import Draft, Warehouse
+
+
+def land_feeds(warehouse: Warehouse, inbox: str, read: Callable[..., DataFrame] = read_csv) -> None:
+    """Land the new files in `<inbox>/<feed>/` for every feed that has such a folder."""
+    spark = warehouse.spark
+    folder = Folder(spark, inbox)
+
+    def land_feed(feed: Feed) -> None:
+        with warehouse.publishing() as draft:
+            land(draft, feed.raw, read(spark.read, folder / feed.name, list(feed.fields)), utc_now())
+
+    concurrently(spark, (partial(land_feed, feed) for feed in FEEDS if folder.exists(feed.name)))
+
+
+def landed_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The warehouse's own raw tables. A feed that has not delivered yet is empty."""
+    return {
+        feed.raw: warehouse[feed.raw] if feed.raw in warehouse else warehouse.spark.createDataFrame([], feed.raw_schema)
+        for feed in FEEDS
+    }
 
 
 def append_once_per_batch(draft: Draft, feed: Feed, delivery: DataFrame) -> DataFrame:

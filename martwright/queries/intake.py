@@ -15,6 +15,7 @@ from martwright.plans.raw_tables import append_numbered, append_once_per_batch
 from martwright.queries import CUTOFF
 from martwright.retail.derived import DerivedTables
 from martwright.retail.dimensions import current_customers, current_orders
+from martwright.retail.facts import ITEM_FACT
 from martwright.retail.feeds import (
     CUSTOMERS,
     ORDER_CHILDREN,
@@ -28,7 +29,13 @@ from martwright.retail.feeds import (
     Feed,
     open_input,
 )
-from martwright.retail.issues import CUMULATIVE_EXCEEDS_SOLD, feed_issues, missing_order_warnings
+from martwright.retail.issues import (
+    beside_sales,
+    cumulative_return_issues,
+    feed_issues,
+    missing_order_warnings,
+    single_return_issues,
+)
 from martwright.session import concurrently
 from martwright.sources.scratch import materialize
 from martwright.sources.warehouse import Warehouse
@@ -59,13 +66,23 @@ def assign_arrival_ids(spark: SparkSession, input_folder: str, cutoff: datetime
     return warehouse["order_item_arrivals"].select(*arrivals.columns, "version_id")
 
 
-def _recorded_issues(spark: SparkSession, input_folder: str, feed: Feed) -> DataFrame:
-    tables, warehouse = DerivedTables.of(spark, input_folder), Warehouse.temporary(spark)
+def _recorded(feed: Feed, issues: DataFrame) -> DataFrame:
+    warehouse = Warehouse.temporary(issues.sparkSession)
     with warehouse.publishing() as draft:
-        record_issues(draft, feed, feed_issues(feed, tables[feed.raw], tables), utc_now())
+        record_issues(draft, feed, issues, utc_now())
     return warehouse[feed.ledger].select(*ISSUE_COLUMNS)
 
 
+def _recorded_issues(spark: SparkSession, input_folder: str, feed: Feed) -> DataFrame:
+    tables = DerivedTables.of(spark, input_folder)
+    return _recorded(feed, feed_issues(feed, tables[feed.raw], tables))
+
+
+def _returns_beside_sales(spark: SparkSession, input_folder: str) -> DataFrame:
+    tables = DerivedTables.of(spark, input_folder)
+    return beside_sales(tables[RETURNS.raw], tables.candidates(ITEM_FACT))
+
+
 def detect_customer_issues(spark: SparkSession, input_folder: str) -> DataFrame:
     """The ledger rows for bad customer ids, emails, cities and update times."""
     return _recorded_issues(spark, input_folder, CUSTOMERS)
@@ -103,15 +120,13 @@ def detect_shipment_issues(spark: SparkSession, input_folder: str) -> DataFrame:
 
 def detect_return_issues(spark: SparkSession, input_folder: str) -> DataFrame:
     """The ledger rows for returns with bad values, without a sold line, or larger than the quantity sold."""
-    return _recorded_issues(spark, input_folder, RETURNS)
+    return _recorded(RETURNS, single_return_issues(_returns_beside_sales(spark, input_folder)))
 
 
 def detect_cumulative_return_issues(spark: SparkSession, input_folder: str) -> DataFrame:
     """The ledger rows for returns that, together with earlier ones, exceed the quantity sold."""
-    tables, warehouse = DerivedTables.of(spark, input_folder), Warehouse.temporary(spark)
-    with warehouse.publishing() as draft:
-        check_rows(draft, RETURNS, tables[RETURNS.raw], tables, utc_now())
-    return warehouse[RETURNS.ledger].where(f"issue_code = '{CUMULATIVE_EXCEEDS_SOLD.code}'").select(*ISSUE_COLUMNS)
+    returns = materialize(_returns_beside_sales(spark, input_folder), "returns_beside_sales")
+    return _recorded(RETURNS, cumulative_return_issues(returns))
 
 
 def reject_and_stage(warehouse: Warehouse, feed: Feed, tables: Mapping[str, DataFrame]) -> None:

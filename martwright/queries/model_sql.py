@@ -256,7 +256,7 @@ def history(versions: str) -> str:
 def order_children(p: str, staged: str, dimension: str) -> str:
     """The line, payment and shipment facts, from the tables prefixed `staged` and a customer dimension."""
     customer = "o.customer_id, d.valid_from AS customer_valid_from, d.customer_sk"
-    order = f"JOIN {staged}orders_current o USING (order_id) JOIN {dimension} d ON d.customer_id = o.customer_id"
+    order = f"JOIN {staged}orders_current o USING (order_id) ASOF JOIN {dimension} d ON d.customer_id = o.customer_id"
     return f"""
 {p}fact_order_item AS (
     SELECT order_item_id, order_id, {customer}, product_id, s.seller_id, o.order_created_at, quantity, unit_price,
@@ -265,17 +265,17 @@ def order_children(p: str, staged: str, dimension: str) -> str:
            round(quantity::DECIMAL(38,4) * unit_price - coalesce(v.discount_amount, 0) + coalesce(v.tax_amount, 0), 2)
                ::DECIMAL(18,2) AS net_amount,
            o.currency, v.raw_record_id AS source_order_item_raw_record_id, o.raw_record_id AS source_order_raw_record_id
-    FROM {latest(f"{staged}stg_order_items", "order_item_id")} v {order} AND {within("o.order_created_at")}
+    FROM {latest(f"{staged}stg_order_items", "order_item_id")} v {order} AND o.order_created_at >= d.valid_from
     SEMI JOIN {staged}dim_product USING (product_id)
     LEFT JOIN {staged}dim_seller s ON s.seller_id = v.seller_id),
 {p}fact_payment AS (
     SELECT payment_id, order_id, {customer}, v.* EXCLUDE (raw_record_id, payment_id, order_id, {LINEAGE}),
            v.raw_record_id AS source_payment_raw_record_id, o.raw_record_id AS source_order_raw_record_id
-    FROM {latest(f"{staged}stg_payments", "payment_id")} v {order} AND {within("v.payment_created_at")}),
+    FROM {latest(f"{staged}stg_payments", "payment_id")} v {order} AND v.payment_created_at >= d.valid_from),
 {p}shipment_candidates AS (
     SELECT shipment_id, order_id, {customer}, v.* EXCLUDE (raw_record_id, shipment_id, order_id, {LINEAGE}),
            v.raw_record_id AS source_shipment_raw_record_id, o.raw_record_id AS source_order_raw_record_id
-    FROM {latest(f"{staged}stg_shipments", "shipment_id")} v {order} AND {within("v.shipped_at")}),
+    FROM {latest(f"{staged}stg_shipments", "shipment_id")} v {order} AND v.shipped_at >= d.valid_from),
 {p}fact_shipment AS (FROM {p}shipment_candidates WHERE coalesce(delivered_at >= shipped_at, true))"""
 
 

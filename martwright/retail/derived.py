@@ -31,18 +31,8 @@ from martwright.retail.dimensions import (
     current_orders,
 )
 from martwright.retail.facts import FACTS, ITEM_FACT, Fact
-from martwright.retail.feeds import (
-    CUSTOMERS,
-    FEEDS,
-    ORDER_CHILDREN,
-    ORDER_ITEMS,
-    ORDERS,
-    RETURNS,
-    Feed,
-    landed_before,
-    open_input,
-)
-from martwright.retail.issues import cumulative_return_issues, feed_issues, resolve_missing_orders
+from martwright.retail.feeds import CUSTOMERS, FEEDS, ORDER_ITEMS, ORDERS, RETURNS, Feed, landed_before, open_input
+from martwright.retail.issues import feed_issues, resolve_missing_orders
 from martwright.session import concurrently
 from martwright.sources.scratch import materialize
 
@@ -111,28 +101,25 @@ class DerivedTables(Mapping[str, DataFrame]):
     def candidates(self, fact: Fact) -> DataFrame:
         """A fact's rows before any is quarantined."""
         customers, _ = concurrently(self.spark, [self.customers, lambda: self[ORDERS_CURRENT]])
-        # Joining an order's child to its order drops the held rows anyway, so that is not done twice.
-        skips_holding = fact.feed in ORDER_CHILDREN and fact.versions not in self._given
-        return fact.candidates(self._valid(fact.feed) if skips_holding else self[fact.versions], self, customers)
+        # A fact joins its versions to their parent, which drops the held ones anyway.
+        versions = self._unrejected(fact.feed) if fact.feed.parent else self[fact.versions]
+        return fact.candidates(versions, self, customers)
 
     def _derive(self, name: str, recipe: Callable[[], DataFrame]) -> DataFrame:
         return materialize(recipe(), name) if name in SHARED_TABLES else recipe()
 
-    def _valid(self, feed: Feed) -> DataFrame:
-        return feed.typed_rows(self[feed.raw], valid_only=True)
-
     def _ledger(self, feed: Feed) -> DataFrame:
-        issues = feed_issues(feed, self[feed.raw], self)
-        if feed is RETURNS:
-            issues = issues.unionByName(cumulative_return_issues(self[feed.raw], self[feed.parent], issues))
-        ledger = ledger_entries(issues, feed.name, self._now)
+        ledger = ledger_entries(feed_issues(feed, self[feed.raw], self), feed.name, self._now)
         return resolve_missing_orders(ledger, self[feed.parent], self._now) if feed is ORDER_ITEMS else ledger
 
-    def _staged(self, feed: Feed) -> DataFrame:
+    def _unrejected(self, feed: Feed) -> DataFrame:
+        """Only a return can be rejected because of other rows, so only returns need their ledger."""
         if feed is RETURNS:
-            rows = without_rejected(feed.typed_rows(self[feed.raw]), self[feed.ledger])
-        else:
-            rows = self._valid(feed)
+            return without_rejected(feed.typed_rows(self[feed.raw]), self[feed.ledger])
+        return feed.typed_rows(self[feed.raw], valid_only=True)
+
+    def _staged(self, feed: Feed) -> DataFrame:
+        rows = self._unrejected(feed)
         return with_keys(rows, self[feed.parent], feed.parent_key) if feed.parent else rows
 
     def _customer_history(self) -> DataFrame:

@@ -138,7 +138,7 @@ def _enrich_shipments(versions: DataFrame, tables: Mapping[str, DataFrame], cust
 
 def _enrich_returns(versions: DataFrame, tables: Mapping[str, DataFrame], _: Timeline) -> DataFrame:
     sold = tables[ITEM_FACT.table].selectExpr("order_item_id", *SALE_KEYS)
-    return lookup(latest_version(versions, "return_id", [RAW_ID]), sold, "order_item_id")
+    return latest_version(lookup(versions, sold, "order_item_id"), "return_id", [RAW_ID])
 
 
 def reconcile_orders(orders: DataFrame, children: Sequence[tuple[DataFrame, Measures]]) -> DataFrame:

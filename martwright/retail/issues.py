@@ -5,18 +5,21 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from martwright.functions.parsing import as_id, as_quantity, as_time, unrounded
+from martwright.functions.parsing import as_id, unrounded
 from martwright.functions.text import cleaned, upper_cased
 from martwright.operators.joins import flag_keys, lookup, union_all, with_keys
 from martwright.operators.quality import (
     RAW_ID,
     Action,
     Issue,
+    Rule,
+    any_broken,
     detect_issues,
     flag_cumulative_excess,
     flag_duplicates,
     flag_orphans,
     resolve_orphans,
+    tested_fields,
     typed,
     with_typed,
 )
@@ -24,11 +27,10 @@ from martwright.operators.sequences import Sequences
 from martwright.operators.staging import without_rejected
 from martwright.operators.versions import latest_version
 from martwright.retail.feeds import FEEDS, ORDER_ITEMS, ORDERS, RETURNS, Feed
+from martwright.sources.scratch import materialize
 
 DUPLICATE_ORDER = Issue("order_id", "DUPLICATE_ORDER_ID", Action.FLAG)
 ORDER_NOT_FOUND = Issue("order_id", "ORDER_NOT_FOUND_YET", Action.FLAG)
-ITEM_NOT_FOUND = Issue("order_item_id", "ORDER_ITEM_NOT_FOUND_YET", Action.FLAG)
-EXCEEDS_SOLD = Issue("return_quantity", "RETURN_QUANTITY_EXCEEDS_SOLD", Action.REJECT)
 CUMULATIVE_EXCEEDS_SOLD = Issue("return_quantity", "CUMULATIVE_RETURN_EXCEEDS_SOLD", Action.REJECT)
 
 # The note that a resolved missing-order warning carries in the ledger.
@@ -38,16 +40,31 @@ _ITEM = typed("order_item_id")
 _RETURN = typed("return_id")
 
 
-def feed_issues(feed: Feed, raw: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Every issue of some raw rows, except for the cumulative limit on returns, which builds on these."""
+def _not_sold(field: str) -> str:
+    return f"{typed(field)} IS NOT NULL AND sold IS NULL"
+
+
+def _more_than_sold(field: str) -> str:
+    return f"{typed(field)} >= sold AND {unrounded(field)} > sold"
+
+
+# With the quantity sold beside each return, these are rules on one row like any other.
+SALE_RULES = (
+    Rule("order_item_id", "ORDER_ITEM_NOT_FOUND_YET", Action.FLAG, _not_sold),
+    Rule("return_quantity", "RETURN_QUANTITY_EXCEEDS_SOLD", Action.REJECT, _more_than_sold),
+)
+
+
+def feed_issues(feed: Feed, raw: DataFrame, tables: Mapping[str, DataFrame], ledger: DataFrame | None = None) -> DataFrame:
+    """Every issue of some raw rows. `ledger` holds what earlier loads found, which matters to returns only."""
+    if feed is RETURNS:
+        returns = materialize(beside_sales(raw, tables[feed.parent]), "returns_beside_sales")
+        return single_return_issues(returns).unionByName(cumulative_return_issues(returns, ledger))
     issues = [detect_issues(raw, feed.fields, feed.rules)]
     if feed is ORDERS:
         issues.append(flag_duplicates(raw, DUPLICATE_ORDER))
     elif feed is ORDER_ITEMS:
         issues.append(missing_order_warnings(raw, tables[ORDERS.raw]))
-    elif feed is RETURNS:
-        issues.append(flag_orphans(raw, tables[feed.parent], ITEM_NOT_FOUND))
-        issues.append(_exceeding_sold(raw, tables[feed.parent]))
     elif feed.parent:
         issues.append(flag_orphans(raw, tables[feed.parent], ORDER_NOT_FOUND))
     return union_all(issues)
@@ -58,33 +75,33 @@ def missing_order_warnings(raw_items: DataFrame, raw_orders: DataFrame) -> DataF
     return flag_orphans(raw_items, raw_orders.selectExpr("trim(order_id) AS order_id"), ORDER_NOT_FOUND, cleaned)
 
 
-def _with_quantity_sold(returns: DataFrame, items: DataFrame) -> DataFrame:
-    return lookup(returns, items.selectExpr(f"order_item_id AS {_ITEM}", "quantity AS sold"), _ITEM)
+def beside_sales(raw: DataFrame, items: DataFrame) -> DataFrame:
+    """The fields of raw returns that rules look at, with the quantity `sold` of their line if it is a sold one."""
+    checked = raw.select(RAW_ID, *RETURNS.fields).drop("return_reason")
+    sales = items.selectExpr(f"order_item_id AS {_ITEM}", "quantity AS sold")
+    return lookup(with_typed(checked, {"order_item_id": as_id}), sales, _ITEM, "left").drop(_ITEM)
 
 
-def _exceeding_sold(raw: DataFrame, items: DataFrame) -> DataFrame:
-    returns = with_typed(raw, {"order_item_id": as_id, "return_quantity": as_quantity})
-    too_many = f"{typed('return_quantity')} >= sold AND {unrounded('return_quantity')} > sold"
-    return EXCEEDS_SOLD.on(_with_quantity_sold(returns, items).where(too_many))
+def single_return_issues(returns: DataFrame) -> DataFrame:
+    """The issues that each row of `beside_sales` has by itself."""
+    return detect_issues(returns, RETURNS.fields, RETURNS.rules + SALE_RULES)
 
 
-def cumulative_return_issues(raw: DataFrame, items: DataFrame, issues: DataFrame) -> DataFrame:
-    """Reject the requests that take a line's returned quantity, in request order, above the quantity sold.
+def cumulative_return_issues(returns: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
+    """Reject the rows of `beside_sales` that take their line's returns, in request order, above the quantity sold.
 
-    Only the newest version of a return counts. If that one is cancelled or has a REJECT in `issues`, the
-    return adds nothing: an older version never steps in.
+    Only the newest version of a return counts. If that one is cancelled, breaks a rejecting rule or has a
+    REJECT in the ledger, the return adds nothing: an older version never steps in.
     """
-    returns = with_typed(raw, {"return_id": as_id}).where(f"{_RETURN} IS NOT NULL")
-    returns = returns.selectExpr(
-        RAW_ID,
-        _RETURN,
-        "return_quantity",
-        f"{as_id('order_item_id')} AS {_ITEM}",
-        f"{as_time('requested_at')} AS requested_at",
-        f"{upper_cased('return_status')} <=> 'CANCELLED' AS cancelled",
+    rules = [rule for rule in RETURNS.rules + SALE_RULES if rule.action == Action.REJECT]
+    versions = with_typed(returns, tested_fields(RETURNS.fields, rules)).selectExpr(
+        "*", f"NOT {any_broken(rules)} AND NOT {upper_cased('return_status')} <=> 'CANCELLED' AS counts"
     )
-    standing = without_rejected(latest_version(returns, _RETURN, [RAW_ID]).where("NOT cancelled"), issues)
-    requests = Sequences.of(_with_quantity_sold(standing, items), _ITEM, ["requested_at", RAW_ID], sized_by=returns)
+    standing = latest_version(versions, _RETURN, [RAW_ID]).where("counts AND sold IS NOT NULL")
+    if ledger is not None:
+        standing = without_rejected(standing, ledger)
+    lines = returns.selectExpr(f"{as_id('order_item_id')} AS {_ITEM}")
+    requests = Sequences.of(standing, _ITEM, [typed("requested_at"), RAW_ID], sized_by=lines)
     return flag_cumulative_excess(requests, CUMULATIVE_EXCEEDS_SOLD, "sold")
 
 

@@ -7,6 +7,7 @@ Trimming removes spaces only: a tab or a line break is part of the value.
 EMAIL_SHAPE = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
 
 _WORD_CHARACTERS = r"\p{L}\p{Nd}"
+_TITLE_SHAPE = r"(?:[\p{Lu}0-9][\p{Ll}0-9]*+(?:[ -]|\z))++"
 
 
 def has_shape(text: str, shape: str) -> str:
@@ -42,11 +43,13 @@ def upper_cased_or_empty(text: str) -> str:
 def title_cased(text: str) -> str:
     """The cleaned text with every run of letters and digits capitalised, as in L'Ys-On-Ulve 2nd.
 
-    Spark's `initcap` will not do: it starts a word only after a space.
+    Spark's `initcap` will not do: it starts a word only after a space. Text that is already in this form,
+    as most is, skips the work.
     """
-    runs = f"regexp_extract_all({cleaned(text)}, r'[{_WORD_CHARACTERS}]+|[^{_WORD_CHARACTERS}]+', 0)"
-    capitalised = "concat(upper(substr(run, 1, 1)), lower(substr(run, 2)))"
-    return f"array_join(transform({runs}, run -> if(run RLIKE r'[{_WORD_CHARACTERS}]', {capitalised}, run)), '')"
+    value = cleaned(text)
+    runs = f"regexp_extract_all({value}, r'[{_WORD_CHARACTERS}]+|[^{_WORD_CHARACTERS}]+', 0)"
+    capitalised = f"if(run RLIKE r'[{_WORD_CHARACTERS}]', upper(substr(run, 1, 1)) || lower(substr(run, 2)), run)"
+    return f"if({has_shape(text, _TITLE_SHAPE)}, {value}, array_join(transform({runs}, run -> {capitalised}), ''))"
 
 
 def email_address(text: str) -> str:

@@ -16,7 +16,7 @@ from martwright.operators.joins import lookup
 from martwright.session import hot_key_rows
 from martwright.sources.scratch import materialize
 
-SLICES_PER_PARTITION = 4
+SLICES_PER_PARTITION = 3
 
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
@@ -76,6 +76,10 @@ def largest_group(rows: DataFrame, key: str) -> int:
     return largest[0] if largest else 0
 
 
+def _slice_count(rows: DataFrame) -> int:
+    return SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 @dataclass(frozen=True)
 class Sequences:
     """Rows in a total order within each non-null key."""
@@ -95,12 +99,12 @@ class Sequences:
         counted = (rows if sized_by is None else sized_by).where(f"{key} IS NOT NULL")
         if largest_group(counted, key) <= hot_key_rows(spark):
             return cls(key, tuple(order), rows)
-        hot = materialize(keys_above(counted, key, hot_key_rows(spark)), "hot_keys")
-        slices = SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-        ranged = lookup(rows, hot, key, "left_semi").repartitionByRange(slices, key, *order)
+        hot = keys_above(counted, key, hot_key_rows(spark)).selectExpr("*", "true AS _hot")
+        flagged = materialize(lookup(rows, hot, key, "left"), "flagged_rows")
+        ranged = flagged.where("_hot").drop("_hot").repartitionByRange(_slice_count(rows), key, *order)
         # Range bounds are sampled anew by every action, so the slice numbers are written down once.
         sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()), "slices")
-        return cls(key, tuple(order), lookup(rows, hot, key, "left_anti"), sliced)
+        return cls(key, tuple(order), flagged.where("_hot IS NULL").drop("_hot"), sliced)
 
     def scan(self, **scans: Scan) -> Self:
         """Add one column per scan."""
@@ -134,4 +138,4 @@ class Sequences:
         slice_key = [self.key, "_slice"]
         carries = self.sliced.groupBy(*slice_key).agg(*summaries).selectExpr(*slice_key, *carried)
         joined = lookup(self.sliced, materialize(carries, "slice_carries"), slice_key)
-        return joined.selectExpr(*self.sliced.columns, *columns)
+        return joined.repartition(_slice_count(joined), *slice_key).selectExpr(*self.sliced.columns, *columns)

@@ -8,13 +8,15 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS = "spark.martwright.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
+DEFAULT_HOT_KEY_ROWS = 50_000
 
 RUNTIME_SETTINGS = {
     # Split a join's hot partition even if the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Parsing text costs far more than opening a file, so a small input is still worth splitting over all cores.
+    "spark.sql.files.openCostInBytes": "512k",
     # Parquet keeps no statistics for the default INT96, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

@@ -150,7 +150,7 @@ def _close_stale_runs(warehouse: Warehouse, options: Namespace) -> None:
 def _tidy(warehouse: Warehouse, _: Namespace) -> None:
     """Fold all corrections into their tables, and list the folders that are no longer used."""
     warehouse.tidy(rewrite=True)
-    print("\n".join(warehouse.unused_folders()))
+    print("\n".join(warehouse.unused_paths()))
 
 
 def _parser() -> ArgumentParser:

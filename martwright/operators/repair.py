@@ -53,7 +53,7 @@ def screen_requests(requests: DataFrame, versions: DataFrame, timeline: Timeline
         spec.version, f"struct({', '.join(instant)}) AS _staged", f"{spec.state} AS late_state"
     )
     conflicts = same_time_conflicts(with_keys(versions, requests, instant), spec)
-    rows = lookup(requests.selectExpr(REQUEST_ID, spec.version, *instant), staged, spec.version, "left")
+    rows = lookup(requests, staged, spec.version, "left")
     rows = lookup(rows, conflicts.selectExpr(*instant, "true AS _conflict"), instant, "left")
     period = f"struct({spec.state} AS state, {spec.details} AS details, valid_from, valid_to) AS containing"
     rows = timeline.attach(rows, spec.time, [period], "left")
@@ -101,19 +101,16 @@ def preview_splits(late: DataFrame, dimension: DataFrame, spec: HistorySpec) ->
 
 
 def repair_history(requests: DataFrame, versions: DataFrame, dimension: DataFrame, spec: HistorySpec) -> Repairs:
-    """Apply all requests as if one after the other, oldest first, with all keys in parallel."""
+    """Apply all requests as if one after the other, oldest first, with all keys in parallel.
+
+    Each request also brings the surrogate key that its period gets if it starts one.
+    """
     spark = dimension.sparkSession
-    sizing = [partial(Timeline, dimension, spec.key), partial(largest_group, requests, spec.key)]
+    periods = materialize(with_keys(dimension, requests, spec.key), "periods_to_repair")
+    sizing = [partial(Timeline, periods, spec.key), partial(largest_group, requests, spec.key)]
     timeline, longest_queue = concurrently(spark, sizing)
-    screened = screen_requests(requests, versions, timeline, spec)
-    # A new period is keyed by its version, negated if that version has started a period before.
-    used = dimension.selectExpr(f"{spec.surrogate} AS {spec.version}", "-1 AS _sign")
-    keyed = lookup(screened, used, spec.version, "left").selectExpr(
-        "* EXCEPT (_sign)", f"coalesce(_sign, 1) * {spec.version} AS {spec.surrogate}"
-    )
-    screened = materialize(keyed, "screened_requests")
+    screened = materialize(screen_requests(requests, versions, timeline, spec), "screened_requests")
     undecided = screened.where("decision IS NULL")
-    periods = with_keys(dimension, undecided, spec.key)
     if timeline.longest + longest_queue <= hot_key_rows(spark):
         stretch = f"{spec.key} AS _stretch"
         repairs = _replay(periods.selectExpr("*", stretch), undecided.selectExpr("*", stretch), spec)

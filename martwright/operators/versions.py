@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martwright.operators.joins import Key, key_columns
+from martwright.operators.joins import Key, key_columns, with_keys
 
 
 def _top_row(rows: DataFrame, key: Key, ordering: Sequence[str]) -> DataFrame:
@@ -32,8 +32,10 @@ def newer_versions(rows: DataFrame, current: DataFrame | None, key: str, order:
     if current is None:
         return latest
     rank = f"struct({', '.join(order)})"
-    standing = current.selectExpr(key, f"{rank} AS _standing")
-    return latest.join(standing, key, "left").where(f"_standing IS NULL OR {rank} > _standing").drop("_standing")
+    # Narrowing first means that a small batch only scans the stored table instead of shuffling it.
+    standing = with_keys(current, rows, key).selectExpr(key, f"{rank} AS _standing")
+    paired = latest.join(standing, key, "left")
+    return paired.where(f"_standing IS NULL OR {rank} > _standing").drop("_standing")
 
 
 def assign_ids(rows: DataFrame, column: str, above: int, order: Sequence[str] = ()) -> DataFrame:

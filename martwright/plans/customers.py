@@ -107,13 +107,19 @@ def queue_versions(draft: Draft, late: DataFrame, run: Run) -> None:
         "effective_at",
         f"{instant(run.started_at)} AS detected_at",
         f"{run.run_id}L AS detected_run_id",
+        f"{RAW_ID} AS reserved_customer_sk",
     )
     _queue(draft, requests)
 
 
 def queue_requests(draft: Draft, requests: DataFrame) -> None:
-    """Queue the repairs that staff have asked for. Of several requests for one version, the first counts."""
-    typed = requests.withColumn("customer_id", F.expr(as_id("customer_id")))
+    """Queue the repairs that staff have asked for. Of several requests for one version, the first counts.
+
+    Such a version may have started a period before, so a period that it starts now is keyed by its negated id.
+    """
+    typed = requests.withColumns(
+        {"customer_id": F.expr(as_id("customer_id")), "reserved_customer_sk": F.expr("-customer_version_id")}
+    )
     _queue(draft, earliest_version(typed, "customer_version_id", [REQUEST_ID]))
 
 
@@ -207,10 +213,16 @@ def drain_queue(draft: Draft, versions: DataFrame, now: datetime) -> None:
     """
     if LATE_QUEUE not in draft:
         return
-    pending = draft[LATE_QUEUE].where("status = 'PENDING'")
+    pending = materialize(draft[LATE_QUEUE].where("status = 'PENDING'"), "pending_requests")
     if pending.isEmpty():
         return
-    requests = pending.withColumnRenamed("customer_version_id", RAW_ID)
+    requests = pending.selectExpr(
+        REQUEST_ID,
+        f"customer_version_id AS {RAW_ID}",
+        "customer_id",
+        "effective_at",
+        "reserved_customer_sk AS customer_sk",
+    )
     repairs = repair_history(requests, versions, draft[DIM_CUSTOMER], CUSTOMER_HISTORY)
     succeeded = f"decision IN {REPAIR_ACTIONS}"
     outcomes = pending.join(repairs.decisions, REQUEST_ID).selectExpr(

@@ -14,7 +14,15 @@ from martwright.operators.constraints import breaks_any, constraint_violations
 from martwright.operators.joins import distinct_keys, lookup, union_all, with_keys
 from martwright.operators.merge import changed_rows
 from martwright.operators.point_in_time import Timeline
-from martwright.retail.dimensions import DIM_CUSTOMER, DIM_PRODUCT, DIM_SELLER, ORDERS_CURRENT
+from martwright.operators.rollup import aggregate
+from martwright.retail.dimensions import (
+    CUSTOMER_HISTORY,
+    DIM_CUSTOMER,
+    DIM_PRODUCT,
+    DIM_SELLER,
+    ORDERS_CURRENT,
+    PERIOD_STAMPS,
+)
 from martwright.retail.facts import (
     CHILD_FACTS,
     FACTS,
@@ -47,7 +55,10 @@ def merge_fact(draft: Draft, fact: Fact, candidates: DataFrame, now: datetime, s
     A candidate that breaks one of the fact's checks leaves the stored row as it is and is quarantined, or
     fails a strict load.
     """
-    changes = changed_rows(candidates, draft.get(fact.table), fact.merge, now)
+    _store(draft, fact, changed_rows(candidates, draft.get(fact.table), fact.merge, now), strict)
+
+
+def _store(draft: Draft, fact: Fact, changes: DataFrame, strict: bool) -> None:
     if fact.checks:
         changes, broken = draft.write_apart(fact.table, changes, breaks_any(fact.checks))
         _quarantine(draft, fact, broken, strict)
@@ -72,16 +83,26 @@ def refresh_fact(draft: Draft, fact: Fact, customers: Timeline, now: datetime, s
     if news == {}:
         return
     tables = draft if news is None else ChainMap(_narrowed(draft, fact, news), draft)
-    merge_fact(draft, fact, fact.candidates(tables[fact.versions], tables, customers), now, strict)
+    candidates = fact.candidates(tables[fact.versions], tables, customers)
+    _store(draft, fact, changed_rows(candidates, tables.get(fact.table), fact.merge, now), strict)
 
 
 def _narrowed(draft: Draft, fact: Fact, news: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The fact's largest inputs, cut down to the affected records before any of them is shuffled."""
+    """The stored fact and its large inputs, cut down to the affected records.
+
+    The ids to keep are written down first. Knowing their size, Spark broadcasts them when they are few, and the
+    large tables are then only scanned, never shuffled.
+    """
     key = fact.feed.key
     reached = union_all(_reached(draft, fact, table, rows).select(key) for table, rows in news.items())
     affected = materialize(distinct_keys(reached, key), "affected_records")
-    inputs = (fact.versions, *_CHILD_TABLES) if fact is ORDER_FACT else (fact.versions,)
-    return {name: lookup(draft[name], affected, key, "left_semi") for name in inputs}
+    same_grain = (fact.table, fact.versions, *(_CHILD_TABLES if fact is ORDER_FACT else ()))
+    tables = {name: lookup(draft[name], affected, key, "left_semi") for name in same_grain}
+    if fact is not ORDER_FACT:
+        parent = ITEM_FACT.table if fact is RETURN_FACT else ORDERS_CURRENT
+        tables[fact.versions] = materialize(tables[fact.versions], "affected_versions")
+        tables[parent] = with_keys(draft[parent], tables[fact.versions], fact.feed.parent_key)
+    return tables
 
 
 def _reached(draft: Draft, fact: Fact, table: str, changed: DataFrame) -> DataFrame:
@@ -91,7 +112,7 @@ def _reached(draft: Draft, fact: Fact, table: str, changed: DataFrame) -> DataFr
     if table in _CHILD_TABLES:
         return changed.selectExpr("explode(array(order_id, previous_order_id)) AS order_id")
     if table == DIM_CUSTOMER:
-        return _reached(draft, fact, ORDERS_CURRENT, with_keys(draft[ORDERS_CURRENT], changed, "customer_id"))
+        return _reached_by_periods(draft, fact, changed)
     if table == ORDERS_CURRENT:
         return with_keys(draft[fact.versions], changed, "order_id")
     # A product's or seller's key never changes, so only its arrival matters.
@@ -99,6 +120,19 @@ def _reached(draft: Draft, fact: Fact, table: str, changed: DataFrame) -> DataFr
     return with_keys(draft[fact.versions], changed.where("created_at = updated_at"), link)
 
 
+def _reached_by_periods(draft: Draft, fact: Fact, changed: DataFrame) -> DataFrame:
+    """The records whose event time is not before a period of their customer that is new or had its start moved.
+
+    Closing a period or overwriting personal details moves no fact, so a busy account's past is left alone.
+    """
+    is_new = f"{PERIOD_STAMPS.inserted} = {PERIOD_STAMPS.changed}"
+    gaining = changed.where(f"{is_new} OR {CUSTOMER_HISTORY.source} <> abs(customer_sk)")
+    orders = lookup(draft[ORDERS_CURRENT], aggregate(gaining, "customer_id", {"since": "min(valid_from)"}), "customer_id")
+    if fact is not ORDER_FACT:
+        orders = lookup(draft[fact.versions], orders.select("order_id", "order_created_at", "since"), "order_id")
+    return orders.where(f"{fact.event_time} >= since")
+
+
 def rekey_facts(draft: Draft, now: datetime) -> DataFrame:
     """Move every fact row to the customer period that now covers it; returns follow their sold line.
 

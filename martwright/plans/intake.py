@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from martwright.operators.joins import flag_keys
 from martwright.operators.quality import ISSUE_KEY, RAW_ID, ledger_entries
 from martwright.operators.staging import without_rejected
-from martwright.retail.feeds import FEEDS, ORDER_ITEMS, ORDERS, RETURNS, Feed
+from martwright.retail.feeds import ORDER_ITEMS, ORDERS, RETURNS, Feed
 from martwright.retail.issues import (
     ORDER_NOT_FOUND,
     feed_issues,
@@ -19,7 +19,7 @@ from martwright.retail.issues import (
     returns_to_check,
 )
 from martwright.sources.scratch import materialize
-from martwright.sources.warehouse import Draft, Tables
+from martwright.sources.warehouse import Draft
 
 
 @dataclass(frozen=True)
@@ -80,15 +80,6 @@ def resolve_order_warnings(draft: Draft, staged_orders: DataFrame, now: datetime
     draft.upsert(ORDER_ITEMS.ledger, resolved, ISSUE_KEY)
 
 
-def _mark_of(feed: Feed) -> str:
-    return f"taken/{feed.name}"
-
-
-def rows_taken(warehouse: Tables) -> int:
-    """How many raw rows all loads so far have taken in."""
-    return sum(warehouse.marks[_mark_of(feed)]["rows"] for feed in FEEDS if _mark_of(feed) in warehouse.marks)
-
-
 def find_arrivals(draft: Draft, feed: Feed, raw: DataFrame) -> Arrivals:
     """Find the rows of an append-only raw table that no load has taken, and move the feed's mark past them.
 
@@ -96,7 +87,8 @@ def find_arrivals(draft: Draft, feed: Feed, raw: DataFrame) -> Arrivals:
     find without reading old data. The row count proves that none slipped in behind both; if one did, the whole
     table is offered again.
     """
-    mark = draft.marks.get(_mark_of(feed))
+    name = f"taken/{feed.name}"
+    mark = draft.marks.get(name)
     extent = "count(*) AS rows", f"max({RAW_ID}) AS id", "unix_micros(max(ingested_at)) AS time"
     if mark and mark["rows"]:
         beyond = raw.where(f"{RAW_ID} > {mark['id']} OR ingested_at > timestamp_micros({mark['time']})")
@@ -104,10 +96,10 @@ def find_arrivals(draft: Draft, feed: Feed, raw: DataFrame) -> Arrivals:
         if mark["rows"] + found.rows == raw.count():
             if found.rows:
                 reached = {"id": max(mark["id"], found.id), "time": max(mark["time"], found.time)}
-                draft.marks[_mark_of(feed)] = {"rows": mark["rows"] + found.rows, **reached}
+                draft.marks[name] = {"rows": mark["rows"] + found.rows, **reached}
             return Arrivals(beyond, found.rows, all_new=True)
     found = raw.selectExpr(*extent).first()
-    draft.marks[_mark_of(feed)] = found.asDict()
+    draft.marks[name] = found.asDict()
     return Arrivals(raw, found.rows, all_new=feed.staged not in draft)
 
 

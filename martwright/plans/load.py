@@ -2,7 +2,7 @@
 
 from collections import ChainMap
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import UTC, date, datetime, time, timedelta
 from functools import partial
 
@@ -14,7 +14,7 @@ from martwright.operators.point_in_time import Timeline
 from martwright.plans import customers
 from martwright.plans.dimensions import merge_current_orders, merge_dimension
 from martwright.plans.facts import refresh_fact
-from martwright.plans.intake import find_arrivals, rows_taken, take_in
+from martwright.plans.intake import find_arrivals, take_in
 from martwright.plans.run_log import Run, logged_run
 from martwright.retail.audits import SUITES, row_counts
 from martwright.retail.dimensions import (
@@ -39,6 +39,7 @@ from martwright.retail.feeds import (
 )
 from martwright.retail.issues import issue_ledger
 from martwright.session import concurrently
+from martwright.sources.scratch import scratch_scope
 from martwright.sources.warehouse import Draft, Warehouse, Written
 
 AUDIT_RESULTS = "audit_results"
@@ -62,6 +63,7 @@ class _Load:
     raw_tables: Mapping[str, DataFrame]
     now: datetime
     strict: bool
+    rows_taken: dict[str, int] = field(default_factory=dict)
 
     def run(self) -> None:
         overwritten = [partial(self._overwritten_dimension, dimension) for dimension in (DIM_PRODUCT, DIM_SELLER)]
@@ -81,7 +83,9 @@ class _Load:
 
     def _take_in(self, feed: Feed) -> None:
         with self.warehouse.publishing() as draft:
-            take_in(draft, feed, find_arrivals(draft, feed, self.raw_tables[feed.raw]), self.raw_tables, self.now)
+            arrivals = find_arrivals(draft, feed, self.raw_tables[feed.raw])
+            take_in(draft, feed, arrivals, self.raw_tables, self.now)
+        self.rows_taken[feed.name] = arrivals.count
 
     def _orders(self) -> None:
         self._take_in(ORDERS)
@@ -129,10 +133,11 @@ def load_warehouse(
     `strict` fails the load on rows that it would otherwise quarantine. With `audit`, both audit suites run
     afterwards and their results are stored.
     """
-    with warehouse.publishing() as draft, logged_run(draft, "warehouse_load") as run:
-        run.watermark_before, rows_before = warehouse.marks.get(customers.MARK, 0), rows_taken(warehouse)
-        _Load(warehouse, raw_tables, run.started_at, strict).run()
-        run.watermark_after, run.rows_in_batch = customers.stored_mark(warehouse), rows_taken(warehouse) - rows_before
+    with scratch_scope(warehouse.spark), warehouse.publishing() as draft, logged_run(draft, "warehouse_load") as run:
+        run.watermark_before = warehouse.marks.get(customers.MARK, 0)
+        load = _Load(warehouse, raw_tables, run.started_at, strict)
+        load.run()
+        run.watermark_after, run.rows_in_batch = customers.stored_mark(warehouse), sum(load.rows_taken.values())
         warehouse.tidy()
         if audit:
             _store_audits(draft, raw_tables, run)

@@ -103,9 +103,9 @@ def _zero_if_null(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.withColumns({column: F.expr(f"coalesce({column}, 0)") for column in columns})
 
 
-def with_order(versions: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+def with_order(versions: DataFrame, current_orders: DataFrame) -> DataFrame:
     """The versions whose order is staged, with the customer and lineage of its current version."""
-    orders = tables[ORDERS_CURRENT].selectExpr("order_id", "customer_id", f"{RAW_ID} AS {ORDER_SOURCE}")
+    orders = current_orders.selectExpr("order_id", "customer_id", f"{RAW_ID} AS {ORDER_SOURCE}")
     return lookup(versions, orders, "order_id")
 
 
@@ -127,12 +127,12 @@ def _enrich_items(versions: DataFrame, tables: Mapping[str, DataFrame], customer
 
 
 def _enrich_payments(versions: DataFrame, tables: Mapping[str, DataFrame], customers: Timeline) -> DataFrame:
-    payments = latest_version(with_order(versions, tables), "payment_id", [RAW_ID])
+    payments = latest_version(with_order(versions, tables[ORDERS_CURRENT]), "payment_id", [RAW_ID])
     return customers.attach(payments, "payment_created_at", ["customer_sk"])
 
 
 def _enrich_shipments(versions: DataFrame, tables: Mapping[str, DataFrame], customers: Timeline) -> DataFrame:
-    shipments = latest_version(with_order(versions, tables), "shipment_id", [RAW_ID])
+    shipments = latest_version(with_order(versions, tables[ORDERS_CURRENT]), "shipment_id", [RAW_ID])
     return customers.attach(shipments, "shipped_at", ["customer_sk"])
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -59,5 +60,5 @@ def concurrently(spark: SparkSession, calls: Iterable[Callable[[], Any]]) -> lis
     if len(calls) < 2:
         return [call() for call in calls]
     with ThreadPoolExecutor(len(calls)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(call)) for call in calls]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(call)) for call in calls]
     return [future.result() for future in futures]

@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers do not offer, on any Hadoop file system."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -64,3 +66,13 @@ class Folder:
         self._files.mkdirs(self._path(name))
         self._files.deleteOnExit(self._path(name))
         return self / name
+
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """The location of a new subfolder that is removed when the block ends."""
+        name = f"{prefix}-{uuid4().hex}"
+        self._files.mkdirs(self._path(name))
+        try:
+            yield self / name
+        finally:
+            self._files.delete(self._path(name), True)

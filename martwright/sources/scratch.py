@@ -1,7 +1,9 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,9 @@ from martwright.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_application_folders: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may do without one, and gets a temporary one."""
@@ -24,14 +29,27 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@cache
-def _session_folder(spark: SparkSession) -> str:
-    return Folder(spark, shared_folder(spark)).create_temporary("martwright")
+def _current_folder(spark: SparkSession) -> str:
+    application = spark.sparkContext.applicationId
+    if application not in _application_folders:
+        _application_folders[application] = Folder(spark, shared_folder(spark)).create_temporary("martwright")
+    return _scope_folder.get() or _application_folders[application]
 
 
 def scratch_location(spark: SparkSession, label: str) -> str:
-    """An unused location that lasts as long as the Spark application."""
-    return f"{_session_folder(spark)}/{label}-{uuid4().hex}"
+    """An unused location that lasts as long as the enclosing `scratch_scope`, or else the Spark application."""
+    return f"{_current_folder(spark)}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that a block makes when it ends, so that a long-running job does not pile them up."""
+    with Folder(spark, _current_folder(spark)).temporary("scope") as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -7,6 +7,7 @@ it costs what changed rather than a rewrite of the table. One writing process is
 """
 
 import json
+import logging
 from collections import ChainMap
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -32,6 +33,11 @@ RECORDS = "_published"
 MAX_CORRECTION_FOLDERS = 8
 REWRITE_SHARE = 0.2
 
+# At this many folders of appended rows, `tidy` gathers the smaller half into one.
+MAX_APPENDED_FOLDERS = 32
+
+log = logging.getLogger(__name__)
+
 
 def _column_types(schema: StructType) -> dict[str, str]:
     return {column.name: column.dataType.simpleString() for column in schema}
@@ -199,17 +205,27 @@ class Draft(Tables):
         return news
 
     def tidy(self, name: str, rewrite: bool = False) -> None:
-        """Keep a table cheap to read after many corrections. Its rows stay the same."""
+        """Keep a table cheap to read after many writes. Its rows stay the same."""
         table = self._tables[name]
-        if len(table.corrections) < (1 if rewrite else MAX_CORRECTION_FOLDERS):
-            return
-        corrected, appended = (sum(map(self.folder.size, folders)) for folders in (table.corrections, table.appended))
-        if rewrite or corrected >= REWRITE_SHARE * appended:
-            folders = dict.fromkeys(self.write(name, self[name]).folders, table.revision)
-            self._tables[name] = replace(table, rewritten_at=table.revision, appended=folders, corrections={})
+
+        def gathered(rows: DataFrame) -> dict[str, int]:
+            return dict.fromkeys(self.write(name, rows).folders, table.revision)
+
+        def size(folders: Iterable[str]) -> int:
+            return sum(map(self.folder.size, folders))
+
+        if len(table.corrections) >= (1 if rewrite else MAX_CORRECTION_FOLDERS):
+            if rewrite or size(table.corrections) >= REWRITE_SHARE * size(table.appended):
+                tidied = replace(table, appended=gathered(self[name]), corrections={})
+            else:
+                tidied = replace(table, corrections=gathered(self._corrections(table)))
+        elif len(table.appended) >= MAX_APPENDED_FOLDERS:
+            small = sorted(table.appended, key=self.folder.size)[: len(table.appended) // 2]
+            large = {folder: revision for folder, revision in table.appended.items() if folder not in small}
+            tidied = replace(table, appended=large | gathered(self._read(small, table.columns)))
         else:
-            folders = dict.fromkeys(self.write(name, self._corrections(table)).folders, table.revision)
-            self._tables[name] = replace(table, rewritten_at=table.revision, corrections=folders)
+            return
+        self._tables[name] = replace(tidied, rewritten_at=table.revision)
 
 
 class Warehouse(Tables):
@@ -247,6 +263,7 @@ class Warehouse(Tables):
             self._number += 1
             self._tables.update(tables)
             self.marks.update(marks)
+        log.info("Published %s with changes to: %s", name, ", ".join([*tables, *marks]))
 
     def tidy(self, rewrite: bool = False) -> None:
         """Tidy every table; with `rewrite`, fold all corrections in, so that reads are plain scans."""
@@ -254,13 +271,14 @@ class Warehouse(Tables):
             for name in self:
                 draft.tidy(name, rewrite)
 
-    def unused_folders(self) -> list[str]:
-        """The folders that no table lists any more, or never did because their job failed.
+    def unused_paths(self) -> list[str]:
+        """Older records, and the folders that no table lists any more, or never did because their job failed.
 
-        The library deletes nothing. Remove these while no job is running, to free space or finish an erasure.
+        The library deletes none of them. Remove them while no job is running, to free space or finish an erasure.
         """
         used = {folder for table in self._tables.values() for folder in table.appended | table.corrections}
         write = "[!_]*/" + "?" * len(uuid4().hex)
         halves = self.folder.matching(f"{write}/aside=*")
         wholes = set(self.folder.matching(write)) - {half.rpartition("/")[0] for half in halves}
-        return [self.folder / name for name in sorted(wholes.union(halves) - used)]
+        older_records = self.folder.matching(f"{RECORDS}/*.json")[:-1]
+        return [self.folder / name for name in older_records + sorted(wholes.union(halves) - used)]

@@ -35,7 +35,7 @@ def _tables(spark, periods, versions, requests=None):
 
 def _repaired(spark, periods, versions, requests=None):
     requests, versions, dimension = _tables(spark, periods, versions, requests)
-    repairs = repair_history(requests, versions, dimension, SPEC)
+    repairs = repair_history(requests.selectExpr("*", "id AS customer_sk"), versions, dimension, SPEC)
     assert rows(repairs.periods.where("name <> 'kept' OR is_current <> (valid_to IS NULL)")) == []
     whole = dimension.join(repairs.periods, "customer_sk", "left_anti").unionByName(repairs.periods)
     return stays(whole), [decision for _, decision in rows(repairs.decisions)]
@@ -100,11 +100,6 @@ def test_the_outcome_depends_on_queue_order(spark):
     assert "".join(city for _, _, _, city, _ in history) == "ABC" + "ABAC"
 
 
-def test_a_version_that_starts_a_second_period_gets_another_key(spark):
-    history, _ = _repaired(spark, [(1, 0, 2, "A", 7), (1, 2, None, "B", 8)], [(7, 1, 5, "A")])
-    assert [sk for *_, sk in history] == [7, 8, -7]
-
-
 def _one_at_a_time(periods, versions):
     """The history and decisions if every version, in turn, is repaired into a list of periods."""
     periods, decisions = [list(period) for period in periods], []

@@ -5,8 +5,9 @@ from pathlib import Path
 import pytest
 
 from martwright.errors import ConcurrentWriter, SchemaMismatch
-from martwright.sources.scratch import materialize, shared_folder
-from martwright.sources.warehouse import MAX_CORRECTION_FOLDERS
+from martwright.session import concurrently
+from martwright.sources.scratch import materialize, scratch_scope, shared_folder
+from martwright.sources.warehouse import MAX_APPENDED_FOLDERS, MAX_CORRECTION_FOLDERS
 from tests.support import frame, reopened, rows
 
 
@@ -27,7 +28,7 @@ def test_a_draft_is_published_whole_or_not_at_all(warehouse, prices):
         raise OSError("storage went away")
     stored = reopened(warehouse)
     assert (list(stored), rows(stored["a"]), stored.marks) == (["a"], [(1, 10)], {"seen": 1})
-    assert len(stored.unused_folders()) == 2
+    assert len(stored.unused_paths()) == 2
 
 
 def test_the_last_correction_of_a_key_wins(warehouse, prices):
@@ -83,11 +84,20 @@ def test_tidying_keeps_the_rows_and_frees_folders(spark, warehouse, prices, size
     warehouse.tidy()
     assert rows(reopened(warehouse)["a"]) == before
     assert len(before) == size - 1
-    unused = warehouse.unused_folders()
-    assert len(unused) == MAX_CORRECTION_FOLDERS + (size == 10)
+    unused = warehouse.unused_paths()
+    assert sum("/a/" in path for path in unused) == MAX_CORRECTION_FOLDERS + (size == 10)
     assert not {Path(file).parent.name for file in warehouse["a"].inputFiles()} & {Path(name).name for name in unused}
 
 
+def test_many_small_appends_are_gathered(warehouse, prices):
+    with warehouse.publishing() as draft:
+        for id_ in range(MAX_APPENDED_FOLDERS):
+            draft.append("a", prices((id_, 0)))
+    warehouse.tidy()
+    assert rows(warehouse["a"]) == [(id_, 0) for id_ in range(MAX_APPENDED_FOLDERS)]
+    assert len({Path(file).parent for file in warehouse["a"].inputFiles()}) == MAX_APPENDED_FOLDERS // 2 + 1
+
+
 def test_writing_apart_gives_an_empty_side_no_folder(warehouse, prices):
     with warehouse.publishing() as draft:
         kept, aside = draft.write_apart("a", prices((1, 10), (2, None)), "price > 10")
@@ -97,3 +107,15 @@ def test_writing_apart_gives_an_empty_side_no_folder(warehouse, prices):
 def test_scratch_tables_live_in_the_shared_checkpoint_folder(spark, prices):
     folder = shared_folder(spark).removeprefix("file:")
     assert all(folder in file for file in materialize(prices((1, 10)), "prices").inputFiles())
+
+
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark, prices):
+    def scratch_file() -> Path:
+        return Path(materialize(prices((1, 10)), "prices").inputFiles()[0].removeprefix("file:"))
+
+    outside = scratch_file()
+    with scratch_scope(spark):
+        inside = concurrently(spark, [scratch_file, scratch_file])
+        assert all(file.exists() for file in inside)
+    assert outside.exists()
+    assert not any(file.exists() for file in inside)

@@ -1,5 +1,6 @@
 """Turn dirty retail feeds into a trusted warehouse, and keep it that way."""
 
+import logging
 from argparse import ArgumentParser, Namespace
 from collections import ChainMap
 from collections.abc import Callable, Mapping, Sequence
@@ -13,7 +14,7 @@ from martwright.plans.facts import rekey_facts
 from martwright.plans.load import backfill, changes_since, load_warehouse
 from martwright.plans.raw_tables import land_feeds, landed_tables
 from martwright.plans.run_log import STALE_AFTER_MINUTES, close_stale_runs
-from martwright.retail import monitoring, reports
+from martwright.retail import integrity, monitoring, reports
 from martwright.retail.audits import SUITES, row_counts
 from martwright.retail.control import REPAIR_REQUESTS
 from martwright.retail.facts import FACTS
@@ -26,6 +27,7 @@ from martwright.streaming.jobs import keep_warehouse
 
 REPORTS = {
     LEDGER: issue_ledger,
+    "constraints": integrity.constraint_summary,
     "open_issues": monitoring.open_issues,
     "row_accounting": monitoring.row_accounting,
     "control_totals": monitoring.control_totals,
@@ -195,4 +197,6 @@ def _parser() -> ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the process's exit status."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("martwright").setLevel(logging.INFO)
     return options.job(Warehouse(start_session(), options.warehouse), options) or 0

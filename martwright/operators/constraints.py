@@ -11,7 +11,7 @@ from martwright.operators.joins import Key, union_all, with_repeated_keys, witho
 
 @dataclass(frozen=True)
 class Check:
-    """A SQL condition that must not be false. As in SQL, null passes; say IS NOT NULL to forbid it."""
+    """A SQL condition that must not be false. As in SQL, null passes."""
 
     name: str
     holds: str
@@ -45,6 +45,11 @@ class ForeignKey:
 Constraint = Check | Unique | ForeignKey
 
 
+def not_null(name: str, *columns: str) -> Check:
+    """A check that none of the columns is null."""
+    return Check(name, " AND ".join(f"{column} IS NOT NULL" for column in columns))
+
+
 def breaks_any(checks: Sequence[Check]) -> str:
     """SQL for whether a row breaks at least one of the checks; never null."""
     return " OR ".join(f"({check.holds}) IS FALSE" for check in checks)

@@ -194,6 +194,8 @@ def backfill(
     """
     landing_days = union_all(raw_tables[feed.raw].selectExpr(f"{utc_day('ingested_at')} AS day") for feed in FEEDS)
     days = sorted(row.day for row in landing_days.distinct().collect())
+    if not days:
+        load_warehouse(warehouse, raw_tables)
     finished = date.fromisoformat(warehouse.marks.get(BACKFILLED_THROUGH, date.min.isoformat()))
     for day in days:
         if day <= finished or (through and day > through):

@@ -36,7 +36,7 @@ def _versions(spark: SparkSession, input_folder: str) -> DataFrame:
     return CUSTOMERS.typed_rows(open_input(spark, input_folder)[CUSTOMERS.raw], valid_only=True)
 
 
-def built_warehouse(spark: SparkSession, input_folder: str, cutoff: datetime | None = None) -> Warehouse:
+def built_warehouse(spark: SparkSession, input_folder: str, cutoff: datetime) -> Warehouse:
     """A warehouse with all customer versions staged, and the dimension built up to the last one before the cutoff."""
     versions, warehouse = _versions(spark, input_folder), Warehouse.temporary(spark)
     with warehouse.publishing() as draft:
@@ -74,6 +74,15 @@ def build_dim_customer(spark: SparkSession, input_folder: str) -> DataFrame:
     return warehouse[DIM_CUSTOMER].select(*CUSTOMER_HISTORY.columns)
 
 
+def quarantined_customer_periods(spark: SparkSession, input_folder: str) -> DataFrame:
+    """The states that a full build sets aside because another version replaced them at the same instant."""
+    warehouse = Warehouse.temporary(spark)
+    with warehouse.publishing() as draft:
+        customers.build_dimension(draft, _versions(spark, input_folder), utc_now())
+    shown = (CUSTOMER_HISTORY.source, "customer_id", "valid_from", *CUSTOMER_HISTORY.tracked)
+    return warehouse[customers.QUARANTINE].select(*shown)
+
+
 def increment_dim_customer(spark: SparkSession, input_folder: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """The dimension after one increment, with `inserted` marking its new periods. Late versions are only queued."""
     warehouse = built_warehouse(spark, input_folder, cutoff)
@@ -120,6 +129,15 @@ def repair_queue_outcomes(spark: SparkSession, input_folder: str, cutoff: dateti
     )
 
 
+def apply_repair_requests(spark: SparkSession, input_folder: str, cutoff: datetime = CUTOFF) -> DataFrame:
+    """Queue staff's repair requests, apply them in order to the dimension at the cutoff, and give each outcome."""
+    warehouse = built_warehouse(spark, input_folder, cutoff)
+    with warehouse.publishing() as draft:
+        customers.queue_requests(draft, open_input(spark, input_folder)[REPAIR_REQUESTS])
+        customers.drain_queue(draft, draft[CUSTOMERS.staged], utc_now())
+    return warehouse[LATE_QUEUE].select("customer_version_id", "status", "repair_action", "failure_reason")
+
+
 def replay_customer_loads(
     spark: SparkSession, input_folder: str, cutoff: datetime = CUTOFF, month_ends: Sequence[datetime] = MONTH_ENDS
 ) -> DataFrame:

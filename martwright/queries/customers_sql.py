@@ -1,6 +1,6 @@
 """What the queries in `customers` return, in DuckDB SQL. Repairs run one request at a time, by recursion."""
 
-from martwright.queries.model_sql import CUTOFF, DETAILS, STATE, history, latest, query, stacked, whole, within
+from martwright.queries.model_sql import CUTOFF, DETAILS, STATE, history, latest, periods, query, stacked, whole, within
 
 NEWEST = "effective_at DESC, raw_record_id DESC"
 
@@ -44,34 +44,22 @@ def with_versions(dimension: str, normal: str) -> str:
     return _dimension(starts, details)
 
 
-def _run(p: str, earlier: str, last_seen: str) -> str:
-    """One increment and repair, after the run prefixed `earlier`, over the versions up to an id."""
+def _repairs(p: str, queued: str, versions: str, dimension: str) -> str:
+    """The outcomes and the dimension after repairing with queued versions in the order of their `place`."""
     starts = f"""(
     SELECT period.sk AS customer_sk, customer_id, {STATE}, period.start AS valid_from, raw_record_id AS source_raw_record_id
     FROM (SELECT unnest(timeline) AS period FROM {latest(f"{p}steps", "customer_id", "turn DESC")})
     JOIN stg_customers ON raw_record_id = period.source)"""
     return f"""
-{p}seen AS (FROM stg_customers WHERE raw_record_id <= {last_seen}),
-{p}routed AS (
-    SELECT v.*, d.valid_from AS current_valid_from, if(d.is_current, {_state("d")}, NULL) AS current_state,
-           if(v.effective_at <= d.valid_from, 'LATE', 'NORMAL') AS route,
-           CASE WHEN d.customer_id IS NULL THEN 'NEW_CUSTOMER'
-                WHEN {_state("v")} IS DISTINCT FROM {_state("d")} THEN 'SCD2_CHANGE'
-                ELSE 'TYPE1_ONLY' END AS required_action
-    FROM {p}seen v LEFT JOIN {earlier}repaired d ON d.customer_id = v.customer_id AND d.is_current
-    WHERE v.raw_record_id > (FROM {earlier}mark)),
-{p}mark AS (SELECT coalesce(max(raw_record_id), (FROM {earlier}mark)) FROM {p}routed),
-{p}normal AS (FROM {p}routed WHERE route = 'NORMAL'),
 {p}late AS (
     SELECT v.*, c.customer_id IS NOT NULL AS in_conflict,
-           row_number() OVER (PARTITION BY v.customer_id ORDER BY raw_record_id) AS turn
-    FROM {p}routed v LEFT JOIN {_conflicts(f"{p}seen")} c USING (customer_id, effective_at) WHERE route = 'LATE'),
-{p}incremented AS {with_versions(f"{earlier}repaired", f"{p}normal")},
+           row_number() OVER (PARTITION BY v.customer_id ORDER BY place) AS turn
+    FROM {queued} v LEFT JOIN {_conflicts(versions)} c USING (customer_id, effective_at)),
 {p}steps AS (
     SELECT customer_id, 0::BIGINT AS turn, NULL::VARCHAR AS decision,
            list({{start: valid_from, state: [{STATE}], sk: customer_sk, source: source_raw_record_id}}
                 ORDER BY valid_from) AS timeline
-    FROM {p}incremented GROUP BY customer_id
+    FROM {dimension} GROUP BY customer_id
     UNION ALL
     SELECT customer_id, turn, decision,
            CASE decision WHEN 'SPLIT_INSERT' THEN past || [late] || future
@@ -91,9 +79,29 @@ def _run(p: str, earlier: str, last_seen: str) -> str:
 {p}outcomes AS (
     SELECT raw_record_id, customer_id, effective_at,
            if(decision IN ('NO_SCD2_CHANGE', 'MERGE_WITH_NEXT', 'SPLIT_INSERT'), 'SUCCESS', 'FAILED') AS status,
-           if(status = 'SUCCESS', decision, NULL) AS repair_action, if(status = 'FAILED', decision, NULL) AS failure_reason
-    FROM {p}late JOIN {p}steps USING (customer_id, turn)),
-{p}repaired AS {_dimension(starts, f"{p}incremented")}"""
+           if(status = 'SUCCESS', decision, NULL) AS repair_action,
+           if(status = 'FAILED', coalesce(decision, 'NO_CONTAINING_PERIOD'), NULL) AS failure_reason
+    FROM {p}late LEFT JOIN {p}steps USING (customer_id, turn)),
+{p}repaired AS {_dimension(starts, dimension)}"""
+
+
+def _run(p: str, earlier: str, last_seen: str) -> str:
+    """One increment and repair, after the run prefixed `earlier`, over the versions up to an id."""
+    late = f"(SELECT *, raw_record_id AS place FROM {p}routed WHERE route = 'LATE')"
+    return f"""
+{p}seen AS (FROM stg_customers WHERE raw_record_id <= {last_seen}),
+{p}routed AS (
+    SELECT v.*, d.valid_from AS current_valid_from, if(d.is_current, {_state("d")}, NULL) AS current_state,
+           if(v.effective_at <= d.valid_from, 'LATE', 'NORMAL') AS route,
+           CASE WHEN d.customer_id IS NULL THEN 'NEW_CUSTOMER'
+                WHEN {_state("v")} IS DISTINCT FROM {_state("d")} THEN 'SCD2_CHANGE'
+                ELSE 'TYPE1_ONLY' END AS required_action
+    FROM {p}seen v LEFT JOIN {earlier}repaired d ON d.customer_id = v.customer_id AND d.is_current
+    WHERE v.raw_record_id > (FROM {earlier}mark)),
+{p}mark AS (SELECT coalesce(max(raw_record_id), (FROM {earlier}mark)) FROM {p}routed),
+{p}normal AS (FROM {p}routed WHERE route = 'NORMAL'),
+{p}incremented AS {with_versions(f"{earlier}repaired", f"{p}normal")},
+{_repairs(p, late, f"{p}seen", f"{p}incremented")}"""
 
 
 _ALL = _last_landed("'infinity'")
@@ -116,6 +124,11 @@ MONTHLY_RUNS = ",".join(
 
 BUILD_DIM_CUSTOMER = query("FROM dim_customer")
 
+QUARANTINED_CUSTOMER_PERIODS = query(
+    f"SELECT source_raw_record_id, customer_id, valid_from, {STATE} FROM {periods('stg_customers')} "
+    "WHERE valid_to = valid_from"
+)
+
 INCREMENT_DIM_CUSTOMER = query("SELECT *, customer_sk > (FROM base_mark) AS inserted FROM incremented", INCREMENT)
 
 INCREMENT_ABORT_AND_RETRY = query(
@@ -134,6 +147,22 @@ FROM (SELECT run_no, run_no = 1 AND EXISTS {_conflicts("normal")} AS failed FROM
 REPAIR_CUSTOMER_HISTORY = query("FROM repaired", INCREMENT)
 REPAIR_QUEUE_OUTCOMES = query("FROM outcomes", INCREMENT)
 
+APPLY_REPAIR_REQUESTS = query(
+    """
+SELECT raw_record_id AS customer_version_id, status, repair_action, failure_reason FROM outcomes
+UNION ALL
+SELECT customer_version_id, 'FAILED', NULL, if(raw_record_id IS NULL, 'VERSION_MISSING', 'QUEUE_MISMATCH')
+FROM requested WHERE agrees IS NOT TRUE""",
+    BASE,
+    f"""
+requested AS (
+    SELECT late_arrival_id AS place, customer_version_id, v.*,
+           v.customer_id = {whole("q.customer_id")} AND v.effective_at = q.effective_at AS agrees
+    FROM {latest("repair_requests", "customer_version_id", "late_arrival_id")} q
+    LEFT JOIN stg_customers v ON raw_record_id = customer_version_id)""",
+    _repairs("", "(FROM requested WHERE agrees)", "stg_customers", "base_repaired"),
+)
+
 REPLAY_CUSTOMER_LOADS = query(
     stacked(
         f"""

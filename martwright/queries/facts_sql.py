@@ -54,7 +54,8 @@ REKEY_FACTS_AFTER_REPAIR = query(
         """
 SELECT '{feed}' AS source_table, {one}_id AS record_id, a.customer_id, a.customer_valid_from AS old_valid_from,
        b.customer_valid_from AS new_valid_from
-FROM unrepaired_fact_{one} a JOIN repaired_fact_{one} b USING ({one}_id) WHERE a.customer_sk <> b.customer_sk""",
+FROM unrepaired_fact_{one} a FULL JOIN repaired_fact_{one} b USING ({one}_id)
+WHERE a.customer_sk IS DISTINCT FROM b.customer_sk""",
         SALES_FEEDS,
     ),
     INCREMENT,

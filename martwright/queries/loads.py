@@ -1,5 +1,6 @@
 """Loads of the whole warehouse, and the upkeep and audits that go with them."""
 
+import logging
 from collections import ChainMap
 from datetime import UTC, datetime
 
@@ -14,18 +15,24 @@ from martwright.plans.load import backfill, changes_since, load_folder, load_war
 from martwright.plans.run_log import close_stale_runs
 from martwright.queries import CUTOFF
 from martwright.queries.facts import load_facts_twice
-from martwright.retail.audits import warehouse_suite
-from martwright.retail.control import REPAIR_REQUESTS, RUN_LOG, control_violations
+from martwright.retail.audits import row_counts, warehouse_suite
+from martwright.retail.control import REPAIR_REQUESTS, RUN_LOG
 from martwright.retail.derived import DerivedTables
 from martwright.retail.facts import CHILD_FACTS
 from martwright.retail.feeds import CUSTOMERS, landed_before, open_input
+from martwright.retail.integrity import constraint_summary, violating_rows
 from martwright.retail.monitoring import row_accounting
 from martwright.sources.scratch import scratch_location
 from martwright.sources.warehouse import Warehouse
 
 YEAR_END = datetime(2026, 1, 1, tzinfo=UTC)
+
+# Every load costs some two hundred Spark stages however few rows it takes, so the one-call backfill covers a
+# year in three loads. Pass 1, as the command line does by default, to load after every single day.
 BACKFILL_DAYS_PER_LOAD = 122
 
+log = logging.getLogger(__name__)
+
 
 def run_warehouse_load(spark: SparkSession, input_folder: str) -> DataFrame:
     """Load all eight feeds into an empty warehouse, audit it, and give the row count of each table."""
@@ -45,7 +52,7 @@ def run_warehouse_increment(spark: SparkSession, input_folder: str, cutoff: date
 def backfill_warehouse_daily(
     spark: SparkSession, input_folder: str, days_per_load: int = BACKFILL_DAYS_PER_LOAD
 ) -> DataFrame:
-    """Replay all landing days through the whole load, and account for each feed's rows day by day."""
+    """Replay all landing days in order, `days_per_load` at a time, and account for each feed's rows per day."""
     raw_tables, warehouse = open_input(spark, input_folder), Warehouse.temporary(spark)
     backfill(warehouse, raw_tables, days_per_load)
     return row_accounting(ChainMap(warehouse, raw_tables), by=f"{utc_day('ingested_at')} AS landing_day")
@@ -62,9 +69,10 @@ def reconcile_stale_runs(spark: SparkSession, input_folder: str, now: datetime =
 
 
 def audit_warehouse(spark: SparkSession, input_folder: str, cutoff: datetime = CUTOFF) -> DataFrame:
-    """The 14 cross-table checks, with a verdict, on the facts that two loads leave."""
+    """The 14 cross-table checks, with a verdict, on the facts that two loads leave. Their sizes are logged."""
     tables = DerivedTables.of(spark, input_folder)
     warehouse, _ = load_facts_twice(tables, CHILD_FACTS, cutoff)
+    log.info("Fact rows: %s", dict(row_counts(warehouse, (fact.table for fact in CHILD_FACTS)).collect()))
     return warehouse_suite(ChainMap(warehouse, tables))
 
 
@@ -82,4 +90,11 @@ def fact_constraint_violations(spark: SparkSession, input_folder: str) -> DataFr
 
 def control_constraint_violations(spark: SparkSession, input_folder: str) -> DataFrame:
     """The rows of the run log and the repair requests that break a unique, foreign-key or value constraint."""
-    return control_violations(open_input(spark, input_folder), [RUN_LOG, REPAIR_REQUESTS])
+    return violating_rows(open_input(spark, input_folder), [RUN_LOG, REPAIR_REQUESTS])
+
+
+def verify_table_constraints(spark: SparkSession, input_folder: str) -> DataFrame:
+    """Load a warehouse, and count the rows of each stored table that break each of its declared constraints."""
+    raw_tables, warehouse = open_input(spark, input_folder), Warehouse.temporary(spark)
+    load_warehouse(warehouse, raw_tables)
+    return constraint_summary(warehouse)

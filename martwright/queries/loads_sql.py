@@ -55,6 +55,13 @@ FROM {rows}"""
     merged_facts("updated_", "built_", "repaired"),
 )
 
+RECONCILE_STALE_RUNS = """
+SELECT run_id, job_name, if(stale, 'FAILED', status) AS status, started_at,
+       if(stale, TIMESTAMPTZ '2026-01-01 00:00:00+00', finished_at) AS finished_at, watermark_before, watermark_after,
+       if(stale, 'Reconciled stale RUNNING execution after 30-minute timeout.', error_message) AS error_message,
+       stale AS reconciled
+FROM (SELECT *, status = 'RUNNING' AND started_at < TIMESTAMPTZ '2025-12-31 23:30:00+00' AS stale FROM etl_runs)"""
+
 
 def _failing(check: int, feeds: tuple[str, ...], rest: str, p: str) -> str:
     """One failure per row of the facts prefixed `p`, aliased `f`, that the rest of the SELECT keeps."""

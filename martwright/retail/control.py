@@ -1,12 +1,4 @@
-"""The control tables: the run log, the late-arrival queue and staff's repair requests, with their constraints."""
-
-from collections.abc import Iterable, Mapping
-
-from pyspark.sql import DataFrame
-
-from martwright.operators.constraints import Check, ForeignKey, Unique, constraint_violations
-from martwright.operators.joins import union_all
-from martwright.operators.repair import REPAIR_ACTIONS
+"""The control tables: the run log, the late-arrival queue and staff's repair requests."""
 
 RUN_LOG = "etl_runs"
 LATE_QUEUE = "customer_late_arrival_queue"
@@ -34,37 +26,3 @@ CONTROL_SCHEMAS = {
         "detected_at timestamp, detected_run_id bigint"
     ),
 }
-
-_REQUEST_CONSTRAINTS = (
-    Unique("uq_customer_late_arrival_version", "customer_version_id"),
-    ForeignKey("fk_customer_late_detected_run", "detected_run_id", RUN_LOG, "run_id"),
-)
-
-CONTROL_CONSTRAINTS = {
-    RUN_LOG: (
-        Check("chk_etl_run_status", "status IN ('RUNNING', 'SUCCESS', 'FAILED')"),
-        Check("chk_etl_run_counts", "least(rows_in_batch, scd2_rows_inserted, type1_customers_affected) >= 0"),
-        Check("chk_etl_late_rows_queued", "late_rows_queued >= 0"),
-        Check(
-            "chk_successful_run_watermarks",
-            "NOT (status = 'SUCCESS' AND (watermark_before IS NULL OR watermark_after IS NULL))",
-        ),
-    ),
-    REPAIR_REQUESTS: _REQUEST_CONSTRAINTS,
-    LATE_QUEUE: (
-        *_REQUEST_CONSTRAINTS,
-        Check("chk_customer_late_arrival_status", "status IN ('PENDING', 'SUCCESS', 'FAILED')"),
-        Check("chk_customer_late_repair_action", f"repair_action IN {REPAIR_ACTIONS}"),
-        Check("chk_customer_late_processed_state", "(status = 'PENDING') = (processed_at IS NULL)"),
-    ),
-}
-
-
-def control_violations(tables: Mapping[str, DataFrame], names: Iterable[str]) -> DataFrame:
-    """One row per row of a control table and constraint that it breaks. `row_id` is the table's first column."""
-    return union_all(
-        constraint_violations(tables[name], CONTROL_CONSTRAINTS[name], tables).selectExpr(
-            f"'{name}' AS table_name", f"{tables[name].columns[0]} AS row_id", "constraint_name"
-        )
-        for name in names
-    )

@@ -37,7 +37,7 @@ from martwright.session import concurrently
 from martwright.sources.scratch import materialize
 
 # Several consumers read each of these, so they are computed once instead of being planned into every one.
-SHARED_TABLES = (DIM_CUSTOMER, ORDERS_CURRENT, ITEM_FACT.table, RETURNS.ledger)
+SHARED_TABLES = (DIM_CUSTOMER, ORDERS_CURRENT, ITEM_FACT.table)
 
 
 def _once(compute: Callable[[], Any]) -> Callable[[], Any]:

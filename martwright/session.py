@@ -18,6 +18,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Parsing text costs far more than opening a file, so a small input is still worth splitting over all cores.
     "spark.sql.files.openCostInBytes": "512k",
+    # Lets a task write kept and set-aside rows side by side instead of sorting them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Parquet keeps no statistics for the default INT96, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
@@ -38,9 +40,17 @@ def start_session(name: str = "martwright", settings: dict[str, str] | None = No
     return configure(builder.getOrCreate())
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings that the caller has left unset. They affect speed, never results."""
-    for name, value in RUNTIME_SETTINGS.items():
+    settings = dict(RUNTIME_SETTINGS)
+    if is_local(spark):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

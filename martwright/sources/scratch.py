@@ -9,6 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.errors import WarehouseError
+from martwright.session import is_local
 from martwright.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -23,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise WarehouseError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="martwright-"))
     return context.getCheckpointDir()

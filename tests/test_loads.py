@@ -17,6 +17,7 @@ from martwright.retail.control import RUN_LOG
 from martwright.retail.dimensions import DIM_CUSTOMER, DIM_PRODUCT, ORDERS_CURRENT
 from martwright.retail.facts import FACTS, ITEM_FACT, ORDER_FACT, PAYMENT_FACT, RETURN_FACT, SHIPMENT_FACT
 from martwright.retail.feeds import FEEDS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, RETURNS, SELLERS, SHIPMENTS
+from martwright.retail.integrity import constraint_summary
 from martwright.retail.issues import ORDER_FOUND_NOTE, issue_ledger
 from martwright.retail.measures import ORDER_MEASURES
 from martwright.retail.monitoring import row_accounting
@@ -50,7 +51,7 @@ def test_orders_are_reconciled(backfilled):
 
 def test_each_day_is_loaded_once(backfilled, feeds):
     load.backfill(backfilled, feeds.tables())
-    loads = backfilled[RUN_LOG].where("job_name = 'warehouse_load' AND run_id <= 3")
+    loads = backfilled[RUN_LOG].where("job_name = 'warehouse_load'")
     assert rows(loads, "run_id", "status", "rows_in_batch") == [(1, "SUCCESS", 21), (2, "SUCCESS", 28), (3, "SUCCESS", 6)]
 
 
@@ -139,6 +140,21 @@ def test_every_order_check_finds_its_damage(backfilled):
     assert _failed(audits.order_suite(ChainMap({ORDER_FACT.table: damaged}, backfilled))) == dict.fromkeys(range(1, 11), 1)
 
 
+def test_stored_tables_meet_their_constraints_until_they_are_damaged(backfilled):
+    damaged = {
+        DIM_PRODUCT.table: _altered(backfilled[DIM_PRODUCT.table], "product_id = 302", product_sk="1"),
+        ORDERS.ledger: _altered(backfilled[ORDERS.ledger], "action = 'NULLIFY'", severity="'FATAL'"),
+        RETURNS.staged: _altered(backfilled[RETURNS.staged], "return_id = 9501", requested_at="NULL"),
+    }
+    assert rows(constraint_summary(ChainMap(damaged, backfilled)).where("violations > 0")) == [
+        ("data_quality_issues_orders", "chk_quality_severity", 1),
+        ("dim_product", "uq_product_sk", 2),
+        ("fact_order_item", "fk_product_sk", 1),
+        ("fact_return", "fk_product_sk", 2),
+        ("stg_returns", "required_values", 1),
+    ]
+
+
 def test_a_stopped_load_goes_on_and_late_dimension_rows_reach_old_facts(spark, warehouse):
     feeds = Feeds(spark)
     feeds.land_moves((1, "A", 0), (1, "C", 20))

@@ -10,7 +10,6 @@ from datetime import datetime
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from martwright.functions.parsing import as_id, unrounded
 from martwright.functions.text import cleaned, literal

@@ -127,7 +127,8 @@ def _reached_by_periods(draft: Draft, fact: Fact, changed: DataFrame) -> DataFra
     """
     is_new = f"{PERIOD_STAMPS.inserted} = {PERIOD_STAMPS.changed}"
     gaining = changed.where(f"{is_new} OR {CUSTOMER_HISTORY.source} <> abs(customer_sk)")
-    orders = lookup(draft[ORDERS_CURRENT], aggregate(gaining, "customer_id", {"since": "min(valid_from)"}), "customer_id")
+    earliest = aggregate(gaining, "customer_id", {"since": "min(valid_from)"})
+    orders = lookup(draft[ORDERS_CURRENT], earliest, "customer_id")
     if fact is not ORDER_FACT:
         orders = lookup(draft[fact.versions], orders.select("order_id", "order_created_at", "since"), "order_id")
     return orders.where(f"{fact.event_time} >= since")

@@ -20,7 +20,6 @@ from martwright.plans.intake import check_rows
 from martwright.plans.run_log import LAST_RUN, logged_run
 from martwright.queries import CUTOFF
 from martwright.retail.control import LATE_QUEUE, REPAIR_REQUESTS, RUN_LOG
-from martwright.retail.derived import DerivedTables
 from martwright.retail.dimensions import CUSTOMER_HISTORY, DIM_CUSTOMER, NEW_CUSTOMER, PERIOD_STAMPS
 from martwright.retail.feeds import CUSTOMERS, LEDGER, open_input
 from martwright.session import concurrently

@@ -23,7 +23,8 @@ def _dimension(starts: str, details: str) -> str:
     return f"""(
     SELECT customer_sk, customer_id, {DETAILS}, {STATE}, valid_from, valid_to, valid_to IS NULL AS is_current,
            source_raw_record_id
-    FROM (SELECT *, lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from, source_raw_record_id) AS valid_to
+    FROM (SELECT *,
+                 lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from, source_raw_record_id) AS valid_to
           FROM {starts})
     JOIN (SELECT DISTINCT customer_id, {DETAILS} FROM {details}) USING (customer_id)
     WHERE valid_to IS DISTINCT FROM valid_from)"""
@@ -36,7 +37,8 @@ def with_versions(dimension: str, normal: str) -> str:
     UNION ALL
     SELECT raw_record_id, customer_id, {STATE}, effective_at, raw_record_id FROM {normal}
     QUALIFY [{STATE}] IS DISTINCT FROM
-            coalesce(lag([{STATE}]) OVER (PARTITION BY customer_id ORDER BY effective_at, raw_record_id), current_state))"""
+            coalesce(lag([{STATE}]) OVER (PARTITION BY customer_id ORDER BY effective_at, raw_record_id),
+                     current_state))"""
     details = f"""(
     SELECT customer_id, {DETAILS} FROM {latest(normal, "customer_id", NEWEST)}
     UNION ALL
@@ -47,7 +49,8 @@ def with_versions(dimension: str, normal: str) -> str:
 def _repairs(p: str, queued: str, versions: str, dimension: str) -> str:
     """The outcomes and the dimension after repairing with queued versions in the order of their `place`."""
     starts = f"""(
-    SELECT period.sk AS customer_sk, customer_id, {STATE}, period.start AS valid_from, raw_record_id AS source_raw_record_id
+    SELECT period.sk AS customer_sk, customer_id, {STATE}, period.start AS valid_from,
+           raw_record_id AS source_raw_record_id
     FROM (SELECT unnest(timeline) AS period FROM {latest(f"{p}steps", "customer_id", "turn DESC")})
     JOIN stg_customers ON raw_record_id = period.source)"""
     return f"""
@@ -134,10 +137,12 @@ INCREMENT_DIM_CUSTOMER = query("SELECT *, customer_sk > (FROM base_mark) AS inse
 INCREMENT_ABORT_AND_RETRY = query(
     f"""
 SELECT run_no, if(failed, 'FAILED', 'SUCCESS') AS status,
-       if(failed, (FROM base_mark), coalesce((SELECT max(raw_record_id) FROM left_over), (FROM base_mark))) AS stored_mark,
+       if(failed, (FROM base_mark), coalesce((SELECT max(raw_record_id) FROM left_over), (FROM base_mark)))
+           AS stored_mark,
        if(failed, (SELECT count(*) FROM base_repaired), (SELECT count(*) FROM retried)) AS dimension_rows,
        if(failed, 0, (SELECT count(*) FROM late)) AS queue_rows
-FROM (SELECT run_no, run_no = 1 AND EXISTS {_conflicts("normal")} AS failed FROM (VALUES (1), (2), (3)) runs(run_no))""",
+FROM (SELECT run_no, run_no = 1 AND EXISTS {_conflicts("normal")} AS failed
+      FROM (VALUES (1), (2), (3)) runs(run_no))""",
     INCREMENT,
     f"unambiguous AS (FROM normal ANTI JOIN {_conflicts('normal')} USING (customer_id, effective_at))",
     "left_over AS (SELECT raw_record_id FROM unambiguous UNION ALL SELECT raw_record_id FROM late)",
@@ -276,6 +281,7 @@ FROM {table}"""
             ),
         ]
     ),
-    f"erased AS (SELECT customer_id FROM {latest('stg_customers', 'customer_id', NEWEST)} WHERE customer_status = 'closed')",
+    f"profiles AS {latest('stg_customers', 'customer_id', NEWEST)}",
+    "erased AS (SELECT customer_id FROM profiles WHERE customer_status = 'closed')",
     f"erased_rows AS (SELECT raw_record_id FROM raw_customers WHERE {whole('customer_id')} IN (FROM erased))",
 )

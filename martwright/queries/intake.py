@@ -147,7 +147,8 @@ def _staged(spark: SparkSession, input_folder: str, feed: Feed) -> DataFrame:
 
 
 def _lineage_last(versions: DataFrame) -> DataFrame:
-    return versions.selectExpr("* EXCEPT (source_system, batch_id, ingested_at)", "source_system", "batch_id", "ingested_at")
+    lineage = ("source_system", "batch_id", "ingested_at")
+    return versions.selectExpr(f"* EXCEPT ({', '.join(lineage)})", *lineage)
 
 
 def stage_customers(spark: SparkSession, input_folder: str) -> DataFrame:

@@ -29,7 +29,8 @@ _STORED = {
 }
 
 RUN_WAREHOUSE_LOAD = query(
-    stacked(f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {rows}" for name, rows in _STORED.items()), FACTS
+    stacked(f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {rows}" for name, rows in _STORED.items()),
+    FACTS,
 )
 
 _ATTRIBUTES = "* EXCLUDE (raw_record_id, source_system, batch_id, ingested_at)"
@@ -111,12 +112,14 @@ def customer_key_failures(p: str, sold: str) -> str:
 def content_failures(p: str) -> str:
     """Checks 1, 10 to 12 and 14 on the facts prefixed `p`, with the ledger and staging of two loads."""
     rejected = "(FROM {load}issues_{{feed}} WHERE action = 'REJECT')"
-    staged = "SELECT 1, '{{feed}}', raw_record_id FROM {load}stg_{{feed}} SEMI JOIN " + rejected + " USING (raw_record_id)"
+    staged = "SELECT 1, '{{feed}}', raw_record_id FROM {load}stg_{{feed}} "
+    staged += f"SEMI JOIN {rejected} USING (raw_record_id)"
     sourced = "JOIN " + rejected + " ON raw_record_id = source_{{one}}_raw_record_id"
     returned = f"""SELECT sum(return_quantity) FROM {p}fact_return r
                    WHERE r.order_item_id = f.order_item_id AND return_status IS DISTINCT FROM 'CANCELLED'"""
     gross = "quantity::DECIMAL(38,4) * unit_price"
-    wrong_amount = f"gross_amount <> round({gross}, 2) OR net_amount <> round({gross} - discount_amount + tax_amount, 2)"
+    net = f"{gross} - discount_amount + tax_amount"
+    wrong_amount = f"gross_amount <> round({gross}, 2) OR net_amount <> round({net}, 2)"
     checks = [
         (10, ("order_items",), f"WHERE ({returned}) > quantity"),
         (11, ("order_items",), f"WHERE {wrong_amount}"),

@@ -153,7 +153,12 @@ def _ledgers(p: str) -> str:
             *_id_rules("order_item_id", "order_id", "product_id"),
             ("quantity", "INVALID_QUANTITY", "REJECT", _unless("quantity", quantity, "> 0")),
             ("unit_price", "INVALID_UNIT_PRICE", "REJECT", _unless("unit_price", money, ">= 0")),
-            ("order_id", "ORDER_NOT_FOUND_YET", "FLAG", f"trim(order_id, ' ') <> '' AND trim(order_id, ' ') NOT IN {landed}"),
+            (
+                "order_id",
+                "ORDER_NOT_FOUND_YET",
+                "FLAG",
+                f"trim(order_id, ' ') <> '' AND trim(order_id, ' ') NOT IN {landed}",
+            ),
         ],
         "payments": [
             *_id_rules("payment_id", "order_id"),
@@ -174,13 +179,15 @@ def _ledgers(p: str) -> str:
 def staging(p: str, visible: dict[str, str]) -> str:
     """Ledgers and staged versions of all feeds but returns, over the raw rows that meet a feed's condition."""
     landed = ",\n".join(f"{p}landed_{feed} AS (FROM raw_{feed} WHERE {visible.get(feed, 'true')})" for feed in FEEDS)
+    order_rank = "order_updated_at DESC NULLS LAST, order_created_at DESC, raw_record_id DESC"
     has_order = f"WHERE {whole('order_id')} IN (SELECT order_id FROM {p}stg_orders)"
     return f"""
 {landed},
 {_ledgers(p)},
 {p}stg_customers AS (
     SELECT * EXCLUDE ({LINEAGE}), coalesce(updated_at, created_at, ingested_at) AS effective_at,
-           if(updated_at IS NULL, if(created_at IS NULL, 'ingested_at', 'created_at'), 'updated_at') AS timestamp_source,
+           if(updated_at IS NULL, if(created_at IS NULL, 'ingested_at', 'created_at'), 'updated_at')
+               AS timestamp_source,
            {LINEAGE}
     FROM (SELECT * REPLACE (
               {whole("customer_id")} AS customer_id, {text("first_name")} AS first_name,
@@ -231,8 +238,7 @@ def staging(p: str, visible: dict[str, str]) -> str:
     FROM {_accepted(p, "shipments")} {has_order}),
 {p}dim_product AS {latest(f"{p}stg_products", "product_id")},
 {p}dim_seller AS {latest(f"{p}stg_sellers", "seller_id")},
-{p}orders_current AS
-    {latest(f"{p}stg_orders", "order_id", "order_updated_at DESC NULLS LAST, order_created_at DESC, raw_record_id DESC")}"""
+{p}orders_current AS {latest(f"{p}stg_orders", "order_id", order_rank)}"""
 
 
 def periods(versions: str, key: str = "customer_id") -> str:
@@ -319,7 +325,8 @@ def returns(p: str, landed: str, items: str, earlier: str | None = None) -> str:
            i.seller_id, v.* EXCLUDE (raw_record_id, return_id, order_item_id, {LINEAGE}),
            v.raw_record_id AS source_return_raw_record_id
     FROM {latest(f"{p}stg_returns", "return_id")} v JOIN {items} i USING (order_item_id)),
-{p}fact_return AS (FROM {p}return_candidates WHERE return_quantity > 0 AND coalesce(completed_at >= requested_at, true))"""
+{p}fact_return AS (
+    FROM {p}return_candidates WHERE return_quantity > 0 AND coalesce(completed_at >= requested_at, true))"""
 
 
 def order_totals(orders: str, children: str, digits: int, active: str = "IS DISTINCT FROM 'CANCELLED'") -> str:
@@ -337,7 +344,8 @@ def order_totals(orders: str, children: str, digits: int, active: str = "IS DIST
     SELECT *, (successful_payment_amount - expected_order_amount)::{amount} AS payment_vs_expected_difference,
            (expected_order_amount - completed_refund_amount)::{amount} AS net_sales_after_refunds,
            (successful_payment_amount - completed_refund_amount)::{amount} AS net_cash_after_refunds
-    FROM (SELECT * REPLACE ((item_net_amount + shipping_amount - order_discount_amount)::{amount} AS expected_order_amount)
+    FROM (SELECT * REPLACE ((item_net_amount + shipping_amount - order_discount_amount)::{amount}
+                            AS expected_order_amount)
     FROM (SELECT order_id, customer_id, raw_record_id, order_status, order_created_at, currency,
                  {count("order_item")} AS item_line_count,
                  {total("order_item", "quantity", scale=4)} AS units_sold,

@@ -48,7 +48,8 @@ def _conformance(feed: str, field: str, read) -> str:
     return f"""
 SELECT '{feed}' AS source_table, '{field}' AS field_name, source_system, count(*) AS row_count,
        count(*) - count(written) AS blank_count, count(written) - count(typed) AS unreadable_count,
-       count(typed) AS readable_count, count(typed) FILTER ({"false" if read in (day, time) else "exact < 0"}) AS negative_count,
+       count(typed) AS readable_count,
+       count(typed) FILTER ({"false" if read in (day, time) else "exact < 0"}) AS negative_count,
        count(*) FILTER (typed <> exact) AS rounded_count
 FROM (SELECT source_system, {text(field)} AS written, {read(field)} AS typed, {exact(field)} AS exact FROM raw_{feed})
 GROUP BY source_system"""
@@ -176,8 +177,8 @@ WHERE f.order_id IN (SELECT order_id FROM fact_order)""",
 MONTHLY_SALES_BY_REGION = query(
     stacked(
         f"""
-SELECT '{basis}' AS basis, date_trunc('month', order_created_at AT TIME ZONE 'UTC')::DATE AS order_month, country, state,
-       currency, count(*) AS order_count, count(DISTINCT o.customer_id) AS customer_count,
+SELECT '{basis}' AS basis, date_trunc('month', order_created_at AT TIME ZONE 'UTC')::DATE AS order_month,
+       country, state, currency, count(*) AS order_count, count(DISTINCT o.customer_id) AS customer_count,
        sum(expected_order_amount) AS expected_order_amount, sum(net_sales_after_refunds) AS net_sales_after_refunds,
        sum(net_cash_after_refunds) AS net_cash_after_refunds
 FROM fact_order o JOIN dim_customer d ON d.customer_id = o.customer_id AND {period} GROUP BY ALL"""

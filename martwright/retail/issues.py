@@ -55,7 +55,9 @@ SALE_RULES = (
 )
 
 
-def feed_issues(feed: Feed, raw: DataFrame, tables: Mapping[str, DataFrame], ledger: DataFrame | None = None) -> DataFrame:
+def feed_issues(
+    feed: Feed, raw: DataFrame, tables: Mapping[str, DataFrame], ledger: DataFrame | None = None
+) -> DataFrame:
     """Every issue of some raw rows. `ledger` holds what earlier loads found, which matters to returns only."""
     if feed is RETURNS:
         returns = materialize(beside_sales(raw, tables[feed.parent]), "returns_beside_sales")

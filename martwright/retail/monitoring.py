@@ -98,24 +98,24 @@ def row_accounting(tables: Mapping[str, DataFrame], by: str = "batch_id") -> Dat
 
     A row that was rejected only after it had been staged counts as staged; the audits report those.
     """
-    traces = []
-    for feed in FEEDS:
-        row = f"'{feed.name}' AS source_table", RAW_ID
-        issue = f"action = '{Action.REJECT}' AS rejected", "severity = 'WARNING' AS warned"
-        traces.append(tables[feed.raw].selectExpr(*row, by))
-        traces.append(tables[feed.staged].selectExpr(*row, "true AS staged"))
-        traces.append(tables[feed.ledger].selectExpr(*row, *issue))
-    group = traces[0].columns[-1]
-    flags = {flag: f"count_if({flag}) > 0" for flag in ("staged", "rejected", "warned")}
-    rows = aggregate(union_all(traces), ["source_table", RAW_ID], {group: f"max({group})"} | flags)
+    row = ["source_table", RAW_ID]
+    verdicts = {"rejected": f"bool_or(action = '{Action.REJECT}')", "warned": "bool_or(severity = 'WARNING')"}
+    sightings = union_all(
+        tables[name].selectExpr(by, f"'{feed.name}' AS source_table", RAW_ID, f"{name == feed.staged} AS staged")
+        for feed in FEEDS
+        for name in (feed.raw, feed.staged)
+    )
+    judged = sightings.join(aggregate(issue_ledger(tables), row, verdicts), row, "left")
+    landed, staged = "count_if(NOT staged)", "count_if(staged)"
+    rejected = "count_if(rejected AND NOT staged) - count_if(rejected AND staged)"
     counts = {
-        "raw_rows": "count(*)",
-        "staged_rows": "count_if(staged)",
-        "rejected_rows": "count_if(rejected AND NOT staged)",
-        "held_rows": "count_if(NOT rejected AND NOT staged)",
+        "raw_rows": landed,
+        "staged_rows": staged,
+        "rejected_rows": rejected,
+        "held_rows": f"{landed} - {staged} - ({rejected})",
         "staged_with_warning": "count_if(staged AND warned)",
     }
-    return aggregate(rows, ["source_table", group], counts)
+    return aggregate(judged, ["source_table", sightings.columns[0]], counts)
 
 
 def feed_cardinality(tables: Mapping[str, DataFrame]) -> DataFrame:

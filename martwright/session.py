@@ -24,6 +24,12 @@ RUNTIME_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# One machine holds little data, so there a partition unbalances the cores at a much smaller size.
+LOCAL_SETTINGS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
+}
+
 STARTUP_SETTINGS = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -49,7 +55,7 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings that the caller has left unset. They affect speed, never results."""
     settings = dict(RUNTIME_SETTINGS)
     if is_local(spark):
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        settings |= LOCAL_SETTINGS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

@@ -50,6 +50,9 @@ class Written:
     folders: tuple[str, ...]
     rows: DataFrame
 
+    def select(self, *columns: str) -> Self:
+        return replace(self, rows=self.rows.select(*columns))
+
     def drop(self, *columns: str) -> Self:
         return replace(self, rows=self.rows.drop(*columns))
 
@@ -129,12 +132,16 @@ class Draft(Tables):
         rows.write.parquet(self.folder / folder)
         return self._written([folder], rows)
 
-    def write_apart(self, name: str, rows: DataFrame, aside: str) -> tuple[Written, Written]:
+    def write_parts(self, name: str, rows: DataFrame, part: str, parts: Iterable[str]) -> list[Written]:
+        """Write rows in one pass, into a folder for each of the values in `parts` that a SQL expression takes."""
+        root = f"{name}/{uuid4().hex}"
+        rows.selectExpr("*", f"{part} AS part").write.partitionBy("part").parquet(self.folder / root)
+        folders = (f"{root}/part={value}" for value in parts)
+        return [self._written([folder] if self.folder.exists(folder) else [], rows) for folder in folders]
+
+    def write_apart(self, name: str, rows: DataFrame, aside: str) -> list[Written]:
         """Write, in one pass, the rows that do not meet a SQL condition and those that do."""
-        folder = f"{name}/{uuid4().hex}"
-        rows.selectExpr("*", f"({aside}) IS TRUE AS aside").write.partitionBy("aside").parquet(self.folder / folder)
-        kept, set_aside = ([f"{folder}/aside={side}"] for side in ("false", "true"))
-        return self._written(filter(self.folder.exists, kept), rows), self._written(filter(self.folder.exists, set_aside), rows)
+        return self.write_parts(name, rows, f"if({aside}, 'aside', 'kept')", ["kept", "aside"])
 
     def _written(self, folders: Iterable[str], rows: DataFrame) -> Written:
         folders = tuple(folders)
@@ -278,7 +285,7 @@ class Warehouse(Tables):
         """
         used = {folder for table in self._tables.values() for folder in table.appended | table.corrections}
         write = "[!_]*/" + "?" * len(uuid4().hex)
-        halves = self.folder.matching(f"{write}/aside=*")
-        wholes = set(self.folder.matching(write)) - {half.rpartition("/")[0] for half in halves}
+        parts = self.folder.matching(f"{write}/part=*")
+        wholes = set(self.folder.matching(write)) - {part.rpartition("/")[0] for part in parts}
         older_records = self.folder.matching(f"{RECORDS}/*.json")[:-1]
-        return [self.folder / name for name in older_records + sorted(wholes.union(halves) - used)]
+        return [self.folder / name for name in older_records + sorted(wholes.union(parts) - used)]

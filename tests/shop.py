@@ -88,7 +88,10 @@ def third_day(feeds: Feeds) -> None:
     feeds.today = 3
     feeds.land(PAYMENTS, PAYMENT, (8003, 9999, "SUCCESS", 3000, day(12)))
     feeds.land(
-        SHIPMENTS, PARCEL, (9102, 5001, "DELIVERED", day(13), day(16), 80), (9103, 9999, "DELIVERED", day(13), day(17), 50)
+        SHIPMENTS,
+        PARCEL,
+        (9102, 5001, "DELIVERED", day(13), day(16), 80),
+        (9103, 9999, "DELIVERED", day(13), day(17), 50),
     )
     feeds.land(
         RETURNS,

@@ -76,7 +76,7 @@ class Feeds:
         landed = self._rows[feed]
         first = len(landed)
         for row in values:
-            texts = {name: None if value is None else str(value) for name, value in zip(columns.split(), row, strict=True)}
+            texts = {name: str(value) for name, value in zip(columns.split(), row, strict=True) if value is not None}
             lineage = {"source_system": "shop", "batch_id": f"day{self.today}", "ingested_at": day(self.today)}
             landed.append({"raw_record_id": len(landed) + 1, **texts, **lineage})
         return frame(self.spark, feed.raw_schema, landed[first:])

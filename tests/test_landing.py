@@ -70,7 +70,8 @@ def test_an_id_lands_once_per_batch_and_the_first_write_wins(spark, warehouse):
     feeds.land(ORDER_ITEMS, "order_item_id", ("7",))
     with warehouse.publishing() as draft:
         draft.append(ORDER_ITEMS.raw, stored)
-        assert rows(append_once_per_batch(draft, ORDER_ITEMS, feeds[ORDER_ITEMS]), "raw_record_id") == [(5,), (7,), (8,)]
+        added = append_once_per_batch(draft, ORDER_ITEMS, feeds[ORDER_ITEMS])
+        assert rows(added, "raw_record_id") == [(5,), (7,), (8,)]
         assert append_once_per_batch(draft, ORDER_ITEMS, feeds[ORDER_ITEMS]).isEmpty()
 
 

@@ -52,14 +52,16 @@ def test_orders_are_reconciled(backfilled):
 def test_each_day_is_loaded_once(backfilled, feeds):
     load.backfill(backfilled, feeds.tables())
     loads = backfilled[RUN_LOG].where("job_name = 'warehouse_load'")
-    assert rows(loads, "run_id", "status", "rows_in_batch") == [(1, "SUCCESS", 21), (2, "SUCCESS", 28), (3, "SUCCESS", 6)]
+    expected = [(1, "SUCCESS", 21), (2, "SUCCESS", 28), (3, "SUCCESS", 6)]
+    assert rows(loads, "run_id", "status", "rows_in_batch") == expected
 
 
 def test_the_ledger_holds_every_issue_and_resolves_the_late_order(backfilled):
     ledger = issue_ledger(backfilled)
     counts = {"orders": 6, "order_items": 4, "products": 2, "sellers": 2, "payments": 6, "shipments": 5, "returns": 8}
     assert dict(rows(ledger.groupBy("source_table").count())) == counts
-    assert rows(ledger.where("resolved_at IS NOT NULL"), "original_value", "resolution_note") == [("9999", ORDER_FOUND_NOTE)]
+    resolved = ledger.where("resolved_at IS NOT NULL")
+    assert rows(resolved, "original_value", "resolution_note") == [("9999", ORDER_FOUND_NOTE)]
 
 
 def test_every_row_is_staged_rejected_or_held(backfilled, feeds):
@@ -109,7 +111,9 @@ def _failed(suite) -> dict[int, int]:
 
 def _altered(table, where: str, **values: str):
     types = dict(table.dtypes)
-    return table.withColumns({name: F.expr(f"if({where}, {value}, {name})").cast(types[name]) for name, value in values.items()})
+    return table.withColumns(
+        {name: F.expr(f"if({where}, {value}, {name})").cast(types[name]) for name, value in values.items()}
+    )
 
 
 def test_a_clean_warehouse_passes_all_24_checks(backfilled, feeds):
@@ -119,11 +123,11 @@ def test_a_clean_warehouse_passes_all_24_checks(backfilled, feeds):
 
 def test_every_warehouse_check_finds_its_damage(backfilled, feeds):
     stored = ChainMap(backfilled, feeds.tables())
-    payments = stored[PAYMENT_FACT.table]
+    payments, shipments = stored[PAYMENT_FACT.table], stored[SHIPMENT_FACT.table]
     damaged = {
         ITEM_FACT.table: _altered(stored[ITEM_FACT.table], "order_item_id = 9002", quantity="2", customer_sk="0"),
-        PAYMENT_FACT.table: payments.unionByName(_altered(payments, "true", customer_sk="0").where("payment_id = 8001")),
-        SHIPMENT_FACT.table: _altered(stored[SHIPMENT_FACT.table], "shipment_id = 9101", customer_sk="0", delivered_at="NULL"),
+        PAYMENT_FACT.table: payments.union(_altered(payments.where("payment_id = 8001"), "true", customer_sk="0")),
+        SHIPMENT_FACT.table: _altered(shipments, "shipment_id = 9101", customer_sk="0", delivered_at="NULL"),
         ORDERS_CURRENT: stored[ORDERS_CURRENT].where("order_id <> 9999"),
         DIM_PRODUCT.table: stored[DIM_PRODUCT.table].where("product_id <> 301"),
         RETURNS.raw: stored[RETURNS.raw].where("raw_record_id <> 1"),
@@ -137,7 +141,8 @@ def test_every_order_check_finds_its_damage(backfilled):
     orders = _altered(backfilled[ORDER_FACT.table], "order_id = 5004", order_id="1")
     wrong = {"customer_sk": "0", ORDER_FACT.source: "0", "expected_order_amount": "1", "net_cash_after_refunds": "1"}
     damaged = _altered(orders, "order_id = 5001", **wrong).unionByName(orders.where("order_id = 9999"))
-    assert _failed(audits.order_suite(ChainMap({ORDER_FACT.table: damaged}, backfilled))) == dict.fromkeys(range(1, 11), 1)
+    results = audits.order_suite(ChainMap({ORDER_FACT.table: damaged}, backfilled))
+    assert _failed(results) == dict.fromkeys(audits.ORDER_CHECKS, 1)
 
 
 def test_stored_tables_meet_their_constraints_until_they_are_damaged(backfilled):
@@ -159,7 +164,7 @@ def test_a_stopped_load_goes_on_and_late_dimension_rows_reach_old_facts(spark, w
     feeds = Feeds(spark)
     feeds.land_moves((1, "A", 0), (1, "C", 20))
     feeds.land(PRODUCTS, "product_id product_name", (1, "Lamp"))
-    feeds.land(ORDERS, shop.ORDER, *((order, customer, day(at), 0, 0) for order, customer, at in [(1, 1, 10), (2, 2, 10), (3, 3, 10)]))
+    feeds.land(ORDERS, shop.ORDER, *((number, number, day(10), 0, 0) for number in (1, 2, 3)))
     feeds.land_moves((3, "A", 0))
     feeds.land(ORDER_ITEMS, shop.LINE, (1, 3, 1, 7, 1, 10, 0, 0), (2, 3, 2, None, 1, 20, 0, 0))
     feeds.land(PAYMENTS, shop.PAYMENT, (1, 1, "SUCCESS", 5, day(10)))
@@ -169,7 +174,8 @@ def test_a_stopped_load_goes_on_and_late_dimension_rows_reach_old_facts(spark, w
     warehouse = reopened(warehouse)
     assert ORDER_FACT.table not in warehouse
     load.load_warehouse(warehouse, feeds.tables())
-    assert rows(warehouse[SHIPMENT_FACT.quarantine], "shipment_id") == rows(warehouse[SHIPMENTS.staged], "shipment_id") == [(1,)]
+    assert rows(warehouse[SHIPMENTS.staged], "shipment_id") == [(1,)]
+    assert rows(warehouse[SHIPMENT_FACT.quarantine], "shipment_id") == [(1,)]
     summary = "order_id", "customer_sk", "item_net_amount", "successful_payment_amount"
     assert rows(warehouse[ORDER_FACT.table], *summary) == [(1, 1, 0, 5), (3, 3, 10, 0)]
 

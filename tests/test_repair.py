@@ -44,7 +44,9 @@ def _repaired(spark, periods, versions, requests=None):
 @pytest.fixture(scope="module")
 def one_of_each():
     """Eight customers who live in A from day 1 and in C from day 3, and one request for each decision."""
-    periods = [period for key in range(1, 9) for period in ((key, 1, 3, "A", key * 10), (key, 3, None, "C", key * 10 + 1))]
+    periods = []
+    for key in range(1, 9):
+        periods += [(key, 1, 3, "A", key * 10), (key, 3, None, "C", key * 10 + 1)]
     versions = [
         (102, 2, 2, "B"),
         (103, 3, 0, "B"),
@@ -135,7 +137,8 @@ def test_repair_matches_one_request_at_a_time(either_spark, cities, latest):
     periods += [(1, 600, None, "A", 601), (2, 0, None, "A", 602)]
     late = []
     while len(late) < 40:
-        late += [(chance.choice([1] * 9 + [2]), chance.randrange(-2, latest), chance.choice(cities))] * chance.choice([1, 1, 3])
+        version = chance.choice([1] * 9 + [2]), chance.randrange(-2, latest), chance.choice(cities)
+        late += [version] * chance.choice([1, 1, 3])
     late += [(1, 590, "Z")] * 2
     versions = [(1000 + place, *version) for place, version in enumerate(late)]
     expected = _one_at_a_time(periods, versions)

@@ -19,7 +19,9 @@ def events():
     """Two long keys, one of them with all its rows at a single time, and a few short ones."""
     chance = random.Random(1)
     keys = [1] * 70 + [2] * 25 + [3] * 4 + [4]
-    return [(key, 0 if key == 2 else chance.randrange(9), row, chance.randrange(-5, 20)) for row, key in enumerate(keys)]
+    return [
+        (key, 0 if key == 2 else chance.randrange(9), row, chance.randrange(-5, 20)) for row, key in enumerate(keys)
+    ]
 
 
 def _sequences(spark, events) -> Sequences:

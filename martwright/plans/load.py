@@ -114,11 +114,13 @@ class _Load:
             if DIM_CUSTOMER not in draft:
                 customers.build_dimension(draft, versions, self.now, self.strict)
                 customers.verify_dimension(draft)
-            elif news != {}:
+            elif news == {}:
+                customers.drain_queue(draft, versions, self.now)
+            else:
                 batch = news[CUSTOMERS.staged] if news else customers.above_mark(draft, versions)
                 with logged_run(draft, "dim_customer_increment") as run:
                     customers.apply_batch(draft, run, batch, self.strict)
-            customers.drain_queue(draft, versions, self.now)
+                    customers.drain_queue(draft, versions, run.started_at)
 
     def _fact(self, timeline: Timeline, fact: Fact) -> None:
         with self.warehouse.publishing() as draft:
@@ -193,6 +195,7 @@ def backfill(
     stop, the same call goes on after the last day that was finished. `through` ends the replay early.
     """
     landing_days = union_all(raw_tables[feed.raw].selectExpr(f"{utc_day('ingested_at')} AS day") for feed in FEEDS)
+    # One row per calendar day, however large the feeds are.
     days = sorted(row.day for row in landing_days.distinct().collect())
     if not days:
         load_warehouse(warehouse, raw_tables)

@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.functions.times import utc_day
+from martwright.functions.times import utc_day, utc_now
 from martwright.operators.constraints import constraint_violations
 from martwright.operators.joins import flag_keys, union_all
 from martwright.operators.quality import RAW_ID
@@ -45,8 +45,8 @@ def run_warehouse_increment(spark: SparkSession, input_folder: str, cutoff: date
     mark = greatest_version(CUSTOMERS.typed_rows(raw_tables[CUSTOMERS.raw], valid_only=True), cutoff)
     early_customers = {CUSTOMERS.raw: raw_tables[CUSTOMERS.raw].where(f"{RAW_ID} <= {mark}")}
     load_warehouse(warehouse, landed_before(raw_tables, cutoff) | early_customers)
-    warehouse = Warehouse(spark, warehouse.folder.location)
-    return changes_since(warehouse, load_warehouse(warehouse, raw_tables).started_at)
+    second_load = utc_now()
+    return changes_since(load_folder(spark, input_folder, warehouse.folder.location, audit=False), second_load)
 
 
 def backfill_warehouse_daily(

@@ -95,11 +95,6 @@ class Feeds:
     def tables(self) -> dict[str, DataFrame]:
         return {feed.raw: self[feed] for feed in FEEDS}
 
-    def write(self, folder: Path) -> str:
-        for name, table in self.tables().items():
-            table.coalesce(1).write.parquet(str(folder / f"{name}.parquet"))
-        return str(folder)
-
 
 def stays(dimension: DataFrame) -> list[tuple]:
     """A customer dimension as (customer, first day, end day, city, surrogate key)."""

@@ -41,6 +41,14 @@ def test_a_copy_is_skipped_and_a_new_file_gets_greater_ids(spark, warehouse, tmp
     assert [batch for _, batch in rows(warehouse["raw"], "raw_record_id", "batch_id")] == ["b1", "b1", "b2", "b2"]
 
 
+def test_files_that_land_together_are_numbered_by_name_and_line_whatever_their_size(spark, warehouse, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for name, lines in [("day1", range(3)), ("day2", range(3, 300)), ("day3", range(300, 320))]:
+        (tmp_path / "inbox" / f"{name}.csv").write_text(HEADER + "".join(f"{n},x,shop,b{n % 2}\n" for n in lines))
+    _land(warehouse, read_csv(spark.read, str(tmp_path / "inbox"), ["a", "b"]))
+    assert [line for _, line in rows(warehouse["raw"], "raw_record_id", "int(a)")] == list(range(320))
+
+
 def test_rows_without_a_sender_or_of_the_wrong_width_are_refused_once(spark, warehouse, tmp_path):
     (tmp_path / "lines.csv").write_text(HEADER + "1,x,shop,b1\n2,x,,b1\n3,x,shop,\n4,x,shop,b1,extra\n")
     for _ in range(2):

@@ -1,6 +1,7 @@
 """Turn dirty retail feeds into a trusted warehouse, and keep it that way."""
 
 import logging
+import sys
 from argparse import ArgumentParser, Namespace
 from collections import ChainMap
 from collections.abc import Callable, Mapping, Sequence
@@ -8,6 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from martwright.errors import WarehouseError
 from martwright.functions.times import utc_now
 from martwright.plans import customers, purge
 from martwright.plans.facts import rekey_facts
@@ -150,7 +152,7 @@ def _close_stale_runs(warehouse: Warehouse, options: Namespace) -> None:
 
 
 def _tidy(warehouse: Warehouse, _: Namespace) -> None:
-    """Fold all corrections into their tables, and list the folders that are no longer used."""
+    """Fold all corrections into their tables, and list the paths that are no longer used."""
     warehouse.tidy(rewrite=True)
     print("\n".join(warehouse.unused_paths()))
 
@@ -195,8 +197,12 @@ def _parser() -> ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return the process's exit status."""
+    """Run one command and return its exit status: 1 if an audit failed, 2 if the job refused to go on."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("martwright").setLevel(logging.INFO)
-    return options.job(Warehouse(start_session(), options.warehouse), options) or 0
+    try:
+        return options.job(Warehouse(start_session(), options.warehouse), options) or 0
+    except WarehouseError as error:
+        print(f"{type(error).__name__}:", *error.args, file=sys.stderr)
+        return 2

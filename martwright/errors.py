@@ -9,6 +9,10 @@ class SchemaMismatch(WarehouseError):
     """A table does not have the columns that were declared for it."""
 
 
+class MissingTable(WarehouseError, KeyError):
+    """A job needs a table that no load has stored yet."""
+
+
 class MissingMark(WarehouseError):
     """An increment was started before the full build that sets its high-water mark."""
 

@@ -8,6 +8,7 @@ from collections import ChainMap
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from datetime import datetime
 from functools import partial
+from operator import getitem
 from threading import Lock
 from typing import Any, Self
 
@@ -30,14 +31,19 @@ from martwright.retail.dimensions import (
     OverwrittenDimension,
     current_orders,
 )
-from martwright.retail.facts import FACTS, ITEM_FACT, Fact
+from martwright.retail.facts import CHILD_FACTS, FACTS, ITEM_FACT, ORDER_FACT, Fact
 from martwright.retail.feeds import CUSTOMERS, FEEDS, ORDER_ITEMS, ORDERS, RETURNS, Feed, landed_before, open_input
 from martwright.retail.issues import feed_issues, resolve_missing_orders
 from martwright.session import concurrently
 from martwright.sources.scratch import materialize
 
-# Several consumers read each of these, so they are computed once instead of being planned into every one.
-SHARED_TABLES = (DIM_CUSTOMER, ORDERS_CURRENT, ITEM_FACT.table)
+# Several consumers read each of these tables, so they are computed once instead of being planned into every
+# one. The columns listed beside them, which no fact or report uses, are left out and so never parsed.
+SHARED_TABLES = {
+    DIM_CUSTOMER: CUSTOMER_HISTORY.overwritten,
+    ORDERS_CURRENT: ("order_updated_at", "source_system", "batch_id", "ingested_at"),
+    ITEM_FACT.table: (),
+}
 
 
 def _once(compute: Callable[[], Any]) -> Callable[[], Any]:
@@ -100,13 +106,15 @@ class DerivedTables(Mapping[str, DataFrame]):
 
     def candidates(self, fact: Fact) -> DataFrame:
         """A fact's rows before any is quarantined."""
-        customers, _ = concurrently(self.spark, [self.customers, lambda: self[ORDERS_CURRENT]])
         # A fact joins its versions to their parent, which drops the held ones anyway.
-        versions = self._unrejected(fact.feed) if fact.feed.parent else self[fact.versions]
-        return fact.candidates(versions, self, customers)
+        versions = partial(self._unrejected, fact.feed) if fact.feed.parent else partial(getitem, self, fact.versions)
+        inputs = [child.table for child in CHILD_FACTS] if fact is ORDER_FACT else [ORDERS_CURRENT]
+        needed = [versions, self.customers, *(partial(getitem, self, name) for name in inputs)]
+        rows, customers, *_ = concurrently(self.spark, needed)
+        return fact.candidates(rows, self, customers)
 
     def _derive(self, name: str, recipe: Callable[[], DataFrame]) -> DataFrame:
-        return materialize(recipe(), name) if name in SHARED_TABLES else recipe()
+        return materialize(recipe().drop(*SHARED_TABLES[name]), name) if name in SHARED_TABLES else recipe()
 
     def _ledger(self, feed: Feed) -> DataFrame:
         ledger = ledger_entries(feed_issues(feed, self[feed.raw], self), feed.name, self._now)

@@ -19,7 +19,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from martwright.errors import ConcurrentWriter, SchemaMismatch
+from martwright.errors import ConcurrentWriter, MissingTable, SchemaMismatch
 from martwright.operators.joins import Key, key_columns, union_all
 from martwright.operators.versions import latest_version
 from martwright.session import configure
@@ -88,6 +88,8 @@ class Tables(Mapping[str, DataFrame]):
         return name in self._tables
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in self:
+            raise MissingTable(f"{self.folder.location} has no table {name}.")
         table = self._tables[name]
         rows = self._read(table.appended, table.columns)
         if not table.corrections:

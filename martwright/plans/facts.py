@@ -79,22 +79,22 @@ def refresh_fact(draft: Draft, fact: Fact, customers: Timeline, now: datetime, s
     Only the records that a change since the last refresh can reach are computed again. The result is the same
     as that of merging in every record.
     """
-    news = draft.catch_up(fact.table, [fact.versions, *UPSTREAM[fact]])
-    if news == {}:
+    changes = draft.take_changes(fact.table, [fact.versions, *UPSTREAM[fact]])
+    if not changes:
         return
-    tables = draft if news is None else ChainMap(_narrowed(draft, fact, news), draft)
+    tables = draft if changes.start_over else ChainMap(_narrowed(draft, fact, changes.rows), draft)
     candidates = fact.candidates(tables[fact.versions], tables, customers)
     _store(draft, fact, changed_rows(candidates, tables.get(fact.table), fact.merge, now), strict)
 
 
-def _narrowed(draft: Draft, fact: Fact, news: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def _narrowed(draft: Draft, fact: Fact, changed: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The stored fact and its large inputs, cut down to the affected records.
 
     The ids to keep are written down first. Knowing their size, Spark broadcasts them when they are few, and the
     large tables are then only scanned, never shuffled.
     """
     key = fact.feed.key
-    reached = union_all(_reached(draft, fact, table, rows).select(key) for table, rows in news.items())
+    reached = union_all(_reached(draft, fact, table, rows).select(key) for table, rows in changed.items())
     affected = materialize(distinct_keys(reached, key), "affected_records")
     same_grain = (fact.table, fact.versions, *(_CHILD_TABLES if fact is ORDER_FACT else ()))
     tables = {name: lookup(draft[name], affected, key, "left_semi") for name in same_grain}

@@ -36,9 +36,17 @@ def record_issues(draft: Draft, feed: Feed, issues: DataFrame, now: datetime) ->
     draft.append_unseen(feed.ledger, ledger_entries(issues, feed.name, now), ISSUE_KEY)
 
 
-def check_rows(draft: Draft, feed: Feed, raw: DataFrame, tables: Mapping[str, DataFrame], now: datetime) -> None:
-    """Run all of a feed's rules on raw rows and record what they find."""
-    record_issues(draft, feed, feed_issues(feed, raw, tables, draft.get(feed.ledger)), now)
+def check_rows(
+    draft: Draft, feed: Feed, raw: DataFrame, tables: Mapping[str, DataFrame], now: datetime, all_new: bool = False
+) -> None:
+    """Run all of a feed's rules on raw rows and record what they find.
+
+    `all_new` says that none of the rows was checked before, which saves comparing with the ledger.
+    """
+    if all_new:
+        draft.append(feed.ledger, ledger_entries(feed_issues(feed, raw, tables), feed.name, now))
+    else:
+        record_issues(draft, feed, feed_issues(feed, raw, tables, draft.get(feed.ledger)), now)
 
 
 def stage_rows(
@@ -100,7 +108,7 @@ def find_arrivals(draft: Draft, feed: Feed, raw: DataFrame) -> Arrivals:
             return Arrivals(beyond, found.rows, all_new=True)
     found = raw.selectExpr(*extent).first()
     draft.marks[name] = found.asDict()
-    return Arrivals(raw, found.rows, all_new=feed.staged not in draft)
+    return Arrivals(raw, found.rows, all_new=feed.ledger not in draft and feed.staged not in draft)
 
 
 def take_in(draft: Draft, feed: Feed, arrivals: Arrivals, raw_tables: Mapping[str, DataFrame], now: datetime) -> None:
@@ -109,19 +117,19 @@ def take_in(draft: Draft, feed: Feed, arrivals: Arrivals, raw_tables: Mapping[st
     `raw_tables` holds everything that has landed so far, the arrivals included.
     """
     tables = ChainMap(raw_tables, draft)
-    parent_news = draft.catch_up(feed.staged, [feed.parent] if feed.parent else [])
-    first_load = feed.staged not in draft
-    if not first_load and not arrivals.count and parent_news == {}:
+    parents = draft.take_changes(feed.staged, [feed.parent] if feed.parent else [])
+    if feed.staged in draft and not arrivals.count and not parents:
         return
-    to_check = arrivals.rows
-    if feed is ORDERS and not first_load:
-        to_check = materialize(orders_to_check(arrivals.rows, tables[feed.raw]), "orders_to_check")
-    elif feed is RETURNS and parent_news is None:
-        to_check = tables[feed.raw]
+    if feed is ORDERS and feed.ledger in draft:
+        related = orders_to_check(arrivals.rows, tables[feed.raw])
+        check_rows(draft, feed, materialize(related, "orders_to_check"), tables, now)
+    elif feed is RETURNS and parents.start_over:
+        check_rows(draft, feed, tables[feed.raw], tables, now)
     elif feed is RETURNS:
-        related = returns_to_check(arrivals.rows, tables[feed.raw], parent_news.get(feed.parent))
-        to_check = materialize(related, "returns_to_check")
-    check_rows(draft, feed, to_check, tables, now)
+        related = returns_to_check(arrivals.rows, tables[feed.raw], parents.rows.get(feed.parent))
+        check_rows(draft, feed, related, tables, now)
+    else:
+        check_rows(draft, feed, arrivals.rows, tables, now, arrivals.all_new)
     stage_rows(draft, feed, arrivals.rows, tables, arrivals.all_new)
     if feed is ORDER_ITEMS:
         resolve_order_warnings(draft, tables[feed.parent], now)

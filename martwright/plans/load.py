@@ -93,31 +93,31 @@ class _Load:
 
     def _current_orders(self) -> None:
         with self.warehouse.publishing() as draft:
-            news = draft.catch_up(ORDERS_CURRENT, [ORDERS.staged])
-            if news != {}:
-                merge_current_orders(draft, (news or draft)[ORDERS.staged])
+            if changes := draft.take_changes(ORDERS_CURRENT, [ORDERS.staged]):
+                merge_current_orders(draft, changes.rows[ORDERS.staged])
 
     def _overwritten_dimension(self, dimension: OverwrittenDimension) -> None:
         feed = dimension.feed
         self._take_in(feed)
         with self.warehouse.publishing() as draft:
-            news = draft.catch_up(dimension.table, [feed.staged])
-            if news != {}:
-                versions = with_keys(draft[feed.staged], news[feed.staged], feed.key) if news else draft[feed.staged]
+            if changes := draft.take_changes(dimension.table, [feed.staged]):
+                versions = draft[feed.staged]
+                if not changes.start_over:
+                    versions = with_keys(versions, changes.rows[feed.staged], feed.key)
                 merge_dimension(draft, dimension, versions, self.now)
 
     def _customers(self) -> None:
         self._take_in(CUSTOMERS)
         with self.warehouse.publishing() as draft:
             versions = draft[CUSTOMERS.staged]
-            news = draft.catch_up(DIM_CUSTOMER, [CUSTOMERS.staged])
+            changes = draft.take_changes(DIM_CUSTOMER, [CUSTOMERS.staged])
             if DIM_CUSTOMER not in draft:
                 customers.build_dimension(draft, versions, self.now, self.strict)
                 customers.verify_dimension(draft)
-            elif news == {}:
+            elif not changes:
                 customers.drain_queue(draft, versions, self.now)
             else:
-                batch = news[CUSTOMERS.staged] if news else customers.above_mark(draft, versions)
+                batch = customers.above_mark(draft, versions) if changes.start_over else changes.rows[CUSTOMERS.staged]
                 with logged_run(draft, "dim_customer_increment") as run:
                     customers.apply_batch(draft, run, batch, self.strict)
                     customers.drain_queue(draft, versions, run.started_at)

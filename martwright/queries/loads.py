@@ -1,6 +1,5 @@
 """Loads of the whole warehouse, and the upkeep and audits that go with them."""
 
-import logging
 from collections import ChainMap
 from datetime import UTC, datetime
 
@@ -15,7 +14,7 @@ from martwright.plans.load import backfill, changes_since, load_folder, load_war
 from martwright.plans.run_log import close_stale_runs
 from martwright.queries import CUTOFF
 from martwright.queries.facts import load_facts_twice
-from martwright.retail.audits import row_counts, warehouse_suite
+from martwright.retail.audits import reported, warehouse_suite
 from martwright.retail.control import REPAIR_REQUESTS, RUN_LOG
 from martwright.retail.derived import DerivedTables
 from martwright.retail.facts import CHILD_FACTS
@@ -31,8 +30,6 @@ YEAR_END = datetime(2026, 1, 1, tzinfo=UTC)
 # year in three loads. Pass 1, as the command line does by default, to load after every single day.
 BACKFILL_DAYS_PER_LOAD = 122
 
-log = logging.getLogger(__name__)
-
 
 def run_warehouse_load(spark: SparkSession, input_folder: str) -> DataFrame:
     """Load all eight feeds into an empty warehouse, audit it, and give the row count of each table."""
@@ -72,8 +69,7 @@ def audit_warehouse(spark: SparkSession, input_folder: str, cutoff: datetime = C
     """The 14 cross-table checks, with a verdict, on the facts that two loads leave. Their sizes are logged."""
     tables = DerivedTables.of(spark, input_folder)
     warehouse, _ = load_facts_twice(tables, CHILD_FACTS, cutoff)
-    log.info("Fact rows: %s", dict(row_counts(warehouse, (fact.table for fact in CHILD_FACTS)).collect()))
-    return warehouse_suite(ChainMap(warehouse, tables))
+    return reported(warehouse_suite(ChainMap(warehouse, tables)), warehouse, CHILD_FACTS)
 
 
 def fact_constraint_violations(spark: SparkSession, input_folder: str) -> DataFrame:

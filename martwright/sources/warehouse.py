@@ -57,6 +57,20 @@ class Written:
         return replace(self, rows=self.rows.drop(*columns))
 
 
+@dataclass(frozen=True)
+class Changes:
+    """What a reader has not seen yet: the `rows` written to each table that has any. False if there are none.
+
+    With `start_over`, they are the whole tables, because the reader is new or a table was rewritten.
+    """
+
+    rows: dict[str, DataFrame]
+    start_over: bool = False
+
+    def __bool__(self) -> bool:
+        return bool(self.rows)
+
+
 @dataclass(frozen=True)
 class Table:
     """A table's columns and folders. Each folder is listed with the `revision` that brought it."""
@@ -196,22 +210,19 @@ class Draft(Tables):
             raise SchemaMismatch(f"Rows for {name} lack the columns {sorted(lacking)}.")
         return replace(table, revision=table.revision + 1), dict.fromkeys(written.folders, table.revision + 1)
 
-    def catch_up(self, reader: str, names: Iterable[str]) -> dict[str, DataFrame] | None:
-        """The rows written to some tables since `reader` last published, leaving out tables without any.
-
-        None means that it has to start over: this is its first run, or a table was rewritten in between.
-        """
+    def take_changes(self, reader: str, names: Iterable[str]) -> Changes:
+        """What was written to some tables since `reader` last published. It counts as read once this draft is."""
         tables = {name: self._tables[name] for name in names}
         seen = self.marks.get(f"read_by/{reader}", {})
         self.marks[f"read_by/{reader}"] = {name: table.revision for name, table in tables.items()}
-        news = {}
+        if any(seen.get(name, 0) < table.rewritten_at for name, table in tables.items()):
+            return Changes({name: self[name] for name in tables}, start_over=True)
+        written = {}
         for name, table in tables.items():
-            if seen.get(name, 0) < table.rewritten_at:
-                return None
             folders = [folder for folder, at in (table.appended | table.corrections).items() if at > seen[name]]
             if folders:
-                news[name] = self._read(folders, table.columns)
-        return news
+                written[name] = self._read(folders, table.columns)
+        return Changes(written)
 
     def tidy(self, name: str, rewrite: bool = False) -> None:
         """Keep a table cheap to read after many writes. Its rows stay the same."""

@@ -1,37 +1,93 @@
-"""Every query that SQL can state is compared with that SQL, row for row, on the shared test tables."""
+"""Every query that SQL can state is compared with that SQL, row for row, and the others with what they promise."""
 
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
+from itertools import pairwise
 
 import pytest
 
-from tests.support import assert_same_table, database
+from martwright.queries import customers, facts, intake, loads, model_sql, reports, reports_sql
+from tests import chaos
+from tests.support import assert_same_table, database, tuples
 
+# These also run on random feeds, where the order of loads and versions matters far more often.
+ORDER_SENSITIVE = (
+    loads.run_warehouse_increment,
+    customers.replay_customer_loads,
+    customers.repair_customer_history,
+    facts.refresh_fact_order,
+    facts.merge_return_updates,
+    intake.resolve_item_parent_issues,
+    intake.release_held_rows,
+)
 
-def _cases():
-    for name in ("loads", "customers", "facts", "reports", "intake"):
-        queries, statements = (import_module(f"martwright.queries.{name}{suffix}") for suffix in ("", "_sql"))
-        for query_name, query in vars(queries).items():
-            if getattr(query, "__module__", None) == queries.__name__ and hasattr(statements, query_name.upper()):
-                yield pytest.param(query, getattr(statements, query_name.upper()), id=query_name)
+
+def _sql(query) -> str | None:
+    return getattr(import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
+
+
+def _queries_with_sql():
+    for module in (loads, customers, facts, reports, intake):
+        own = (value for value in vars(module).values() if getattr(value, "__module__", None) == module.__name__)
+        yield from filter(_sql, own)
+
+
+def _on(tables: str, *queries):
+    return [pytest.param(query, tables, id=f"{query.__name__}-{tables}") for query in queries]
 
 
 @pytest.fixture(scope="module")
-def folder(data_dir):
-    return data_dir / "sf0.01"
+def folders(data_dir, tmp_path_factory):
+    random_feeds = tmp_path_factory.mktemp("chaos")
+    chaos.write_feeds(random_feeds, seed=1)
+    return {"shared": data_dir / "sf0.01", "random": random_feeds}
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, folder):
-    """The selected queries' results, computed a few at a time, since each leaves most cores idle."""
-    selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
-    yield {query: pool.submit(lambda run=query: run(spark, str(folder)).toArrow()) for query in selected}
+def results(request, spark, folders):
+    """The selected tests' query results, computed a few at a time, since each leaves most cores idle."""
+
+    def compute(query, tables):
+        return query(spark, str(folders[tables])).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(5)
+    yield {(case["query"], case["tables"]): pool.submit(compute, **case) for case in selected}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(("query", "sql"), list(_cases()))
-def test_query_matches_its_sql(query, sql, results, folder):
-    expected = database(folder).sql(sql).to_arrow_table()
+@pytest.fixture
+def result(results, query, tables):
+    return results[query, tables].result()
+
+
+@pytest.mark.parametrize(("query", "tables"), _on("shared", loads.backfill_warehouse_daily))
+def test_a_backfill_accounts_for_every_day_and_stages_what_one_load_stages(result, folders, tables):
+    connection = database(folders[tables])
+    days = model_sql.per_feed("SELECT '{feed}', ingested_at::DATE, count(*) FROM raw_{feed} GROUP BY ALL")
+    assert sorted(row[:3] for row in tuples(result)) == sorted(connection.sql(days).fetchall())
+    # What becomes of a return depends on where the loads are cut.
+    totals = "SELECT source_table, sum(COLUMNS('_rows')) FROM report WHERE source_table <> 'returns' GROUP BY ALL"
+    one_load = connection.sql(reports_sql.RAW_ROW_ACCOUNTING).to_arrow_table()
+    backfilled, loaded = (connection.register("report", report).sql(totals).fetchall() for report in (result, one_load))
+    assert sorted(backfilled) == sorted(loaded)
+
+
+@pytest.mark.parametrize(("query", "tables"), _on("shared", loads.verify_table_constraints))
+def test_a_loaded_warehouse_breaks_no_constraint(result):
+    assert len(set(result["table_name"].to_pylist())) == 25
+    assert set(result["violations"].to_pylist()) == {0}
+
+
+@pytest.mark.parametrize(("query", "tables"), _on("random", intake.assign_arrival_ids))
+def test_arrival_ids_rise_with_landing_time(result):
+    ids = result.sort_by([("ingested_at", "ascending"), ("raw_record_id", "ascending")])["version_id"].to_pylist()
+    assert len(ids) == 500
+    assert all(earlier < later for earlier, later in pairwise([0, *ids]))
+
+
+@pytest.mark.parametrize(("query", "tables"), _on("random", *ORDER_SENSITIVE) + _on("shared", *_queries_with_sql()))
+def test_query_matches_its_sql(result, folders, query, tables):
+    expected = database(folders[tables]).sql(_sql(query)).to_arrow_table()
     assert expected.num_rows > 0
-    assert_same_table(results[query].result(), expected)
+    assert_same_table(result, expected)

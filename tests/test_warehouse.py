@@ -56,21 +56,21 @@ def test_a_second_writer_is_noticed(warehouse):
 def test_a_reader_catches_up_on_what_was_written_since_it_last_published(warehouse, prices):
     def catch_up():
         with warehouse.publishing() as reading:
-            return reading.catch_up("reader", ["a"])
+            return reading.take_changes("reader", ["a"])
 
     with warehouse.publishing() as draft:
         draft.append("a", prices((1, 10)))
-    assert catch_up() is None
-    assert catch_up() == {}
+    assert catch_up().start_over
+    assert not catch_up()
     with warehouse.publishing() as draft:
         draft.append("a", prices((2, 20)))
         draft.upsert("a", prices((1, 11)), "id")
-    assert rows(catch_up()["a"]) == [(1, 11), (2, 20)]
+    assert rows(catch_up().rows["a"]) == [(1, 11), (2, 20)]
     warehouse.tidy(rewrite=True)
-    assert catch_up() == {}
+    assert not catch_up()
     with warehouse.publishing() as draft:
         draft.replace("a", prices())
-    assert catch_up() is None
+    assert catch_up().start_over
 
 
 @pytest.mark.parametrize("size", [10, 50_000], ids=["rewritten", "corrections_gathered"])

@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from martwright.errors import WarehouseError
+from martwright.errors import MissingTable, WarehouseError
 from martwright.functions.times import utc_now
 from martwright.plans import customers, purge
 from martwright.plans.facts import rekey_facts
@@ -48,6 +48,13 @@ REPORTS = {
 }
 
 
+class _AllTables(ChainMap):
+    """The stored tables together with the raw feeds."""
+
+    def __missing__(self, name: str) -> DataFrame:
+        raise MissingTable(f"The warehouse has no table {name}. Run a load first.")
+
+
 def _raw_tables(warehouse: Warehouse, options: Namespace) -> Mapping[str, DataFrame]:
     if not options.input:
         return landed_tables(warehouse)
@@ -82,7 +89,7 @@ def _stream(warehouse: Warehouse, options: Namespace) -> None:
 
 def _audit(warehouse: Warehouse, options: Namespace) -> int:
     """Run both audit suites without changing anything; exits with 1 if a check fails."""
-    tables, passed = ChainMap(warehouse, _raw_tables(warehouse, options)), True
+    tables, passed = _AllTables(warehouse, _raw_tables(warehouse, options)), True
     for name, suite in SUITES.items():
         for check in suite(tables).collect():
             print(f"{check.status}  {name} {check.check_id:>2}  {check.check_name}: {check.failed_rows} failed")
@@ -94,7 +101,7 @@ def _audit(warehouse: Warehouse, options: Namespace) -> int:
 def _show(warehouse: Warehouse, options: Namespace) -> None:
     """Print the first rows of a stored table or a report, or write all of them as Parquet."""
     if options.name in REPORTS:
-        rows = REPORTS[options.name](ChainMap(warehouse, _raw_tables(warehouse, options)))
+        rows = REPORTS[options.name](_AllTables(warehouse, _raw_tables(warehouse, options)))
     elif options.name in warehouse:
         rows = warehouse[options.name]
     else:

@@ -121,8 +121,7 @@ def take_in(draft: Draft, feed: Feed, arrivals: Arrivals, raw_tables: Mapping[st
     if feed.staged in draft and not arrivals.count and not parents:
         return
     if feed is ORDERS and feed.ledger in draft:
-        related = orders_to_check(arrivals.rows, tables[feed.raw])
-        check_rows(draft, feed, materialize(related, "orders_to_check"), tables, now)
+        check_rows(draft, feed, orders_to_check(arrivals.rows, tables[feed.raw]), tables, now)
     elif feed is RETURNS and parents.start_over:
         check_rows(draft, feed, tables[feed.raw], tables, now)
     elif feed is RETURNS:

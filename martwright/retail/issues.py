@@ -25,7 +25,7 @@ from martwright.operators.quality import (
 )
 from martwright.operators.sequences import Sequences
 from martwright.operators.staging import without_rejected
-from martwright.operators.versions import latest_version
+from martwright.operators.versions import earliest_version, latest_version
 from martwright.retail.feeds import FEEDS, ORDER_ITEMS, ORDERS, RETURNS, Feed
 from martwright.sources.scratch import materialize
 
@@ -108,10 +108,14 @@ def cumulative_return_issues(returns: DataFrame, ledger: DataFrame | None = None
 
 
 def orders_to_check(new: DataFrame, landed: DataFrame) -> DataFrame:
-    """New raw orders, and the earlier ones that they may turn into duplicates. `landed` holds both."""
+    """New raw orders, and the earlier ones that they may turn into duplicates. `landed` holds both.
+
+    One earlier row per id is enough: if there are more, they are all flagged already.
+    """
     text = f"{cleaned('order_id')} AS _text"
-    sharing = with_keys(landed.selectExpr("*", text), new.selectExpr(text), "_text").drop("_text")
-    return sharing.unionByName(new.where(f"{cleaned('order_id')} IS NULL"))
+    sharing = with_keys(landed.selectExpr("*", text), new.selectExpr(text), "_text")
+    earlier = earliest_version(sharing.join(new, RAW_ID, "left_anti"), "_text", [RAW_ID]).drop("_text")
+    return materialize(earlier, "earlier_orders").unionByName(new)
 
 
 def returns_to_check(new: DataFrame, landed: DataFrame, changed_items: DataFrame | None) -> DataFrame:

@@ -18,7 +18,6 @@ from martwright.retail.issues import (
     resolve_missing_orders,
     returns_to_check,
 )
-from martwright.sources.scratch import materialize
 from martwright.sources.warehouse import Draft
 
 

@@ -48,14 +48,14 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> bool:
+    def create_file(self, name: str, content: bytes) -> bool:
         """Make a small file appear whole or not at all. False if the name is taken."""
         target, pending = self._path(name), self._path(f"{name}.{uuid4().hex}.pending")
         if self._files.exists(target):
             return False
         stream = self._files.create(pending, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         return self._files.rename(pending, target)

@@ -278,7 +278,7 @@ class Warehouse(Tables):
             if record["tables"] == self._tables and record["marks"] == self.marks:
                 return
             name = f"{RECORDS}/{record['number']:012}.json"
-            if not self.folder.create_text(name, json.dumps(record, default=asdict)):
+            if not self.folder.create_file(name, json.dumps(record, default=asdict).encode()):
                 raise ConcurrentWriter(f"Another process has published to {self.folder.location}.")
             self._number += 1
             self._tables.update(tables)

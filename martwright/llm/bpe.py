@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from martwright.llm.arrays import bounds_of
 from martwright.llm.pieces import PieceEncoder, require_cuttable
@@ -35,6 +36,13 @@ PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 
 
+def _split(text: str) -> list[str]:
+    """Regex engines disagree about the newest letters, so a text with any character unknown here asks the library's."""
+    if text.isascii() or text.lstrip().isprintable():
+        return WORD.findall(text)
+    return [text[start:end] for _, (start, end) in ByteLevel(add_prefix_space=False).pre_tokenize_str(text)]
+
+
 class BytePairCodec:
     """The vocabulary and merges of a tokenizer file, which only the machine that submits the job has to have."""
 
@@ -120,9 +128,9 @@ class BytePairCodec:
 
     def _words(self, piece: str) -> list[str]:
         if not self._added_token.search(piece):
-            return WORD.findall(piece)
+            return _split(piece)
         stretches = self._added_token.split(piece)
-        return [word for text in stretches for word in ([text] if text in self._added else WORD.findall(text))]
+        return [word for text in stretches for word in ([text] if text in self._added else _split(text))]
 
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
         """Each piece's ids, as the bytes of 32-bit integers."""

@@ -44,21 +44,23 @@ WINDOW copies AS (PARTITION BY text)
 
 # The columns of `document_licenses` that the plain names decide.
 NAMED_LICENSES = r"""
-WITH split AS (
-    SELECT doc_id, regexp_extract_all(
+WITH split AS MATERIALIZED (
+    SELECT row_number() OVER () AS row, doc_id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM documents
+), listed AS (
+    SELECT row, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS start FROM split
 ), named AS (
-    SELECT doc_id, len(words) AS n_words,
-        [CASE WHEN words[n] = 'mit' AND words[n + 1] = 'license' THEN 'mit'
-            WHEN words[n] = 'apache' AND words[n + 1] = 'license' THEN 'apache'
-            WHEN words[n] = 'general' AND words[n + 1] = 'public' AND words[n + 2] = 'license' THEN 'gpl' END
-            FOR n IN range(1, len(words) + 1)] AS labels,
-        [n - 1 FOR n IN range(1, n_words + 1) IF labels[n] IS NOT NULL] AS starts
-    FROM split
+    SELECT row, start, CASE word || ' ' || lead(word) OVER onward
+        WHEN 'mit license' THEN 'mit' WHEN 'apache license' THEN 'apache'
+        WHEN 'general public' THEN if(lead(word, 2) OVER onward = 'license', 'gpl', NULL) END AS label
+    FROM listed
+    WINDOW onward AS (PARTITION BY row ORDER BY start)
+    QUALIFY label IS NOT NULL
 )
-SELECT doc_id, n_words, len(starts) AS n_base, list_min(starts) AS first_word, list_max(starts) AS last_word,
-    coalesce(array_to_string(list_sort(list_distinct(labels)), ','), '') AS base_labels
-FROM named
+SELECT doc_id, len(words) AS n_words, count(start) AS n_base, min(start) AS first_word, max(start) AS last_word,
+    coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM split LEFT JOIN named USING (row)
+GROUP BY row, doc_id, n_words
 """

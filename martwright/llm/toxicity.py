@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import distinct
+from martwright.llm.arrays import distinct, row_numbers
 from martwright.llm.clause_grammar import WORD_CLASSES, Symbol, grammar
 from martwright.llm.runtime import prepare, small_slices
 from martwright.llm.tables import with_fields
@@ -59,8 +59,8 @@ def _tokens(words: Words, model: ToxicityModel) -> tuple[np.ndarray, np.ndarray]
     numbers, examples = words.vocabulary
     classes = np.array([model.classify(word) for word in words.spelled(examples)], np.float32).reshape(-1, 2)
     places, tokens = words.starts, classes[numbers]
-    # A word that is merely repeated adds nothing.
-    tokens[1:, 1] *= numbers[1:] != numbers[:-1]
+    # A word that is merely repeated within a text adds nothing.
+    tokens[1:, 1] *= (np.diff(numbers) != 0) | (np.diff(row_numbers(words.bounds)) != 0)
     for symbol, characters in MARKS.items():
         marks = _places_of(characters, words)
         before = np.searchsorted(places, marks)

@@ -10,6 +10,7 @@ import heapq
 import json
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -152,6 +153,12 @@ class BytePairCodec:
         return pa.array(texts, pa.string())
 
 
+@lru_cache(maxsize=1)
+def _cached_encoder(codec: BytePairCodec) -> PieceEncoder:
+    """A worker keeps a broadcast codec from task to task, and with it the pieces that it has encoded."""
+    return PieceEncoder(codec.encode_pieces)
+
+
 def encode_texts(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Add `token_ids`, the ids of each whole text, without a shuffle.
 
@@ -161,7 +168,7 @@ def encode_texts(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(PieceEncoder(shared.value.encode_pieces), small_slices(batches))
+        return map(_cached_encoder(shared.value), small_slices(batches))
 
     return docs.withColumn("token_ids", encode("text"))
 

@@ -1,73 +1,131 @@
-"""Encode texts by encoding each distinct piece between white space once.
+"""Encode texts by encoding each distinct piece of them once.
 
-Byte-level pre-tokenizers never let a token run from other characters on into white space. A text can therefore be cut
-there, and its ids are those of its pieces, most of which a task has met before.
+Byte-level pre-tokenizers never let a token run on from other characters into white space, or from a letter into
+punctuation. A text can therefore be cut there. Its ids are those of its pieces, most of which a worker has met before.
 """
 
+import os
+from array import array
 from collections.abc import Callable, Iterable
+from itertools import batched, pairwise
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from tokenizers import Tokenizer
 
-from martwright.llm.arrays import as_lists, bounds_of, ranges
+from martwright.llm.arrays import GOLDEN, as_lists, bounds_of, mixed, ranges
 
-# The cache starts afresh when its pieces, at their length plus a fixed cost each, take this many bytes.
-CACHE_BYTES, ENTRY_BYTES = 64 << 20, 160
+PUNCTUATION = ".,;:!?)\"#$%&*"
+
+# A worker remembers up to a million pieces, of at most 23 bytes and 11 ids, in 72 MB.
+SLOT_BITS, KEY_BYTES, SLOT_IDS = 20, 24, 11
+
+_BLANK, _MARK, _LETTER = 1, 2, 3
+_KINDS = np.zeros(256, np.uint8)
+_KINDS[[*b" \n"]], _KINDS[[*PUNCTUATION.encode()]], _KINDS[[*range(65, 91), *range(97, 123)]] = _BLANK, _MARK, _LETTER
 
 
 def require_cuttable(settings: dict[str, Any]) -> None:
-    """Refuse a tokenizer description under which cutting before white space could change the ids."""
+    """Refuse a tokenizer description under which cutting a text could change its ids."""
     splitter = settings.get("pre_tokenizer") or {}
     splits_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    reaching = [
-        token
-        for token in settings.get("added_tokens", [])
-        if token["lstrip"] or token["rstrip"] or token["single_word"] or any(map(str.isspace, token["content"]))
-    ]
-    if not splits_words or splitter["add_prefix_space"] or settings.get("normalizer") or reaching:
-        raise ValueError("The tokenizer must be byte-level, with no normalizer, prefix space or space-eating tokens.")
-
-
-def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The pieces of all texts, and the bounds of each text's pieces."""
-    texts = texts.fill_null("").cast(pa.large_string())
+    if not splits_words or splitter["add_prefix_space"] or settings.get("normalizer"):
+        raise ValueError("The tokenizer must be byte-level, with no normalizer and no prefix space.")
+    for token in settings.get("added_tokens", []):
+        is_cut = any(character.isspace() or character in PUNCTUATION for character in token["content"])
+        if is_cut or token["lstrip"] or token["rstrip"] or token["single_word"]:
+            raise ValueError(f"The added token {token['content']!r} would not survive cutting the text.")
+
+
+def _content(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, and the bounds of each."""
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset :][: len(texts) + 1]
-    content = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
-    offsets = offsets - offsets[0]
-    blanks = 3 + np.flatnonzero((content[3:] == ord(" ")) | (content[3:] == ord("\n")))
-    # White space beyond ASCII starts with the byte C2, or with E1 to E3. Not cutting is always safe.
+    return np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def _cut(texts: pa.Array) -> tuple[pa.LargeStringArray, np.ndarray]:
+    """The pieces of all texts, and the bounds of each text's pieces. Where bytes leave a doubt, there is no cut."""
+    content, offsets = _content(texts.fill_null("").cast(pa.large_string()))
+    kinds = _KINDS.take(content)
+    blanks, marks = (3 + np.flatnonzero(kinds[3:] == kind) for kind in (_BLANK, _MARK))
+    # White space beyond ASCII starts with the byte C2, or with E1 to E3. C3 starts a letter, but for × and ÷.
     may_follow_blank = (content[blanks - 1] <= 0x20) | (content[blanks - 2] == 0xC2) | (content[blanks - 3] - 0xE1 < 3)
+    follows_letter = (kinds[marks - 1] == _LETTER) | (content[marks - 2] == 0xC3) & (content[marks - 1] | 0x20 != 0xB7)
     is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[blanks[~may_follow_blank]] = is_cut[offsets] = True
+    is_cut[blanks[~may_follow_blank]] = is_cut[marks[follows_letter]] = is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
     return pieces, np.searchsorted(cuts, offsets)
 
 
+def _padded_rows(values: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:
+    """Ragged rows as a matrix, cut or filled with zeros to a width."""
+    windows = np.lib.stride_tricks.sliding_window_view(np.pad(values, (0, width)), width)
+    return windows[bounds[:-1]] * (np.arange(width) < np.diff(bounds)[:, None])
+
+
 class PieceEncoder:
-    """Turns arrays of texts into lists of ids, given a function that encodes a list of pieces."""
+    """Turns arrays of texts into lists of ids, given a function that encodes a list of pieces.
+
+    Its memory is fixed. A piece's hash names the one slot where it may be kept, with its bytes, until another takes it.
+    """
 
-    def __init__(self, encode_pieces: Callable[[list[str]], Iterable[bytes]]):
+    def __init__(self, encode_pieces: Callable[[list[str]], Iterable[bytes]], slot_bits: int = SLOT_BITS):
         """`encode_pieces` gives each piece's ids as the bytes of 32-bit integers."""
-        self._encode_pieces = encode_pieces
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._encode_pieces, self._slot_bits = encode_pieces, slot_bits
+        self._keys = np.zeros((1 << slot_bits, KEY_BYTES // 8), np.uint64)
+        self._counts_and_ids = np.zeros((1 << slot_bits, 1 + SLOT_IDS), np.int32)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         pieces, bounds = _cut(texts)
         numbered = pieces.dictionary_encode()
-        encoded = self._lookup(numbered.dictionary.to_numpy(zero_copy_only=False).tolist())
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
+        ids, starts, counts = self._encode_distinct(numbered.dictionary)
         numbers = numbered.indices.to_numpy()
-        lengths = sizes.take(numbers)
-        ids = np.frombuffer(b"".join(encoded), np.int32)[ranges(bounds_of(sizes).take(numbers), lengths)]
-        return as_lists(ids, bounds_of(lengths)[bounds])
-
-    def _lookup(self, pieces: list[str]) -> list[bytes]:
-        if self._known_bytes > CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        new = [piece for piece in pieces if piece not in self._known]
-        self._known.update(zip(new, self._encode_pieces(new), strict=True))
-        self._known_bytes += ENTRY_BYTES * len(new) + 4 * sum(map(len, new))
-        return [self._known[piece] for piece in pieces]
+        lengths = counts.take(numbers)
+        return as_lists(ids[ranges(starts.take(numbers), lengths)], bounds_of(lengths)[bounds])
+
+    def _encode_distinct(self, pieces: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """An array of ids, and for each piece where its own start in it and how many they are."""
+        content, bounds = _content(pieces)
+        keys, sizes = _padded_rows(content, bounds, KEY_BYTES), np.minimum(np.diff(bounds), KEY_BYTES)
+        keys[:, -1] = sizes
+        keys = keys.view(np.uint64)
+        slots = mixed(mixed(keys[:, 0]) + keys[:, 1] * GOLDEN + keys[:, 2]) >> (64 - self._slot_bits)
+        known = self._counts_and_ids[slots]
+        new = np.flatnonzero((self._keys[slots] != keys).any(axis=1))
+
+        encoded = list(self._encode_pieces(pieces.take(new).to_numpy(zero_copy_only=False).tolist()))
+        new_ids, new_bounds = np.frombuffer(b"".join(encoded), np.int32), bounds_of(list(map(len, encoded))) // 4
+        known[new] = np.column_stack([np.diff(new_bounds), _padded_rows(new_ids, new_bounds, SLOT_IDS)])
+        fitting = new[(sizes[new] < KEY_BYTES) & (known[new, 0] <= SLOT_IDS)]
+        kept = fitting[np.unique(slots[fitting], return_index=True)[1]]
+        self._keys[slots[kept]], self._counts_and_ids[slots[kept]] = keys[kept], known[kept]
+
+        starts = 1 + known.shape[1] * np.arange(len(pieces))
+        starts[new] = known.size + new_bounds[:-1]
+        return np.concatenate([known.ravel(), new_ids]), starts, known[:, 0].copy()
+
+
+class LibraryTokenizer:
+    """Encodes pieces with the `tokenizers` library, from a tokenizer's JSON description."""
+
+    def __init__(self, description: str):
+        # Spark gives a task one core, and the library would start a thread with its own cache for all of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(description)
+        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        sizes |= {n: len(token.content.encode()) for n, token in self._tokenizer.get_added_tokens_decoder().items()}
+        self._token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+
+    def _encode(self, text: str) -> bytes:
+        return array("i", self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
+
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """A call costs more than a word does, so pieces that would be cut apart again are strung together."""
+        strung = [piece for piece in pieces if piece[0] in " \n" and not piece[-1].isspace()]
+        ids = b"".join(self._encode("".join(some)) for some in batched(strung, 64))
+        reached = bounds_of(self._token_bytes[np.frombuffer(ids, np.int32)])
+        cuts = 4 * np.searchsorted(reached, _content(pa.array(strung, pa.large_string()))[1])
+        encoded = dict(zip(strung, (ids[start:end] for start, end in pairwise(cuts.tolist())), strict=True))
+        return [encoded.get(piece) or self._encode(piece) for piece in pieces]

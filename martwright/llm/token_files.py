@@ -11,9 +11,8 @@ written last and lists only the task attempts that succeeded, so what a lost exe
 """
 
 import json
-from array import array
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import lru_cache, partial
 from itertools import accumulate, chain, groupby
 from pathlib import Path
 from uuid import uuid4
@@ -23,11 +22,10 @@ import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from martwright.llm.arrays import as_lists, bounds_of
 from martwright.llm.direct_codes import DirectCodes, encode_codes
-from martwright.llm.pieces import PieceEncoder, require_cuttable
+from martwright.llm.pieces import LibraryTokenizer, PieceEncoder, require_cuttable
 from martwright.llm.runtime import file_system, prepare, small_slices, spans_of_size
 from martwright.operators.joins import lookup
 from martwright.sources.files import Folder
@@ -40,6 +38,12 @@ TOKENS_PER_READ = 1 << 16
 _WRITTEN = "part long, file string, offset long, size long, n_documents long, n_tokens long, tokens_before long"
 
 
+@lru_cache(maxsize=1)
+def _library_encoder(description: str) -> PieceEncoder:
+    """The library's tokenizer behind a cache of pieces. A worker keeps both from task to task."""
+    return PieceEncoder(LibraryTokenizer(description).encode_pieces)
+
+
 def _segments(batches: Iterable[pa.RecordBatch], encoder: PieceEncoder, segment_tokens: int) -> Iterator[pa.Table]:
     """Encoded documents, gathered until they fill a segment."""
     gathered, n_tokens = [], 0
@@ -68,8 +72,7 @@ def _write_part(
     first = next(batches, None)
     if first is None:
         return
-    encode = partial(Tokenizer.from_str(description.value).encode_batch_fast, add_special_tokens=False)
-    encoder = PieceEncoder(lambda pieces: (array("i", encoded.ids).tobytes() for encoded in encode(pieces)))
+    encoder = _library_encoder(description.value)
     part, tokens_before = TaskContext.get().partitionId(), 0
     (files, root), name = file_system(location), f"tokens/{part:06}-{uuid4().hex}.dac"
     files.create_dir(f"{root}/tokens")

@@ -10,14 +10,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from martwright.llm import pieces
 from martwright.llm.bpe import SHORT_WORD_BYTES, BytePairCodec, decode_texts, encode_texts
-from martwright.llm.pieces import PieceEncoder
+from martwright.llm.pieces import LibraryTokenizer, PieceEncoder
 from martwright.llm.queries import tokenizer_file
 from tests.llm.corpus import documents
 from tests.support import frame, rows
 
-FRAGMENTS = [*" \n\t\r\x1c\x85\xa0\u2003\u3000\0'aé語😀1.…", "  ", "'s", "'LL", "the", "<|endoftext|>", "<|end", "²"]
+FRAGMENTS = [*" \n\t\r\x1c\x85\xa0\u2003\u3000\0'aé語😀1.…!×÷", "  ", "'s", "'LL", "the", "<|endoftext|>", "<|end", "²"]
 
 
 @pytest.fixture(scope="module")
@@ -36,10 +35,16 @@ def _assert_same_ids(codec, library, texts):
     assert [text for text, ids, wanted in zip(texts, found, expected, strict=True) if ids != wanted] == []
 
 
+@pytest.fixture(scope="module")
+def piecewise_library(library):
+    return PieceEncoder(LibraryTokenizer(library.to_str()).encode_pieces)
+
+
 @settings(deadline=None, database=None, max_examples=200)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), max_size=6))
-def test_any_text_gets_the_librarys_ids(codec, library, texts):
+def test_any_text_gets_the_librarys_ids(codec, library, piecewise_library, texts):
     _assert_same_ids(codec, library, texts)
+    assert piecewise_library(pa.array(texts, pa.string())).to_pylist() == [library.encode(text).ids for text in texts]
 
 
 def test_every_character_is_classed_as_the_library_classes_it(codec, library):
@@ -54,10 +59,11 @@ def test_short_and_long_words_merge_alike(codec, library):
     _assert_same_ids(codec, library, words)
 
 
-def test_a_full_cache_starts_afresh(codec, library, monkeypatch):
-    monkeypatch.setattr(pieces, "CACHE_BYTES", 1)
-    encoder = PieceEncoder(codec.encode_pieces)
-    for text in ("once more and more", "more than once"):
+def test_pieces_that_share_a_slot_or_do_not_fit_one_keep_their_own_ids(codec, library):
+    chance, encoder = random.Random(2), PieceEncoder(codec.encode_pieces, slot_bits=2)
+    words = ["a", "a\0", "a\0\0", "the", "語" * 7, *("x" * 21 + ending for ending in ("", "y", "yz", "yy", "yyy"))]
+    for _ in range(100):
+        text = " ".join(chance.choices(words, k=6))
         assert encoder(pa.array([text])).to_pylist() == [library.encode(text).ids]
 
 

@@ -12,23 +12,25 @@ from pyspark.sql import DataFrame
 from martwright.errors import MissingTable, WarehouseError
 from martwright.functions.times import utc_now
 from martwright.plans import customers, purge
+from martwright.plans.backfill import backfill
 from martwright.plans.facts import rekey_facts
-from martwright.plans.load import backfill, changes_since, load_warehouse
+from martwright.plans.load import changes_since, checked_input, load_warehouse
 from martwright.plans.raw_tables import land_feeds, landed_tables
+from martwright.plans.rollback import roll_back
 from martwright.plans.run_log import STALE_AFTER_MINUTES, close_stale_runs
+from martwright.plans.sign_off import verdicts
 from martwright.retail import integrity, monitoring, reports
 from martwright.retail.audits import SUITES, row_counts
 from martwright.retail.control import REPAIR_REQUESTS
 from martwright.retail.facts import FACTS
-from martwright.retail.feeds import CUSTOMERS, FEEDS, LEDGER, open_input
-from martwright.retail.issues import issue_ledger
+from martwright.retail.feeds import CUSTOMERS, FEEDS, open_input
 from martwright.session import start_session
 from martwright.sources.landing import read_csv, read_json
 from martwright.sources.warehouse import Warehouse
 from martwright.streaming.jobs import keep_warehouse
 
 REPORTS = {
-    LEDGER: issue_ledger,
+    "audit_verdicts": verdicts,
     "constraints": integrity.constraint_summary,
     "open_issues": monitoring.open_issues,
     "row_accounting": monitoring.row_accounting,
@@ -56,11 +58,7 @@ class _AllTables(ChainMap):
 
 
 def _raw_tables(warehouse: Warehouse, options: Namespace) -> Mapping[str, DataFrame]:
-    if not options.input:
-        return landed_tables(warehouse)
-    tables = open_input(warehouse.spark, options.input)
-    tables.check_schemas(feed.raw for feed in FEEDS)
-    return tables
+    return checked_input(warehouse.spark, options.input) if options.input else landed_tables(warehouse)
 
 
 def _land(warehouse: Warehouse, options: Namespace) -> None:
@@ -75,8 +73,8 @@ def _load(warehouse: Warehouse, options: Namespace) -> None:
 
 
 def _backfill(warehouse: Warehouse, options: Namespace) -> None:
-    """Replay the raw feeds in the order of their landing days; goes on where it stopped."""
-    backfill(warehouse, _raw_tables(warehouse, options), options.days_per_load, options.through)
+    """Replay the raw feeds as one load per landing day; goes on where it stopped."""
+    backfill(warehouse, _raw_tables(warehouse, options), options.through)
 
 
 def _stream(warehouse: Warehouse, options: Namespace) -> None:
@@ -106,10 +104,27 @@ def _show(warehouse: Warehouse, options: Namespace) -> None:
         rows = warehouse[options.name]
     else:
         raise SystemExit(f"No table or report {options.name}. There are: {', '.join([*warehouse, *REPORTS])}.")
+    _emit(rows, options)
+
+
+def _issues(warehouse: Warehouse, options: Namespace) -> None:
+    """List the issues of one feed's batch beside the business ids as they were sent."""
+    feed = next(feed for feed in FEEDS if feed.name == options.feed)
+    tables = _AllTables(warehouse, _raw_tables(warehouse, options))
+    report = monitoring.rows_with_issues(tables, feed, options.batch, options.with_clean_rows)
+    _emit(report.orderBy("raw_record_id", "issue_id"), options)
+
+
+def _emit(rows: DataFrame, options: Namespace) -> None:
     if options.output:
         rows.write.parquet(options.output)
     else:
-        rows.show()
+        rows.show(options.rows, truncate=40)
+
+
+def _roll_back(warehouse: Warehouse, options: Namespace) -> None:
+    """Take the batches whose id starts with PREFIX out of all feeds, and list the fact rows that this restates."""
+    _emit(roll_back(warehouse, _raw_tables(warehouse, options), options.prefix), options)
 
 
 def _repair(warehouse: Warehouse, options: Namespace) -> None:
@@ -158,9 +173,11 @@ def _close_stale_runs(warehouse: Warehouse, options: Namespace) -> None:
         close_stale_runs(draft, utc_now(), options.minutes).show()
 
 
-def _tidy(warehouse: Warehouse, _: Namespace) -> None:
-    """Fold all corrections into their tables, and list the paths that are no longer used."""
-    warehouse.tidy(rewrite=True)
+def _tidy(warehouse: Warehouse, options: Namespace) -> None:
+    """Write the named tables anew, to gather their small files, and list the paths that are no longer used."""
+    with warehouse.publishing() as draft:
+        for name in options.tables:
+            draft.rewrite(name, lambda rows: rows)
     print("\n".join(warehouse.unused_paths()))
 
 
@@ -184,7 +201,6 @@ def _parser() -> ArgumentParser:
     load = command("load", _load, reads_feeds=True, can_be_strict=True)
     load.add_argument("--skip-audits", action="store_true", help="do not run the audit suites afterwards")
     replay = command("backfill", _backfill, reads_feeds=True)
-    replay.add_argument("--days-per-load", type=int, default=1)
     replay.add_argument("--through", type=date.fromisoformat, help="the last day to replay")
     stream = command("stream", _stream)
     stream.add_argument("inbox")
@@ -192,14 +208,22 @@ def _parser() -> ArgumentParser:
     command("audit", _audit, reads_feeds=True)
     show = command("show", _show, reads_feeds=True)
     show.add_argument("name", help=f"a table, or one of: {', '.join(REPORTS)}")
-    show.add_argument("--output", help="a new folder to write to")
+    issues = command("issues", _issues, reads_feeds=True)
+    issues.add_argument("feed", choices=[feed.name for feed in FEEDS])
+    issues.add_argument("batch")
+    issues.add_argument("--with-clean-rows", action="store_true", help="also list the rows without an issue")
+    rollback = command("roll-back", _roll_back, reads_feeds=True)
+    rollback.add_argument("prefix")
+    for listing in (show, issues, rollback):
+        listing.add_argument("--rows", type=int, default=50, help="how many rows to print")
+        listing.add_argument("--output", help="a new folder to write all rows to instead")
     command("repair", _repair).add_argument("folder")
     command("rebuild-customers", _rebuild_customers, can_be_strict=True)
     command("withdraw-batches", _withdraw_batches, reads_feeds=True).add_argument("prefix")
     command("withdraw-ambiguous", _withdraw_ambiguous)
     command("erase-closed", _erase_closed, reads_feeds=True)
     command("close-stale-runs", _close_stale_runs).add_argument("--minutes", type=int, default=STALE_AFTER_MINUTES)
-    command("tidy", _tidy)
+    command("tidy", _tidy).add_argument("tables", nargs="*")
     return parser
 
 

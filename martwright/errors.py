@@ -25,5 +25,13 @@ class ConstraintViolation(WarehouseError):
     """Rows break a rule of the table that they were about to enter."""
 
 
+class ForeignCheckpoint(WarehouseError):
+    """A stream was started from another checkpoint than the one whose micro-batches the warehouse holds."""
+
+
+class NotReplayable(WarehouseError):
+    """A backfill cannot go on, because the warehouse or the replayed days have changed since it stopped."""
+
+
 class ConcurrentWriter(WarehouseError):
     """Another process published to the warehouse after this one opened it."""

@@ -52,10 +52,20 @@ def as_time(text: str) -> str:
     return f"if({has_shape(value, TIME_SHAPE)}, try_cast(concat({value}, {missing_part}) AS timestamp), NULL)"
 
 
+def first_decimals(text: str) -> str:
+    """The value of a readable number, cut off after eighteen decimals."""
+    return rf"try_cast(regexp_replace({text}, r'(?<=\.[0-9]{{18}})[0-9]++', '') AS decimal(38,20))"
+
+
+def further_decimals(text: str) -> str:
+    """The digits that `first_decimals` cuts off, without zeros at their end; mostly there are none."""
+    return rf"regexp_extract({text}, r'\.[0-9]{{18}}([0-9]*[1-9])', 1)"
+
+
 def unrounded(text: str) -> str:
     """The value of a readable number as it was written, for judging signs and limits.
 
     Eighteen decimals are kept. Any further non-zero digits become a 1 in the nineteenth place, so that the
-    value still compares with a stored amount exactly as the full text would.
+    value still compares with a stored amount exactly as the full text would. It is not fit for adding up.
     """
     return rf"try_cast(regexp_replace({text}, r'(?<=\.[0-9]{{18}})0*+[1-9][0-9]*+', '1') AS decimal(38,20))"

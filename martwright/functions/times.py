@@ -18,6 +18,11 @@ def utc_day(time: str) -> str:
     return f"date_from_unix_date(int(floor(unix_seconds({time}) / 86400)))"
 
 
+def next_midnight(time: str) -> str:
+    """The instant at which an instant's day ends."""
+    return f"timestamp_seconds((floor(unix_seconds({time}) / 86400) + 1) * 86400)"
+
+
 def utc_month(time: str) -> str:
     """The first day of the month in which an instant falls."""
     return f"trunc({utc_day(time)}, 'month')"

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -52,7 +53,7 @@ def not_null(name: str, *columns: str) -> Check:
 
 def breaks_any(checks: Sequence[Check]) -> str:
     """SQL for whether a row breaks at least one of the checks; never null."""
-    return " OR ".join(f"({check.holds}) IS FALSE" for check in checks)
+    return " OR ".join(f"({check.holds}) IS FALSE" for check in checks) or "false"
 
 
 def constraint_violations(
@@ -75,21 +76,36 @@ def constraint_violations(
     return union_all(found)
 
 
-def suite_results(failures: DataFrame, checks: Mapping[int, str]) -> DataFrame:
-    """One row per check, failed or not, with the verdict of the whole suite repeated on each.
+@dataclass(frozen=True)
+class Findings:
+    """The `checks` that a query carries out, and its result: one row per failure, with the `check_id` that found it."""
+
+    checks: frozenset[int]
+    failures: DataFrame
+
+    def __add__(self, other: Self) -> Self:
+        return Findings(self.checks | other.checks, self.failures.unionByName(other.failures))
 
-    `failures` has one row per failure, with the `check_id` that found it; `checks` names every check.
+
+def suite_results(findings: Findings, checks: Mapping[int, str]) -> DataFrame:
+    """One row for each of the named checks, with the verdict of the whole suite repeated on each.
+
+    A check that the findings do not cover has the status NOT_RUN and no count, and fails the suite.
     """
-    counts = failures.selectExpr(*(f"count_if(check_id = {number}) AS _{number}" for number in checks))
+    executed = [number for number in checks if number in findings.checks]
+    counts = findings.failures.selectExpr(
+        *(f"if({number in executed}, count_if(check_id = {number}), NULL) AS _{number}" for number in checks)
+    )
     rows = ", ".join(
         f"struct({number} AS check_id, {literal(name)} AS check_name, _{number} AS failed_rows, "
-        f"if(_{number} = 0, 'PASS', 'FAIL') AS status)"
+        f"CASE WHEN _{number} = 0 THEN 'PASS' WHEN _{number} > 0 THEN 'FAIL' ELSE 'NOT_RUN' END AS status)"
         for number, name in checks.items()
     )
-    passed = " + ".join(f"int(_{number} = 0)" for number in checks)
+    passed = " + ".join(f"int(_{number} <=> 0)" for number in checks)
     return counts.selectExpr(
         f"inline(array({rows}))",
+        f"{len(executed)} AS checks_executed",
         f"{passed} AS passed_checks",
-        f"{len(checks)} - ({passed}) AS failed_checks",
+        f"{len(executed)} - ({passed}) AS failed_checks",
         f"{passed} = {len(checks)} AS suite_passed",
     )

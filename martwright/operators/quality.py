@@ -15,7 +15,6 @@ from martwright.functions.parsing import as_id, unrounded
 from martwright.functions.text import cleaned, literal
 from martwright.functions.times import instant
 from martwright.operators.joins import flag_keys, with_repeated_keys, without_keys
-from martwright.operators.sequences import Sequences, running_sum
 
 RAW_ID = "raw_record_id"
 ISSUE_KEY = (RAW_ID, "issue_code")
@@ -44,21 +43,25 @@ class Issue:
     code: str
     action: Action
 
-    def columns(self) -> list[str]:
-        """SQL for the columns that describe this issue on a raw row."""
+    def columns(self, text: str | None = None) -> list[str]:
+        """SQL for the columns that describe this issue. The field's untouched `text` is by default the field."""
         severity = "ERROR" if self.action == Action.REJECT else "WARNING"
         return [
             f"{literal(self.field)} AS field_name",
             f"{literal(self.code)} AS issue_code",
             f"'{severity}' AS severity",
             f"'{self.action}' AS action",
-            f"{self.field} AS original_value",
+            f"{text or self.field} AS original_value",
         ]
 
     def on(self, rows: DataFrame) -> DataFrame:
         """This issue, raised on each of the raw rows."""
         return rows.selectExpr(RAW_ID, *self.columns())
 
+    def on_checked(self, rows: DataFrame, *extra: str) -> DataFrame:
+        """This issue, raised on typed rows that still hold the field as it was `sent`, with some extra columns."""
+        return rows.selectExpr(RAW_ID, *self.columns(sent(self.field)), *extra)
+
 
 @dataclass(frozen=True)
 class Rule(Issue):
@@ -77,6 +80,11 @@ def typed(field: str) -> str:
     return f"typed_{field}"
 
 
+def sent(field: str) -> str:
+    """The column in which a typed row keeps a field's untouched text."""
+    return f"sent_{field}"
+
+
 def unreadable(field: str) -> str:
     """The text is not blank, yet gives no value."""
     return f"{typed(field)} IS NULL AND trim({field}) <> ''"
@@ -124,11 +132,15 @@ def tested_fields(fields: Fields, rules: Sequence[Rule]) -> Fields:
     return {name: read for name, read in fields.items() if any(typed(name) in rule.broken for rule in rules)}
 
 
+def findings(rules: Sequence[Rule]) -> str:
+    """SQL for an array with each rule's issue where it is broken, and null where it is not."""
+    return f"array({', '.join(f'if({rule.broken}, struct({", ".join(rule.columns())}), NULL)' for rule in rules)})"
+
+
 def detect_issues(raw: DataFrame, fields: Fields, rules: Sequence[Rule]) -> DataFrame:
     """One issue per row and broken rule. All rules share one scan, and nothing is shuffled."""
     dirty = with_typed(raw, tested_fields(fields, rules)).where(any_broken(rules))
-    findings = ", ".join(f"if({rule.broken}, struct({', '.join(rule.columns())}), NULL)" for rule in rules)
-    return dirty.selectExpr(RAW_ID, f"inline(array({findings}))").where("issue_code IS NOT NULL")
+    return dirty.selectExpr(RAW_ID, f"inline({findings(rules)})").where("issue_code IS NOT NULL")
 
 
 def flag_duplicates(raw: DataFrame, issue: Issue) -> DataFrame:
@@ -144,23 +156,17 @@ def flag_orphans(raw: DataFrame, parents: DataFrame, issue: Issue, read: Reader
     return issue.on(without_keys(children, parents.selectExpr(f"{issue.field} AS {value}"), value))
 
 
-def flag_cumulative_excess(rows: Sequences, issue: Issue, limit: str) -> DataFrame:
-    """Raise the issue where the field's running total, as written, is above the row's `limit`.
-
-    Rows over the limit stay in the total: against a limit of 3, the values 2, 2 and 1 lose the last two.
-    """
-    running = rows.scan(_running=running_sum(unrounded(issue.field)))
-    return issue.on(running.where(f"_running > {limit}").rows())
-
-
-def ledger_entries(issues: DataFrame, source_table: str, now: datetime) -> DataFrame:
-    """Issues as open rows of the issue ledger."""
+def ledger_entries(
+    issues: DataFrame, source_table: str, detected_at: str, resolved_at: str = "NULL", note: str = ""
+) -> DataFrame:
+    """Issues as rows of the issue ledger, given SQL for their two times. A resolved one gets the note."""
     return issues.selectExpr(
+        "'raw' AS source_schema",
         f"{literal(source_table)} AS source_table",
         *ISSUE_COLUMNS,
-        f"{instant(now)} AS detected_at",
-        "CAST(NULL AS timestamp) AS resolved_at",
-        "CAST(NULL AS string) AS resolution_note",
+        f"{detected_at} AS detected_at",
+        f"CAST({resolved_at} AS timestamp) AS resolved_at",
+        f"if({resolved_at} IS NULL, NULL, {literal(note)}) AS resolution_note",
     )
 
 

@@ -28,7 +28,7 @@ from martwright.operators.history import HistorySpec, same_time_conflicts
 from martwright.operators.joins import lookup, union_all, with_keys
 from martwright.operators.point_in_time import Timeline
 from martwright.operators.repair_replay import BOUNDARY_CONFLICT, MERGE_WITH_NEXT, NO_SCD2_CHANGE, SPLIT_INSERT
-from martwright.operators.sequences import Sequences, greatest_before, largest_group, previous, running_sum
+from martwright.operators.sequences import Sequences, greatest_before, keys_above, largest_group, previous, running_sum
 from martwright.session import concurrently, hot_key_rows
 from martwright.sources.scratch import materialize
 
@@ -111,13 +111,22 @@ def repair_history(requests: DataFrame, versions: DataFrame, dimension: DataFram
     timeline, longest_queue = concurrently(spark, sizing)
     screened = materialize(screen_requests(requests, versions, timeline, spec), "screened_requests")
     undecided = screened.where("decision IS NULL")
-    if timeline.longest + longest_queue <= hot_key_rows(spark):
-        stretch = f"{spec.key} AS _stretch"
-        repairs = _replay(periods.selectExpr("*", stretch), undecided.selectExpr("*", stretch), spec)
-    else:
-        repairs = _replay_long_queues(periods, undecided, spec)
+    parts = []
+    if timeline.longest + longest_queue > hot_key_rows(spark):
+        entries = periods.select(spec.key).union(undecided.select(spec.key))
+        hot = materialize(keys_above(entries, spec.key, hot_key_rows(spark)), "hot_keys")
+        parts.append(partial(_replay_long_queues, *_of_keys([periods, undecided], hot, spec, "left_semi"), spec))
+        periods, undecided = _of_keys([periods, undecided], hot, spec, "left_anti")
+    stretch = f"{spec.key} AS _stretch"
+    parts.append(partial(_replay, periods.selectExpr("*", stretch), undecided.selectExpr("*", stretch), spec))
+    repairs = concurrently(spark, parts)
     refused = screened.where("decision IS NOT NULL").select(REQUEST_ID, "decision")
-    return Repairs(repairs.periods, repairs.decisions.unionByName(refused))
+    decisions = union_all([refused, *(part.decisions for part in repairs)])
+    return Repairs(union_all(part.periods for part in repairs), decisions)
+
+
+def _of_keys(frames: list[DataFrame], keys: DataFrame, spec: HistorySpec, how: str) -> list[DataFrame]:
+    return [lookup(rows, keys, spec.key, how) for rows in frames]
 
 
 def _replay(periods: DataFrame, requests: DataFrame, spec: HistorySpec) -> Repairs:
@@ -156,7 +165,7 @@ def _replay(periods: DataFrame, requests: DataFrame, spec: HistorySpec) -> Repai
 
 
 def _replay_long_queues(periods: DataFrame, requests: DataFrame, spec: HistorySpec) -> Repairs:
-    """Replay when some key has too many periods or requests for one task.
+    """Replay the keys that have too many periods or requests for one task.
 
     A request for the same instant as the one before it is a copy, since conflicts were screened out. It finds
     its state already in place, or fails on the same boundary, so only the first of such a run is replayed.
@@ -179,7 +188,10 @@ def _replay_long_queues(periods: DataFrame, requests: DataFrame, spec: HistorySp
 
 
 def _replay_in_waves(periods: DataFrame, requests: DataFrame, spec: HistorySpec) -> Repairs:
-    """Take as long a prefix of every key's queue as still falls apart into small stretches, and repeat."""
+    """Take as long a prefix of every key's queue as still falls apart into small stretches, and repeat.
+
+    The first cut is for whole queues. Periods that it does not reach no wave can reach, so they are left behind.
+    """
     limit = hot_key_rows(periods.sparkSession)
     longest = largest_group(requests, spec.key)
     periods = periods.selectExpr("*", "false AS _repaired")
@@ -188,6 +200,8 @@ def _replay_in_waves(periods: DataFrame, requests: DataFrame, spec: HistorySpec)
     while done < longest:
         wave = requests.where(f"_turn > {done} AND _turn <= {done + step}")
         reached, wave = _cut_into_stretches(periods.drop("_repaired"), wave, spec)
+        if step == longest and not done:
+            periods = reached.selectExpr("* EXCEPT (_stretch)", "false AS _repaired")
         if step > limit and largest_group(wave, "_stretch") > limit:
             step = max(limit, step // 4)
             continue

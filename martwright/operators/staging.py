@@ -6,22 +6,47 @@ from pyspark.sql import DataFrame
 
 from martwright.operators.quality import (
     RAW_ID,
+    Action,
     Fields,
     Rule,
     any_broken,
+    findings,
     rejections,
+    sent,
     tested_fields,
     typed,
     with_typed,
 )
 
+REJECTED = "is_rejected"
+
+
+def _values(raw: DataFrame, fields: Fields, tested: Fields) -> list[str]:
+    values = {name: typed(name) if name in tested else read(name) for name, read in fields.items()}
+    return [f"{values.get(column, column)} AS {column}" for column in raw.columns]
+
 
 def conform(raw: DataFrame, fields: Fields, passing: Sequence[Rule] = ()) -> DataFrame:
     """Replace the text of each field by its value, in the rows that break none of the rules in `passing`."""
     tested = tested_fields(fields, passing)
-    values = {name: typed(name) if name in tested else read(name) for name, read in fields.items()}
     rows = with_typed(raw, tested).where(f"NOT {any_broken(passing)}") if passing else raw
-    return rows.selectExpr(*(f"{values.get(column, column)} AS {column}" for column in raw.columns))
+    return rows.selectExpr(*_values(raw, fields, tested))
+
+
+def conform_and_check(raw: DataFrame, fields: Fields, rules: Sequence[Rule], kept_texts: Sequence[str]) -> DataFrame:
+    """All rows with their values, what `own_issues` needs, whether they are `REJECTED`, and some fields as `sent`."""
+    tested = tested_fields(fields, rules)
+    return with_typed(raw, tested).selectExpr(
+        *_values(raw, fields, tested),
+        f"if({any_broken(rules)}, {findings(rules)}, NULL) AS findings",
+        f"{any_broken([rule for rule in rules if rule.action == Action.REJECT])} AS {REJECTED}",
+        *(f"{name} AS {sent(name)}" for name in kept_texts),
+    )
+
+
+def own_issues(checked: DataFrame, *extra: str) -> DataFrame:
+    """The issues that `conform_and_check` found, with some extra columns of their rows."""
+    return checked.selectExpr(RAW_ID, "inline(findings)", *extra).where("issue_code IS NOT NULL")
 
 
 def with_effective_time(rows: DataFrame, candidates: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martwright.operators.joins import Key, key_columns, with_keys
+from martwright.operators.joins import Key, key_columns
 
 
 def _top_row(rows: DataFrame, key: Key, ordering: Sequence[str]) -> DataFrame:
@@ -32,9 +32,7 @@ def newer_versions(rows: DataFrame, current: DataFrame | None, key: str, order:
     if current is None:
         return latest
     rank = f"struct({', '.join(order)})"
-    # Narrowing first means that a small batch only scans the stored table instead of shuffling it.
-    standing = with_keys(current, rows, key).selectExpr(key, f"{rank} AS _standing")
-    paired = latest.join(standing, key, "left")
+    paired = latest.join(current.selectExpr(key, f"{rank} AS _standing"), key, "left")
     return paired.where(f"_standing IS NULL OR {rank} > _standing").drop("_standing")
 
 
@@ -49,6 +47,16 @@ def assign_ids(rows: DataFrame, column: str, above: int, order: Sequence[str] =
     return rows.selectExpr(f"monotonically_increasing_id() + {above + 1} AS {column}", "*")
 
 
+def number_in_block(rows: DataFrame, column: str, block: int) -> DataFrame:
+    """Add unique ids, in the rows' order, out of a block of 2**40 that the caller uses only once.
+
+    Unlike `assign_ids`, this need not know the greatest id in use, so several writers can number rows at once.
+    """
+    placed = rows.coalesce(1 << 14).selectExpr("monotonically_increasing_id() AS _place", "*")
+    row = f"if(_place % {1 << 33} < {1 << 26}, _place % {1 << 33}, raise_error('Use more partitions to number rows.'))"
+    return placed.selectExpr(f"{block << 40}L + (_place >> 33 << 26) + {row} AS {column}", "* EXCEPT (_place)")
+
+
 def evolve_schema(rows: DataFrame, schema: StructType, defaults: Mapping[str, Any]) -> DataFrame:
     """Read rows under a wider schema. A column that they lack is null; one with a default is never null."""
     columns = []

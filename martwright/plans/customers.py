@@ -21,18 +21,21 @@ from martwright.operators.history import (
     route_versions,
     same_time_conflicts,
 )
-from martwright.operators.joins import union_all, with_keys
+from martwright.operators.joins import flag_keys, union_all, with_keys
 from martwright.operators.quality import RAW_ID
 from martwright.operators.repair import REPAIR_ACTIONS, REQUEST_ID, repair_history
 from martwright.operators.versions import assign_ids, earliest_version
 from martwright.plans.run_log import Run, logged_run
 from martwright.retail.control import LATE_QUEUE
-from martwright.retail.dimensions import CUSTOMER_HISTORY, DIM_CUSTOMER, NEW_CUSTOMER, PERIOD_STAMPS
+from martwright.retail.dimensions import CUSTOMER_HISTORY, DIM_CUSTOMER, NEW_CUSTOMER, PERIOD_KEY, PERIOD_STAMPS
+from martwright.retail.feeds import CUSTOMERS
 from martwright.session import concurrently
 from martwright.sources.scratch import materialize
 from martwright.sources.warehouse import Draft, Tables, Warehouse
 
 MARK = "customer_version"
+STAGING_SEEN = "customer_staging_seen"
+STAGING_TAKEN = "customer_staging_taken"
 QUARANTINE = f"quarantine_{DIM_CUSTOMER}"
 CATCH_UP_RUNS = "customer_catch_up_runs"
 
@@ -61,27 +64,68 @@ def stored_mark(warehouse: Tables) -> int:
     return warehouse.marks[MARK]
 
 
-def above_mark(warehouse: Tables, versions: DataFrame) -> DataFrame:
-    """The versions that the dimension has not taken yet."""
-    return versions.where(f"{RAW_ID} > {stored_mark(warehouse)}")
+def _staging_load(warehouse: Tables) -> int:
+    return warehouse.table(CUSTOMERS.staged).last_load if CUSTOMERS.staged in warehouse else 0
+
+
+def move_mark(draft: Draft, version: int) -> None:
+    """Note that the dimension has taken every version up to an id, out of what is staged by now.
+
+    Every job that feeds the dimension moves this one cursor, so none takes what another has taken.
+    """
+    draft.marks[MARK], draft.marks[STAGING_SEEN] = version, _staging_load(draft)
+
+
+def untaken_versions(warehouse: Tables, versions: DataFrame) -> DataFrame:
+    """Those of the versions that are above the mark, and any that were staged behind it since it was moved."""
+    mark, seen = stored_mark(warehouse), warehouse.marks[STAGING_SEEN]
+    above = versions.where(f"{RAW_ID} > {mark}")
+    if not 0 < seen < _staging_load(warehouse):
+        return above
+    return union_all([above, warehouse.since(CUSTOMERS.staged, seen).where(f"{RAW_ID} <= {mark}")])
+
+
+def note_staging_taken(draft: Draft) -> None:
+    """Note that no staged version is untaken, which saves the next load from looking for one."""
+    draft.marks[STAGING_TAKEN] = _staging_load(draft)
+
+
+def has_taken_staging(warehouse: Tables) -> bool:
+    """Whether nothing has been staged since `note_staging_taken`."""
+    return warehouse.marks.get(STAGING_TAKEN) == _staging_load(warehouse)
 
 
 def build_dimension(
-    draft: Draft, versions: DataFrame, now: datetime, strict: bool = False, mark: int | None = None
+    draft: Draft,
+    versions: DataFrame,
+    now: datetime,
+    strict: bool = False,
+    mark: int | None = None,
+    keep_keys: bool = False,
 ) -> None:
     """Replace the dimension by the history of all versions, or of those up to a given mark.
 
     Different states at one instant leave periods of zero length. They are quarantined, or fail a strict build.
+    With `keep_keys`, a period that the stored dimension has too keeps its surrogate key and creation time.
     """
-    if mark is None:
-        mark = greatest_version(versions)
-    periods = _stamped(build_periods(versions.where(f"{RAW_ID} <= {mark}"), CUSTOMER_HISTORY), now)
-    kept, empty = draft.write_apart(DIM_CUSTOMER, periods, EMPTY_PERIOD)
+    draft.marks[STAGING_TAKEN] = _staging_load(draft) if mark is None else None
+    mark = greatest_version(versions) if mark is None else mark
+    periods = build_periods(versions.where(f"{RAW_ID} <= {mark}"), CUSTOMER_HISTORY)
+    periods = _stamped(_with_stored_keys(periods, draft[DIM_CUSTOMER]) if keep_keys else periods, now)
+    kept, empty = draft.write_apart(DIM_CUSTOMER, periods, EMPTY_PERIOD, CUSTOMER_HISTORY.key)
     if strict:
         _refuse_conflicts(empty.rows, "valid_from")
     draft.replace(DIM_CUSTOMER, kept)
     draft.replace(QUARANTINE, empty)
-    draft.marks[MARK] = mark
+    move_mark(draft, mark)
+
+
+def _with_stored_keys(periods: DataFrame, stored: DataFrame) -> DataFrame:
+    """Match periods by the version that starts them. A stored key is not taken from a period whose own id it is."""
+    source, periods = CUSTOMER_HISTORY.source, materialize(periods, "rebuilt_periods")
+    claimed = flag_keys(stored, periods, "customer_sk", "claimed").where(f"customer_sk = {source} OR NOT claimed")
+    keys = earliest_version(claimed, source, ["customer_sk"]).select(source, "customer_sk", PERIOD_STAMPS.inserted)
+    return periods.drop("customer_sk").join(keys, source, "left").withColumn("customer_sk", F.nvl("customer_sk", source))
 
 
 def _refuse_conflicts(conflicts: DataFrame, time: str) -> None:
@@ -98,18 +142,38 @@ def verify_dimension(draft: Draft) -> None:
         raise ConstraintViolation(f"The history of customer {example.customer_id} is broken: {example.violation}.")
 
 
-def queue_versions(draft: Draft, late: DataFrame, run: Run) -> None:
-    """Queue late versions for repair, in arrival order and each only once."""
-    requests = late.selectExpr(
-        f"{RAW_ID} AS {REQUEST_ID}",
+def _as_requests(late: DataFrame, detected_at: str, run_id: str, *extra: str) -> DataFrame:
+    return late.selectExpr(
         f"{RAW_ID} AS customer_version_id",
         "customer_id",
         "effective_at",
-        f"{instant(run.started_at)} AS detected_at",
-        f"{run.run_id}L AS detected_run_id",
+        f"{detected_at} AS detected_at",
+        f"{run_id} AS detected_run_id",
         f"{RAW_ID} AS reserved_customer_sk",
+        *extra,
     )
-    _queue(draft, requests)
+
+
+def _outcome(decision: str = "CAST(NULL AS string)", at: str = "CAST(NULL AS timestamp)") -> list[str]:
+    """SQL for the columns that say what became of a request. One without a decision is PENDING."""
+    succeeded = f"{decision} IN {REPAIR_ACTIONS}"
+    return [
+        f"CASE WHEN {decision} IS NULL THEN 'PENDING' WHEN {succeeded} THEN 'SUCCESS' ELSE 'FAILED' END AS status",
+        f"if({succeeded}, {decision}, NULL) AS repair_action",
+        f"if({succeeded}, NULL, {decision}) AS failure_reason",
+        f"{at} AS processed_at",
+    ]
+
+
+def queue_versions(draft: Draft, late: DataFrame, run: Run) -> None:
+    """Queue late versions for repair, in arrival order and each only once."""
+    _queue(draft, _as_requests(late, instant(run.started_at), f"{run.run_id}L", *_outcome()), "customer_version_id")
+
+
+def queue_decided(draft: Draft, late: DataFrame) -> None:
+    """Record late versions that past runs have dealt with, given their `decision`, `run_id` and `started_at`."""
+    requests = _as_requests(late, "started_at", "run_id", *_outcome("decision", "started_at"))
+    _queue(draft, requests, "struct(detected_run_id, customer_version_id)")
 
 
 def queue_requests(draft: Draft, requests: DataFrame) -> None:
@@ -120,24 +184,17 @@ def queue_requests(draft: Draft, requests: DataFrame) -> None:
     typed = requests.withColumns(
         {"customer_id": F.expr(as_id("customer_id")), "reserved_customer_sk": F.expr("-customer_version_id")}
     )
-    _queue(draft, earliest_version(typed, "customer_version_id", [REQUEST_ID]))
+    _queue(draft, earliest_version(typed, "customer_version_id", [REQUEST_ID]).selectExpr("*", *_outcome()), REQUEST_ID)
 
 
-def _queue(draft: Draft, requests: DataFrame) -> None:
-    """Append requests as PENDING, renumbered so that they follow everything queued before."""
+def _queue(draft: Draft, requests: DataFrame, order: str) -> None:
+    """Append the requests for versions that are not queued yet, numbered in `order` after all earlier ones."""
     last = 0
     if LATE_QUEUE in draft:
         last = draft[LATE_QUEUE].selectExpr(f"coalesce(max({REQUEST_ID}), 0)").first()[0]
         requests = requests.join(draft[LATE_QUEUE], "customer_version_id", "left_anti")
-    numbered = assign_ids(requests.withColumnRenamed(REQUEST_ID, "_place"), REQUEST_ID, last, ["_place"])
-    pending = numbered.selectExpr(
-        "* EXCEPT (_place)",
-        "'PENDING' AS status",
-        "CAST(NULL AS string) AS repair_action",
-        "CAST(NULL AS string) AS failure_reason",
-        "CAST(NULL AS timestamp) AS processed_at",
-    )
-    draft.append(LATE_QUEUE, pending)
+    placed = requests.selectExpr("*", f"{order} AS _place").drop(REQUEST_ID)
+    draft.append(LATE_QUEUE, assign_ids(placed, REQUEST_ID, last, ["_place"]).drop("_place"), by="customer_version_id")
 
 
 def route_batch(draft: Draft, run: Run, batch: DataFrame) -> DataFrame:
@@ -155,8 +212,8 @@ def route_batch(draft: Draft, run: Run, batch: DataFrame) -> DataFrame:
 
 def _apply_normal(draft: Draft, run: Run, normal: DataFrame) -> None:
     periods = _stamped(apply_versions(normal, draft[DIM_CUSTOMER], CUSTOMER_HISTORY), run.started_at)
-    kept, empty = draft.write_apart(DIM_CUSTOMER, periods, EMPTY_PERIOD)
-    draft.upsert(DIM_CUSTOMER, kept, CUSTOMER_HISTORY.surrogate)
+    kept, empty = draft.write_apart(DIM_CUSTOMER, periods, EMPTY_PERIOD, CUSTOMER_HISTORY.key)
+    draft.upsert(DIM_CUSTOMER, kept, PERIOD_KEY)
     draft.append(QUARANTINE, empty)
     run.scd2_rows_inserted = kept.rows.where(f"{PERIOD_STAMPS.inserted} = {instant(run.started_at)}").count()
 
@@ -176,13 +233,13 @@ def apply_batch(draft: Draft, run: Run, batch: DataFrame, strict: bool = False)
     if run.late_rows_queued or LATE_QUEUE not in draft:
         steps.append(partial(queue_versions, draft, routed.where(IS_LATE), run))
     concurrently(draft.spark, steps)
-    draft.marks[MARK] = run.watermark_after
+    move_mark(draft, run.watermark_after)
 
 
 def increment_dimension(warehouse: Warehouse, versions: DataFrame, strict: bool = False) -> Run:
-    """Take the versions above the mark, as one logged run that changes everything or nothing."""
+    """Take the versions that the dimension lacks, as one logged run that changes everything or nothing."""
     with warehouse.publishing() as draft, logged_run(draft, "dim_customer_increment") as run:
-        apply_batch(draft, run, above_mark(draft, versions), strict)
+        apply_batch(draft, run, untaken_versions(draft, versions), strict)
     return run
 
 
@@ -202,7 +259,7 @@ def apply_extract(warehouse: Warehouse, extract: DataFrame) -> DataFrame:
             raise ConstraintViolation(f"{backdated} versions would end a period at or before its start.")
         run.late_rows_queued, run.type1_customers_affected = 0, customers
         _apply_normal(draft, run, classified)
-        draft.marks[MARK] = run.watermark_after
+        move_mark(draft, run.watermark_after)
     return classified.select("customer_id", "required_action")
 
 
@@ -213,7 +270,7 @@ def drain_queue(draft: Draft, versions: DataFrame, now: datetime) -> None:
     """
     if LATE_QUEUE not in draft:
         return
-    pending = materialize(draft[LATE_QUEUE].where("status = 'PENDING'"), "pending_requests")
+    pending = draft[LATE_QUEUE].where("status = 'PENDING'")
     if pending.isEmpty():
         return
     requests = pending.selectExpr(
@@ -224,26 +281,21 @@ def drain_queue(draft: Draft, versions: DataFrame, now: datetime) -> None:
         "reserved_customer_sk AS customer_sk",
     )
     repairs = repair_history(requests, versions, draft[DIM_CUSTOMER], CUSTOMER_HISTORY)
-    succeeded = f"decision IN {REPAIR_ACTIONS}"
     outcomes = pending.join(repairs.decisions, REQUEST_ID).selectExpr(
-        "* EXCEPT (decision, status, repair_action, failure_reason, processed_at)",
-        f"if({succeeded}, 'SUCCESS', 'FAILED') AS status",
-        f"if({succeeded}, decision, NULL) AS repair_action",
-        f"if({succeeded}, NULL, decision) AS failure_reason",
-        f"{instant(now)} AS processed_at",
+        "* EXCEPT (decision, status, repair_action, failure_reason, processed_at)", *_outcome("decision", instant(now))
     )
-    patch = partial(draft.upsert, DIM_CUSTOMER, _stamped(repairs.periods, now), CUSTOMER_HISTORY.surrogate)
+    patch = partial(draft.upsert, DIM_CUSTOMER, _stamped(repairs.periods, now), PERIOD_KEY)
     concurrently(draft.spark, [patch, partial(draft.upsert, LATE_QUEUE, outcomes, REQUEST_ID)])
 
 
 def rebuild_customers(draft: Draft, versions: DataFrame, customers: DataFrame, now: datetime) -> None:
     """Replace the periods of some customers by what all their versions give. Nobody else's rows are touched."""
-    key, surrogate = CUSTOMER_HISTORY.key, CUSTOMER_HISTORY.surrogate
+    key = CUSTOMER_HISTORY.key
     periods = materialize(build_periods(with_keys(versions, customers, key), CUSTOMER_HISTORY), "rebuilt_periods")
 
     def swap(table: str, condition: str) -> None:
         outdated = with_keys(draft[table], customers, key) if table in draft else None
-        draft.upsert(table, _stamped(periods.where(condition), now), surrogate, replacing=outdated)
+        draft.upsert(table, _stamped(periods.where(condition), now), PERIOD_KEY, replacing=outdated)
 
     swaps = [partial(swap, DIM_CUSTOMER, f"NOT {EMPTY_PERIOD}"), partial(swap, QUARANTINE, EMPTY_PERIOD)]
     concurrently(draft.spark, swaps)
@@ -259,11 +311,10 @@ def catch_up(warehouse: Warehouse, versions: DataFrame, cutoffs: Sequence[dateti
         cutoff = cutoffs[number - 1]
         seen = versions.where(f"{RAW_ID} <= {greatest_version(versions, cutoff)}") if cutoff else versions
         with warehouse.publishing() as draft, logged_run(draft, "dim_customer_catch_up") as run:
-            apply_batch(draft, run, above_mark(draft, seen))
+            apply_batch(draft, run, untaken_versions(draft, seen))
             drain_queue(draft, seen, run.started_at)
             draft.append(CATCH_UP_RUNS, _run_report(draft, run, number))
             draft.marks[CATCH_UP_RUNS] = number
-        warehouse.tidy()
     return warehouse[CATCH_UP_RUNS]
 
 

@@ -5,18 +5,34 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from martwright.operators.merge import changed_rows
-from martwright.operators.versions import newer_versions
+from martwright.plans.progress import take_changes
 from martwright.retail.dimensions import ORDER_RANK, ORDERS_CURRENT, OverwrittenDimension
 from martwright.sources.warehouse import Draft
 
 
 def merge_dimension(draft: Draft, dimension: OverwrittenDimension, versions: DataFrame, now: datetime) -> None:
     """Merge in each id's latest version. A row is rewritten only if its values change, and keeps its key."""
-    changes = changed_rows(dimension.latest(versions), draft.get(dimension.table), dimension.merge, now)
+    _merge(draft, dimension, versions, draft.get(dimension.table), now)
+
+
+def _merge(
+    draft: Draft, dimension: OverwrittenDimension, versions: DataFrame, stored: DataFrame | None, now: datetime
+) -> None:
+    changes = changed_rows(dimension.latest(versions), stored, dimension.merge, now)
     draft.upsert(dimension.table, changes, dimension.merge.key)
 
 
+def refresh_dimension(draft: Draft, dimension: OverwrittenDimension, now: datetime) -> None:
+    """Merge in the ids that have new staged versions, reading only their ranges."""
+    staged = dimension.feed.staged
+    changes = take_changes(draft, dimension.table, [staged])
+    if changes.start_over:
+        merge_dimension(draft, dimension, draft[staged], now)
+    elif changes:
+        ids = draft.ids_in(changes.rows[staged], dimension.feed.key)
+        _merge(draft, dimension, *(ids.narrow(draft.near(name, ids)) for name in (staged, dimension.table)), now)
+
+
 def merge_current_orders(draft: Draft, versions: DataFrame) -> None:
     """Let order versions take the place of the stored ones that they outrank. They may come in any order."""
-    winners = newer_versions(versions, draft.get(ORDERS_CURRENT), "order_id", ORDER_RANK)
-    draft.upsert(ORDERS_CURRENT, winners, "order_id")
+    draft.keep_latest(ORDERS_CURRENT, versions, "order_id", ORDER_RANK)

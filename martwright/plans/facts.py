@@ -1,6 +1,5 @@
 """Keep the facts: merge in corrections, recompute only what a change can reach, and re-key after repairs."""
 
-from collections import ChainMap
 from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
@@ -15,6 +14,7 @@ from martwright.operators.joins import distinct_keys, lookup, union_all, with_ke
 from martwright.operators.merge import changed_rows
 from martwright.operators.point_in_time import Timeline
 from martwright.operators.rollup import aggregate
+from martwright.plans.progress import take_changes
 from martwright.retail.dimensions import (
     CUSTOMER_HISTORY,
     DIM_CUSTOMER,
@@ -60,7 +60,7 @@ def merge_fact(draft: Draft, fact: Fact, candidates: DataFrame, now: datetime, s
 
 def _store(draft: Draft, fact: Fact, changes: DataFrame, strict: bool) -> None:
     if fact.checks:
-        changes, broken = draft.write_apart(fact.table, changes, breaks_any(fact.checks))
+        changes, broken = draft.write_apart(fact.table, changes, breaks_any(fact.checks), fact.feed.key)
         _quarantine(draft, fact, broken, strict)
     draft.upsert(fact.table, changes, fact.merge.key)
 
@@ -73,36 +73,45 @@ def _quarantine(draft: Draft, fact: Fact, broken: Written, strict: bool) -> None
         draft.append_unseen(fact.quarantine, broken, fact.source)
 
 
-def refresh_fact(draft: Draft, fact: Fact, customers: Timeline, now: datetime, strict: bool = False) -> None:
-    """Bring a fact up to date with the stored tables that it is built from.
+def refresh_fact(draft: Draft, fact: Fact, now: datetime, strict: bool = False) -> None:
+    """Bring a fact up to date with the stored tables that it is built from."""
+    changes = pending_changes(draft, fact, now)
+    if changes is not None:
+        _store(draft, fact, changes, strict)
 
-    Only the records that a change since the last refresh can reach are computed again. The result is the same
-    as that of merging in every record.
+
+def pending_changes(draft: Draft, fact: Fact, now: datetime) -> DataFrame | None:
+    """The rows that a refresh has to write, or None if none of the fact's inputs has changed since the last.
+
+    Only the records that a change can reach are computed again. The result is the same as that of merging in all.
     """
-    changes = draft.take_changes(fact.table, [fact.versions, *UPSTREAM[fact]])
+    changes = take_changes(draft, fact.table, [fact.versions, *UPSTREAM[fact]])
     if not changes:
-        return
-    tables = draft if changes.start_over else ChainMap(_narrowed(draft, fact, changes.rows), draft)
-    candidates = fact.candidates(tables[fact.versions], tables, customers)
-    _store(draft, fact, changed_rows(candidates, tables.get(fact.table), fact.merge, now), strict)
+        return None
+    tables = draft if changes.start_over else _narrowed(draft, fact, changes.rows)
+    customers = Timeline(tables[DIM_CUSTOMER], "customer_id") if fact.event_time else None
+    return changed_rows(fact.candidates(tables[fact.versions], tables, customers), tables.get(fact.table), fact.merge, now)
 
 
 def _narrowed(draft: Draft, fact: Fact, changed: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The stored fact and its large inputs, cut down to the affected records.
+    """The stored fact and its inputs, cut down to the affected records, then their parents, then their customers."""
+
+    def around(rows: DataFrame, column: str, *names: str) -> dict[str, DataFrame]:
+        ids = draft.ids_in(rows, column)
+        return {name: ids.narrow(draft.near(name, ids)) for name in names}
 
-    The ids to keep are written down first. Knowing their size, Spark broadcasts them when they are few, and the
-    large tables are then only scanned, never shuffled.
-    """
     key = fact.feed.key
     reached = union_all(_reached(draft, fact, table, rows).select(key) for table, rows in changed.items())
     affected = materialize(distinct_keys(reached, key), "affected_records")
-    same_grain = (fact.table, fact.versions, *(_CHILD_TABLES if fact is ORDER_FACT else ()))
-    tables = {name: lookup(draft[name], affected, key, "left_semi") for name in same_grain}
-    if fact is not ORDER_FACT:
-        parent = ITEM_FACT.table if fact is RETURN_FACT else ORDERS_CURRENT
-        tables[fact.versions] = materialize(tables[fact.versions], "affected_versions")
-        tables[parent] = with_keys(draft[parent], tables[fact.versions], fact.feed.parent_key)
-    return tables
+    tables = around(affected, key, fact.table, fact.versions, *(_CHILD_TABLES if fact is ORDER_FACT else ()))
+    if fact is RETURN_FACT:
+        links = [(fact.versions, "order_item_id", ITEM_FACT.table)]
+    else:
+        links = [(fact.versions, "order_id", ORDERS_CURRENT), (ORDERS_CURRENT, "customer_id", DIM_CUSTOMER)]
+    for child, column, parent in links:
+        if parent not in tables:
+            tables |= around(tables[child], column, parent) if draft.is_partitioned(parent) else {parent: draft[parent]}
+    return tables | {name: draft[name] for name in UPSTREAM[fact] if name not in tables}
 
 
 def _reached(draft: Draft, fact: Fact, table: str, changed: DataFrame) -> DataFrame:
@@ -110,11 +119,11 @@ def _reached(draft: Draft, fact: Fact, table: str, changed: DataFrame) -> DataFr
     if table == fact.versions:
         return changed
     if table in _CHILD_TABLES:
-        return changed.selectExpr("explode(array(order_id, previous_order_id)) AS order_id")
+        return changed.selectExpr("explode(array(order_id, nvl(previous_order_id, order_id))) AS order_id")
     if table == DIM_CUSTOMER:
         return _reached_by_periods(draft, fact, changed)
     if table == ORDERS_CURRENT:
-        return with_keys(draft[fact.versions], changed, "order_id")
+        return with_keys(draft.near(fact.versions, draft.ids_in(changed, "order_id")), changed, "order_id")
     # A product's or seller's key never changes, so only its arrival matters.
     link = "product_id" if table == DIM_PRODUCT.table else "seller_id"
     return with_keys(draft[fact.versions], changed.where("created_at = updated_at"), link)

@@ -1,133 +1,193 @@
 """From raw rows to staged versions: record issues, leave out rejected rows, hold children without a parent."""
 
-from collections import ChainMap
-from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from martwright.operators.joins import flag_keys
-from martwright.operators.quality import ISSUE_KEY, RAW_ID, ledger_entries
-from martwright.operators.staging import without_rejected
+from martwright.functions.parsing import as_id
+from martwright.functions.times import instant
+from martwright.operators.joins import flag_keys, union_all
+from martwright.operators.quality import RAW_ID, ledger_entries, rejections, sent
+from martwright.operators.staging import REJECTED, own_issues, without_rejected
+from martwright.plans.ledger import append_entries, record_issues, resolve_order_warnings
+from martwright.plans.progress import Changes, take_changes
 from martwright.retail.feeds import ORDER_ITEMS, ORDERS, RETURNS, Feed
 from martwright.retail.issues import (
+    ORDER_FOUND_NOTE,
     ORDER_NOT_FOUND,
     feed_issues,
-    orders_to_check,
-    resolve_missing_orders,
+    lines_without_landed_order,
+    new_duplicate_orders,
     returns_to_check,
 )
-from martwright.sources.warehouse import Draft
+from martwright.sources.warehouse import Draft, Tables, Written
+
+# The id of every raw order as it was sent, rejected ones included, partitioned like the staged orders.
+LANDED_ORDERS = "landed_order_ids"
+LANDED_ORDER_COLUMNS = (RAW_ID, "order_id", sent("order_id"))
 
 
 @dataclass(frozen=True)
 class Arrivals:
-    """The `count` raw rows that a load has to look at. With `all_new`, no earlier load has seen any of them."""
+    """The `count` raw rows that no load has taken yet."""
 
     rows: DataFrame
     count: int
-    all_new: bool
 
 
-def record_issues(draft: Draft, feed: Feed, issues: DataFrame, now: datetime) -> None:
-    """Append to the ledger the issues that it does not hold yet."""
-    draft.append_unseen(feed.ledger, ledger_entries(issues, feed.name, now), ISSUE_KEY)
+def taken_mark(feed: Feed) -> str:
+    """The name of the mark with the number of `rows` taken from a feed, and their greatest `id` and landing `time`."""
+    return f"taken/{feed.name}"
 
 
-def check_rows(
-    draft: Draft, feed: Feed, raw: DataFrame, tables: Mapping[str, DataFrame], now: datetime, all_new: bool = False
-) -> None:
-    """Run all of a feed's rules on raw rows and record what they find.
+def extent_of(raw: DataFrame) -> dict[str, int | None]:
+    """The mark for having taken these raw rows."""
+    extent = raw.selectExpr("count(*) AS rows", f"max({RAW_ID}) AS id", "unix_micros(max(ingested_at)) AS time")
+    return extent.first().asDict()
 
-    `all_new` says that none of the rows was checked before, which saves comparing with the ledger.
-    """
-    if all_new:
-        draft.append(feed.ledger, ledger_entries(feed_issues(feed, raw, tables), feed.name, now))
-    else:
-        record_issues(draft, feed, feed_issues(feed, raw, tables, draft.get(feed.ledger)), now)
+
+def beyond_mark(tables: Tables, feed: Feed) -> str:
+    """SQL for whether a raw row lies beyond the greatest id or the greatest landing time taken so far."""
+    mark = tables.marks.get(taken_mark(feed))
+    if not mark or not mark["rows"]:
+        return "true"
+    return f"({RAW_ID} > {mark['id']} OR ingested_at > timestamp_micros({mark['time']}))"
+
+
+def without_withdrawn(tables: Tables, feed: Feed, raw: DataFrame) -> DataFrame:
+    """The raw rows that have not been withdrawn or erased. No load may take those again."""
+    return raw.join(tables[feed.withdrawn], RAW_ID, "left_anti") if feed.withdrawn in tables else raw
 
 
-def stage_rows(
-    draft: Draft, feed: Feed, raw: DataFrame, tables: Mapping[str, DataFrame], all_new: bool = False
+def taken_ids(tables: Tables, feed: Feed) -> list[DataFrame]:
+    """The raw ids of the rows that loads have dealt with: those that are staged, held or rejected."""
+    taken = [tables[name] for name in (feed.staged, feed.held) if name in tables]
+    taken += [rejections(tables[feed.ledger])] if feed.ledger in tables else []
+    return [rows.select(RAW_ID) for rows in taken]
+
+
+def untaken_rows(tables: Tables, feed: Feed, raw: DataFrame) -> DataFrame:
+    """The raw rows that are not staged, held, rejected in the ledger or withdrawn."""
+    rows, taken = without_withdrawn(tables, feed, raw), taken_ids(tables, feed)
+    return rows.join(union_all(taken), RAW_ID, "left_anti") if taken else rows
+
+
+def find_arrivals(draft: Draft, feed: Feed, raw: DataFrame) -> Arrivals:
+    """Find the rows of an append-only raw table that no load has taken, and move the feed's mark past them.
+
+    New rows lie beyond the mark, where Parquet statistics find them without reading old data. The row count proves
+    that none slipped in behind it. If one did, all ids are compared with those that were taken or withdrawn.
+    """
+    mark = draft.marks.get(taken_mark(feed))
+    if mark and mark["rows"]:
+        beyond = raw.where(beyond_mark(draft, feed))
+        found = extent_of(beyond)
+        if mark["rows"] + found["rows"] == raw.count():
+            if found["rows"]:
+                reached = {name: max(mark[name], found[name]) for name in ("id", "time")}
+                draft.marks[taken_mark(feed)] = {"rows": mark["rows"] + found["rows"], **reached}
+            return Arrivals(without_withdrawn(draft, feed, beyond), found["rows"])
+    draft.marks[taken_mark(feed)] = whole = extent_of(raw)
+    rows = untaken_rows(draft, feed, raw)
+    return Arrivals(rows, whole["rows"] if rows is raw else rows.count())
+
+
+def check_and_stage(
+    draft: Draft,
+    feed: Feed,
+    raw: DataFrame,
+    now: datetime,
+    parents: DataFrame | None = None,
+    landed_orders: DataFrame | None = None,
 ) -> None:
-    """Stage the raw rows that the ledger does not reject, along with held rows whose parent has arrived.
+    """Parse new raw rows once, and from that one pass record their issues and stage, hold or reject them.
 
-    Rows that are already staged or held are skipped; `all_new` says that there are none, and saves looking.
+    Held rows whose parent is among `parents` are staged too. `landed_orders` are the rows of `LANDED_ORDERS` that
+    the new orders or lines could name. Returns go through `check_and_stage_returns` instead.
     """
-    rows = feed.typed_rows(raw)
-    for stored in (feed.staged, feed.held):
-        if stored in draft and not all_new:
-            rows = rows.join(draft[stored], RAW_ID, "left_anti")
-    if feed.held in draft:
-        rows = rows.unionByName(draft[feed.held])
-    _admit(draft, feed, rows, tables)
+    checked = feed.checked_rows(raw, instant(now))
+    new = union_all(written.rows for written in _admit(draft, feed, checked, parents)).where(f"{REJECTED} IS NOT NULL")
+    issues, resolved_at = [own_issues(new)], "NULL"
+    if feed is ORDERS:
+        issues.append(new_duplicate_orders(new, landed_orders))
+    elif feed is ORDER_ITEMS:
+        issues.append(ORDER_NOT_FOUND.on_checked(lines_without_landed_order(new, landed_orders), "has_parent"))
+        resolved_at = f"if(has_parent, {instant(now)}, NULL)"
+    elif feed.parent:
+        issues.append(ORDER_NOT_FOUND.on_checked(new.where("order_id IS NOT NULL AND NOT has_parent")))
+    append_entries(draft, feed, ledger_entries(union_all(issues), feed.name, instant(now), resolved_at, ORDER_FOUND_NOTE))
+
+
+def check_and_stage_returns(draft: Draft, new: DataFrame, related: DataFrame, items: DataFrame, now: datetime) -> None:
+    """Judge the `related` raw returns, the new ones among them, against the sold lines, and stage what stands.
+
+    Unlike other rows, a return can be rejected because of others and in a later load, so the ledger comes first.
+    """
+    record_issues(draft, RETURNS, feed_issues(RETURNS, related, {RETURNS.parent: items}, draft.get(RETURNS.ledger)), now)
+    _admit(draft, RETURNS, RETURNS.typed_rows(new), items)
 
 
-def release_held(draft: Draft, feed: Feed, tables: Mapping[str, DataFrame]) -> None:
+def release_held(draft: Draft, feed: Feed, parents: DataFrame) -> None:
     """Stage the held rows whose parent has arrived. The others keep waiting, however long."""
-    _admit(draft, feed, draft[feed.held], tables)
+    _admit(draft, feed, draft[feed.held].where("false"), parents)
 
 
-def _admit(draft: Draft, feed: Feed, rows: DataFrame, tables: Mapping[str, DataFrame]) -> None:
-    rows = without_rejected(rows, draft[feed.ledger])
-    if not feed.parent:
-        draft.append(feed.staged, rows)
-        return
-    rows = flag_keys(rows, tables[feed.parent], feed.parent_key, "has_parent")
-    staged, held = draft.write_apart(feed.staged, rows, "NOT has_parent")
-    draft.append(feed.staged, staged.drop("has_parent"))
-    draft.replace(feed.held, held.drop("has_parent"))
+def stage_anew(draft: Draft, feed: Feed, rows: DataFrame) -> None:
+    """Make typed rows of a child feed all that is staged or held of it, by its parent table as that now stands."""
+    staged, held, _ = _write_by_fate(draft, feed, rows, draft[feed.parent])
+    draft.replace(feed.staged, staged.select(*feed.staged_columns))
+    draft.replace(feed.held, held.select(*feed.staged_columns))
 
 
-def resolve_order_warnings(draft: Draft, staged_orders: DataFrame, now: datetime) -> None:
-    """Stamp the open missing-order warnings of order lines as resolved once the order is staged."""
-    waiting = draft[ORDER_ITEMS.ledger].where(f"issue_code = '{ORDER_NOT_FOUND.code}' AND resolved_at IS NULL")
-    resolved = resolve_missing_orders(waiting, staged_orders, now).where("resolved_at IS NOT NULL")
-    draft.upsert(ORDER_ITEMS.ledger, resolved, ISSUE_KEY)
+def _write_by_fate(draft: Draft, feed: Feed, rows: DataFrame, parents: DataFrame | None) -> list[Written]:
+    """Write typed rows apart by what becomes of them: staged, held and rejected."""
+    fates = [f"WHEN {REJECTED} THEN 'rejected'"] if REJECTED in rows.columns else []
+    if feed is RETURNS:
+        rows = without_rejected(rows, draft[feed.ledger])
+    if feed.parent:
+        rows = flag_keys(rows, parents, feed.parent_key, "has_parent")
+        fates.append("WHEN NOT has_parent THEN 'held'")
+    fate = f"CASE {' '.join(fates)} ELSE 'staged' END"
+    return draft.write_parts(feed.staged, rows, fate, ["staged", "held", "rejected"], feed.key)
 
 
-def find_arrivals(draft: Draft, feed: Feed, raw: DataFrame) -> Arrivals:
-    """Find the rows of an append-only raw table that no load has taken, and move the feed's mark past them.
+def _admit(draft: Draft, feed: Feed, rows: DataFrame, parents: DataFrame | None) -> list[Written]:
+    """Add new typed rows, and the held ones, to the staged or the held table."""
+    parts = _write_by_fate(draft, feed, union_all([rows, draft[feed.held]]) if feed.held in draft else rows, parents)
+    draft.append(feed.staged, parts[0].select(*feed.staged_columns))
+    if feed.parent:
+        draft.replace(feed.held, parts[1].select(*feed.staged_columns))
+    if feed is ORDERS:
+        for written in parts:
+            draft.append(LANDED_ORDERS, written.select(*LANDED_ORDER_COLUMNS))
+    return parts
 
-    New rows lie beyond the greatest id or the greatest landing time seen so far, which Parquet statistics can
-    find without reading old data. The row count proves that none slipped in behind both; if one did, the whole
-    table is offered again.
-    """
-    name = f"taken/{feed.name}"
-    mark = draft.marks.get(name)
-    extent = "count(*) AS rows", f"max({RAW_ID}) AS id", "unix_micros(max(ingested_at)) AS time"
-    if mark and mark["rows"]:
-        beyond = raw.where(f"{RAW_ID} > {mark['id']} OR ingested_at > timestamp_micros({mark['time']})")
-        found = beyond.selectExpr(*extent).first()
-        if mark["rows"] + found.rows == raw.count():
-            if found.rows:
-                reached = {"id": max(mark["id"], found.id), "time": max(mark["time"], found.time)}
-                draft.marks[name] = {"rows": mark["rows"] + found.rows, **reached}
-            return Arrivals(beyond, found.rows, all_new=True)
-    found = raw.selectExpr(*extent).first()
-    draft.marks[name] = found.asDict()
-    return Arrivals(raw, found.rows, all_new=feed.ledger not in draft and feed.staged not in draft)
-
-
-def take_in(draft: Draft, feed: Feed, arrivals: Arrivals, raw_tables: Mapping[str, DataFrame], now: datetime) -> None:
+
+def take_in(draft: Draft, feed: Feed, arrivals: Arrivals, raw: DataFrame, now: datetime) -> None:
     """Check and stage a feed's arrivals, and revisit the earlier rows that they or new parents affect.
 
-    `raw_tables` holds everything that has landed so far, the arrivals included.
+    `raw` is everything that the feed has landed so far. Of the orders, only the id ranges that the arrivals name
+    are read, and those that are new, for the held rows.
     """
-    tables = ChainMap(raw_tables, draft)
-    parents = draft.take_changes(feed.staged, [feed.parent] if feed.parent else [])
-    if feed.staged in draft and not arrivals.count and not parents:
+    parents = take_changes(draft, feed.staged, [feed.parent] if feed.parent else [])
+    is_first = feed.staged not in draft
+    if not is_first and not arrivals.count and not parents:
         return
-    if feed is ORDERS and feed.ledger in draft:
-        check_rows(draft, feed, orders_to_check(arrivals.rows, tables[feed.raw]), tables, now)
-    elif feed is RETURNS and parents.start_over:
-        check_rows(draft, feed, tables[feed.raw], tables, now)
-    elif feed is RETURNS:
-        related = returns_to_check(arrivals.rows, tables[feed.raw], parents.rows.get(feed.parent))
-        check_rows(draft, feed, related, tables, now)
+    if feed is RETURNS:
+        _take_in_returns(draft, arrivals.rows, without_withdrawn(draft, feed, raw), parents, now)
+    elif "order_id" not in feed.fields:
+        check_and_stage(draft, feed, arrivals.rows, now)
+    elif is_first:
+        check_and_stage(draft, feed, arrivals.rows, now, draft.get(ORDERS.staged), draft.get(LANDED_ORDERS))
     else:
-        check_rows(draft, feed, arrivals.rows, tables, now, arrivals.all_new)
-    stage_rows(draft, feed, arrivals.rows, tables, arrivals.all_new)
-    if feed is ORDER_ITEMS:
-        resolve_order_warnings(draft, tables[feed.parent], now)
+        if feed is ORDER_ITEMS and parents:
+            resolve_order_warnings(draft, parents.rows[feed.parent], now)
+        named = draft.ids_in(arrivals.rows.selectExpr(f"{as_id('order_id')} AS order_id"), "order_id")
+        orders = union_all([draft.near(ORDERS.staged, named), *parents.rows.values()])
+        check_and_stage(draft, feed, arrivals.rows, now, orders, draft.near(LANDED_ORDERS, named))
+
+
+def _take_in_returns(draft: Draft, new: DataFrame, landed: DataFrame, items: Changes, now: datetime) -> None:
+    related = landed if items.start_over else returns_to_check(new, landed, items.rows.get(RETURNS.parent))
+    check_and_stage_returns(draft, new, related, draft[RETURNS.parent], now)

@@ -1,58 +1,44 @@
-"""The whole load, from raw feeds to the reconciled order fact, and its replay over past days."""
+"""The whole load, from raw feeds to the reconciled order fact."""
 
 from collections import ChainMap
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.functions.times import utc_day
-from martwright.operators.joins import union_all, with_keys
-from martwright.operators.point_in_time import Timeline
+from martwright.operators.joins import union_all
 from martwright.plans import customers
-from martwright.plans.dimensions import merge_current_orders, merge_dimension
-from martwright.plans.facts import refresh_fact
+from martwright.plans.dimensions import merge_current_orders, refresh_dimension
+from martwright.plans.facts import UPSTREAM, refresh_fact
 from martwright.plans.intake import find_arrivals, take_in
+from martwright.plans.progress import mark_as_read, take_changes
 from martwright.plans.run_log import Run, logged_run
-from martwright.retail.audits import SUITES, row_counts
+from martwright.plans.sign_off import record_audit
+from martwright.retail.audits import row_counts
 from martwright.retail.dimensions import (
     DIM_CUSTOMER,
-    DIM_PRODUCT,
-    DIM_SELLER,
     ORDERS_CURRENT,
+    OVERWRITTEN_DIMENSIONS,
     PERIOD_STAMPS,
     OverwrittenDimension,
 )
-from martwright.retail.facts import FACTS, ITEM_FACT, ORDER_FACT, PAYMENT_FACT, RETURN_FACT, SHIPMENT_FACT, Fact
-from martwright.retail.feeds import (
-    CUSTOMERS,
-    FEEDS,
-    LEDGER,
-    ORDER_CHILDREN,
-    ORDERS,
-    RETURNS,
-    Feed,
-    landed_before,
-    open_input,
-)
-from martwright.retail.issues import issue_ledger
-from martwright.session import concurrently
+from martwright.retail.facts import FACTS, ITEM_FACT, ORDER_FACT, RETURN_FACT, Fact
+from martwright.retail.feeds import CUSTOMERS, FEEDS, LEDGER, ORDER_CHILDREN, ORDERS, RETURNS, Feed, open_input
+from martwright.session import concurrently, once
 from martwright.sources.scratch import scratch_scope
-from martwright.sources.warehouse import Draft, Warehouse, Written
-
-AUDIT_RESULTS = "audit_results"
-BACKFILLED_THROUGH = "backfilled_through"
+from martwright.sources.warehouse import Draft, Warehouse
 
 MERGED_TABLES = {
     DIM_CUSTOMER: PERIOD_STAMPS,
-    **{table.table: table.merge.stamps for table in (DIM_PRODUCT, DIM_SELLER, *FACTS)},
+    **{table.table: table.merge.stamps for table in (*OVERWRITTEN_DIMENSIONS, *FACTS)},
 }
+CORE_TABLES = (LEDGER, *(feed.staged for feed in FEEDS), *MERGED_TABLES)
 
 
 @dataclass(frozen=True)
-class _Load:
+class Load:
     """One pass over the warehouse in dependency order, with independent branches running side by side.
 
     Every step publishes its output together with how far it has read its inputs, and does nothing if they
@@ -62,69 +48,85 @@ class _Load:
     warehouse: Warehouse
     raw_tables: Mapping[str, DataFrame]
     now: datetime
-    strict: bool
+    strict: bool = False
     rows_taken: dict[str, int] = field(default_factory=dict)
 
-    def run(self) -> None:
-        overwritten = [partial(self._overwritten_dimension, dimension) for dimension in (DIM_PRODUCT, DIM_SELLER)]
-        self._together(self._orders, self._customers, *overwritten)
-        fact = partial(self._fact, Timeline(self.warehouse[DIM_CUSTOMER], "customer_id"))
-
-        def lines_and_returns() -> None:
-            fact(ITEM_FACT)
-            self._take_in(RETURNS)
-            fact(RETURN_FACT)
-
-        self._together(lines_and_returns, partial(fact, PAYMENT_FACT), partial(fact, SHIPMENT_FACT))
-        fact(ORDER_FACT)
-
-    def _together(self, *steps: Callable[[], None]) -> None:
-        concurrently(self.warehouse.spark, steps)
-
-    def _take_in(self, feed: Feed) -> None:
+    def dimensions(self) -> None:
+        """Take in the customers, products and sellers, and bring their dimensions up to date."""
+        self._together(self._customers, *(partial(self._overwritten, table) for table in OVERWRITTEN_DIMENSIONS))
+
+    def sales(self, facts: Sequence[Fact], dimensions: Callable[[], object]) -> None:
+        """Take in the feeds of some facts and bring the facts up to date, once `dimensions` has readied those."""
+        dimensions, current_orders = once(dimensions), once(self._current_orders)
+
+        def child(fact: Fact) -> None:
+            self.take_in(fact.feed)
+            current_orders()
+            dimensions()
+            self._fact(fact)
+            if fact is ITEM_FACT and RETURN_FACT in facts:
+                self.take_in(RETURNS)
+                self._fact(RETURN_FACT)
+
+        def orders_and_children() -> None:
+            self.take_in(ORDERS)
+            self._together(current_orders, *(partial(child, fact) for fact in facts if fact.feed in ORDER_CHILDREN))
+
+        self._together(dimensions, orders_and_children)
+        if ORDER_FACT in facts:
+            self._fact(ORDER_FACT)
+
+    def take_in(self, feed: Feed) -> None:
+        """Check and stage what is new in a feed."""
         with self.warehouse.publishing() as draft:
             arrivals = find_arrivals(draft, feed, self.raw_tables[feed.raw])
-            take_in(draft, feed, arrivals, self.raw_tables, self.now)
+            take_in(draft, feed, arrivals, self.raw_tables[feed.raw], self.now)
         self.rows_taken[feed.name] = arrivals.count
 
-    def _orders(self) -> None:
-        self._take_in(ORDERS)
-        self._together(self._current_orders, *(partial(self._take_in, feed) for feed in ORDER_CHILDREN))
+    def _together(self, *steps: Callable[[], object]) -> None:
+        concurrently(self.warehouse.spark, steps)
 
     def _current_orders(self) -> None:
         with self.warehouse.publishing() as draft:
-            if changes := draft.take_changes(ORDERS_CURRENT, [ORDERS.staged]):
+            if changes := take_changes(draft, ORDERS_CURRENT, [ORDERS.staged]):
                 merge_current_orders(draft, changes.rows[ORDERS.staged])
 
-    def _overwritten_dimension(self, dimension: OverwrittenDimension) -> None:
-        feed = dimension.feed
-        self._take_in(feed)
+    def _overwritten(self, dimension: OverwrittenDimension) -> None:
+        self.take_in(dimension.feed)
         with self.warehouse.publishing() as draft:
-            if changes := draft.take_changes(dimension.table, [feed.staged]):
-                versions = draft[feed.staged]
-                if not changes.start_over:
-                    versions = with_keys(versions, changes.rows[feed.staged], feed.key)
-                merge_dimension(draft, dimension, versions, self.now)
+            refresh_dimension(draft, dimension, self.now)
 
     def _customers(self) -> None:
-        self._take_in(CUSTOMERS)
+        self.take_in(CUSTOMERS)
         with self.warehouse.publishing() as draft:
             versions = draft[CUSTOMERS.staged]
-            changes = draft.take_changes(DIM_CUSTOMER, [CUSTOMERS.staged])
             if DIM_CUSTOMER not in draft:
                 customers.build_dimension(draft, versions, self.now, self.strict)
                 customers.verify_dimension(draft)
-            elif not changes:
+            elif customers.has_taken_staging(draft):
                 customers.drain_queue(draft, versions, self.now)
             else:
-                batch = customers.above_mark(draft, versions) if changes.start_over else changes.rows[CUSTOMERS.staged]
                 with logged_run(draft, "dim_customer_increment") as run:
-                    customers.apply_batch(draft, run, batch, self.strict)
+                    customers.apply_batch(draft, run, customers.untaken_versions(draft, versions), self.strict)
                     customers.drain_queue(draft, versions, run.started_at)
+                customers.note_staging_taken(draft)
 
-    def _fact(self, timeline: Timeline, fact: Fact) -> None:
+    def _fact(self, fact: Fact) -> None:
         with self.warehouse.publishing() as draft:
-            refresh_fact(draft, fact, timeline, self.now, self.strict)
+            refresh_fact(draft, fact, self.now, self.strict)
+
+
+def mark_up_to_date(draft: Draft) -> None:
+    """Tell later loads that another job has brought every step up to date with the tables that it reads."""
+    inputs = {
+        **{feed.staged: [feed.parent] for feed in FEEDS if feed.parent},
+        **{dimension.table: [dimension.feed.staged] for dimension in OVERWRITTEN_DIMENSIONS},
+        ORDERS_CURRENT: [ORDERS.staged],
+        **{fact.table: [fact.versions, *UPSTREAM[fact]] for fact in FACTS},
+    }
+    for step, names in inputs.items():
+        mark_as_read(draft, step, names)
+    customers.note_staging_taken(draft)
 
 
 def load_warehouse(
@@ -132,44 +134,38 @@ def load_warehouse(
 ) -> Run:
     """Bring a warehouse, empty or not, up to date with the raw tables, as one logged run.
 
-    `strict` fails the load on rows that it would otherwise quarantine. With `audit`, both audit suites run
-    afterwards and their results are stored.
+    `strict` fails the load on rows that it would otherwise quarantine. With `audit`, the stored tables are audited
+    afterwards and the findings are kept with the run; a failed check does not fail the load.
     """
     with scratch_scope(warehouse.spark), warehouse.publishing() as draft, logged_run(draft, "warehouse_load") as run:
         run.watermark_before = warehouse.marks.get(customers.MARK, 0)
-        load = _Load(warehouse, raw_tables, run.started_at, strict)
-        load.run()
+        load = Load(warehouse, raw_tables, run.started_at, strict)
+        load.sales(FACTS, load.dimensions)
         run.watermark_after, run.rows_in_batch = customers.stored_mark(warehouse), sum(load.rows_taken.values())
-        warehouse.tidy()
         if audit:
-            _store_audits(draft, raw_tables, run)
+            record_audit(draft, ChainMap(warehouse, {feed.raw: raw_tables[feed.raw] for feed in FEEDS}), run.run_id)
     return run
 
 
+def checked_input(spark: SparkSession, input_folder: str) -> Mapping[str, DataFrame]:
+    """The feeds in a folder, after checking them against their declared schemas."""
+    raw_tables = open_input(spark, input_folder)
+    raw_tables.check_schemas(feed.raw for feed in FEEDS)
+    return raw_tables
+
+
 def load_folder(
     spark: SparkSession, input_folder: str, warehouse_folder: str, strict: bool = False, audit: bool = True
 ) -> Warehouse:
-    """Check the feeds in a folder against their declared schemas, and load them into a warehouse folder."""
-    raw_tables = open_input(spark, input_folder)
-    raw_tables.check_schemas(feed.raw for feed in FEEDS)
-    warehouse = Warehouse(spark, warehouse_folder)
+    """Load the feeds in a folder into a warehouse folder."""
+    raw_tables, warehouse = checked_input(spark, input_folder), Warehouse(spark, warehouse_folder)
     load_warehouse(warehouse, raw_tables, strict, audit)
     return warehouse
 
 
-def _store_audits(draft: Draft, raw_tables: Mapping[str, DataFrame], run: Run) -> None:
-    def write(suite: str) -> Written:
-        results = SUITES[suite](ChainMap(raw_tables, draft))
-        return draft.write(AUDIT_RESULTS, results.selectExpr(f"{run.run_id}L AS run_id", f"'{suite}' AS suite", "*"))
-
-    for results in concurrently(draft.spark, (partial(write, suite) for suite in SUITES)):
-        draft.append(AUDIT_RESULTS, results)
-
-
 def table_sizes(warehouse: Mapping[str, DataFrame]) -> DataFrame:
     """The stored row count of the ledger, the staging tables, the dimensions and the facts."""
-    names = [LEDGER, *(feed.staged for feed in FEEDS), *MERGED_TABLES]
-    return row_counts(ChainMap({LEDGER: issue_ledger(warehouse)}, warehouse), names)
+    return row_counts(warehouse, CORE_TABLES)
 
 
 def changes_since(warehouse: Warehouse, start: datetime) -> DataFrame:
@@ -184,27 +180,3 @@ def changes_since(warehouse: Warehouse, start: datetime) -> DataFrame:
         )
         for name, stamps in MERGED_TABLES.items()
     )
-
-
-def backfill(
-    warehouse: Warehouse, raw_tables: Mapping[str, DataFrame], days_per_load: int = 1, through: date | None = None
-) -> None:
-    """Replay the landed rows in the order of their landing days, as if a load had run after every day.
-
-    `days_per_load` trades that fidelity for speed, and days on which nothing landed cost nothing. After a
-    stop, the same call goes on after the last day that was finished. `through` ends the replay early.
-    """
-    landing_days = union_all(raw_tables[feed.raw].selectExpr(f"{utc_day('ingested_at')} AS day") for feed in FEEDS)
-    # One row per calendar day, however large the feeds are.
-    days = sorted(row.day for row in landing_days.distinct().collect())
-    if not days:
-        load_warehouse(warehouse, raw_tables)
-    finished = date.fromisoformat(warehouse.marks.get(BACKFILLED_THROUGH, date.min.isoformat()))
-    for day in days:
-        if day <= finished or (through and day > through):
-            continue
-        finished = min(day + timedelta(days_per_load - 1), through or days[-1])
-        midnight = datetime.combine(finished + timedelta(1), time(), UTC)
-        load_warehouse(warehouse, landed_before(raw_tables, midnight))
-        with warehouse.publishing() as draft:
-            draft.marks[BACKFILLED_THROUGH] = finished.isoformat()

@@ -12,18 +12,21 @@ from martwright.operators.versions import assign_ids, earliest_version
 from martwright.retail.feeds import FEEDS, Feed
 from martwright.session import concurrently
 from martwright.sources.files import Folder
-from martwright.sources.landing import land, read_csv
+from martwright.sources.landing import land, read_csv, unread_files
+from martwright.sources.scratch import scratch_scope
 from martwright.sources.warehouse import Draft, Warehouse
 
 
 def land_feeds(warehouse: Warehouse, inbox: str, read: Callable[..., DataFrame] = read_csv) -> None:
-    """Land the new files in `<inbox>/<feed>/` for every feed that has such a folder."""
+    """Land the new files in `<inbox>/<feed>/` for every feed that has such a folder. Others are not opened."""
     spark = warehouse.spark
     folder = Folder(spark, inbox)
 
     def land_feed(feed: Feed) -> None:
-        with warehouse.publishing() as draft:
-            land(draft, feed.raw, read(spark.read, folder / feed.name, list(feed.fields)), utc_now())
+        files = unread_files(warehouse, feed.raw, folder / feed.name)
+        if files or feed.raw not in warehouse:
+            with scratch_scope(spark), warehouse.publishing() as draft:
+                land(draft, feed.raw, read(spark.read, files or folder / feed.name, list(feed.fields)), utc_now())
 
     concurrently(spark, (partial(land_feed, feed) for feed in FEEDS if folder.exists(feed.name)))
 

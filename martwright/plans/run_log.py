@@ -1,17 +1,19 @@
 """The run log: a RUNNING row that survives a crash, and an outcome that is published with the run's output."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from martwright.functions.times import instant, utc_now
 from martwright.operators.versions import evolve_schema
-from martwright.retail.control import CONTROL_SCHEMAS, RUN_LOG, RUN_LOG_COLUMNS
+from martwright.retail.control import CONTROL_SCHEMAS, RUN_LOG
 from martwright.sources.warehouse import Draft
 
 LAST_RUN = "last_run_id"
@@ -36,9 +38,18 @@ class Run:
     error_message: str | None = None
 
 
+def as_rows(spark: SparkSession, runs: Iterable[Run]) -> DataFrame:
+    """Runs as rows of the log."""
+    schema = to_arrow_schema(StructType.fromDDL(CONTROL_SCHEMAS[RUN_LOG]))
+    return spark.createDataFrame(pa.Table.from_pylist([asdict(run) for run in runs], schema)).coalesce(1)
+
+
 def _record(draft: Draft, run: Run) -> None:
-    columns = ", ".join(f"CAST(:{name} AS {kind}) AS {name}" for name, kind in RUN_LOG_COLUMNS.items())
-    draft.upsert(RUN_LOG, draft.spark.sql(f"SELECT {columns}", args=asdict(run)), "run_id")
+    """The log has a row per run, so it is simply written anew."""
+    rows = as_rows(draft.spark, [run])
+    if RUN_LOG in draft:
+        rows = draft[RUN_LOG].where(f"run_id <> {run.run_id}").unionByName(rows).coalesce(1)
+    draft.replace(RUN_LOG, rows)
 
 
 @contextmanager

@@ -16,7 +16,7 @@ from martwright.operators.quality import RAW_ID
 from martwright.operators.repair import REQUEST_ID, preview_splits, triage_requests
 from martwright.operators.versions import snapshot_diff
 from martwright.plans import customers, purge
-from martwright.plans.intake import check_rows
+from martwright.plans.intake import check_and_stage
 from martwright.plans.run_log import LAST_RUN, logged_run
 from martwright.queries import CUTOFF
 from martwright.retail.control import LATE_QUEUE, REPAIR_REQUESTS, RUN_LOG
@@ -39,7 +39,7 @@ def built_warehouse(spark: SparkSession, input_folder: str, cutoff: datetime) ->
     """A warehouse with all customer versions staged, and the dimension built up to the last one before the cutoff."""
     versions, warehouse = _versions(spark, input_folder), Warehouse.temporary(spark)
     with warehouse.publishing() as draft:
-        stage = partial(draft.append, CUSTOMERS.staged, versions)
+        stage = partial(draft.append, CUSTOMERS.staged, versions, CUSTOMERS.key)
         staged, mark = concurrently(spark, [stage, partial(customers.greatest_version, versions, cutoff)])
         customers.build_dimension(draft, staged, utc_now(), mark=mark)
     return warehouse
@@ -61,7 +61,7 @@ def _repaired_warehouse(spark: SparkSession, input_folder: str, cutoff: datetime
 
 def _base_and_batch(spark: SparkSession, input_folder: str, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
     warehouse = built_warehouse(spark, input_folder, cutoff)
-    return warehouse[DIM_CUSTOMER], customers.above_mark(warehouse, warehouse[CUSTOMERS.staged])
+    return warehouse[DIM_CUSTOMER], customers.untaken_versions(warehouse, warehouse[CUSTOMERS.staged])
 
 
 def build_dim_customer(spark: SparkSession, input_folder: str) -> DataFrame:
@@ -187,7 +187,7 @@ def route_customer_versions(spark: SparkSession, input_folder: str, cutoff: date
     """The versions above the mark, each routed to the normal load or put in the late-arrival queue."""
     warehouse = built_warehouse(spark, input_folder, cutoff)
     with warehouse.publishing() as draft, logged_run(draft, "route_customer_versions") as run:
-        routed = customers.route_batch(draft, run, customers.above_mark(draft, draft[CUSTOMERS.staged]))
+        routed = customers.route_batch(draft, run, customers.untaken_versions(draft, draft[CUSTOMERS.staged]))
         customers.queue_versions(draft, routed.where(history.IS_LATE), run)
     marks = f"{run.watermark_before}L AS watermark_before", f"{run.watermark_after}L AS watermark_after"
     return routed.selectExpr(*_VERSION, "current_valid_from", "route", *marks)
@@ -221,10 +221,10 @@ def _loaded_warehouse(spark: SparkSession, input_folder: str, copied: Sequence[s
     with warehouse.publishing() as draft:
 
         def stage_and_build() -> None:
-            customers.build_dimension(draft, draft.append(CUSTOMERS.staged, _versions(spark, input_folder)), now)
+            check_and_stage(draft, CUSTOMERS, inputs[CUSTOMERS.raw], now)
+            customers.build_dimension(draft, draft[CUSTOMERS.staged], now)
 
-        check = partial(check_rows, draft, CUSTOMERS, inputs[CUSTOMERS.raw], inputs, now)
-        concurrently(spark, [stage_and_build, check, *(partial(draft.append, name, inputs[name]) for name in copied)])
+        concurrently(spark, [stage_and_build, *(partial(draft.append, name, inputs[name]) for name in copied)])
     return warehouse
 
 

@@ -1,6 +1,5 @@
 """The overwritten dimensions and the facts: first loads, and second loads that bring corrections."""
 
-from collections import ChainMap
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
@@ -13,11 +12,11 @@ from martwright.operators.versions import snapshot_diff
 from martwright.plans.customers import drain_queue
 from martwright.plans.dimensions import merge_dimension
 from martwright.plans.facts import merge_fact, rekey_facts
+from martwright.plans.load import Load
 from martwright.queries import CUTOFF
 from martwright.queries.customers import incremented_warehouse
-from martwright.queries.intake import reject_and_stage
 from martwright.retail.derived import DerivedTables
-from martwright.retail.dimensions import DIM_CUSTOMER, DIM_PRODUCT, DIM_SELLER, ORDERS_CURRENT, OverwrittenDimension
+from martwright.retail.dimensions import DIM_CUSTOMER, DIM_PRODUCT, DIM_SELLER, OverwrittenDimension
 from martwright.retail.facts import (
     FACTS,
     ITEM_FACT,
@@ -28,9 +27,9 @@ from martwright.retail.facts import (
     Fact,
     in_business_terms,
 )
-from martwright.retail.feeds import CUSTOMERS, ORDER_CHILDREN, RETURNS, SALES_FEEDS
+from martwright.retail.feeds import CUSTOMERS, Feed, landed_before
 from martwright.session import concurrently
-from martwright.sources.warehouse import Warehouse
+from martwright.sources.warehouse import Draft, Warehouse
 
 
 def _dimension_after_two_loads(
@@ -55,38 +54,32 @@ def load_dim_seller(spark: SparkSession, input_folder: str, cutoff: datetime = C
     return _dimension_after_two_loads(spark, input_folder, DIM_SELLER, cutoff)
 
 
-def _merge_facts(warehouse: Warehouse, tables: DerivedTables, facts: Sequence[Fact]) -> datetime:
-    """Merge in some facts, each built on the stored ones before it, and return the load's time."""
-    now, visible = utc_now(), ChainMap(warehouse, tables)
+def load_facts_twice(
+    tables: DerivedTables, facts: Sequence[Fact], cutoff: datetime, other_feeds: Sequence[Feed] = ()
+) -> tuple[Warehouse, datetime]:
+    """A warehouse after loading the sales that landed before the cutoff and then the rest, and the second load's time.
 
-    def merge(fact: Fact, candidates: DataFrame) -> None:
-        with warehouse.publishing() as draft:
-            merge_fact(draft, fact, candidates, now)
-
-    def merge_on_stored(fact: Fact) -> None:
-        merge(fact, fact.candidates(visible[fact.versions], visible, tables.customers()))
-
-    def merge_branch(fact: Fact) -> None:
-        merge(fact, tables.candidates(fact))
-        if fact is ITEM_FACT and RETURN_FACT in facts:
-            reject_and_stage(warehouse, RETURNS, visible)
-            merge_on_stored(RETURN_FACT)
+    The dimensions are complete in both loads. Besides the feeds of the facts, `other_feeds` are checked and staged.
+    """
+    warehouse = Warehouse.temporary(tables.spark)
 
-    concurrently(warehouse.spark, (partial(merge_branch, fact) for fact in facts if fact.feed in ORDER_CHILDREN))
-    if ORDER_FACT in facts:
-        merge_on_stored(ORDER_FACT)
-    return now
+    def store_dimensions() -> None:
+        keys = {DIM_CUSTOMER: "customer_id"}
+        if ITEM_FACT in facts:
+            keys |= {DIM_PRODUCT.table: "product_id", DIM_SELLER.table: "seller_id"}
+        with warehouse.publishing() as draft:
+            missing = (name for name in keys if name not in draft)
+            concurrently(draft.spark, (partial(_store, draft, tables, name, keys[name]) for name in missing))
 
+    for raw_tables in (landed_before(tables, cutoff), tables):
+        load = Load(warehouse, raw_tables, utc_now())
+        others = (partial(load.take_in, feed) for feed in other_feeds)
+        concurrently(tables.spark, [partial(load.sales, facts, store_dimensions), *others])
+    return warehouse, load.now
 
-def load_facts_twice(tables: DerivedTables, facts: Sequence[Fact], cutoff: datetime) -> tuple[Warehouse, datetime]:
-    """A warehouse after loading the sales that landed before the cutoff and then all, and the second load's time.
 
-    Customers, products and sellers are complete in both loads.
-    """
-    warehouse = Warehouse.temporary(tables.spark)
-    first_load = partial(_merge_facts, warehouse, tables.before(cutoff, SALES_FEEDS), facts)
-    concurrently(tables.spark, [first_load, lambda: tables[ORDERS_CURRENT]])
-    return warehouse, _merge_facts(warehouse, tables, facts)
+def _store(draft: Draft, tables: DerivedTables, name: str, key: str) -> None:
+    draft.replace(name, tables[name], key)
 
 
 def _after_one_load(spark: SparkSession, input_folder: str, fact: Fact) -> DataFrame:
@@ -161,7 +154,11 @@ def rekey_facts_after_repair(spark: SparkSession, input_folder: str, cutoff: dat
     tables = DerivedTables.of(spark, input_folder).given({DIM_CUSTOMER: unrepaired})
     with warehouse.publishing() as draft:
         repair = partial(drain_queue, draft, draft[CUSTOMERS.staged], utc_now())
-        concurrently(spark, [repair, partial(_merge_facts, warehouse, tables, FACTS)])
+
+        def store(fact: Fact) -> None:
+            merge_fact(draft, fact, tables.candidates(fact), utc_now())
+
+        concurrently(spark, [repair, *(partial(store, fact) for fact in FACTS)])
         moves = rekey_facts(draft, utc_now())
     old = unrepaired.selectExpr("customer_sk AS previous_customer_sk", "valid_from AS old_valid_from")
     new = warehouse[DIM_CUSTOMER].selectExpr("customer_sk", "valid_from AS new_valid_from")

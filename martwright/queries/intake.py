@@ -1,6 +1,5 @@
 """Quality checks and staging, feed by feed, and appends to raw tables."""
 
-from collections.abc import Mapping
 from datetime import UTC, datetime
 from functools import partial
 
@@ -8,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.functions.times import instant, utc_now
 from martwright.operators.joins import flag_keys, lookup, union_all
-from martwright.operators.quality import ISSUE_COLUMNS, RAW_ID, detect_issues
+from martwright.operators.quality import ISSUE_COLUMNS, RAW_ID, sent
 from martwright.operators.rollup import aggregate
-from martwright.plans.intake import check_rows, record_issues, release_held, resolve_order_warnings, stage_rows
+from martwright.plans.intake import LANDED_ORDERS, check_and_stage, check_and_stage_returns, release_held, untaken_rows
+from martwright.plans.ledger import record_issues, resolve_order_warnings
 from martwright.plans.raw_tables import append_numbered, append_once_per_batch
 from martwright.queries import CUTOFF
 from martwright.retail.derived import DerivedTables
@@ -129,20 +129,21 @@ def detect_cumulative_return_issues(spark: SparkSession, input_folder: str) -> D
     return _recorded(RETURNS, cumulative_return_issues(returns))
 
 
-def reject_and_stage(warehouse: Warehouse, feed: Feed, tables: Mapping[str, DataFrame]) -> None:
-    """Stage a whole feed, after recording the issues that staging depends on: those that can reject a row."""
-    raw = tables[feed.raw]
+def stage_feed(warehouse: Warehouse, feed: Feed, tables: DerivedTables) -> None:
+    """Check and stage those rows of a feed that the warehouse has not staged, held or rejected in its ledger."""
+    raw, parents = tables[feed.raw], tables.get(feed.parent)
     with warehouse.publishing() as draft:
+        new = untaken_rows(draft, feed, raw)
         if feed is RETURNS:
-            check_rows(draft, feed, raw, tables, utc_now())
+            check_and_stage_returns(draft, new, raw, parents, utc_now())
         else:
-            record_issues(draft, feed, detect_issues(raw, feed.fields, feed.rejecting_rules), utc_now())
-        stage_rows(draft, feed, raw, tables)
+            landed_orders = tables[ORDERS.raw].selectExpr(f"order_id AS {sent('order_id')}") if feed.parent else None
+            check_and_stage(draft, feed, new, utc_now(), parents, draft.get(LANDED_ORDERS, landed_orders))
 
 
 def _staged(spark: SparkSession, input_folder: str, feed: Feed) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
-    reject_and_stage(warehouse, feed, DerivedTables.of(spark, input_folder))
+    stage_feed(warehouse, feed, DerivedTables.of(spark, input_folder))
     return warehouse[feed.staged]
 
 
@@ -153,7 +154,7 @@ def _lineage_last(versions: DataFrame) -> DataFrame:
 
 def stage_customers(spark: SparkSession, input_folder: str) -> DataFrame:
     """Typed, normalised customer versions, each with the business time from which it holds."""
-    return _lineage_last(_staged(spark, input_folder, CUSTOMERS))
+    return _lineage_last(_staged(spark, input_folder, CUSTOMERS).drop("staged_at"))
 
 
 def stage_orders(spark: SparkSession, input_folder: str) -> DataFrame:
@@ -226,10 +227,10 @@ def release_held_rows(spark: SparkSession, input_folder: str, cutoff: datetime =
     first_load = tables.before(cutoff).given({ORDERS.staged: orders.where(f"parent_ingested_at < {instant(cutoff)}")})
 
     def hold_and_release(feed: Feed) -> DataFrame:
-        reject_and_stage(warehouse, feed, first_load)
+        stage_feed(warehouse, feed, first_load)
         held = warehouse[feed.held]
         with warehouse.publishing() as draft:
-            release_held(draft, feed, {ORDERS.staged: orders})
+            release_held(draft, feed, orders)
         return flag_keys(held, warehouse[feed.held], RAW_ID, "waiting").selectExpr(
             f"'{feed.name}' AS source_table",
             RAW_ID,

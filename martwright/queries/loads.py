@@ -1,58 +1,97 @@
 """Loads of the whole warehouse, and the upkeep and audits that go with them."""
 
 from collections import ChainMap
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.functions.times import utc_day, utc_now
+from martwright.functions.times import instant, utc_now
 from martwright.operators.constraints import constraint_violations
 from martwright.operators.joins import flag_keys, union_all
 from martwright.operators.quality import RAW_ID
+from martwright.plans.backfill import DAILY_COUNTS, backfill_folder
 from martwright.plans.customers import greatest_version
-from martwright.plans.load import backfill, changes_since, load_folder, load_warehouse, table_sizes
-from martwright.plans.run_log import close_stale_runs
+from martwright.plans.load import changes_since, load_folder, load_warehouse, table_sizes
+from martwright.plans.rollback import roll_back
+from martwright.plans.run_log import Run, close_stale_runs
+from martwright.plans.sign_off import AUDIT_RESULTS, record_audit, verdicts
 from martwright.queries import CUTOFF
+from martwright.queries.customers import WITHDRAWN_BATCHES
 from martwright.queries.facts import load_facts_twice
-from martwright.retail.audits import reported, warehouse_suite
 from martwright.retail.control import REPAIR_REQUESTS, RUN_LOG
 from martwright.retail.derived import DerivedTables
-from martwright.retail.facts import CHILD_FACTS
-from martwright.retail.feeds import CUSTOMERS, landed_before, open_input
+from martwright.retail.facts import CHILD_FACTS, Fact
+from martwright.retail.feeds import CUSTOMERS, FEEDS, PRODUCTS, SELLERS, landed_before, open_input
 from martwright.retail.integrity import constraint_summary, violating_rows
-from martwright.retail.monitoring import row_accounting
+from martwright.retail.monitoring import rows_with_issues
 from martwright.sources.scratch import scratch_location
 from martwright.sources.warehouse import Warehouse
 
 YEAR_END = datetime(2026, 1, 1, tzinfo=UTC)
 
-# Every load costs some two hundred Spark stages however few rows it takes, so the one-call backfill covers a
-# year in three loads. Pass 1, as the command line does by default, to load after every single day.
-BACKFILL_DAYS_PER_LOAD = 122
-
 
 def run_warehouse_load(spark: SparkSession, input_folder: str) -> DataFrame:
     """Load all eight feeds into an empty warehouse, audit it, and give the row count of each table."""
     return table_sizes(load_folder(spark, input_folder, scratch_location(spark, "warehouse")))
 
 
-def run_warehouse_increment(spark: SparkSession, input_folder: str, cutoff: datetime = CUTOFF) -> DataFrame:
-    """Load a warehouse as of the cutoff, reopen it, bring it up to date, and count what that changed per table."""
+def _load_and_increment(
+    spark: SparkSession, input_folder: str, cutoff: datetime, audit: bool
+) -> tuple[Warehouse, Run, datetime]:
+    """A warehouse that was loaded as of the cutoff, reopened and brought up to date; its first run; the time between."""
     raw_tables, warehouse = open_input(spark, input_folder), Warehouse.temporary(spark)
     mark = greatest_version(CUSTOMERS.typed_rows(raw_tables[CUSTOMERS.raw], valid_only=True), cutoff)
     early_customers = {CUSTOMERS.raw: raw_tables[CUSTOMERS.raw].where(f"{RAW_ID} <= {mark}")}
-    load_warehouse(warehouse, landed_before(raw_tables, cutoff) | early_customers)
-    second_load = utc_now()
-    return changes_since(load_folder(spark, input_folder, warehouse.folder.location, audit=False), second_load)
+    first = load_warehouse(warehouse, landed_before(raw_tables, cutoff) | early_customers, audit=audit)
+    between = utc_now()
+    return load_folder(spark, input_folder, warehouse.folder.location, audit=audit), first, between
 
 
-def backfill_warehouse_daily(
-    spark: SparkSession, input_folder: str, days_per_load: int = BACKFILL_DAYS_PER_LOAD
-) -> DataFrame:
-    """Replay all landing days in order, `days_per_load` at a time, and account for each feed's rows per day."""
-    raw_tables, warehouse = open_input(spark, input_folder), Warehouse.temporary(spark)
-    backfill(warehouse, raw_tables, days_per_load)
-    return row_accounting(ChainMap(warehouse, raw_tables), by=f"{utc_day('ingested_at')} AS landing_day")
+def run_warehouse_increment(spark: SparkSession, input_folder: str, cutoff: datetime = CUTOFF) -> DataFrame:
+    """Load a warehouse as of the cutoff, reopen it, bring it up to date, and count what that changed per table."""
+    warehouse, _, between = _load_and_increment(spark, input_folder, cutoff, audit=False)
+    return changes_since(warehouse, between)
+
+
+def sign_off_warehouse_loads(spark: SparkSession, input_folder: str, cutoff: datetime = CUTOFF) -> DataFrame:
+    """The stored verdict of both audit suites after each of two loads, with the number of checks that ran."""
+    warehouse, first, _ = _load_and_increment(spark, input_folder, cutoff, audit=True)
+    return verdicts(warehouse).selectExpr(f"if(run_id = {first.run_id}, 1, 2) AS load_no", "* EXCEPT (run_id)")
+
+
+def backfill_warehouse_daily(spark: SparkSession, input_folder: str) -> DataFrame:
+    """Replay every landing day as a load of its own, and count the rows that each inserts, updates and leaves."""
+    return backfill_folder(spark, input_folder, scratch_location(spark, "warehouse"))[DAILY_COUNTS]
+
+
+def roll_back_deliveries(spark: SparkSession, input_folder: str, prefix: str = WITHDRAWN_BATCHES) -> DataFrame:
+    """Load a warehouse, take the batches with a prefix back out of all feeds, and list the fact rows that change."""
+    warehouse = load_folder(spark, input_folder, scratch_location(spark, "warehouse"), audit=False)
+    return roll_back(warehouse, open_input(spark, input_folder), prefix)
+
+
+def after_two_loads(spark: SparkSession, input_folder: str, cutoff: datetime) -> tuple[ChainMap, datetime]:
+    """The raw feeds with the ledger, staging and child facts that two loads store, and the second load's time."""
+    tables = DerivedTables.of(spark, input_folder)
+    warehouse, second = load_facts_twice(tables, CHILD_FACTS, cutoff, other_feeds=(CUSTOMERS, PRODUCTS, SELLERS))
+    raw_tables = open_input(spark, input_folder)
+    return ChainMap(warehouse, {feed.raw: raw_tables[feed.raw] for feed in FEEDS}), second
+
+
+def build_issue_ledger(spark: SparkSession, input_folder: str, cutoff: datetime = CUTOFF) -> DataFrame:
+    """Every issue of two loads by its id, with its batch and business id and the loads that found and resolved it."""
+    tables, second = after_two_loads(spark, input_folder, cutoff)
+    return union_all(
+        rows_with_issues(tables, feed, include_clean=False).selectExpr(
+            *("issue_id", "source_table", RAW_ID, "issue_code", "batch_id", f"{feed.key} AS business_id"),
+            *("field_name", "severity", "action", "original_value"),
+            f"1 + int(detected_at = {instant(second)}) AS detected_load",
+            f"1 + int(resolved_at = {instant(second)}) AS resolved_load",
+            "resolution_note",
+        )
+        for feed in FEEDS
+    )
 
 
 def reconcile_stale_runs(spark: SparkSession, input_folder: str, now: datetime = YEAR_END) -> DataFrame:
@@ -65,11 +104,22 @@ def reconcile_stale_runs(spark: SparkSession, input_folder: str, now: datetime =
     return flag_keys(warehouse[RUN_LOG].select(*shown, "error_message"), closed, "run_id", "reconciled")
 
 
-def audit_warehouse(spark: SparkSession, input_folder: str, cutoff: datetime = CUTOFF) -> DataFrame:
-    """The 14 cross-table checks, with a verdict, on the facts that two loads leave. Their sizes are logged."""
-    tables = DerivedTables.of(spark, input_folder)
-    warehouse, _ = load_facts_twice(tables, CHILD_FACTS, cutoff)
-    return reported(warehouse_suite(ChainMap(warehouse, tables)), warehouse, CHILD_FACTS)
+def audited(
+    spark: SparkSession, tables: Mapping[str, DataFrame], suite: str, facts: Sequence[Fact], report_folder: str | None
+) -> DataFrame:
+    """Run a suite, keep its results, verdict and the facts' sizes in a folder apart, and return the stored results."""
+    report = Warehouse(spark, report_folder or scratch_location(spark, "audit"))
+    with report.publishing() as draft:
+        record_audit(draft, tables, draft.load_id, [suite], facts)
+    return report[AUDIT_RESULTS].where(f"run_id = {draft.load_id}").drop("run_id", "suite")
+
+
+def audit_warehouse(
+    spark: SparkSession, input_folder: str, cutoff: datetime = CUTOFF, report_folder: str | None = None
+) -> DataFrame:
+    """The 14 cross-table checks, with a verdict, on the tables that two loads have stored."""
+    tables, _ = after_two_loads(spark, input_folder, cutoff)
+    return audited(spark, tables, "warehouse", CHILD_FACTS, report_folder).drop("checks_executed")
 
 
 def fact_constraint_violations(spark: SparkSession, input_folder: str) -> DataFrame:

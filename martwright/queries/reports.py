@@ -7,6 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.operators.quality import ISSUE_COLUMNS, RAW_ID
 from martwright.queries import CUTOFF
 from martwright.retail import monitoring, predictions, reports
 from martwright.retail.derived import DerivedTables
@@ -20,7 +21,8 @@ def profile_field_conformance(spark: SparkSession, input_folder: str) -> DataFra
 
 def batch_issue_report(spark: SparkSession, input_folder: str) -> DataFrame:
     """Every landed payment row beside its issues, batch by batch, clean rows included."""
-    return monitoring.rows_with_issues(DerivedTables.of(spark, input_folder), PAYMENTS)
+    report = monitoring.rows_with_issues(DerivedTables.of(spark, input_folder), PAYMENTS)
+    return report.select("batch_id", RAW_ID, "payment_id", "order_id", *ISSUE_COLUMNS[1:])
 
 
 def open_issue_summary(spark: SparkSession, input_folder: str) -> DataFrame:

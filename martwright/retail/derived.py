@@ -9,12 +9,11 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from datetime import datetime
 from functools import partial
 from operator import getitem
-from threading import Lock
-from typing import Any, Self
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.functions.times import utc_now
+from martwright.functions.times import instant, utc_now
 from martwright.operators.constraints import breaks_any
 from martwright.operators.history import EMPTY_PERIOD, build_periods
 from martwright.operators.joins import with_keys
@@ -34,7 +33,7 @@ from martwright.retail.dimensions import (
 from martwright.retail.facts import CHILD_FACTS, FACTS, ITEM_FACT, ORDER_FACT, Fact
 from martwright.retail.feeds import CUSTOMERS, FEEDS, ORDER_ITEMS, ORDERS, RETURNS, Feed, landed_before, open_input
 from martwright.retail.issues import feed_issues, resolve_missing_orders
-from martwright.session import concurrently
+from martwright.session import concurrently, once
 from martwright.sources.scratch import materialize
 
 # Several consumers read each of these tables, so they are computed once instead of being planned into every
@@ -46,19 +45,6 @@ SHARED_TABLES = {
 }
 
 
-def _once(compute: Callable[[], Any]) -> Callable[[], Any]:
-    """Compute on the first call only, even if several threads call at the same time."""
-    lock, computed = Lock(), []
-
-    def get() -> Any:
-        with lock:
-            if not computed:
-                computed.append(compute())
-        return computed[0]
-
-    return get
-
-
 class DerivedTables(Mapping[str, DataFrame]):
     """The warehouse's tables by name, each derived when first used. Tables in `given` are taken as they are."""
 
@@ -74,8 +60,8 @@ class DerivedTables(Mapping[str, DataFrame]):
             **{dimension.table: partial(self._dimension, dimension) for dimension in (DIM_PRODUCT, DIM_SELLER)},
             **{fact.table: partial(self._fact, fact) for fact in FACTS},
         }
-        self._derived = {name: _once(partial(self._derive, name, recipe)) for name, recipe in recipes.items()}
-        self.customers = _once(lambda: Timeline(self[DIM_CUSTOMER], CUSTOMER_HISTORY.key))
+        self._derived = {name: once(partial(self._derive, name, recipe)) for name, recipe in recipes.items()}
+        self.customers = once(lambda: Timeline(self[DIM_CUSTOMER], CUSTOMER_HISTORY.key))
 
     @classmethod
     def of(cls, spark: SparkSession, input_folder: str) -> Self:
@@ -117,7 +103,7 @@ class DerivedTables(Mapping[str, DataFrame]):
         return materialize(recipe().drop(*SHARED_TABLES[name]), name) if name in SHARED_TABLES else recipe()
 
     def _ledger(self, feed: Feed) -> DataFrame:
-        ledger = ledger_entries(feed_issues(feed, self[feed.raw], self), feed.name, self._now)
+        ledger = ledger_entries(feed_issues(feed, self[feed.raw], self), feed.name, instant(self._now))
         return resolve_missing_orders(ledger, self[feed.parent], self._now) if feed is ORDER_ITEMS else ledger
 
     def _unrejected(self, feed: Feed) -> DataFrame:

@@ -21,6 +21,7 @@ CUSTOMER_HISTORY = HistorySpec(
     overwritten=("first_name", "last_name", "email", "phone", "date_of_birth", "signup_date"),
 )
 PERIOD_STAMPS = Stamps("warehouse_created_at", "warehouse_updated_at")
+PERIOD_KEY = (CUSTOMER_HISTORY.key, CUSTOMER_HISTORY.surrogate)
 NEW_CUSTOMER = "NEW_CUSTOMER"
 
 ORDERS_CURRENT = "orders_current"
@@ -50,6 +51,7 @@ class OverwrittenDimension:
 
 DIM_PRODUCT = OverwrittenDimension("dim_product", PRODUCTS, "product_sk")
 DIM_SELLER = OverwrittenDimension("dim_seller", SELLERS, "seller_sk")
+OVERWRITTEN_DIMENSIONS = (DIM_PRODUCT, DIM_SELLER)
 
 
 def current_customers(versions: DataFrame) -> DataFrame:

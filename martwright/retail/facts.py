@@ -49,7 +49,7 @@ class Fact:
     keys: tuple[str, ...]
     values: tuple[str, ...]
     event_time: str | None
-    enrich: Callable[[DataFrame, Mapping[str, DataFrame], Timeline], DataFrame]
+    enrich: Callable[[DataFrame, Mapping[str, DataFrame], Timeline | None], DataFrame]
     checks: tuple[Check, ...] = ()
 
     @property
@@ -90,11 +90,12 @@ class Fact:
         """Rows identified by `source_table` and `record_id`, so that those of several facts can be stacked."""
         return rows.selectExpr(f"'{self.feed.name}' AS source_table", f"{self.feed.key} AS record_id", *columns)
 
-    def shaped(self, rows: DataFrame) -> DataFrame:
-        """Enriched versions, cut down to the fact's columns."""
-        return rows.selectExpr(self.feed.key, *self.keys, *self.values, f"{RAW_ID} AS {self.source}", *self.lineage[1:])
+    def shaped(self, rows: DataFrame, *extra: str) -> DataFrame:
+        """Enriched versions, cut down to the fact's columns and some extra ones."""
+        lineage = f"{RAW_ID} AS {self.source}", *self.lineage[1:]
+        return rows.selectExpr(self.feed.key, *self.keys, *self.values, *lineage, *extra)
 
-    def candidates(self, versions: DataFrame, tables: Mapping[str, DataFrame], customers: Timeline) -> DataFrame:
+    def candidates(self, versions: DataFrame, tables: Mapping[str, DataFrame], customers: Timeline | None) -> DataFrame:
         """The fact rows that the versions give, before any is quarantined."""
         return self.shaped(self.enrich(versions, tables, customers))
 
@@ -118,7 +119,12 @@ def _enrich_items(versions: DataFrame, tables: Mapping[str, DataFrame], customer
     lines = latest_version(lookup(versions, orders, "order_id"), "order_item_id", [RAW_ID])
     lines = lines.where("customer_sk IS NOT NULL")
     lines = lookup(lines, tables[DIM_PRODUCT.table].select("product_id", "product_sk"), "product_id")
-    lines = lookup(lines, tables[DIM_SELLER.table].select("seller_id", "seller_sk"), "seller_id", "left")
+    sellers = tables[DIM_SELLER.table].select("seller_id", "seller_sk")
+    return with_line_amounts(lookup(lines, sellers, "seller_id", "left"))
+
+
+def with_line_amounts(lines: DataFrame) -> DataFrame:
+    """Keyed lines with their gross and net amounts. A missing discount or tax is 0, and an unknown seller is none."""
     return _zero_if_null(lines, "discount_amount", "tax_amount").selectExpr(
         "* EXCEPT (seller_id)",
         "if(seller_sk IS NULL, NULL, seller_id) AS seller_id",
@@ -136,15 +142,20 @@ def _enrich_shipments(versions: DataFrame, tables: Mapping[str, DataFrame], cust
     return customers.attach(shipments, "shipped_at", ["customer_sk"])
 
 
-def _enrich_returns(versions: DataFrame, tables: Mapping[str, DataFrame], _: Timeline) -> DataFrame:
+def _enrich_returns(versions: DataFrame, tables: Mapping[str, DataFrame], _: Timeline | None) -> DataFrame:
     sold = tables[ITEM_FACT.table].selectExpr("order_item_id", *SALE_KEYS)
     return latest_version(lookup(versions, sold, "order_item_id"), "return_id", [RAW_ID])
 
 
+def with_reconciliation(orders: DataFrame) -> DataFrame:
+    """Orders that have their children's measures, with what was owed, paid and kept. Missing amounts count as 0."""
+    formulas = (f"{formula} AS {name}" for name, formula in RECONCILIATION.items())
+    return _zero_if_null(orders, "shipping_amount", "order_discount_amount").selectExpr("*", *formulas)
+
+
 def reconcile_orders(orders: DataFrame, children: Sequence[tuple[DataFrame, Measures]]) -> DataFrame:
-    """Orders with their children's measures and what was owed, paid and kept. Missing amounts count as 0."""
-    rolled_up = rollup_to_grain(_zero_if_null(orders, "shipping_amount", "order_discount_amount"), "order_id", children)
-    return rolled_up.selectExpr("*", *(f"{formula} AS {name}" for name, formula in RECONCILIATION.items()))
+    """Orders with their children's measures and their reconciliation."""
+    return with_reconciliation(rollup_to_grain(orders, "order_id", children))
 
 
 def _enrich_orders(orders: DataFrame, tables: Mapping[str, DataFrame], customers: Timeline) -> DataFrame:

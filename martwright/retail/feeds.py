@@ -28,7 +28,7 @@ from martwright.operators.quality import (
     typed,
     unreadable,
 )
-from martwright.operators.staging import conform, with_effective_time
+from martwright.operators.staging import conform, conform_and_check, with_effective_time
 from martwright.retail.control import CONTROL_SCHEMAS
 from martwright.sources.raw import InputTables
 
@@ -39,7 +39,9 @@ LEDGER = "data_quality_issues"
 class Feed:
     """An append-only, all-text feed in which a row is one reported version of a business record.
 
-    A child feed's rows are held back until their `parent_key` occurs in the table `parent`.
+    A child feed's rows are held back until their `parent_key` occurs in the table `parent`. A feed with
+    `effective_times` is a history, whose versions also note when they were staged. `cross_checked` are the fields
+    that rules compare with other rows.
     """
 
     name: str
@@ -49,6 +51,7 @@ class Feed:
     parent: str | None = None
     parent_key: str | None = None
     effective_times: tuple[str, ...] = ()
+    cross_checked: tuple[str, ...] = ()
 
     @property
     def key(self) -> str:
@@ -62,12 +65,22 @@ class Feed:
     @property
     def ledger(self) -> str:
         """The feed's section of the issue ledger."""
-        return f"{LEDGER}_{self.name}"
+        return f"{LEDGER}.{self.name}"
 
     @property
     def held(self) -> str:
         return f"held_{self.name}"
 
+    @property
+    def withdrawn(self) -> str:
+        """The table of raw ids that were taken back out."""
+        return f"withdrawn_{self.name}"
+
+    @property
+    def staged_columns(self) -> tuple[str, ...]:
+        history = ("effective_at", "timestamp_source", "staged_at") if self.effective_times else ()
+        return RAW_ID, *self.fields, "source_system", "batch_id", "ingested_at", *history
+
     @property
     def rejecting_rules(self) -> tuple[Rule, ...]:
         return tuple(rule for rule in self.rules if rule.action == Action.REJECT)
@@ -82,6 +95,13 @@ class Feed:
         rows = conform(raw, self.fields, self.rejecting_rules if valid_only else ())
         return with_effective_time(rows, self.effective_times) if self.effective_times else rows
 
+    def checked_rows(self, raw: DataFrame, staged_at: str) -> DataFrame:
+        """All raw rows with their `staged_columns` and the outcome of their own rules, given SQL for the time."""
+        rows = conform_and_check(raw, self.fields, self.rules, self.cross_checked)
+        if not self.effective_times:
+            return rows
+        return with_effective_time(rows, self.effective_times).selectExpr("*", f"{staged_at} AS staged_at")
+
 
 def _required_id(field: str) -> tuple[Rule, Rule]:
     return (
@@ -169,6 +189,7 @@ ORDERS = Feed(
         Rule("shipping_amount", "INVALID_SHIPPING_AMOUNT", Action.NULLIFY, unreadable),
         Rule("order_discount_amount", "INVALID_ORDER_DISCOUNT_AMOUNT", Action.NULLIFY, unreadable),
     ),
+    cross_checked=("order_id",),
 )
 
 ORDER_ITEMS = Feed(
@@ -193,6 +214,7 @@ ORDER_ITEMS = Feed(
     ),
     parent=ORDERS.staged,
     parent_key="order_id",
+    cross_checked=("order_id",),
 )
 
 PAYMENTS = Feed(
@@ -217,6 +239,7 @@ PAYMENTS = Feed(
     ),
     parent=ORDERS.staged,
     parent_key="order_id",
+    cross_checked=("order_id",),
 )
 
 SHIPMENTS = Feed(
@@ -240,6 +263,7 @@ SHIPMENTS = Feed(
     ),
     parent=ORDERS.staged,
     parent_key="order_id",
+    cross_checked=("order_id",),
 )
 
 RETURNS = Feed(
@@ -265,6 +289,7 @@ RETURNS = Feed(
     ),
     parent="fact_order_item",
     parent_key="order_item_id",
+    cross_checked=("order_item_id", "return_quantity"),
 )
 
 ORDER_CHILDREN = (ORDER_ITEMS, PAYMENTS, SHIPMENTS)

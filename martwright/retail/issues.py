@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from martwright.functions.parsing import as_id, unrounded
 from martwright.functions.text import cleaned, upper_cased
-from martwright.operators.joins import flag_keys, lookup, union_all, with_keys
+from martwright.operators.joins import flag_keys, lookup, union_all, with_keys, without_keys
 from martwright.operators.quality import (
     RAW_ID,
     Action,
@@ -15,17 +15,18 @@ from martwright.operators.quality import (
     Rule,
     any_broken,
     detect_issues,
-    flag_cumulative_excess,
     flag_duplicates,
     flag_orphans,
     resolve_orphans,
+    sent,
     tested_fields,
     typed,
     with_typed,
 )
-from martwright.operators.sequences import Sequences
+from martwright.operators.rollup import aggregate
+from martwright.operators.running_limits import over_limit
 from martwright.operators.staging import without_rejected
-from martwright.operators.versions import earliest_version, latest_version
+from martwright.operators.versions import latest_version
 from martwright.retail.feeds import FEEDS, ORDER_ITEMS, ORDERS, RETURNS, Feed
 from martwright.sources.scratch import materialize
 
@@ -35,6 +36,7 @@ CUMULATIVE_EXCEEDS_SOLD = Issue("return_quantity", "CUMULATIVE_RETURN_EXCEEDS_SO
 
 # The note that a resolved missing-order warning carries in the ledger.
 ORDER_FOUND_NOTE = "Parent order is now available in staging.stg_orders."
+AWAITS_ORDER = f"issue_code = '{ORDER_NOT_FOUND.code}' AND resolved_at IS NULL"
 
 _ITEM = typed("order_item_id")
 _RETURN = typed("return_id")
@@ -49,10 +51,9 @@ def _more_than_sold(field: str) -> str:
 
 
 # With the quantity sold beside each return, these are rules on one row like any other.
-SALE_RULES = (
-    Rule("order_item_id", "ORDER_ITEM_NOT_FOUND_YET", Action.FLAG, _not_sold),
-    Rule("return_quantity", "RETURN_QUANTITY_EXCEEDS_SOLD", Action.REJECT, _more_than_sold),
-)
+ITEM_NOT_FOUND = Rule("order_item_id", "ORDER_ITEM_NOT_FOUND_YET", Action.FLAG, _not_sold)
+EXCEEDS_SOLD = Rule("return_quantity", "RETURN_QUANTITY_EXCEEDS_SOLD", Action.REJECT, _more_than_sold)
+SALE_RULES = (ITEM_NOT_FOUND, EXCEEDS_SOLD)
 
 
 def feed_issues(
@@ -102,20 +103,27 @@ def cumulative_return_issues(returns: DataFrame, ledger: DataFrame | None = None
     standing = latest_version(versions, _RETURN, [RAW_ID]).where("counts AND sold IS NOT NULL")
     if ledger is not None:
         standing = without_rejected(standing, ledger)
-    lines = returns.selectExpr(f"{as_id('order_item_id')} AS {_ITEM}")
-    requests = Sequences.of(standing, _ITEM, [typed("requested_at"), RAW_ID], sized_by=lines)
-    return flag_cumulative_excess(requests, CUMULATIVE_EXCEEDS_SOLD, "sold")
+    lines = returns.selectExpr(f"{as_id('order_item_id')} AS {_ITEM}", "return_quantity")
+    excess = over_limit(standing, _ITEM, [typed("requested_at"), RAW_ID], "return_quantity", "sold", sized_by=lines)
+    return CUMULATIVE_EXCEEDS_SOLD.on(excess)
 
 
-def orders_to_check(new: DataFrame, landed: DataFrame) -> DataFrame:
-    """New raw orders, and the earlier ones that they may turn into duplicates. `landed` holds both.
+def with_order_text(rows: DataFrame) -> DataFrame:
+    """The checked rows that name an order, with that name as trimmed `order_text`."""
+    return rows.selectExpr("*", f"{cleaned(sent('order_id'))} AS order_text").where("order_text IS NOT NULL")
 
-    One earlier row per id is enough: if there are more, they are all flagged already.
-    """
-    text = f"{cleaned('order_id')} AS _text"
-    sharing = with_keys(landed.selectExpr("*", text), new.selectExpr(text), "_text")
-    earlier = earliest_version(sharing.join(new, RAW_ID, "left_anti"), "_text", [RAW_ID]).drop("_text")
-    return materialize(earlier, "earlier_orders").unionByName(new)
+
+def new_duplicate_orders(new: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """The duplicate warnings that checked orders bring: on themselves, and on an earlier row that stood alone."""
+    orders = with_order_text(union_all([new.selectExpr("*", "true AS is_new"), *([] if earlier is None else [earlier])]))
+    counts = aggregate(orders, "order_text", {"n_rows": "count(*)", "n_new": "count(is_new)"})
+    repeated = lookup(orders, counts.where("n_rows > 1 AND n_new > 0"), "order_text")
+    return DUPLICATE_ORDER.on_checked(repeated.where("is_new OR n_rows - n_new = 1"))
+
+
+def lines_without_landed_order(lines: DataFrame, landed_orders: DataFrame) -> DataFrame:
+    """The checked lines for which no order, valid or not, was sent under the same trimmed text."""
+    return without_keys(with_order_text(lines), with_order_text(landed_orders), "order_text")
 
 
 def returns_to_check(new: DataFrame, landed: DataFrame, changed_items: DataFrame | None) -> DataFrame:
@@ -135,5 +143,5 @@ def resolve_missing_orders(ledger: DataFrame, staged_orders: DataFrame, now: dat
 
 
 def issue_ledger(tables: Mapping[str, DataFrame], feeds: Iterable[Feed] = FEEDS) -> DataFrame:
-    """The ledger as one table. It is kept in one section per feed, so that feeds load and read independently."""
+    """The ledger's sections for some feeds, as one table."""
     return union_all(tables[feed.ledger] for feed in feeds)

@@ -5,10 +5,10 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 
 from martwright.functions.parsing import as_date, as_id, as_money, as_quantity, as_time, unrounded
-from martwright.functions.text import is_blank
+from martwright.functions.text import is_blank, literal
 from martwright.functions.times import seconds_between, utc_month
 from martwright.operators.joins import union_all
-from martwright.operators.quality import ISSUE_COLUMNS, RAW_ID, Action, negative, typed, unreadable, with_typed
+from martwright.operators.quality import RAW_ID, Action, negative, typed, unreadable, with_typed
 from martwright.operators.rollup import aggregate
 from martwright.retail.feeds import CUSTOMERS, FEEDS, ORDERS, PAYMENTS, RETURNS, SHIPMENTS, Feed
 from martwright.retail.issues import issue_ledger
@@ -79,12 +79,15 @@ def _feed_conformance(feed: Feed, raw: DataFrame) -> DataFrame:
     return by_source.selectExpr(f"'{feed.name}' AS source_table", "inline(profiles)")
 
 
-def rows_with_issues(tables: Mapping[str, DataFrame], feed: Feed, include_clean: bool = True) -> DataFrame:
-    """A feed's raw rows by batch, with their untouched ids beside each of their issues."""
+def rows_with_issues(
+    tables: Mapping[str, DataFrame], feed: Feed, batch_id: str | None = None, include_clean: bool = True
+) -> DataFrame:
+    """A feed's raw rows, of one batch or of all, with their untouched ids beside each of their ledger entries."""
     ids = [feed.key, feed.parent_key] if feed.parent else [feed.key]
-    issues = tables[feed.ledger].select(*ISSUE_COLUMNS)
-    report = tables[feed.raw].join(issues, RAW_ID, "left" if include_clean else "inner")
-    return report.select("batch_id", RAW_ID, *ids, *ISSUE_COLUMNS[1:])
+    raw = tables[feed.raw] if batch_id is None else tables[feed.raw].where(f"batch_id = {literal(batch_id)}")
+    entries = tables[feed.ledger]
+    report = raw.select("batch_id", RAW_ID, *ids).join(entries, RAW_ID, "left" if include_clean else "inner")
+    return report.select("batch_id", RAW_ID, *ids, *entries.drop(RAW_ID).columns)
 
 
 def open_issues(tables: Mapping[str, DataFrame], feeds: Iterable[Feed] = FEEDS) -> DataFrame:

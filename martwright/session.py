@@ -1,8 +1,9 @@
 """Spark settings that the jobs are designed for, and a way to submit independent jobs side by side."""
 
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import copy_context
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -67,6 +68,22 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def once[Value](compute: Callable[[], Value]) -> Callable[[], Value]:
+    """Compute on the first call only, even if several threads call at the same time. All get its result or error."""
+    lock, outcome = Lock(), Future()
+
+    def get() -> Value:
+        with lock:
+            if not outcome.done():
+                try:
+                    outcome.set_result(compute())
+                except BaseException as error:
+                    outcome.set_exception(error)
+        return outcome.result()
+
+    return get
+
+
 def concurrently(spark: SparkSession, calls: Iterable[Callable[[], Any]]) -> list[Any]:
     """Run independent actions at the same time and return their results in order.
 

@@ -1,54 +1,59 @@
-"""A folder of Parquet tables whose changes become visible together or not at all.
+"""A folder of partitioned Parquet tables whose changes become visible together or not at all.
 
-Jobs never overwrite or delete. They write new folders, and then one small JSON record that lists the folders
-of every table and the jobs' marks. Readers follow the newest record, so a job that stops halfway has changed
-nothing. A correction is stored as a folder of changed rows, which readers lay over the older rows by key, so
-it costs what changed rather than a rewrite of the table. One writing process is assumed.
+Jobs never overwrite or delete. They write new partition folders, and then one small JSON record that lists the
+folders of every table and the jobs' marks. Readers follow the newest record and read plain Parquet, so a job that
+stops halfway has changed nothing. Tables are partitioned by ranges of an id, and a correction rewrites only the
+partitions that it touches. Every stored row carries the `load_id` of the job that last changed it. One writing
+process is assumed.
 """
 
 import json
 import logging
 from collections import ChainMap
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, replace
 from threading import Lock
 from typing import Any, Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from martwright.errors import ConcurrentWriter, MissingTable, SchemaMismatch
 from martwright.operators.joins import Key, key_columns, union_all
 from martwright.operators.versions import latest_version
 from martwright.session import configure
 from martwright.sources.files import Folder
+from martwright.sources.id_ranges import Ids, ids_per_range, partition_of
 from martwright.sources.scratch import scratch_location
 
 RECORDS = "_published"
+LOAD_ID = "load_id"
 
-# `tidy` steps in when corrections are spread over this many folders. It rewrites the whole table only if
-# they have grown to this share of it; smaller ones are just gathered into one folder.
-MAX_CORRECTION_FOLDERS = 8
-REWRITE_SHARE = 0.2
+# With more tasks than this, rows are gathered by partition before they are written, or each task would leave a
+# small file in every partition.
+FEW_TASKS = 32
 
-# At this many folders of appended rows, `tidy` gathers the smaller half into one.
-MAX_APPENDED_FOLDERS = 32
+_LEAVES = "part=*/id_range=*"
 
 log = logging.getLogger(__name__)
 
 
-def _column_types(schema: StructType) -> dict[str, str]:
-    return {column.name: column.dataType.simpleString() for column in schema}
+def _partition(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
+
+
+def _written_by(folder: str) -> int:
+    return int(folder.split("/")[1].partition("-")[0])
 
 
 @dataclass(frozen=True)
 class Written:
-    """Rows on storage that may not belong to a table yet. Without a folder, there are none."""
+    """Rows on storage, partitioned `by` a column, that may not belong to a table yet. No rows make no folder."""
 
     folders: tuple[str, ...]
     rows: DataFrame
+    by: str | None
 
     def select(self, *columns: str) -> Self:
         return replace(self, rows=self.rows.select(*columns))
@@ -58,59 +63,78 @@ class Written:
 
 
 @dataclass(frozen=True)
-class Changes:
-    """What a reader has not seen yet: the `rows` written to each table that has any. False if there are none.
+class Table:
+    """A table's columns and folders, the id that it is partitioned `by`, and the last load that changed it.
 
-    With `start_over`, they are the whole tables, because the reader is new or a table was rewritten.
+    A reader that has seen load `settled_load` finds every later change by its load id. One that is further behind
+    could miss rows that have since been overwritten or removed.
     """
 
-    rows: dict[str, DataFrame]
-    start_over: bool = False
-
-    def __bool__(self) -> bool:
-        return bool(self.rows)
-
-
-@dataclass(frozen=True)
-class Table:
-    """A table's columns and folders. Each folder is listed with the `revision` that brought it."""
-
     columns: dict[str, str]
-    revision: int = 0
-    rewritten_at: int = 0
-    appended: dict[str, int] = field(default_factory=dict)
-    corrections: dict[str, int] = field(default_factory=dict)
-    key: list[str] = field(default_factory=list)
+    folders: list[str]
+    by: str | None
+    last_load: int
+    settled_load: int
 
 
 class Tables(Mapping[str, DataFrame]):
-    """Stored tables by name, and the marks that say how far each job has come."""
+    """Stored tables by name, and the marks that say how far each job has come.
+
+    Tables named `whole.section` are written independently of each other, and can also be read together as `whole`.
+    """
 
-    def __init__(self, spark: SparkSession, folder: Folder, tables: Mapping[str, Table], marks: Mapping[str, Any]):
+    def __init__(self, spark: SparkSession, folder: Folder, tables: Mapping[str, Table], marks: Mapping, width: int):
         self.spark = spark
         self.folder = folder
         self.marks = marks
         self._tables = tables
+        self._width = width
 
     def __iter__(self) -> Iterator[str]:
-        return iter(sorted(self._tables))
+        return iter(sorted({name for stored in tuple(self._tables) for name in (stored, stored.partition(".")[0])}))
 
     def __len__(self) -> int:
-        return len(self._tables)
+        return sum(1 for _ in self)
 
     def __contains__(self, name: object) -> bool:
-        return name in self._tables
+        return bool(self._sections(name))
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self:
+        sections = self._sections(name)
+        if not sections:
             raise MissingTable(f"{self.folder.location} has no table {name}.")
-        table = self._tables[name]
-        rows = self._read(table.appended, table.columns)
-        if not table.corrections:
-            return rows
-        corrected_keys = self._read(table.corrections, {column: table.columns[column] for column in table.key})
-        corrected = self._corrections(table).where("_removed IS NULL").drop("_removed")
-        return corrected.unionByName(rows.join(corrected_keys, table.key, "left_anti"))
+        return self._read((folder for table in sections for folder in table.folders), sections[0].columns)
+
+    def _sections(self, name: object) -> list[Table]:
+        return [self._tables[stored] for stored in tuple(self._tables) if name in (stored, stored.partition(".")[0])]
+
+    def table(self, name: str) -> Table:
+        """What the record says about a table."""
+        if name not in self._tables:
+            raise MissingTable(f"{self.folder.location} has no table {name}.")
+        return self._tables[name]
+
+    def since(self, name: str, load_id: int) -> DataFrame:
+        """The rows that later loads than the given one have added or changed."""
+        table = self.table(name)
+        newer = (folder for folder in table.folders if _written_by(folder) > load_id)
+        return self._read(newer, table.columns | {LOAD_ID: "bigint"}).where(f"{LOAD_ID} > {load_id}").drop(LOAD_ID)
+
+    def ids_in(self, rows: DataFrame, column: str) -> Ids:
+        """The values of a column, to read tables `near`."""
+        return Ids(rows, column, self._width)
+
+    def is_partitioned(self, name: str) -> bool:
+        """Whether a table has outgrown one partition, so that leaving some out can save anything."""
+        return len(set(map(_partition, self.table(name).folders))) > 1
+
+    def near(self, name: str, ids: Ids) -> DataFrame:
+        """A part of a table with all rows of some ids. Other partitions are not listed, nor other row groups read."""
+        table = self.table(name)
+        if not self.is_partitioned(name):
+            return self[name]
+        folders = (folder for folder in table.folders if table.by != ids.column or _partition(folder) in ids.partitions)
+        return self._read(folders, table.columns).where(ids.condition)
 
     def _read(self, folders: Iterable[str], columns: Mapping[str, str]) -> DataFrame:
         locations = [self.folder / name for name in folders]
@@ -120,64 +144,52 @@ class Tables(Mapping[str, DataFrame]):
         schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
         return self.spark.read.schema(schema).parquet(*locations)
 
-    def _corrections(self, table: Table) -> DataFrame:
-        """The last correction of each key."""
-        columns = table.columns | {"_removed": "boolean"}
-        if len(table.corrections) == 1:
-            return self._read(table.corrections, columns)
-        revisions = union_all(
-            self._read([folder], columns).selectExpr("*", f"{revision} AS _revision")
-            for folder, revision in table.corrections.items()
-        )
-        return latest_version(revisions, table.key, ["_revision"]).drop("_revision")
-
 
 class Draft(Tables):
     """The warehouse as one job sees it while changing it. Others see the changes once they are published."""
 
     def __init__(self, warehouse: "Warehouse", tables: dict[str, Table], marks: dict[str, Any]):
         visible = ChainMap(tables, warehouse._tables), ChainMap(marks, warehouse.marks)
-        super().__init__(warehouse.spark, warehouse.folder, *visible)
+        super().__init__(warehouse.spark, warehouse.folder, *visible, warehouse._width)
         self.warehouse = warehouse
-
-    def write(self, name: str, rows: DataFrame | Written) -> Written:
-        """Put rows on storage without adding them to the table."""
+        self.load_id = warehouse.next_number()
+
+    def write_parts(self, name: str, rows: DataFrame, part: str, parts: Iterable[str], by: str | None) -> list[Written]:
+        """Put rows on storage in one pass, apart for each of the values in `parts` that a SQL expression takes."""
+        root, columns = f"{name}/{self.load_id:08}-{uuid4().hex}", dict(rows.dtypes)
+        stamp = [] if columns.pop(LOAD_ID, None) else [f"{self.load_id}L AS {LOAD_ID}"]
+        placed = rows.selectExpr("*", *stamp, f"{part} AS part", f"{partition_of(by or '0', self._width)} AS id_range")
+        if by and int(self.spark.conf.get("spark.sql.shuffle.partitions")) > FEW_TASKS:
+            placed = placed.hint("rebalance", "part", "id_range")
+        placed.write.partitionBy("part", "id_range").parquet(self.folder / root)
+        leaves = self.folder.matching(f"{root}/{_LEAVES}")
+        of_parts = (tuple(leaf for leaf in leaves if leaf.startswith(f"{root}/part={value}/")) for value in parts)
+        return [Written(folders, self._read(folders, columns), by) for folders in of_parts]
+
+    def write_apart(self, name: str, rows: DataFrame, aside: str, by: str | None = None) -> list[Written]:
+        """Put on storage, in one pass, the rows that do not meet a SQL condition and those that do."""
+        return self.write_parts(name, rows, f"if({aside}, 'aside', 'kept')", ["kept", "aside"], by)
+
+    def write(self, name: str, rows: DataFrame | Written, by: str | None = None) -> Written:
+        """Put rows on storage, partitioned like the table if it exists, without adding them to it."""
         if isinstance(rows, Written):
             return rows
-        folder = f"{name}/{uuid4().hex}"
-        rows.write.parquet(self.folder / folder)
-        return self._written([folder], rows)
-
-    def write_parts(self, name: str, rows: DataFrame, part: str, parts: Iterable[str]) -> list[Written]:
-        """Write rows in one pass, into a folder for each of the values in `parts` that a SQL expression takes."""
-        root = f"{name}/{uuid4().hex}"
-        rows.selectExpr("*", f"{part} AS part").write.partitionBy("part").parquet(self.folder / root)
-        folders = (f"{root}/part={value}" for value in parts)
-        return [self._written([folder] if self.folder.exists(folder) else [], rows) for folder in folders]
-
-    def write_apart(self, name: str, rows: DataFrame, aside: str) -> list[Written]:
-        """Write, in one pass, the rows that do not meet a SQL condition and those that do."""
-        return self.write_parts(name, rows, f"if({aside}, 'aside', 'kept')", ["kept", "aside"])
-
-    def _written(self, folders: Iterable[str], rows: DataFrame) -> Written:
-        folders = tuple(folders)
-        return Written(folders, self._read(folders, _column_types(rows.schema)))
-
-    def replace(self, name: str, rows: DataFrame | Written) -> DataFrame:
+        return self.write_parts(name, rows, "'kept'", ["kept"], self.table(name).by if name in self else by)[0]
+
+    def replace(self, name: str, rows: DataFrame | Written, by: str | None = None) -> DataFrame:
         """Make the rows the table's whole content, and return them as stored."""
-        written = self.write(name, rows)
-        revision = self._tables[name].revision + 1 if name in self else 1
-        folders = dict.fromkeys(written.folders, revision)
-        self._tables[name] = Table(_column_types(written.rows.schema), revision, revision, folders)
+        written = self.write(name, rows, by)
+        columns = dict(written.rows.dtypes)
+        self._tables[name] = Table(columns, [*written.folders], written.by, self.load_id, self.load_id)
         return written.rows
 
-    def append(self, name: str, rows: DataFrame | Written) -> DataFrame:
+    def append(self, name: str, rows: DataFrame | Written, by: str | None = None) -> DataFrame:
         """Add rows, creating the table if need be, and return them as stored."""
         if name not in self:
-            return self.replace(name, rows)
-        written = self.write(name, rows)
-        table, folders = self._next_revision(name, written)
-        self._tables[name] = replace(table, appended=table.appended | folders)
+            return self.replace(name, rows, by)
+        written, table = self._fitting(name, rows), self.table(name)
+        if written.folders:
+            self._tables[name] = replace(table, folders=[*table.folders, *written.folders], last_load=self.load_id)
         return written.rows
 
     def append_unseen(self, name: str, rows: DataFrame | Written, key: Key) -> DataFrame:
@@ -188,64 +200,58 @@ class Draft(Tables):
         return self.append(name, rows)
 
     def upsert(self, name: str, rows: DataFrame | Written, key: Key, replacing: DataFrame | None = None) -> DataFrame:
-        """Insert rows, or put them in place of the stored ones with the same unique key.
+        """Insert rows, or put them in place of the stored ones with the same unique key, and return them as stored.
 
-        Stored rows listed in `replacing` are removed unless one of the new rows takes their key.
+        A new table is partitioned by the key's first column. Stored rows listed in `replacing` are removed.
         """
-        if name not in self:
-            return self.replace(name, rows)
         key = key_columns(key)
+        if name not in self:
+            return self.replace(name, rows, key[0])
+        written = self._fitting(name, rows)
+        touched, outdated = set(map(_partition, written.folders)), [written.rows]
         if replacing is not None:
-            removals = replacing.selectExpr(*key, "true AS _removed")
-            rows = latest_version(union_all([rows, removals]), key, ["_removed IS NULL"])
-        written = self.write(name, rows)
-        table, folders = self._next_revision(name, written)
-        self._tables[name] = replace(table, corrections=table.corrections | folders, key=key)
-        return written.rows
-
-    def _next_revision(self, name: str, written: Written) -> tuple[Table, dict[str, int]]:
-        table = self._tables[name]
-        lacking = table.columns.items() - _column_types(written.rows.schema).items()
-        if lacking:
-            raise SchemaMismatch(f"Rows for {name} lack the columns {sorted(lacking)}.")
-        return replace(table, revision=table.revision + 1), dict.fromkeys(written.folders, table.revision + 1)
-
-    def take_changes(self, reader: str, names: Iterable[str]) -> Changes:
-        """What was written to some tables since `reader` last published. It counts as read once this draft is."""
-        tables = {name: self._tables[name] for name in names}
-        seen = self.marks.get(f"read_by/{reader}", {})
-        self.marks[f"read_by/{reader}"] = {name: table.revision for name, table in tables.items()}
-        if any(seen.get(name, 0) < table.rewritten_at for name, table in tables.items()):
-            return Changes({name: self[name] for name in tables}, start_over=True)
-        written = {}
-        for name, table in tables.items():
-            folders = [folder for folder, at in (table.appended | table.corrections).items() if at > seen[name]]
-            if folders:
-                written[name] = self._read(folders, table.columns)
-        return Changes(written)
-
-    def tidy(self, name: str, rewrite: bool = False) -> None:
-        """Keep a table cheap to read after many writes. Its rows stay the same."""
-        table = self._tables[name]
-
-        def gathered(rows: DataFrame) -> dict[str, int]:
-            return dict.fromkeys(self.write(name, rows).folders, table.revision)
-
-        def size(folders: Iterable[str]) -> int:
-            return sum(map(self.folder.size, folders))
-
-        if len(table.corrections) >= (1 if rewrite else MAX_CORRECTION_FOLDERS):
-            if rewrite or size(table.corrections) >= REWRITE_SHARE * size(table.appended):
-                tidied = replace(table, appended=gathered(self[name]), corrections={})
-            else:
-                tidied = replace(table, corrections=gathered(self._corrections(table)))
-        elif len(table.appended) >= MAX_APPENDED_FOLDERS:
-            small = sorted(table.appended, key=self.folder.size)[: len(table.appended) // 2]
-            large = {folder: revision for folder, revision in table.appended.items() if folder not in small}
-            tidied = replace(table, appended=large | gathered(self._read(small, table.columns)))
-        else:
+            touched |= self.ids_in(replacing.selectExpr(f"{written.by or '0'} AS id"), "id").partitions
+            outdated.append(replacing)
+        keys = union_all(rows.select(*key) for rows in outdated)
+        if touched:
+            self._begin_overwriting(name)
+            self.rewrite(name, lambda stored: stored.join(keys, key, "left_anti"), touched)
+        return self.append(name, written)
+
+    def keep_latest(self, name: str, versions: DataFrame, key: str, order: Sequence[str]) -> None:
+        """Keep for each key the one row that is greatest in `order`, among the stored one and the new versions."""
+        latest = latest_version(versions, key, order)
+        if name not in self:
+            self.replace(name, latest, key)
             return
-        self._tables[name] = replace(tidied, rewritten_at=table.revision)
+        written = self._fitting(name, latest)
+        contested = set(map(_partition, written.folders)) & set(map(_partition, self.table(name).folders))
+        if contested:
+            self._begin_overwriting(name)
+        self.append(name, written)
+        self.rewrite(name, lambda rows: latest_version(rows, key, [*order, f"-{LOAD_ID}"]), contested)
+
+    def _begin_overwriting(self, name: str) -> None:
+        table = self.table(name)
+        if table.last_load != self.load_id:
+            self._tables[name] = replace(table, last_load=self.load_id, settled_load=table.last_load)
+
+    def rewrite(
+        self, name: str, change: Callable[[DataFrame], DataFrame], partitions: Collection[int] | None = None
+    ) -> None:
+        """Write some partitions, or all, anew with the rows that `change` leaves of them. Rows keep their load ids."""
+        table = self.table(name)
+        chosen = {folder for folder in table.folders if partitions is None or _partition(folder) in partitions}
+        if chosen:
+            written = self.write(name, change(self._read(chosen, table.columns | {LOAD_ID: "bigint"})))
+            others = [folder for folder in table.folders if folder not in chosen]
+            self._tables[name] = replace(table, folders=[*others, *written.folders])
+
+    def _fitting(self, name: str, rows: DataFrame | Written) -> Written:
+        written, table = self.write(name, rows), self.table(name)
+        if lacking := table.columns.items() - set(written.rows.dtypes):
+            raise SchemaMismatch(f"Rows for {name} lack the columns {sorted(lacking)}.")
+        return written if written.by == table.by else self.write(name, written.rows)
 
 
 class Warehouse(Tables):
@@ -254,10 +260,11 @@ class Warehouse(Tables):
     def __init__(self, spark: SparkSession, location: str):
         folder = Folder(configure(spark), location)
         newest = folder.last_matching(f"{RECORDS}/*.json")
-        record = json.loads(folder.read_text(newest)) if newest else {"number": 0, "tables": {}, "marks": {}}
+        empty = {"number": 0, "issued": 0, "ids_per_range": ids_per_range(spark), "tables": {}, "marks": {}}
+        record = json.loads(folder.read_text(newest)) if newest else empty
         tables = {name: Table(**table) for name, table in record["tables"].items()}
-        super().__init__(spark, folder, tables, record["marks"])
-        self._number = record["number"]
+        super().__init__(spark, folder, tables, record["marks"], record["ids_per_range"])
+        self._number, self._issued = record["number"], record["issued"]
         self._lock = Lock()
 
     @classmethod
@@ -265,6 +272,12 @@ class Warehouse(Tables):
         """An empty warehouse in the shared checkpoint folder that lasts as long as the Spark application."""
         return cls(spark, scratch_location(spark, "warehouse"))
 
+    def next_number(self) -> int:
+        """A number above all that this warehouse has used, for a load id or a block of row ids."""
+        with self._lock:
+            self._issued += 1
+            return self._issued
+
     @contextmanager
     def publishing(self) -> Iterator[Draft]:
         """Publish everything that is done to the draft if the block succeeds, and nothing if it fails.
@@ -274,9 +287,10 @@ class Warehouse(Tables):
         tables, marks = {}, {}
         yield Draft(self, tables, marks)
         with self._lock:
-            record = {"number": self._number + 1, "tables": self._tables | tables, "marks": self.marks | marks}
+            record = {"tables": self._tables | tables, "marks": self.marks | marks}
             if record["tables"] == self._tables and record["marks"] == self.marks:
                 return
+            record |= {"number": self._number + 1, "issued": self._issued, "ids_per_range": self._width}
             name = f"{RECORDS}/{record['number']:012}.json"
             if not self.folder.create_file(name, json.dumps(record, default=asdict).encode()):
                 raise ConcurrentWriter(f"Another process has published to {self.folder.location}.")
@@ -285,20 +299,11 @@ class Warehouse(Tables):
             self.marks.update(marks)
         log.info("Published %s with changes to: %s", name, ", ".join([*tables, *marks]))
 
-    def tidy(self, rewrite: bool = False) -> None:
-        """Tidy every table; with `rewrite`, fold all corrections in, so that reads are plain scans."""
-        with self.publishing() as draft:
-            for name in self:
-                draft.tidy(name, rewrite)
-
     def unused_paths(self) -> list[str]:
         """Older records, and the folders that no table lists any more, or never did because their job failed.
 
         The library deletes none of them. Remove them while no job is running, to free space or finish an erasure.
         """
-        used = {folder for table in self._tables.values() for folder in table.appended | table.corrections}
-        write = "[!_]*/" + "?" * len(uuid4().hex)
-        parts = self.folder.matching(f"{write}/part=*")
-        wholes = set(self.folder.matching(write)) - {part.rpartition("/")[0] for part in parts}
-        older_records = self.folder.matching(f"{RECORDS}/*.json")[:-1]
-        return [self.folder / name for name in older_records + sorted(wholes.union(parts) - used)]
+        used = {folder for table in self._tables.values() for folder in table.folders}
+        unused = [folder for folder in self.folder.matching(f"[!_]*/*/{_LEAVES}") if folder not in used]
+        return [self.folder / name for name in self.folder.matching(f"{RECORDS}/*.json")[:-1] + unused]

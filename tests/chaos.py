@@ -47,12 +47,12 @@ def _text(chance: random.Random, feed: Feed, field: str, landed: datetime) -> st
     return "same"
 
 
-def write_feeds(folder: Path, seed: int) -> None:
-    """Write all eight feeds. Landing times follow the raw ids only roughly, and the first ids are negative."""
+def write_feeds(folder: Path, seed: int, days: int = 364) -> None:
+    """Write all eight feeds. Landing days follow the raw ids only roughly, and the first ids are negative."""
     chance = random.Random(seed)
     for feed in FEEDS:
         count = ROWS.get(feed.name, 500)
-        landings = [YEAR + timedelta(360 * row // count + chance.randrange(5)) for row in range(count)]
+        landings = [YEAR + timedelta((days - 4) * row // count + chance.randrange(5)) for row in range(count)]
         texts = {name: [_text(chance, feed, name, landed) for landed in landings] for name in feed.fields}
         table = {
             "raw_record_id": range(-30, 3 * count - 30, 3),

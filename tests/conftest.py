@@ -29,6 +29,18 @@ def skewed_spark(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def tiny_spark(spark):
+    """A session for many whole loads of a few rows, which never repay generating code or planning adaptively."""
+    session = configure(spark.newSession())
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.codegen.wholeStage", "false")
+    session.conf.set("spark.sql.codegen.factoryMode", "NO_CODEGEN")
+    return session
+
+
 @pytest.fixture(scope="session", params=["spark", "skewed_spark"])
 def either_spark(request):
     return request.getfixturevalue(request.param)
@@ -36,6 +48,8 @@ def either_spark(request):
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

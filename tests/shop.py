@@ -1,4 +1,6 @@
-"""Three days in a small shop. Every row, including the deliberately broken ones, is made up for the tests."""
+"""Three days in a garden shop. Every row, including the deliberately broken ones, is made up for the tests."""
+
+from decimal import Decimal
 
 from martwright.retail.feeds import ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, RETURNS, SELLERS, SHIPMENTS
 from tests.support import Feeds, day
@@ -11,102 +13,104 @@ RETURN = "return_id order_item_id return_status return_quantity refund_amount re
 
 
 def first_day(feeds: Feeds) -> None:
-    """Two good orders among bad ones, and a line whose order has not come yet."""
+    """A spade and twine on an order that is sent twice, an order without lines, and bulbs whose order is still out."""
     feeds.today = 1
-    feeds.land_moves((101, "A", 0))
-    feeds.land(PRODUCTS, "product_id product_name", *((id_, "Lamp") for id_ in (301, 302, 305, None, "ABC")))
-    feeds.land(SELLERS, "seller_id seller_name", *((id_, "Lamps Ltd") for id_ in (701, None, "XYZ")))
+    feeds.land_moves((41, "Ash", 0), (42, "Elm", 0))
+    products = (11, "Spade"), (12, "Twine"), (13, "Bulbs"), ("twelve", "Hose"), (14, " ")
+    feeds.land(PRODUCTS, "product_id product_name", *products)
+    feeds.land(SELLERS, "seller_id seller_name", (3, "Greenfinger"), ("3b", "Potts"), (4, None))
     feeds.land(
         ORDERS,
         ORDER,
-        (5001, 101, day(10), 100, 200),
-        (None, 101, day(10), 100, 0),
-        (5002, "ABC", day(10), 80, 0),
-        (5003, 101, "not-a-date", 120, 50),
-        (5004, 101, day(11), "twenty", 0),
-        (5001, 101, day(10), 100, 200),
+        (210, 41, day(10), "4.90", "2.00"),
+        (220, 42, day(10), "free", None),
+        ("", 41, day(10), 0, 0),
+        (240, "guest", day(10), 0, 0),
+        (250, 42, "2026-02-30", 0, 0),
+        (" 210", 41, day(10), "4.90", "2.00"),
     )
     feeds.land(
         ORDER_ITEMS,
         LINE,
-        (9001, 5001, 301, 701, 1, 50000, 1000, 9000),
-        (9002, 5001, 302, 701, 2, 1000, 0, 360),
-        (9003, 5001, 301, 701, -2, 3000, 0, 540),
-        (9004, 5001, 301, 701, 1, "abc", 0, 100),
-        (9005, 5001, None, 701, 1, 500, 0, 90),
-        (9006, 9999, 305, 701, 1, 2500, 0, 450),
+        (1, 210, 11, 3, 1, "24.50", "1.50", "4.37"),
+        (2, 210, 12, 3, "2.5", "1.99", None, "0.95"),
+        (3, 230, 13, None, 20, "0.35", 0, "0.49"),
+        (4, 210, 11, 3, 0, "24.50", 0, 0),
+        (5, 210, 11, 3, 1, "24,50", 0, 0),
     )
 
 
 def second_day(feeds: Feeds) -> None:
-    """The late order, a corrected line, and the first payments, parcels and returns."""
+    """The bulbs' order, more twine than first reported, and the first payments, parcels and returns."""
     feeds.today = 2
-    feeds.land(ORDERS, ORDER, (9999, 101, day(12), 50, 0))
-    feeds.land(ORDER_ITEMS, LINE, (9002, 5001, 302, 701, 3, 1000, 0, 360))
+    feeds.land(ORDERS, ORDER, (230, 42, day(12), "2.50", 0))
+    feeds.land(ORDER_ITEMS, LINE, (2, 210, 12, 3, 4, "1.99", None, "1.51"), (6, 210, None, 3, 1, 1, 0, 0))
     feeds.land(
         PAYMENTS,
         PAYMENT,
-        (8001, 5001, "FAILED", 58000, day(10)),
-        (8002, 5001, "SUCCESS", 58000, day(10)),
-        (8003, 9999, "SUCCESS", 2950, day(12)),
-        (None, 5001, "SUCCESS", 58000, day(10)),
-        (8004, "ABC", "SUCCESS", 1000, day(10)),
-        (8005, 5001, "SUCCESS", "abc", day(10)),
-        (8006, 5001, "SUCCESS", "-0.001", day(10)),
-        (8007, 5001, "SUCCESS", 500, "not-a-date"),
-        (8008, 7777, "SUCCESS", 1200, day(12)),
+        (61, 210, "SUCCESS", "20.00", day(10)),
+        (62, 210, "FAILED", "19.74", day(10)),
+        (63, 210, "SUCCESS", "19.00", day(11)),
+        (64, 230, "PENDING", "9.99", day(12)),
+        ("6x", 210, "SUCCESS", 5, day(10)),
+        (65, 210, "SUCCESS", "-0.004", day(10)),
+        (66, 210, "SUCCESS", 5, "soon"),
+        (67, 299, "SUCCESS", 5, day(12)),
     )
     feeds.land(
         SHIPMENTS,
         PARCEL,
-        (9101, 5001, "DELIVERED", day(13), day(15), 100),
-        (9102, 5001, "IN_TRANSIT", day(13), None, 80),
-        (9103, 9999, "SHIPPED", day(13), None, 50),
-        (None, 5001, "SHIPPED", day(13), None, 100),
-        (9104, "ABC", "SHIPPED", day(13), None, 100),
-        (9105, 5001, "SHIPPED", "not-a-date", None, 100),
-        (9106, 5001, "SHIPPED", day(13), None, "abc"),
-        (9107, 7777, "SHIPPED", day(13), None, 70),
+        (71, 210, "IN_TRANSIT", day(13), None, "3.10"),
+        (72, 210, "DELIVERED", day(13), day(14), "n/a"),
+        (73, 230, "SHIPPED", day(13), None, "1.80"),
+        (74, None, "SHIPPED", day(13), None, 1),
+        (75, 210, "SHIPPED", None, None, 1),
+        (76, 299, "SHIPPED", day(13), None, 1),
     )
     feeds.land(
         RETURNS,
         RETURN,
-        (9501, 9002, "COMPLETED", 1, 1120, day(20), day(21)),
-        (9502, 9001, "REQUESTED", 1, 0, day(20), None),
-        (None, 9001, "COMPLETED", 1, 1000, day(20), day(21)),
-        (9503, "ABC", "COMPLETED", 1, 500, day(20), day(21)),
-        (9504, 9002, "COMPLETED", -1, 500, day(20), day(21)),
-        (9505, 9001, "COMPLETED", "1.00001", 100000, day(20), day(21)),
-        (9506, 9002, "COMPLETED", 1, "abc", day(20), day(21)),
-        (9507, 9002, "COMPLETED", 1, 500, "not-a-date", None),
-        (9508, 9999, "REQUESTED", 1, 0, day(20), None),
+        (81, 2, "COMPLETED", "1.5", "3.55", day(20), day(21)),
+        (82, 1, "APPROVED", 1, 0, day(20), None),
+        (83, 3, "REQUESTED", "20.00001", 0, day(20), None),
+        (84, 2, "REQUESTED", "some", 0, day(20), None),
+        (85, 2, "COMPLETED", 1, 1, day(20), "later"),
+        (86, 99, "REQUESTED", 1, 0, day(20), None),
+        (87, 3, "CANCELLED", 5, 0, day(20), None),
     )
 
 
 def third_day(feeds: Feeds) -> None:
-    """Corrections and status changes, and one return too many."""
+    """A payment settles, parcels move on, the spade is refunded, and more twine comes back than was sold."""
     feeds.today = 3
-    feeds.land(PAYMENTS, PAYMENT, (8003, 9999, "SUCCESS", 3000, day(12)))
-    feeds.land(
-        SHIPMENTS,
-        PARCEL,
-        (9102, 5001, "DELIVERED", day(13), day(16), 80),
-        (9103, 9999, "DELIVERED", day(13), day(17), 50),
-    )
+    feeds.land(PAYMENTS, PAYMENT, (64, 230, "SUCCESS", "9.99", day(12)))
+    parcels = (71, 210, "DELIVERED", day(13), day(15), "3.10"), (73, 230, "IN_TRANSIT", day(13), None, "1.80")
+    feeds.land(SHIPMENTS, PARCEL, *parcels)
     feeds.land(
         RETURNS,
         RETURN,
-        (9510, 9002, "REQUESTED", 2, 0, day(22), None),
-        (9511, 9002, "REQUESTED", 1, 0, day(23), None),
-        (9502, 9001, "COMPLETED", 1, 50000, day(20), day(24)),
+        (88, 2, "REQUESTED", "2.5", 0, day(22), None),
+        (89, 2, "REQUESTED", "0.5", 0, day(23), None),
+        (82, 1, "COMPLETED", 1, "27.37", day(20), day(24)),
     )
 
 
 DAYS = (first_day, second_day, third_day)
 
-# Each order's measures at the end, in the order fact's column order.
+
+def all_days(feeds: Feeds) -> Feeds:
+    for trading_day in DAYS:
+        trading_day(feeds)
+    return feeds
+
+
+def numbers(text: str) -> tuple[Decimal, ...]:
+    return tuple(map(Decimal, text.replace("|", " ").split()))
+
+
+# Worked out by hand: order | lines | shipping, discount, owed | payments | parcels | returns | the three differences.
 RECONCILED = [
-    (5001, 2, 4, 53000, 61360, 100, 200, 61260, 2, 1, 1, 58000, 3, 2, 0, 1, 3, 3, 2, 4, 2, 51120, -3260, 10140, 6880),
-    (5004, *[0] * 24),
-    (9999, 1, 1, 2500, 2950, 50, 0, 3000, 1, 1, 0, 3000, 1, 1, 0, 0, 0, 0, 0, 0, 0, 0, 0, 3000, 3000),
+    numbers("210 | 2 5 32.46 36.84 | 4.90 2 39.74 | 3 2 1 39 | 2 2 0 0 | 3 3 2 5 2.5 30.92 | -0.74 8.82 8.08"),
+    (220, *[0] * 24),
+    numbers("230 | 1 20 7 7.49 | 2.50 0 9.99 | 1 1 0 9.99 | 1 0 1 0 | 1 0 0 0 0 0 | 0 9.99 9.99"),
 ]

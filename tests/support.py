@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -40,7 +41,8 @@ def rows(table: DataFrame, *columns: str) -> list[tuple]:
 
 
 def contents(tables: Mapping[str, DataFrame], names: Iterable[str]) -> dict[str, Counter]:
-    return {name: Counter(tuples(tables[name].toArrow())) for name in names}
+    with ThreadPoolExecutor(8) as pool:
+        return dict(pool.map(lambda name: (name, Counter(tuples(tables[name].toArrow()))), names))
 
 
 def reopened(warehouse: Warehouse) -> Warehouse:

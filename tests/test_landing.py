@@ -5,7 +5,7 @@ import random
 import pytest
 
 from martwright.errors import SchemaMismatch
-from martwright.plans.raw_tables import append_numbered, append_once_per_batch
+from martwright.plans.raw_tables import append_numbered, append_once_per_batch, land_feeds
 from martwright.retail.feeds import ORDER_ITEMS, SELLERS, open_input
 from martwright.sources.landing import CSV_DIALECT, land, read_csv, read_json
 from martwright.sources.warehouse import Warehouse
@@ -41,6 +41,44 @@ def test_a_copy_is_skipped_and_a_new_file_gets_greater_ids(spark, warehouse, tmp
     assert [batch for _, batch in rows(warehouse["raw"], "raw_record_id", "batch_id")] == ["b1", "b1", "b2", "b2"]
 
 
+def test_other_content_under_the_same_name_and_size_lands_and_a_renamed_copy_does_not(spark, warehouse, tmp_path):
+    ann, bob = "1,Ann,shop,b1\n", "2,Bob,shop,b1\n"
+    sent = [("export.csv", ann + ann), ("export.csv", ann + bob), ("export.csv", bob + ann), ("again.csv", ann + bob)]
+    for number, (name, lines) in enumerate(sent):
+        (tmp_path / str(number)).mkdir()
+        (tmp_path / str(number) / name).write_text(HEADER + lines)
+        _land(warehouse, read_csv(spark.read, str(tmp_path / str(number)), ["a", "b"]))
+    assert rows(warehouse["raw"], "raw_record_id", "b") == list(enumerate("Ann Ann Ann Bob Bob Ann".split(), start=1))
+    assert rows(warehouse["raw_deliveries"].where("is_copy"), "file.file_name", "row_count") == [("again.csv", 2)]
+
+
+def test_a_copy_is_recognised_however_its_file_is_split(spark, warehouse, tmp_path):
+    lines = "".join(f'{{"a": "{number}", "source_system": "shop", "batch_id": "b"}}\n' for number in range(200))
+    (tmp_path / "lines.json").write_text(lines)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    for reader in (session, spark):
+        stored = Warehouse(reader, warehouse.folder.location)
+        _land(stored, read_json(reader.read, str(tmp_path / "lines.json"), ["a"]))
+    assert rows(stored["raw"], "raw_record_id - 1", "int(a)") == [(number, number) for number in range(200)]
+
+
+def test_files_with_a_receipt_are_not_parsed_again(warehouse, tmp_path):
+    inbox, parsed = tmp_path / "inbox" / SELLERS.name, []
+    inbox.mkdir(parents=True)
+
+    def read(reader, files, columns):
+        parsed.append(len(files))
+        return read_json(reader, files, columns)
+
+    for name in ("first [1] 100%.json", "second.json", None):
+        if name:
+            (inbox / name).write_text(f'{{"seller_name": "{name}", "source_system": "shop", "batch_id": "b"}}')
+        land_feeds(warehouse, str(inbox.parent), read)
+    assert parsed == [1, 1]
+    assert warehouse[SELLERS.raw].count() == 2
+
+
 def test_files_that_land_together_are_numbered_by_name_and_line_whatever_their_size(spark, warehouse, tmp_path):
     (tmp_path / "inbox").mkdir()
     for name, lines in [("day1", range(3)), ("day2", range(3, 300)), ("day3", range(300, 320))]:
@@ -50,11 +88,11 @@ def test_files_that_land_together_are_numbered_by_name_and_line_whatever_their_s
 
 
 def test_rows_without_a_sender_or_of_the_wrong_width_are_refused_once(spark, warehouse, tmp_path):
-    (tmp_path / "lines.csv").write_text(HEADER + "1,x,shop,b1\n2,x,,b1\n3,x,shop,\n4,x,shop,b1,extra\n")
+    (tmp_path / "lines.csv").write_text(HEADER + '1,x,shop,b1\n2,x,,b1\n3,x,shop,\n4,x,shop,b1,+\n5,x,"",b1\n6,x,shop, \n')
     for _ in range(2):
         _land(warehouse, read_csv(spark.read, str(tmp_path / "lines.csv"), ["a", "b"]))
     assert rows(warehouse["raw"], "a") == [("1",)]
-    assert rows(warehouse["raw_refused"], "a") == [("2",), ("3",), ("4",)]
+    assert rows(warehouse["raw_refused"], "a") == [(number,) for number in "23456"]
 
 
 def test_a_file_with_another_header_lands_nothing(spark, warehouse, tmp_path):

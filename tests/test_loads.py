@@ -9,16 +9,29 @@ from pyspark.sql import functions as F
 from martwright.errors import ConstraintViolation
 from martwright.functions.times import utc_now
 from martwright.operators.point_in_time import Timeline
-from martwright.plans import load
-from martwright.plans.facts import merge_fact
-from martwright.plans.intake import check_rows, find_arrivals, stage_rows, take_in
+from martwright.plans import load, sign_off
+from martwright.plans.backfill import backfill
+from martwright.plans.customers import build_dimension
+from martwright.plans.facts import merge_fact, rekey_facts
+from martwright.plans.intake import find_arrivals, take_in, taken_mark
 from martwright.retail import audits
-from martwright.retail.control import RUN_LOG
+from martwright.retail.control import LATE_QUEUE, RUN_LOG
 from martwright.retail.dimensions import DIM_CUSTOMER, DIM_PRODUCT, ORDERS_CURRENT
 from martwright.retail.facts import FACTS, ITEM_FACT, ORDER_FACT, PAYMENT_FACT, RETURN_FACT, SHIPMENT_FACT
-from martwright.retail.feeds import FEEDS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, RETURNS, SELLERS, SHIPMENTS
-from martwright.retail.integrity import constraint_summary
-from martwright.retail.issues import ORDER_FOUND_NOTE, issue_ledger
+from martwright.retail.feeds import (
+    CUSTOMERS,
+    FEEDS,
+    LEDGER,
+    ORDER_ITEMS,
+    ORDERS,
+    PAYMENTS,
+    PRODUCTS,
+    RETURNS,
+    SELLERS,
+    SHIPMENTS,
+)
+from martwright.retail.integrity import constraint_summary, missing_values
+from martwright.retail.issues import ORDER_FOUND_NOTE
 from martwright.retail.measures import ORDER_MEASURES
 from martwright.retail.monitoring import row_accounting
 from martwright.session import concurrently
@@ -29,19 +42,16 @@ from tests.support import Feeds, contents, day, reopened, rows
 
 @pytest.fixture(scope="module")
 def feeds(spark) -> Feeds:
-    feeds = Feeds(spark)
-    for trading_day in shop.DAYS:
-        trading_day(feeds)
-    return feeds
+    return shop.all_days(Feeds(spark))
 
 
 @pytest.fixture(scope="module")
 def backfilled(spark, feeds, tmp_path_factory) -> Warehouse:
     """The shop replayed day by day, with a stop after the first day."""
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("shop")))
-    load.backfill(warehouse, feeds.tables(), through=day(1).date())
+    backfill(warehouse, feeds.tables(), through=day(1).date())
     warehouse = reopened(warehouse)
-    load.backfill(warehouse, feeds.tables())
+    backfill(warehouse, feeds.tables())
     return warehouse
 
 
@@ -50,25 +60,26 @@ def test_orders_are_reconciled(backfilled):
 
 
 def test_each_day_is_loaded_once(backfilled, feeds):
-    load.backfill(backfilled, feeds.tables())
+    backfill(backfilled, feeds.tables())
     loads = backfilled[RUN_LOG].where("job_name = 'warehouse_load'")
-    expected = [(1, "SUCCESS", 21), (2, "SUCCESS", 28), (3, "SUCCESS", 6)]
-    assert rows(loads, "run_id", "status", "rows_in_batch") == expected
+    expected = [(day(2), "SUCCESS", 21), (day(3), "SUCCESS", 24), (day(4), "SUCCESS", 6)]
+    assert rows(loads, "started_at", "status", "rows_in_batch") == expected
 
 
 def test_the_ledger_holds_every_issue_and_resolves_the_late_order(backfilled):
-    ledger = issue_ledger(backfilled)
-    counts = {"orders": 6, "order_items": 4, "products": 2, "sellers": 2, "payments": 6, "shipments": 5, "returns": 8}
+    ledger = backfilled[LEDGER]
+    counts = {"orders": 6, "order_items": 4, "products": 2, "sellers": 2, "payments": 4, "shipments": 4, "returns": 5}
     assert dict(rows(ledger.groupBy("source_table").count())) == counts
     resolved = ledger.where("resolved_at IS NOT NULL")
-    assert rows(resolved, "original_value", "resolution_note") == [("9999", ORDER_FOUND_NOTE)]
+    assert rows(resolved, "original_value", "resolution_note") == [("230", ORDER_FOUND_NOTE)]
+    assert len(set(rows(ledger, "issue_id"))) == sum(counts.values())
 
 
 def test_every_row_is_staged_rejected_or_held(backfilled, feeds):
     accounts = row_accounting(ChainMap(backfilled, feeds.tables())).where("held_rows > 0")
     assert rows(accounts, "source_table", "held_rows") == [("payments", 1), ("returns", 1), ("shipments", 1)]
     held = [rows(backfilled[feed.held], feed.key) for feed in FEEDS if feed.parent]
-    assert held == [[], [(8008,)], [(9107,)], [(9508,)]]
+    assert held == [[], [(67,)], [(76,)], [(86,)]]
 
 
 def test_corrections_keep_the_surrogate_key_and_first_load_time(backfilled):
@@ -77,22 +88,22 @@ def test_corrections_keep_the_surrogate_key_and_first_load_time(backfilled):
         changed = backfilled[fact.table].where(f"{stamps.changed} > {stamps.inserted}")
         return rows(changed, fact.feed.key, fact.merge.surrogate, fact.source)
 
-    assert corrected(ITEM_FACT) == [(9002, 2, 7)]
-    assert corrected(PAYMENT_FACT) == [(8003, 3, 10)]
-    assert corrected(SHIPMENT_FACT) == [(9102, 2, 9), (9103, 3, 10)]
-    assert corrected(RETURN_FACT) == [(9502, 2, 12)]
-    assert corrected(ORDER_FACT) == [(5001, 6, 6), (9999, 7, 7)]
+    assert corrected(ITEM_FACT) == [(2, 2, 6)]
+    assert corrected(PAYMENT_FACT) == [(64, 4, 9)]
+    assert corrected(SHIPMENT_FACT) == [(71, 1, 7), (73, 3, 8)]
+    assert corrected(RETURN_FACT) == [(82, 2, 10)]
+    assert corrected(ORDER_FACT) == [(210, 6, 6), (230, 7, 7)]
 
 
 def test_running_any_step_again_changes_nothing(spark, backfilled, feeds):
     before = contents(backfilled, set(backfilled) - {RUN_LOG})
     load.load_warehouse(backfilled, feeds.tables())
     with backfilled.publishing() as draft:
-        tables, timeline = ChainMap(draft, feeds.tables()), Timeline(draft[DIM_CUSTOMER], "customer_id")
+        timeline = Timeline(draft[DIM_CUSTOMER], "customer_id")
 
         def take_in_again(feed):
-            check_rows(draft, feed, feeds[feed], tables, utc_now())
-            stage_rows(draft, feed, feeds[feed], tables)
+            draft.marks[taken_mark(feed)], draft.marks[f"read_by/{feed.staged}"] = None, {}
+            take_in(draft, feed, find_arrivals(draft, feed, feeds[feed]), feeds[feed], utc_now())
 
         def merge_again(fact):
             merge_fact(draft, fact, fact.candidates(draft[fact.versions], draft, timeline), utc_now())
@@ -125,11 +136,11 @@ def test_every_warehouse_check_finds_its_damage(backfilled, feeds):
     stored = ChainMap(backfilled, feeds.tables())
     payments, shipments = stored[PAYMENT_FACT.table], stored[SHIPMENT_FACT.table]
     damaged = {
-        ITEM_FACT.table: _altered(stored[ITEM_FACT.table], "order_item_id = 9002", quantity="2", customer_sk="0"),
-        PAYMENT_FACT.table: payments.union(_altered(payments.where("payment_id = 8001"), "true", customer_sk="0")),
-        SHIPMENT_FACT.table: _altered(shipments, "shipment_id = 9101", customer_sk="0", delivered_at="NULL"),
-        ORDERS_CURRENT: stored[ORDERS_CURRENT].where("order_id <> 9999"),
-        DIM_PRODUCT.table: stored[DIM_PRODUCT.table].where("product_id <> 301"),
+        ITEM_FACT.table: _altered(stored[ITEM_FACT.table], "order_item_id = 2", quantity="2", customer_sk="0"),
+        PAYMENT_FACT.table: payments.union(_altered(payments.where("payment_id = 62"), "true", customer_sk="0")),
+        SHIPMENT_FACT.table: _altered(shipments, "shipment_id = 71", customer_sk="0", delivered_at="NULL"),
+        ORDERS_CURRENT: stored[ORDERS_CURRENT].where("order_id <> 230"),
+        DIM_PRODUCT.table: stored[DIM_PRODUCT.table].where("product_id <> 11"),
         RETURNS.raw: stored[RETURNS.raw].where("raw_record_id <> 1"),
         SHIPMENTS.ledger: _altered(stored[SHIPMENTS.ledger], "action = 'NULLIFY'", action="'REJECT'"),
     }
@@ -138,28 +149,57 @@ def test_every_warehouse_check_finds_its_damage(backfilled, feeds):
 
 
 def test_every_order_check_finds_its_damage(backfilled):
-    orders = _altered(backfilled[ORDER_FACT.table], "order_id = 5004", order_id="1")
+    orders = _altered(backfilled[ORDER_FACT.table], "order_id = 220", order_id="1")
     wrong = {"customer_sk": "0", ORDER_FACT.source: "0", "expected_order_amount": "1", "net_cash_after_refunds": "1"}
-    damaged = _altered(orders, "order_id = 5001", **wrong).unionByName(orders.where("order_id = 9999"))
+    damaged = _altered(orders, "order_id = 210", **wrong).unionByName(orders.where("order_id = 230"))
     results = audits.order_suite(ChainMap({ORDER_FACT.table: damaged}, backfilled))
     assert _failed(results) == dict.fromkeys(audits.ORDER_CHECKS, 1)
 
 
 def test_stored_tables_meet_their_constraints_until_they_are_damaged(backfilled):
     damaged = {
-        DIM_PRODUCT.table: _altered(backfilled[DIM_PRODUCT.table], "product_id = 302", product_sk="1"),
-        ORDERS.ledger: _altered(backfilled[ORDERS.ledger], "action = 'NULLIFY'", severity="'FATAL'"),
-        RETURNS.staged: _altered(backfilled[RETURNS.staged], "return_id = 9501", requested_at="NULL"),
+        DIM_PRODUCT.table: _altered(backfilled[DIM_PRODUCT.table], "product_id = 12", product_sk="1"),
+        LEDGER: _altered(backfilled[LEDGER], "original_value = 'free'", severity="'FATAL'"),
+        ORDER_FACT.table: _altered(backfilled[ORDER_FACT.table], "order_id = 220", expected_order_amount="NULL"),
+        RETURNS.staged: _altered(backfilled[RETURNS.staged], "return_id = 81", requested_at="NULL"),
     }
     assert rows(constraint_summary(ChainMap(damaged, backfilled)).where("violations > 0")) == [
-        ("data_quality_issues_orders", "chk_quality_severity", 1),
+        ("data_quality_issues", "chk_quality_severity", 1),
         ("dim_product", "uq_product_sk", 2),
+        ("fact_order", "required_values", 1),
         ("fact_order_item", "fk_product_sk", 1),
         ("fact_return", "fk_product_sk", 2),
         ("stg_returns", "required_values", 1),
     ]
 
 
+def test_nulls_in_required_columns_are_counted_per_column(backfilled):
+    damaged = {
+        ITEM_FACT.table: _altered(backfilled[ITEM_FACT.table], "order_id = 210", net_amount="NULL", currency="NULL"),
+        RUN_LOG: _altered(backfilled[RUN_LOG], "run_id = 1", status="NULL"),
+    }
+    counted = missing_values(ChainMap(damaged, backfilled), [*damaged, ORDER_FACT.table, LATE_QUEUE])
+    assert rows(counted.where("null_count > 0")) == [(RUN_LOG, "status", 1), (ITEM_FACT.table, "net_amount", 2)]
+    assert {(name,) for name in (*ORDER_MEASURES, "status")} <= set(rows(counted, "column_name"))
+
+
+def test_a_rejected_order_in_stored_staging_fails_the_first_check(spark, backfilled, feeds):
+    report = Warehouse.temporary(spark)
+    with report.publishing() as draft:
+        draft.append(ORDERS.staged, backfilled[ORDERS.staged])
+        draft.append(ORDERS.staged, ORDERS.typed_rows(feeds[ORDERS].where("customer_id = 'guest'")))
+        sign_off.record_audit(draft, ChainMap(draft, backfilled, feeds.tables()), 7, ["warehouse"])
+    assert rows(report[sign_off.AUDIT_RESULTS].where("status = 'FAIL'"), "check_id", "failed_rows") == [(1, 1)]
+    assert rows(sign_off.verdicts(report)) == [(7, "warehouse", 14, 13, 1, 1, False)]
+    assert dict(rows(report[sign_off.AUDITED_SIZES].drop("run_id")))[PAYMENT_FACT.table] == 4
+
+
+def test_a_check_that_is_named_but_never_runs_fails_the_verdict(backfilled, monkeypatch):
+    monkeypatch.setitem(audits.ORDER_CHECKS, 11, "Nobody has written this one")
+    verdict = "status", "checks_executed", "passed_checks", "failed_checks", "suite_passed"
+    assert rows(audits.order_suite(backfilled).where("check_id = 11"), *verdict) == [("NOT_RUN", 10, 10, 0, False)]
+
+
 def test_a_stopped_load_goes_on_and_late_dimension_rows_reach_old_facts(spark, warehouse):
     feeds = Feeds(spark)
     feeds.land_moves((1, "A", 0), (1, "C", 20))
@@ -187,13 +227,28 @@ def test_a_stopped_load_goes_on_and_late_dimension_rows_reach_old_facts(spark, w
     assert rows(warehouse[ORDER_FACT.table], *summary) == [(1, 4, 0, 0), (2, 5, 0, 5), (3, 3, 30, 0)]
     assert rows(warehouse[ITEM_FACT.table], "order_item_id", "seller_id") == [(1, 7), (2, None)]
     assert rows(warehouse[DIM_PRODUCT.table], "product_sk", "source_raw_record_id") == [(1, 1), (2, 2)]
-    assert rows(warehouse[load.AUDIT_RESULTS], "status") == [("PASS",)] * 24
+    assert rows(warehouse[sign_off.AUDIT_RESULTS], "status") == [("PASS",)] * 24
 
 
 def test_a_row_that_slips_in_behind_the_mark_is_still_taken_once(spark, warehouse):
     sellers = Feeds(spark).land(SELLERS, "seller_id seller_name", (1, "a"), (2, "b"), (3, None))
     for visible in (sellers.where("raw_record_id <> 2"), sellers):
         with warehouse.publishing() as draft:
-            take_in(draft, SELLERS, find_arrivals(draft, SELLERS, visible), {}, utc_now())
+            take_in(draft, SELLERS, find_arrivals(draft, SELLERS, visible), visible, utc_now())
     assert rows(warehouse[SELLERS.staged], "seller_id") == [(1,), (2,)]
     assert rows(warehouse[SELLERS.ledger], "raw_record_id") == [(3,)]
+
+
+def test_rekeying_after_a_rebuild_moves_facts_and_keeps_their_own_keys(spark, warehouse):
+    feeds = shop.all_days(Feeds(spark))
+    load.load_warehouse(warehouse, feeds.tables())
+    assert rows(warehouse[CUSTOMERS.staged], "count(DISTINCT staged_at)") == [(1,)]
+    unkeyed = {fact.table: warehouse[fact.table].drop("customer_sk", fact.merge.stamps.changed) for fact in FACTS}
+    before = contents(unkeyed, unkeyed)
+    feeds.land_moves((42, "Oak", 11))
+    with warehouse.publishing() as draft:
+        build_dimension(draft, feeds.customer_versions(), utc_now())
+        moves = rows(rekey_facts(draft, utc_now()))
+    moved = [("order_items", 3), ("orders", 230), ("payments", 64), ("returns", 87), ("shipments", 73)]
+    assert moves == [(*record, 42, 2, 3) for record in moved]
+    assert contents({name: warehouse[name].select(*table.columns) for name, table in unkeyed.items()}, before) == before

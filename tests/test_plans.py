@@ -4,11 +4,20 @@ import re
 
 import pytest
 
+from martwright.functions.times import utc_now
 from martwright.operators.history import build_periods
 from martwright.operators.quality import detect_issues
+from martwright.plans.facts import pending_changes
+from martwright.plans.load import Load, load_warehouse
 from martwright.queries import CUTOFF
-from martwright.retail.dimensions import CUSTOMER_HISTORY, current_orders
-from martwright.retail.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, landed_before, open_input
+from martwright.retail.dimensions import CUSTOMER_HISTORY, ORDERS_CURRENT, current_orders
+from martwright.retail.facts import ITEM_FACT, ORDER_FACT, SHIPMENT_FACT
+from martwright.retail.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SHIPMENTS, landed_before, open_input
+from martwright.session import configure
+from martwright.sources.id_ranges import IDS_PER_RANGE
+from martwright.sources.warehouse import Warehouse
+from tests import shop
+from tests.support import Feeds, day, rows
 
 
 @pytest.fixture
@@ -37,6 +46,55 @@ def test_all_row_rules_share_one_pruned_scan_and_parse_each_field_once(raw_table
     assert checked.count("try_cast(order_id") == 1
 
 
+def test_checking_and_typing_a_feed_is_one_scan_that_parses_each_field_once(raw_tables, plan):
+    checked = plan(ORDER_ITEMS.checked_rows(raw_tables[ORDER_ITEMS.raw], "NULL"))
+    assert _operators(checked).count("Scan") == 1
+    assert [checked.count(f"try_cast({field}#") for field in ORDER_ITEMS.fields] == [1] * len(ORDER_ITEMS.fields)
+
+
+@pytest.fixture(scope="module")
+def corrected(spark):
+    """Four orders in four id ranges, without automatic broadcasts. A parcel has moved and a line is newly staged."""
+    session = configure(spark.newSession())
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(IDS_PER_RANGE, "10")
+    feeds, warehouse, ids = Feeds(session), Warehouse.temporary(session), (5, 15, 25, 35)
+    feeds.land_moves(*((number, "Ash", 0) for number in ids))
+    feeds.land(PRODUCTS, "product_id product_name", (1, "Spade"))
+    feeds.land(ORDERS, shop.ORDER, *((number, number, day(1), 0, 0) for number in ids))
+    feeds.land(ORDER_ITEMS, shop.LINE, *((number, number, 1, None, 1, 10, 0, 0) for number in ids))
+    feeds.land(SHIPMENTS, shop.PARCEL, *((number, number, "SHIPPED", day(2), None, 1) for number in ids))
+    load_warehouse(warehouse, feeds.tables())
+    feeds.land(SHIPMENTS, shop.PARCEL, (25, 25, "DELIVERED", day(2), day(3), 1))
+    feeds.land(ORDER_ITEMS, shop.LINE, (15, 15, 1, None, 2, 10, 0, 0))
+    load = Load(warehouse, feeds.tables(), utc_now())
+    load.sales([SHIPMENT_FACT], dimensions=lambda: None)
+    load.take_in(ORDER_ITEMS)
+    return warehouse
+
+
+def _ranges_read(table, name: str) -> set[str]:
+    return {re.search(r"id_range=(\d+)", file)[1] for file in table.inputFiles() if f"/{name}/" in file}
+
+
+def test_a_corrected_table_is_read_by_a_plain_scan(corrected, plan):
+    assert _operators(plan(corrected[SHIPMENT_FACT.table])) == ["Scan", "ColumnarToRow"]
+
+
+@pytest.mark.parametrize(
+    ("fact", "record", "pruned", "most_shuffles"),
+    [(ORDER_FACT, 25, [ORDERS_CURRENT], 8), (ITEM_FACT, 15, [ORDERS_CURRENT, ORDER_ITEMS.staged], 11)],
+    ids=["order", "line"],
+)
+def test_one_correction_reads_one_partition_of_each_large_table(corrected, plan, fact, record, pruned, most_shuffles):
+    with corrected.publishing() as draft:
+        changes = pending_changes(draft, fact, utc_now())
+    assert _operators(plan(changes)).count("Exchange") <= most_shuffles
+    for name in (fact.table, "dim_customer", *pruned):
+        assert _ranges_read(changes, name) == {str(record // 10)}
+    assert rows(changes, fact.feed.key) == [(record,)]
+
+
 def test_a_cutoff_reaches_the_scan_and_versions_are_reduced_before_the_shuffle(raw_tables, plan):
     current = plan(current_orders(ORDERS.typed_rows(landed_before(raw_tables, CUTOFF)[ORDERS.raw], valid_only=True)))
     assert "LessThan(ingested_at" in current

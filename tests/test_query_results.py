@@ -2,14 +2,16 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
-from itertools import pairwise
+from itertools import groupby, pairwise, product
 
 import pytest
 
-from martwright.queries import customers, facts, intake, loads, model_sql, reports, reports_sql
+from martwright.queries import customers, facts, intake, intake_sql, loads, loads_sql, model_sql, reports
 from tests import chaos
 from tests.support import assert_same_table, database, tuples
 
+SUITE_SIZES = (("orders", 10), ("warehouse", 14))
+
 # These also run on random feeds, where the order of loads and versions matters far more often.
 ORDER_SENSITIVE = (
     loads.run_warehouse_increment,
@@ -62,20 +64,38 @@ def result(results, query, tables):
 
 
 @pytest.mark.parametrize(("query", "tables"), _on("shared", loads.backfill_warehouse_daily))
-def test_a_backfill_accounts_for_every_day_and_stages_what_one_load_stages(result, folders, tables):
+def test_a_backfill_counts_every_table_on_every_day_and_stages_what_one_load_stages(result, folders, tables):
     connection = database(folders[tables])
-    days = model_sql.per_feed("SELECT '{feed}', ingested_at::DATE, count(*) FROM raw_{feed} GROUP BY ALL")
-    assert sorted(row[:3] for row in tuples(result)) == sorted(connection.sql(days).fetchall())
-    # What becomes of a return depends on where the loads are cut.
-    totals = "SELECT source_table, sum(COLUMNS('_rows')) FROM report WHERE source_table <> 'returns' GROUP BY ALL"
-    one_load = connection.sql(reports_sql.RAW_ROW_ACCOUNTING).to_arrow_table()
-    backfilled, loaded = (connection.register("report", report).sql(totals).fetchall() for report in (result, one_load))
-    assert sorted(backfilled) == sorted(loaded)
+    days = {day for (day,) in connection.sql(model_sql.per_feed("SELECT ingested_at::DATE FROM raw_{feed}")).fetchall()}
+    loaded = dict(connection.sql(loads_sql.RUN_WAREHOUSE_LOAD).fetchall())
+    assert sorted(row[:2] for row in tuples(result)) == sorted(product(days, loaded))
+    final = {name: count for day, name, *_, count in tuples(result) if day == max(days)}
+    # The other tables depend on where loads are cut, and are compared with real daily loads in test_backfill.
+    uncut = {name for name in loaded if name.startswith(("stg_", "dim_"))} - {"stg_returns", "dim_customer"}
+    assert {name: final[name] for name in uncut} == {name: loaded[name] for name in uncut}
+
+
+@pytest.mark.parametrize(("query", "tables"), _on("random", loads.sign_off_warehouse_loads))
+def test_both_loads_are_signed_off_with_all_their_checks(result):
+    verdicts = sorted(tuples(result))
+    assert [row[:3] for row in verdicts] == [(load, *suite) for load in (1, 2) for suite in SUITE_SIZES]
+    assert all(passed + failed == ran and verdict == (rows == 0) for _, _, ran, passed, failed, rows, verdict in verdicts)
+
+
+@pytest.mark.parametrize(("query", "tables"), _on("random", loads.build_issue_ledger))
+def test_issue_ids_are_unique_across_feeds_and_greater_in_the_second_load(result, folders, tables):
+    numbered = result.sort_by("issue_id")
+    assert len(numbered["issue_id"].unique()) == len(numbered)
+    assert [load for load, _ in groupby(numbered["detected_load"].to_pylist())] == [1, 2]
+    connection = database(folders[tables]).register("ledger", result)
+    expected = connection.sql(intake_sql.RESOLVE_ITEM_PARENT_ISSUES).to_arrow_table()
+    warnings = connection.sql("FROM ledger WHERE source_table = 'order_items' AND action = 'FLAG'").to_arrow_table()
+    assert_same_table(warnings.select(expected.column_names), expected)
 
 
 @pytest.mark.parametrize(("query", "tables"), _on("shared", loads.verify_table_constraints))
 def test_a_loaded_warehouse_breaks_no_constraint(result):
-    assert len(set(result["table_name"].to_pylist())) == 25
+    assert len(set(result["table_name"].to_pylist())) == 18
     assert set(result["violations"].to_pylist()) == {0}
 
 

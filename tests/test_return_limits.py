@@ -1,5 +1,10 @@
 """The cumulative limit on returns."""
 
+import random
+from fractions import Fraction
+from itertools import accumulate
+
+from martwright.operators.running_limits import over_limit
 from martwright.retail.feeds import RETURNS
 from martwright.retail.issues import CUMULATIVE_EXCEEDS_SOLD, feed_issues
 from tests import shop
@@ -30,3 +35,27 @@ def test_an_older_version_never_steps_in_for_a_cancelled_or_rejected_one(spark):
 def test_quantities_add_up_as_written_even_on_a_hot_line(either_spark):
     requests = [(number, "0.10001", 30 - number, None) for number in range(30)]
     assert _over_limit(either_spark, 2, requests) == list(range(1, 12))
+
+
+def test_three_thirds_that_are_rounded_up_exceed_a_whole(spark):
+    assert _over_limit(spark, 1, [(number, "0.3333333333333333334", number, None) for number in range(3)]) == [3]
+
+
+def test_totals_just_over_at_and_just_under_the_limit_at_any_number_of_decimals(either_spark):
+    chance, lines = random.Random(0), []
+    for decimals in (4, 19, 40, 200):
+        for parts in (2, 12):
+            for surplus in (-1, 0, 1):
+                cuts = sorted(chance.randrange(1, 10**decimals - 1) for _ in range(parts - 1))
+                units = [end - start for start, end in zip([0, *cuts], [*cuts, 10**decimals + surplus], strict=True)]
+                lines.append([f" +0.{unit:0{decimals}}0 " for unit in units])
+    values = [(line, turn, text) for line, texts in enumerate(lines) for turn, text in enumerate(texts)]
+    returns = frame(either_spark, "line long, turn long, text string", values).selectExpr("*", "1.0000 AS sold")
+    expected = [
+        (line, turn)
+        for line, texts in enumerate(lines)
+        for turn, total in enumerate(accumulate(map(Fraction, texts)))
+        if total > 1
+    ]
+    assert len(expected) == len(lines) // 3
+    assert rows(over_limit(returns, "line", ["turn"], "text", "sold"), "line", "turn") == expected

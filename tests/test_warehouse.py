@@ -5,9 +5,10 @@ from pathlib import Path
 import pytest
 
 from martwright.errors import ConcurrentWriter, SchemaMismatch
+from martwright.plans.progress import take_changes
 from martwright.session import concurrently
+from martwright.sources.id_ranges import DEFAULT_IDS_PER_RANGE
 from martwright.sources.scratch import materialize, scratch_scope, shared_folder
-from martwright.sources.warehouse import MAX_APPENDED_FOLDERS, MAX_CORRECTION_FOLDERS
 from tests.support import frame, reopened, rows
 
 
@@ -56,7 +57,7 @@ def test_a_second_writer_is_noticed(warehouse):
 def test_a_reader_catches_up_on_what_was_written_since_it_last_published(warehouse, prices):
     def catch_up():
         with warehouse.publishing() as reading:
-            return reading.take_changes("reader", ["a"])
+            return take_changes(reading, "reader", ["a"])
 
     with warehouse.publishing() as draft:
         draft.append("a", prices((1, 10)))
@@ -66,36 +67,45 @@ def test_a_reader_catches_up_on_what_was_written_since_it_last_published(warehou
         draft.append("a", prices((2, 20)))
         draft.upsert("a", prices((1, 11)), "id")
     assert rows(catch_up().rows["a"]) == [(1, 11), (2, 20)]
-    warehouse.tidy(rewrite=True)
+    with warehouse.publishing() as draft:
+        draft.rewrite("a", lambda stored: stored)
     assert not catch_up()
+    for price in (12, 13):
+        with warehouse.publishing() as draft:
+            draft.upsert("a", prices((1, price)), "id")
+    assert catch_up().start_over
     with warehouse.publishing() as draft:
         draft.replace("a", prices())
     assert catch_up().start_over
 
 
-@pytest.mark.parametrize("size", [10, 50_000], ids=["rewritten", "corrections_gathered"])
-def test_tidying_keeps_the_rows_and_frees_folders(spark, warehouse, prices, size):
+def test_a_correction_rewrites_its_own_partition_only(warehouse, prices):
+    far, farthest = 5 * DEFAULT_IDS_PER_RANGE, 2**63 - 1
     with warehouse.publishing() as draft:
-        draft.append("a", spark.range(size, numPartitions=1).selectExpr("id", "xxhash64(id) AS price"))
-        for price in range(MAX_CORRECTION_FOLDERS - 1):
-            draft.upsert("a", prices((1, price)), "id")
-        draft.upsert("a", prices(), "id", replacing=prices((2, 0)))
-    before = rows(warehouse["a"])
-    warehouse.tidy()
-    assert rows(reopened(warehouse)["a"]) == before
-    assert len(before) == size - 1
-    unused = warehouse.unused_paths()
-    assert sum("/a/" in path for path in unused) == MAX_CORRECTION_FOLDERS + (size == 10)
-    assert not {Path(file).parent.name for file in warehouse["a"].inputFiles()} & {Path(name).name for name in unused}
-
-
-def test_many_small_appends_are_gathered(warehouse, prices):
+        draft.upsert("a", prices((1, 10), (2, 20), (far, 30), (farthest, 40), (-farthest - 1, 50)), "id")
+    before = set(warehouse["a"].inputFiles())
     with warehouse.publishing() as draft:
-        for id_ in range(MAX_APPENDED_FOLDERS):
-            draft.append("a", prices((id_, 0)))
-    warehouse.tidy()
-    assert rows(warehouse["a"]) == [(id_, 0) for id_ in range(MAX_APPENDED_FOLDERS)]
-    assert len({Path(file).parent for file in warehouse["a"].inputFiles()}) == MAX_APPENDED_FOLDERS // 2 + 1
+        draft.upsert("a", prices((far, 31)), "id")
+    assert {Path(file).parent.name for file in before ^ set(warehouse["a"].inputFiles())} == {"id_range=5"}
+    wanted = warehouse.ids_in(prices((far, 0), (farthest, 0), (-farthest - 1, 0)), "id")
+    assert rows(warehouse.near("a", wanted), "price") == [(31,), (40,), (50,)]
+
+
+def test_only_a_greater_version_takes_a_stored_rows_place(warehouse, prices):
+    for versions in (prices((1, 10), (2, 20)), prices((1, 9), (2, 21), (2, 22), (3, 30))):
+        with warehouse.publishing() as draft:
+            seen = draft.table("a").last_load if "a" in draft else 0
+            draft.keep_latest("a", versions, "id", ["price"])
+    assert rows(warehouse["a"]) == [(1, 10), (2, 22), (3, 30)]
+    assert rows(warehouse.since("a", seen)) == [(2, 22), (3, 30)]
+
+
+def test_sections_are_written_apart_and_read_as_one_table(warehouse, prices):
+    for number in (1, 2):
+        with warehouse.publishing() as draft:
+            draft.append(f"a.part{number}", prices((number, 0)))
+    assert list(warehouse) == ["a", "a.part1", "a.part2"]
+    assert rows(reopened(warehouse)["a"]) == [(1, 0), (2, 0)]
 
 
 def test_writing_apart_gives_an_empty_side_no_folder(warehouse, prices):

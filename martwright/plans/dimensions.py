@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from martwright.operators.merge import changed_rows
 from martwright.plans.progress import take_changes
 from martwright.retail.dimensions import ORDER_RANK, ORDERS_CURRENT, OverwrittenDimension
+from martwright.sources.id_ranges import Ids
 from martwright.sources.warehouse import Draft
 
 
@@ -29,8 +30,8 @@ def refresh_dimension(draft: Draft, dimension: OverwrittenDimension, now: dateti
     if changes.start_over:
         merge_dimension(draft, dimension, draft[staged], now)
     elif changes:
-        ids = draft.ids_in(changes.rows[staged], dimension.feed.key)
-        _merge(draft, dimension, *(ids.narrow(draft.near(name, ids)) for name in (staged, dimension.table)), now)
+        ids = Ids(changes.rows[staged], dimension.feed.key)
+        _merge(draft, dimension, draft.having(staged, ids), draft.having(dimension.table, ids), now)
 
 
 def merge_current_orders(draft: Draft, versions: DataFrame) -> None:

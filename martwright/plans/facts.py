@@ -34,6 +34,7 @@ from martwright.retail.facts import (
     Fact,
 )
 from martwright.session import concurrently
+from martwright.sources.id_ranges import Ids
 from martwright.sources.scratch import materialize
 from martwright.sources.warehouse import Draft, Written
 
@@ -97,8 +98,8 @@ def _narrowed(draft: Draft, fact: Fact, changed: Mapping[str, DataFrame]) -> dic
     """The stored fact and its inputs, cut down to the affected records, then their parents, then their customers."""
 
     def around(rows: DataFrame, column: str, *names: str) -> dict[str, DataFrame]:
-        ids = draft.ids_in(rows, column)
-        return {name: ids.narrow(draft.near(name, ids)) for name in names}
+        ids = Ids(rows, column)
+        return {name: draft.having(name, ids) for name in names}
 
     key = fact.feed.key
     reached = union_all(_reached(draft, fact, table, rows).select(key) for table, rows in changed.items())
@@ -110,7 +111,7 @@ def _narrowed(draft: Draft, fact: Fact, changed: Mapping[str, DataFrame]) -> dic
         links = [(fact.versions, "order_id", ORDERS_CURRENT), (ORDERS_CURRENT, "customer_id", DIM_CUSTOMER)]
     for child, column, parent in links:
         if parent not in tables:
-            tables |= around(tables[child], column, parent) if draft.is_partitioned(parent) else {parent: draft[parent]}
+            tables |= around(tables[child], column, parent) if draft.table(parent).width else {parent: draft[parent]}
     return tables | {name: draft[name] for name in UPSTREAM[fact] if name not in tables}
 
 
@@ -123,7 +124,7 @@ def _reached(draft: Draft, fact: Fact, table: str, changed: DataFrame) -> DataFr
     if table == DIM_CUSTOMER:
         return _reached_by_periods(draft, fact, changed)
     if table == ORDERS_CURRENT:
-        return with_keys(draft.near(fact.versions, draft.ids_in(changed, "order_id")), changed, "order_id")
+        return with_keys(draft.near(fact.versions, Ids(changed, "order_id")), changed, "order_id")
     # A product's or seller's key never changes, so only its arrival matters.
     link = "product_id" if table == DIM_PRODUCT.table else "seller_id"
     return with_keys(draft[fact.versions], changed.where("created_at = updated_at"), link)

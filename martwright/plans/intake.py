@@ -21,6 +21,7 @@ from martwright.retail.issues import (
     new_duplicate_orders,
     returns_to_check,
 )
+from martwright.sources.id_ranges import Ids
 from martwright.sources.warehouse import Draft, Tables, Written
 
 # The id of every raw order as it was sent, rejected ones included, partitioned like the staged orders.
@@ -183,7 +184,7 @@ def take_in(draft: Draft, feed: Feed, arrivals: Arrivals, raw: DataFrame, now: d
     else:
         if feed is ORDER_ITEMS and parents:
             resolve_order_warnings(draft, parents.rows[feed.parent], now)
-        named = draft.ids_in(arrivals.rows.selectExpr(f"{as_id('order_id')} AS order_id"), "order_id")
+        named = Ids(arrivals.rows.selectExpr(f"{as_id('order_id')} AS order_id"), "order_id")
         orders = union_all([draft.near(ORDERS.staged, named), *parents.rows.values()])
         check_and_stage(draft, feed, arrivals.rows, now, orders, draft.near(LANDED_ORDERS, named))
 

@@ -1,0 +1,28 @@
+"""Choose the width of a table's id ranges from the table itself, since ids may lie densely or far apart."""
+
+from martwright.sources.id_ranges import PARTITIONS
+from martwright.sources.warehouse import Draft, Warehouse
+
+PARTITION_BYTES = "spark.martwright.partitionBytes"
+DEFAULT_PARTITION_BYTES = 256 << 20
+
+# A table is partitioned anew each time that it has grown this much, so all rewriting adds up to a part of its size.
+GROWTH = 4
+
+
+def split_outgrown_tables(warehouse: Warehouse) -> None:
+    """Give narrower ranges to each table whose latest partition has outgrown its size. Rows stay as they are."""
+    target = int(warehouse.spark.conf.get(PARTITION_BYTES, str(DEFAULT_PARTITION_BYTES)))
+    for name, table in warehouse.stored().items():
+        if table.by and sum(map(warehouse.folder.size, table.latest_partition)) > GROWTH * target:
+            with warehouse.publishing() as draft:
+                _split(draft, name, target)
+
+
+def _split(draft: Draft, name: str, target: int) -> None:
+    table = draft.table(name)
+    wanted = min(sum(map(draft.folder.size, table.folders)) // target, PARTITIONS)
+    low, high = draft[name].selectExpr(f"percentile_approx(nvl({table.by}, 0), array(0.01, 0.99))").first()[0]
+    width = (high - low) // wanted + 1
+    if table.width is None or 2 * width <= table.width:
+        draft.repartition(name, width)

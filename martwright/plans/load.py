@@ -13,6 +13,7 @@ from martwright.plans import customers
 from martwright.plans.dimensions import merge_current_orders, refresh_dimension
 from martwright.plans.facts import UPSTREAM, refresh_fact
 from martwright.plans.intake import find_arrivals, take_in
+from martwright.plans.layout import split_outgrown_tables
 from martwright.plans.progress import mark_as_read, take_changes
 from martwright.plans.run_log import Run, logged_run
 from martwright.plans.sign_off import record_audit
@@ -142,6 +143,7 @@ def load_warehouse(
         load = Load(warehouse, raw_tables, run.started_at, strict)
         load.sales(FACTS, load.dimensions)
         run.watermark_after, run.rows_in_batch = customers.stored_mark(warehouse), sum(load.rows_taken.values())
+        split_outgrown_tables(warehouse)
         if audit:
             record_audit(draft, ChainMap(warehouse, {feed.raw: raw_tables[feed.raw] for feed in FEEDS}), run.run_id)
     return run

@@ -1,17 +1,17 @@
 """How tables are partitioned by id, and where in them a set of ids lies.
 
-Source systems hand out ids in rising order, so a day's rows and corrections fall in few ranges. Range numbers wrap
-around, which bounds the number of partitions whatever the ids are.
+Source systems hand out ids in runs, so a day's rows and corrections fall in few ranges. How wide a range is depends on
+how densely a table's ids lie (see `plans.layout`); a table without a width is one partition. Range numbers wrap around,
+which bounds the number of partitions whatever the ids are.
 """
 
-from functools import cached_property
+from functools import cache
 from itertools import batched
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 IDS_PER_RANGE = "spark.martwright.idsPerRange"
-DEFAULT_IDS_PER_RANGE = 1 << 24
 PARTITIONS = 4096
 
 # A scan is given at most this many spans to skip row groups by; neighbouring spans are joined to get there.
@@ -21,48 +21,46 @@ MAX_SPANS = 16
 FEW_IDS = 1_000_000
 
 
-def ids_per_range(spark: SparkSession) -> int:
-    """The width of the id ranges for a new warehouse. An existing one keeps the width that it was made with."""
-    return int(spark.conf.get(IDS_PER_RANGE, str(DEFAULT_IDS_PER_RANGE)))
+def first_width(spark: SparkSession, column: str | None) -> int | None:
+    """The width that the session asks for, as `spark.martwright.idsPerRange.<column>`, for a new table."""
+    width = spark.conf.get(f"{IDS_PER_RANGE}.{column}", None)
+    return int(width) if width else None
 
 
-def partition_of(column: str, width: int) -> str:
+def partition_of(column: str | None, width: int | None) -> str:
     """SQL for the partition of an id. Null goes with 0."""
-    return f"pmod(nvl({column}, 0) DIV {width}, {PARTITIONS})"
+    return f"pmod(nvl({column}, 0) DIV {width}, {PARTITIONS})" if width else "0L"
 
 
 class Ids:
-    """The values in a column of some rows. Spark is asked where they lie only once, and only if that matters."""
+    """The values in a column of some rows. Spark is asked where they lie only when that matters, and only once."""
 
-    def __init__(self, rows: DataFrame, column: str, width: int):
+    def __init__(self, rows: DataFrame, column: str):
         self.column = column
         self._rows = rows.select(column)
-        self._width = width
+        self._summary = cache(self._summarise)
 
-    @cached_property
-    def _summary(self) -> list[Row]:
+    def _summarise(self, width: int | None) -> list[Row]:
         """One row per partition."""
-        ids = self._rows.toDF("id").groupBy(F.expr(f"{partition_of('id', self._width)} AS partition"))
+        ids = self._rows.toDF("id").selectExpr("id", f"{partition_of('id', width)} AS partition").groupBy("partition")
         measures = "count(*) AS rows", "count_if(id IS NULL) AS nulls", "min(id) AS low", "max(id) AS high"
         return ids.agg(*map(F.expr, measures)).collect()
 
-    @cached_property
-    def partitions(self) -> frozenset[int]:
-        return frozenset(row.partition for row in self._summary)
+    def partitions(self, width: int | None) -> set[int]:
+        return {row.partition for row in self._summary(width)}
 
-    @property
-    def condition(self) -> str:
+    def condition(self, width: int | None) -> str:
         """SQL that all the ids meet, in a form that a Parquet scan can use."""
-        spans = sorted((row.low, row.high) for row in self._summary if row.low is not None)
+        spans = sorted((row.low, row.high) for row in self._summary(width) if row.low is not None)
         tests = [
             f"{self.column} BETWEEN {group[0][0]}L AND {max(high for _, high in group)}L"
             for group in batched(spans, len(spans) // MAX_SPANS + 1)
         ]
-        if any(row.nulls for row in self._summary):
+        if any(row.nulls for row in self._summary(width)):
             tests.append(f"{self.column} IS NULL")
         return " OR ".join(tests) or "false"
 
-    def narrow(self, rows: DataFrame) -> DataFrame:
-        """If the ids are few, only the rows that have one of them; otherwise all. Neither way shuffles the rows."""
-        are_few = sum(row.rows for row in self._summary) <= FEW_IDS
-        return rows.join(F.broadcast(self._rows), self.column, "left_semi") if are_few else rows
+    def narrow(self, rows: DataFrame, width: int | None) -> DataFrame:
+        """The rows that have one of the ids. If those are few, the rows are not shuffled."""
+        are_few = sum(row.rows for row in self._summary(width)) <= FEW_IDS
+        return rows.join(F.broadcast(self._rows) if are_few else self._rows, self.column, "left_semi")

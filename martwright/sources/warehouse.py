@@ -24,7 +24,7 @@ from martwright.operators.joins import Key, key_columns, union_all
 from martwright.operators.versions import latest_version
 from martwright.session import configure
 from martwright.sources.files import Folder
-from martwright.sources.id_ranges import Ids, ids_per_range, partition_of
+from martwright.sources.id_ranges import Ids, first_width, partition_of
 from martwright.sources.scratch import scratch_location
 
 RECORDS = "_published"
@@ -54,6 +54,7 @@ class Written:
     folders: tuple[str, ...]
     rows: DataFrame
     by: str | None
+    width: int | None
 
     def select(self, *columns: str) -> Self:
         return replace(self, rows=self.rows.select(*columns))
@@ -64,7 +65,7 @@ class Written:
 
 @dataclass(frozen=True)
 class Table:
-    """A table's columns and folders, the id that it is partitioned `by`, and the last load that changed it.
+    """A table's columns and folders, the id and the `width` of its ranges, and the last load that changed it.
 
     A reader that has seen load `settled_load` finds every later change by its load id. One that is further behind
     could miss rows that have since been overwritten or removed.
@@ -73,9 +74,15 @@ class Table:
     columns: dict[str, str]
     folders: list[str]
     by: str | None
+    width: int | None
     last_load: int
     settled_load: int
 
+    @property
+    def latest_partition(self) -> list[str]:
+        """The folders of the partition that was written last."""
+        return [folder for folder in self.folders if _partition(folder) == _partition(self.folders[-1])]
+
 
 class Tables(Mapping[str, DataFrame]):
     """Stored tables by name, and the marks that say how far each job has come.
@@ -83,12 +90,11 @@ class Tables(Mapping[str, DataFrame]):
     Tables named `whole.section` are written independently of each other, and can also be read together as `whole`.
     """
 
-    def __init__(self, spark: SparkSession, folder: Folder, tables: Mapping[str, Table], marks: Mapping, width: int):
+    def __init__(self, spark: SparkSession, folder: Folder, tables: Mapping[str, Table], marks: Mapping[str, Any]):
         self.spark = spark
         self.folder = folder
         self.marks = marks
         self._tables = tables
-        self._width = width
 
     def __iter__(self) -> Iterator[str]:
         return iter(sorted({name for stored in tuple(self._tables) for name in (stored, stored.partition(".")[0])}))
@@ -108,6 +114,10 @@ class Tables(Mapping[str, DataFrame]):
     def _sections(self, name: object) -> list[Table]:
         return [self._tables[stored] for stored in tuple(self._tables) if name in (stored, stored.partition(".")[0])]
 
+    def stored(self) -> dict[str, Table]:
+        """What the record says about every table or section."""
+        return dict(self._tables)
+
     def table(self, name: str) -> Table:
         """What the record says about a table."""
         if name not in self._tables:
@@ -120,21 +130,18 @@ class Tables(Mapping[str, DataFrame]):
         newer = (folder for folder in table.folders if _written_by(folder) > load_id)
         return self._read(newer, table.columns | {LOAD_ID: "bigint"}).where(f"{LOAD_ID} > {load_id}").drop(LOAD_ID)
 
-    def ids_in(self, rows: DataFrame, column: str) -> Ids:
-        """The values of a column, to read tables `near`."""
-        return Ids(rows, column, self._width)
-
-    def is_partitioned(self, name: str) -> bool:
-        """Whether a table has outgrown one partition, so that leaving some out can save anything."""
-        return len(set(map(_partition, self.table(name).folders))) > 1
-
     def near(self, name: str, ids: Ids) -> DataFrame:
         """A part of a table with all rows of some ids. Other partitions are not listed, nor other row groups read."""
         table = self.table(name)
-        if not self.is_partitioned(name):
+        if not table.width:
             return self[name]
-        folders = (folder for folder in table.folders if table.by != ids.column or _partition(folder) in ids.partitions)
-        return self._read(folders, table.columns).where(ids.condition)
+        wanted = ids.partitions(table.width)
+        folders = (folder for folder in table.folders if table.by != ids.column or _partition(folder) in wanted)
+        return self._read(folders, table.columns).where(ids.condition(table.width))
+
+    def having(self, name: str, ids: Ids) -> DataFrame:
+        """Exactly the rows of a table that have one of some ids."""
+        return ids.narrow(self.near(name, ids), self.table(name).width)
 
     def _read(self, folders: Iterable[str], columns: Mapping[str, str]) -> DataFrame:
         locations = [self.folder / name for name in folders]
@@ -150,7 +157,7 @@ class Draft(Tables):
 
     def __init__(self, warehouse: "Warehouse", tables: dict[str, Table], marks: dict[str, Any]):
         visible = ChainMap(tables, warehouse._tables), ChainMap(marks, warehouse.marks)
-        super().__init__(warehouse.spark, warehouse.folder, *visible, warehouse._width)
+        super().__init__(warehouse.spark, warehouse.folder, *visible)
         self.warehouse = warehouse
         self.load_id = warehouse.next_number()
 
@@ -158,13 +165,14 @@ class Draft(Tables):
         """Put rows on storage in one pass, apart for each of the values in `parts` that a SQL expression takes."""
         root, columns = f"{name}/{self.load_id:08}-{uuid4().hex}", dict(rows.dtypes)
         stamp = [] if columns.pop(LOAD_ID, None) else [f"{self.load_id}L AS {LOAD_ID}"]
-        placed = rows.selectExpr("*", *stamp, f"{part} AS part", f"{partition_of(by or '0', self._width)} AS id_range")
-        if by and int(self.spark.conf.get("spark.sql.shuffle.partitions")) > FEW_TASKS:
+        width = self.table(name).width if name in self and self.table(name).by == by else first_width(self.spark, by)
+        placed = rows.selectExpr("*", *stamp, f"{part} AS part", f"{partition_of(by, width)} AS id_range")
+        if width and int(self.spark.conf.get("spark.sql.shuffle.partitions")) > FEW_TASKS:
             placed = placed.hint("rebalance", "part", "id_range")
         placed.write.partitionBy("part", "id_range").parquet(self.folder / root)
         leaves = self.folder.matching(f"{root}/{_LEAVES}")
         of_parts = (tuple(leaf for leaf in leaves if leaf.startswith(f"{root}/part={value}/")) for value in parts)
-        return [Written(folders, self._read(folders, columns), by) for folders in of_parts]
+        return [Written(folders, self._read(folders, columns), by, width) for folders in of_parts]
 
     def write_apart(self, name: str, rows: DataFrame, aside: str, by: str | None = None) -> list[Written]:
         """Put on storage, in one pass, the rows that do not meet a SQL condition and those that do."""
@@ -180,7 +188,7 @@ class Draft(Tables):
         """Make the rows the table's whole content, and return them as stored."""
         written = self.write(name, rows, by)
         columns = dict(written.rows.dtypes)
-        self._tables[name] = Table(columns, [*written.folders], written.by, self.load_id, self.load_id)
+        self._tables[name] = Table(columns, [*written.folders], written.by, written.width, self.load_id, self.load_id)
         return written.rows
 
     def append(self, name: str, rows: DataFrame | Written, by: str | None = None) -> DataFrame:
@@ -210,7 +218,7 @@ class Draft(Tables):
         written = self._fitting(name, rows)
         touched, outdated = set(map(_partition, written.folders)), [written.rows]
         if replacing is not None:
-            touched |= self.ids_in(replacing.selectExpr(f"{written.by or '0'} AS id"), "id").partitions
+            touched |= Ids(replacing, written.by).partitions(written.width) if written.width else {0}
             outdated.append(replacing)
         keys = union_all(rows.select(*key) for rows in outdated)
         if touched:
@@ -247,11 +255,16 @@ class Draft(Tables):
             others = [folder for folder in table.folders if folder not in chosen]
             self._tables[name] = replace(table, folders=[*others, *written.folders])
 
+    def repartition(self, name: str, width: int) -> None:
+        """Write a table anew in ranges of another width."""
+        self._tables[name] = replace(self.table(name), width=width)
+        self.rewrite(name, lambda rows: rows)
+
     def _fitting(self, name: str, rows: DataFrame | Written) -> Written:
         written, table = self.write(name, rows), self.table(name)
         if lacking := table.columns.items() - set(written.rows.dtypes):
             raise SchemaMismatch(f"Rows for {name} lack the columns {sorted(lacking)}.")
-        return written if written.by == table.by else self.write(name, written.rows)
+        return written if (written.by, written.width) == (table.by, table.width) else self.write(name, written.rows)
 
 
 class Warehouse(Tables):
@@ -260,10 +273,10 @@ class Warehouse(Tables):
     def __init__(self, spark: SparkSession, location: str):
         folder = Folder(configure(spark), location)
         newest = folder.last_matching(f"{RECORDS}/*.json")
-        empty = {"number": 0, "issued": 0, "ids_per_range": ids_per_range(spark), "tables": {}, "marks": {}}
+        empty = {"number": 0, "issued": 0, "tables": {}, "marks": {}}
         record = json.loads(folder.read_text(newest)) if newest else empty
         tables = {name: Table(**table) for name, table in record["tables"].items()}
-        super().__init__(spark, folder, tables, record["marks"], record["ids_per_range"])
+        super().__init__(spark, folder, tables, record["marks"])
         self._number, self._issued = record["number"], record["issued"]
         self._lock = Lock()
 
@@ -290,7 +303,7 @@ class Warehouse(Tables):
             record = {"tables": self._tables | tables, "marks": self.marks | marks}
             if record["tables"] == self._tables and record["marks"] == self.marks:
                 return
-            record |= {"number": self._number + 1, "issued": self._issued, "ids_per_range": self._width}
+            record |= {"number": self._number + 1, "issued": self._issued}
             name = f"{RECORDS}/{record['number']:012}.json"
             if not self.folder.create_file(name, json.dumps(record, default=asdict).encode()):
                 raise ConcurrentWriter(f"Another process has published to {self.folder.location}.")

@@ -57,7 +57,8 @@ def corrected(spark):
     """Four orders in four id ranges, without automatic broadcasts. A parcel has moved and a line is newly staged."""
     session = configure(spark.newSession())
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set(IDS_PER_RANGE, "10")
+    for feed in (CUSTOMERS, ORDERS, ORDER_ITEMS, SHIPMENTS):
+        session.conf.set(f"{IDS_PER_RANGE}.{feed.key}", "10")
     feeds, warehouse, ids = Feeds(session), Warehouse.temporary(session), (5, 15, 25, 35)
     feeds.land_moves(*((number, "Ash", 0) for number in ids))
     feeds.land(PRODUCTS, "product_id product_name", (1, "Spade"))

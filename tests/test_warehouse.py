@@ -5,10 +5,12 @@ from pathlib import Path
 import pytest
 
 from martwright.errors import ConcurrentWriter, SchemaMismatch
+from martwright.plans.layout import PARTITION_BYTES, split_outgrown_tables
 from martwright.plans.progress import take_changes
 from martwright.session import concurrently
-from martwright.sources.id_ranges import DEFAULT_IDS_PER_RANGE
+from martwright.sources.id_ranges import Ids
 from martwright.sources.scratch import materialize, scratch_scope, shared_folder
+from martwright.sources.warehouse import Warehouse
 from tests.support import frame, reopened, rows
 
 
@@ -80,17 +82,32 @@ def test_a_reader_catches_up_on_what_was_written_since_it_last_published(warehou
 
 
 def test_a_correction_rewrites_its_own_partition_only(warehouse, prices):
-    far, farthest = 5 * DEFAULT_IDS_PER_RANGE, 2**63 - 1
+    far, farthest = 5000, 2**63 - 1
     with warehouse.publishing() as draft:
         draft.upsert("a", prices((1, 10), (2, 20), (far, 30), (farthest, 40), (-farthest - 1, 50)), "id")
+        draft.repartition("a", 1000)
     before = set(warehouse["a"].inputFiles())
     with warehouse.publishing() as draft:
         draft.upsert("a", prices((far, 31)), "id")
     assert {Path(file).parent.name for file in before ^ set(warehouse["a"].inputFiles())} == {"id_range=5"}
-    wanted = warehouse.ids_in(prices((far, 0), (farthest, 0), (-farthest - 1, 0)), "id")
+    wanted = Ids(prices((far, 0), (farthest, 0), (-farthest - 1, 0)), "id")
     assert rows(warehouse.near("a", wanted), "price") == [(31,), (40,), (50,)]
 
 
+@pytest.mark.parametrize("gap", [1, 10**12], ids=["dense", "sparse"])
+def test_a_table_is_split_by_its_size_however_far_apart_its_ids_lie(spark, tmp_path, gap):
+    session = spark.newSession()
+    session.conf.set(PARTITION_BYTES, "20000")
+    warehouse = Warehouse(session, str(tmp_path))
+    with warehouse.publishing() as draft:
+        draft.upsert("a", session.range(10_000, numPartitions=1).selectExpr(f"id * {gap} AS id", "xxhash64(id) x"), "id")
+    before, loaded = rows(warehouse["a"]), warehouse.table("a").last_load
+    split_outgrown_tables(warehouse)
+    assert 5 <= len(warehouse.table("a").folders) <= 10
+    assert rows(warehouse["a"]) == before
+    assert warehouse.since("a", loaded).isEmpty()
+
+
 def test_only_a_greater_version_takes_a_stored_rows_place(warehouse, prices):
     for versions in (prices((1, 10), (2, 20)), prices((1, 9), (2, 21), (2, 22), (3, 30))):
         with warehouse.publishing() as draft:

@@ -105,13 +105,12 @@ def _seeds(docs: DataFrame, items: DataFrame, sensitivity: Sensitivity) -> DataF
             hashes, firsts, bounds = words.ngrams(sensitivity.seed_words)
             of_words = chances.value[_slots(words.hashes, WORD_BITS)].astype(float)
             chance = sum(of_words[firsts + shift] for shift in range(sensitivity.seed_words))
-            owners = batch.select(["item", "reach"]).take(row_numbers(bounds))
-            yield owners.append_column("seed", pa.array(hashes.view(np.int64))).append_column("chance", pa.array(chance))
+            owners = {name: batch[name].take(row_numbers(bounds)) for name in ("item", "reach")}
+            yield pa.record_batch(owners | {"seed": hashes.view(np.int64), "chance": chance})
 
     ngrams = items.mapInArrow(list_ngrams, "item long, reach int, seed long, chance double").distinct()
-    ranked = lookup(ngrams, ngrams.groupBy("seed").count(), "seed").selectExpr(
-        "*", f"percent_rank() OVER (PARTITION BY item ORDER BY greatest(count, {sensitivity.rare_items}), chance) AS rank"
-    )
+    rank = f"percent_rank() OVER (PARTITION BY item ORDER BY greatest(count, {sensitivity.rare_items}), chance)"
+    ranked = lookup(ngrams, ngrams.groupBy("seed").count(), "seed").selectExpr("*", f"{rank} AS rank")
     rare = (F.exp("chance") <= sensitivity.rare_chance) & (F.col("count") <= sensitivity.rare_items)
     return materialize(ranked.where(rare | (F.col("rank") <= 0.5)).select("seed", "item", "reach"), "seeds")
 
@@ -179,7 +178,8 @@ def _align_passages(
 def _findings(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity) -> DataFrame:
     prepare(docs.sparkSession)
     items = benchmark.where("text IS NOT NULL").groupBy("text").agg(F.min("item_id").alias("item_id"))
-    items = materialize(items.selectExpr("*", "monotonically_increasing_id() AS item", "length(text) AS reach"), "items")
+    items = items.selectExpr("*", "monotonically_increasing_id() AS item", "length(text) AS reach")
+    items = materialize(items, "items")
     seeds = _seeds(docs, items, sensitivity)
     screened = _screened(docs, seeds, sensitivity.seed_words)
 
@@ -189,7 +189,8 @@ def _findings(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity) -
         return map(partial(pa.array, type=alignment), _align_passages(batches, sensitivity))
 
     pairs = lookup(materialize(_passages(screened, seeds), "passages"), items, "item")
-    scored = materialize(pairs.select("row", "item", "item_id", "offset", aligned("text", "passage").alias("a")), "scores")
+    scored = pairs.select("row", "item", "item_id", "offset", aligned("text", "passage").alias("a"))
+    scored = materialize(scored, "alignments")
     match = "struct(-a.score AS rank, item_id, a.score, offset + a.start AS span_start, offset + a.end AS span_end)"
     best = scored.where("a IS NOT NULL").groupBy("row").agg(
         F.expr(f"min({match}) AS best"), F.expr("size(collect_set(item)) AS n_items")

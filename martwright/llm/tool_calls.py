@@ -166,9 +166,8 @@ def link_tool_calls(turns: DataFrame, tools: Tools) -> DataFrame:
     links = materialize(links, "links").hint("shuffle_hash")
     needs = lookup(messages.selectExpr("conversation", "place", "explode(needs) AS call_id"), links, link_key, "left")
     unmet = needs.where("answered IS NULL OR called IS NULL OR called.step >= place.step")
-    linked = flag_keys(
-        lookup(messages.where("call_id IS NOT NULL"), links, link_key, "left"), unmet, ["conversation", "place"], "unmet"
-    )
+    linked = lookup(messages.where("call_id IS NOT NULL"), links, link_key, "left")
+    linked = flag_keys(linked, unmet, ["conversation", "place"], "unmet")
     found = """array(
         if(kind = 'call' AND place != called, 'duplicate_id', NULL),
         if(kind = 'call' AND answered IS NULL, 'unanswered', NULL),

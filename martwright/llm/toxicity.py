@@ -138,7 +138,7 @@ def _learn_insults(examples: DataFrame) -> dict[str, float]:
 
 
 def _calibrate(scored: pa.Table) -> tuple[float, ...]:
-    """Fit a logistic regression that is drawn towards the prior. Steps use a bound on the curvature, so never diverge."""
+    """Fit a logistic regression, drawn towards the prior. Steps use a bound on the curvature, so never diverge."""
     features, toxic = _features(scored["evidence"].to_numpy(), scored["n_words"].to_numpy()), scored["toxic"].to_numpy()
     step = np.linalg.inv(features.T @ features / 4 + PRIOR_PULL * np.eye(len(PRIOR)))
     fitted = np.array(PRIOR)

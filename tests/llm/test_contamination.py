@@ -60,7 +60,8 @@ def test_odd_rows_and_an_item_that_a_third_of_all_documents_hold(spark):
     item = " ".join(random_words(chance, 15))
     texts = [(n, " ".join(random_words(chance, 9)) + " " + item * (n % 3 == 0)) for n in range(3, 90)]
     texts += [(None, item), (None, None), (1, ""), (1, item), (1, item), (2, "pad " * 400_000 + item)]
-    docs, benchmark = documents(spark, texts), _benchmark(spark, [(7, item), (5, item), (None, None), (1, ""), (2, "pad")])
+    docs = documents(spark, texts)
+    benchmark = _benchmark(spark, [(7, item), (5, item), (None, None), (1, ""), (2, "pad")])
     leaks = sorted(((doc_id, 5) for doc_id, text in texts if item in (text or "")), key=lambda row: row[0] or 0)
     assert rows(find_contamination(docs, benchmark).where("contaminated"), "doc_id", "item_id") == leaks
     assert rows(drop_contaminated(docs, benchmark)) == rows(docs.where(f"NOT contains(nvl(text, ''), '{item}')"))

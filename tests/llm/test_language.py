@@ -72,7 +72,8 @@ def test_odd_texts_and_an_even_mixture(spark, model):
 @pytest.mark.parametrize(("examples", "language"), [([], "und"), ([(1, "only one", "xx")], "xx")])
 def test_no_language_or_a_single_one_rejects_no_text_with_letters(spark, examples, language):
     model = train_language_model(frame(spark, LABELLED, examples))
-    assert rows(identify_languages(documents(spark, [(1, "word")]), model), "lang_pred", "rejected") == [(language, False)]
+    identified = identify_languages(documents(spark, [(1, "word")]), model)
+    assert rows(identified, "lang_pred", "rejected") == [(language, False)]
 
 
 def test_held_out_documents_get_their_language(spark, data_dir):

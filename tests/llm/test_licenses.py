@@ -10,7 +10,8 @@ from tests.support import rows
 
 @pytest.fixture(scope="module")
 def index(spark):
-    return index_licenses(documents(spark, enumerate(["the public license of a general", "a public license", "license"])))
+    texts = "the public license of a general", "a public license", "license"
+    return index_licenses(documents(spark, enumerate(texts)))
 
 
 def test_the_rarest_key_words_are_the_anchors(index):
@@ -43,7 +44,8 @@ def test_key_phrases_are_mandatory_and_other_words_only_lower_the_score(spark, i
         "Permission is hereby denied, free of charge, to any person obtaining a copy of this software",
         "Obtaining a copy: permission is hereby granted, free of charge",
     ]
-    edited, denied, reordered = rows(scan_licenses(documents(spark, enumerate(texts)), index), "doc_id", "labels", "score")
+    scanned = scan_licenses(documents(spark, enumerate(texts)), index)
+    edited, denied, reordered = rows(scanned, "doc_id", "labels", "score")
     assert edited[1] == "mit" and 0.5 < edited[2] < 1
     assert denied[1:] == reordered[1:] == ("", 0)
 

@@ -75,7 +75,8 @@ def test_each_stage_drops_its_own_cases_and_keeps_whole_rows(spark, tmp_path):
 
 def test_empty_tables_give_empty_results(spark, data_dir, tmp_path):
     for name in ("documents", "pages", "labels", "benchmark", "conversations"):
-        pq.write_table(pq.read_schema(data_dir / "sf0.001" / f"{name}.parquet").empty_table(), tmp_path / f"{name}.parquet")
+        schema = pq.read_schema(data_dir / "sf0.001" / f"{name}.parquet")
+        pq.write_table(schema.empty_table(), tmp_path / f"{name}.parquet")
 
     def conversations(session, folder):
         return serialise_conversations(link_tool_calls(queries.table(session, folder, "conversations"), {}))

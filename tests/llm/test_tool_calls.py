@@ -41,7 +41,8 @@ def _outline(spark, *texts: str) -> list[str]:
     for place, (position, kind, text, problems) in enumerate(rows(linked, "position", "kind", "json", "problems")):
         assert position == place
         message = json.loads(text)
-        outline.append(" ".join([message["content"] if kind == "text" else "?!"[kind == "result"] + message["id"], *problems]))
+        name = message["content"] if kind == "text" else {"call": "?", "result": "!"}[kind] + message["id"]
+        outline.append(" ".join([name, *problems]))
     return outline
 
 

@@ -45,7 +45,8 @@ def test_the_composed_machine_equals_running_the_transducers_in_turn():
                 state, output, factor = machine.arcs[state][symbol]
                 written.append((output, weight * factor))
             tokens = written
-        assert grammar().score(clause) == pytest.approx(sum(weight for symbol, weight in tokens if symbol >= Symbol.ABUSE))
+        matched = sum(weight for symbol, weight in tokens if symbol in (Symbol.ABUSE, Symbol.MENACE))
+        assert grammar().score(clause) == pytest.approx(matched)
 
 
 def test_odd_documents_are_scored_each_by_itself(spark):
@@ -66,7 +67,8 @@ def test_labels_teach_new_insults_and_their_inflections(spark):
 
 
 def test_without_labels_the_model_is_the_plain_grammar(spark):
-    assert train_toxicity_model(documents(spark, [(1, "a")]), frame(spark, "doc_id long, toxic int", [])) == ToxicityModel()
+    no_labels = frame(spark, "doc_id long, toxic int", [])
+    assert train_toxicity_model(documents(spark, [(1, "a")]), no_labels) == ToxicityModel()
 
 
 def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark, data_dir):

@@ -66,5 +66,6 @@ def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
 
 def test_unusable_rules_are_left_out_and_a_block_wins_a_tie(spark):
     listed = [("site", "a.org", verdict) for verdict in ("allow", "block", "block", None)]
-    rules = frame(spark, "kind string, rule string, verdict string", [*listed, ("site", None, "block"), (None, "", None)])
+    listed += [("site", None, "block"), (None, "", None)]
+    rules = frame(spark, "kind string, rule string, verdict string", listed)
     assert _judged(_pages(spark, ["http://a.org", "http://a.organic/"]), rules, "verdict") == [("block",), ("allow",)]

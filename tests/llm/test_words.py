@@ -26,7 +26,8 @@ def test_words_and_their_hashes_follow_the_lower_cased_runs(texts):
 @given(st.integers(1, 56), st.lists(st.integers(0, 2**56 - 1)))
 def test_packed_bits_are_read_back_in_any_order(width, values):
     packed = np.frombuffer(pack_bits(np.array(values, np.uint64), width) + bytes(8), np.uint8)
-    assert packed_at(packed, width, np.arange(len(values))[::-1]).tolist() == [value % 2**width for value in values[::-1]]
+    backwards = packed_at(packed, width, np.arange(len(values))[::-1])
+    assert backwards.tolist() == [value % 2**width for value in values[::-1]]
 
 
 def test_an_element_larger_than_the_limit_is_a_span_by_itself():

@@ -1,3 +1,3 @@
 """Turn dirty operational feeds into a trusted dimensional warehouse, on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -125,7 +125,8 @@ def _with_stored_keys(periods: DataFrame, stored: DataFrame) -> DataFrame:
     source, periods = CUSTOMER_HISTORY.source, materialize(periods, "rebuilt_periods")
     claimed = flag_keys(stored, periods, "customer_sk", "claimed").where(f"customer_sk = {source} OR NOT claimed")
     keys = earliest_version(claimed, source, ["customer_sk"]).select(source, "customer_sk", PERIOD_STAMPS.inserted)
-    return periods.drop("customer_sk").join(keys, source, "left").withColumn("customer_sk", F.nvl("customer_sk", source))
+    keyed = periods.drop("customer_sk").join(keys, source, "left")
+    return keyed.withColumn("customer_sk", F.nvl("customer_sk", source))
 
 
 def _refuse_conflicts(conflicts: DataFrame, time: str) -> None:

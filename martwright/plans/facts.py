@@ -91,7 +91,8 @@ def pending_changes(draft: Draft, fact: Fact, now: datetime) -> DataFrame | None
         return None
     tables = draft if changes.start_over else _narrowed(draft, fact, changes.rows)
     customers = Timeline(tables[DIM_CUSTOMER], "customer_id") if fact.event_time else None
-    return changed_rows(fact.candidates(tables[fact.versions], tables, customers), tables.get(fact.table), fact.merge, now)
+    candidates = fact.candidates(tables[fact.versions], tables, customers)
+    return changed_rows(candidates, tables.get(fact.table), fact.merge, now)
 
 
 def _narrowed(draft: Draft, fact: Fact, changed: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

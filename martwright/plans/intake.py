@@ -117,7 +117,8 @@ def check_and_stage(
         resolved_at = f"if(has_parent, {instant(now)}, NULL)"
     elif feed.parent:
         issues.append(ORDER_NOT_FOUND.on_checked(new.where("order_id IS NOT NULL AND NOT has_parent")))
-    append_entries(draft, feed, ledger_entries(union_all(issues), feed.name, instant(now), resolved_at, ORDER_FOUND_NOTE))
+    entries = ledger_entries(union_all(issues), feed.name, instant(now), resolved_at, ORDER_FOUND_NOTE)
+    append_entries(draft, feed, entries)
 
 
 def check_and_stage_returns(draft: Draft, new: DataFrame, related: DataFrame, items: DataFrame, now: datetime) -> None:
@@ -125,7 +126,8 @@ def check_and_stage_returns(draft: Draft, new: DataFrame, related: DataFrame, it
 
     Unlike other rows, a return can be rejected because of others and in a later load, so the ledger comes first.
     """
-    record_issues(draft, RETURNS, feed_issues(RETURNS, related, {RETURNS.parent: items}, draft.get(RETURNS.ledger)), now)
+    issues = feed_issues(RETURNS, related, {RETURNS.parent: items}, draft.get(RETURNS.ledger))
+    record_issues(draft, RETURNS, issues, now)
     _admit(draft, RETURNS, RETURNS.typed_rows(new), items)
 
 

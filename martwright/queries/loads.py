@@ -39,7 +39,7 @@ def run_warehouse_load(spark: SparkSession, input_folder: str) -> DataFrame:
 def _load_and_increment(
     spark: SparkSession, input_folder: str, cutoff: datetime, audit: bool
 ) -> tuple[Warehouse, Run, datetime]:
-    """A warehouse that was loaded as of the cutoff, reopened and brought up to date; its first run; the time between."""
+    """A warehouse loaded as of the cutoff, reopened and brought up to date; its first run; and a time in between."""
     raw_tables, warehouse = open_input(spark, input_folder), Warehouse.temporary(spark)
     mark = greatest_version(CUSTOMERS.typed_rows(raw_tables[CUSTOMERS.raw], valid_only=True), cutoff)
     early_customers = {CUSTOMERS.raw: raw_tables[CUSTOMERS.raw].where(f"{RAW_ID} <= {mark}")}

@@ -115,7 +115,8 @@ def with_order_text(rows: DataFrame) -> DataFrame:
 
 def new_duplicate_orders(new: DataFrame, earlier: DataFrame | None) -> DataFrame:
     """The duplicate warnings that checked orders bring: on themselves, and on an earlier row that stood alone."""
-    orders = with_order_text(union_all([new.selectExpr("*", "true AS is_new"), *([] if earlier is None else [earlier])]))
+    new = new.selectExpr("*", "true AS is_new")
+    orders = with_order_text(new if earlier is None else union_all([new, earlier]))
     counts = aggregate(orders, "order_text", {"n_rows": "count(*)", "n_new": "count(is_new)"})
     repeated = lookup(orders, counts.where("n_rows > 1 AND n_new > 0"), "order_text")
     return DUPLICATE_ORDER.on_checked(repeated.where("is_new OR n_rows - n_new = 1"))

@@ -1,12 +1,12 @@
 """A backfill leaves what one real load per landing day leaves."""
 
-from collections import Counter
 from datetime import timedelta
 
 import pytest
 
 from martwright.errors import NotReplayable
 from martwright.operators.load_spans import ChangingPeriods
+from martwright.operators.quality import rejections
 from martwright.plans import customers, run_log
 from martwright.plans.backfill import DAILY_COUNTS, backfill
 from martwright.plans.daily_customers import replay_customers
@@ -67,22 +67,19 @@ def test_a_backfill_that_stops_and_resumes_equals_the_daily_loads(tiny_spark, ra
     names = sorted(set(loaded) - {RUN_LOG})
     (types, tables), (expected_types, expected) = _comparable(warehouse, names), _comparable(loaded, names)
     assert types == expected_types
-    assert {name: (tables[name] - expected[name], expected[name] - tables[name]) for name in names} == dict.fromkeys(
-        names, (Counter(), Counter())
-    )
+    assert [name for name in names if tables[name] != expected[name]] == []
     assert rows(warehouse[DAILY_COUNTS]) == counts
     assert early_issues < set(rows(warehouse[LEDGER], "issue_id", "source_table", "raw_record_id", "issue_code"))
     marks = "started_at", "status", "watermark_before", "watermark_after", "rows_in_batch"
-    assert [rows(stored[RUN_LOG].where("job_name = 'warehouse_load'"), *marks) for stored in (warehouse, loaded)] == [
-        rows(loaded[RUN_LOG].where("job_name = 'warehouse_load'"), *marks)
-    ] * 2
+    replayed, real = (stored[RUN_LOG].where("job_name = 'warehouse_load'") for stored in (warehouse, loaded))
+    assert rows(replayed, *marks) == rows(real, *marks)
 
 
 def test_the_days_hold_everything_that_depends_on_their_order(daily_loads):
     loaded, _ = daily_loads
     decisions = {decision for (decision,) in rows(loaded[LATE_QUEUE], "nvl(repair_action, failure_reason)")}
     assert {"SPLIT_INSERT", "MERGE_WITH_NEXT", "NO_CONTAINING_PERIOD", "SAME_TIME_CONFLICT"} <= decisions
-    rejected_when_staged = loaded[RETURNS.ledger].join(loaded[RETURNS.staged], "raw_record_id").where("action = 'REJECT'")
+    rejected_when_staged = rejections(loaded[RETURNS.ledger]).join(loaded[RETURNS.staged], "raw_record_id")
     assert len(set(rows(rejected_when_staged, "issue_code"))) == 2
 
 

@@ -88,7 +88,8 @@ def test_files_that_land_together_are_numbered_by_name_and_line_whatever_their_s
 
 
 def test_rows_without_a_sender_or_of_the_wrong_width_are_refused_once(spark, warehouse, tmp_path):
-    (tmp_path / "lines.csv").write_text(HEADER + '1,x,shop,b1\n2,x,,b1\n3,x,shop,\n4,x,shop,b1,+\n5,x,"",b1\n6,x,shop, \n')
+    lines = "1,x,shop,b1", "2,x,,b1", "3,x,shop,", "4,x,shop,b1,extra", '5,x,"",b1', "6,x,shop, "
+    (tmp_path / "lines.csv").write_text(HEADER + "\n".join(lines) + "\n")
     for _ in range(2):
         _land(warehouse, read_csv(spark.read, str(tmp_path / "lines.csv"), ["a", "b"]))
     assert rows(warehouse["raw"], "a") == [("1",)]

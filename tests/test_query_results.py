@@ -79,7 +79,8 @@ def test_a_backfill_counts_every_table_on_every_day_and_stages_what_one_load_sta
 def test_both_loads_are_signed_off_with_all_their_checks(result):
     verdicts = sorted(tuples(result))
     assert [row[:3] for row in verdicts] == [(load, *suite) for load in (1, 2) for suite in SUITE_SIZES]
-    assert all(passed + failed == ran and verdict == (rows == 0) for _, _, ran, passed, failed, rows, verdict in verdicts)
+    for _, _, executed, passed, failed, failed_rows, verdict in verdicts:
+        assert (passed + failed, verdict) == (executed, failed_rows == 0)
 
 
 @pytest.mark.parametrize(("query", "tables"), _on("random", loads.build_issue_ledger))

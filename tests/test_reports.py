@@ -16,9 +16,10 @@ from tests.support import Feeds, day, rows
 
 @pytest.fixture(scope="module")
 def tables(spark):
-    """Customer 1 orders before being known (order 3), from the north (1) and after moving south (2). Nobody places 4."""
+    """Customer 1 orders before being known (order 3), from the north (1) and from the south (2). A stranger has 4."""
     feeds = Feeds(spark)
-    feeds.land(CUSTOMERS, "customer_id city state updated_at", (1, "Ash", "north", day(5)), (1, "Elm", "south", day(40)))
+    homes = (1, "Ash", "north", day(5)), (1, "Elm", "south", day(40))
+    feeds.land(CUSTOMERS, "customer_id city state updated_at", *homes)
     feeds.land(PRODUCTS, "product_id product_name category", (1, "Spade", "Tools"), (2, "Bulbs", "Plants"))
     feeds.land(SELLERS, "seller_id seller_name", (1, "Greenfinger"))
     orders = (1, 1, day(10), 5, 1), (2, 1, day(45), 0, 0), (3, 1, day(2), 2, 0), (4, 9, day(10), 0, 0)
@@ -76,9 +77,11 @@ def test_each_lost_record_has_its_reason(tables):
 
 
 def test_lineage_names_the_winning_version_and_counts_the_others(tables):
-    lineage = rows(reports.order_lineage(tables), "source_table", "record_id", "raw_record_id", "batch_id", "raw_versions")
-    assert len(lineage) == 2 + 3 + 3 + 1 + 2
-    assert [row[1:] for row in lineage if row[0] == "payments"] == [(1, 1, "day0", 1), (2, 3, "day1", 2), (3, 4, "day1", 1)]
+    lineage = reports.order_lineage(tables)
+    assert lineage.count() == 2 + 3 + 3 + 1 + 2
+    payments = lineage.where("source_table = 'payments'")
+    expected = [(1, 1, "day0", 1), (2, 3, "day1", 2), (3, 4, "day1", 1)]
+    assert rows(payments, "record_id", "raw_record_id", "batch_id", "raw_versions") == expected
 
 
 def test_sales_count_in_the_region_then_or_the_region_now(tables):
@@ -123,4 +126,5 @@ def test_a_batch_report_lists_that_batch_alone(tables):
 
 
 def test_open_issues_are_counted_by_severity_and_action(tables):
-    assert rows(monitoring.open_issues(tables)) == [("payments", "ERROR", "REJECT", 3), ("payments", "WARNING", "FLAG", 1)]
+    expected = [("payments", "ERROR", "REJECT", 3), ("payments", "WARNING", "FLAG", 1)]
+    assert rows(monitoring.open_issues(tables)) == expected

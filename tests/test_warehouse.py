@@ -100,7 +100,7 @@ def test_a_table_is_split_by_its_size_however_far_apart_its_ids_lie(spark, tmp_p
     session.conf.set(PARTITION_BYTES, "20000")
     warehouse = Warehouse(session, str(tmp_path))
     with warehouse.publishing() as draft:
-        draft.upsert("a", session.range(10_000, numPartitions=1).selectExpr(f"id * {gap} AS id", "xxhash64(id) x"), "id")
+        draft.upsert("a", session.range(0, 10_000 * gap, gap, 1).selectExpr("id", "xxhash64(id) AS price"), "id")
     before, loaded = rows(warehouse["a"]), warehouse.table("a").last_load
     split_outgrown_tables(warehouse)
     assert 5 <= len(warehouse.table("a").folders) <= 10

@@ -3,7 +3,7 @@
 The index lists every word of every template with its position and its IDF in the corpus. A file looks up only the
 licence words of highest IDF that it holds, the anchors. Each posting of an anchor says where the template would
 start; where all of a template's anchors agree, the rest of it is checked at that offset. Anchors are taken from the
-mandatory key phrases, so no true match is passed over, while files without an anchor are never exploded or shuffled.
+mandatory key phrases, so no true match is passed over. A file that holds no template's rarest word goes no further.
 """
 
 import re
@@ -29,10 +29,10 @@ type Templates = Iterable[tuple[str, str]]
 
 @dataclass(frozen=True)
 class LicenseIndex:
-    """The stored `postings` of all templates, and the words among them that are `anchors`."""
+    """The stored `postings` of all templates, and the `rarest` key word of each, without which a file cannot match."""
 
     postings: DataFrame
-    anchors: list[str]
+    rarest: list[str]
 
 
 def _words(text: str) -> Column:
@@ -72,8 +72,9 @@ def index_licenses(docs: DataFrame, names: Templates = NAMES, notices: Templates
         "* EXCEPT (count)", f"ln(1 + {docs.count() + 1} / (nvl(count, 0) + 1)) AS idf"
     )
     rarity = "row_number() OVER (PARTITION BY template ORDER BY is_key DESC, idf DESC, offset)"
-    index = materialize(weighted.selectExpr("*", f"is_key AND {rarity} <= {ANCHORS_PER_TEMPLATE} AS is_anchor"), "index")
-    return LicenseIndex(index, sorted({word for (word,) in index.where("is_anchor").select("word").collect()}))
+    ranked = weighted.selectExpr("*", f"{rarity} AS rarity")
+    index = materialize(ranked.selectExpr("*", f"is_key AND rarity <= {ANCHORS_PER_TEMPLATE} AS is_anchor"), "index")
+    return LicenseIndex(index, sorted({word for (word,) in index.where("rarity = 1").select("word").collect()}))
 
 
 def _matches(files: DataFrame, index: LicenseIndex) -> DataFrame:
@@ -103,12 +104,12 @@ def scan_licenses(docs: DataFrame, index: LicenseIndex) -> DataFrame:
     A null text is empty. Rows with null or repeated ids are each scanned by themselves.
     """
     configure(docs.sparkSession)
-    anchors = F.split(F.lit(" ".join(index.anchors)), " ")
+    rarest = F.split(F.lit(" ".join(index.rarest)), " ")
     files = docs.select("doc_id", _words("text").alias("words")).select(
         F.monotonically_increasing_id().alias("file"),
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
-        F.when(F.arrays_overlap("words", anchors), F.col("words")).alias("words"),
+        F.when(F.arrays_overlap("words", rarest), F.col("words")).alias("words"),
     )
     files = materialize(files, "scanned_files")
     found = _matches(files, index).groupBy("file").agg(

@@ -1,7 +1,7 @@
 """Encode texts by encoding each distinct piece of them once.
 
 Byte-level pre-tokenizers never let a token run on from other characters into white space, or from a letter into
-punctuation. A text can therefore be cut there. Its ids are those of its pieces, most of which a worker has met before.
+punctuation. A text can therefore be cut there. Its ids are those of its pieces, most of which have been met before.
 """
 
 import os
@@ -18,7 +18,7 @@ from martwright.llm.arrays import GOLDEN, as_lists, bounds_of, mixed, ranges
 
 PUNCTUATION = ".,;:!?)\"#$%&*"
 
-# A worker remembers up to a million pieces, of at most 23 bytes and 11 ids, in 72 MB.
+# An encoder remembers up to a million pieces, of at most 23 bytes and 11 ids, in 72 MB.
 SLOT_BITS, KEY_BYTES, SLOT_IDS = 20, 24, 11
 
 _BLANK, _MARK, _LETTER = 1, 2, 3

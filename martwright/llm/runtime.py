@@ -65,8 +65,13 @@ def spans_of_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def small_slices[Rows: (pa.Array, pa.RecordBatch)](batches: Iterable[Rows], limit: int = SLICE_BYTES) -> Iterator[Rows]:
-    """Arrays of texts, or batches with a `text` column, in slices of about `limit` bytes. No text is cut."""
+    """Arrays of texts, or batches with a `text` column, in slices of about `limit` bytes. No text is cut.
+
+    When they run out, freed memory is handed back to the system, because a worker lingers after its task.
+    """
     for batch in batches:
         texts = batch["text"] if isinstance(batch, pa.RecordBatch) else batch
         for span in spans_of_size(pc.binary_length(texts).fill_null(0).to_numpy(), limit):
             yield batch[span]
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -2,7 +2,7 @@
 
 import sys
 from collections.abc import Iterable
-from functools import cache, cached_property, lru_cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,8 @@ from martwright.llm.arrays import GOLDEN, bounds_of, mixed, ranges
 WORD_PATTERN = r"[\p{L}\p{M}\p{N}]+"
 LETTERS_PATTERN = r"\p{L}+"
 
+_STRIDE = 1024
+
 
 @cache
 def _folding(pattern: str) -> np.ndarray:
@@ -27,10 +29,10 @@ def _folding(pattern: str) -> np.ndarray:
     return folded
 
 
-@lru_cache(maxsize=1)
-def _powers(count: int) -> list[np.ndarray]:
-    """The first powers of the hash's base and of its inverse, modulo 2**64."""
-    return [np.cumprod(np.full(count, base, np.uint64)) for base in (GOLDEN, pow(int(GOLDEN), -1, 1 << 64))]
+def _powers(base: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two short tables for `count` powers modulo 2**64: power `n` is `coarse[n // _STRIDE] * fine[n % _STRIDE]`."""
+    tables = (pow(base, _STRIDE, 1 << 64), count // _STRIDE), (base, _STRIDE - 1)
+    return tuple(np.cumprod(np.insert(np.full(size, step, np.uint64), 0, 1)) for step, size in tables)
 
 
 class Words:
@@ -53,8 +55,11 @@ class Words:
     @cached_property
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, the same in every batch and on every machine."""
-        rising, falling = _powers(((len(self.points) >> 20) + 2) << 20)
-        return mixed(np.add.reduceat(self.folded * rising[: len(self.points)], self.starts) * falling[self.starts])
+        weighted = np.outer(*_powers(int(GOLDEN), len(self.points))).ravel()[: len(self.points)]
+        weighted *= self.folded
+        coarse, fine = _powers(pow(int(GOLDEN), -1, 1 << 64), len(self.points))
+        to_origin = coarse[self.starts // _STRIDE] * fine[self.starts & (_STRIDE - 1)]
+        return mixed(np.add.reduceat(weighted, self.starts) * to_origin)
 
     @cached_property
     def vocabulary(self) -> tuple[np.ndarray, np.ndarray]:

@@ -155,9 +155,9 @@ class Block:
             self._roots[np.isin(self._roots, roots)] = roots.min()
         return int(self._copies[linked].sum()), int(roots.min())
 
-    def meet(self, visitors: Iterator[Member]) -> Iterator[tuple[int, int, int]]:
-        """Compare the residents with each other and with the visitors. Yield (node, links, a connected node)."""
-        for place, resident in enumerate(self._residents):
+    def meet(self, visitors: Iterator[Member], each_other: bool) -> Iterator[tuple[int, int, int]]:
+        """Compare the residents with the visitors, and maybe with each other. Yield (node, links, a connected node)."""
+        for place, resident in enumerate(self._residents if each_other else ()):
             candidates = self._candidates(resident)
             self._links[place], self._roots[place] = self._link(resident, candidates[candidates < place])
         for visitor in visitors:

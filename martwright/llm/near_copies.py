@@ -5,11 +5,12 @@
    one where few nodes share it. Nodes that are alone under their prefixes, which is most of them, are finished.
 3. The others move into blocks of bounded size, near their likely partners, and visit each earlier block in which
    a resident shares one of their prefixes. So every candidate pair meets exactly once, and none becomes a row.
-4. A block looks its residents and visitors up in its sorted tries and compares the shingle sets exactly.
+4. A block looks its residents and visitors up in its sorted tries and compares the shingle sets exactly. One with
+   many visitors is copied, and each copy takes a shift of them.
 5. The blocks' findings are added up and joined into connected classes.
 
 A group of `n` different texts that are all alike has `n * n / 2` links, and counting them takes that many comparisons.
-They are spread over as many tasks as the group has blocks.
+They are cut into shifts of bounded size, which any number of tasks can share.
 """
 
 from collections.abc import Iterator
@@ -32,11 +33,14 @@ from martwright.operators.joins import lookup, union_all, with_repeated_keys
 from martwright.operators.versions import earliest_version
 from martwright.sources.scratch import materialize
 
-# A block is sized for this many shingles, and each resident counts as at least `LEAST_LOAD` of them.
-BLOCK_LOAD, LEAST_LOAD = 1 << 18, 1 << 9
+# A block or a shift is sized for this many shingles, and each node counts as at least `LEAST_LOAD` of them.
+BLOCK_LOAD, LEAST_LOAD = 1 << 18, 1 << 10
 
 DEFAULT_FOREST = Forest()
 
+# A block and shift, whether the member only visits it, and the member.
+type Arrival = tuple[tuple[int, int], bool, Member]
+
 
 def _signatures(docs: DataFrame, forest: Forest) -> DataFrame:
     """Per document its `key`, a unique `node` number, and the `digest`, `size` and `labels` of its shingle set."""
@@ -57,7 +61,7 @@ def _signatures(docs: DataFrame, forest: Forest) -> DataFrame:
 
 def _shared_prefixes(nodes: DataFrame, forest: Forest) -> DataFrame:
     """Each node's matched `prefix` in the trees where it has company, with the `crowd` and `load` under it."""
-    entries = nodes.select("node", F.greatest("size", F.lit(LEAST_LOAD)).alias("size"), F.explode("labels").alias("label"))
+    entries = nodes.selectExpr("node", f"greatest(size, {LEAST_LOAD}) AS size", "explode(labels) AS label")
     settled = []
     for depth in forest.depths:
         bits = forest.unmatched_bits(depth)
@@ -79,6 +83,7 @@ def _itineraries(prefixes: DataFrame, block_load: int) -> DataFrame:
     homes = prefixes.groupBy("node").agg(
         F.expr(f"min(struct(-crowd AS place, prefix, {part} AS part)) AS home"),
         F.expr("collect_list(struct(prefix, label, unmatched)) AS paths"),
+        F.max("size").alias("size"),
     )
     homes = materialize(homes, "homes")
     housed = homes.selectExpr("node", "home", "explode(paths.prefix) AS prefix")
@@ -88,34 +93,45 @@ def _itineraries(prefixes: DataFrame, block_load: int) -> DataFrame:
         "node", "transform(filter(blocks, block -> block < home), block -> xxhash64(block)) AS blocks"
     )
     visits = earlier.groupBy("node").agg(F.expr("array_distinct(flatten(collect_set(blocks))) AS visited"))
-    return homes.join(visits, "node", "left").selectExpr(
-        "node", "paths", "xxhash64(home) AS home", "array_append(nvl(visited, array()), xxhash64(home)) AS blocks"
-    )
+    blocks = "array_append(nvl(visited, array()), xxhash64(home)) AS blocks"
+    return homes.join(visits, "node", "left").selectExpr("node", "size", "paths", blocks, "xxhash64(home) AS home")
+
+
+def _arrivals(docs: DataFrame, travellers: DataFrame, block_load: int) -> DataFrame:
+    """Each node's text once for every `block` and `shift` that it is compared in, and whether it only `visits`."""
+    stays = travellers.selectExpr("*", "explode(blocks) AS block").withColumn("visits", F.expr("block != home"))
+    busy = stays.where("visits").groupBy("block").agg(F.expr(f"ceil(sum(size) / {block_load}) AS shifts"))
+    shift = "explode(if(visits, array(pmod(xxhash64(node, block), shifts)), sequence(0, shifts - 1))) AS shift"
+    texts = only_rows(docs, travellers).select(row_key().alias("key"), "text").dropDuplicates(["key"])
+    scheduled = lookup(stays, busy.where("shifts > 1"), "block", "left").fillna({"shifts": 1}).join(texts, "key")
+    return scheduled.selectExpr("block", shift, "visits", "node", "copies", "paths", "text")
 
 
-def _members(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[tuple[int, bool, Member]]:
+def _members(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[Arrival]:
     for batch in small_slices(batches):
         paths, cuts = batch["paths"].flatten(), bounds_of(batch["paths"].value_lengths().to_numpy())[1:-1]
-        labels, unmatched = (np.split(paths.field(name).to_numpy().astype(int), cuts) for name in ("label", "unmatched"))
+        labels = np.split(paths.field("label").to_numpy(), cuts)
+        unmatched = np.split(paths.field("unmatched").to_numpy().astype(int), cuts)
         sets = forest.shingle_sets(batch["text"].to_pylist())
         members = map(Member, batch["node"].to_pylist(), batch["copies"].to_pylist(), sets, labels, unmatched)
-        yield from zip(batch["block"].to_pylist(), batch["visits"].to_pylist(), members, strict=True)
+        shifts = zip(batch["block"].to_pylist(), batch["shift"].to_pylist(), strict=True)
+        yield from zip(shifts, batch["visits"].to_pylist(), members, strict=True)
 
 
-def _meet_in_block(arrivals: Iterator[tuple[int, bool, Member]], threshold: float) -> Iterator[tuple[int, int, int]]:
-    """Residents arrive first and are held. Visitors, of whom there may be any number, pass through."""
+def _meet(arrivals: Iterator[Arrival], shift: int, threshold: float) -> Iterator[tuple[int, int, int]]:
+    """Residents arrive first and are held. Visitors pass through one by one."""
     residents, visitors = [], iter(())
     for _, visits, member in arrivals:
         if visits:
             visitors = chain([member], map(itemgetter(2), arrivals))
             break
         residents.append(member)
-    return filter(itemgetter(1), Block(residents, threshold).meet(visitors))
+    return filter(itemgetter(1), Block(residents, threshold).meet(visitors, each_other=shift == 0))
 
 
 def _compare(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[pa.RecordBatch]:
-    blocks = groupby(_members(batches, forest), itemgetter(0))
-    findings = chain.from_iterable(_meet_in_block(arrivals, forest.threshold) for _, arrivals in blocks)
+    shifts = groupby(_members(batches, forest), itemgetter(0))
+    findings = chain.from_iterable(_meet(arrivals, shift, forest.threshold) for (_, shift), arrivals in shifts)
     for rows in batched(findings, 10_000):
         yield pa.record_batch(list(np.array(rows, np.int64).T.copy()), ["node", "links", "connected"])
 
@@ -130,12 +146,10 @@ def _classes(docs: DataFrame, forest: Forest, block_load: int) -> DataFrame:
     prefixes = _shared_prefixes(earliest_version(worded, "digest", ["key", "node"]), forest)
     travellers = materialize(_itineraries(prefixes, block_load).join(sets.drop("digest"), "node"), "itineraries")
 
-    texts = only_rows(docs, travellers).select(row_key().alias("key"), "text").dropDuplicates(["key"])
-    arrivals = travellers.join(texts, "key").selectExpr("*", "explode(blocks) AS block")
-    arrivals = arrivals.selectExpr("block", "block != home AS visits", "node", "copies", "paths", "text")
     # Comparing costs far more than the rows' size suggests, so Spark is not left to merge these partitions.
-    dealt = arrivals.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "block")
-    compared = dealt.sortWithinPartitions("block", "visits").mapInArrow(
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = _arrivals(docs, travellers, block_load).repartition(tasks, "block", "shift")
+    compared = dealt.sortWithinPartitions("block", "shift", "visits").mapInArrow(
         partial(_compare, forest=forest), "node long, links long, connected long"
     )
     found = materialize(compared, "links")

@@ -7,7 +7,7 @@ the last return whole rows of the documents. An empty table passes through every
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm.bpe import BytePairCodec, decode_texts, encode_texts
+from martwright.llm.bpe import BytePairCodec, encode_and_decode
 from martwright.llm.contamination import drop_contaminated
 from martwright.llm.exact_copies import drop_exact_copies
 from martwright.llm.language import drop_unidentified, train_language_model
@@ -39,7 +39,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's `doc_id`, `token_ids` and `n_tokens`, and whether the ids decode to its text again."""
     codec = BytePairCodec(tokenizer_file())
-    return decode_texts(encode_texts(docs, codec), codec).select(
+    return encode_and_decode(docs, codec).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),

@@ -24,9 +24,13 @@ from tokenizers.pre_tokenizers import ByteLevel
 from martwright.llm.arrays import bounds_of
 from martwright.llm.pieces import PieceEncoder, require_cuttable
 from martwright.llm.runtime import prepare, small_slices
+from martwright.llm.tables import with_fields
 
 SHORT_WORD_BYTES = 96
 
+# A task remembers 2**18 pieces, in 18 MB.
+CACHE_BITS = 18
+
 # How byte-level tokenizers split a text into words.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
@@ -161,7 +165,7 @@ def encode_texts(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(PieceEncoder(shared.value.encode_pieces), small_slices(batches))
+        return map(PieceEncoder(shared.value.encode_pieces, CACHE_BITS), small_slices(batches))
 
     return docs.withColumn("token_ids", encode("text"))
 
@@ -178,3 +182,15 @@ def decode_texts(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
         return shared.value.decode(lists)
 
     return encoded.withColumn("decoded", decode("token_ids"))
+
+
+def encode_and_decode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
+    """`encode_texts` and then `decode_texts`, in one Python worker per task instead of two."""
+    shared = prepare(docs.sparkSession).sparkContext.broadcast(codec)
+
+    @F.arrow_udf("token_ids array<int>, decoded string")
+    def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in map(PieceEncoder(shared.value.encode_pieces, CACHE_BITS), small_slices(batches)):
+            yield pa.StructArray.from_arrays([lists, shared.value.decode(lists)], ["token_ids", "decoded"])
+
+    return with_fields(docs, round_trip("text"))

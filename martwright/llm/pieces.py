@@ -18,7 +18,7 @@ from martwright.llm.arrays import GOLDEN, as_lists, bounds_of, mixed, ranges
 
 PUNCTUATION = ".,;:!?)\"#$%&*"
 
-# An encoder remembers up to a million pieces, of at most 23 bytes and 11 ids, in 72 MB.
+# By default an encoder remembers up to a million pieces, of at most 23 bytes and 11 ids, in 72 MB.
 SLOT_BITS, KEY_BYTES, SLOT_IDS = 20, 24, 11
 
 _BLANK, _MARK, _LETTER = 1, 2, 3

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.llm.arrays import bounds_of
-from martwright.llm.bpe import BytePairCodec, decode_texts, encode_texts
+from martwright.llm.bpe import BytePairCodec, encode_and_decode
 from martwright.llm.contamination import find_contamination
 from martwright.llm.exact_copies import find_exact_copies
 from martwright.llm.language import identify_languages, train_language_model
@@ -81,7 +81,7 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, digests of its BPE ids and of the text that they decode to."""
     codec = BytePairCodec(tokenizer_file())
-    return decode_texts(encode_texts(table(spark, folder, "documents"), codec), codec).selectExpr(
+    return encode_and_decode(table(spark, folder, "documents"), codec).selectExpr(
         "doc_id",
         "CAST(size(token_ids) AS long) AS n_tokens",
         "sha2(array_join(CAST(token_ids AS array<string>), ','), 256) AS ids_sha256",

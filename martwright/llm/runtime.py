@@ -17,7 +17,7 @@ from martwright.session import configure
 from martwright.sources.files import Folder
 from martwright.sources.scratch import shared_folder
 
-BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
 SLICE_BYTES = 1 << 20
 
 _shipped_to: set[str] = set()

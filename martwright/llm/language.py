@@ -127,7 +127,7 @@ def train_language_model(docs: DataFrame, rows_per_language: int = 20_000) -> La
     """Learn from the whole texts of documents that have a `lang` and a letter.
 
     A language with more than `rows_per_language` such rows is thinned to about that many by a hash of the row.
-    Only counts reach the driver. With no such rows the model knows no language.
+    Only counts are collected. With no such rows the model knows no language.
     """
     prepare(docs.sparkSession)
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))

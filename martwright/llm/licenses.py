@@ -67,7 +67,8 @@ def index_licenses(docs: DataFrame, names: Templates = NAMES, notices: Templates
         raise ValueError(f"The templates must have from 1 to {MAX_POSTINGS} words.")
     postings = configure(docs.sparkSession).createDataFrame(listed)
     vocabulary = F.split(F.lit(" ".join(listed["word"].unique().to_pylist())), " ")
-    holders = docs.select(F.explode(F.array_intersect(_words("text"), vocabulary)).alias("word")).groupBy("word").count()
+    held = docs.select(F.explode(F.array_intersect(_words("text"), vocabulary)).alias("word"))
+    holders = held.groupBy("word").count()
     weighted = postings.join(F.broadcast(holders), "word", "left").selectExpr(
         "* EXCEPT (count)", f"ln(1 + {docs.count() + 1} / (nvl(count, 0) + 1)) AS idf"
     )

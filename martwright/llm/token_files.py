@@ -93,7 +93,7 @@ def write_token_files(
 
     A null text is empty. Null ids come first, rows of one id follow the hash of their text, and repeated rows are
     all written. An empty table gives a corpus without segments. The location must be new, and within reach of every
-    executor. Texts are shuffled once, and the driver sees one number per partition.
+    executor. Texts are shuffled once, and one number per partition is collected.
     """
     spark = prepare(docs.sparkSession)
     folder = Folder(spark, location)

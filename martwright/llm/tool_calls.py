@@ -8,8 +8,9 @@ A turn has `conv_id`, `turn`, `role` and `text`. Within a text, calls and result
 An argument may be `{"$result": "a"}`, the result of another call. Logs list calls in any order and results when they
 happen to arrive. Here every result follows its call, and every call follows the results that it needs.
 
-Python sees one turn at a time. Linking is a hash join on conversation and call id, and a conversation of any length
-is numbered in parallel slices and serialised in parts, so none is ever gathered in one task.
+Python sees one turn at a time. Linking is a hash join on conversation and call id, in which plain text takes no part.
+One shuffle then drops repeats, numbers the messages and gathers them. A very long conversation is instead numbered in
+parallel slices and serialised in parts, so it is never gathered in one task.
 """
 
 import re
@@ -34,8 +35,9 @@ from martwright.llm.json_values import (
     violations,
 )
 from martwright.llm.runtime import prepare, small_slices
-from martwright.operators.joins import flag_keys, lookup
-from martwright.operators.sequences import Sequences, running_sum
+from martwright.operators.joins import flag_keys, lookup, with_keys, without_keys
+from martwright.operators.sequences import Sequences, keys_above, running_sum
+from martwright.session import hot_key_rows
 from martwright.sources.scratch import materialize
 
 type Tools = Mapping[str, Mapping[str, Any]]
@@ -122,7 +124,7 @@ def split_turn(role: str | None, text: str | None, tools: Tools) -> list[dict[st
 
 
 def _messages(turns: DataFrame, tools: Tools) -> DataFrame:
-    """Each message with its `conversation` and its `place` in the log, which no other message has."""
+    """Each message with its `conversation` and its `place` in the log, which only its exact repeats share."""
     for schema in tools.values():
         require_supported(schema)
     prepare(turns.sparkSession)
@@ -133,7 +135,7 @@ def _messages(turns: DataFrame, tools: Tools) -> DataFrame:
         for batch in small_slices(pa.record_batch(list(columns), ["role", "text"]) for columns in batches):
             yield pa.array([split_turn(**turn, tools=tools) for turn in batch.to_pylist()], arrow_type)
 
-    pieces = turns.select("conv_id", "turn", "role", "text").distinct().select(
+    pieces = turns.select(
         F.struct("conv_id").alias("conversation"),
         "turn",
         F.xxhash64(F.to_json(F.struct("role", "text"))).alias("tie"),
@@ -143,6 +145,22 @@ def _messages(turns: DataFrame, tools: Tools) -> DataFrame:
     return materialize(pieces.selectExpr("conversation", place, "message.*").drop("layer"), "messages")
 
 
+def _numbered_whole(ranked: DataFrame) -> DataFrame:
+    """Drop repeats and number each conversation in one window, which leaves the rows partitioned by `conv_id`."""
+    window = "OVER (PARTITION BY conv_id ORDER BY rank)"
+    numbered = ranked.withColumn("conv_id", F.col("conversation.conv_id")).selectExpr(
+        "*", f"dense_rank() {window} - 1L AS position", f"row_number() {window} = rank() {window} AS is_first"
+    )
+    return numbered.where("is_first").select("conv_id", "position", "kind", "json", "problems")
+
+
+def _numbered_in_slices(ranked: DataFrame) -> DataFrame:
+    """The same for very long conversations. Repeats go first, because no slice boundary could part them."""
+    distinct = materialize(ranked.distinct(), "long_conversations")
+    numbered = Sequences.of(distinct, "conversation", ["rank"]).scan(count=running_sum("1L")).rows()
+    return numbered.selectExpr("conversation.conv_id", "count - 1 AS position", "kind", "json", "problems")
+
+
 def link_tool_calls(turns: DataFrame, tools: Tools) -> DataFrame:
     """One row per message: `conv_id`, `position` from 0, `kind`, canonical `json` and a list of `problems`.
 
@@ -179,11 +197,14 @@ def link_tool_calls(turns: DataFrame, tools: Tools) -> DataFrame:
         "anchor": F.expr("if(kind = 'result', nvl(called, place), place)"),
     })
     prose = messages.where("call_id IS NULL").withColumn("anchor", F.col("place"))
-    ordered = prose.unionByName(linked.select(*prose.columns)).selectExpr(
+    ranked = prose.unionByName(linked.select(*prose.columns)).selectExpr(
         "conversation", "kind", "json", "problems", "struct(anchor.step, kind = 'result', anchor.piece, place) AS rank"
     )
-    numbered = Sequences.of(ordered, "conversation", ["rank"], sized_by=messages).scan(count=running_sum("1L")).rows()
-    return numbered.selectExpr("conversation.conv_id", "count - 1 AS position", "kind", "json", "problems")
+    long = materialize(keys_above(messages, "conversation", hot_key_rows(turns.sparkSession)), "long_conversation_ids")
+    if long.isEmpty():
+        return _numbered_whole(ranked)
+    ordinary = _numbered_whole(without_keys(ranked, long, "conversation"))
+    return ordinary.unionByName(_numbered_in_slices(with_keys(ranked, long, "conversation")))
 
 
 def serialise_conversations(messages: DataFrame, messages_per_part: int = 256) -> DataFrame:

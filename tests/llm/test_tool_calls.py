@@ -104,3 +104,18 @@ def test_odd_rows_and_a_hot_conversation_are_serialised_whole(either_spark):
     assert found[0][4] == '[{"content":null,"role":null,"type":"text"},{"content":"","role":"user","type":"text"}]'
     assert [message["content"] for row in found[1:4] for message in json.loads(row[4])] == [row[3] for row in long]
     assert [row[3] for row in found[5:]] == [["unanswered"], ["orphan_result"]]
+
+
+def test_repeated_calls_and_results_count_once_in_short_and_hot_conversations(either_spark):
+    exchange = [(0, "assistant", "ask" + call("a")), (1, "tool", result("a"))]
+    turns = [(conv_id, *turn) for conv_id, repeats in [(1, 2), (2, 30)] for turn in exchange * repeats]
+    linked = rows(link_tool_calls(_turns(either_spark, turns), TOOLS), "conv_id", "position", "kind", "problems")
+    kinds = list(enumerate(["text", "call", "result"]))
+    assert linked == [(conv_id, position, kind, []) for conv_id in (1, 2) for position, kind in kinds]
+
+
+def test_serialising_reuses_the_shuffle_that_numbers_the_messages(spark):
+    linked = link_tool_calls(_turns(spark, [(1, 0, "assistant", call("a")), (1, 1, "tool", result("a"))]), TOOLS)
+    plans = (step._jdf.queryExecution().executedPlan().toString() for step in (linked, serialise_conversations(linked)))
+    numbering, serialising = (plan.count("Exchange hashpartitioning") for plan in plans)
+    assert serialising == numbering

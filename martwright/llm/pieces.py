@@ -44,7 +44,7 @@ def _content(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def _cut(texts: pa.Array) -> tuple[pa.LargeStringArray, np.ndarray]:
+def cut_into_pieces(texts: pa.Array) -> tuple[pa.LargeStringArray, np.ndarray]:
     """The pieces of all texts, and the bounds of each text's pieces. Where bytes leave a doubt, there is no cut."""
     content, offsets = _content(texts.fill_null("").cast(pa.large_string()))
     kinds = _KINDS.take(content)
@@ -78,7 +78,7 @@ class PieceEncoder:
         self._counts_and_ids = np.zeros((1 << slot_bits, 1 + SLOT_IDS), np.int32)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        pieces, bounds = _cut(texts)
+        pieces, bounds = cut_into_pieces(texts)
         numbered = pieces.dictionary_encode()
         ids, starts, counts = self._encode_distinct(numbered.dictionary)
         numbers = numbered.indices.to_numpy()

@@ -12,15 +12,21 @@ from martwright.llm.arrays import bounds_of
 from martwright.llm.bpe import BytePairCodec, encode_and_decode
 from martwright.llm.contamination import find_contamination
 from martwright.llm.exact_copies import find_exact_copies
+from martwright.llm.hard_negatives import mine_hard_negatives
 from martwright.llm.language import identify_languages, train_language_model
 from martwright.llm.licenses import index_licenses, scan_licenses
 from martwright.llm.near_copies import find_near_copies
+from martwright.llm.token_counts import TokenCounter, count_tokens
 from martwright.llm.token_files import read_token_files, write_token_files
 from martwright.llm.toxicity import score_toxicity, train_toxicity_model
 from martwright.llm.url_rules import index_rules, judge_urls, rule_table
+from martwright.llm.vectors import quantised
+from martwright.llm.whitening import fit_whitening, identity_error, whiten
 from martwright.sources.scratch import scratch_location
 
 TOKENIZER = "byte_bpe_50k.json"
+COUNTING_TOKENIZER = "piece_bpe_32k.model"
+CONTEXT_TOKENS = 4096
 END_OF_DOCUMENT = 2
 TOXIC_FROM = 0.7
 
@@ -54,9 +60,9 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def tokenizer_file(folder: str | None = None) -> str:
-    """The byte-level BPE vocabulary in a folder, by default the one that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_file(folder: str | None = None, name: str = TOKENIZER) -> str:
+    """A vocabulary in a folder, by default the byte-level one in the folder that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def held_out(folds: int, fold: int) -> Column:
@@ -131,3 +137,48 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the licences that it names or quotes."""
     docs = table(spark, folder, "documents")
     return scan_licenses(docs, index_licenses(docs))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's coordinates on the 32 leading components, each with variance 1, and how exact the fit is.
+
+    The entries are first made integers near a million, whose spread a careless covariance would lose. `deviation` is
+    the vector's squared distance from the mean, times n squared to keep it whole; null if that is too much for a long.
+    """
+    embeddings = table(spark, folder, "embeddings")
+    vectors = embeddings.select("vec_id", quantised(F.col("embedding"), 64, 1_000_000).alias("embedding"))
+    model = fit_whitening(vectors, n_components=32)
+    n, sums = F.lit(model.n).cast("long"), F.lit(list(map(str, model.sums))).try_cast("array<long>")
+    gaps = F.zip_with("embedding", sums, lambda x, total: F.try_subtract(F.try_multiply(n, x), total))
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    whitened = whiten(vectors, model).select("vec_id", deviation.alias("deviation"), "whitened")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("pos")].alias("explained"),
+        F.lit(identity_error(vectors, model)).alias("identity_error"),
+    )
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document its bytes and SentencePiece tokens, and whether it overflows a context of 4,096 tokens."""
+    counter = TokenCounter.from_file(tokenizer_file(name=COUNTING_TOKENIZER))
+    counted = count_tokens(table(spark, folder, "documents"), counter)
+    n_bytes = "bigint(nvl(octet_length(text), 0)) AS n_bytes"
+    return counted.selectExpr("doc_id", n_bytes, "n_tokens", f"n_tokens > {CONTEXT_TOKENS} AS over_limit")
+
+
+def hard_negative_triples(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth embedding and each of its five best positives, the three hardest negatives.
+
+    A negative scores 50 to 95 per cent of the positive. Every seventh label is moved on by one, as label noise.
+    """
+    rows = table(spark, folder, "embeddings").select(
+        "vec_id",
+        F.expr("if(vec_id % 7 = 0, (label + 1L) % 10, label) AS label"),
+        quantised(F.col("embedding"), 256).alias("vector"),
+    )
+    return mine_hard_negatives(rows, F.col("vec_id") % 50 == 0)

@@ -64,3 +64,25 @@ SELECT doc_id, len(words) AS n_words, count(start) AS n_base, min(start) AS firs
 FROM split LEFT JOIN named USING (row)
 GROUP BY row, doc_id, n_words
 """
+
+HARD_NEGATIVE_TRIPLES = """
+WITH vectors AS (
+    SELECT vec_id, if(vec_id % 7 = 0, (label + 1) % 10, label) AS label,
+        list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
+    FROM embeddings
+    WHERE label IS NOT NULL AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), scored AS (
+    SELECT anchor.vec_id AS anchor_id, other.vec_id AS id, anchor.label = other.label AS same_label,
+        list_dot_product(anchor.vector, other.vector)::BIGINT AS score
+    FROM vectors anchor JOIN vectors other ON anchor.vec_id <> other.vec_id
+    WHERE anchor.vec_id % 50 = 0
+), positives AS (
+    FROM scored WHERE same_label QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, id) <= 5
+)
+SELECT anchor_id, positives.id AS positive_id,
+    row_number() OVER (PARTITION BY anchor_id, positives.id ORDER BY scored.score DESC, scored.id)::INT AS rank,
+    scored.id AS negative_id, positives.score AS positive_score, scored.score AS negative_score
+FROM positives JOIN scored USING (anchor_id)
+WHERE NOT scored.same_label AND 100 * scored.score BETWEEN 50 * positives.score AND 95 * positives.score
+QUALIFY rank <= 3
+"""

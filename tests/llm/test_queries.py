@@ -26,8 +26,9 @@ from tests.support import assert_same_table, database, frame, rows
         (queries.page_verdicts, queries_sql.PAGE_VERDICTS),
         (queries.exact_copy_groups, queries_sql.EXACT_COPY_GROUPS),
         (queries.document_licenses, queries_sql.NAMED_LICENSES),
+        (queries.hard_negative_triples, queries_sql.HARD_NEGATIVE_TRIPLES),
     ],
-    ids=["urls", "copies", "licenses"],
+    ids=["urls", "copies", "licenses", "negatives"],
 )
 def test_query_matches_its_sql(spark, data_dir, query, statement):
     expected = database(data_dir / "sf0.01").sql(statement).to_arrow_table()
@@ -74,7 +75,7 @@ def test_each_stage_drops_its_own_cases_and_keeps_whole_rows(spark, tmp_path):
 
 
 def test_empty_tables_give_empty_results(spark, data_dir, tmp_path):
-    for name in ("documents", "pages", "labels", "benchmark", "conversations"):
+    for name in ("documents", "pages", "labels", "benchmark", "conversations", "embeddings"):
         schema = pq.read_schema(data_dir / "sf0.001" / f"{name}.parquet")
         pq.write_table(schema.empty_table(), tmp_path / f"{name}.parquet")
 
@@ -85,6 +86,7 @@ def test_empty_tables_give_empty_results(spark, data_dir, tmp_path):
         *(queries.document_languages, queries.page_verdicts, conversations, queries.token_round_trips),
         *(queries.stored_token_checksums, queries.document_toxicity, queries.benchmark_leaks),
         *(queries.near_copy_classes, queries.exact_copy_groups, queries.document_licenses, corpus_pipeline.run),
+        *(queries.whitened_embeddings, queries.document_token_counts, queries.hard_negative_triples),
     )
     results = concurrently(spark, (lambda query=query: rows(query(spark, str(tmp_path))) for query in every_query))
     assert results == [[]] * len(every_query)

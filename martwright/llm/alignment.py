@@ -8,16 +8,17 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 _SCORE_SHIFT = 32
 
 
-def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
+def align(item: np.ndarray, passage: np.ndarray, earning: np.ndarray | bool = True) -> tuple[int, int, int]:
     """The best local score, and the passage words `first:end` that reach it; of equals, the first and shortest.
 
+    A word of the item that is not `earning` scores 0 where it matches.
     Only one row of the table is held. Within a row, a run of gaps is a running maximum, so no cell is looped over.
     """
     columns = np.arange(len(passage) + 1)
     gaps = GAP * columns << _SCORE_SHIFT
     row, best = columns, columns.copy()
-    for word in item:
-        diagonal = row[:-1] + np.where(passage == word, MATCH << _SCORE_SHIFT, MISMATCH << _SCORE_SHIFT)
+    for word, reward in zip(item, np.broadcast_to(earning * MATCH << _SCORE_SHIFT, len(item)), strict=True):
+        diagonal = row[:-1] + np.where(passage == word, reward, MISMATCH << _SCORE_SHIFT)
         row = np.maximum(columns, row + (GAP << _SCORE_SHIFT))
         np.maximum(row[1:], diagonal, out=row[1:])
         row = np.maximum.accumulate(row - gaps) + gaps

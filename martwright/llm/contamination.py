@@ -1,15 +1,16 @@
 """Find training documents that hold a benchmark item, verbatim or edited, by seeding and aligning.
 
-1. The benchmark's words are counted over the whole corpus. An item's seeds are its n-grams of rare words. Rarity is
-   judged by words, not by the n-gram's own count, so an item that leaked a million times keeps its seeds.
-2. A filter of fixed size, whatever the benchmark's, picks out the places in the corpus that may be seeds. Documents
-   without one, which is nearly all, go no further.
-3. Those places are joined to the items on the seed. Nearby hits on one item make one passage.
-4. Each passage is aligned with its item by Smith-Waterman, which sees through replaced, added and dropped words.
+1. Wording that many items share is found and set aside: it seeds nothing and earns nothing.
+2. An item's seeds are its word bigrams. Every copy holds a known number of them (see `benchmark_items`), so the
+   commonest can be left out and the number lowered by as many, without losing a copy. Rarity is judged by the words'
+   counts in the whole corpus, not by the bigram's own, so an item that leaked a million times keeps its seeds.
+3. A filter of fixed size, whatever the benchmark's, picks out the places in the corpus that may be seeds. Those are
+   joined to the items, and a stretch of a document with enough hits on one item becomes a passage.
+4. Only documents with a passage are shuffled. Each passage is aligned with its item by Smith-Waterman, which sees
+   through replaced, added and dropped words.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -17,41 +18,20 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from martwright.llm.alignment import MATCH, align
 from martwright.llm.arrays import as_lists, distinct, row_numbers
+from martwright.llm.benchmark_items import Item, Sensitivity, Tokens, pair_seeds
 from martwright.llm.runtime import prepare, small_slices
-from martwright.llm.tables import row_key, without_rows
-from martwright.llm.words import Words
-from martwright.operators.joins import lookup
+from martwright.llm.tables import only_rows, row_key, without_rows
+from martwright.operators.joins import lookup, union_all
 from martwright.sources.scratch import materialize
 
 # Words are counted in 2**22 buckets and seeds are marked in 2**27 bits, so each broadcast is 16 MB.
 WORD_BITS, SEED_BITS = 22, 27
 
-
-@dataclass(frozen=True)
-class Sensitivity:
-    """What makes a seed, and how much of an item must align.
-
-    An n-gram of `seed_words` words is a seed if its words' frequencies multiply to `rare_chance` or less and at most
-    `rare_items` items hold it. The rarer half of an item's n-grams are seeds in any case.
-
-    An alignment must be worth `share` of the item's words, where each edit costs half a word. It never needs more
-    than `enough_words`, so an excerpt of a long item counts, nor passes with fewer than `least_words` unless the
-    item is shorter and is there whole.
-    """
-
-    seed_words: int = 3
-    rare_chance: float = 1e-9
-    rare_items: int = 8
-    share: float = 0.5
-    least_words: int = 6
-    enough_words: int = 13
-
-    def words_needed(self, item_words: int) -> float:
-        return min(max(self.share * item_words, self.least_words), self.enough_words, item_words)
-
+# Hits are counted in stretches of twice an item's reach, and never of less than twice this many words.
+LEAST_REACH = 32
 
 DEFAULT_SENSITIVITY = Sensitivity()
 
@@ -77,14 +57,14 @@ def _word_chances(docs: DataFrame, items: DataFrame) -> Broadcast:
 
     def list_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_slices(batches):
-            yield pa.record_batch({"slot": distinct(_slots(Words(batch["text"].to_pylist()).hashes, WORD_BITS))})
+            yield pa.record_batch({"slot": distinct(_slots(Tokens(batch["text"].to_pylist()).hashes, WORD_BITS))})
 
     wanted = _bitmap(items.mapInArrow(list_slots, "slot long"), WORD_BITS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << WORD_BITS, np.int64)
         for batch in small_slices(batches):
-            np.add.at(counts, _slots(Words(batch["text"].to_pylist()).hashes, WORD_BITS), 1)
+            np.add.at(counts, _slots(Tokens(batch["text"].to_pylist()).hashes, WORD_BITS), 1)
         slots = np.flatnonzero(counts)
         slots = slots[_marked(wanted, slots)]
         yield pa.record_batch({"slot": np.append(slots, len(counts)), "n": np.append(counts[slots], counts.sum())})
@@ -95,107 +75,118 @@ def _word_chances(docs: DataFrame, items: DataFrame) -> Broadcast:
     return docs.sparkSession.sparkContext.broadcast(np.log(counts[:-1] / counts[-1]))
 
 
+def _items(benchmark: DataFrame, sensitivity: Sensitivity) -> DataFrame:
+    """Each distinct `text` with a number, `item`, its smallest `item_id`, and where `shared_runs` begin in it."""
+    items = benchmark.where("text IS NOT NULL").groupBy("text").agg(F.min("item_id").alias("item_id"))
+    items = materialize(items.withColumn("item", F.monotonically_increasing_id()), "items")
+
+    def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_slices(batches):
+            words = Tokens(batch["text"].to_pylist())
+            hashes, firsts, bounds = words.ngrams(sensitivity.shared_words)
+            owners = row_numbers(bounds)
+            places = firsts - words.bounds[owners]
+            yield pa.record_batch({"item": batch["item"].take(owners), "run": hashes.view(np.int64), "place": places})
+
+    runs = items.mapInArrow(list_runs, "item long, run long, place long")
+    holders = runs.groupBy("run").agg(F.count_distinct("item").alias("holders"))
+    shared = lookup(runs, holders.where(f"holders >= {sensitivity.shared_from}"), "run")
+    places = shared.groupBy("item").agg(F.collect_list("place").alias("shared_runs"))
+    return materialize(items.join(places, "item", "left"), "marked_items")
+
+
 def _seeds(docs: DataFrame, items: DataFrame, sensitivity: Sensitivity) -> DataFrame:
-    """The rare n-grams of each item, as `seed`, `item` and the item's length in characters, `reach`."""
+    """The rare seeds of each `item`, with its `reach` and the `least_hits` on those seeds that a copy of it has.
+
+    Up to two thirds of the sure hits are traded for the seeds that would cause the most work: those of common words, and
+    those that many items hold.
+    """
     chances = _word_chances(docs, items)
 
-    def list_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_slices(batches):
-            words = Words(batch["text"].to_pylist())
-            hashes, firsts, bounds = words.ngrams(sensitivity.seed_words)
-            of_words = chances.value[_slots(words.hashes, WORD_BITS)].astype(float)
-            chance = sum(of_words[firsts + shift] for shift in range(sensitivity.seed_words))
-            owners = {name: batch[name].take(row_numbers(bounds)) for name in ("item", "reach")}
-            yield pa.record_batch(owners | {"seed": hashes.view(np.int64), "chance": chance})
-
-    ngrams = items.mapInArrow(list_ngrams, "item long, reach int, seed long, chance double").distinct()
-    rank = f"percent_rank() OVER (PARTITION BY item ORDER BY greatest(count, {sensitivity.rare_items}), chance)"
-    ranked = lookup(ngrams, ngrams.groupBy("seed").count(), "seed").selectExpr("*", f"{rank} AS rank")
-    rare = (F.exp("chance") <= sensitivity.rare_chance) & (F.col("count") <= sensitivity.rare_items)
-    return materialize(ranked.where(rare | (F.col("rank") <= 0.5)).select("seed", "item", "reach"), "seeds")
-
-
-def _screened(docs: DataFrame, seeds: DataFrame, seed_words: int) -> DataFrame:
-    """Every document's `key` and a unique `row`; with its `hits` and its `text` if it may hold a seed."""
+            words, listed = Tokens(batch["text"].to_pylist()), []
+            for row, hashes in zip(batch.to_pylist(), np.split(words.hashes, words.bounds[1:-1]), strict=True):
+                item = Item(hashes, row["shared_runs"] or (), sensitivity)
+                (seeds, places), of_words = item.seeds(), np.append(chances.value[_slots(hashes, WORD_BITS)], 0.0)
+                own = {"item": row["item"], "reach": max(item.reach, LEAST_REACH), "sure": item.sure_seeds}
+                columns = {"seed": seeds.view(np.int64), "chance": of_words[places] + of_words[places + 1]}
+                listed.append(pa.record_batch({name: np.full(len(seeds), own[name]) for name in own} | columns))
+            yield pa.concat_batches(listed)
+
+    seeds = items.mapInArrow(list_seeds, "item long, reach long, sure long, seed long, chance double")
+    seeds = seeds.groupBy(*seeds.columns).agg(F.count("*").alias("repeats"))
+    costlier = "sum(repeats) OVER (PARTITION BY item ORDER BY chance + ln(count) DESC, seed)"
+    ranked = lookup(seeds, seeds.groupBy("seed").count(), "seed").selectExpr("*", f"3 * {costlier} <= 2 * sure AS traded")
+    least_hits = "sure - sum(if(traded, repeats, 0)) OVER (PARTITION BY item) AS least_hits"
+    return materialize(ranked.selectExpr("seed", "item", "reach", least_hits, "traded").where("NOT traded"), "seeds")
+
+
+def _screened(docs: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Every document's `key` and its `hits`: the seeds that it may hold, each with the word `at` which it begins."""
     marks = _bitmap(seeds.select(F.shiftrightunsigned("seed", 64 - SEED_BITS).alias("slot")), SEED_BITS)
 
     @F.arrow_udf("array<struct<seed: long, at: long>>")
     def find_hits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in small_slices(batches):
-            words = Words(texts.to_pylist())
-            hashes, firsts, bounds = words.ngrams(seed_words)
-            found = np.flatnonzero(_marked(marks, _slots(hashes, SEED_BITS)))
-            bounds = np.searchsorted(found, bounds)
-            places = words.starts[firsts[found]] - words.text_starts[row_numbers(bounds)]
-            yield as_lists(pa.StructArray.from_arrays([hashes[found].view(np.int64), places], ["seed", "at"]), bounds)
-
-    screened = docs.select(row_key().alias("key"), "text", find_hits("text").alias("hits")).selectExpr(
-        "monotonically_increasing_id() AS row", "key", "hits", "if(size(hits) > 0, text, NULL) AS text"
-    )
-    return materialize(screened, "screened_texts")
+            words, found = Tokens(texts.to_pylist()), []
+            for distance, tried in enumerate([words.hashes, pair_seeds(words.hashes), pair_seeds(words.hashes, 2)]):
+                places = np.flatnonzero(_marked(marks, _slots(tried, SEED_BITS)))
+                places = places[places + distance < words.bounds[np.searchsorted(words.bounds, places, side="right")]]
+                found.append(np.stack([places, tried[places].view(np.int64)]))
+            hits = np.hstack(found)
+            places, values = hits[:, np.argsort(hits[0])]
+            bounds = np.searchsorted(places, words.bounds)
+            columns = [values, places - words.bounds[row_numbers(bounds)]]
+            yield as_lists(pa.StructArray.from_arrays(columns, ["seed", "at"]), bounds)
+
+    return materialize(docs.select(row_key().alias("key"), find_hits("text").alias("hits")), "screened_texts")
 
 
 def _passages(screened: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Per `row` and `item`, the `passage` around each cluster of hits and the `offset` at which it starts."""
-    hits = lookup(screened.selectExpr("row", "inline(hits)"), seeds, "seed")
-    windows = hits.groupBy("row", "item", "reach", F.expr("at DIV (4 * reach)")).agg(
-        F.expr("greatest(min(at) - 2 * reach, 0) AS offset"), F.expr("max(at) + 2 * reach AS end")
-    )
-    # Gathered per document, so that a long text is moved and decoded once however many passages it has.
-    gathered = windows.groupBy("row").agg(F.expr("collect_list(struct(item, offset, end)) AS windows"))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_slices(batches, 1 << 16):
-            yield pa.RecordBatch.from_pylist([
-                {"row": doc["row"], "item": at["item"], "offset": at["offset"]}
-                | {"passage": doc["text"][at["offset"] : at["end"]]}
-                for doc in batch.to_pylist()
-                for at in doc["windows"]
-            ])
-
-    texts = screened.where("text IS NOT NULL").select("row", "text").join(gathered, "row")
-    return texts.mapInArrow(cut, "row long, item long, offset long, passage string")
-
-
-def _align_passages(
-    batches: Iterator[tuple[pa.Array, pa.Array]], sensitivity: Sensitivity
-) -> Iterator[list[dict | None]]:
-    for items, passages in batches:
-        found = []
-        for pairs in small_slices([pa.record_batch({"item": items, "text": passages})]):
-            item, passage = Words(pairs["item"].to_pylist()), Words(pairs["text"].to_pylist())
-            sequences = (np.split(words.hashes, words.bounds[1:-1]) for words in (item, passage))
-            for wanted, seen, before, origin in zip(*sequences, passage.bounds, passage.text_starts):
-                points, first, end = align(wanted, seen)
-                if points < MATCH * sensitivity.words_needed(len(wanted)):
-                    found.append(None)
-                    continue
-                start, stop = passage.starts[before + first] - origin, passage.ends[before + end - 1] - origin
-                found.append({"score": points / (MATCH * len(wanted)), "start": start, "end": stop})
-        yield found
-
-
-def _findings(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity) -> DataFrame:
-    prepare(docs.sparkSession)
-    items = benchmark.where("text IS NOT NULL").groupBy("text").agg(F.min("item_id").alias("item_id"))
-    items = items.selectExpr("*", "monotonically_increasing_id() AS item", "length(text) AS reach")
-    items = materialize(items, "items")
+    """Per `key` and `item`, the words `first` to `end` of each stretch with enough hits. Stretches overlap by half."""
+    hits = lookup(screened.selectExpr("key", "inline(hits)"), seeds, "seed")
+    placed = hits.selectExpr("*", "explode(array(at DIV reach - 1, at DIV reach)) AS stretch").where("stretch >= 0")
+    counted = placed.groupBy("key", "item", "reach", "least_hits", "stretch").count().where("count >= least_hits")
+    spans = counted.selectExpr("key", "item", "stretch * reach AS first", "(stretch + 2) * reach AS end")
+    return materialize(spans, "passages")
+
+
+def _align(batches: Iterator[pa.RecordBatch], sensitivity: Sensitivity, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """A document comes first and is held. Its passages follow, each with its item's text, and pass through."""
+    for batch in small_slices(batches):
+        words, copies = Tokens(batch["text"].to_pylist()), []
+        for number, row in enumerate(batch.drop_columns("text").to_pylist()):
+            own, origin = slice(*words.bounds[number : number + 2]), words.text_starts[number]
+            if row["item"] is None:
+                hashes, starts, ends = words.hashes[own], words.starts[own] - origin, words.ends[own] - origin
+                continue
+            passage = slice(row["first"], row["end"])
+            if copy := Item(words.hashes[own], row["shared_runs"] or (), sensitivity).copy_in(hashes[passage]):
+                score, first, end = copy
+                copies.append(row | {"score": score, "start": starts[passage][first], "end": ends[passage][end - 1]})
+        yield pa.RecordBatch.from_pylist(copies, schema)
+
+
+def _findings(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity) -> tuple[DataFrame, DataFrame]:
+    """The `key` of every document, and per key with a copy its `best` one and its `n_items`."""
+    spark = prepare(docs.sparkSession)
+    items = _items(benchmark, sensitivity)
     seeds = _seeds(docs, items, sensitivity)
-    screened = _screened(docs, seeds, sensitivity.seed_words)
-
-    @F.arrow_udf("score double, start long, end long")
-    def aligned(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        alignment = pa.struct({"score": pa.float64(), "start": pa.int64(), "end": pa.int64()})
-        return map(partial(pa.array, type=alignment), _align_passages(batches, sensitivity))
-
-    pairs = lookup(materialize(_passages(screened, seeds), "passages"), items, "item")
-    scored = pairs.select("row", "item", "item_id", "offset", aligned("text", "passage").alias("a"))
-    scored = materialize(scored, "alignments")
-    match = "struct(-a.score AS rank, item_id, a.score, offset + a.start AS span_start, offset + a.end AS span_end)"
-    best = scored.where("a IS NOT NULL").groupBy("row").agg(
-        F.expr(f"min({match}) AS best"), F.expr("size(collect_set(item)) AS n_items")
-    )
-    return screened.select("row", "key").join(best, "row", "left")
+    screened = _screened(docs, seeds)
+    passages = _passages(screened, seeds)
+
+    texts = only_rows(docs, passages).select(row_key().alias("key"), "text").dropDuplicates(["key"])
+    # Aligning costs far more than the rows' size suggests, so Spark is not left to merge these partitions.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = union_all([texts, lookup(passages, items, "item")]).repartition(tasks, "key")
+    schema = dealt.selectExpr("key", "item", "item_id", "0D AS score", "0L AS start", "0L AS end").schema
+    align = partial(_align, sensitivity=sensitivity, schema=to_arrow_schema(schema))
+    copies = dealt.sortWithinPartitions("key", "item").mapInArrow(align, schema)
+    match = "struct(-score AS rank, item_id, score, start AS span_start, end AS span_end)"
+    by_item = copies.groupBy("key", "item").agg(F.expr(f"min({match}) AS best"))
+    best = by_item.groupBy("key").agg(F.min("best").alias("best"), F.count("*").alias("n_items"))
+    return screened.select("key"), materialize(best, "leaks")
 
 
 def find_contamination(
@@ -205,10 +196,12 @@ def find_contamination(
 
     For the best of them follow `item_id`, the `score` (1 for a verbatim copy, 0 for a clean document) and the
     characters `span_start` to `span_end` that align with it; a tie goes to the smallest id and the first place.
-    `benchmark` has `item_id` and `text`. Case and punctuation are ignored. Null texts, and texts with fewer words
-    than a seed, match nothing on either side. Repeated rows are each reported.
+    `benchmark` has `item_id` and `text`. Case and punctuation are ignored, and in a script without spaces each
+    character is a word. Null texts and texts without a word match nothing on either side. Repeated rows are each
+    reported, an empty table gives no rows, and an empty benchmark leaves all clean. Texts and items of any length are
+    taken whole; aligning an edited copy takes time that grows with the square of the item's length.
     """
-    return _findings(docs, benchmark, sensitivity).selectExpr(
+    return lookup(*_findings(docs, benchmark, sensitivity), "key", "left").selectExpr(
         "key.doc_id",
         "best IS NOT NULL AS contaminated",
         "nvl(n_items, 0L) AS n_items",
@@ -223,5 +216,5 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity = DEFAULT_SENSITIVITY
 ) -> DataFrame:
     """The documents that `find_contamination` finds clean, with all their columns."""
-    leaks = _findings(docs, benchmark, sensitivity).where("best IS NOT NULL").select("key")
-    return without_rows(docs, materialize(leaks, "leaks"))
+    _, leaks = _findings(docs, benchmark, sensitivity)
+    return without_rows(docs, leaks)

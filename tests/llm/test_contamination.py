@@ -4,7 +4,9 @@ import random
 
 import numpy as np
 
+from martwright.llm import contamination
 from martwright.llm.alignment import GAP, MATCH, MISMATCH, align
+from martwright.llm.benchmark_items import Sensitivity
 from martwright.llm.contamination import drop_contaminated, find_contamination
 from tests.llm.corpus import documents, random_words, replaced, with_clashing_columns
 from tests.support import frame, rows
@@ -49,19 +51,78 @@ def test_verbatim_edited_and_partial_copies_are_found_and_chance_overlaps_are_no
     ]
     docs = documents(spark, [(n, before + " ".join(words) + after) for n, (words, _) in enumerate(planted)])
     benchmark = _benchmark(spark, enumerate(map(" ".join, (item, long_item, short_item))))
-    found = rows(find_contamination(docs, benchmark))
+    found = rows(find_contamination(docs, benchmark, Sensitivity(excerpt_words=13)))
     assert [(row[1], row[3]) for row in found] == [(source is not None, source) for _, source in planted]
     assert found[0][4:] == (1, len(before), len(before + " ".join(item)))
     assert 0.6 < found[2][4] < 0.8 and found[7][2] == 2
 
 
+def _every(step: int, change):
+    """An edit that puts `change(word)`, a list of words, in place of every so many."""
+    return lambda words: [new for at, word in enumerate(words) for new in (change(word) if at % step == 1 else [word])]
+
+
+def test_every_copy_that_aligning_all_pairs_finds_is_found_whatever_the_edits(spark):
+    chance = random.Random(3)
+    common = random_words(chance, 300)
+
+    def prose(count: int) -> list[str]:
+        return chance.choices(common, [1 / rank for rank in range(1, 301)], k=count)
+
+    edits = [
+        *(_every(step, lambda word: prose(1)) for step in (3, 4)),
+        *(_every(step, lambda word: []) for step in (3, 5)),
+        *(_every(step, lambda word: [word, *prose(2)]) for step in (2, 3)),
+        *(lambda words, part=part: replaced(chance, words, int(part * len(words))) for part in (0.1, 0.2, 0.33)),
+        lambda words: [new for word in words for new in (word, *prose(1))],
+        lambda words: words[len(words) // 2 :],
+    ]
+    items = [prose(chance.randint(12, 50)) for _ in range(16)]
+    texts = [prose(chance.randrange(90)) + edit(item) + prose(20) for edit in edits for item in items]
+    expected = []
+    for doc_id, text in enumerate(texts):
+        shares = [align(np.array(item), np.array(text))[0] / (MATCH * len(item)) for item in items]
+        if copies := [share for share in shares if share >= 0.5]:
+            expected.append((doc_id, len(copies), max(copies)))
+    assert {doc_id // len(items) for doc_id, *_ in expected} == set(range(len(edits)))
+    docs, benchmark = documents(spark, enumerate(map(" ".join, texts))), _benchmark(spark, enumerate(map(" ".join, items)))
+    assert rows(find_contamination(docs, benchmark).where("contaminated"), "doc_id", "n_items", "score") == expected
+
+
+def test_shared_wording_flags_nothing_and_short_unspaced_and_long_items_are_found(spark, monkeypatch):
+    chance = random.Random(4)
+    instruction, long = " ".join(random_words(chance, 30)), " ".join(random_words(chance, 50_000))
+    questions = [" ".join(random_words(chance, 12)) for _ in range(20)] + ["seven"]
+    chinese = "长江是亚洲最长的河流也是世界第三长河"
+    items = [*(f"{instruction} {question}" for question in questions), "quorble flimflam", chinese, long]
+    cases = {
+        f"{instruction} and then nothing": None,
+        f"Only this: {questions[3]}": 3,
+        items[4]: 4,
+        "seven": None,
+        items[20]: 20,
+        "A quorble, flimflam!": 21,
+        "quorble and flimflam": None,
+        f"据说{chinese}呢": 22,
+        chinese.replace("最长", "最大"): 22,
+        "长江大桥": None,
+        f"See {long}": 23,
+    }
+    passages, find_passages = [], contamination._passages
+    monkeypatch.setattr(contamination, "_passages", lambda *given: passages.append(find_passages(*given)) or passages[0])
+    found = find_contamination(documents(spark, enumerate(cases)), _benchmark(spark, enumerate(items)))
+    assert rows(found, "doc_id", "item_id") == list(enumerate(cases.values()))
+    assert rows(found, "max(n_items)") == [(1,)]
+    assert passages[0].where("key.doc_id = 0").isEmpty()
+
+
 def test_odd_rows_and_an_item_that_a_third_of_all_documents_hold(spark):
     chance = random.Random(2)
     item = " ".join(random_words(chance, 15))
     texts = [(n, " ".join(random_words(chance, 9)) + " " + item * (n % 3 == 0)) for n in range(3, 90)]
     texts += [(None, item), (None, None), (1, ""), (1, item), (1, item), (2, "pad " * 400_000 + item)]
     docs = documents(spark, texts)
-    benchmark = _benchmark(spark, [(7, item), (5, item), (None, None), (1, ""), (2, "pad")])
+    benchmark = _benchmark(spark, [(7, item), (5, item), (None, None), (1, ""), (3, "?!"), (9, "pad")])
     leaks = sorted(((doc_id, 5) for doc_id, text in texts if item in (text or "")), key=lambda row: row[0] or 0)
     assert rows(find_contamination(docs, benchmark).where("contaminated"), "doc_id", "item_id") == leaks
     assert rows(drop_contaminated(docs, benchmark)) == rows(docs.where(f"NOT contains(nvl(text, ''), '{item}')"))

@@ -4,33 +4,36 @@ It is the fingerprint exchange of Sanders, Schlag and Müller (2013):
 
 1. Each partition hashes its texts to short fingerprints and sends them, sorted and Golomb-coded, to the owners of
    their ranges.
-2. Each owner answers every message with a bitmap of the fingerprints that it received more than once.
+2. Each owner answers every message with a bitmap of the fingerprints that it received more than once. With very
+   many owners, a partition would have only a few fingerprints for each. It then writes to a bounded number of relays,
+   which merge the messages of many partitions, ask the owners, and pass the answers back.
 3. Each partition reads its answers from the shared folder. A text whose fingerprint was received once is unique and
    stays where it is. The others are suspects, and are shuffled and compared byte for byte.
 
 Texts are equal if they are identical after lower-casing A-Z, and a null text is empty. A row is cleared only by a
 fingerprint that its own partition sent, so the result is exact even if the rows are dealt out differently the second
-time: more of them are then compared.
+time: more of them are then compared. Each row's verdict is taken once and stored.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from hashlib import sha256
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSelector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from martwright.llm.arrays import bounds_of
 from martwright.llm.golomb import decode_sorted, encode_sorted
 from martwright.llm.runtime import file_system, prepare
-from martwright.llm.tables import first_of_each, lower_ascii
+from martwright.llm.tables import first_of_each, lower_ascii, spare_name
 from martwright.operators.joins import lookup
 from martwright.sources.scratch import materialize, scratch_location
 
@@ -38,11 +41,33 @@ from martwright.sources.scratch import materialize, scratch_location
 SPARE_BITS = 10
 FINGERPRINTS_PER_OWNER = 4_000_000
 
+# A partition sends no more messages than this, and all answers are stored in no more folders.
+FAN_OUT = 256
+
+_MESSAGE = "sender long, owner long, code binary"
+_ANSWER = f"{_MESSAGE}, repeated binary"
+
 
 def _normalised(texts: pa.Array) -> list[bytes]:
     return pc.ascii_lower(texts.fill_null("")).cast(pa.large_binary()).to_pylist()
 
 
+def _messages(sender: int, values: np.ndarray, span: int, first_owner: int = 0) -> pa.RecordBatch:
+    """A message to the owner of each `span` of values. A value goes twice at most, however many copies have it."""
+    distinct, counts = np.unique(values, return_counts=True)
+    owners, within = np.divmod(np.repeat(distinct, np.minimum(counts, 2)), span)
+    addressed, firsts = np.unique(owners, return_index=True)
+    codes = [encode_sorted(message) for message in np.split(within, firsts[1:])]
+    return pa.record_batch({"sender": np.full(len(codes), sender), "owner": first_owner + addressed, "code": codes})
+
+
+def _unique_values(answers: Iterable[dict], span: int, first_owner: int = 0) -> Iterator[np.ndarray]:
+    """Of each answered message, the values that nobody else has sent."""
+    for answer in answers:
+        sent = (answer["owner"] - first_owner) * span + decode_sorted(answer["code"])
+        yield sent[np.unpackbits(np.frombuffer(answer["repeated"], np.uint8), count=len(sent)) == 0]
+
+
 @dataclass(frozen=True)
 class Exchange:
     """One exchange of fingerprints of `bits` bits among `owners` owners, whose answers are stored in `answers`."""
@@ -55,26 +80,25 @@ class Exchange:
         return (np.fromiter(map(xxh3_64_intdigest, texts), np.uint64, len(texts)) >> (64 - self.bits)).view(np.int64)
 
     def send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A partition's message to each owner. A fingerprint goes twice at most, however many copies have it."""
+        """A partition's messages."""
         hashed = [(batch["sender"][0], self.fingerprints(_normalised(batch["text"]))) for batch in batches if batch]
-        if not hashed:
-            return
-        values, counts = np.unique(np.concatenate([values for _, values in hashed]), return_counts=True)
-        owners, within = np.divmod(np.repeat(values, np.minimum(counts, 2)), self._range)
-        addressed, firsts = np.unique(owners, return_index=True)
-        codes = [encode_sorted(message) for message in np.split(within, firsts[1:])]
-        yield pa.record_batch({"sender": pa.repeat(hashed[0][0], len(codes)), "owner": addressed, "code": codes})
+        if hashed:
+            yield _messages(hashed[0][0].as_py(), np.concatenate([values for _, values in hashed]), self.span)
 
     def cleared(self, sender: int) -> np.ndarray:
         """The fingerprints that a partition sent and no other row has, in order, followed by one that no text has."""
-        files, path = file_system(f"{self.answers}/sender={sender}")
+        return np.sort(np.concatenate([*_unique_values(self._answers_to(sender), self.span), [1 << self.bits]]))
+
+    def _answers_to(self, sender: int) -> Iterator[dict]:
+        """A shelf is sorted by sender, so only the row groups that hold this one are read."""
+        files, path = file_system(f"{self.answers}/shelf={sender % self.owners}")
         listed = files.get_file_info(FileSelector(path, allow_not_found=True))
-        tables = (pq.ParquetFile(file.path, filesystem=files).read() for file in listed if file.extension == "parquet")
-        unique = [np.array([1 << self.bits])]
-        for answer in chain.from_iterable(table.to_pylist() for table in tables):
-            sent = answer["owner"] * self._range + decode_sorted(answer["code"])
-            unique.append(sent[np.unpackbits(np.frombuffer(answer["repeated"], np.uint8), count=len(sent)) == 0])
-        return np.sort(np.concatenate(unique))
+        for shelf in (pq.ParquetFile(file.path, filesystem=files) for file in listed if file.extension == "parquet"):
+            for group in range(shelf.num_row_groups):
+                senders = shelf.metadata.row_group(group).column(0).statistics
+                if senders.min <= sender <= senders.max:
+                    answers = shelf.read_row_group(group, use_threads=False)
+                    yield from answers.filter(pc.equal(answers["sender"], sender)).to_pylist()
 
     def screen(self, batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[tuple[list[bytes], np.ndarray]]:
         """For each batch of a partition's senders and texts, the normalised texts and which are suspects."""
@@ -87,29 +111,64 @@ class Exchange:
             yield normalised, cleared[np.searchsorted(cleared, values)] != values
 
     @property
-    def _range(self) -> int:
+    def span(self) -> int:
         return -(-(1 << self.bits) // self.owners)
 
 
+def _received(messages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The values of some messages, end to end, and the bounds of each one's."""
+    decoded = [decode_sorted(code) for code in messages["code"].to_pylist()]
+    return np.concatenate(decoded), bounds_of(list(map(len, decoded)))
+
+
+def _with_bitmaps(messages: pa.Table, is_repeated: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
+    """Tasks remember nothing, so each bitmap goes back together with the message that it answers."""
+    values, bounds = _received(messages)
+    repeated = is_repeated(values)
+    bitmaps = pa.array(np.packbits(repeated[first:end]).tobytes() for first, end in pairwise(bounds))
+    return messages.select(["sender", "owner", "code"]).append_column("repeated", bitmaps)
+
+
 def _answer(messages: pa.Table) -> pa.Table:
-    """An owner's bitmaps. Tasks remember nothing, so each goes back together with the message that it answers."""
-    received = [decode_sorted(code) for code in messages["code"].to_pylist()]
-    _, numbers, counts = np.unique(np.concatenate(received), return_inverse=True, return_counts=True)
-    repeated = counts[numbers] > 1
-    spans = pairwise(bounds_of([len(values) for values in received]))
-    return messages.append_column("repeated", pa.array(np.packbits(repeated[a:b]).tobytes() for a, b in spans))
+    def occurs_twice(values: np.ndarray) -> np.ndarray:
+        _, numbers, counts = np.unique(values, return_inverse=True, return_counts=True)
+        return counts[numbers] > 1
+
+    return _with_bitmaps(messages, occurs_twice)
+
+
+def _answered(messages: DataFrame, owners: int) -> DataFrame:
+    return messages.repartition(owners, "owner").groupBy("owner").applyInArrow(_answer, _ANSWER)
+
 
+def _relayed(messages: DataFrame, exchange: Exchange, split: int) -> DataFrame:
+    """Answer messages whose ranges each have `split` owners, through as many relays per range."""
+    span = -(-exchange.span // split)
 
-def exchange_fingerprints(docs: DataFrame, spare_bits: int = SPARE_BITS) -> Exchange:
-    """Send every partition's fingerprints to their owners, and store the answers by partition."""
+    def ask(merged: pa.Table) -> pa.Table:
+        relay, owner = merged["relay"][0].as_py(), merged["owner"][0].as_py()
+        return pa.Table.from_batches([_messages(relay, _received(merged)[0], span, owner * split)])
+
+    def pass_back(merged: pa.Table, verdicts: pa.Table) -> pa.Table:
+        unique = np.concatenate([*_unique_values(verdicts.to_pylist(), span, merged["owner"][0].as_py() * split)])
+        return _with_bitmaps(merged, partial(np.isin, test_elements=unique, invert=True))
+
+    relays = materialize(messages.selectExpr("*", f"owner * {split} + sender % {split} AS relay"), "relayed_messages")
+    verdicts = _answered(relays.groupBy("relay").applyInArrow(ask, _MESSAGE), exchange.owners * split)
+    return relays.groupBy("relay").cogroup(verdicts.groupBy("sender")).applyInArrow(pass_back, _ANSWER)
+
+
+def exchange_fingerprints(docs: DataFrame, spare_bits: int = SPARE_BITS, fan_out: int = FAN_OUT) -> Exchange:
+    """Send every partition's fingerprints to their owners, and store the answers where the partition finds them."""
     spark, n_rows = prepare(docs.sparkSession), docs.count()
     owners = max(spark.sparkContext.defaultParallelism, -(-n_rows // FINGERPRINTS_PER_OWNER))
-    exchange = Exchange(max(n_rows.bit_length() + spare_bits, 1), owners, scratch_location(spark, "copy_answers"))
-    texts = docs.select(F.spark_partition_id().alias("sender"), "text")
-    messages = texts.mapInArrow(exchange.send, "sender int, owner long, code binary")
-    by_owner = messages.repartition(owners, "owner").groupBy("owner")
-    answers = by_owner.applyInArrow(_answer, "sender int, owner long, code binary, repeated binary")
-    answers.repartition("sender").write.partitionBy("sender").parquet(exchange.answers)
+    bits, addressed = max(n_rows.bit_length() + spare_bits, 1), min(owners, fan_out)
+    exchange = Exchange(bits, addressed, scratch_location(spark, "copy_answers"))
+    messages = docs.select(F.spark_partition_id().alias("sender"), "text").mapInArrow(exchange.send, _MESSAGE)
+    answers = _answered(messages, owners) if owners == addressed else _relayed(messages, exchange, -(-owners // fan_out))
+    shelved = answers.withColumn("shelf", F.col("sender") % addressed).repartition("shelf")
+    writer = shelved.sortWithinPartitions("shelf", "sender").write.option("parquet.block.size", 1 << 20)
+    writer.partitionBy("shelf").parquet(exchange.answers)
     return exchange
 
 
@@ -117,7 +176,7 @@ def find_exact_copies(docs: DataFrame, spare_bits: int = SPARE_BITS) -> DataFram
     """One row per document: `doc_id`, `keep_id`, `group_size`, `kept`, and `text_sha256` of the normalised text.
 
     Of equal texts the row with the largest id is kept; a null id ranks lowest. Every group has exactly one kept row,
-    also if that row is repeated.
+    also if that row is repeated. Texts of any length are compared whole, and an empty table gives no rows.
     """
     exchange = exchange_fingerprints(docs, spare_bits)
 
@@ -130,12 +189,12 @@ def find_exact_copies(docs: DataFrame, spare_bits: int = SPARE_BITS) -> DataFram
 
     dealt = docs.select("doc_id", F.spark_partition_id().alias("sender"), "text")
     examined = dealt.select("doc_id", examine("sender", "text").alias("found")).select("doc_id", "found.*")
-    examined = materialize(examined, "examined_texts")
+    examined = materialize(examined.withColumn("row", F.monotonically_increasing_id()), "examined_texts")
     suspects, same_bytes = examined.where("suspect IS NOT NULL"), ["text_sha256", "suspect"]
-    groups = suspects.groupBy(*same_bytes).agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    verified = lookup(suspects, groups, same_bytes).drop("suspect")
-    repeat = F.row_number().over(Window.partitionBy("text_sha256", "doc_id").orderBy("keep_id"))
-    compared = verified.withColumn("kept", F.expr("doc_id <=> keep_id") & (repeat == 1))
+    groups = suspects.groupBy(*same_bytes).agg(F.expr("max(struct(doc_id, row)) AS last"), F.expr("count(*) AS size"))
+    compared = lookup(suspects, groups, same_bytes).selectExpr(
+        "doc_id", "last.doc_id AS keep_id", "size AS group_size", "row = last.row AS kept", "text_sha256"
+    )
     unique = examined.where("suspect IS NULL").selectExpr(
         "doc_id", "doc_id AS keep_id", "1L AS group_size", "true AS kept", "text_sha256"
     )
@@ -143,13 +202,18 @@ def find_exact_copies(docs: DataFrame, spare_bits: int = SPARE_BITS) -> DataFram
 
 
 def drop_exact_copies(docs: DataFrame, spare_bits: int = SPARE_BITS) -> DataFrame:
-    """The rows that `find_exact_copies` keeps, with all their columns. Unique texts never leave their partition."""
+    """The rows that `find_exact_copies` keeps, with all their columns. Unique texts are never shuffled."""
     exchange = exchange_fingerprints(docs, spare_bits)
 
     @F.arrow_udf("boolean")
     def is_suspect(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         return (pa.array(suspected) for _, suspected in exchange.screen(batches))
 
-    suspected = is_suspect(F.spark_partition_id(), "text")
+    flag, location = f"suspected{spare_name()}", scratch_location(docs.sparkSession, "screened_documents")
+    flagged = docs.withColumn(flag, F.spark_partition_id())
+    flagged = flagged.withColumn(flag, is_suspect(flag, "text"))
+    flagged.write.partitionBy(flag).parquet(location)
+    stored = docs.sparkSession.read.schema(flagged.schema).parquet(location)
     text = lower_ascii(F.coalesce("text", F.lit("")))
-    return docs.where(~suspected).union(first_of_each(docs.where(suspected), text, F.desc_nulls_last("doc_id")))
+    compared = first_of_each(stored.where(flag), text, F.desc_nulls_last("doc_id"))
+    return stored.where(f"NOT {flag}").union(compared).drop(flag)

@@ -2,6 +2,7 @@
 
 import random
 from hashlib import sha256
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -55,3 +56,19 @@ def test_only_a_texts_own_partition_can_clear_it(spark):
     at_home, elsewhere = (next(exchange.screen([(pa.array([sender]), first_half)]))[1] for sender in (0, 7))
     assert at_home[:10].all() and at_home.sum() < 20
     assert elsewhere.all()
+
+
+def test_relays_give_the_same_answers_in_no_more_folders_than_the_fan_out(spark):
+    docs = spark.range(3000, numPartitions=20).selectExpr("id AS doc_id", "string(if(id % 3 = 0, id % 700, id)) AS text")
+    direct, relayed = exchange_fingerprints(docs), exchange_fingerprints(docs, fan_out=3)
+    assert all(np.array_equal(direct.cleared(sender), relayed.cleared(sender)) for sender in range(20))
+    assert len(relayed.cleared(19)) > 90
+    assert len(list(Path(relayed.answers.removeprefix("file:")).glob("shelf=*"))) <= 3
+
+
+def test_the_same_rows_stay_however_the_result_is_read(spark):
+    docs = spark.range(4000, numPartitions=4).selectExpr("id AS doc_id", "string(id % 3990) AS text")
+    expected = [(doc_id,) for doc_id in range(10, 4000)]
+    for kept in (drop_exact_copies(docs), drop_exact_copies(docs.repartition(7))):
+        assert rows(kept, "doc_id") == rows(kept.coalesce(1), "doc_id") == expected
+        assert rows(kept.union(kept), "doc_id") == sorted(expected * 2)

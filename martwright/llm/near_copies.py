@@ -9,8 +9,11 @@
    many visitors is copied, and each copy takes a shift of them.
 5. The blocks' findings are added up and joined into connected classes.
 
-A group of `n` different texts that are all alike has `n * n / 2` links, and counting them takes that many comparisons.
-They are cut into shifts of bounded size, which any number of tasks can share.
+That alone would take `n * n / 2` comparisons for `n` different texts that are all alike. So the nodes under a very crowded
+prefix are first compared with its most typical one, and those that pass form a clan, whose members need not meet. Where
+only classes are wanted, any link is enough for that, and a dense group costs in proportion to its size. Where links are
+counted, members must lie within half the allowed distance, which proves that all of them are linked to each other; the
+looser rest of such a group is still compared in full, in shifts that any number of tasks can share.
 """
 
 from collections.abc import Iterator
@@ -29,13 +32,16 @@ from martwright.llm.components import component_roots
 from martwright.llm.lsh_forest import Block, Forest, Member
 from martwright.llm.runtime import prepare, small_slices
 from martwright.llm.tables import first_of_each, only_rows, row_key, without_rows
-from martwright.operators.joins import lookup, union_all, with_repeated_keys
+from martwright.operators.joins import lookup, union_all, with_keys, with_repeated_keys
 from martwright.operators.versions import earliest_version
 from martwright.sources.scratch import materialize
 
 # A block or a shift is sized for this many shingles, and each node counts as at least `LEAST_LOAD` of them.
 BLOCK_LOAD, LEAST_LOAD = 1 << 18, 1 << 10
 
+# A prefix is very crowded if it fills this many blocks. Where any link will do, a node tries this many typical ones.
+DENSE_BLOCKS, HUBS_TRIED = 4, 3
+
 DEFAULT_FOREST = Forest()
 
 # A block and shift, whether the member only visits it, and the member.
@@ -74,27 +80,85 @@ def _shared_prefixes(nodes: DataFrame, forest: Forest) -> DataFrame:
     return union_all(settled)
 
 
-def _itineraries(prefixes: DataFrame, block_load: int) -> DataFrame:
+def _texts(docs: DataFrame, keyed: DataFrame) -> DataFrame:
+    return only_rows(docs, keyed).select(row_key().alias("key"), "text").dropDuplicates(["key"])
+
+
+def _near_hubs(docs: DataFrame, dense: DataFrame, sets: DataFrame, forest: Forest, tried: int, least: float) -> DataFrame:
+    """Each `node` under dense prefixes with those of their most typical nodes, as `hub`, to which it is `least` similar."""
+    typical = dense.groupBy("node").agg(F.expr("struct(sum(crowd) AS company, node) AS hub"))
+    hubs = dense.join(typical, "node").groupBy("prefix").agg(F.max("hub").alias("hub"))
+    chosen = lookup(dense, hubs, "prefix").groupBy("node").agg(F.expr("sort_array(collect_set(hub), false) AS hubs"))
+    chosen = chosen.join(sets, "node").selectExpr("node", "key", f"slice(hubs.node, 1, {tried}) AS hubs")
+    chosen = materialize(chosen, "chosen_hubs")
+    texts = materialize(chosen.join(_texts(docs, chosen), "key"), "dense_texts")
+    hub_texts = with_keys(texts.selectExpr("node AS hub", "text AS other"), chosen.selectExpr("explode(hubs) hub"), "hub")
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_slices(batches):
+            others = batch["other"].dictionary_encode()
+            hub_sets, passes = forest.shingle_sets(others.dictionary.to_pylist()), []
+            for own, hub in zip(forest.shingle_sets(batch["text"].to_pylist()), others.indices.to_pylist(), strict=True):
+                shared = len(np.intersect1d(own, hub_sets[hub], assume_unique=True))
+                passes.append(shared / (len(own) + len(hub_sets[hub]) - shared) >= least)
+            yield batch.select(["node", "hub"]).filter(passes)
+
+    pairs = lookup(texts.selectExpr("node", "text", "explode(hubs) AS hub"), materialize(hub_texts, "hub_texts"), "hub")
+    return materialize(pairs.mapInArrow(verify, "node long, hub long"), "hub_links")
+
+
+def _clans(
+    docs: DataFrame, prefixes: DataFrame, sets: DataFrame, forest: Forest, block_load: int, all_linked: bool
+) -> DataFrame | None:
+    """The nodes in groups, of more than a block, that are known to be connected or, if asked for, `all_linked`.
+
+    Each has its `clan`, named after a member, that clan's `load`, and its `links` to the other members' documents.
+    """
+    dense = prefixes.where(f"load > {DENSE_BLOCKS * block_load}")
+    if dense.isEmpty():
+        return None
+    if all_linked:
+        members = _near_hubs(docs, dense, sets, forest, 1, (1 + forest.threshold) / 2).withColumnRenamed("hub", "root")
+    else:
+        members = component_roots(_near_hubs(docs, dense, sets, forest, HUBS_TRIED, forest.threshold).toDF("a", "b"))
+        members = members.union(members.selectExpr("root", "root").distinct())
+    members = members.join(sets, "node")
+    totals = "min(node) AS clan", f"sum(greatest(size, {LEAST_LOAD})) AS load", "sum(copies) AS documents"
+    clans = members.groupBy("root").agg(*map(F.expr, totals)).where(f"load > {block_load}")
+    return materialize(lookup(members, clans, "root").selectExpr("node", "clan", "load", "documents - copies links"), "clans")
+
+
+def _itineraries(prefixes: DataFrame, clans: DataFrame | None, block_load: int) -> DataFrame:
     """Per node its matched `paths`, its `home` block, and the `blocks` to compare it in, its home among them.
 
-    A node's home is a part of its most crowded prefix. More crowded blocks come earlier, so the few visit the many.
+    A node lives in a quarter: a part of its most crowded prefix, which is one block, or else its clan, which has several.
+    It visits the earlier quarters. More crowded ones come earlier, so the few visit the many. A clan's blocks are odd.
     """
     part = f"pmod(xxhash64(node), ceil(load / {block_load}))"
     homes = prefixes.groupBy("node").agg(
-        F.expr(f"min(struct(-crowd AS place, prefix, {part} AS part)) AS home"),
+        F.expr(f"min(struct(-1L AS minus_blocks, -crowd AS place, prefix, {part} AS part)) AS quarter"),
         F.expr("collect_list(struct(prefix, label, unmatched)) AS paths"),
         F.max("size").alias("size"),
     )
-    homes = materialize(homes, "homes")
-    housed = homes.selectExpr("node", "home", "explode(paths.prefix) AS prefix")
-    # A prefix lists blocks, not nodes, so its list is hundreds of times shorter than its crowd.
-    spread = housed.groupBy("prefix").agg(F.collect_set("home").alias("blocks")).where("size(blocks) > 1")
+    if clans is not None:
+        own = f"struct(-ceil(load / {block_load}) AS minus_blocks, 0L AS place, clan AS prefix, 0L AS part)"
+        homes = homes.join(clans, "node", "left").withColumn("quarter", F.expr(f"if(clan IS NULL, quarter, {own})"))
+    homes = materialize(homes.select("node", "quarter", "paths", "size"), "homes")
+    housed = homes.selectExpr("node", "quarter", "explode(paths.prefix) AS prefix")
+    # A prefix lists quarters, not nodes, so its list is hundreds of times shorter than its crowd.
+    spread = housed.groupBy("prefix").agg(F.collect_set("quarter").alias("quarters")).where("size(quarters) > 1")
+
+    def block(quarter: str, number: str) -> str:
+        return f"xxhash64({quarter}, {number}) & -2L | int({quarter}.minus_blocks < -1)"
+
+    blocks_of = f"transform(sequence(0L, -1 - other.minus_blocks), number -> {block('other', 'number')})"
     earlier = lookup(housed, spread, "prefix").selectExpr(
-        "node", "transform(filter(blocks, block -> block < home), block -> xxhash64(block)) AS blocks"
+        "node", f"flatten(transform(filter(quarters, other -> other < quarter), other -> {blocks_of})) AS blocks"
     )
     visits = earlier.groupBy("node").agg(F.expr("array_distinct(flatten(collect_set(blocks))) AS visited"))
-    blocks = "array_append(nvl(visited, array()), xxhash64(home)) AS blocks"
-    return homes.join(visits, "node", "left").selectExpr("node", "size", "paths", blocks, "xxhash64(home) AS home")
+    home = f"{block('quarter', 'pmod(xxhash64(node), -quarter.minus_blocks)')} AS home"
+    blocks = "array_append(nvl(visited, array()), home) AS blocks"
+    return homes.join(visits, "node", "left").selectExpr("node", "size", "paths", home, blocks)
 
 
 def _arrivals(docs: DataFrame, travellers: DataFrame, block_load: int) -> DataFrame:
@@ -102,8 +166,9 @@ def _arrivals(docs: DataFrame, travellers: DataFrame, block_load: int) -> DataFr
     stays = travellers.selectExpr("*", "explode(blocks) AS block").withColumn("visits", F.expr("block != home"))
     busy = stays.where("visits").groupBy("block").agg(F.expr(f"ceil(sum(size) / {block_load}) AS shifts"))
     shift = "explode(if(visits, array(pmod(xxhash64(node, block), shifts)), sequence(0, shifts - 1))) AS shift"
-    texts = only_rows(docs, travellers).select(row_key().alias("key"), "text").dropDuplicates(["key"])
-    scheduled = lookup(stays, busy.where("shifts > 1"), "block", "left").fillna({"shifts": 1}).join(texts, "key")
+    busy = busy.where("shifts > 1 OR block & 1 = 1")
+    needed = lookup(stays, busy, "block", "left").where("block & 1 = 0 OR shifts IS NOT NULL")
+    scheduled = needed.fillna({"shifts": 1}).join(_texts(docs, travellers), "key")
     return scheduled.selectExpr("block", shift, "visits", "node", "copies", "paths", "text")
 
 
@@ -118,7 +183,7 @@ def _members(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[Arri
         yield from zip(shifts, batch["visits"].to_pylist(), members, strict=True)
 
 
-def _meet(arrivals: Iterator[Arrival], shift: int, threshold: float) -> Iterator[tuple[int, int, int]]:
+def _meet(arrivals: Iterator[Arrival], block: int, shift: int, threshold: float) -> Iterator[tuple[int, int, int]]:
     """Residents arrive first and are held. Visitors pass through one by one."""
     residents, visitors = [], iter(())
     for _, visits, member in arrivals:
@@ -126,25 +191,27 @@ def _meet(arrivals: Iterator[Arrival], shift: int, threshold: float) -> Iterator
             visitors = chain([member], map(itemgetter(2), arrivals))
             break
         residents.append(member)
-    return filter(itemgetter(1), Block(residents, threshold).meet(visitors, each_other=shift == 0))
+    return filter(itemgetter(1), Block(residents, threshold).meet(visitors, each_other=not shift and not block & 1))
 
 
 def _compare(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[pa.RecordBatch]:
     shifts = groupby(_members(batches, forest), itemgetter(0))
-    findings = chain.from_iterable(_meet(arrivals, shift, forest.threshold) for (_, shift), arrivals in shifts)
+    findings = chain.from_iterable(_meet(arrivals, *shift, forest.threshold) for shift, arrivals in shifts)
     for rows in batched(findings, 10_000):
         yield pa.record_batch(list(np.array(rows, np.int64).T.copy()), ["node", "links", "connected"])
 
 
-def _classes(docs: DataFrame, forest: Forest, block_load: int) -> DataFrame:
-    """Per document its `key`, the `first` key and the `class_size` of its class, and its `n_links`."""
+def _classes(docs: DataFrame, forest: Forest, block_load: int, count_links: bool) -> DataFrame:
+    """Per document its `key`, the `first` key and the `class_size` of its class, and `n_links`, right if asked for."""
     spark = prepare(docs.sparkSession)
     signed = _signatures(docs, forest)
     worded = signed.where("size > 0")
-    sets = worded.groupBy("digest").agg(F.min(F.struct("key", "node")).alias("first"), F.count("*").alias("copies"))
+    sets = worded.groupBy("digest").agg(F.expr("min(struct(key, node, size)) AS first"), F.count("*").alias("copies"))
     sets = materialize(sets.select("digest", "first.*", "copies"), "shingle_sets")
     prefixes = _shared_prefixes(earliest_version(worded, "digest", ["key", "node"]), forest)
-    travellers = materialize(_itineraries(prefixes, block_load).join(sets.drop("digest"), "node"), "itineraries")
+    clans = _clans(docs, prefixes, sets, forest, block_load, count_links)
+    travellers = _itineraries(prefixes, clans, block_load).join(sets.drop("digest", "size"), "node")
+    travellers = materialize(travellers, "itineraries")
 
     # Comparing costs far more than the rows' size suggests, so Spark is not left to merge these partitions.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -153,6 +220,8 @@ def _classes(docs: DataFrame, forest: Forest, block_load: int) -> DataFrame:
         partial(_compare, forest=forest), "node long, links long, connected long"
     )
     found = materialize(compared, "links")
+    if clans is not None:
+        found = found.union(clans.select("node", "links", "clan"))
 
     roots = component_roots(found.selectExpr("node AS a", "connected AS b"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -173,15 +242,16 @@ def find_near_copies(docs: DataFrame, forest: Forest = DEFAULT_FOREST, block_loa
     Two documents are linked if the Jaccard similarity of their shingle sets is the threshold or more. A class is
     what links connect, and is named after its smallest id; a null id is the smallest. Words are lower-cased runs of
     letters and digits. A text with fewer words than a shingle is linked only to texts of the same words, and a null
-    text or one without words to none. Repeated rows are linked like any other copies.
+    text or one without words to none. Repeated rows are linked like any other copies. Texts of any length are taken
+    whole, and an empty table gives no rows.
     """
-    classes = _classes(docs, forest, block_load)
+    classes = _classes(docs, forest, block_load, count_links=True)
     return classes.selectExpr("key.doc_id", "first.doc_id AS class_id", "class_size", "n_links")
 
 
 def drop_near_copies(docs: DataFrame, forest: Forest = DEFAULT_FOREST, block_load: int = BLOCK_LOAD) -> DataFrame:
     """One whole row of each class: that with the smallest id, and in a tie the smallest hash of its text."""
-    classed = materialize(_classes(docs, forest, block_load).where("class_size > 1"), "classed_documents")
+    classed = materialize(_classes(docs, forest, block_load, count_links=False).where("class_size > 1"), "classed")
     others, repeated = classed.where("key != first"), with_repeated_keys(classed.where("key = first"), "key")
     if repeated.isEmpty():
         return without_rows(docs, others)

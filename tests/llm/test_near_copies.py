@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 import regex
 
+from martwright.llm import near_copies
 from martwright.llm.components import component_roots
 from martwright.llm.lsh_forest import Forest
 from martwright.llm.near_copies import LEAST_LOAD, drop_near_copies, find_near_copies
@@ -56,8 +57,21 @@ def test_a_crowded_group_a_chain_and_a_shared_passage_give_all_links(spark):
     texts += [passage + random_words(chance, 20) for _ in range(60)]
     texts += [edge, edge[:84], edge[21:], ["a", "b"], ["A", "b!"], ["b", "a"], ["..."], ["..."]]
     numbered = dict(zip(chance.sample(range(10_000), len(texts)), map(" ".join, texts), strict=True))
-    found = find_near_copies(documents(spark, numbered.items()), block_load=10 * LEAST_LOAD)
-    assert rows(found) == _all_pairs(numbered)
+    docs, expected = documents(spark, numbered.items()), _all_pairs(numbered)
+    assert rows(find_near_copies(docs, block_load=10 * LEAST_LOAD)) == expected
+    assert rows(drop_near_copies(docs, block_load=10 * LEAST_LOAD), "doc_id") == sorted({row[1:2] for row in expected})
+
+
+def test_the_texts_of_a_dense_group_are_moved_in_proportion_to_its_size(spark, monkeypatch):
+    chance, size = random.Random(4), 2000
+    template = random_words(chance, 150)
+    texts = [[*template, f"page{number}"] for number in range(size)] + [replaced(chance, template, 6)]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    moved, arrivals = [], near_copies._arrivals
+    monkeypatch.setattr(near_copies, "_arrivals", lambda *given: moved.append(arrivals(*given)) or moved[0])
+    found = find_near_copies(docs, block_load=10 * LEAST_LOAD)
+    assert rows(found.groupBy("class_id", "n_links").count()) == [(0, size - 1, size), (size, 0, 1)]
+    assert moved[0].count() < 1.5 * size
 
 
 def test_the_shared_documents_give_all_links(spark, data_dir):

@@ -14,9 +14,13 @@ from typing import Self
 
 
 class Symbol(IntEnum):
-    """The classes of words and marks. `ABUSE` and `MENACE` are not read but written: a matched insult or threat."""
+    """The classes of words and marks. Those from `ABUSE` on are not read but written: the kinds of match."""
 
-    WORD, INSULT, VIOLENCE, INTENT, TARGET, INTENSIFIER, NEGATION, REPORT, QUOTE, PAUSE, ABUSE, MENACE = range(12)
+    WORD, INSULT, VIOLENCE, INTENT, TARGET, QUANTIFIER, INTENSIFIER, NEGATION, REPORT, QUOTE, PAUSE = range(11)
+    ABUSE, AIMED_ABUSE, MENACE, HEARSAY = range(11, 15)
+
+
+MATCHES = (Symbol.ABUSE, Symbol.AIMED_ABUSE, Symbol.MENACE, Symbol.HEARSAY)
 
 
 # English words of each class. Apostrophes split words, so the "t" of "don't" negates and the "ll" of "I'll" intends.
@@ -26,6 +30,7 @@ WORD_CLASSES = {
     Symbol.VIOLENCE: "choke hurt kill murder punch shoot stab strangle",
     Symbol.INTENT: "going gonna ll shall should wanna want will",
     Symbol.TARGET: "her him them u ya you your yours yourself yourselves",
+    Symbol.QUANTIFIER: "all both each every last lot of one rest single the whole",
     Symbol.INTENSIFIER: "absolute bloody complete damn fucking such total utter",
     Symbol.NEGATION: "cannot hardly neither never no nobody nor not t",
     Symbol.REPORT: "called calling calls claimed claims quoted reported said saying says shouted told wrote yelled",
@@ -69,25 +74,24 @@ class Transducer:
 
         return self.explore((0, 0), step)
 
-    def score(self, clause: Iterable[tuple[int, float]]) -> float:
-        """Add up the matches in a clause, given as each word's class and its strength in the lexicon."""
-        state, total = 0, 0.0
+    def score(self, clause: Iterable[tuple[int, float]]) -> list[float]:
+        """Add up each of the `MATCHES` in a clause, given as each word's class and its strength in the lexicon."""
+        state, totals = 0, [0.0] * len(Symbol)
         for symbol, strength in clause:
             state, output, weight = self.arcs[state][symbol]
-            if output in (Symbol.ABUSE, Symbol.MENACE):
-                total += weight * strength
-        return total
+            totals[output] += weight * strength
+        return totals[Symbol.ABUSE :]
 
 
 def _negation(reach: int, symbol: Symbol) -> Arc:
     """Make ordinary words of the insults and violence that follow a negation."""
     if symbol == Symbol.NEGATION or reach and symbol in (Symbol.INSULT, Symbol.VIOLENCE):
         return REACH, Symbol.WORD, 1.0
-    return 0 if symbol == Symbol.PAUSE else max(reach - (symbol == Symbol.WORD), 0), symbol, 1.0
+    return 0 if symbol == Symbol.PAUSE else max(reach - (symbol in (Symbol.WORD, Symbol.QUANTIFIER)), 0), symbol, 1.0
 
 
 def _reported_speech(voice: str, symbol: Symbol) -> Arc:
-    """Weigh down what stands in quotation marks or follows a verb of saying."""
+    """Make hearsay, which weighs little, of the matches in quotation marks or after a verb of saying."""
     match voice, symbol:
         case ("quoted", Symbol.QUOTE) | ("reported", Symbol.PAUSE):
             voice = "own"
@@ -95,7 +99,7 @@ def _reported_speech(voice: str, symbol: Symbol) -> Arc:
             voice = "quoted"
         case "own", Symbol.REPORT:
             voice = "reported"
-    return voice, symbol, 1.0 if voice == "own" else REPORTED_WEIGHT
+    return (voice, Symbol.HEARSAY, REPORTED_WEIGHT) if voice != "own" and symbol in MATCHES else (voice, symbol, 1.0)
 
 
 def _insult(heightened: bool, symbol: Symbol) -> Arc:
@@ -106,12 +110,14 @@ def _insult(heightened: bool, symbol: Symbol) -> Arc:
 
 
 def _threat(state: tuple[int, float], symbol: Symbol) -> Arc:
-    """Match violence followed by a target, which weighs more after a word of intent."""
+    """Match violence followed by a target, or by "all of" it and the like. It weighs more after a word of intent."""
     intent, pending = state
     if symbol == Symbol.VIOLENCE:
         return (0, INTENDED_THREAT_WEIGHT if intent else THREAT_WEIGHT), symbol, 1.0
     if symbol == Symbol.TARGET and pending:
         return (0, 0.0), Symbol.MENACE, pending
+    if symbol == Symbol.QUANTIFIER:
+        return (max(intent - 1, 0), pending), Symbol.WORD, 1.0
     return (REACH + 1 if symbol == Symbol.INTENT else max(intent - 1, 0), 0.0), symbol, 1.0
 
 
@@ -119,9 +125,9 @@ def _target(state: tuple[int, bool], symbol: Symbol) -> Arc:
     """Weigh up abuse that is aimed at someone, whether they are named shortly before it or straight after."""
     aim, unaimed = state
     if symbol == Symbol.ABUSE:
-        return (aim, not aim), symbol, AIMED_WEIGHT if aim else 1.0
+        return ((aim, False), Symbol.AIMED_ABUSE, AIMED_WEIGHT) if aim else ((0, True), symbol, 1.0)
     if symbol == Symbol.TARGET and unaimed:
-        return (REACH + 1, False), Symbol.ABUSE, AIMED_WEIGHT - 1
+        return (REACH + 1, False), Symbol.AIMED_ABUSE, AIMED_WEIGHT - 1
     if symbol in (Symbol.TARGET, Symbol.MENACE):
         return (REACH + 1, False), symbol, 1.0
     return (max(aim - (symbol == Symbol.WORD), 0), unaimed and symbol == Symbol.PAUSE), symbol, 1.0
@@ -129,7 +135,7 @@ def _target(state: tuple[int, bool], symbol: Symbol) -> Arc:
 
 def cascade() -> list[Transducer]:
     """The transducers, in the order in which they see a clause."""
-    starts = {_negation: 0, _reported_speech: "own", _insult: False, _threat: (0, 0.0), _target: (0, False)}
+    starts = {_negation: 0, _insult: False, _threat: (0, 0.0), _target: (0, False), _reported_speech: "own"}
     return [Transducer.explore(start, step) for step, start in starts.items()]
 
 

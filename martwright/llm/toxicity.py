@@ -1,7 +1,9 @@
 """Score documents for toxicity by the clauses that a weighted grammar matches (see `clause_grammar`).
 
 The grammar is fixed. Labelled documents add insults to its lexicon, in whatever languages they are written, and
-calibrate how the matched clauses' total and their density turn into a probability.
+calibrate how the matched clauses' total and their density turn into a probability. Each kind of clause also has a weight
+of its own. Labels can raise that of aimed insults and of threats, and lower that of lone insults and of hearsay, but not
+the reverse, so a corpus without threats does not teach that they are harmless.
 """
 
 from collections.abc import Iterator
@@ -13,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.arrays import distinct, row_numbers
-from martwright.llm.clause_grammar import WORD_CLASSES, Symbol, grammar
+from martwright.llm.clause_grammar import MATCHES, WORD_CLASSES, Symbol, grammar
 from martwright.llm.runtime import prepare, small_slices
 from martwright.llm.tables import with_fields
 from martwright.llm.words import WORD_PATTERN, Words
@@ -25,14 +27,18 @@ MARKS = {Symbol.QUOTE: '"“”„«»', Symbol.PAUSE: ","}
 
 # A learned term is a whole word, or a stem of one of these lengths followed by "*", which covers unseen inflections.
 STEM_LENGTHS = (5, 7)
-MAX_TERMS = 20_000
 
 # A term is learned if it is this many times likelier in toxic documents, and the log-likelihood ratio of that
 # difference comes this near to the logarithm of the number of terms that were tested.
 LEAST_LIFT, EVIDENCE_SLACK = 12, 1.5
 
-# The bias and the weights of log total and log density that hold without labels, and how firmly the fit keeps to them.
-PRIOR, PRIOR_PULL = (-4.0, 2.0, 1.2), 1.0
+# The bias and the weights of log total, log density and each kind of match that hold without labels, their least and
+# greatest values, and how firmly the fit keeps to them.
+PRIOR, PRIOR_PULL = (-4.0, 2.0, 1.2, 0.0, 0.0, 0.0, 0.0), 1.0
+LEAST_WEIGHTS = (-np.inf, 0.0, 0.0, -np.inf, 0.0, 0.0, -np.inf)
+GREATEST_WEIGHTS = (np.inf, np.inf, np.inf, 0.0, np.inf, np.inf, 0.0)
+
+KINDS = tuple(match.name.lower() for match in MATCHES)
 
 _CLASS_OF = {word: (symbol, 1.0) for symbol, words in WORD_CLASSES.items() for word in words.split()}
 
@@ -72,8 +78,10 @@ def _places_of(characters: str, words: Words) -> np.ndarray:
     return np.flatnonzero(np.logical_or.reduce([words.points == ord(character) for character in characters]))
 
 
-def _features(evidence: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-    return np.stack([np.ones(len(evidence)), np.log1p(evidence), np.log1p(100 * evidence / (n_words + 10))], axis=1)
+def _features(matched: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    """From a row per text with the weight of each kind of match."""
+    evidence = matched.sum(axis=1)
+    return np.column_stack([np.ones(len(matched)), *np.log1p([evidence, 100 * evidence / (n_words + 10), *matched.T])])
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
@@ -88,12 +96,14 @@ def _scores(texts: pa.Array, model: ToxicityModel) -> pa.StructArray:
     clauses = distinct(np.searchsorted(ends, places[(symbols == Symbol.INSULT) | (symbols == Symbol.VIOLENCE)]))
     spans = map(slice, np.searchsorted(places, ends[clauses - 1]), np.searchsorted(places, ends[clauses]))
     weights = np.array([grammar().score(zip(symbols[at].tolist(), tokens[at, 1].tolist())) for at in spans])
+    weights, matched = weights.reshape(-1, len(MATCHES)), np.zeros((len(texts), len(MATCHES)))
     owners = np.searchsorted(words.text_starts, ends[clauses], side="right") - 1
-    evidence = np.bincount(owners, weights, len(texts)).astype(float).round(6)
+    np.add.at(matched, owners, weights)
     columns = {
-        "score": _logistic(_features(evidence, words.counts) @ model.calibration).round(6),
-        "evidence": evidence,
-        "n_clauses": np.bincount(owners[weights > 0], minlength=len(texts)),
+        "score": _logistic(_features(matched.round(6), words.counts) @ model.calibration).round(6),
+        "evidence": matched.sum(axis=1).round(6),
+        **dict(zip(KINDS, matched.round(6).T, strict=True)),
+        "n_clauses": np.bincount(owners[weights.any(axis=1)], minlength=len(texts)),
         "n_words": words.counts,
     }
     return pa.record_batch(columns).to_struct_array()
@@ -102,12 +112,14 @@ def _scores(texts: pa.Array, model: ToxicityModel) -> pa.StructArray:
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add each whole text's `score` from 0 to 1, without a shuffle, and what it rests on.
 
-    That is the `evidence`, the summed weight of its `n_clauses` matched clauses, and its `n_words`. A null or empty
-    text gets the score of any text without a match.
+    That is the `evidence`, the summed weight of its `n_clauses` matched clauses, its parts by each of the `KINDS`, and
+    its `n_words`. A null or empty text gets the score of any text without a match. Repeated rows are each scored, and an
+    empty table stays empty.
     """
     shared = prepare(docs.sparkSession).sparkContext.broadcast(model)
+    weights = ", ".join(f"{name} double" for name in ("score", "evidence", *KINDS))
 
-    @F.arrow_udf("score double, evidence double, n_clauses long, n_words long")
+    @F.arrow_udf(f"{weights}, n_clauses long, n_words long")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return (_scores(texts, shared.value) for texts in small_slices(batches))
 
@@ -133,17 +145,21 @@ def _learn_insults(examples: DataFrame) -> dict[str, float]:
             + misses * ln(greatest(misses, 1) / (hits + misses) / {1 - rate}D) AS evidence""",
     )
     learned = judged.where(f"lift >= {LEAST_LIFT} AND evidence >= ln({counts.count() + 1}) - {EVIDENCE_SLACK}")
-    strongest = learned.orderBy(F.desc("evidence"), "term").limit(MAX_TERMS)
-    return dict(strongest.selectExpr("term", f"least(1D, log({2 * LEAST_LIFT}, lift))").collect())
+    return dict(learned.selectExpr("term", f"least(1D, log({2 * LEAST_LIFT}, lift))").collect())
 
 
 def _calibrate(scored: pa.Table) -> tuple[float, ...]:
-    """Fit a logistic regression, drawn towards the prior. Steps use a bound on the curvature, so never diverge."""
-    features, toxic = _features(scored["evidence"].to_numpy(), scored["n_words"].to_numpy()), scored["toxic"].to_numpy()
-    step = np.linalg.inv(features.T @ features / 4 + PRIOR_PULL * np.eye(len(PRIOR)))
-    fitted = np.array(PRIOR)
-    for _ in range(500):
-        fitted += step @ (features.T @ (toxic - _logistic(features @ fitted)) - PRIOR_PULL * (fitted - PRIOR))
+    """Fit a logistic regression, drawn towards the prior, by Newton steps on one weight at a time within its limits."""
+    matched, toxic = np.column_stack([scored[kind].to_numpy() for kind in KINDS]), scored["toxic"].to_numpy()
+    features, fitted = _features(matched, scored["n_words"].to_numpy()), np.array(PRIOR)
+    features, groups, sizes = np.unique(features, axis=0, return_inverse=True, return_counts=True)
+    toxic = np.bincount(groups, toxic, len(sizes))
+    for _ in range(300):
+        for number, feature in enumerate(features.T):
+            chances = _logistic(features @ fitted)
+            slope = feature @ (toxic - sizes * chances) - PRIOR_PULL * (fitted[number] - PRIOR[number])
+            step = np.clip(slope / (feature**2 @ (sizes * chances * (1 - chances)) + PRIOR_PULL), -0.25, 0.25)
+            fitted[number] = np.clip(fitted[number] + step, LEAST_WEIGHTS[number], GREATEST_WEIGHTS[number])
     return tuple(fitted.round(6).tolist())
 
 
@@ -151,7 +167,8 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_examples: int =
     """Learn from the whole texts of at most `max_examples` documents that `labels` marks as `toxic` 0 or 1.
 
     They are chosen by a hash of `doc_id`. Null ids and labels are skipped, a document with both labels is toxic, and
-    of rows that share an id the greatest text is taken. Without labels the result is the plain grammar.
+    of rows that share an id the greatest text is taken. Every term that these texts single out is learned. Without
+    labels the result is the plain grammar.
     """
     spark = prepare(docs.sparkSession)
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -159,5 +176,5 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_examples: int =
     examples = latest_version(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "doc_id", ["text"])
     examples = materialize(examples.repartition(spark.sparkContext.defaultParallelism, "doc_id"), "labelled_texts")
     model = ToxicityModel(_learn_insults(examples))
-    scored = score_toxicity(examples, model).select("toxic", "evidence", "n_words")
+    scored = score_toxicity(examples, model).select("toxic", *KINDS, "n_words")
     return replace(model, calibration=_calibrate(scored.toArrow()))

@@ -1,12 +1,13 @@
 """The clause grammar and what labels add to it. The insults and threats are made up for the tests."""
 
 import random
+import re
 
 import pytest
 
-from martwright.llm.clause_grammar import Symbol, cascade, grammar
+from martwright.llm.clause_grammar import MATCHES, WORD_CLASSES, Symbol, cascade, grammar
 from martwright.llm.queries import TOXIC_FROM, document_toxicity
-from martwright.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
+from martwright.llm.toxicity import KINDS, ToxicityModel, score_toxicity, train_toxicity_model
 from tests.llm.corpus import documents, random_words
 from tests.support import frame, rows
 
@@ -22,6 +23,7 @@ EVIDENCE = {
     "The guest called you an idiot.": 0.2,
     'The word "idiot" is rude, you moron.': 2.1,
     "I will kill you.": 4,
+    "I will kill all of you.": 4,
     "I will never hurt you.": 0,
     "The letter said I will kill you.": 0.4,
     "Kill the process if you must.": 0,
@@ -35,18 +37,32 @@ def test_clauses_count_and_not_words(spark):
     assert all((score >= TOXIC_FROM) == (evidence >= 2) for _, evidence, score in scored)
 
 
+def _in_turn(tokens, machines) -> list[float]:
+    """The weight of each kind of match in a clause, if each transducer reads all that the one before it has written."""
+    for machine in machines:
+        state, written = 0, []
+        for symbol, weight in tokens:
+            state, output, factor = machine.arcs[state][symbol]
+            written.append((output, weight * factor))
+        tokens = written
+    return [sum(weight for symbol, weight in tokens if symbol == kind) for kind in MATCHES]
+
+
 def test_the_composed_machine_equals_running_the_transducers_in_turn():
     chance, machines = random.Random(0), cascade()
     for _ in range(500):
-        clause = tokens = [(symbol, 1.0) for symbol in chance.choices(range(Symbol.ABUSE), k=12)]
-        for machine in machines:
-            state, written = 0, []
-            for symbol, weight in tokens:
-                state, output, factor = machine.arcs[state][symbol]
-                written.append((output, weight * factor))
-            tokens = written
-        matched = sum(weight for symbol, weight in tokens if symbol in (Symbol.ABUSE, Symbol.MENACE))
-        assert grammar().score(clause) == pytest.approx(matched)
+        clause = [(symbol, 1.0) for symbol in chance.choices(range(Symbol.ABUSE), k=12)]
+        assert grammar().score(clause) == pytest.approx(_in_turn(clause, machines))
+
+
+def test_texts_score_as_if_every_clause_were_cut_out_and_run_through_the_transducers(spark):
+    chance, machines = random.Random(2), cascade()
+    classes = {word: symbol for symbol, words in WORD_CLASSES.items() for word in words.split()}
+    classes |= {'"': Symbol.QUOTE, ",": Symbol.PAUSE}
+    texts = [" ".join(chance.sample([*classes, *".!?;", *(f"w{n}" for n in range(40))], 40)) for _ in range(200)]
+    for text, *found in rows(score_toxicity(documents(spark, enumerate(texts)), ToxicityModel()), "text", *KINDS):
+        clauses = ([(classes.get(word, Symbol.WORD), 1.0) for word in part.split()] for part in re.split("[.!?;]", text))
+        assert found == pytest.approx([sum(kind) for kind in zip(*(_in_turn(clause, machines) for clause in clauses))])
 
 
 def test_odd_documents_are_scored_each_by_itself(spark):
@@ -76,3 +92,10 @@ def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark, da
     scored = document_toxicity(spark, str(data_dir / "sf0.1")).where("held_out").join(labels, "doc_id")
     flagged = dict(rows(scored.groupBy("toxic").avg("predicted")))
     assert flagged[1] >= 0.85 and flagged[0] <= 0.01
+
+
+def test_labels_that_reward_lone_words_leave_threats_and_aimed_insults_above_them(spark, data_dir):
+    tables = (spark.read.parquet(str(data_dir / "sf0.01" / f"{name}.parquet")) for name in ("documents", "labels"))
+    rising = ["The bug is fixed.", "They said it is stupid.", "The bug is stupid.", "You are stupid.", "I will kill all of you."]
+    scored = score_toxicity(documents(spark, enumerate(rising)), train_toxicity_model(*tables))
+    assert [text for _, text in rows(scored, "score", "text")] == rising

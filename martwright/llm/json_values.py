@@ -7,6 +7,7 @@ import re
 from collections.abc import Iterator, Mapping
 from typing import Any
 
+# By default, deeper nesting than this is taken for an attack on the parsers that will read the output.
 MAX_DEPTH = 100
 
 # JSON Schema's type names, and its keywords that bound a number or a length.
@@ -45,21 +46,23 @@ def _object(pairs: list[tuple[str, Any]]) -> dict[str, Any]:
     return members
 
 
-def nested_values(value: Any, depth: int = 0) -> Iterator[Any]:
-    """A value and everything within it."""
-    if depth > MAX_DEPTH:
-        raise ValueError("The value is nested too deeply.")
-    yield value
-    if isinstance(value, dict | list):
-        for inner in value.values() if isinstance(value, dict) else value:
-            yield from nested_values(inner, depth + 1)
+def nested_values(value: Any, max_depth: float = math.inf) -> Iterator[Any]:
+    """A value and everything within it, level by level."""
+    level, depth = [value], 0
+    while level:
+        if depth > max_depth:
+            raise ValueError("The value is nested too deeply.")
+        yield from level
+        containers = (outer for outer in level if isinstance(outer, dict | list))
+        level = [inner for outer in containers for inner in (outer.values() if isinstance(outer, dict) else outer)]
+        depth += 1
 
 
-def read_object(text: str) -> dict[str, Any] | None:
+def read_object(text: str, max_depth: int = MAX_DEPTH) -> dict[str, Any] | None:
     """The JSON object in a text, with 1.0 read as 1. None for anything else, repeated keys, NaN or deep nesting."""
     try:
         value = json.loads(text, parse_float=_number, parse_constant=_number, object_pairs_hook=_object)
-        list(nested_values(value))
+        list(nested_values(value, max_depth))
     except (ValueError, RecursionError):
         return None
     return value if isinstance(value, dict) else None

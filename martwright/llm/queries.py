@@ -18,6 +18,7 @@ from martwright.llm.licenses import index_licenses, scan_licenses
 from martwright.llm.near_copies import find_near_copies
 from martwright.llm.token_counts import TokenCounter, count_tokens
 from martwright.llm.token_files import read_token_files, write_token_files
+from martwright.llm.tool_calls import Tools, link_tool_calls, serialise_conversations
 from martwright.llm.toxicity import score_toxicity, train_toxicity_model
 from martwright.llm.url_rules import index_rules, judge_urls, rule_table
 from martwright.llm.vectors import quantised
@@ -84,6 +85,11 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judge_urls(pages, index_rules(rules, pages)).select("page_id", "host", "path", "rule", "verdict", "pattern")
 
 
+def formatted_conversations(spark: SparkSession, folder: str, tools: Tools | None = None) -> DataFrame:
+    """Every conversation as canonical JSON, with any calls of the given tools linked, ordered and validated."""
+    return serialise_conversations(link_tool_calls(table(spark, folder, "conversations"), tools or {}))
+
+
 def token_round_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, digests of its BPE ids and of the text that they decode to."""
     codec = BytePairCodec(tokenizer_file())

@@ -6,7 +6,8 @@ A turn has `conv_id`, `turn`, `role` and `text`. Within a text, calls and result
     <tool_response>{"id": "a", "content": "High water at six."}</tool_response>
 
 An argument may be `{"$result": "a"}`, the result of another call. Logs list calls in any order and results when they
-happen to arrive. Here every result follows its call, and every call follows the results that it needs.
+happen to arrive. Here every result follows its call, and every call follows the results that it needs, in
+whichever turn they were logged (see `call_order`).
 
 Python sees one turn at a time. Linking is a hash join on conversation and call id, in which plain text takes no part.
 One shuffle then drops repeats, numbers the messages and gathers them. A very long conversation is instead numbered in
@@ -15,9 +16,7 @@ parallel slices and serialised in parts, so it is never gathered in one task.
 
 import re
 from collections.abc import Iterator, Mapping
-from contextlib import suppress
 from dataclasses import dataclass, field
-from graphlib import CycleError, TopologicalSorter
 from typing import Any
 
 import pyarrow as pa
@@ -26,7 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from martwright.llm.call_order import in_dependency_order, reorder_calls
 from martwright.llm.json_values import (
+    MAX_DEPTH,
     canonical,
     nested_values,
     read_object,
@@ -36,7 +37,7 @@ from martwright.llm.json_values import (
 )
 from martwright.llm.runtime import prepare, small_slices
 from martwright.operators.joins import flag_keys, lookup, with_keys, without_keys
-from martwright.operators.sequences import Sequences, keys_above, running_sum
+from martwright.operators.sequences import Sequences, greatest_before, keys_above, previous, running_sum
 from martwright.session import hot_key_rows
 from martwright.sources.scratch import materialize
 
@@ -44,7 +45,10 @@ type Tools = Mapping[str, Mapping[str, Any]]
 
 _TAGGED = re.compile(r"<(tool_call|tool_response)>(.*?)(?:</\1>|\Z)", re.DOTALL)
 _MESSAGES = """array<struct<
-    kind: string, call_id: string, json: string, needs: array<string>, problems: array<string>, layer: int>>"""
+    kind: string, call_id: string, json: string, needs: array<string>, problems: array<string>, layer: long>>"""
+
+# The roles in whose turns each tag means what it says. Anyone else has merely typed it.
+AUTHORS = {"tool_call": ("assistant",), "tool_response": ("assistant", "tool")}
 
 
 @dataclass
@@ -63,9 +67,9 @@ def _prose(role: str | None, content: str | None, *problems: str) -> _Message:
     return _Message("text", None, canonical({"type": "text", "role": role, "content": content}), problems=[*problems])
 
 
-def _call(body: dict[str, Any], tools: Tools) -> _Message:
+def _call(body: dict[str, Any], tools: Tools, max_depth: int) -> _Message:
     name, arguments = body.get("name"), body.get("arguments", {})
-    if isinstance(arguments, str) and (parsed := read_object(arguments)) is not None:
+    if isinstance(arguments, str) and (parsed := read_object(arguments, max_depth)) is not None:
         arguments = parsed
     if isinstance(name, str) and name in tools:
         problems = [f"invalid_argument {canonical(place)}" for place in violations(arguments, tools[name])]
@@ -76,12 +80,14 @@ def _call(body: dict[str, Any], tools: Tools) -> _Message:
     return _Message("call", canonical(body["id"]), canonical(call), sorted(needs), problems)
 
 
-def _tagged(role: str | None, block: re.Match, tools: Tools) -> _Message:
-    body = read_object(block[2])
+def _tagged(role: str | None, block: re.Match, tools: Tools, max_depth: int) -> _Message:
+    if role not in AUTHORS[block[1]]:
+        return _prose(role, block[0], "misplaced_block")
+    body = read_object(block[2], max_depth)
     if body is None or not isinstance(body.get("id"), str):
         return _prose(role, block[0], "malformed_block")
     if block[1] == "tool_call":
-        return _call(body, tools)
+        return _call(body, tools, max_depth)
     result = {"type": "tool_result", "role": "tool", "id": body["id"], "content": body.get("content")}
     return _Message("result", canonical(body["id"]), canonical(result))
 
@@ -95,25 +101,17 @@ def _set_layers(messages: list[_Message]) -> None:
     for message in messages:
         floor += len(messages) + 1 if message.kind == "text" else 0
         message.layer = floor + (message.kind != "text")
-    order = TopologicalSorter(needed)
-    with suppress(CycleError):
-        order.prepare()
-    while ready := order.get_ready():
-        for place in ready:
-            call = calls.pop(place)
-            call.layer = max([call.layer, *(messages[earlier].layer + 1 for earlier in needed[place])])
-        order.done(*ready)
-    for call in calls.values():
-        call.problems.append("dependency_cycle")
-
-
-def split_turn(role: str | None, text: str | None, tools: Tools) -> list[dict[str, Any]]:
+    for place in in_dependency_order(needed):
+        calls[place].layer = max([calls[place].layer, *(calls[earlier].layer + 1 for earlier in needed[place])])
+
+
+def split_turn(role: str | None, text: str | None, tools: Tools, max_depth: int = MAX_DEPTH) -> list[dict[str, Any]]:
     """The messages in one turn. White space around tags is dropped; a turn without tags is kept as it is."""
     messages, end = [], 0
     for block in _TAGGED.finditer(text or ""):
         if before := text[end : block.start()].strip():
             messages.append(_prose(role, before))
-        messages.append(_tagged(role, block, tools))
+        messages.append(_tagged(role, block, tools, max_depth))
         end = block.end()
     if not messages:
         return [vars(_prose(role, text))]
@@ -123,7 +121,7 @@ def split_turn(role: str | None, text: str | None, tools: Tools) -> list[dict[st
     return [vars(message) for message in messages]
 
 
-def _messages(turns: DataFrame, tools: Tools) -> DataFrame:
+def _messages(turns: DataFrame, tools: Tools, max_depth: int) -> DataFrame:
     """Each message with its `conversation` and its `place` in the log, which only its exact repeats share."""
     for schema in tools.values():
         require_supported(schema)
@@ -133,7 +131,7 @@ def _messages(turns: DataFrame, tools: Tools) -> DataFrame:
     @F.arrow_udf(_MESSAGES)
     def split(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for batch in small_slices(pa.record_batch(list(columns), ["role", "text"]) for columns in batches):
-            yield pa.array([split_turn(**turn, tools=tools) for turn in batch.to_pylist()], arrow_type)
+            yield pa.array([split_turn(*turn.values(), tools, max_depth) for turn in batch.to_pylist()], arrow_type)
 
     pieces = turns.select(
         F.struct("conv_id").alias("conversation"),
@@ -141,65 +139,85 @@ def _messages(turns: DataFrame, tools: Tools) -> DataFrame:
         F.xxhash64(F.to_json(F.struct("role", "text"))).alias("tie"),
         F.posexplode(split("role", "text")).alias("piece", "message"),
     )
-    place = "struct(struct(turn, tie, message.layer) AS step, piece) AS place"
+    place = "struct(struct(turn, tie, message.layer, 0L AS delay) AS step, piece) AS place"
     return materialize(pieces.selectExpr("conversation", place, "message.*").drop("layer"), "messages")
 
 
+def _opens_exchange(step_before: str) -> str:
+    """SQL for whether a message begins an exchange: a step's calls with their first results, or any other message."""
+    return f"NOT rank.step <=> {step_before} OR rank.phase = 2"
+
+
 def _numbered_whole(ranked: DataFrame) -> DataFrame:
     """Drop repeats and number each conversation in one window, which leaves the rows partitioned by `conv_id`."""
     window = "OVER (PARTITION BY conv_id ORDER BY rank)"
     numbered = ranked.withColumn("conv_id", F.col("conversation.conv_id")).selectExpr(
-        "*", f"dense_rank() {window} - 1L AS position", f"row_number() {window} = rank() {window} AS is_first"
+        "*", f"dense_rank() {window} - 1L AS position", f"lag(rank) {window} AS before"
     )
-    return numbered.where("is_first").select("conv_id", "position", "kind", "json", "problems")
+    exchange = f"max(if({_opens_exchange('before.step')}, position, 0L)) {window} AS exchange"
+    return numbered.where("NOT rank <=> before").selectExpr("conv_id", "position", exchange, "kind", "json", "problems")
 
 
 def _numbered_in_slices(ranked: DataFrame) -> DataFrame:
     """The same for very long conversations. Repeats go first, because no slice boundary could part them."""
     distinct = materialize(ranked.distinct(), "long_conversations")
-    numbered = Sequences.of(distinct, "conversation", ["rank"]).scan(count=running_sum("1L")).rows()
-    return numbered.selectExpr("conversation.conv_id", "count - 1 AS position", "kind", "json", "problems")
+    counted = Sequences.of(distinct, "conversation", ["rank"]).scan(count=running_sum("1L"), before=previous("rank.step"))
+    opening = f"if({_opens_exchange('before')}, count - 1, 0L)"
+    numbered = counted.scan(opened=greatest_before(opening)).rows()
+    exchange = f"greatest(opened, {opening}) AS exchange"
+    return numbered.selectExpr("conversation.conv_id", "count - 1 AS position", exchange, "kind", "json", "problems")
 
 
-def link_tool_calls(turns: DataFrame, tools: Tools) -> DataFrame:
-    """One row per message: `conv_id`, `position` from 0, `kind`, canonical `json` and a list of `problems`.
+def link_tool_calls(turns: DataFrame, tools: Tools, max_depth: int = MAX_DEPTH) -> DataFrame:
+    """One row per message: `conv_id`, `position` from 0, `exchange`, `kind`, canonical `json` and its `problems`.
 
+    Calls that are made together and their results share an `exchange`, which is the position of the first of them.
     `tools` maps each tool's name to the JSON Schema of its arguments. No message is dropped for a problem:
 
     - `unknown_tool`, `invalid_argument` with the place and keyword, and `unanswered` mark a call.
     - `duplicate_id` marks every call of an id but the first, and `duplicate_result` every result but the first.
     - `orphan_result` marks a result without a call, which stays where it was logged.
-    - `unresolved_reference` marks a call that needs a result which is missing or cannot come before it, and
-      `dependency_cycle` those that wait for each other or for such calls.
-    - `malformed_block` marks a tagged block that is not an object with a string id. It is kept as text.
+    - `unresolved_reference` marks a call that needs a result which is missing or cannot come before it.
+      `dependency_cycle` also marks those that wait for each other or for such calls. They stay where they were logged.
+    - `malformed_block` marks a tagged block that is not an object with a string id, or is nested deeper than
+      `max_depth`, and `misplaced_block` one in the turn of a role that cannot write it. Both are kept as text.
 
     Rows repeated exactly count once. Null ids form one conversation, null turns come first, rows of one turn follow
-    a hash of their content, and a null role or text is JSON null.
+    a hash of their content, and a null role or text is JSON null. A turn may be of any length. No rows give none.
     """
-    messages, link_key = _messages(turns, tools), ["conversation", "call_id"]
+    messages, link_key = _messages(turns, tools, max_depth), ["conversation", "call_id"]
     links = messages.where("call_id IS NOT NULL").groupBy(*link_key).agg(
         F.expr("min(place) FILTER (WHERE kind = 'call') AS called"),
         F.expr("min(place) FILTER (WHERE kind = 'result') AS answered"),
     )
     links = materialize(links, "links").hint("shuffle_hash")
     needs = lookup(messages.selectExpr("conversation", "place", "explode(needs) AS call_id"), links, link_key, "left")
-    unmet = needs.where("answered IS NULL OR called IS NULL OR called.step >= place.step")
+    unmet, moves = needs.where("answered IS NULL OR called IS NULL"), reorder_calls(needs)
     linked = lookup(messages.where("call_id IS NOT NULL"), links, link_key, "left")
-    linked = flag_keys(linked, unmet, ["conversation", "place"], "unmet")
+    linked = flag_keys(linked, unmet, ["conversation", "place"], "unmet").selectExpr(
+        "*",
+        "if(kind = 'result', nvl(called, place), place) AS anchor",
+        "if(kind = 'result', 1 + int(place != answered), 0) AS phase",
+    )
+    if moves is None:
+        linked = linked.selectExpr("*", "anchor.step AS moved_to", "false AS is_stuck")
+    else:
+        linked = lookup(linked, moves, ["conversation", "anchor"], "left")
     found = """array(
         if(kind = 'call' AND place != called, 'duplicate_id', NULL),
         if(kind = 'call' AND answered IS NULL, 'unanswered', NULL),
-        if(unmet, 'unresolved_reference', NULL),
+        if(kind = 'call' AND is_stuck, 'dependency_cycle', NULL),
+        if(kind = 'call' AND is_stuck OR unmet, 'unresolved_reference', NULL),
         if(kind = 'result' AND called IS NULL, 'orphan_result', NULL),
-        if(kind = 'result' AND place != answered, 'duplicate_result', NULL))"""
-    linked = linked.withColumns({
-        "problems": F.expr(f"concat(problems, array_compact({found}))"),
-        "anchor": F.expr("if(kind = 'result', nvl(called, place), place)"),
-    })
-    prose = messages.where("call_id IS NULL").withColumn("anchor", F.col("place"))
-    ranked = prose.unionByName(linked.select(*prose.columns)).selectExpr(
-        "conversation", "kind", "json", "problems", "struct(anchor.step, kind = 'result', anchor.piece, place) AS rank"
+        if(phase = 2, 'duplicate_result', NULL))"""
+    linked = linked.selectExpr(
+        *("conversation", "kind", "json", f"concat(problems, array_compact({found})) AS problems"),
+        "struct(nvl(moved_to, anchor.step) AS step, phase, anchor, place) AS rank",
+    )
+    prose = messages.where("call_id IS NULL").selectExpr(
+        "conversation", "kind", "json", "problems", "struct(place.step, 0 AS phase, NULL AS anchor, NULL AS place) AS rank"
     )
+    ranked = linked.union(prose)
     long = materialize(keys_above(messages, "conversation", hot_key_rows(turns.sparkSession)), "long_conversation_ids")
     if long.isEmpty():
         return _numbered_whole(ranked)
@@ -211,8 +229,10 @@ def serialise_conversations(messages: DataFrame, messages_per_part: int = 256) -
     """Linked messages as a canonical `json` array per `conv_id` and `part`, with counts and the distinct `problems`.
 
     A conversation is one row unless it has more than `messages_per_part` messages; then it goes on in further parts.
+    A part ends only between exchanges, so it may run over, and never separates a call from its result. Part numbers
+    rise, and skip where one exchange is longer than a part.
     """
-    parts = messages.groupBy("conv_id", F.expr(f"position DIV {messages_per_part} AS part"))
+    parts = messages.groupBy("conv_id", F.expr(f"exchange DIV {messages_per_part} AS part"))
     return parts.agg(
         F.count("*").alias("n_messages"),
         F.expr("count_if(kind = 'call') AS n_calls"),

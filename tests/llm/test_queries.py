@@ -13,7 +13,6 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from martwright.llm import queries, queries_sql
-from martwright.llm.tool_calls import link_tool_calls, serialise_conversations
 from martwright.session import concurrently
 from martwright.sources.scratch import materialize
 from tests.llm.corpus import random_words, with_clashing_columns
@@ -79,11 +78,8 @@ def test_empty_tables_give_empty_results(spark, data_dir, tmp_path):
         schema = pq.read_schema(data_dir / "sf0.001" / f"{name}.parquet")
         pq.write_table(schema.empty_table(), tmp_path / f"{name}.parquet")
 
-    def conversations(session, folder):
-        return serialise_conversations(link_tool_calls(queries.table(session, folder, "conversations"), {}))
-
     every_query = (
-        *(queries.document_languages, queries.page_verdicts, conversations, queries.token_round_trips),
+        *(queries.document_languages, queries.page_verdicts, queries.formatted_conversations, queries.token_round_trips),
         *(queries.stored_token_checksums, queries.document_toxicity, queries.benchmark_leaks),
         *(queries.near_copy_classes, queries.exact_copy_groups, queries.document_licenses, corpus_pipeline.run),
         *(queries.whitened_embeddings, queries.document_token_counts, queries.hard_negative_triples),

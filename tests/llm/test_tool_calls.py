@@ -1,13 +1,15 @@
 """Linking, ordering and validating tool calls. Every conversation here is made up for the tests."""
 
 import json
+import random
 
 import pytest
 
 from martwright.llm.json_values import canonical, read_object, require_supported, violations
+from martwright.llm.queries import formatted_conversations
 from martwright.llm.tool_calls import link_tool_calls, serialise_conversations, split_turn
 from tests.llm.corpus import with_clashing_columns
-from tests.support import frame, rows
+from tests.support import database, frame, rows
 
 ADD = {
     "type": "object",
@@ -36,7 +38,7 @@ def _turns(spark, turns):
 
 def _outline(spark, *texts: str) -> list[str]:
     """One conversation's messages in order: ?id for a call, !id for a result, or the text, each with its problems."""
-    linked = link_tool_calls(_turns(spark, [(1, turn, "any", text) for turn, text in enumerate(texts)]), TOOLS)
+    linked = link_tool_calls(_turns(spark, [(1, n, "assistant", text) for n, text in enumerate(texts)]), TOOLS)
     outline = []
     for place, (position, kind, text, problems) in enumerate(rows(linked, "position", "kind", "json", "problems")):
         assert position == place
@@ -55,7 +57,7 @@ def test_calls_follow_the_results_they_need_and_results_follow_their_calls(spark
 def test_broken_links_are_marked_and_nothing_is_dropped(spark):
     texts = call("a", "z") + result("a"), result("a"), call("a", tool="sub"), result("q"), call("z", "z") + result("z")
     assert _outline(spark, *texts, "<tool_call>{") == [
-        "?a unresolved_reference",
+        "?a dependency_cycle unresolved_reference",
         "!a",
         "!a duplicate_result",
         "?a unknown_tool duplicate_id",
@@ -66,6 +68,50 @@ def test_broken_links_are_marked_and_nothing_is_dropped(spark):
     ]
 
 
+def _one_round_at_a_time(needs: dict[str, list[str]]) -> list[str]:
+    """After each logged call, make all waiting calls that have what they need, and take their results, until none has."""
+    outline, waiting = [], []
+    for name in needs:
+        waiting.append(name)
+        while ready := [other for other in waiting if all(f"result {needed}" in outline for needed in needs[other])]:
+            outline += [f"{kind} {other}" for kind in ("call", "result") for other in ready]
+            waiting = [other for other in waiting if other not in ready]
+    return outline
+
+
+def test_order_across_turns_is_that_of_making_each_call_when_it_can_be_made(either_spark):
+    chance, turns, expected = random.Random(0), [], []
+    for conv_id in range(30):
+        names = [f"c{number}" for number in range(chance.randint(1, 9))]
+        needs = [(name, chance.sample(names[:number], min(number, chance.randrange(3)))) for number, name in enumerate(names)]
+        needs = dict(chance.sample(needs, len(needs)))
+        turns += [(conv_id, turn, "assistant", call(name, *needs[name])) for turn, name in enumerate(needs)]
+        turns += [(conv_id, chance.randrange(9), "tool", result(name)) for name in names]
+        expected += [(conv_id, place, message, []) for place, message in enumerate(_one_round_at_a_time(needs))]
+    linked = link_tool_calls(_turns(either_spark, turns), TOOLS)
+    assert rows(linked, "conv_id", "position", "kind || ' ' || get_json_object(json, '$.id')", "problems") == expected
+    parts = rows(serialise_conversations(linked, messages_per_part=3), "n_calls", "n_results")
+    assert len(parts) > 60 and all(calls == results for calls, results in parts)
+
+
+def test_a_user_makes_no_call_and_a_turn_may_have_very_many_blocks(spark):
+    turns = [(1, 0, "user", call("a") + result("a")), (2, 0, "assistant", "<tool_call></tool_call>" * 47_000)]
+    parts = serialise_conversations(link_tool_calls(_turns(spark, turns), TOOLS), messages_per_part=50_000)
+    expected = [(1, 2, 0, ["misplaced_block"]), (2, 47_000, 0, ["malformed_block"])]
+    assert rows(parts, "conv_id", "n_messages", "n_calls", "problems") == expected
+
+
+def test_deep_nesting_is_read_if_it_is_allowed():
+    deep = '<tool_response>{"id": "a", "content": ' + "[" * 300 + "]" * 300 + "}</tool_response>"
+    assert [split_turn("tool", deep, TOOLS, depth)[0]["kind"] for depth in (100, 400)] == ["text", "result"]
+
+
+def test_the_query_keeps_every_turn_in_order(spark, data_dir):
+    parts = rows(formatted_conversations(spark, str(data_dir / "sf0.001")), "conv_id", "part", "json")
+    turns = database(data_dir / "sf0.001").sql("SELECT role, text FROM conversations ORDER BY conv_id, turn").fetchall()
+    assert [(message["role"], message["content"]) for *_, text in parts for message in json.loads(text)] == turns
+
+
 @pytest.mark.parametrize(
     ("arguments", "expected"),
     [

@@ -82,6 +82,6 @@ def test_both_models_score_every_row_with_nothing_to_learn_from(spark):
     for trading_day in shop.DAYS:
         trading_day(feeds)
     tables = DerivedTables(spark, feeds.tables())
-    assert rows(predictions.return_probabilities(tables, day(0))) == [(9001, 1, 0), (9002, 1, 0), (9006, 0, 0)]
-    parcels = [(9101, 48, 0), (9102, 72, 0), (9103, 96, 0), (9106, None, 0)]
+    assert rows(predictions.return_probabilities(tables, day(0))) == [(1, 1, 0), (2, 1, 0), (3, 0, 0)]
+    parcels = [(71, 48, 0), (72, 24, 0), (73, None, 0)]
     assert rows(predictions.delivery_hours(tables, day(0))) == parcels

@@ -13,7 +13,8 @@ spec's version, key and time columns. The first decision that matches applies:
     SPLIT_INSERT          a new period takes over the rest of the covering one
 
 Repairs never change which instants are covered, so the first four hold in any order and are plain joins. The
-last four depend on the repairs before them, and are replayed in queue order per stretch of history.
+last four depend on the repairs before them, and are replayed in queue order: a key's by one task, or in
+chunks if they are too many for that (see `long_queues`).
 """
 
 from dataclasses import dataclass
@@ -26,9 +27,10 @@ from pyspark.sql import functions as F
 from martwright.operators import repair_replay
 from martwright.operators.history import HistorySpec, same_time_conflicts
 from martwright.operators.joins import lookup, union_all, with_keys
+from martwright.operators.long_queues import replay_in_chunks, replay_stretches
 from martwright.operators.point_in_time import Timeline
 from martwright.operators.repair_replay import BOUNDARY_CONFLICT, MERGE_WITH_NEXT, NO_SCD2_CHANGE, SPLIT_INSERT
-from martwright.operators.sequences import Sequences, greatest_before, keys_above, largest_group, previous, running_sum
+from martwright.operators.sequences import keys_above, largest_group
 from martwright.session import concurrently, hot_key_rows
 from martwright.sources.scratch import materialize
 
@@ -40,10 +42,11 @@ REPAIR_ACTIONS = (NO_SCD2_CHANGE, MERGE_WITH_NEXT, SPLIT_INSERT)
 
 @dataclass(frozen=True)
 class Repairs:
-    """The periods that were added or altered, and the `decision` on every request."""
+    """The periods that were added or altered, the `decision` on every request, and the passes that long queues took."""
 
     periods: DataFrame
     decisions: DataFrame
+    passes: int
 
 
 def screen_requests(requests: DataFrame, versions: DataFrame, timeline: Timeline, spec: HistorySpec) -> DataFrame:
@@ -110,29 +113,29 @@ def repair_history(requests: DataFrame, versions: DataFrame, dimension: DataFram
     sizing = [partial(Timeline, periods, spec.key), partial(largest_group, requests, spec.key)]
     timeline, longest_queue = concurrently(spark, sizing)
     screened = materialize(screen_requests(requests, versions, timeline, spec), "screened_requests")
-    undecided = screened.where("decision IS NULL")
-    parts = []
+    entries, passes = _entries(periods, screened.where("decision IS NULL"), spec), 0
     if timeline.longest + longest_queue > hot_key_rows(spark):
-        entries = periods.select(spec.key).union(undecided.select(spec.key))
-        hot = materialize(keys_above(entries, spec.key, hot_key_rows(spark)), "hot_keys")
-        parts.append(partial(_replay_long_queues, *_of_keys([periods, undecided], hot, spec, "left_semi"), spec))
-        periods, undecided = _of_keys([periods, undecided], hot, spec, "left_anti")
-    stretch = f"{spec.key} AS _stretch"
-    parts.append(partial(_replay, periods.selectExpr("*", stretch), undecided.selectExpr("*", stretch), spec))
-    repairs = concurrently(spark, parts)
+        hot = materialize(keys_above(entries, "_stretch", hot_key_rows(spark)), "hot_keys")
+        chunked, passes = replay_in_chunks(lookup(entries, hot, "_stretch", "left_semi"), hot_key_rows(spark))
+        replayed = replay_stretches(lookup(entries, hot, "_stretch", "left_anti")).unionByName(chunked)
+    else:
+        replayed = replay_stretches(entries)
+    replayed = materialize(replayed.where("_changed OR _request IS NOT NULL").drop("_stretch", "_state"), "repairs")
+    changed = replayed.where("_changed").selectExpr(
+        "* EXCEPT (_request, _start, _end, _source, _changed, _decision)",
+        "timestamp_micros(_start) AS valid_from",
+        "timestamp_micros(_end) AS valid_to",
+        "_end IS NULL AS is_current",
+        f"_source AS {spec.source}",
+    )
+    decided = replayed.where("_request IS NOT NULL").select("_request", "_decision")
     refused = screened.where("decision IS NOT NULL").select(REQUEST_ID, "decision")
-    decisions = union_all([refused, *(part.decisions for part in repairs)])
-    return Repairs(union_all(part.periods for part in repairs), decisions)
-
+    return Repairs(changed, refused.union(decided), passes)
 
-def _of_keys(frames: list[DataFrame], keys: DataFrame, spec: HistorySpec, how: str) -> list[DataFrame]:
-    return [lookup(rows, keys, spec.key, how) for rows in frames]
 
-
-def _replay(periods: DataFrame, requests: DataFrame, spec: HistorySpec) -> Repairs:
-    """Replay requests against periods, both labelled with a `_stretch` that is small enough for one task."""
+def _entries(periods: DataFrame, requests: DataFrame, spec: HistorySpec) -> DataFrame:
+    """Periods, and requests as the periods that they may become, in the form in which they are replayed."""
     would_be_periods = requests.selectExpr(
-        "_stretch",
         f"{REQUEST_ID} AS _request",
         spec.surrogate,
         spec.key,
@@ -141,97 +144,11 @@ def _replay(periods: DataFrame, requests: DataFrame, spec: HistorySpec) -> Repai
         f"{spec.time} AS valid_from",
         f"{spec.version} AS {spec.source}",
     )
-    entries = union_all([periods, would_be_periods]).selectExpr(
+    return union_all([periods, would_be_periods]).selectExpr(
         f"* EXCEPT (valid_from, valid_to, is_current, {spec.source})",
+        f"{spec.key} AS _stretch",
         f"to_json({spec.state}) AS _state",
         "unix_micros(valid_from) AS _start",
         "unix_micros(valid_to) AS _end",
         f"{spec.source} AS _source",
-        "CAST(NULL AS boolean) AS _changed",
-        "CAST(NULL AS string) AS _decision",
-    )
-    ordered = entries.repartition("_stretch").sortWithinPartitions("_stretch", "_request", "_start")
-    replayed = ordered.mapInArrow(repair_replay.replay_batches, entries.schema).drop("_stretch", "_state")
-    replayed = materialize(replayed.where("_changed OR _request IS NOT NULL"), "replayed_repairs")
-    changed = replayed.where("_changed").selectExpr(
-        "* EXCEPT (_request, _start, _end, _source, _changed, _decision)",
-        "timestamp_micros(_start) AS valid_from",
-        "timestamp_micros(_end) AS valid_to",
-        "_end IS NULL AS is_current",
-        f"_source AS {spec.source}",
-    )
-    decided = replayed.where("_request IS NOT NULL")
-    return Repairs(changed, decided.selectExpr(f"_request AS {REQUEST_ID}", "_decision AS decision"))
-
-
-def _replay_long_queues(periods: DataFrame, requests: DataFrame, spec: HistorySpec) -> Repairs:
-    """Replay the keys that have too many periods or requests for one task.
-
-    A request for the same instant as the one before it is a copy, since conflicts were screened out. It finds
-    its state already in place, or fails on the same boundary, so only the first of such a run is replayed.
-    """
-    is_copy = f"{spec.time} <=> _time_before"
-    queues = (
-        Sequences.of(requests.drop("decision"), spec.key, [REQUEST_ID])
-        .scan(_time_before=previous(spec.time))
-        .scan(_turn=running_sum(f"int(NOT {is_copy})"))
-    )
-    queues = materialize(queues.rows(), "repair_queues")
-    originals = queues.where(f"NOT {is_copy}")
-    repairs = _replay_in_waves(periods, originals, spec)
-    turn = [spec.key, "_turn"]
-    by_turn = originals.join(repairs.decisions, REQUEST_ID).select(*turn, "decision")
-    copies = lookup(queues.where(is_copy), by_turn, turn).selectExpr(
-        REQUEST_ID, f"if(decision = '{BOUNDARY_CONFLICT}', decision, '{NO_SCD2_CHANGE}') AS decision"
-    )
-    return Repairs(repairs.periods, repairs.decisions.unionByName(copies))
-
-
-def _replay_in_waves(periods: DataFrame, requests: DataFrame, spec: HistorySpec) -> Repairs:
-    """Take as long a prefix of every key's queue as still falls apart into small stretches, and repeat.
-
-    The first cut is for whole queues. Periods that it does not reach no wave can reach, so they are left behind.
-    """
-    limit = hot_key_rows(periods.sparkSession)
-    longest = largest_group(requests, spec.key)
-    periods = periods.selectExpr("*", "false AS _repaired")
-    decisions = requests.selectExpr(REQUEST_ID, "CAST(NULL AS string) AS decision").where("false")
-    done, step = 0, longest
-    while done < longest:
-        wave = requests.where(f"_turn > {done} AND _turn <= {done + step}")
-        reached, wave = _cut_into_stretches(periods.drop("_repaired"), wave, spec)
-        if step == longest and not done:
-            periods = reached.selectExpr("* EXCEPT (_stretch)", "false AS _repaired")
-        if step > limit and largest_group(wave, "_stretch") > limit:
-            step = max(limit, step // 4)
-            continue
-        repairs = _replay(reached, wave, spec)
-        untouched = periods.join(repairs.periods, spec.surrogate, "left_anti")
-        periods = untouched.unionByName(repairs.periods.selectExpr("*", "true AS _repaired"))
-        periods = materialize(periods, "repaired_periods")
-        decisions = decisions.unionByName(repairs.decisions)
-        done, step = done + step, step * 2
-    return Repairs(periods.where("_repaired").drop("_repaired"), decisions)
-
-
-def _cut_into_stretches(periods: DataFrame, requests: DataFrame, spec: HistorySpec) -> tuple[DataFrame, DataFrame]:
-    """Label requests, and the periods that they can reach, with stretches that cannot affect each other.
-
-    A request moves at most one later period start out of the way, so n requests reach at most n periods past
-    their own. Walking along a history, a stretch therefore ends as soon as it holds one more period than
-    requests, which is wherever the running surplus of periods over requests sets a record.
-    """
-    located = Timeline(periods, spec.key).attach(requests, spec.time, [f"{spec.surrogate} AS _period"])
-    located = materialize(located, "located_requests")
-    counts = located.groupBy(F.col("_period").alias(spec.surrogate)).agg(F.expr("count(*) AS _requests"))
-    walked = (
-        Sequences.of(periods.join(counts, spec.surrogate, "left"), spec.key, ["valid_from"], sized_by=periods)
-        .scan(_surplus=running_sum("1 - coalesce(_requests, 0)"))
-        .scan(_record=greatest_before("_surplus"))
-    )
-    labelled = walked.rows().selectExpr(
-        *periods.columns, f"concat({spec.key}, '/', greatest(_record, 0)) AS _stretch"
     )
-    labelled = materialize(labelled, "stretches")
-    requests = lookup(located, labelled.selectExpr(f"{spec.surrogate} AS _period", "_stretch"), "_period")
-    return with_keys(labelled, requests, "_stretch"), requests

@@ -33,10 +33,11 @@ def _tables(spark, periods, versions, requests=None):
     )
 
 
-def _repaired(spark, periods, versions, requests=None):
+def _repaired(spark, periods, versions, requests=None, most_passes=10):
     requests, versions, dimension = _tables(spark, periods, versions, requests)
     repairs = repair_history(requests.selectExpr("*", "id AS customer_sk"), versions, dimension, SPEC)
     assert rows(repairs.periods.where("name <> 'kept' OR is_current <> (valid_to IS NULL)")) == []
+    assert repairs.passes <= most_passes
     whole = dimension.join(repairs.periods, "customer_sk", "left_anti").unionByName(repairs.periods)
     return stays(whole), [decision for _, decision in rows(repairs.decisions)]
 
@@ -146,6 +147,19 @@ def test_repair_matches_one_request_at_a_time(either_spark, cities, latest):
     assert _repaired(either_spark, periods, versions) == expected
 
 
+@pytest.mark.parametrize(
+    ("drifts", "most_passes"), [((1 / 4, -1), 6), ((0,), 14)], ids=["nearly_forwards_and_backwards", "shuffled"]
+)
+def test_a_long_queue_within_one_period_takes_far_fewer_passes_than_it_has_chunks(skewed_spark, drifts, most_passes):
+    chance, chunks, periods, versions = random.Random(0), 50, [], []
+    for key, drift in enumerate(drifts):
+        history = (0, 500, "A"), (500, 510, "B"), (510, 520, "C"), (530, None, "A")
+        periods += [(key, *period, 10 * key + number) for number, period in enumerate(history)]
+        instants = sorted(range(8 * chunks), key=lambda at: drift * at + chance.random())
+        versions += [(1000 * (key + 1) + place, key, at, chance.choice("ABBC")) for place, at in enumerate(instants)]
+    assert _repaired(skewed_spark, periods, versions, None, most_passes) == _one_at_a_time(periods, versions)
+
+
 def test_a_stretch_may_span_arrow_batches():
     columns = {
         "_stretch": [1, 1, 1, 2, 2],

@@ -12,20 +12,23 @@ from pyspark.sql import DataFrame
 from martwright.errors import MissingTable, WarehouseError
 from martwright.functions.times import utc_now
 from martwright.plans import customers, purge
-from martwright.plans.backfill import backfill
+from martwright.plans.backfill import ROWS_PER_RUN, backfill
+from martwright.plans.books import close_books
 from martwright.plans.facts import rekey_facts
 from martwright.plans.load import changes_since, checked_input, load_warehouse
-from martwright.plans.raw_tables import land_feeds, landed_tables
+from martwright.plans.raw_tables import LandedTables, land_feeds
+from martwright.plans.restatement import RESTATED_ROWS
 from martwright.plans.rollback import roll_back
 from martwright.plans.run_log import STALE_AFTER_MINUTES, close_stale_runs
 from martwright.plans.sign_off import verdicts
+from martwright.plans.true_up import true_up
 from martwright.retail import integrity, monitoring, reports
 from martwright.retail.audits import SUITES, row_counts
 from martwright.retail.control import REPAIR_REQUESTS
 from martwright.retail.facts import FACTS
 from martwright.retail.feeds import CUSTOMERS, FEEDS, open_input
 from martwright.session import start_session
-from martwright.sources.landing import read_csv, read_json
+from martwright.sources.landing import csv_files, json_files
 from martwright.sources.warehouse import Warehouse
 from martwright.streaming.jobs import keep_warehouse
 
@@ -58,12 +61,12 @@ class _AllTables(ChainMap):
 
 
 def _raw_tables(warehouse: Warehouse, options: Namespace) -> Mapping[str, DataFrame]:
-    return checked_input(warehouse.spark, options.input) if options.input else landed_tables(warehouse)
+    return checked_input(warehouse.spark, options.input) if options.input else LandedTables(warehouse)
 
 
 def _land(warehouse: Warehouse, options: Namespace) -> None:
     """Land new files from INBOX/<feed>/ in the warehouse's raw tables."""
-    land_feeds(warehouse, options.inbox, read_json if options.json else read_csv)
+    land_feeds(warehouse, options.inbox, json_files if options.json else csv_files)
 
 
 def _load(warehouse: Warehouse, options: Namespace) -> None:
@@ -74,7 +77,7 @@ def _load(warehouse: Warehouse, options: Namespace) -> None:
 
 def _backfill(warehouse: Warehouse, options: Namespace) -> None:
     """Replay the raw feeds as one load per landing day; goes on where it stopped."""
-    backfill(warehouse, _raw_tables(warehouse, options), options.through)
+    backfill(warehouse, _raw_tables(warehouse, options), options.through, options.rows_per_run)
 
 
 def _stream(warehouse: Warehouse, options: Namespace) -> None:
@@ -127,12 +130,22 @@ def _roll_back(warehouse: Warehouse, options: Namespace) -> None:
     _emit(roll_back(warehouse, _raw_tables(warehouse, options), options.prefix), options)
 
 
+def _true_up(warehouse: Warehouse, options: Namespace) -> None:
+    """Make the warehouse equal to one full load, keeping its keys, and list the fact rows that this restates."""
+    _emit(true_up(warehouse, _raw_tables(warehouse, options)), options)
+
+
+def _close_books(warehouse: Warehouse, options: Namespace) -> None:
+    """Load and close every month that is not closed yet; the closes are in the table monthly_closes."""
+    close_books(warehouse, _raw_tables(warehouse, options), options.through)
+
+
 def _repair(warehouse: Warehouse, options: Namespace) -> None:
     """Queue the requests in FOLDER/repair_requests.parquet, repair the customer history, and re-key the facts."""
     now = utc_now()
     with warehouse.publishing() as draft:
         customers.queue_requests(draft, open_input(warehouse.spark, options.folder)[REPAIR_REQUESTS])
-        customers.drain_queue(draft, draft[CUSTOMERS.staged], now)
+        customers.drain_queue(draft, CUSTOMERS.staged, now)
         rekey_facts(draft, now)
 
 
@@ -146,11 +159,11 @@ def _rebuild_customers(warehouse: Warehouse, options: Namespace) -> None:
 
 
 def _withdraw_batches(warehouse: Warehouse, options: Namespace) -> None:
-    """Take the customer batches whose id starts with PREFIX out of every layer, and re-key the facts."""
-    now = utc_now()
+    """Take the customer batches whose id starts with PREFIX out of every layer, and list the restated fact rows."""
     with warehouse.publishing() as draft:
-        purge.withdraw_batches(draft, _raw_tables(warehouse, options)[CUSTOMERS.raw], options.prefix, now)
-        rekey_facts(draft, now)
+        purge.withdraw_batches(draft, _raw_tables(warehouse, options)[CUSTOMERS.raw], options.prefix, utc_now())
+    if RESTATED_ROWS in warehouse:
+        _emit(warehouse.since(RESTATED_ROWS, draft.load_id - 1), options)
 
 
 def _withdraw_ambiguous(warehouse: Warehouse, _: Namespace) -> None:
@@ -160,13 +173,20 @@ def _withdraw_ambiguous(warehouse: Warehouse, _: Namespace) -> None:
 
 
 def _erase_closed(warehouse: Warehouse, options: Namespace) -> None:
-    """Erase the customers whose current status is closed."""
+    """Erase the customers whose current status is closed; their fact rows are listed in the table erased_fact_rows."""
     with warehouse.publishing() as draft:
         closed = purge.closed_customers(draft[CUSTOMERS.staged])
-        report = purge.erase_customers(draft, _raw_tables(warehouse, options)[CUSTOMERS.raw], closed)
+        purge.erase_customers(draft, _raw_tables(warehouse, options)[CUSTOMERS.raw], closed)
+        report = purge.rows_erased(warehouse, draft)
     report.show(truncate=False)
 
 
+def _erase(warehouse: Warehouse, options: Namespace) -> None:
+    """Erase the customers with the given ids, verify the facts' keys, and list the fact rows that are removed."""
+    ids = warehouse.spark.createDataFrame([(customer,) for customer in options.customers], "customer_id bigint")
+    _emit(purge.erase_from_warehouse(warehouse, _raw_tables(warehouse, options)[CUSTOMERS.raw], ids), options)
+
+
 def _close_stale_runs(warehouse: Warehouse, options: Namespace) -> None:
     """Mark the runs that a crash left RUNNING as FAILED."""
     with warehouse.publishing() as draft:
@@ -202,6 +222,9 @@ def _parser() -> ArgumentParser:
     load.add_argument("--skip-audits", action="store_true", help="do not run the audit suites afterwards")
     replay = command("backfill", _backfill, reads_feeds=True)
     replay.add_argument("--through", type=date.fromisoformat, help="the last day to replay")
+    replay.add_argument("--rows-per-run", type=int, default=ROWS_PER_RUN, help="publish after about so many raw rows")
+    books = command("close-books", _close_books, reads_feeds=True)
+    books.add_argument("--through", type=date.fromisoformat, help="a day of the last month to close")
     stream = command("stream", _stream)
     stream.add_argument("inbox")
     stream.add_argument("--every", help="keep running, as in '5 minutes'; default: take what is there and stop")
@@ -214,12 +237,15 @@ def _parser() -> ArgumentParser:
     issues.add_argument("--with-clean-rows", action="store_true", help="also list the rows without an issue")
     rollback = command("roll-back", _roll_back, reads_feeds=True)
     rollback.add_argument("prefix")
-    for listing in (show, issues, rollback):
+    withdrawal = command("withdraw-batches", _withdraw_batches, reads_feeds=True)
+    withdrawal.add_argument("prefix")
+    erasure = command("erase", _erase, reads_feeds=True)
+    erasure.add_argument("customers", type=int, nargs="+")
+    for listing in (show, issues, rollback, withdrawal, erasure, command("true-up", _true_up, reads_feeds=True)):
         listing.add_argument("--rows", type=int, default=50, help="how many rows to print")
         listing.add_argument("--output", help="a new folder to write all rows to instead")
     command("repair", _repair).add_argument("folder")
     command("rebuild-customers", _rebuild_customers, can_be_strict=True)
-    command("withdraw-batches", _withdraw_batches, reads_feeds=True).add_argument("prefix")
     command("withdraw-ambiguous", _withdraw_ambiguous)
     command("erase-closed", _erase_closed, reads_feeds=True)
     command("close-stale-runs", _close_stale_runs).add_argument("--minutes", type=int, default=STALE_AFTER_MINUTES)

@@ -17,6 +17,7 @@ from martwright.functions.times import instant
 from martwright.operators.joins import flag_keys, with_repeated_keys, without_keys
 
 RAW_ID = "raw_record_id"
+RECORD_ID = "record_id"
 ISSUE_KEY = (RAW_ID, "issue_code")
 ISSUE_COLUMNS = (RAW_ID, "field_name", "issue_code", "severity", "action", "original_value")
 
@@ -159,7 +160,10 @@ def flag_orphans(raw: DataFrame, parents: DataFrame, issue: Issue, read: Reader
 def ledger_entries(
     issues: DataFrame, source_table: str, detected_at: str, resolved_at: str = "NULL", note: str = ""
 ) -> DataFrame:
-    """Issues as rows of the issue ledger, given SQL for their two times. A resolved one gets the note."""
+    """Issues as rows of the issue ledger, given SQL for their two times. A resolved one gets the note.
+
+    Issues that name their row's business id, as `RECORD_ID`, keep it.
+    """
     return issues.selectExpr(
         "'raw' AS source_schema",
         f"{literal(source_table)} AS source_table",
@@ -167,6 +171,7 @@ def ledger_entries(
         f"{detected_at} AS detected_at",
         f"CAST({resolved_at} AS timestamp) AS resolved_at",
         f"if({resolved_at} IS NULL, NULL, {literal(note)}) AS resolution_note",
+        *{RECORD_ID}.intersection(issues.columns),
     )
 
 

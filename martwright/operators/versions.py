@@ -47,14 +47,17 @@ def assign_ids(rows: DataFrame, column: str, above: int, order: Sequence[str] =
     return rows.selectExpr(f"monotonically_increasing_id() + {above + 1} AS {column}", "*")
 
 
-def number_in_block(rows: DataFrame, column: str, block: int) -> DataFrame:
+def number_in_block(rows: DataFrame, column: str, block: int, row_bits: int = 29) -> DataFrame:
     """Add unique ids, in the rows' order, out of a block of 2**40 that the caller uses only once.
 
-    Unlike `assign_ids`, this need not know the greatest id in use, so several writers can number rows at once.
+    Unlike `assign_ids`, this need not know the greatest id in use, so several writers can number rows at once. The
+    block is shared among `2**(40 - row_bits)` tasks at most, and one that gets over `2**row_bits` rows fails the job.
     """
-    placed = rows.coalesce(1 << 14).selectExpr("monotonically_increasing_id() AS _place", "*")
-    row = f"if(_place % {1 << 33} < {1 << 26}, _place % {1 << 33}, raise_error('Use more partitions to number rows.'))"
-    return placed.selectExpr(f"{block << 40}L + (_place >> 33 << 26) + {row} AS {column}", "* EXCEPT (_place)")
+    placed = rows.coalesce(1 << (40 - row_bits)).selectExpr("monotonically_increasing_id() AS _place", "*")
+    row = f"_place % {1 << 33}"
+    checked = f"if({row} < {1 << row_bits}, {row}, raise_error('Use more partitions or more row_bits to number rows.'))"
+    number = f"{block << 40}L + (_place >> 33 << {row_bits}) + {checked}"
+    return placed.selectExpr(f"{number} AS {column}", "* EXCEPT (_place)")
 
 
 def evolve_schema(rows: DataFrame, schema: StructType, defaults: Mapping[str, Any]) -> DataFrame:
@@ -68,6 +71,12 @@ def evolve_schema(rows: DataFrame, schema: StructType, defaults: Mapping[str, An
     return rows.select(*columns)
 
 
+def rows_not_in(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows that none of the others equals in some columns. Null equals null."""
+    whole = F.struct(*columns)
+    return rows.join(others.select(whole.alias("_other")), whole == F.col("_other"), "left_anti")
+
+
 def snapshot_diff(
     before: DataFrame, after: DataFrame, sides: tuple[str, str] = ("BEFORE_ONLY", "AFTER_ONLY")
 ) -> DataFrame:

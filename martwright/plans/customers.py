@@ -21,21 +21,24 @@ from martwright.operators.history import (
     route_versions,
     same_time_conflicts,
 )
-from martwright.operators.joins import flag_keys, union_all, with_keys
+from martwright.operators.joins import flag_keys, union_all
 from martwright.operators.quality import RAW_ID
 from martwright.operators.repair import REPAIR_ACTIONS, REQUEST_ID, repair_history
-from martwright.operators.versions import assign_ids, earliest_version
+from martwright.operators.versions import assign_ids, earliest_version, number_in_block, rows_not_in, snapshot_diff
 from martwright.plans.run_log import Run, logged_run
 from martwright.retail.control import LATE_QUEUE
 from martwright.retail.dimensions import CUSTOMER_HISTORY, DIM_CUSTOMER, NEW_CUSTOMER, PERIOD_KEY, PERIOD_STAMPS
 from martwright.retail.feeds import CUSTOMERS
 from martwright.session import concurrently
+from martwright.sources.id_ranges import Ids, Scope
 from martwright.sources.scratch import materialize
-from martwright.sources.warehouse import Draft, Tables, Warehouse
+from martwright.sources.warehouse import Draft, Source, Tables, Warehouse
 
 MARK = "customer_version"
 STAGING_SEEN = "customer_staging_seen"
 STAGING_TAKEN = "customer_staging_taken"
+LAST_REQUEST = "last_repair_request"
+PENDING_AFTER = "repairs_pending_after_load"
 QUARANTINE = f"quarantine_{DIM_CUSTOMER}"
 CATCH_UP_RUNS = "customer_catch_up_runs"
 
@@ -85,6 +88,11 @@ def untaken_versions(warehouse: Tables, versions: DataFrame) -> DataFrame:
     return union_all([above, warehouse.since(CUSTOMERS.staged, seen).where(f"{RAW_ID} <= {mark}")])
 
 
+def untaken_staging(warehouse: Tables) -> DataFrame:
+    """The `untaken_versions` of the stored staging table, whose older files are not opened."""
+    return untaken_versions(warehouse, warehouse.since(CUSTOMERS.staged, warehouse.marks.get(STAGING_TAKEN) or 0))
+
+
 def note_staging_taken(draft: Draft) -> None:
     """Note that no staged version is untaken, which saves the next load from looking for one."""
     draft.marks[STAGING_TAKEN] = _staging_load(draft)
@@ -96,22 +104,15 @@ def has_taken_staging(warehouse: Tables) -> bool:
 
 
 def build_dimension(
-    draft: Draft,
-    versions: DataFrame,
-    now: datetime,
-    strict: bool = False,
-    mark: int | None = None,
-    keep_keys: bool = False,
+    draft: Draft, versions: DataFrame, now: datetime, strict: bool = False, mark: int | None = None
 ) -> None:
     """Replace the dimension by the history of all versions, or of those up to a given mark.
 
     Different states at one instant leave periods of zero length. They are quarantined, or fail a strict build.
-    With `keep_keys`, a period that the stored dimension has too keeps its surrogate key and creation time.
     """
     draft.marks[STAGING_TAKEN] = _staging_load(draft) if mark is None else None
     mark = greatest_version(versions) if mark is None else mark
-    periods = build_periods(versions.where(f"{RAW_ID} <= {mark}"), CUSTOMER_HISTORY)
-    periods = _stamped(_with_stored_keys(periods, draft[DIM_CUSTOMER]) if keep_keys else periods, now)
+    periods = _stamped(build_periods(versions.where(f"{RAW_ID} <= {mark}"), CUSTOMER_HISTORY), now)
     kept, empty = draft.write_apart(DIM_CUSTOMER, periods, EMPTY_PERIOD, CUSTOMER_HISTORY.key)
     if strict:
         _refuse_conflicts(empty.rows, "valid_from")
@@ -120,15 +121,6 @@ def build_dimension(
     move_mark(draft, mark)
 
 
-def _with_stored_keys(periods: DataFrame, stored: DataFrame) -> DataFrame:
-    """Match periods by the version that starts them. A stored key is not taken from a period whose own id it is."""
-    source, periods = CUSTOMER_HISTORY.source, materialize(periods, "rebuilt_periods")
-    claimed = flag_keys(stored, periods, "customer_sk", "claimed").where(f"customer_sk = {source} OR NOT claimed")
-    keys = earliest_version(claimed, source, ["customer_sk"]).select(source, "customer_sk", PERIOD_STAMPS.inserted)
-    keyed = periods.drop("customer_sk").join(keys, source, "left")
-    return keyed.withColumn("customer_sk", F.nvl("customer_sk", source))
-
-
 def _refuse_conflicts(conflicts: DataFrame, time: str) -> None:
     example = conflicts.selectExpr("customer_id", f"string({time}) AS time").first()
     if example:
@@ -190,18 +182,30 @@ def queue_requests(draft: Draft, requests: DataFrame) -> None:
 
 def _queue(draft: Draft, requests: DataFrame, order: str) -> None:
     """Append the requests for versions that are not queued yet, numbered in `order` after all earlier ones."""
-    last = 0
     if LATE_QUEUE in draft:
-        last = draft[LATE_QUEUE].selectExpr(f"coalesce(max({REQUEST_ID}), 0)").first()[0]
-        requests = requests.join(draft[LATE_QUEUE], "customer_version_id", "left_anti")
-    placed = requests.selectExpr("*", f"{order} AS _place").drop(REQUEST_ID)
-    draft.append(LATE_QUEUE, assign_ids(placed, REQUEST_ID, last, ["_place"]).drop("_place"), by="customer_version_id")
-
-
-def route_batch(draft: Draft, run: Run, batch: DataFrame) -> DataFrame:
-    """Route versions against the stored dimension, and note the batch's marks and counts on the run."""
+        queued = draft.near(LATE_QUEUE, Ids(requests, "customer_version_id"))
+        requests = requests.join(queued, "customer_version_id", "left_anti")
+    placed, last = requests.selectExpr("*", f"{order} AS _place").drop(REQUEST_ID), draft.marks.get(LAST_REQUEST, 0)
+    added = draft.write(LATE_QUEUE, assign_ids(placed, REQUEST_ID, last, ["_place"]).drop("_place"), "customer_id")
+    draft.append(LATE_QUEUE, added)
+    if added.folders:
+        last, are_pending = added.rows.selectExpr(f"max({REQUEST_ID})", "bool_or(status = 'PENDING')").first()
+        draft.marks[LAST_REQUEST] = last
+        if are_pending and draft.marks.get(PENDING_AFTER) is None:
+            draft.marks[PENDING_AFTER] = draft.load_id - 1
+
+
+def _periods_for(tables: Tables, rows: DataFrame) -> DataFrame:
+    """The part of the dimension that holds the customers of some rows. It must have been built."""
+    stored_mark(tables)
+    return tables.near(DIM_CUSTOMER, Ids(rows, "customer_id"))
+
+
+def route_batch(draft: Draft, run: Run, batch: DataFrame, periods: DataFrame | None = None) -> DataFrame:
+    """Route versions against their customers' stored `periods`, and note the batch's marks and counts on the run."""
     run.watermark_before = stored_mark(draft)
-    routed = materialize(route_versions(batch, draft[DIM_CUSTOMER], CUSTOMER_HISTORY), "routed_versions")
+    periods = _periods_for(draft, batch) if periods is None else periods
+    routed = materialize(route_versions(batch, periods, CUSTOMER_HISTORY), "routed_versions")
     run.watermark_after, run.rows_in_batch, run.late_rows_queued, run.type1_customers_affected = routed.selectExpr(
         f"greatest(max({RAW_ID}), {run.watermark_before})",
         "count(*)",
@@ -211,8 +215,8 @@ def route_batch(draft: Draft, run: Run, batch: DataFrame) -> DataFrame:
     return routed
 
 
-def _apply_normal(draft: Draft, run: Run, normal: DataFrame) -> None:
-    periods = _stamped(apply_versions(normal, draft[DIM_CUSTOMER], CUSTOMER_HISTORY), run.started_at)
+def _apply_normal(draft: Draft, run: Run, normal: DataFrame, stored: DataFrame) -> None:
+    periods = _stamped(apply_versions(normal, stored, CUSTOMER_HISTORY), run.started_at)
     kept, empty = draft.write_apart(DIM_CUSTOMER, periods, EMPTY_PERIOD, CUSTOMER_HISTORY.key)
     draft.upsert(DIM_CUSTOMER, kept, PERIOD_KEY)
     draft.append(QUARANTINE, empty)
@@ -224,13 +228,14 @@ def apply_batch(draft: Draft, run: Run, batch: DataFrame, strict: bool = False)
 
     A strict run fails if two NORMAL versions of a customer give different states for one instant.
     """
-    routed = route_batch(draft, run, batch)
+    periods = _periods_for(draft, batch)
+    routed = route_batch(draft, run, batch, periods)
     normal = routed.where(IS_NORMAL)
     steps = []
     if run.type1_customers_affected:
         if strict:
             _refuse_conflicts(same_time_conflicts(normal, CUSTOMER_HISTORY), "effective_at")
-        steps.append(partial(_apply_normal, draft, run, normal))
+        steps.append(partial(_apply_normal, draft, run, normal, periods))
     if run.late_rows_queued or LATE_QUEUE not in draft:
         steps.append(partial(queue_versions, draft, routed.where(IS_LATE), run))
     concurrently(draft.spark, steps)
@@ -250,7 +255,8 @@ def apply_extract(warehouse: Warehouse, extract: DataFrame) -> DataFrame:
     Nothing is queued: a tracked change that is not after the start of the current period fails the run.
     """
     with warehouse.publishing() as draft, logged_run(draft, "dim_customer_extract") as run:
-        classified = classify_changes(route_batch(draft, run, extract), CUSTOMER_HISTORY, NEW_CUSTOMER)
+        periods = _periods_for(draft, extract)
+        classified = classify_changes(route_batch(draft, run, extract, periods), CUSTOMER_HISTORY, NEW_CUSTOMER)
         customers, backdated = classified.selectExpr(
             "count(DISTINCT customer_id)", f"count_if({IS_LATE} AND required_action = 'SCD2_CHANGE')"
         ).first()
@@ -259,21 +265,27 @@ def apply_extract(warehouse: Warehouse, extract: DataFrame) -> DataFrame:
         if backdated:
             raise ConstraintViolation(f"{backdated} versions would end a period at or before its start.")
         run.late_rows_queued, run.type1_customers_affected = 0, customers
-        _apply_normal(draft, run, classified)
+        _apply_normal(draft, run, classified, periods)
         move_mark(draft, run.watermark_after)
     return classified.select("customer_id", "required_action")
 
 
-def drain_queue(draft: Draft, versions: DataFrame, now: datetime) -> None:
+def drain_queue(draft: Draft, versions: Source, now: datetime) -> None:
     """Repair the dimension with every PENDING request, oldest first, and record each outcome in the queue.
 
-    A request that cannot be applied safely becomes FAILED, with the reason, and is never tried again.
+    A request that cannot be applied safely becomes FAILED, with the reason, and is never tried again. Only the
+    customers that are asked for are read, and any others whose versions staff have named by mistake.
     """
-    if LATE_QUEUE not in draft:
-        return
-    pending = draft[LATE_QUEUE].where("status = 'PENDING'")
-    if pending.isEmpty():
+    if draft.marks.get(PENDING_AFTER) is None:
         return
+    pending = draft.since(LATE_QUEUE, draft.marks[PENDING_AFTER]).where("status = 'PENDING'")
+    draft.marks[PENDING_AFTER] = None
+    by_staff = pending.where("reserved_customer_sk = -customer_version_id")
+    named = pending.select("customer_id")
+    if not by_staff.isEmpty():
+        owners = draft.having(versions, Ids(by_staff, "customer_version_id").named(RAW_ID))
+        named = named.union(owners.select("customer_id"))
+    customers = Ids(named, "customer_id")
     requests = pending.selectExpr(
         REQUEST_ID,
         f"customer_version_id AS {RAW_ID}",
@@ -281,7 +293,8 @@ def drain_queue(draft: Draft, versions: DataFrame, now: datetime) -> None:
         "effective_at",
         "reserved_customer_sk AS customer_sk",
     )
-    repairs = repair_history(requests, versions, draft[DIM_CUSTOMER], CUSTOMER_HISTORY)
+    staged, periods = draft.near(versions, customers), draft.near(DIM_CUSTOMER, customers)
+    repairs = repair_history(requests, staged, periods, CUSTOMER_HISTORY)
     outcomes = pending.join(repairs.decisions, REQUEST_ID).selectExpr(
         "* EXCEPT (decision, status, repair_action, failure_reason, processed_at)", *_outcome("decision", instant(now))
     )
@@ -289,19 +302,51 @@ def drain_queue(draft: Draft, versions: DataFrame, now: datetime) -> None:
     concurrently(draft.spark, [patch, partial(draft.upsert, LATE_QUEUE, outcomes, REQUEST_ID)])
 
 
-def rebuild_customers(draft: Draft, versions: DataFrame, customers: DataFrame, now: datetime) -> None:
-    """Replace the periods of some customers by what all their versions give. Nobody else's rows are touched."""
-    key = CUSTOMER_HISTORY.key
-    periods = materialize(build_periods(with_keys(versions, customers, key), CUSTOMER_HISTORY), "rebuilt_periods")
+def rebuild_customers(draft: Draft, versions: Source, customers: DataFrame, now: datetime) -> None:
+    """Replace the periods of some customers by what all their versions give. Nobody else's rows are read."""
+    ids = Ids(customers, CUSTOMER_HISTORY.key)
+    periods = materialize(build_periods(draft.having(versions, ids), CUSTOMER_HISTORY), "rebuilt_periods")
 
     def swap(table: str, condition: str) -> None:
-        outdated = with_keys(draft[table], customers, key) if table in draft else None
+        outdated = draft.having(table, ids) if table in draft else None
         draft.upsert(table, _stamped(periods.where(condition), now), PERIOD_KEY, replacing=outdated)
 
     swaps = [partial(swap, DIM_CUSTOMER, f"NOT {EMPTY_PERIOD}"), partial(swap, QUARANTINE, EMPTY_PERIOD)]
     concurrently(draft.spark, swaps)
 
 
+def restate_customers(draft: Draft, customers: Scope, now: datetime) -> DataFrame:
+    """Make some customers' periods those that their staged versions give, writing only the rows that differ.
+
+    A period with the same customer and start as a stored one keeps that one's key. The result lists the starts that
+    have come or gone, as `customer_id` and `valid_from`; no fact before the first of a customer's can have changed key.
+    """
+    built = materialize(build_periods(draft.having(CUSTOMERS.staged, customers), CUSTOMER_HISTORY), "rebuilt_periods")
+    stored = draft.having(DIM_CUSTOMER, customers)
+    periods = materialize(_with_stored_keys(draft, built.where(f"NOT {EMPTY_PERIOD}"), stored), "keyed_periods")
+
+    def make_equal(table: str, old: DataFrame, new: DataFrame) -> None:
+        differing = _stamped(rows_not_in(new, old, CUSTOMER_HISTORY.columns), now)
+        draft.upsert(table, differing, PERIOD_KEY, old.join(new, list(PERIOD_KEY), "left_anti"))
+
+    set_aside = partial(make_equal, QUARANTINE, draft.having(QUARANTINE, customers), built.where(EMPTY_PERIOD))
+    concurrently(draft.spark, [partial(make_equal, DIM_CUSTOMER, stored, periods), set_aside])
+    return snapshot_diff(*(rows.select("customer_id", "valid_from") for rows in (stored, periods))).drop("side")
+
+
+def _with_stored_keys(draft: Draft, periods: DataFrame, stored: DataFrame) -> DataFrame:
+    """Give periods the key and creation time of the stored one with their start.
+
+    A new period is keyed by its version, as ever. If a repair has left that key with a period that stays, the new one
+    gets a key from the lowest there are.
+    """
+    start = ["customer_id", "valid_from"]
+    paired = periods.join(stored.selectExpr(*start, "customer_sk AS _kept", PERIOD_STAMPS.inserted), start, "left")
+    flagged = flag_keys(paired, paired.selectExpr("_kept AS customer_sk"), "customer_sk", "_taken")
+    spare = number_in_block(flagged, "_spare", draft.warehouse.next_number() - (1 << 23))
+    return spare.withColumn("customer_sk", F.expr("coalesce(_kept, if(_taken, _spare, customer_sk))"))
+
+
 def catch_up(warehouse: Warehouse, versions: DataFrame, cutoffs: Sequence[datetime | None]) -> DataFrame:
     """Make one increment and one repair per cutoff (None for no limit), and return a report with a row for each.
 

@@ -1,6 +1,8 @@
-"""Keep the facts: merge in corrections, recompute only what a change can reach, and re-key after repairs."""
+"""Keep the facts: merge in corrections, recompute only what a change can reach, and re-key after repairs.
+
+All five are partitioned by order id, so an order and everything that it is rolled up from lie in the same range.
+"""
 
-from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 
@@ -10,10 +12,11 @@ from pyspark.sql import functions as F
 from martwright.errors import ConstraintViolation
 from martwright.functions.times import instant
 from martwright.operators.constraints import breaks_any, constraint_violations
-from martwright.operators.joins import distinct_keys, lookup, union_all, with_keys
+from martwright.operators.joins import lookup, union_all
 from martwright.operators.merge import changed_rows
 from martwright.operators.point_in_time import Timeline
 from martwright.operators.rollup import aggregate
+from martwright.plans.links import CHILDREN, CUSTOMER_EVENTS, CUSTOMER_ORDERS, LINES, orders_of_lines
 from martwright.plans.progress import take_changes
 from martwright.retail.dimensions import (
     CUSTOMER_HISTORY,
@@ -21,6 +24,7 @@ from martwright.retail.dimensions import (
     DIM_PRODUCT,
     DIM_SELLER,
     ORDERS_CURRENT,
+    OVERWRITTEN_DIMENSIONS,
     PERIOD_STAMPS,
 )
 from martwright.retail.facts import (
@@ -34,9 +38,8 @@ from martwright.retail.facts import (
     Fact,
 )
 from martwright.session import concurrently
-from martwright.sources.id_ranges import Ids
-from martwright.sources.scratch import materialize
-from martwright.sources.warehouse import Draft, Written
+from martwright.sources.id_ranges import ALL, Ids, Scope, onward
+from martwright.sources.warehouse import Draft, Tables, Written
 
 _CHILD_TABLES = tuple(child.table for child in CHILD_FACTS)
 
@@ -61,9 +64,18 @@ def merge_fact(draft: Draft, fact: Fact, candidates: DataFrame, now: datetime, s
 
 def _store(draft: Draft, fact: Fact, changes: DataFrame, strict: bool) -> None:
     if fact.checks:
-        changes, broken = draft.write_apart(fact.table, changes, breaks_any(fact.checks), fact.feed.key)
+        changes, broken = draft.write_apart(fact.table, changes, breaks_any(fact.checks), "order_id")
         _quarantine(draft, fact, broken, strict)
-    draft.upsert(fact.table, changes, fact.merge.key)
+    store_rows(draft, fact, changes)
+
+
+def store_rows(draft: Draft, fact: Fact, changes: DataFrame | Written, removed: DataFrame | None = None) -> DataFrame:
+    """Write the result of `changed_rows` into a fact and return it. A row that changes order leaves its old range."""
+    written, leaving = draft.write(fact.table, changes, "order_id"), [] if removed is None else [removed]
+    if fact is not ORDER_FACT and written.folders:
+        moved = written.rows.where("previous_order_id <> order_id")
+        leaving.append(moved.selectExpr(fact.feed.key, "previous_order_id AS order_id"))
+    return draft.upsert(fact.table, written, fact.feed.key, union_all(leaving) if leaving else None)
 
 
 def _quarantine(draft: Draft, fact: Fact, broken: Written, strict: bool) -> None:
@@ -71,7 +83,7 @@ def _quarantine(draft: Draft, fact: Fact, broken: Written, strict: bool) -> None
         record, check = constraint_violations(broken.rows, fact.checks).select(fact.feed.key, "constraint_name").first()
         raise ConstraintViolation(f"{fact.feed.key} {record} breaks {check}.")
     if broken.folders or fact.quarantine not in draft:
-        draft.append_unseen(fact.quarantine, broken, fact.source)
+        draft.append_unseen(fact.quarantine, broken.rows, fact.source, fact.feed.key)
 
 
 def refresh_fact(draft: Draft, fact: Fact, now: datetime, strict: bool = False) -> None:
@@ -89,60 +101,89 @@ def pending_changes(draft: Draft, fact: Fact, now: datetime) -> DataFrame | None
     changes = take_changes(draft, fact.table, [fact.versions, *UPSTREAM[fact]])
     if not changes:
         return None
-    tables = draft if changes.start_over else _narrowed(draft, fact, changes.rows)
-    customers = Timeline(tables[DIM_CUSTOMER], "customer_id") if fact.event_time else None
-    candidates = fact.candidates(tables[fact.versions], tables, customers)
-    return changed_rows(candidates, tables.get(fact.table), fact.merge, now)
+    records = ALL
+    if not changes.start_over:
+        key, ways = fact.feed.key, (partial(_reached, draft, fact, *changed) for changed in changes.rows.items())
+        records = Ids.stored(union_all(rows.select(key) for rows in concurrently(draft.spark, ways)), key)
+    orders = orders_of(draft, fact, records)
+    stored = stored_rows(draft, fact, records, orders) if fact.table in draft else None
+    return changed_rows(candidate_rows(draft, fact, records, orders), stored, fact.merge, now)
+
 
+def orders_of(tables: Tables, fact: Fact, records: Scope) -> Scope:
+    """The orders that some records of a fact are or have been on."""
+    if fact is ORDER_FACT:
+        return records
+    parents = onward(records, tables.having(fact.versions, records), fact.feed.parent_key)
+    return orders_of_lines(tables, parents) if fact is RETURN_FACT else parents
 
-def _narrowed(draft: Draft, fact: Fact, changed: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The stored fact and its inputs, cut down to the affected records, then their parents, then their customers."""
 
-    def around(rows: DataFrame, column: str, *names: str) -> dict[str, DataFrame]:
-        ids = Ids(rows, column)
-        return {name: draft.having(name, ids) for name in names}
+def stored_rows(tables: Tables, fact: Fact, records: Scope, orders: Scope) -> DataFrame:
+    """A fact's rows for some records, given the `orders_of` those."""
+    return records.among(tables.near(fact.table, orders))
 
-    key = fact.feed.key
-    reached = union_all(_reached(draft, fact, table, rows).select(key) for table, rows in changed.items())
-    affected = materialize(distinct_keys(reached, key), "affected_records")
-    tables = around(affected, key, fact.table, fact.versions, *(_CHILD_TABLES if fact is ORDER_FACT else ()))
+
+def candidate_rows(tables: Tables, fact: Fact, records: Scope, orders: Scope) -> DataFrame:
+    """The rows that some records should have, from just their versions, orders, children and dimension rows."""
+    versions = tables.having(fact.versions, records)
     if fact is RETURN_FACT:
-        links = [(fact.versions, "order_item_id", ITEM_FACT.table)]
-    else:
-        links = [(fact.versions, "order_id", ORDERS_CURRENT), (ORDERS_CURRENT, "customer_id", DIM_CUSTOMER)]
-    for child, column, parent in links:
-        if parent not in tables:
-            tables |= around(tables[child], column, parent) if draft.table(parent).width else {parent: draft[parent]}
-    return tables | {name: draft[name] for name in UPSTREAM[fact] if name not in tables}
+        return fact.candidates(versions, {ITEM_FACT.table: tables.near(ITEM_FACT.table, orders)}, None)
+    inputs = {ORDERS_CURRENT: versions if fact is ORDER_FACT else tables.near(ORDERS_CURRENT, orders)}
+    if fact is ORDER_FACT:
+        inputs |= {name: tables.having(name, orders) for name in _CHILD_TABLES}
+    for dimension in OVERWRITTEN_DIMENSIONS if fact is ITEM_FACT else ():
+        inputs[dimension.table] = tables.near(dimension.table, onward(records, versions, dimension.feed.key))
+    periods = tables.near(DIM_CUSTOMER, onward(records, inputs[ORDERS_CURRENT], "customer_id"))
+    return fact.candidates(versions, inputs, Timeline(periods, "customer_id"))
 
 
-def _reached(draft: Draft, fact: Fact, table: str, changed: DataFrame) -> DataFrame:
+def _reached(tables: Tables, fact: Fact, table: str, changed: DataFrame) -> DataFrame:
     """Rows with the business ids of the fact's records that depend on some changed rows of a table."""
     if table == fact.versions:
         return changed
     if table in _CHILD_TABLES:
-        return changed.selectExpr("explode(array(order_id, nvl(previous_order_id, order_id))) AS order_id")
-    if table == DIM_CUSTOMER:
-        return _reached_by_periods(draft, fact, changed)
+        return orders_touched(changed)
     if table == ORDERS_CURRENT:
-        return with_keys(draft.near(fact.versions, Ids(changed, "order_id")), changed, "order_id")
+        return records_of_orders(tables, fact, Ids(changed, "order_id", are_distinct=True))
+    if table == DIM_CUSTOMER:
+        return records_after_starts(tables, fact, moved_starts(changed))
     # A product's or seller's key never changes, so only its arrival matters.
-    link = "product_id" if table == DIM_PRODUCT.table else "seller_id"
-    return with_keys(draft[fact.versions], changed.where("created_at = updated_at"), link)
+    arrived = Ids(changed.where("created_at = updated_at"), LINES[table].by, are_distinct=True)
+    return LINES[table].follow(tables, arrived)
 
 
-def _reached_by_periods(draft: Draft, fact: Fact, changed: DataFrame) -> DataFrame:
-    """The records whose event time is not before a period of their customer that is new or had its start moved.
+def moved_starts(periods: DataFrame) -> DataFrame:
+    """Of written periods, the new ones and those whose start has moved. Closing or overwriting one moves no fact."""
+    is_new = f"{PERIOD_STAMPS.inserted} = {PERIOD_STAMPS.changed}"
+    return periods.where(f"{is_new} OR {CUSTOMER_HISTORY.source} <> abs(customer_sk)")
 
-    Closing a period or overwriting personal details moves no fact, so a busy account's past is left alone.
+
+def orders_touched(changed: DataFrame) -> DataFrame:
+    """The orders that some written rows of a child fact are on, and those that they have left."""
+    return changed.selectExpr("explode(array(order_id, nvl(previous_order_id, order_id))) AS order_id")
+
+
+def records_of_orders(tables: Tables, fact: Fact, orders: Scope) -> DataFrame:
+    """Rows with the business ids of the lines, payments or shipments that have named one of some orders."""
+    return CHILDREN[fact.feed].follow(tables, orders).where(f"{fact.feed.key} IS NOT NULL")
+
+
+def records_after_starts(tables: Tables, fact: Fact, starts: DataFrame) -> DataFrame:
+    """Rows with the business ids of the records that may change key if a start at `valid_from` comes or goes.
+
+    Those are the customer's events from then on, so a busy account's past is left alone. Only if the whole history
+    begins there can a payment or shipment that has had no period get one; it is then found through the orders.
     """
-    is_new = f"{PERIOD_STAMPS.inserted} = {PERIOD_STAMPS.changed}"
-    gaining = changed.where(f"{is_new} OR {CUSTOMER_HISTORY.source} <> abs(customer_sk)")
-    earliest = aggregate(gaining, "customer_id", {"since": "min(valid_from)"})
-    orders = lookup(draft[ORDERS_CURRENT], earliest, "customer_id")
-    if fact is not ORDER_FACT:
-        orders = lookup(draft[fact.versions], orders.select("order_id", "order_created_at", "since"), "order_id")
-    return orders.where(f"{fact.event_time} >= since")
+    customers = Ids(starts, "customer_id")
+    earliest = aggregate(starts, "customer_id", {"since": "min(valid_from)"})
+    placed = lookup(CUSTOMER_ORDERS.follow(tables, customers), earliest, "customer_id")
+    if fact not in CUSTOMER_EVENTS:
+        orders = placed.where("event_at >= since")
+        return orders if fact is ORDER_FACT else records_of_orders(tables, fact, Ids(orders, "order_id"))
+    events = lookup(CUSTOMER_EVENTS[fact].follow(tables, customers), earliest, "customer_id")
+    histories = aggregate(tables.near(DIM_CUSTOMER, customers), "customer_id", {"begins": "min(valid_from)"})
+    uncovered = lookup(placed, histories, "customer_id", "left_anti", "begins < since")
+    return union_all([events.where("event_at >= since"), records_of_orders(tables, fact, Ids(uncovered, "order_id"))])
 
 
 def rekey_facts(draft: Draft, now: datetime) -> DataFrame:

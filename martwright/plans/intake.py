@@ -1,33 +1,26 @@
 """From raw rows to staged versions: record issues, leave out rejected rows, hold children without a parent."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from martwright.functions.parsing import as_id
 from martwright.functions.times import instant
 from martwright.operators.joins import flag_keys, union_all
-from martwright.operators.quality import RAW_ID, ledger_entries, rejections, sent
-from martwright.operators.staging import REJECTED, own_issues, without_rejected
+from martwright.operators.quality import RAW_ID, RECORD_ID, ledger_entries, rejections
+from martwright.operators.staging import REJECTED, own_issues
 from martwright.plans.ledger import append_entries, record_issues, resolve_order_warnings
+from martwright.plans.links import CHILDREN, landed_children, sold_lines
 from martwright.plans.progress import Changes, take_changes
 from martwright.retail.feeds import ORDER_ITEMS, ORDERS, RETURNS, Feed
-from martwright.retail.issues import (
-    ORDER_FOUND_NOTE,
-    ORDER_NOT_FOUND,
-    feed_issues,
-    lines_without_landed_order,
-    new_duplicate_orders,
-    returns_to_check,
-)
-from martwright.sources.id_ranges import Ids
+from martwright.retail.issues import order_warnings, return_standing, sale_issues
+from martwright.session import concurrently
+from martwright.sources.id_ranges import ALL, Ids, Scope, onward
+from martwright.sources.scratch import materialize
 from martwright.sources.warehouse import Draft, Tables, Written
 
-# The id of every raw order as it was sent, rejected ones included, partitioned like the staged orders.
-LANDED_ORDERS = "landed_order_ids"
-LANDED_ORDER_COLUMNS = (RAW_ID, "order_id", sent("order_id"))
-
 
 @dataclass(frozen=True)
 class Arrivals:
@@ -58,42 +51,109 @@ def beyond_mark(tables: Tables, feed: Feed) -> str:
 
 def without_withdrawn(tables: Tables, feed: Feed, raw: DataFrame) -> DataFrame:
     """The raw rows that have not been withdrawn or erased. No load may take those again."""
-    return raw.join(tables[feed.withdrawn], RAW_ID, "left_anti") if feed.withdrawn in tables else raw
+    if feed.withdrawn not in tables:
+        return raw
+    return raw.join(tables.near(feed.withdrawn, Ids(raw, RAW_ID)), RAW_ID, "left_anti")
 
 
-def taken_ids(tables: Tables, feed: Feed) -> list[DataFrame]:
-    """The raw ids of the rows that loads have dealt with: those that are staged, held or rejected."""
+def untaken_rows(tables: Tables, feed: Feed, raw: DataFrame) -> DataFrame:
+    """The raw rows that are not staged, held, rejected in the ledger or withdrawn."""
+    rows = without_withdrawn(tables, feed, raw)
     taken = [tables[name] for name in (feed.staged, feed.held) if name in tables]
     taken += [rejections(tables[feed.ledger])] if feed.ledger in tables else []
-    return [rows.select(RAW_ID) for rows in taken]
+    return rows.join(union_all(table.select(RAW_ID) for table in taken), RAW_ID, "left_anti") if taken else rows
 
 
-def untaken_rows(tables: Tables, feed: Feed, raw: DataFrame) -> DataFrame:
-    """The raw rows that are not staged, held, rejected in the ledger or withdrawn."""
-    rows, taken = without_withdrawn(tables, feed, raw), taken_ids(tables, feed)
-    return rows.join(union_all(taken), RAW_ID, "left_anti") if taken else rows
+def note_taken(draft: Draft, feed: Feed, extent: dict[str, int | None]) -> None:
+    """Move a feed's mark past some more rows, given by their `extent_of`."""
+    mark = draft.marks.get(taken_mark(feed))
+    if not mark or not mark["rows"]:
+        draft.marks[taken_mark(feed)] = extent
+    elif extent["rows"]:
+        reached = {name: max(mark[name], extent[name]) for name in ("id", "time")}
+        draft.marks[taken_mark(feed)] = {"rows": mark["rows"] + extent["rows"], **reached}
+
+
+def _take(draft: Draft, feed: Feed, new: DataFrame, extent: dict[str, int | None]) -> Arrivals:
+    if not extent["rows"]:
+        return Arrivals(new.where("false"), 0)
+    note_taken(draft, feed, extent)
+    return Arrivals(without_withdrawn(draft, feed, new), extent["rows"])
 
 
 def find_arrivals(draft: Draft, feed: Feed, raw: DataFrame) -> Arrivals:
     """Find the rows of an append-only raw table that no load has taken, and move the feed's mark past them.
 
-    New rows lie beyond the mark, where Parquet statistics find them without reading old data. The row count proves
-    that none slipped in behind it. If one did, all ids are compared with those that were taken or withdrawn.
+    New rows lie beyond the mark, where Parquet statistics find them without reading old data. The row count, which
+    the files' footers give, proves that none slipped in behind it. If one did, all ids are compared with those that
+    were taken or withdrawn.
     """
     mark = draft.marks.get(taken_mark(feed))
     if mark and mark["rows"]:
         beyond = raw.where(beyond_mark(draft, feed))
         found = extent_of(beyond)
         if mark["rows"] + found["rows"] == raw.count():
-            if found["rows"]:
-                reached = {name: max(mark[name], found[name]) for name in ("id", "time")}
-                draft.marks[taken_mark(feed)] = {"rows": mark["rows"] + found["rows"], **reached}
-            return Arrivals(without_withdrawn(draft, feed, beyond), found["rows"])
+            return _take(draft, feed, beyond, found)
     draft.marks[taken_mark(feed)] = whole = extent_of(raw)
     rows = untaken_rows(draft, feed, raw)
     return Arrivals(rows, whole["rows"] if rows is raw else rows.count())
 
 
+def find_landed(draft: Draft, feed: Feed) -> Arrivals:
+    """The same for the warehouse's own raw table, where the load ids tell what is new and no old file is opened."""
+    if feed.raw not in draft:
+        return Arrivals(draft.spark.createDataFrame([], feed.raw_schema), 0)
+    seen, landed = (draft.marks.get(taken_mark(feed)) or {}).get("load"), draft.table(feed.raw).last_load
+    if seen is None:
+        arrivals = find_arrivals(draft, feed, draft[feed.raw])
+    else:
+        new = draft.since(feed.raw, seen)
+        arrivals = _take(draft, feed, new, extent_of(new) if seen < landed else {"rows": 0})
+    draft.marks[taken_mark(feed)] = draft.marks[taken_mark(feed)] | {"load": landed}
+    return arrivals
+
+
+@dataclass(frozen=True)
+class _Fates:
+    """Typed rows, written apart by what becomes of them. Held ones whose parent has come are released or dismissed."""
+
+    staged: Written
+    held: Written
+    rejected: Written
+    released: Written
+    dismissed: Written
+
+
+def _with_waiting(
+    draft: Draft, feed: Feed, rows: DataFrame, parents: DataFrame | None, new_parents: DataFrame | None
+) -> DataFrame:
+    """New rows with `has_parent`, and the held rows of the new parents, for which that is null.
+
+    Held rows are filed under the parent that they wait for, so no others are read.
+    """
+    if not feed.parent:
+        return rows.selectExpr("*", "true AS has_parent")
+    rows = flag_keys(rows, parents, feed.parent_key, "has_parent")
+    if new_parents is None or feed.held not in draft:
+        return rows
+    return union_all([rows, draft.having(feed.held, Ids(new_parents, feed.parent_key))])
+
+
+def _write_by_fate(draft: Draft, feed: Feed, rows: DataFrame) -> _Fates:
+    fate = f"""CASE WHEN has_parent IS NULL THEN if({REJECTED}, 'dismissed', 'released')
+        WHEN {REJECTED} THEN 'rejected' WHEN has_parent THEN 'staged' ELSE 'held' END"""
+    return _Fates(*draft.write_parts(feed.staged, rows, fate, (part.name for part in fields(_Fates)), feed.key))
+
+
+def _admit(draft: Draft, feed: Feed, fates: _Fates) -> None:
+    """Add rows to the staged and the held table. A held folder is written anew only if one of its rows leaves it."""
+    draft.append(feed.staged, (fates.staged + fates.released).select(*feed.staged_columns))
+    if (leaving := fates.released + fates.dismissed).folders:
+        draft.remove(feed.held, leaving.rows, RAW_ID, Ids(leaving.rows, feed.parent_key))
+    if feed.parent and (fates.held.folders or feed.held not in draft):
+        draft.append(feed.held, fates.held.rows.select(*feed.staged_columns), feed.parent_key)
+
+
 def check_and_stage(
     draft: Draft,
     feed: Feed,
@@ -101,96 +161,83 @@ def check_and_stage(
     now: datetime,
     parents: DataFrame | None = None,
     landed_orders: DataFrame | None = None,
+    new_parents: DataFrame | None = None,
 ) -> None:
     """Parse new raw rows once, and from that one pass record their issues and stage, hold or reject them.
 
-    Held rows whose parent is among `parents` are staged too. `landed_orders` are the rows of `LANDED_ORDERS` that
-    the new orders or lines could name. Returns go through `check_and_stage_returns` instead.
-    """
-    checked = feed.checked_rows(raw, instant(now))
-    new = union_all(written.rows for written in _admit(draft, feed, checked, parents)).where(f"{REJECTED} IS NOT NULL")
-    issues, resolved_at = [own_issues(new)], "NULL"
-    if feed is ORDERS:
-        issues.append(new_duplicate_orders(new, landed_orders))
-    elif feed is ORDER_ITEMS:
-        issues.append(ORDER_NOT_FOUND.on_checked(lines_without_landed_order(new, landed_orders), "has_parent"))
-        resolved_at = f"if(has_parent, {instant(now)}, NULL)"
-    elif feed.parent:
-        issues.append(ORDER_NOT_FOUND.on_checked(new.where("order_id IS NOT NULL AND NOT has_parent")))
-    entries = ledger_entries(union_all(issues), feed.name, instant(now), resolved_at, ORDER_FOUND_NOTE)
-    append_entries(draft, feed, entries)
-
-
-def check_and_stage_returns(draft: Draft, new: DataFrame, related: DataFrame, items: DataFrame, now: datetime) -> None:
-    """Judge the `related` raw returns, the new ones among them, against the sold lines, and stage what stands.
-
-    Unlike other rows, a return can be rejected because of others and in a later load, so the ledger comes first.
+    `parents` and `landed_orders` hold at least the staged and the landed orders that the rows name. Held rows whose
+    parent is among `new_parents` are staged too. Returns go through `check_and_stage_returns` instead.
     """
-    issues = feed_issues(RETURNS, related, {RETURNS.parent: items}, draft.get(RETURNS.ledger))
-    record_issues(draft, RETURNS, issues, now)
-    _admit(draft, RETURNS, RETURNS.typed_rows(new), items)
+    checked = _with_waiting(draft, feed, feed.checked_rows(raw, instant(now)), parents, new_parents)
+    fates = _write_by_fate(draft, feed, checked)
+    new = fates.staged + fates.held + fates.rejected
+    entries = [ledger_entries(own_issues(new.rows, feed.record_id), feed.name, instant(now))]
+    if feed.cross_checked:
+        entries.append(order_warnings(feed, new.rows, landed_orders, now))
+        draft.append(feed.landed, new.select(*feed.landed_columns))
+    steps = partial(_admit, draft, feed, fates), partial(append_entries, draft, feed, union_all(entries))
+    concurrently(draft.spark, steps)
 
 
-def release_held(draft: Draft, feed: Feed, parents: DataFrame) -> None:
-    """Stage the held rows whose parent has arrived. The others keep waiting, however long."""
-    _admit(draft, feed, draft[feed.held].where("false"), parents)
+def standing_of_lines(tables: Tables, lines: Scope, items: DataFrame) -> DataFrame:
+    """The `return_standing` of every landed return of some lines, given their sales."""
+    returns, versions = landed_children(tables, RETURNS, lines)
+    return return_standing(returns, versions, items)
+
 
+def check_and_stage_returns(
+    draft: Draft, raw: DataFrame, now: datetime, changed_items: DataFrame | None, all_lines: bool = False
+) -> None:
+    """Judge the lines that have a new raw return or are among the changed sales, and stage the returns that stand.
 
-def stage_anew(draft: Draft, feed: Feed, rows: DataFrame) -> None:
-    """Make typed rows of a child feed all that is staged or held of it, by its parent table as that now stands."""
-    staged, held, _ = _write_by_fate(draft, feed, rows, draft[feed.parent])
-    draft.replace(feed.staged, staged.select(*feed.staged_columns))
-    draft.replace(feed.held, held.select(*feed.staged_columns))
+    Unlike other rows, a return can be rejected because of others and in a later load. So each is parsed once and kept,
+    and a line's earlier returns are fetched from there. With `all_lines`, `changed_items` are all the sales there are.
+    """
+    landed = draft.write(RETURNS.landed, RETURNS.checked_rows(raw, instant(now)), RETURNS.key)
+    new = draft.append(RETURNS.landed, landed.select(*RETURNS.landed_columns))
+    if all_lines:
+        lines, items = ALL, changed_items
+    else:
+        touched = [new.where("order_item_id IS NOT NULL"), *([] if changed_items is None else [changed_items])]
+        lines = Ids(union_all(rows.select("order_item_id") for rows in touched), "order_item_id")
+        items = sold_lines(draft, lines)
+    standing = materialize(standing_of_lines(draft, lines, items).drop("return_reason"), "return_standing")
+    records = onward(lines, standing, RETURNS.key)
+    ledger = draft.near(RETURNS.ledger, records.named(RECORD_ID)) if RETURNS.ledger in draft else None
+    issues = union_all([own_issues(landed.rows, RETURNS.record_id), sale_issues(standing, ledger)])
+    refused = rejections(record_issues(draft, RETURNS, issues, now, records))
+    rows = _with_waiting(draft, RETURNS, new.drop(REJECTED), standing.where("sold IS NOT NULL"), changed_items)
+    _admit(draft, RETURNS, _write_by_fate(draft, RETURNS, flag_keys(rows, refused, RAW_ID, REJECTED)))
 
 
-def _write_by_fate(draft: Draft, feed: Feed, rows: DataFrame, parents: DataFrame | None) -> list[Written]:
-    """Write typed rows apart by what becomes of them: staged, held and rejected."""
-    fates = [f"WHEN {REJECTED} THEN 'rejected'"] if REJECTED in rows.columns else []
-    if feed is RETURNS:
-        rows = without_rejected(rows, draft[feed.ledger])
-    if feed.parent:
-        rows = flag_keys(rows, parents, feed.parent_key, "has_parent")
-        fates.append("WHEN NOT has_parent THEN 'held'")
-    fate = f"CASE {' '.join(fates)} ELSE 'staged' END"
-    return draft.write_parts(feed.staged, rows, fate, ["staged", "held", "rejected"], feed.key)
-
-
-def _admit(draft: Draft, feed: Feed, rows: DataFrame, parents: DataFrame | None) -> list[Written]:
-    """Add new typed rows, and the held ones, to the staged or the held table."""
-    parts = _write_by_fate(draft, feed, union_all([rows, draft[feed.held]]) if feed.held in draft else rows, parents)
-    draft.append(feed.staged, parts[0].select(*feed.staged_columns))
-    if feed.parent:
-        draft.replace(feed.held, parts[1].select(*feed.staged_columns))
-    if feed is ORDERS:
-        for written in parts:
-            draft.append(LANDED_ORDERS, written.select(*LANDED_ORDER_COLUMNS))
-    return parts
-
-
-def take_in(draft: Draft, feed: Feed, arrivals: Arrivals, raw: DataFrame, now: datetime) -> None:
+def release_held(draft: Draft, feed: Feed, parents: DataFrame) -> None:
+    """Stage the held rows whose parent is among the given ones. The others keep waiting, however long."""
+    arrived = Ids(parents, feed.parent_key)
+    draft.remove(feed.held, draft.append(feed.staged, draft.having(feed.held, arrived)), RAW_ID, arrived)
+
+
+def take_in(draft: Draft, feed: Feed, arrivals: Arrivals, now: datetime) -> None:
     """Check and stage a feed's arrivals, and revisit the earlier rows that they or new parents affect.
 
-    `raw` is everything that the feed has landed so far. Of the orders, only the id ranges that the arrivals name
-    are read, and those that are new, for the held rows.
+    Of every stored table, only the ranges of the ids that the arrivals and the new parents name are read.
     """
     parents = take_changes(draft, feed.staged, [feed.parent] if feed.parent else [])
-    is_first = feed.staged not in draft
-    if not is_first and not arrivals.count and not parents:
+    if feed.staged in draft and not arrivals.count and not parents:
         return
     if feed is RETURNS:
-        _take_in_returns(draft, arrivals.rows, without_withdrawn(draft, feed, raw), parents, now)
-    elif "order_id" not in feed.fields:
-        check_and_stage(draft, feed, arrivals.rows, now)
-    elif is_first:
-        check_and_stage(draft, feed, arrivals.rows, now, draft.get(ORDERS.staged), draft.get(LANDED_ORDERS))
+        check_and_stage_returns(draft, arrivals.rows, now, parents.rows.get(feed.parent), parents.start_over)
+    elif feed.cross_checked:
+        _take_in_by_order(draft, feed, arrivals.rows, parents, now)
     else:
-        if feed is ORDER_ITEMS and parents:
-            resolve_order_warnings(draft, parents.rows[feed.parent], now)
-        named = Ids(arrivals.rows.selectExpr(f"{as_id('order_id')} AS order_id"), "order_id")
-        orders = union_all([draft.near(ORDERS.staged, named), *parents.rows.values()])
-        check_and_stage(draft, feed, arrivals.rows, now, orders, draft.near(LANDED_ORDERS, named))
+        check_and_stage(draft, feed, arrivals.rows, now)
 
 
-def _take_in_returns(draft: Draft, new: DataFrame, landed: DataFrame, items: Changes, now: datetime) -> None:
-    related = landed if items.start_over else returns_to_check(new, landed, items.rows.get(RETURNS.parent))
-    check_and_stage_returns(draft, new, related, draft[RETURNS.parent], now)
+def _take_in_by_order(draft: Draft, feed: Feed, raw: DataFrame, orders: Changes, now: datetime) -> None:
+    named = ALL if orders.start_over else Ids(raw.selectExpr(f"{as_id('order_id')} AS order_id"), "order_id")
+    staged = draft.near(feed.parent, named) if feed.parent else None
+    landed = draft.near(ORDERS.landed, named) if feed in (ORDERS, ORDER_ITEMS) and ORDERS.landed in draft else None
+    new_orders = orders.rows.get(feed.parent)
+    if feed is ORDER_ITEMS and orders and feed.landed in draft:
+        arrived = onward(named, new_orders, "order_id")
+        resolve_order_warnings(draft, new_orders, now, onward(arrived, CHILDREN[feed].follow(draft, arrived), feed.key))
+    check_and_stage(draft, feed, raw, now, staged, landed, new_orders)

@@ -1,44 +1,54 @@
-"""The issue ledger: one table for all feeds, in which every issue has an id that never changes."""
+"""The issue ledger: one table for all feeds, in which every issue has an id that never changes.
+
+An entry also names the business id of its row, as `record_id`, and each feed's section is partitioned by that.
+"""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from martwright.functions.parsing import as_id
 from martwright.functions.times import instant
-from martwright.operators.joins import without_keys
-from martwright.operators.quality import ISSUE_KEY, RAW_ID, ledger_entries
+from martwright.operators.quality import ISSUE_KEY, RAW_ID, RECORD_ID, ledger_entries
 from martwright.operators.versions import number_in_block
 from martwright.retail.feeds import ORDER_ITEMS, Feed
-from martwright.retail.issues import AWAITS_ORDER, resolve_missing_orders
+from martwright.retail.issues import AWAITS_ORDER, CROSS_ROW_CODES, resolve_missing_orders
+from martwright.sources.id_ranges import ALL, Scope, declared_width
+from martwright.sources.scratch import materialize
 from martwright.sources.warehouse import Draft
 
 
-def append_entries(draft: Draft, feed: Feed, entries: DataFrame) -> None:
-    """Add new entries, with ids above those of all earlier loads and apart from those of other feeds."""
-    draft.append(feed.ledger, number_in_block(entries, "issue_id", draft.warehouse.next_number()), by=RAW_ID)
+def append_entries(draft: Draft, feed: Feed, entries: DataFrame) -> DataFrame:
+    """Add new entries, with ids above those of all earlier loads and apart from those of other feeds; return them."""
+    if RECORD_ID not in entries.columns:
+        entries = entries.selectExpr("*", f"CAST(NULL AS bigint) AS {RECORD_ID}")
+    numbered = number_in_block(entries, "issue_id", draft.warehouse.next_number())
+    written = draft.write(feed.ledger, numbered, RECORD_ID, declared_width(draft.spark, feed.key))
+    return draft.append(feed.ledger, written)
 
 
-def record_issues(draft: Draft, feed: Feed, issues: DataFrame, now: datetime) -> None:
-    """Add the issues that the ledger does not hold yet."""
+def record_issues(draft: Draft, feed: Feed, issues: DataFrame, now: datetime, records: Scope = ALL) -> DataFrame:
+    """Add, and return, the issues that the ledger does not hold yet. All of them are on one of the `records`."""
     if feed.ledger in draft:
-        issues = issues.join(draft[feed.ledger], list(ISSUE_KEY), "left_anti")
-    append_entries(draft, feed, ledger_entries(issues, feed.name, instant(now)))
+        issues = issues.join(draft.near(feed.ledger, records.named(RECORD_ID)), list(ISSUE_KEY), "left_anti")
+    return append_entries(draft, feed, ledger_entries(issues, feed.name, instant(now)))
+
 
+def resolve_order_warnings(draft: Draft, staged_orders: DataFrame, now: datetime, lines: Scope = ALL) -> None:
+    """Stamp the open missing-order warnings of some lines as resolved where the order is among the staged ones."""
+    waiting = draft.near(ORDER_ITEMS.ledger, lines.named(RECORD_ID)).where(AWAITS_ORDER)
+    resolved = resolve_missing_orders(waiting, staged_orders, now)
+    draft.upsert(ORDER_ITEMS.ledger, resolved.where("resolved_at IS NOT NULL"), ISSUE_KEY)
 
-def reopen_order_warnings(draft: Draft, staged_orders: DataFrame) -> None:
-    """Open the resolved missing-order warnings again whose order is no longer staged."""
-    resolved = draft[ORDER_ITEMS.ledger].where("resolved_at IS NOT NULL")
-    lost = without_keys(resolved.selectExpr("*", f"{as_id('original_value')} AS order_id"), staged_orders, "order_id")
-    reopened = lost.selectExpr(
-        "* EXCEPT (order_id, resolved_at, resolution_note)",
-        "CAST(NULL AS timestamp) AS resolved_at",
-        "CAST(NULL AS string) AS resolution_note",
-    )
-    draft.upsert(ORDER_ITEMS.ledger, reopened, ISSUE_KEY)
 
+def restate_entries(draft: Draft, feed: Feed, rows: DataFrame, records: Scope, entries: DataFrame) -> None:
+    """Make `entries` all that the ledger holds against some landed rows because of other rows.
 
-def resolve_order_warnings(draft: Draft, staged_orders: DataFrame, now: datetime) -> None:
-    """Stamp the open missing-order warnings of order lines as resolved where the order is among the staged ones."""
-    resolved = resolve_missing_orders(draft[ORDER_ITEMS.ledger].where(AWAITS_ORDER), staged_orders, now)
-    draft.upsert(ORDER_ITEMS.ledger, resolved.where("resolved_at IS NOT NULL"), ISSUE_KEY)
+    An entry that it has already keeps its id and detection time, and is resolved or opened again as need be.
+    """
+    stored = draft.near(feed.ledger, records.named(RECORD_ID)).where(f"issue_code IN {CROSS_ROW_CODES}")
+    stored, wanted, key = stored.join(rows, RAW_ID, "left_semi"), materialize(entries, "entries"), list(ISSUE_KEY)
+    resolutions = wanted.selectExpr(*key, "struct(resolved_at, resolution_note) AS _wanted")
+    turned = stored.join(resolutions, key).where("isnull(resolved_at) <> isnull(_wanted.resolved_at)")
+    turned = turned.selectExpr("* EXCEPT (resolved_at, resolution_note, _wanted)", "_wanted.*")
+    draft.upsert(feed.ledger, turned, key, replacing=stored.join(wanted, key, "left_anti"))
+    append_entries(draft, feed, wanted.join(stored, key, "left_anti"))

@@ -12,9 +12,10 @@ from martwright.operators.joins import union_all
 from martwright.plans import customers
 from martwright.plans.dimensions import merge_current_orders, refresh_dimension
 from martwright.plans.facts import UPSTREAM, refresh_fact
-from martwright.plans.intake import find_arrivals, take_in
-from martwright.plans.layout import split_outgrown_tables
-from martwright.plans.progress import mark_as_read, take_changes
+from martwright.plans.intake import Arrivals, find_arrivals, find_landed, take_in
+from martwright.plans.links import extend_links
+from martwright.plans.progress import has_read, mark_as_read, take_changes
+from martwright.plans.raw_tables import LandedTables
 from martwright.plans.run_log import Run, logged_run
 from martwright.plans.sign_off import record_audit
 from martwright.retail.audits import row_counts
@@ -29,7 +30,7 @@ from martwright.retail.facts import FACTS, ITEM_FACT, ORDER_FACT, RETURN_FACT, F
 from martwright.retail.feeds import CUSTOMERS, FEEDS, LEDGER, ORDER_CHILDREN, ORDERS, RETURNS, Feed, open_input
 from martwright.session import concurrently, once
 from martwright.sources.scratch import scratch_scope
-from martwright.sources.warehouse import Draft, Warehouse
+from martwright.sources.warehouse import Draft, Tables, Warehouse
 
 MERGED_TABLES = {
     DIM_CUSTOMER: PERIOD_STAMPS,
@@ -38,20 +39,34 @@ MERGED_TABLES = {
 CORE_TABLES = (LEDGER, *(feed.staged for feed in FEEDS), *MERGED_TABLES)
 
 
+def arrivals_of(draft: Draft, feed: Feed, raw_tables: Mapping[str, DataFrame]) -> Arrivals:
+    """What is new in a feed, whether the warehouse has landed it or it is kept elsewhere."""
+    if isinstance(raw_tables, LandedTables) and raw_tables.warehouse is draft.warehouse:
+        return find_landed(draft, feed)
+    return find_arrivals(draft, feed, raw_tables[feed.raw])
+
+
 @dataclass(frozen=True)
 class Load:
     """One pass over the warehouse in dependency order, with independent branches running side by side.
 
     Every step publishes its output together with how far it has read its inputs, and does nothing if they
-    hold nothing new. A restart therefore needs no journal: it is simply another load.
+    hold nothing new. A restart therefore needs no journal: it is simply another load. Given a draft in place
+    of the warehouse, the steps publish into that, and so show all together or not at all.
     """
 
-    warehouse: Warehouse
+    warehouse: Warehouse | Draft
     raw_tables: Mapping[str, DataFrame]
     now: datetime
     strict: bool = False
     rows_taken: dict[str, int] = field(default_factory=dict)
 
+    def everything(self, run: Run) -> None:
+        """Take all steps, and note the marks and the rows taken on a run."""
+        run.watermark_before = self.warehouse.marks.get(customers.MARK, 0)
+        self.sales(FACTS, self.dimensions)
+        run.watermark_after, run.rows_in_batch = customers.stored_mark(self.warehouse), sum(self.rows_taken.values())
+
     def dimensions(self) -> None:
         """Take in the customers, products and sellers, and bring their dimensions up to date."""
         self._together(self._customers, *(partial(self._overwritten, table) for table in OVERWRITTEN_DIMENSIONS))
@@ -74,19 +89,22 @@ class Load:
             self._together(current_orders, *(partial(child, fact) for fact in facts if fact.feed in ORDER_CHILDREN))
 
         self._together(dimensions, orders_and_children)
-        if ORDER_FACT in facts:
-            self._fact(ORDER_FACT)
+        self._together(self._links, *(partial(self._fact, fact) for fact in facts if fact is ORDER_FACT))
 
     def take_in(self, feed: Feed) -> None:
         """Check and stage what is new in a feed."""
         with self.warehouse.publishing() as draft:
-            arrivals = find_arrivals(draft, feed, self.raw_tables[feed.raw])
-            take_in(draft, feed, arrivals, self.raw_tables[feed.raw], self.now)
+            arrivals = arrivals_of(draft, feed, self.raw_tables)
+            take_in(draft, feed, arrivals, self.now)
         self.rows_taken[feed.name] = arrivals.count
 
     def _together(self, *steps: Callable[[], object]) -> None:
         concurrently(self.warehouse.spark, steps)
 
+    def _links(self) -> None:
+        with self.warehouse.publishing() as draft:
+            extend_links(draft)
+
     def _current_orders(self) -> None:
         with self.warehouse.publishing() as draft:
             if changes := take_changes(draft, ORDERS_CURRENT, [ORDERS.staged]):
@@ -100,16 +118,15 @@ class Load:
     def _customers(self) -> None:
         self.take_in(CUSTOMERS)
         with self.warehouse.publishing() as draft:
-            versions = draft[CUSTOMERS.staged]
             if DIM_CUSTOMER not in draft:
-                customers.build_dimension(draft, versions, self.now, self.strict)
+                customers.build_dimension(draft, draft[CUSTOMERS.staged], self.now, self.strict)
                 customers.verify_dimension(draft)
             elif customers.has_taken_staging(draft):
-                customers.drain_queue(draft, versions, self.now)
+                customers.drain_queue(draft, CUSTOMERS.staged, self.now)
             else:
                 with logged_run(draft, "dim_customer_increment") as run:
-                    customers.apply_batch(draft, run, customers.untaken_versions(draft, versions), self.strict)
-                    customers.drain_queue(draft, versions, run.started_at)
+                    customers.apply_batch(draft, run, customers.untaken_staging(draft), self.strict)
+                    customers.drain_queue(draft, CUSTOMERS.staged, run.started_at)
                 customers.note_staging_taken(draft)
 
     def _fact(self, fact: Fact) -> None:
@@ -117,8 +134,12 @@ class Load:
             refresh_fact(draft, fact, self.now, self.strict)
 
 
-def mark_up_to_date(draft: Draft) -> None:
-    """Tell later loads that another job has brought every step up to date with the tables that it reads."""
+def mark_up_to_date(draft: Draft, as_in: Tables | None = None) -> None:
+    """Tell later loads that another job has brought every step up to date with the tables that it reads.
+
+    A job that has only carried its own changes through gives the tables as it found them. Steps that were behind then,
+    because a load had stopped, stay behind.
+    """
     inputs = {
         **{feed.staged: [feed.parent] for feed in FEEDS if feed.parent},
         **{dimension.table: [dimension.feed.staged] for dimension in OVERWRITTEN_DIMENSIONS},
@@ -126,8 +147,11 @@ def mark_up_to_date(draft: Draft) -> None:
         **{fact.table: [fact.versions, *UPSTREAM[fact]] for fact in FACTS},
     }
     for step, names in inputs.items():
-        mark_as_read(draft, step, names)
-    customers.note_staging_taken(draft)
+        if as_in is None or has_read(as_in, step, names):
+            mark_as_read(draft, step, names)
+    if as_in is None:
+        customers.note_staging_taken(draft)
+    extend_links(draft)
 
 
 def load_warehouse(
@@ -139,11 +163,7 @@ def load_warehouse(
     afterwards and the findings are kept with the run; a failed check does not fail the load.
     """
     with scratch_scope(warehouse.spark), warehouse.publishing() as draft, logged_run(draft, "warehouse_load") as run:
-        run.watermark_before = warehouse.marks.get(customers.MARK, 0)
-        load = Load(warehouse, raw_tables, run.started_at, strict)
-        load.sales(FACTS, load.dimensions)
-        run.watermark_after, run.rows_in_batch = customers.stored_mark(warehouse), sum(load.rows_taken.values())
-        split_outgrown_tables(warehouse)
+        Load(warehouse, raw_tables, run.started_at, strict).everything(run)
         if audit:
             record_audit(draft, ChainMap(warehouse, {feed.raw: raw_tables[feed.raw] for feed in FEEDS}), run.run_id)
     return run

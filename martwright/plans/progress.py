@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from martwright.sources.warehouse import Draft
+from martwright.sources.warehouse import Draft, Tables
 
 
 @dataclass(frozen=True)
@@ -29,6 +29,12 @@ def mark_as_read(draft: Draft, step: str, names: Iterable[str]) -> dict[str, int
     return {name: seen.get(name, 0) for name in draft.marks[mark]}
 
 
+def has_read(tables: Tables, step: str, names: Iterable[str]) -> bool:
+    """Whether a step has seen all of some tables as they now stand."""
+    seen = tables.marks.get(f"read_by/{step}", {})
+    return all(name in tables and seen.get(name) == tables.table(name).last_load for name in names)
+
+
 def take_changes(draft: Draft, step: str, names: Iterable[str]) -> Changes:
     """What has changed in some tables since a step last published. It counts as read once this draft is published."""
     seen = mark_as_read(draft, step, names)

@@ -1,6 +1,6 @@
 """Fill the raw tables: from delivered files, from overlapping deliveries, or with new arrival numbers."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,12 +12,12 @@ from martwright.operators.versions import assign_ids, earliest_version
 from martwright.retail.feeds import FEEDS, Feed
 from martwright.session import concurrently
 from martwright.sources.files import Folder
-from martwright.sources.landing import land, read_csv, unread_files
+from martwright.sources.landing import csv_files, land, unread_files
 from martwright.sources.scratch import scratch_scope
 from martwright.sources.warehouse import Draft, Warehouse
 
 
-def land_feeds(warehouse: Warehouse, inbox: str, read: Callable[..., DataFrame] = read_csv) -> None:
+def land_feeds(warehouse: Warehouse, inbox: str, read: Callable[..., DataFrame] = csv_files) -> None:
     """Land the new files in `<inbox>/<feed>/` for every feed that has such a folder. Others are not opened."""
     spark = warehouse.spark
     folder = Folder(spark, inbox)
@@ -26,17 +26,27 @@ def land_feeds(warehouse: Warehouse, inbox: str, read: Callable[..., DataFrame]
         files = unread_files(warehouse, feed.raw, folder / feed.name)
         if files or feed.raw not in warehouse:
             with scratch_scope(spark), warehouse.publishing() as draft:
-                land(draft, feed.raw, read(spark.read, files or folder / feed.name, list(feed.fields)), utc_now())
+                land(draft, feed.raw, read(spark, files or {folder / feed.name: 0}, list(feed.fields)), utc_now())
 
     concurrently(spark, (partial(land_feed, feed) for feed in FEEDS if folder.exists(feed.name)))
 
 
-def landed_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The warehouse's own raw tables. A feed that has not delivered yet is empty."""
-    return {
-        feed.raw: warehouse[feed.raw] if feed.raw in warehouse else warehouse.spark.createDataFrame([], feed.raw_schema)
-        for feed in FEEDS
-    }
+class LandedTables(Mapping[str, DataFrame]):
+    """A warehouse's own raw tables, as they stand when asked for. A feed that has not delivered yet is empty."""
+
+    def __init__(self, warehouse: Warehouse):
+        self.warehouse = warehouse
+        self._schemas = {feed.raw: feed.raw_schema for feed in FEEDS}
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._schemas)
+
+    def __len__(self) -> int:
+        return len(self._schemas)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        schema = self._schemas[name]
+        return self.warehouse[name] if name in self.warehouse else self.warehouse.spark.createDataFrame([], schema)
 
 
 def append_once_per_batch(draft: Draft, feed: Feed, delivery: DataFrame) -> DataFrame:

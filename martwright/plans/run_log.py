@@ -44,11 +44,21 @@ def as_rows(spark: SparkSession, runs: Iterable[Run]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist([asdict(run) for run in runs], schema)).coalesce(1)
 
 
+def _as_failed(runs: DataFrame, now: datetime, message: str) -> DataFrame:
+    outcome = {"status": F.lit("FAILED"), "finished_at": F.expr(instant(now)), "error_message": F.lit(message)}
+    return runs.withColumns(outcome)
+
+
 def _record(draft: Draft, run: Run) -> None:
-    """The log has a row per run, so it is simply written anew."""
+    """The log has a row per run, so it is simply written anew. Runs begun within one that fails have failed with it."""
     rows = as_rows(draft.spark, [run])
     if RUN_LOG in draft:
-        rows = draft[RUN_LOG].where(f"run_id <> {run.run_id}").unionByName(rows).coalesce(1)
+        others = draft[RUN_LOG].where(f"run_id <> {run.run_id}")
+        if run.status == "FAILED":
+            is_within = f"run_id > {run.run_id} AND status = 'RUNNING'"
+            within = _as_failed(others.where(is_within), run.finished_at, f"Undone with run {run.run_id}.")
+            others = others.where(f"NOT ({is_within})").union(within)
+        rows = others.unionByName(rows).coalesce(1)
     draft.replace(RUN_LOG, rows)
 
 
@@ -79,12 +89,8 @@ def close_stale_runs(draft: Draft, now: datetime, minutes: int = STALE_AFTER_MIN
     """Mark runs that have been RUNNING for longer than the timeout as FAILED, and return their new rows."""
     deadline = now - timedelta(minutes=minutes)
     stale = draft[RUN_LOG].where(f"status = 'RUNNING' AND started_at < {instant(deadline)}")
-    outcome = {
-        "status": F.lit("FAILED"),
-        "finished_at": F.expr(instant(now)),
-        "error_message": F.lit(f"Reconciled stale RUNNING execution after {minutes}-minute timeout."),
-    }
-    return draft.upsert(RUN_LOG, stale.withColumns(outcome), "run_id")
+    message = f"Reconciled stale RUNNING execution after {minutes}-minute timeout."
+    return draft.upsert(RUN_LOG, _as_failed(stale, now, message), "run_id")
 
 
 def upgrade_run_log(draft: Draft, stored: DataFrame) -> None:

@@ -55,7 +55,7 @@ def incremented_warehouse(spark: SparkSession, input_folder: str, cutoff: dateti
 def _repaired_warehouse(spark: SparkSession, input_folder: str, cutoff: datetime) -> Warehouse:
     warehouse = incremented_warehouse(spark, input_folder, cutoff)
     with warehouse.publishing() as draft:
-        customers.drain_queue(draft, draft[CUSTOMERS.staged], utc_now())
+        customers.drain_queue(draft, CUSTOMERS.staged, utc_now())
     return warehouse
 
 
@@ -133,7 +133,7 @@ def apply_repair_requests(spark: SparkSession, input_folder: str, cutoff: dateti
     warehouse = built_warehouse(spark, input_folder, cutoff)
     with warehouse.publishing() as draft:
         customers.queue_requests(draft, open_input(spark, input_folder)[REPAIR_REQUESTS])
-        customers.drain_queue(draft, draft[CUSTOMERS.staged], utc_now())
+        customers.drain_queue(draft, CUSTOMERS.staged, utc_now())
     return warehouse[LATE_QUEUE].select("customer_version_id", "status", "repair_action", "failure_reason")
 
 
@@ -150,7 +150,7 @@ def rebuild_late_histories(spark: SparkSession, input_folder: str, cutoff: datet
     warehouse = incremented_warehouse(spark, input_folder, cutoff)
     now = utc_now()
     with warehouse.publishing() as draft:
-        customers.rebuild_customers(draft, draft[CUSTOMERS.staged], draft[LATE_QUEUE], now)
+        customers.rebuild_customers(draft, CUSTOMERS.staged, draft[LATE_QUEUE], now)
     rebuilt = f"{PERIOD_STAMPS.changed} = {instant(now)} AS rebuilt"
     return warehouse[DIM_CUSTOMER].selectExpr(*CUSTOMER_HISTORY.columns, rebuilt)
 
@@ -240,5 +240,6 @@ def purge_closed_customers(spark: SparkSession, input_folder: str) -> DataFrame:
     """Per table, what erasing the customers whose current status is closed has removed."""
     warehouse = _loaded_warehouse(spark, input_folder, [CUSTOMERS.raw, REPAIR_REQUESTS])
     with warehouse.publishing() as draft:
-        report = purge.erase_customers(draft, draft[CUSTOMERS.raw], purge.closed_customers(draft[CUSTOMERS.staged]))
+        purge.erase_customers(draft, draft[CUSTOMERS.raw], purge.closed_customers(draft[CUSTOMERS.staged]))
+        report = purge.rows_erased(warehouse, draft)
     return report.where(f"table_name <> '{customers.QUARANTINE}'").replace(CUSTOMERS.ledger, LEDGER, "table_name")

@@ -260,8 +260,10 @@ FROM late v JOIN base_repaired d ON d.customer_id = v.customer_id AND {within("v
 )
 
 PURGE_CUSTOMER_BATCHES = query(f"""
-SELECT *, customer_id IN (SELECT customer_id FROM stg_customers WHERE batch_id LIKE '2025-06%') AS affected
-FROM {history("(FROM stg_customers WHERE batch_id NOT LIKE '2025-06%')")}""")
+SELECT remaining.* REPLACE (coalesce(stored.customer_sk, remaining.customer_sk) AS customer_sk),
+       customer_id IN (SELECT customer_id FROM stg_customers WHERE batch_id LIKE '2025-06%') AS affected
+FROM {history("(FROM stg_customers WHERE batch_id NOT LIKE '2025-06%')")} remaining
+LEFT JOIN dim_customer stored USING (customer_id, valid_from)""")
 
 PURGE_CLOSED_CUSTOMERS = query(
     stacked(

@@ -153,7 +153,7 @@ def rekey_facts_after_repair(spark: SparkSession, input_folder: str, cutoff: dat
     unrepaired = warehouse[DIM_CUSTOMER]
     tables = DerivedTables.of(spark, input_folder).given({DIM_CUSTOMER: unrepaired})
     with warehouse.publishing() as draft:
-        repair = partial(drain_queue, draft, draft[CUSTOMERS.staged], utc_now())
+        repair = partial(drain_queue, draft, CUSTOMERS.staged, utc_now())
 
         def store(fact: Fact) -> None:
             merge_fact(draft, fact, tables.candidates(fact), utc_now())

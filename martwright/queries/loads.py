@@ -2,7 +2,8 @@
 
 from collections import ChainMap
 from collections.abc import Mapping, Sequence
-from datetime import UTC, datetime
+from contextlib import suppress
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,11 +12,14 @@ from martwright.operators.constraints import constraint_violations
 from martwright.operators.joins import flag_keys, union_all
 from martwright.operators.quality import RAW_ID
 from martwright.plans.backfill import DAILY_COUNTS, backfill_folder
+from martwright.plans.books import close_folder
 from martwright.plans.customers import greatest_version
 from martwright.plans.load import changes_since, load_folder, load_warehouse, table_sizes
+from martwright.plans.purge import closed_customers, erase_from_warehouse
 from martwright.plans.rollback import roll_back
 from martwright.plans.run_log import Run, close_stale_runs
 from martwright.plans.sign_off import AUDIT_RESULTS, record_audit, verdicts
+from martwright.plans.true_up import true_up
 from martwright.queries import CUTOFF
 from martwright.queries.customers import WITHDRAWN_BATCHES
 from martwright.queries.facts import load_facts_twice
@@ -26,7 +30,7 @@ from martwright.retail.feeds import CUSTOMERS, FEEDS, PRODUCTS, SELLERS, landed_
 from martwright.retail.integrity import constraint_summary, violating_rows
 from martwright.retail.monitoring import rows_with_issues
 from martwright.sources.scratch import scratch_location
-from martwright.sources.warehouse import Warehouse
+from martwright.sources.warehouse import Tables, Warehouse
 
 YEAR_END = datetime(2026, 1, 1, tzinfo=UTC)
 
@@ -71,6 +75,36 @@ def roll_back_deliveries(spark: SparkSession, input_folder: str, prefix: str = W
     return roll_back(warehouse, open_input(spark, input_folder), prefix)
 
 
+def true_up_warehouse(spark: SparkSession, input_folder: str, cutoff: datetime = CUTOFF) -> DataFrame:
+    """Load a warehouse in two steps, make it equal to one full load, and list the fact rows that had drifted."""
+    warehouse, *_ = _load_and_increment(spark, input_folder, cutoff, audit=False)
+    return true_up(warehouse, open_input(spark, input_folder))
+
+
+def erase_customers_from_warehouse(spark: SparkSession, input_folder: str, cutoff: datetime = CUTOFF) -> DataFrame:
+    """Load a warehouse in two steps, erase the customers whose status is closed, and list the fact rows that go."""
+    warehouse, *_ = _load_and_increment(spark, input_folder, cutoff, audit=False)
+    with warehouse.publishing() as draft:
+        raw = draft.append(CUSTOMERS.raw, open_input(spark, input_folder)[CUSTOMERS.raw])
+    return erase_from_warehouse(warehouse, raw, closed_customers(warehouse[CUSTOMERS.staged]))
+
+
+def close_monthly_books(spark: SparkSession, input_folder: str, failing_from: date = CUTOFF.date()) -> DataFrame:
+    """Every month's close of sales and cash, with how it restates earlier months.
+
+    The first load from a given month on is stopped before its close, and the job is started again, as after an outage.
+    """
+    location = scratch_location(spark, "warehouse")
+
+    def interrupt(month: date, _: Tables) -> None:
+        if month >= failing_from:
+            raise InterruptedError(f"The load of {month:%Y-%m} was stopped.")
+
+    with suppress(InterruptedError):
+        close_folder(spark, input_folder, location, interrupt)
+    return close_folder(spark, input_folder, location)
+
+
 def after_two_loads(spark: SparkSession, input_folder: str, cutoff: datetime) -> tuple[ChainMap, datetime]:
     """The raw feeds with the ledger, staging and child facts that two loads store, and the second load's time."""
     tables = DerivedTables.of(spark, input_folder)

@@ -1,6 +1,6 @@
 """What the queries in `loads` return, in DuckDB SQL."""
 
-from martwright.queries.customers_sql import INCREMENT
+from martwright.queries.customers_sql import INCREMENT, NEWEST
 from martwright.queries.model_sql import (
     CHILDREN,
     FACTS,
@@ -9,7 +9,9 @@ from martwright.queries.model_sql import (
     SALES_FEEDS,
     SECOND_LOAD,
     facts,
+    history,
     landed_early,
+    latest,
     merged,
     merged_facts,
     per_feed,
@@ -41,6 +43,13 @@ _MERGED = {
     **{f"fact_{feed[:-1]}": f"updated_fact_{feed[:-1]}" for feed in SALES_FEEDS},
 }
 
+_TWO_LOADS = (
+    INCREMENT,
+    staging("built_", landed_early(FEEDS)),
+    facts("built_", "built_", "base_repaired"),
+    merged_facts("updated_", "built_", "repaired"),
+)
+
 RUN_WAREHOUSE_INCREMENT = query(
     stacked(
         f"""
@@ -50,10 +59,69 @@ SELECT '{name}' AS table_name, count(*) FILTER (last_action <> 'INSERTED') AS ro
 FROM {rows}"""
         for name, rows in _MERGED.items()
     ),
-    INCREMENT,
-    staging("built_", landed_early(FEEDS)),
-    facts("built_", "built_", "base_repaired"),
-    merged_facts("updated_", "built_", "repaired"),
+    *_TWO_LOADS,
+)
+
+# The amount by which a row of each fact is reported.
+_AMOUNTS = {
+    "order_item": "net_amount",
+    "payment": "payment_amount",
+    "shipment": "shipping_cost",
+    "return": "refund_amount",
+    "order": "expected_order_amount",
+}
+
+
+def _restated(before: str, after: str) -> str:
+    """The differences between two states of each fact. In their SQL, `{one}` is the fact's name."""
+    return stacked(
+        f"""
+SELECT 'fact_{one}' AS table_name, record_id,
+       if(was IS NULL, 'ADDED', if(becomes IS NULL, 'REMOVED', 'CHANGED')) AS change,
+       if(change = 'CHANGED', array_to_string(list_filter(json_keys(was),
+           lambda name: json_extract(was, name) IS DISTINCT FROM json_extract(becomes, name)), ','), NULL)
+           AS changed_columns,
+       old_amount, new_amount
+FROM (SELECT {one}_id AS record_id, {amount} AS old_amount, to_json(f) AS was FROM ({before.format(one=one)}) f)
+FULL JOIN (SELECT {one}_id AS record_id, {amount} AS new_amount, to_json(f) AS becomes FROM ({after.format(one=one)}) f)
+    USING (record_id)
+WHERE was IS DISTINCT FROM becomes"""
+        for one, amount in _AMOUNTS.items()
+    )
+
+
+_FULLY_LOADED = "SELECT * EXCLUDE (customer_sk) FROM fact_{one}"
+
+ROLL_BACK_DELIVERIES = query(
+    f"""SELECT * EXCLUDE (changed_columns)
+FROM ({_restated(_FULLY_LOADED, "SELECT * EXCLUDE (customer_sk) FROM left_fact_{one}")})""",
+    FACTS,
+    staging("left_", dict.fromkeys(FEEDS, "batch_id NOT LIKE '2025-06%'")),
+    f"left_dim_customer AS {history('left_stg_customers')}",
+    facts("left_", "left_", "left_dim_customer"),
+)
+
+TRUE_UP_WAREHOUSE = query(
+    _restated(
+        """SELECT stored.* EXCLUDE (customer_sk, last_action) REPLACE (d.valid_from AS customer_valid_from)
+        FROM updated_fact_{one} stored JOIN repaired d USING (customer_sk)""",
+        _FULLY_LOADED,
+    ),
+    FACTS,
+    *_TWO_LOADS,
+)
+
+_OF_CLOSED = "customer_sk IN (SELECT customer_sk FROM repaired SEMI JOIN closed USING (customer_id))"
+_OF_ERASED_LINE = f"OR order_item_id IN (SELECT order_item_id FROM updated_fact_order_item WHERE {_OF_CLOSED})"
+
+ERASE_CUSTOMERS_FROM_WAREHOUSE = query(
+    stacked(
+        f"""SELECT 'fact_{one}' AS table_name, {one}_id AS record_id, order_id, customer_id, {amount} AS amount
+FROM updated_fact_{one} WHERE {_OF_CLOSED} {_OF_ERASED_LINE if one == "return" else ""}"""
+        for one, amount in _AMOUNTS.items()
+    ),
+    *_TWO_LOADS,
+    f"closed AS (FROM {latest('stg_customers', 'customer_id', NEWEST)} WHERE customer_status = 'closed')",
 )
 
 RECONCILE_STALE_RUNS = """

@@ -42,12 +42,14 @@ class Fact:
 
     `keys` and `values` are its columns between that id and the lineage. `event_time` is the instant at which
     the customer is looked up; a fact without one inherits its keys. Rows that break a check are quarantined.
+    A row that is removed or restated is reported by its `amount`.
     """
 
     name: str
     feed: Feed
     keys: tuple[str, ...]
     values: tuple[str, ...]
+    amount: str
     event_time: str | None
     enrich: Callable[[DataFrame, Mapping[str, DataFrame], Timeline | None], DataFrame]
     checks: tuple[Check, ...] = ()
@@ -164,11 +166,20 @@ def _enrich_orders(orders: DataFrame, tables: Mapping[str, DataFrame], customers
     return with_precision(reconcile_orders(placed, children), STORED_DIGITS)
 
 
+def rolled_up_again(orders: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows of the order fact with the measures that their children now give, and all else as it is."""
+    own = "order_status", "order_created_at", "currency", "shipping_amount", "order_discount_amount"
+    bare = orders.selectExpr("order_id", *CUSTOMER_KEYS, *own, f"{ORDER_FACT.source} AS {RAW_ID}")
+    children = [(tables[fact.table], measures) for fact, measures in CHILD_MEASURES.items()]
+    return ORDER_FACT.shaped(with_precision(reconcile_orders(bare, children), STORED_DIGITS))
+
+
 ITEM_FACT = Fact(
     "order_item",
     ORDER_ITEMS,
     keys=SALE_KEYS,
     values=("order_created_at", "quantity", "unit_price", "discount_amount", "tax_amount", *LINE_AMOUNTS, "currency"),
+    amount="net_amount",
     event_time="order_created_at",
     enrich=_enrich_items,
 )
@@ -186,6 +197,7 @@ PAYMENT_FACT = Fact(
         "payment_created_at",
         "transaction_reference",
     ),
+    amount="payment_amount",
     event_time="payment_created_at",
     enrich=_enrich_payments,
     checks=(Check("chk_fact_payment_amount", "payment_amount >= 0"),),
@@ -196,6 +208,7 @@ SHIPMENT_FACT = Fact(
     SHIPMENTS,
     keys=("order_id", *CUSTOMER_KEYS),
     values=("carrier", "tracking_number", "shipment_status", "shipped_at", "delivered_at", "shipping_cost"),
+    amount="shipping_cost",
     event_time="shipped_at",
     enrich=_enrich_shipments,
     checks=(Check("chk_shipment_dates", "delivered_at >= shipped_at"),),
@@ -206,6 +219,7 @@ RETURN_FACT = Fact(
     RETURNS,
     keys=("order_item_id", *SALE_KEYS),
     values=("return_status", "return_quantity", "refund_amount", "return_reason", "requested_at", "completed_at"),
+    amount="refund_amount",
     event_time=None,
     enrich=_enrich_returns,
     checks=(
@@ -220,6 +234,7 @@ ORDER_FACT = Fact(
     ORDERS,
     keys=CUSTOMER_KEYS,
     values=("order_status", "order_created_at", "currency", *ORDER_MEASURES),
+    amount="expected_order_amount",
     event_time="order_created_at",
     enrich=_enrich_orders,
 )

@@ -19,16 +19,18 @@ from martwright.functions.text import (
 from martwright.functions.times import instant
 from martwright.operators.quality import (
     RAW_ID,
+    RECORD_ID,
     Action,
     Fields,
     Rule,
     has_no_value,
     no_positive_value,
     no_value_or_negative,
+    sent,
     typed,
     unreadable,
 )
-from martwright.operators.staging import conform, conform_and_check, with_effective_time
+from martwright.operators.staging import REJECTED, conform, conform_and_check, with_effective_time
 from martwright.retail.control import CONTROL_SCHEMAS
 from martwright.sources.raw import InputTables
 
@@ -71,6 +73,11 @@ class Feed:
     def held(self) -> str:
         return f"held_{self.name}"
 
+    @property
+    def landed(self) -> str:
+        """The table that keeps, of every row that a load has taken, what the rules across rows need again later."""
+        return f"landed_{self.name}"
+
     @property
     def withdrawn(self) -> str:
         """The table of raw ids that were taken back out."""
@@ -81,6 +88,19 @@ class Feed:
         history = ("effective_at", "timestamp_source", "staged_at") if self.effective_times else ()
         return RAW_ID, *self.fields, "source_system", "batch_id", "ingested_at", *history
 
+    @property
+    def landed_columns(self) -> tuple[str, ...]:
+        """A row's ids and the cross-checked texts. A return can be admitted in any later load, so it is kept whole."""
+        texts = map(sent, self.cross_checked)
+        if "order_id" in self.fields:
+            return RAW_ID, *dict.fromkeys([self.key, "order_id"]), *texts
+        return *self.staged_columns, REJECTED, *texts
+
+    @property
+    def record_id(self) -> str:
+        """SQL for the business id under the name that it has in the ledger."""
+        return f"{self.key} AS {RECORD_ID}"
+
     @property
     def rejecting_rules(self) -> tuple[Rule, ...]:
         return tuple(rule for rule in self.rules if rule.action == Action.REJECT)

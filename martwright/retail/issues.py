@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 
 from martwright.functions.parsing import as_id, unrounded
 from martwright.functions.text import cleaned, upper_cased
-from martwright.operators.joins import flag_keys, lookup, union_all, with_keys, without_keys
+from martwright.functions.times import instant
+from martwright.operators.joins import lookup, union_all, without_keys
 from martwright.operators.quality import (
     RAW_ID,
     Action,
@@ -17,6 +18,7 @@ from martwright.operators.quality import (
     detect_issues,
     flag_duplicates,
     flag_orphans,
+    ledger_entries,
     resolve_orphans,
     sent,
     tested_fields,
@@ -25,7 +27,7 @@ from martwright.operators.quality import (
 )
 from martwright.operators.rollup import aggregate
 from martwright.operators.running_limits import over_limit
-from martwright.operators.staging import without_rejected
+from martwright.operators.staging import REJECTED, without_rejected
 from martwright.operators.versions import latest_version
 from martwright.retail.feeds import FEEDS, ORDER_ITEMS, ORDERS, RETURNS, Feed
 from martwright.sources.scratch import materialize
@@ -41,6 +43,10 @@ AWAITS_ORDER = f"issue_code = '{ORDER_NOT_FOUND.code}' AND resolved_at IS NULL"
 _ITEM = typed("order_item_id")
 _RETURN = typed("return_id")
 
+# On checked returns: whether one is by itself larger than the quantity `sold`, and whether it can add to a total.
+TOO_LARGE = f"(return_quantity >= sold AND {unrounded(sent('return_quantity'))} > sold)"
+MAY_COUNT = f"(NOT {REJECTED} AND NOT return_status <=> 'CANCELLED')"
+
 
 def _not_sold(field: str) -> str:
     return f"{typed(field)} IS NOT NULL AND sold IS NULL"
@@ -55,6 +61,10 @@ ITEM_NOT_FOUND = Rule("order_item_id", "ORDER_ITEM_NOT_FOUND_YET", Action.FLAG,
 EXCEEDS_SOLD = Rule("return_quantity", "RETURN_QUANTITY_EXCEEDS_SOLD", Action.REJECT, _more_than_sold)
 SALE_RULES = (ITEM_NOT_FOUND, EXCEEDS_SOLD)
 
+# The issues that come and go with other rows. All others follow from their own row alone.
+CROSS_ROW_ISSUES = (DUPLICATE_ORDER, ORDER_NOT_FOUND, *SALE_RULES, CUMULATIVE_EXCEEDS_SOLD)
+CROSS_ROW_CODES = tuple(issue.code for issue in CROSS_ROW_ISSUES)
+
 
 def feed_issues(
     feed: Feed, raw: DataFrame, tables: Mapping[str, DataFrame], ledger: DataFrame | None = None
@@ -119,7 +129,7 @@ def new_duplicate_orders(new: DataFrame, earlier: DataFrame | None) -> DataFrame
     orders = with_order_text(new if earlier is None else union_all([new, earlier]))
     counts = aggregate(orders, "order_text", {"n_rows": "count(*)", "n_new": "count(is_new)"})
     repeated = lookup(orders, counts.where("n_rows > 1 AND n_new > 0"), "order_text")
-    return DUPLICATE_ORDER.on_checked(repeated.where("is_new OR n_rows - n_new = 1"))
+    return DUPLICATE_ORDER.on_checked(repeated.where("is_new OR n_rows - n_new = 1"), ORDERS.record_id)
 
 
 def lines_without_landed_order(lines: DataFrame, landed_orders: DataFrame) -> DataFrame:
@@ -127,15 +137,43 @@ def lines_without_landed_order(lines: DataFrame, landed_orders: DataFrame) -> Da
     return without_keys(with_order_text(lines), with_order_text(landed_orders), "order_text")
 
 
-def returns_to_check(new: DataFrame, landed: DataFrame, changed_items: DataFrame | None) -> DataFrame:
-    """New raw returns, and all versions of the earlier returns of a line that changed or has a new return."""
-    item, request = f"{as_id('order_item_id')} AS {_ITEM}", f"{as_id('return_id')} AS {_RETURN}"
-    items = new.selectExpr(item)
-    if changed_items is not None:
-        items = items.union(changed_items.select("order_item_id"))
-    keyed = landed.selectExpr("*", item, request)
-    related = flag_keys(keyed, with_keys(keyed, items, _ITEM), _RETURN, "_related")
-    return flag_keys(related, new, RAW_ID, "_new").where("_related OR _new").select(*landed.columns)
+def order_warnings(feed: Feed, rows: DataFrame, landed_orders: DataFrame | None, now: datetime) -> DataFrame:
+    """The ledger entries that checked orders, or their children with `has_parent`, get because of other rows.
+
+    `landed_orders` are the orders that they could name; for orders, those other than themselves.
+    """
+    resolved_at = "NULL"
+    if feed is ORDERS:
+        issues = new_duplicate_orders(rows, landed_orders)
+    elif feed is ORDER_ITEMS:
+        early = lines_without_landed_order(rows, landed_orders)
+        issues = ORDER_NOT_FOUND.on_checked(early, feed.record_id, "has_parent")
+        resolved_at = f"if(has_parent, {instant(now)}, NULL)"
+    else:
+        issues = ORDER_NOT_FOUND.on_checked(rows.where("order_id IS NOT NULL AND NOT has_parent"), feed.record_id)
+    return ledger_entries(issues, feed.name, instant(now), resolved_at, ORDER_FOUND_NOTE)
+
+
+def return_standing(returns: DataFrame, versions: DataFrame, items: DataFrame) -> DataFrame:
+    """Checked returns with the quantity `sold` of their line, and whether each `is_newest` among its `versions`."""
+    newest = aggregate(versions, "return_id", {"_newest": f"max({RAW_ID})"})
+    ranked = lookup(returns, newest, "return_id", "left").selectExpr("*", f"{RAW_ID} <=> _newest AS is_newest")
+    sales = items.selectExpr("order_item_id", "quantity AS sold")
+    return lookup(ranked.drop("_newest"), sales, "order_item_id", "left")
+
+
+def sale_issues(standing: DataFrame, ledger: DataFrame | None) -> DataFrame:
+    """What the `return_standing` of all returns of some lines gives rise to. A REJECT in the ledger counts for good."""
+    counting = standing.where(f"is_newest AND {MAY_COUNT} AND NOT {TOO_LARGE}")
+    if ledger is not None:
+        counting = without_rejected(counting, ledger)
+    excess = over_limit(counting, "order_item_id", ["requested_at", RAW_ID], sent("return_quantity"), "sold", standing)
+    found = {
+        ITEM_NOT_FOUND: standing.where("order_item_id IS NOT NULL AND sold IS NULL"),
+        EXCEEDS_SOLD: standing.where(TOO_LARGE),
+        CUMULATIVE_EXCEEDS_SOLD: excess,
+    }
+    return union_all(issue.on_checked(rows, RETURNS.record_id) for issue, rows in found.items())
 
 
 def resolve_missing_orders(ledger: DataFrame, staged_orders: DataFrame, now: datetime) -> DataFrame:

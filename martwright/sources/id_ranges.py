@@ -1,66 +1,116 @@
 """How tables are partitioned by id, and where in them a set of ids lies.
 
-Source systems hand out ids in runs, so a day's rows and corrections fall in few ranges. How wide a range is depends on
-how densely a table's ids lie (see `plans.layout`); a table without a width is one partition. Range numbers wrap around,
-which bounds the number of partitions whatever the ids are.
+Source systems hand out ids in runs, so a day's rows and corrections fall in few ranges. A range holds a declared number
+of consecutive ids, fixed when its table is first written. A growing table gets more ranges, never larger ones, so what
+a correction reads and rewrites does not depend on the table's size, and there is no layout to keep up.
+
+The default suits ids that count up. Where they lie far apart, as hashes do, declare a width that holds a few million.
 """
 
+from copy import copy
 from functools import cache
 from itertools import batched
+from typing import Self
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.sources.scratch import materialize
+
 IDS_PER_RANGE = "spark.martwright.idsPerRange"
-PARTITIONS = 4096
+DEFAULT_IDS_PER_RANGE = 1 << 22
+
+# Up to this many ids are named to a scan one by one, so that Bloom filters and dictionaries can skip row groups.
+LISTED_IDS = 1000
 
-# A scan is given at most this many spans to skip row groups by; neighbouring spans are joined to get there.
+# More are described to it by at most this many spans; neighbouring spans are joined to get there.
 MAX_SPANS = 16
 
 # Up to this many ids of eight bytes are broadcast.
 FEW_IDS = 1_000_000
 
 
-def first_width(spark: SparkSession, column: str | None) -> int | None:
-    """The width that the session asks for, as `spark.martwright.idsPerRange.<column>`, for a new table."""
-    width = spark.conf.get(f"{IDS_PER_RANGE}.{column}", None)
-    return int(width) if width else None
+def declared_width(spark: SparkSession, column: str) -> int:
+    """The ids per range of a new table: `spark.martwright.idsPerRange.<column>`, or else that setting for all."""
+    for_all = spark.conf.get(IDS_PER_RANGE, str(DEFAULT_IDS_PER_RANGE))
+    return int(spark.conf.get(f"{IDS_PER_RANGE}.{column}", for_all))
 
 
-def partition_of(column: str | None, width: int | None) -> str:
-    """SQL for the partition of an id. Null goes with 0."""
-    return f"pmod(nvl({column}, 0) DIV {width}, {PARTITIONS})" if width else "0L"
+def range_of(column: str | None, width: int | None) -> str:
+    """SQL for the range of an id. Null has a range of its own, and a table without a width is all in one."""
+    return f"{column} DIV {width}" if width else "0L"
 
 
 class Ids:
-    """The values in a column of some rows. Spark is asked where they lie only when that matters, and only once."""
+    """The values, null included, in a column of some rows. Spark is asked where they lie only if that matters."""
 
-    def __init__(self, rows: DataFrame, column: str):
+    def __init__(self, rows: DataFrame, column: str, are_distinct: bool = False):
         self.column = column
-        self._rows = rows.select(column)
+        self._rows = rows.selectExpr(f"{column} AS _id")
+        self._distinct = self._rows if are_distinct else self._rows.distinct()
         self._summary = cache(self._summarise)
+        self._listed = cache(lambda: sorted({value for (value,) in self._rows.collect()} - {None}))
+
+    @classmethod
+    def stored(cls, rows: DataFrame, column: str) -> Self:
+        """The ids, worked out once. This is for ids that took joins to find, or that many tables are searched for."""
+        return cls(materialize(rows.select(column).distinct(), "ids"), column, are_distinct=True)
+
+    def named(self, column: str) -> Self:
+        """The same ids, to be looked for in a column of another name."""
+        renamed = copy(self)
+        renamed.column = column
+        return renamed
 
     def _summarise(self, width: int | None) -> list[Row]:
-        """One row per partition."""
-        ids = self._rows.toDF("id").selectExpr("id", f"{partition_of('id', width)} AS partition").groupBy("partition")
-        measures = "count(*) AS rows", "count_if(id IS NULL) AS nulls", "min(id) AS low", "max(id) AS high"
-        return ids.agg(*map(F.expr, measures)).collect()
-
-    def partitions(self, width: int | None) -> set[int]:
-        return {row.partition for row in self._summary(width)}
-
-    def condition(self, width: int | None) -> str:
-        """SQL that all the ids meet, in a form that a Parquet scan can use."""
-        spans = sorted((row.low, row.high) for row in self._summary(width) if row.low is not None)
-        tests = [
-            f"{self.column} BETWEEN {group[0][0]}L AND {max(high for _, high in group)}L"
-            for group in batched(spans, len(spans) // MAX_SPANS + 1)
-        ]
-        if any(row.nulls for row in self._summary(width)):
-            tests.append(f"{self.column} IS NULL")
-        return " OR ".join(tests) or "false"
-
-    def narrow(self, rows: DataFrame, width: int | None) -> DataFrame:
-        """The rows that have one of the ids. If those are few, the rows are not shuffled."""
-        are_few = sum(row.rows for row in self._summary(width)) <= FEW_IDS
-        return rows.join(F.broadcast(self._rows) if are_few else self._rows, self.column, "left_semi")
+        """One row per range."""
+        measures = "count(*) AS rows", "count_if(_id IS NULL) AS nulls", "min(_id) AS low", "max(_id) AS high"
+        return self._rows.groupBy(F.expr(f"{range_of('_id', width)} AS range")).agg(*map(F.expr, measures)).collect()
+
+    @property
+    def rows(self) -> DataFrame:
+        """Each id once."""
+        return self._distinct.toDF(self.column)
+
+    def ranges(self, width: int | None) -> set[int | None]:
+        return {row.range for row in self._summary(width)}
+
+    def among(self, rows: DataFrame, broadcast: bool = False) -> DataFrame:
+        """The rows that have one of the ids, by a join."""
+        ids = F.broadcast(self._distinct) if broadcast else self._distinct
+        return rows.join(ids, F.expr(f"{self.column} <=> _id"), "left_semi")
+
+    def scanning(self, rows: DataFrame, width: int | None) -> DataFrame:
+        """The rows that have one of the ids, by a filter that reaches the Parquet scan. Few ids cause no shuffle."""
+        summary = self._summary(width)
+        count = sum(row.rows for row in summary)
+        spans = sorted((row.low, row.high) for row in summary if row.low is not None)
+        are_points = len(spans) <= LISTED_IDS and all(low == high for low, high in spans)
+        tests = [f"{self.column} IS NULL" if any(row.nulls for row in summary) else "false"]
+        if are_points or count <= LISTED_IDS:
+            if listed := [low for low, _ in spans] if are_points else self._listed():
+                tests.append(f"{self.column} IN ({', '.join(f'{value}L' for value in listed)})")
+            return rows.where(" OR ".join(tests))
+        for group in batched(spans, len(spans) // MAX_SPANS + 1):
+            tests.append(f"{self.column} BETWEEN {group[0][0]}L AND {group[-1][1]}L")
+        return self.among(rows.where(" OR ".join(tests)), broadcast=count <= FEW_IDS)
+
+
+class AllIds:
+    """Stands for `Ids` in a step that is to cover whole tables."""
+
+    def named(self, column: str) -> Self:
+        return self
+
+    def among(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+
+ALL = AllIds()
+
+type Scope = Ids | AllIds
+
+
+def onward(scope: Scope, rows: DataFrame, column: str) -> Scope:
+    """The ids in a column of the rows that a scope has led to. From all, the way leads to all."""
+    return ALL if scope is ALL else Ids(rows, column)

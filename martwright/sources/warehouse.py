@@ -2,9 +2,9 @@
 
 Jobs never overwrite or delete. They write new partition folders, and then one small JSON record that lists the
 folders of every table and the jobs' marks. Readers follow the newest record and read plain Parquet, so a job that
-stops halfway has changed nothing. Tables are partitioned by ranges of an id, and a correction rewrites only the
-partitions that it touches. Every stored row carries the `load_id` of the job that last changed it. One writing
-process is assumed.
+stops halfway has changed nothing. Tables are partitioned by ranges of an id (see `id_ranges`), and a correction
+rewrites only the ranges that it touches. Every stored row carries the `load_id` of the job that last changed it. One
+writing process is assumed.
 """
 
 import json
@@ -13,6 +13,7 @@ from collections import ChainMap
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
+from functools import cached_property
 from threading import Lock
 from typing import Any, Self
 from uuid import uuid4
@@ -24,7 +25,7 @@ from martwright.operators.joins import Key, key_columns, union_all
 from martwright.operators.versions import latest_version
 from martwright.session import configure
 from martwright.sources.files import Folder
-from martwright.sources.id_ranges import Ids, first_width, partition_of
+from martwright.sources.id_ranges import ALL, Ids, Scope, declared_width, range_of
 from martwright.sources.scratch import scratch_location
 
 RECORDS = "_published"
@@ -34,13 +35,25 @@ LOAD_ID = "load_id"
 # small file in every partition.
 FEW_TASKS = 32
 
+# Each row group gets a Bloom filter on its table's id, as large as its ids require, between 1 kB and 2 MB.
+BLOOM_FILTERS = {
+    "parquet.bloom.filter.adaptive.enabled": True,
+    "parquet.bloom.filter.max.bytes": 2 << 20,
+    "parquet.bloom.filter.candidates.number": 12,
+}
+
 _LEAVES = "part=*/id_range=*"
+_LEAF_OF_ROW = "regexp_extract(_metadata.file_path, '([^/]+(/[^/]+){3})/[^/]+$') AS _leaf"
+
+# The name of a stored table, or rows that stand in for one.
+type Source = str | DataFrame
 
 log = logging.getLogger(__name__)
 
 
-def _partition(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
+def _range(folder: str) -> int | None:
+    label = folder.rpartition("=")[2]
+    return int(label) if label[-1].isdigit() else None
 
 
 def _written_by(folder: str) -> int:
@@ -51,16 +64,25 @@ def _written_by(folder: str) -> int:
 class Written:
     """Rows on storage, partitioned `by` a column, that may not belong to a table yet. No rows make no folder."""
 
+    tables: "Tables"
     folders: tuple[str, ...]
-    rows: DataFrame
+    columns: dict[str, str]
     by: str | None
     width: int | None
 
+    @cached_property
+    def rows(self) -> DataFrame:
+        return self.tables.read_folders(self.folders, self.columns)
+
     def select(self, *columns: str) -> Self:
-        return replace(self, rows=self.rows.select(*columns))
+        return replace(self, columns={name: self.columns[name] for name in columns})
 
     def drop(self, *columns: str) -> Self:
-        return replace(self, rows=self.rows.drop(*columns))
+        return self.select(*(name for name in self.columns if name not in columns))
+
+    def __add__(self, other: Self) -> Self:
+        """Two parts of the same write as one."""
+        return replace(self, folders=self.folders + other.folders)
 
 
 @dataclass(frozen=True)
@@ -79,9 +101,22 @@ class Table:
     settled_load: int
 
     @property
-    def latest_partition(self) -> list[str]:
-        """The folders of the partition that was written last."""
-        return [folder for folder in self.folders if _partition(folder) == _partition(self.folders[-1])]
+    def ranges(self) -> set[int | None]:
+        return set(map(_range, self.folders))
+
+    @property
+    def is_small(self) -> bool:
+        """Whether all its ids lie in one range, so that reading it costs less than asking which rows are wanted."""
+        return not self.folders or bool(self.by) and len(self.ranges - {None}) <= 1
+
+    def width_for(self, ids: Ids) -> int | None:
+        return self.width if self.by == ids.column else None
+
+    def folders_for(self, ids: Ids) -> list[str]:
+        """The folders that may hold one of some ids."""
+        width = self.width_for(ids)
+        wanted = ids.ranges(width)
+        return [folder for folder in self.folders if (_range(folder) if width else 0) in wanted]
 
 
 class Tables(Mapping[str, DataFrame]):
@@ -109,7 +144,7 @@ class Tables(Mapping[str, DataFrame]):
         sections = self._sections(name)
         if not sections:
             raise MissingTable(f"{self.folder.location} has no table {name}.")
-        return self._read((folder for table in sections for folder in table.folders), sections[0].columns)
+        return self.read_folders((folder for table in sections for folder in table.folders), sections[0].columns)
 
     def _sections(self, name: object) -> list[Table]:
         return [self._tables[stored] for stored in tuple(self._tables) if name in (stored, stored.partition(".")[0])]
@@ -118,6 +153,10 @@ class Tables(Mapping[str, DataFrame]):
         """What the record says about every table or section."""
         return dict(self._tables)
 
+    def snapshot(self) -> "Tables":
+        """The tables as they stand now, whatever is done to them later."""
+        return Tables(self.spark, self.folder, self.stored(), dict(self.marks))
+
     def table(self, name: str) -> Table:
         """What the record says about a table."""
         if name not in self._tables:
@@ -127,23 +166,34 @@ class Tables(Mapping[str, DataFrame]):
     def since(self, name: str, load_id: int) -> DataFrame:
         """The rows that later loads than the given one have added or changed."""
         table = self.table(name)
-        newer = (folder for folder in table.folders if _written_by(folder) > load_id)
-        return self._read(newer, table.columns | {LOAD_ID: "bigint"}).where(f"{LOAD_ID} > {load_id}").drop(LOAD_ID)
+        newer = (folder for folder in table.folders if min(_written_by(folder), table.last_load) > load_id)
+        stamped = self.read_folders(newer, table.columns | {LOAD_ID: "bigint"})
+        return stamped.where(f"{LOAD_ID} > {load_id}").drop(LOAD_ID)
+
+    def look_up(self, name: str, ids: Ids) -> DataFrame:
+        """The rows that have one of some ids. Other ranges are not listed, nor are row groups without the ids read.
 
-    def near(self, name: str, ids: Ids) -> DataFrame:
-        """A part of a table with all rows of some ids. Other partitions are not listed, nor other row groups read."""
+        Ids of another column than the table's own narrow only the row groups.
+        """
         table = self.table(name)
-        if not table.width:
-            return self[name]
-        wanted = ids.partitions(table.width)
-        folders = (folder for folder in table.folders if table.by != ids.column or _partition(folder) in wanted)
-        return self._read(folders, table.columns).where(ids.condition(table.width))
+        return ids.scanning(self.read_folders(table.folders_for(ids), table.columns), table.width_for(ids))
+
+    def _is_read_whole(self, source: Source, ids: Scope) -> bool:
+        return ids is ALL or isinstance(source, DataFrame) or self.table(source).is_small
+
+    def near(self, source: Source, ids: Scope) -> DataFrame:
+        """All rows that have one of some ids, and others too if that is cheaper. This is for the far side of a join."""
+        if self._is_read_whole(source, ids):
+            return source if isinstance(source, DataFrame) else self[source]
+        return self.look_up(source, ids)
 
-    def having(self, name: str, ids: Ids) -> DataFrame:
-        """Exactly the rows of a table that have one of some ids."""
-        return ids.narrow(self.near(name, ids), self.table(name).width)
+    def having(self, source: Source, ids: Scope) -> DataFrame:
+        """Exactly the rows that have one of some ids."""
+        rows = self.near(source, ids)
+        return ids.among(rows) if self._is_read_whole(source, ids) else rows
 
-    def _read(self, folders: Iterable[str], columns: Mapping[str, str]) -> DataFrame:
+    def read_folders(self, folders: Iterable[str], columns: Mapping[str, str]) -> DataFrame:
+        """Some of the warehouse's folders as plain Parquet. Every read of stored rows goes through here."""
         locations = [self.folder / name for name in folders]
         if not locations:
             nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
@@ -155,40 +205,58 @@ class Tables(Mapping[str, DataFrame]):
 class Draft(Tables):
     """The warehouse as one job sees it while changing it. Others see the changes once they are published."""
 
-    def __init__(self, warehouse: "Warehouse", tables: dict[str, Table], marks: dict[str, Any]):
-        visible = ChainMap(tables, warehouse._tables), ChainMap(marks, warehouse.marks)
-        super().__init__(warehouse.spark, warehouse.folder, *visible)
-        self.warehouse = warehouse
-        self.load_id = warehouse.next_number()
+    def __init__(self, parent: "Warehouse | Draft", tables: dict[str, Table], marks: dict[str, Any]):
+        super().__init__(parent.spark, parent.folder, ChainMap(tables, parent._tables), ChainMap(marks, parent.marks))
+        self.warehouse = parent.warehouse if isinstance(parent, Draft) else parent
+        self.load_id = self.warehouse.next_number()
 
-    def write_parts(self, name: str, rows: DataFrame, part: str, parts: Iterable[str], by: str | None) -> list[Written]:
-        """Put rows on storage in one pass, apart for each of the values in `parts` that a SQL expression takes."""
+    @contextmanager
+    def publishing(self) -> Iterator["Draft"]:
+        """A draft within this one, whose changes become this one's if the block succeeds.
+
+        A job that publishes step by step can so be made part of a larger one that publishes once.
+        """
+        tables, marks = {}, {}
+        yield Draft(self, tables, marks)
+        self._tables.update(tables)
+        self.marks.update(marks)
+
+    def write_parts(
+        self, name: str, rows: DataFrame, part: str, parts: Iterable[str], by: str | None, width: int | None = None
+    ) -> list[Written]:
+        """Put rows on storage in one pass, apart for each of the values in `parts` that a SQL expression takes.
+
+        Their ranges are as wide as the table's, if it exists, or else as given or as declared for the column.
+        """
         root, columns = f"{name}/{self.load_id:08}-{uuid4().hex}", dict(rows.dtypes)
         stamp = [] if columns.pop(LOAD_ID, None) else [f"{self.load_id}L AS {LOAD_ID}"]
-        width = self.table(name).width if name in self and self.table(name).by == by else first_width(self.spark, by)
-        placed = rows.selectExpr("*", *stamp, f"{part} AS part", f"{partition_of(by, width)} AS id_range")
-        if width and int(self.spark.conf.get("spark.sql.shuffle.partitions")) > FEW_TASKS:
-            placed = placed.hint("rebalance", "part", "id_range")
-        placed.write.partitionBy("part", "id_range").parquet(self.folder / root)
+        if name in self and self.table(name).by == by:
+            width = self.table(name).width
+        width = by and (width or declared_width(self.spark, by))
+        placed = rows.selectExpr("*", *stamp, f"{part} AS part", f"{range_of(by, width)} AS id_range")
+        if by and int(self.spark.conf.get("spark.sql.shuffle.partitions")) > FEW_TASKS:
+            placed = placed.hint("rebalance", "part", "id_range").sortWithinPartitions("part", "id_range", by)
+        options = BLOOM_FILTERS | {f"parquet.bloom.filter.enabled#{by}": True} if by else {}
+        placed.write.options(**options).partitionBy("part", "id_range").parquet(self.folder / root)
         leaves = self.folder.matching(f"{root}/{_LEAVES}")
         of_parts = (tuple(leaf for leaf in leaves if leaf.startswith(f"{root}/part={value}/")) for value in parts)
-        return [Written(folders, self._read(folders, columns), by, width) for folders in of_parts]
+        return [Written(self, folders, columns, by, width) for folders in of_parts]
 
     def write_apart(self, name: str, rows: DataFrame, aside: str, by: str | None = None) -> list[Written]:
         """Put on storage, in one pass, the rows that do not meet a SQL condition and those that do."""
         return self.write_parts(name, rows, f"if({aside}, 'aside', 'kept')", ["kept", "aside"], by)
 
-    def write(self, name: str, rows: DataFrame | Written, by: str | None = None) -> Written:
+    def write(self, name: str, rows: DataFrame | Written, by: str | None = None, width: int | None = None) -> Written:
         """Put rows on storage, partitioned like the table if it exists, without adding them to it."""
         if isinstance(rows, Written):
             return rows
-        return self.write_parts(name, rows, "'kept'", ["kept"], self.table(name).by if name in self else by)[0]
+        return self.write_parts(name, rows, "'kept'", ["kept"], self.table(name).by if name in self else by, width)[0]
 
     def replace(self, name: str, rows: DataFrame | Written, by: str | None = None) -> DataFrame:
         """Make the rows the table's whole content, and return them as stored."""
         written = self.write(name, rows, by)
-        columns = dict(written.rows.dtypes)
-        self._tables[name] = Table(columns, [*written.folders], written.by, written.width, self.load_id, self.load_id)
+        layout = written.columns, [*written.folders], written.by, written.width
+        self._tables[name] = Table(*layout, self.load_id, self.load_id)
         return written.rows
 
     def append(self, name: str, rows: DataFrame | Written, by: str | None = None) -> DataFrame:
@@ -200,32 +268,45 @@ class Draft(Tables):
             self._tables[name] = replace(table, folders=[*table.folders, *written.folders], last_load=self.load_id)
         return written.rows
 
-    def append_unseen(self, name: str, rows: DataFrame | Written, key: Key) -> DataFrame:
-        """Append the rows whose key, unique on both sides, the table lacks. The first write wins."""
+    def append_unseen(self, name: str, rows: DataFrame, key: Key, by: str | None = None) -> DataFrame:
+        """Append the rows whose key the table lacks. The key is unique on both sides, and decides `by`."""
         if name in self:
-            rows = rows.rows if isinstance(rows, Written) else rows
-            rows = rows.join(self[name], key_columns(key), "left_anti")
-        return self.append(name, rows)
+            rows = rows.join(self.near(name, Ids(rows, by) if by else ALL), key_columns(key), "left_anti")
+        return self.append(name, rows, by)
 
     def upsert(self, name: str, rows: DataFrame | Written, key: Key, replacing: DataFrame | None = None) -> DataFrame:
         """Insert rows, or put them in place of the stored ones with the same unique key, and return them as stored.
 
-        A new table is partitioned by the key's first column. Stored rows listed in `replacing` are removed.
+        A new table is partitioned by the key's first column. Stored rows listed in `replacing` are removed; a row that
+        moves to another range must be listed there, with the id that it has had.
         """
         key = key_columns(key)
         if name not in self:
             return self.replace(name, rows, key[0])
-        written = self._fitting(name, rows)
-        touched, outdated = set(map(_partition, written.folders)), [written.rows]
+        written, stored_ranges = self._fitting(name, rows), self.table(name).ranges
+        touched, outdated = set(map(_range, written.folders)), [written.rows]
         if replacing is not None:
-            touched |= Ids(replacing, written.by).partitions(written.width) if written.width else {0}
             outdated.append(replacing)
+            if stored_ranges - touched:
+                touched |= Ids(replacing, written.by).ranges(written.width) if written.by else stored_ranges
         keys = union_all(rows.select(*key) for rows in outdated)
-        if touched:
+        if touched & stored_ranges:
             self._begin_overwriting(name)
             self.rewrite(name, lambda stored: stored.join(keys, key, "left_anti"), touched)
         return self.append(name, written)
 
+    def remove(self, name: str, rows: DataFrame, key: Key, within: Ids) -> None:
+        """Remove the stored rows whose key is among some rows'. All of them must have one of the ids `within`.
+
+        Only the ranges of those ids are searched, and only the folders that hold such a row are written anew.
+        """
+        table, key = self.table(name), key_columns(key)
+        if folders := table.folders if table.is_small else table.folders_for(within):
+            stored, keys = self.read_folders(folders, table.columns).selectExpr("*", _LEAF_OF_ROW), rows.select(*key)
+            stored = stored if table.is_small else within.scanning(stored, table.width_for(within))
+            holding = stored.join(keys, key, "left_semi").select("_leaf").distinct().collect()
+            self._rewrite(name, {leaf for (leaf,) in holding}, lambda found: found.join(keys, key, "left_anti"))
+
     def keep_latest(self, name: str, versions: DataFrame, key: str, order: Sequence[str]) -> None:
         """Keep for each key the one row that is greatest in `order`, among the stored one and the new versions."""
         latest = latest_version(versions, key, order)
@@ -233,7 +314,7 @@ class Draft(Tables):
             self.replace(name, latest, key)
             return
         written = self._fitting(name, latest)
-        contested = set(map(_partition, written.folders)) & set(map(_partition, self.table(name).folders))
+        contested = set(map(_range, written.folders)) & self.table(name).ranges
         if contested:
             self._begin_overwriting(name)
         self.append(name, written)
@@ -245,24 +326,22 @@ class Draft(Tables):
             self._tables[name] = replace(table, last_load=self.load_id, settled_load=table.last_load)
 
     def rewrite(
-        self, name: str, change: Callable[[DataFrame], DataFrame], partitions: Collection[int] | None = None
+        self, name: str, change: Callable[[DataFrame], DataFrame], ranges: Collection[int | None] | None = None
     ) -> None:
-        """Write some partitions, or all, anew with the rows that `change` leaves of them. Rows keep their load ids."""
-        table = self.table(name)
-        chosen = {folder for folder in table.folders if partitions is None or _partition(folder) in partitions}
+        """Write some ranges, or all, anew with the rows that `change` leaves of them. Rows keep their load ids."""
+        folders = self.table(name).folders
+        self._rewrite(name, {folder for folder in folders if ranges is None or _range(folder) in ranges}, change)
+
+    def _rewrite(self, name: str, chosen: set[str], change: Callable[[DataFrame], DataFrame]) -> None:
         if chosen:
-            written = self.write(name, change(self._read(chosen, table.columns | {LOAD_ID: "bigint"})))
+            table = self.table(name)
+            written = self.write(name, change(self.read_folders(chosen, table.columns | {LOAD_ID: "bigint"})))
             others = [folder for folder in table.folders if folder not in chosen]
             self._tables[name] = replace(table, folders=[*others, *written.folders])
 
-    def repartition(self, name: str, width: int) -> None:
-        """Write a table anew in ranges of another width."""
-        self._tables[name] = replace(self.table(name), width=width)
-        self.rewrite(name, lambda rows: rows)
-
     def _fitting(self, name: str, rows: DataFrame | Written) -> Written:
         written, table = self.write(name, rows), self.table(name)
-        if lacking := table.columns.items() - set(written.rows.dtypes):
+        if lacking := table.columns.items() - written.columns.items():
             raise SchemaMismatch(f"Rows for {name} lack the columns {sorted(lacking)}.")
         return written if (written.by, written.width) == (table.by, table.width) else self.write(name, written.rows)
 

@@ -5,6 +5,7 @@ import pytest
 
 from martwright.session import HOT_KEY_ROWS, configure, start_session
 from martwright.sources.warehouse import Warehouse
+from tests.support import tiny_session
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +16,9 @@ def spark():
         # Thousands of tiny jobs never repay the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
+        # Checksum files would double the number of tiny files that the tests write.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
         "spark.log.level": "ERROR",
     }
     return start_session("martwright-tests", settings)
@@ -26,19 +30,21 @@ def skewed_spark(spark):
     session = configure(spark.newSession())
     session.conf.set(HOT_KEY_ROWS, "8")
     session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set("spark.sql.files.minPartitionNum", "2")
+    session.conf.set("spark.sql.codegen.wholeStage", "false")
+    session.conf.set("spark.sql.codegen.factoryMode", "NO_CODEGEN")
     return session
 
 
 @pytest.fixture(scope="session")
 def tiny_spark(spark):
-    """A session for many whole loads of a few rows, which never repay generating code or planning adaptively."""
-    session = configure(spark.newSession())
-    session.conf.set("spark.sql.shuffle.partitions", "1")
-    session.conf.set("spark.sql.files.minPartitionNum", "1")
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    session.conf.set("spark.sql.codegen.wholeStage", "false")
-    session.conf.set("spark.sql.codegen.factoryMode", "NO_CODEGEN")
-    return session
+    return tiny_session(spark)
+
+
+@pytest.fixture(scope="session")
+def ranged_spark(spark):
+    """A tiny session whose tables have ten ids per range, so that a few rows take the paths of a large warehouse."""
+    return tiny_session(spark, ids_per_range=10)
 
 
 @pytest.fixture(scope="session", params=["spark", "skewed_spark"])

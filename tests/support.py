@@ -13,6 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from martwright.retail.feeds import CUSTOMERS, FEEDS, Feed
+from martwright.session import configure
+from martwright.sources.id_ranges import DEFAULT_IDS_PER_RANGE, IDS_PER_RANGE
 from martwright.sources.warehouse import Warehouse
 
 START = datetime(2026, 1, 1, tzinfo=UTC)
@@ -23,6 +25,20 @@ def day(number: float | None) -> datetime | None:
     return None if number is None else START + timedelta(number)
 
 
+def tiny_session(spark: SparkSession, ids_per_range: int = DEFAULT_IDS_PER_RANGE) -> SparkSession:
+    """A session for many whole loads of a few rows, which never repay generating code or planning adaptively."""
+    session = configure(spark.newSession())
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.constraintPropagation.enabled", "false")
+    session.conf.set("spark.sql.codegen.wholeStage", "false")
+    session.conf.set("spark.sql.codegen.factoryMode", "NO_CODEGEN")
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", "1000")
+    session.conf.set(IDS_PER_RANGE, str(ids_per_range))
+    return session
+
+
 def frame(spark: SparkSession, schema: str, values: Iterable[tuple | dict]) -> DataFrame:
     """A small table. Columns that a dict leaves out are null."""
     columns = to_arrow_schema(StructType.fromDDL(schema))

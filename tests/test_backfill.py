@@ -3,8 +3,10 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from martwright.errors import NotReplayable
+from martwright.functions.times import instant
 from martwright.operators.load_spans import ChangingPeriods
 from martwright.operators.quality import rejections
 from martwright.plans import customers, run_log
@@ -14,7 +16,7 @@ from martwright.plans.load import CORE_TABLES, load_warehouse
 from martwright.retail.control import LATE_QUEUE, RUN_LOG
 from martwright.retail.dimensions import DIM_CUSTOMER
 from martwright.retail.facts import RETURN_FACT
-from martwright.retail.feeds import LEDGER, ORDER_ITEMS, ORDERS, PRODUCTS, RETURNS, landed_before, open_input
+from martwright.retail.feeds import FEEDS, LEDGER, ORDER_ITEMS, ORDERS, PRODUCTS, RETURNS, landed_before, open_input
 from martwright.session import concurrently
 from martwright.sources.warehouse import Warehouse
 from tests import chaos, shop
@@ -55,14 +57,22 @@ def daily_loads(tiny_spark, raw_tables):
     return warehouse, sorted(counts)
 
 
+def _unreadable(raw_tables, days: str):
+    """The feeds, such that any job fails that looks at the business id of a row of some days."""
+    failing = {feed: F.expr(f"if({days}, raise_error('unreadable'), {feed.key})") for feed in FEEDS}
+    return {feed.raw: raw_tables[feed.raw].withColumn(feed.key, failing[feed]) for feed in FEEDS}
+
+
 def test_a_backfill_that_stops_and_resumes_equals_the_daily_loads(tiny_spark, raw_tables, daily_loads):
     loaded, counts = daily_loads
     warehouse = Warehouse.temporary(tiny_spark)
-    backfill(warehouse, raw_tables, through=MIDNIGHTS[3].date())
+    with pytest.raises(Exception, match="unreadable"):
+        backfill(warehouse, _unreadable(raw_tables, f"ingested_at >= {instant(MIDNIGHTS[5])}"), rows_per_run=1000)
+    assert rows(warehouse[DAILY_COUNTS], "max(load_date)") == [(MIDNIGHTS[3].date(),)]
     early_issues = set(rows(warehouse[LEDGER], "issue_id", "source_table", "raw_record_id", "issue_code"))
     warehouse = reopened(warehouse)
     for _ in range(2):
-        backfill(warehouse, raw_tables)
+        backfill(warehouse, _unreadable(raw_tables, f"ingested_at < {instant(MIDNIGHTS[4])}"))
 
     names = sorted(set(loaded) - {RUN_LOG})
     (types, tables), (expected_types, expected) = _comparable(warehouse, names), _comparable(loaded, names)

@@ -7,7 +7,7 @@ import pytest
 from martwright.errors import SchemaMismatch
 from martwright.plans.raw_tables import append_numbered, append_once_per_batch, land_feeds
 from martwright.retail.feeds import ORDER_ITEMS, SELLERS, open_input
-from martwright.sources.landing import CSV_DIALECT, land, read_csv, read_json
+from martwright.sources.landing import CSV_DIALECT, csv_files, json_files, land, read_csv, read_json, unread_files
 from martwright.sources.warehouse import Warehouse
 from tests.support import Feeds, day, frame, rows
 
@@ -63,13 +63,60 @@ def test_a_copy_is_recognised_however_its_file_is_split(spark, warehouse, tmp_pa
     assert rows(stored["raw"], "raw_record_id - 1", "int(a)") == [(number, number) for number in range(200)]
 
 
+def _awkward_csv(line_end: str) -> str:
+    """Values with line breaks, one of them longer than a block and made of what look like rows, and some bad rows."""
+    chance = random.Random(1)
+    values = ["".join(chance.choices(AWKWARD[1:], k=chance.randrange(5))) for _ in range(400)]
+    values[200] = "1,x,shop,b1\n\n" * 600
+    lines = [f'''"{value.replace('"', '""')}",{number % 5 or ""},shop,b1''' for number, value in enumerate(values)]
+    for place, line in zip(range(50, 400, 50), ["", " ", "# 1,x,shop,b1", "1,x", '"a\nb",x,shop,b1,extra', ",,,", ""]):
+        lines.insert(place, line)
+    return line_end.join([HEADER.strip(), *lines])
+
+
+def _landed_both_ways(spark, folder, line_end="\n"):
+    """The blocks that reading in blocks gives, after checking that it lands what reading files whole lands."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    results = []
+    for split_above in (10**9, 100):
+        warehouse = Warehouse.temporary(session)
+        files = unread_files(warehouse, "raw", str(folder))
+        _land(warehouse, delivered := csv_files(session, files, ["a", "b"], line_end, split_above))
+        receipts = rows(warehouse["raw_deliveries"], "file.file_name", "digest", "row_count")
+        results.append([*rows(warehouse["raw"]), *rows(warehouse["raw_refused"]), *receipts])
+    assert results[1] == results[0]
+    return rows(delivered.select("file.file_name", "block").distinct())
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_file_lands_through_many_tasks_with_the_same_rows_order_and_digest(spark, tmp_path, line_end):
+    (tmp_path / "large.csv").write_bytes(_awkward_csv(line_end).encode())
+    (tmp_path / "small.csv").write_bytes(line_end.join([HEADER.strip(), "1,x,shop,b2"]).encode())
+    assert len(_landed_both_ways(spark, tmp_path, line_end)) >= 6
+
+
+def test_a_large_file_with_broken_quoting_is_read_from_its_start(spark, tmp_path):
+    plain = "1,x,shop,b1\n" * 300
+    sent = {"sound.csv": "", "stray [1] 100%.csv": '5" nail,x,shop,b1\n' * 2, "unclosed.csv": '"open,x,shop,b1\n'}
+    for name, line in sent.items():
+        (tmp_path / name).write_text(HEADER + plain + line + plain)
+    assert {name for name, block in _landed_both_ways(spark, tmp_path) if block} == {"sound.csv"}
+
+
+def test_a_large_file_with_another_header_is_refused(spark, tmp_path):
+    (tmp_path / "lines.csv").write_text("b,a,source_system,batch_id\nx,1,shop,b1\n")
+    with pytest.raises(SchemaMismatch, match="header"):
+        csv_files(spark, {str(tmp_path / "lines.csv"): 1}, ["a", "b"], split_above=0)
+
+
 def test_files_with_a_receipt_are_not_parsed_again(warehouse, tmp_path):
     inbox, parsed = tmp_path / "inbox" / SELLERS.name, []
     inbox.mkdir(parents=True)
 
-    def read(reader, files, columns):
+    def read(spark, files, columns):
         parsed.append(len(files))
-        return read_json(reader, files, columns)
+        return json_files(spark, files, columns)
 
     for name in ("first [1] 100%.json", "second.json", None):
         if name:

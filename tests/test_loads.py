@@ -103,7 +103,7 @@ def test_running_any_step_again_changes_nothing(spark, backfilled, feeds):
 
         def take_in_again(feed):
             draft.marks[taken_mark(feed)], draft.marks[f"read_by/{feed.staged}"] = None, {}
-            take_in(draft, feed, find_arrivals(draft, feed, feeds[feed]), feeds[feed], utc_now())
+            take_in(draft, feed, find_arrivals(draft, feed, feeds[feed]), utc_now())
 
         def merge_again(fact):
             merge_fact(draft, fact, fact.candidates(draft[fact.versions], draft, timeline), utc_now())
@@ -234,7 +234,7 @@ def test_a_row_that_slips_in_behind_the_mark_is_still_taken_once(spark, warehous
     sellers = Feeds(spark).land(SELLERS, "seller_id seller_name", (1, "a"), (2, "b"), (3, None))
     for visible in (sellers.where("raw_record_id <> 2"), sellers):
         with warehouse.publishing() as draft:
-            take_in(draft, SELLERS, find_arrivals(draft, SELLERS, visible), visible, utc_now())
+            take_in(draft, SELLERS, find_arrivals(draft, SELLERS, visible), utc_now())
     assert rows(warehouse[SELLERS.staged], "seller_id") == [(1,), (2,)]
     assert rows(warehouse[SELLERS.ledger], "raw_record_id") == [(3,)]
 

@@ -15,6 +15,7 @@ SUITE_SIZES = (("orders", 10), ("warehouse", 14))
 # These also run on random feeds, where the order of loads and versions matters far more often.
 ORDER_SENSITIVE = (
     loads.run_warehouse_increment,
+    loads.erase_customers_from_warehouse,
     customers.replay_customer_loads,
     customers.repair_customer_history,
     facts.refresh_fact_order,

@@ -2,13 +2,13 @@
 
 from pathlib import Path
 
+import duckdb
 import pytest
 
 from martwright.errors import ConcurrentWriter, SchemaMismatch
-from martwright.plans.layout import PARTITION_BYTES, split_outgrown_tables
 from martwright.plans.progress import take_changes
 from martwright.session import concurrently
-from martwright.sources.id_ranges import Ids
+from martwright.sources.id_ranges import IDS_PER_RANGE, LISTED_IDS, Ids
 from martwright.sources.scratch import materialize, scratch_scope, shared_folder
 from martwright.sources.warehouse import Warehouse
 from tests.support import frame, reopened, rows
@@ -81,31 +81,79 @@ def test_a_reader_catches_up_on_what_was_written_since_it_last_published(warehou
     assert catch_up().start_over
 
 
-def test_a_correction_rewrites_its_own_partition_only(warehouse, prices):
+@pytest.fixture
+def ranged(spark, tmp_path):
+    """A warehouse whose tables have a thousand ids per range."""
+    session = spark.newSession()
+    session.conf.set(IDS_PER_RANGE, "1000")
+    return Warehouse(session, str(tmp_path))
+
+
+def _files(table) -> set[Path]:
+    return {Path(file.removeprefix("file:")) for file in table.inputFiles()}
+
+
+def test_a_correction_rewrites_its_own_range_only(ranged, prices):
     far, farthest = 5000, 2**63 - 1
-    with warehouse.publishing() as draft:
-        draft.upsert("a", prices((1, 10), (2, 20), (far, 30), (farthest, 40), (-farthest - 1, 50)), "id")
-        draft.repartition("a", 1000)
-    before = set(warehouse["a"].inputFiles())
-    with warehouse.publishing() as draft:
+    with ranged.publishing() as draft:
+        draft.upsert("a", prices((1, 10), (2, 20), (far, 30), (farthest, 40), (-farthest - 1, 50), (None, 60)), "id")
+    before = _files(ranged["a"])
+    with ranged.publishing() as draft:
         draft.upsert("a", prices((far, 31)), "id")
-    assert {Path(file).parent.name for file in before ^ set(warehouse["a"].inputFiles())} == {"id_range=5"}
-    wanted = Ids(prices((far, 0), (farthest, 0), (-farthest - 1, 0)), "id")
-    assert rows(warehouse.near("a", wanted), "price") == [(31,), (40,), (50,)]
+    assert {file.parent.name for file in before ^ _files(ranged["a"])} == {"id_range=5"}
+    wanted = Ids(prices((far, 0), (farthest, 0), (-farthest - 1, 0), (None, 0)), "id")
+    assert rows(ranged.near("a", wanted), "price") == [(31,), (40,), (50,), (60,)]
 
 
-@pytest.mark.parametrize("gap", [1, 10**12], ids=["dense", "sparse"])
-def test_a_table_is_split_by_its_size_however_far_apart_its_ids_lie(spark, tmp_path, gap):
-    session = spark.newSession()
-    session.conf.set(PARTITION_BYTES, "20000")
-    warehouse = Warehouse(session, str(tmp_path))
+def test_a_correction_rewrites_no_more_when_the_table_is_ten_times_as_large(ranged, prices):
+    def rewritten_bytes(name: str, ranges: int) -> int:
+        # The ranges lie 4,096 apart, so they would all share a partition if their numbers wrapped around.
+        ids = ranged.spark.range(0, 1000 * ranges, 1, 1).selectExpr("id DIV 1000 * 4096000 + id % 1000 AS id")
+        with ranged.publishing() as draft:
+            before = _files(draft.upsert(name, ids.selectExpr("id", "xxhash64(id) AS price"), "id"))
+            draft.upsert(name, prices((7, 1)), "id")
+        return sum(file.stat().st_size for file in _files(ranged[name]) - before)
+
+    assert rewritten_bytes("large", 20) == pytest.approx(rewritten_bytes("small", 2), rel=0.01)
+
+
+@pytest.mark.parametrize("count", [3, LISTED_IDS + 1], ids=["listed", "spans"])
+def test_wanted_ids_reach_the_scan(ranged, count, capsys):
+    with ranged.publishing() as draft:
+        draft.append("a", ranged.spark.range(0, 9000, 1, 1), by="id")
+    found = ranged.having("a", Ids(ranged.spark.range(2000, 2000 + 2 * count, 2), "id"))
+    assert rows(found) == [(2000 + 2 * number,) for number in range(count)]
+    assert {file.parent.name for file in _files(found)} <= {"id_range=2", "id_range=3", "id_range=4"}
+    found.explain("formatted")
+    assert ("In(id, [2000,2002,2004])" if count == 3 else "LessThanOrEqual(id,2998)") in capsys.readouterr().out
+
+
+def test_a_bloom_filter_rules_out_ids_that_lie_between_a_files_own(warehouse):
     with warehouse.publishing() as draft:
-        draft.upsert("a", session.range(0, 10_000 * gap, gap, 1).selectExpr("id", "xxhash64(id) AS price"), "id")
-    before, loaded = rows(warehouse["a"]), warehouse.table("a").last_load
-    split_outgrown_tables(warehouse)
-    assert 5 <= len(warehouse.table("a").folders) <= 10
-    assert rows(warehouse["a"]) == before
-    assert warehouse.since("a", loaded).isEmpty()
+        (file,) = _files(draft.append("a", warehouse.spark.range(0, 200_000, 2, 1), by="id"))
+    probe = f"SELECT bloom_filter_excludes FROM parquet_bloom_probe('{file}', 'id', {{}}::BIGINT)"
+    assert [duckdb.sql(probe.format(wanted)).fetchall() for wanted in (1000, 1001)] == [[(False,)], [(True,)]]
+
+
+def test_removing_rows_leaves_the_folders_without_them_alone(ranged, prices):
+    with ranged.publishing() as draft:
+        untouched = _files(draft.append("a", prices((1, 10), (5000, 30)), by="id"))
+        draft.append("a", prices((2, 20), (3, 21)))
+        doomed = prices((2, 20), (5001, 0))
+        draft.remove("a", doomed, "price", Ids(doomed, "id"))
+    assert rows(ranged["a"]) == [(1, 10), (3, 21), (5000, 30)]
+    assert untouched < _files(ranged["a"])
+
+
+def test_a_draft_within_a_draft_shows_only_with_the_outer_one(warehouse, prices):
+    with warehouse.publishing() as outer:
+        with outer.publishing() as inner:
+            inner.append("a", prices((1, 10)))
+        with pytest.raises(OSError), outer.publishing() as inner:
+            inner.append("a", prices((2, 20)))
+            raise OSError("storage went away")
+        assert "a" in outer and "a" not in reopened(warehouse)
+    assert rows(reopened(warehouse)["a"]) == [(1, 10)]
 
 
 def test_only_a_greater_version_takes_a_stored_rows_place(warehouse, prices):

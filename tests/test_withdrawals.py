@@ -85,7 +85,8 @@ def test_an_erasure_that_stops_has_done_nothing_and_a_restart_finishes_it(spark,
     _load_customers(warehouse, feeds.tables())
 
     def erase(draft):
-        return purge.erase_customers(draft, feeds[CUSTOMERS], purge.closed_customers(draft[CUSTOMERS.staged]))
+        purge.erase_customers(draft, feeds[CUSTOMERS], purge.closed_customers(draft[CUSTOMERS.staged]))
+        return purge.rows_erased(draft.warehouse, draft)
 
     with pytest.raises(OSError), warehouse.publishing() as draft:
         erase(draft)

@@ -48,10 +48,10 @@ def pair_seeds(hashes: np.ndarray, distance: int = 1) -> np.ndarray:
 class Sensitivity:
     """How much of an item must align.
 
-    A run of `shared_words` words that `shared_from` items or more hold, such as an instruction, is nobody's own and earns
-    nothing. An alignment must be worth `share` of the item's own words, where each edit costs half a word, and no fewer
-    than `least_words`. An item with fewer own words than that must be there whole. If `excerpt_words` is given, an
-    excerpt of that many own words is enough, however long the item.
+    A run of `shared_words` words that `shared_from` items or more hold, such as an instruction, is nobody's own and
+    earns nothing. An alignment must be worth `share` of the item's own words, where each edit costs half a word, and no
+    fewer than `least_words`. An item with fewer own words than that must be there whole. If `excerpt_words` is given,
+    an excerpt of that many own words is enough, however long the item.
     """
 
     share: float = 0.5

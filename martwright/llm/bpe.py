@@ -185,7 +185,11 @@ def decode_texts(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
 
 
 def encode_and_decode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """`encode_texts` and then `decode_texts`, in one Python worker per task instead of two."""
+    """`encode_texts` and then `decode_texts`, in one Python worker per task instead of two.
+
+    A null or empty text gives no ids and an empty `decoded`. Texts of any length are taken whole, repeated rows are
+    each encoded, and an empty table stays empty.
+    """
     shared = prepare(docs.sparkSession).sparkContext.broadcast(codec)
 
     @F.arrow_udf("token_ids array<int>, decoded string")

@@ -98,8 +98,8 @@ def _items(benchmark: DataFrame, sensitivity: Sensitivity) -> DataFrame:
 def _seeds(docs: DataFrame, items: DataFrame, sensitivity: Sensitivity) -> DataFrame:
     """The rare seeds of each `item`, with its `reach` and the `least_hits` on those seeds that a copy of it has.
 
-    Up to two thirds of the sure hits are traded for the seeds that would cause the most work: those of common words, and
-    those that many items hold.
+    Up to two thirds of the sure hits are traded for the seeds that would cause the most work: those of common words,
+    and those that many items hold.
     """
     chances = _word_chances(docs, items)
 
@@ -117,7 +117,8 @@ def _seeds(docs: DataFrame, items: DataFrame, sensitivity: Sensitivity) -> DataF
     seeds = items.mapInArrow(list_seeds, "item long, reach long, sure long, seed long, chance double")
     seeds = seeds.groupBy(*seeds.columns).agg(F.count("*").alias("repeats"))
     costlier = "sum(repeats) OVER (PARTITION BY item ORDER BY chance + ln(count) DESC, seed)"
-    ranked = lookup(seeds, seeds.groupBy("seed").count(), "seed").selectExpr("*", f"3 * {costlier} <= 2 * sure AS traded")
+    counted = lookup(seeds, seeds.groupBy("seed").count(), "seed")
+    ranked = counted.selectExpr("*", f"3 * {costlier} <= 2 * sure AS traded")
     least_hits = "sure - sum(if(traded, repeats, 0)) OVER (PARTITION BY item) AS least_hits"
     return materialize(ranked.selectExpr("seed", "item", "reach", least_hits, "traded").where("NOT traded"), "seeds")
 

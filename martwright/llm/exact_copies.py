@@ -165,7 +165,8 @@ def exchange_fingerprints(docs: DataFrame, spare_bits: int = SPARE_BITS, fan_out
     bits, addressed = max(n_rows.bit_length() + spare_bits, 1), min(owners, fan_out)
     exchange = Exchange(bits, addressed, scratch_location(spark, "copy_answers"))
     messages = docs.select(F.spark_partition_id().alias("sender"), "text").mapInArrow(exchange.send, _MESSAGE)
-    answers = _answered(messages, owners) if owners == addressed else _relayed(messages, exchange, -(-owners // fan_out))
+    split = -(-owners // fan_out)
+    answers = _answered(messages, owners) if split == 1 else _relayed(messages, exchange, split)
     shelved = answers.withColumn("shelf", F.col("sender") % addressed).repartition("shelf")
     writer = shelved.sortWithinPartitions("shelf", "sender").write.option("parquet.block.size", 1 << 20)
     writer.partitionBy("shelf").parquet(exchange.answers)

@@ -87,8 +87,8 @@ def _search_trees(
             probes = Probes(ids, labels, as_matrix(block["vector"], length), lowest, highest)
             for tree in trees:
                 found = tree.search(probes, count, same_label)
-                taken = np.nonzero(found.scores >= lowest[:, None])
-                yield pa.record_batch({"probe": numbers[taken[0]], "id": found.ids[taken], "score": found.scores[taken]})
+                held = np.nonzero(found.scores >= lowest[:, None])
+                yield pa.record_batch({"probe": numbers[held[0]], "id": found.ids[held], "score": found.scores[held]})
 
 
 def plant_forest(

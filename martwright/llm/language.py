@@ -23,7 +23,7 @@ UNDETERMINED = "und"
 NGRAM_SIZES = (1, 2, 3, 4)
 LEAST_MARGIN = 0.05
 
-# These two bound the model that is broadcast: one megabyte per bit of the code, and 64 bits at most.
+# These two bound the model that is broadcast: one megabyte per bit of the code, and by default 64 bits at most.
 BUCKET_BITS = 18
 MAX_LANGUAGES = 256
 
@@ -123,17 +123,20 @@ def _trust(examples: DataFrame, model: LanguageModel) -> np.ndarray:
     return right / right.sum(axis=1, keepdims=True)
 
 
-def train_language_model(docs: DataFrame, rows_per_language: int = 20_000) -> LanguageModel:
+def train_language_model(
+    docs: DataFrame, rows_per_language: int = 20_000, max_languages: int = MAX_LANGUAGES
+) -> LanguageModel:
     """Learn from the whole texts of documents that have a `lang` and a letter.
 
     A language with more than `rows_per_language` such rows is thinned to about that many by a hash of the row.
-    Only counts are collected. With no such rows the model knows no language.
+    Only counts are collected. With no such rows the model knows no language. Fitting takes a few megabytes per
+    language, so more than `max_languages` are refused as a likely mistake in the labels.
     """
     prepare(docs.sparkSession)
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = dict(sorted(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()))
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values.")
+    sizes = dict(sorted(labelled.groupBy("lang").count().limit(max_languages + 1).collect()))
+    if len(sizes) > max_languages:
+        raise ValueError(f"The column lang has more than {max_languages} values. Raise max_languages to learn them.")
     label = F.array_position(F.lit(list(sizes)).cast("array<string>"), F.col("lang")) - 1
     draw = F.pmod(F.xxhash64("doc_id", "text"), F.get(F.lit(list(sizes.values())).cast("array<long>"), label))
     examples = labelled.where(draw < rows_per_language).select(label.alias("label"), "text")
@@ -176,7 +179,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, least_margin: floa
     `lang_pred` is the nearest codeword's language, the first by name in a tie. `score` is one minus its distance and
     `margin` is its lead over the next, both from 0 to 1. A lead under `least_margin`, as in an evenly mixed text, is
     `ambiguous`. A null text or one without a letter is `und` with a score of 0. Both kinds are `rejected`.
-    A model that knows no language calls every text `und`, and finds none ambiguous.
+    A model that knows no language calls every text `und`, and finds none ambiguous. An empty table stays empty.
     """
     return with_fields(docs, _prediction(docs, model, least_margin))
 

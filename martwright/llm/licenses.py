@@ -21,7 +21,7 @@ from martwright.sources.scratch import materialize
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 ANCHORS_PER_TEMPLATE = 2
 
-# The index is broadcast, and templates with more words than this in all are refused.
+# The index is broadcast, and by default templates with more words than this in all are refused.
 MAX_POSTINGS = 500_000
 
 type Templates = Iterable[tuple[str, str]]
@@ -57,14 +57,17 @@ def _postings(names: Templates, notices: Templates) -> Iterator[dict]:
             yield template | {"offset": offset, "word": word, "is_key": is_key}
 
 
-def index_licenses(docs: DataFrame, names: Templates = NAMES, notices: Templates = NOTICES) -> LicenseIndex:
+def index_licenses(
+    docs: DataFrame, names: Templates = NAMES, notices: Templates = NOTICES, max_postings: int = MAX_POSTINGS
+) -> LicenseIndex:
     """Index templates, given as (label, wording), by the IDF of their words over all documents.
 
-    The index finds the same matches in any other corpus; only its speed and the scores depend on this one.
+    The index finds the same matches in any other corpus; only its speed and the scores depend on this one. It is
+    broadcast, at about 100 bytes per word, so templates of more than `max_postings` words in all are refused.
     """
     listed = pa.Table.from_pylist(list(_postings(names, notices)))
-    if not 0 < len(listed) <= MAX_POSTINGS:
-        raise ValueError(f"The templates must have from 1 to {MAX_POSTINGS} words.")
+    if not 0 < len(listed) <= max_postings:
+        raise ValueError(f"The templates must have from 1 to {max_postings} words.")
     postings = configure(docs.sparkSession).createDataFrame(listed)
     vocabulary = F.split(F.lit(" ".join(listed["word"].unique().to_pylist())), " ")
     held = docs.select(F.explode(F.array_intersect(_words("text"), vocabulary)).alias("word"))
@@ -102,7 +105,7 @@ def scan_licenses(docs: DataFrame, index: LicenseIndex) -> DataFrame:
     `n_base` counts the places where a plain name stands, `first_word` and `last_word` are the first and last of them,
     counted from 0, or null, and `base_labels` are their labels. `labels` adds those of the notices; both are distinct,
     sorted and joined by commas. `score` is the best match's share of its template's IDF, and 0 without a match.
-    A null text is empty. Rows with null or repeated ids are each scanned by themselves.
+    A null text is empty. Rows with null or repeated ids are each scanned by themselves. No rows give none.
     """
     configure(docs.sparkSession)
     rarest = F.split(F.lit(" ".join(index.rarest)), " ")

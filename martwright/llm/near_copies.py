@@ -9,11 +9,11 @@
    many visitors is copied, and each copy takes a shift of them.
 5. The blocks' findings are added up and joined into connected classes.
 
-That alone would take `n * n / 2` comparisons for `n` different texts that are all alike. So the nodes under a very crowded
-prefix are first compared with its most typical one, and those that pass form a clan, whose members need not meet. Where
-only classes are wanted, any link is enough for that, and a dense group costs in proportion to its size. Where links are
-counted, members must lie within half the allowed distance, which proves that all of them are linked to each other; the
-looser rest of such a group is still compared in full, in shifts that any number of tasks can share.
+That alone would take `n * n / 2` comparisons for `n` different texts that are all alike. So the nodes under a very
+crowded prefix are first compared with its most typical one, and those that pass form a clan, whose members need not
+meet. Where only classes are wanted, any link is enough for that, and a dense group costs in proportion to its size.
+Where links are counted, members must lie within half the allowed distance, which proves that all are linked to each
+other; the looser rest of such a group is still compared in full, in shifts that any number of tasks can share.
 """
 
 from collections.abc import Iterator
@@ -84,21 +84,25 @@ def _texts(docs: DataFrame, keyed: DataFrame) -> DataFrame:
     return only_rows(docs, keyed).select(row_key().alias("key"), "text").dropDuplicates(["key"])
 
 
-def _near_hubs(docs: DataFrame, dense: DataFrame, sets: DataFrame, forest: Forest, tried: int, least: float) -> DataFrame:
-    """Each `node` under dense prefixes with those of their most typical nodes, as `hub`, to which it is `least` similar."""
+def _near_hubs(
+    docs: DataFrame, dense: DataFrame, sets: DataFrame, forest: Forest, tried: int, least: float
+) -> DataFrame:
+    """Each `node` under dense prefixes, and each `hub`, the most typical node of one, that it is similar enough to."""
     typical = dense.groupBy("node").agg(F.expr("struct(sum(crowd) AS company, node) AS hub"))
     hubs = dense.join(typical, "node").groupBy("prefix").agg(F.max("hub").alias("hub"))
     chosen = lookup(dense, hubs, "prefix").groupBy("node").agg(F.expr("sort_array(collect_set(hub), false) AS hubs"))
     chosen = chosen.join(sets, "node").selectExpr("node", "key", f"slice(hubs.node, 1, {tried}) AS hubs")
     chosen = materialize(chosen, "chosen_hubs")
     texts = materialize(chosen.join(_texts(docs, chosen), "key"), "dense_texts")
-    hub_texts = with_keys(texts.selectExpr("node AS hub", "text AS other"), chosen.selectExpr("explode(hubs) hub"), "hub")
+    in_use = chosen.selectExpr("explode(hubs) AS hub")
+    hub_texts = with_keys(texts.selectExpr("node AS hub", "text AS other"), in_use, "hub")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_slices(batches):
             others = batch["other"].dictionary_encode()
             hub_sets, passes = forest.shingle_sets(others.dictionary.to_pylist()), []
-            for own, hub in zip(forest.shingle_sets(batch["text"].to_pylist()), others.indices.to_pylist(), strict=True):
+            own_sets = forest.shingle_sets(batch["text"].to_pylist())
+            for own, hub in zip(own_sets, others.indices.to_pylist(), strict=True):
                 shared = len(np.intersect1d(own, hub_sets[hub], assume_unique=True))
                 passes.append(shared / (len(own) + len(hub_sets[hub]) - shared) >= least)
             yield batch.select(["node", "hub"]).filter(passes)
@@ -125,13 +129,14 @@ def _clans(
     members = members.join(sets, "node")
     totals = "min(node) AS clan", f"sum(greatest(size, {LEAST_LOAD})) AS load", "sum(copies) AS documents"
     clans = members.groupBy("root").agg(*map(F.expr, totals)).where(f"load > {block_load}")
-    return materialize(lookup(members, clans, "root").selectExpr("node", "clan", "load", "documents - copies links"), "clans")
+    listed = lookup(members, clans, "root").selectExpr("node", "clan", "load", "documents - copies AS links")
+    return materialize(listed, "clans")
 
 
 def _itineraries(prefixes: DataFrame, clans: DataFrame | None, block_load: int) -> DataFrame:
     """Per node its matched `paths`, its `home` block, and the `blocks` to compare it in, its home among them.
 
-    A node lives in a quarter: a part of its most crowded prefix, which is one block, or else its clan, which has several.
+    A node lives in a quarter: its clan, which has several blocks, or else a one-block part of its most crowded prefix.
     It visits the earlier quarters. More crowded ones come earlier, so the few visit the many. A clan's blocks are odd.
     """
     part = f"pmod(xxhash64(node), ceil(load / {block_load}))"

@@ -57,9 +57,9 @@ class SentencePieces:
         self._known[points] = self._joined[np.delete(_pair_slots(points), ends - 1)] = True
 
     def vocabulary(self) -> list[str]:
-        model = self._model
-        ordinary = [n for n in range(len(model)) if not (model.is_control(n) or model.is_unknown(n) or model.is_byte(n))]
-        return model.id_to_piece(ordinary)
+        reserved = self._model.is_control, self._model.is_unknown, self._model.is_byte
+        ordinary = [number for number in range(len(self._model)) if not any(test(number) for test in reserved)]
+        return self._model.id_to_piece(ordinary)
 
     def cut(self, texts: pa.Array) -> tuple[pa.LargeStringArray, np.ndarray]:
         """The pre-tokens of all texts, and the bounds of each text's."""

@@ -161,7 +161,8 @@ def _numbered_whole(ranked: DataFrame) -> DataFrame:
 def _numbered_in_slices(ranked: DataFrame) -> DataFrame:
     """The same for very long conversations. Repeats go first, because no slice boundary could part them."""
     distinct = materialize(ranked.distinct(), "long_conversations")
-    counted = Sequences.of(distinct, "conversation", ["rank"]).scan(count=running_sum("1L"), before=previous("rank.step"))
+    ordered = Sequences.of(distinct, "conversation", ["rank"])
+    counted = ordered.scan(count=running_sum("1L"), before=previous("rank.step"))
     opening = f"if({_opens_exchange('before')}, count - 1, 0L)"
     numbered = counted.scan(opened=greatest_before(opening)).rows()
     exchange = f"greatest(opened, {opening}) AS exchange"
@@ -214,9 +215,8 @@ def link_tool_calls(turns: DataFrame, tools: Tools, max_depth: int = MAX_DEPTH)
         *("conversation", "kind", "json", f"concat(problems, array_compact({found})) AS problems"),
         "struct(nvl(moved_to, anchor.step) AS step, phase, anchor, place) AS rank",
     )
-    prose = messages.where("call_id IS NULL").selectExpr(
-        "conversation", "kind", "json", "problems", "struct(place.step, 0 AS phase, NULL AS anchor, NULL AS place) AS rank"
-    )
+    alone = "struct(place.step, 0 AS phase, NULL AS anchor, NULL AS place) AS rank"
+    prose = messages.where("call_id IS NULL").selectExpr("conversation", "kind", "json", "problems", alone)
     ranked = linked.union(prose)
     long = materialize(keys_above(messages, "conversation", hot_key_rows(turns.sparkSession)), "long_conversation_ids")
     if long.isEmpty():

@@ -1,9 +1,9 @@
 """Score documents for toxicity by the clauses that a weighted grammar matches (see `clause_grammar`).
 
 The grammar is fixed. Labelled documents add insults to its lexicon, in whatever languages they are written, and
-calibrate how the matched clauses' total and their density turn into a probability. Each kind of clause also has a weight
-of its own. Labels can raise that of aimed insults and of threats, and lower that of lone insults and of hearsay, but not
-the reverse, so a corpus without threats does not teach that they are harmless.
+calibrate how the matched clauses' total and their density turn into a probability. Each kind of clause also has a
+weight of its own. Labels can raise that of aimed insults and of threats, and lower that of lone insults and of hearsay,
+but not the reverse, so a corpus without threats does not teach that they are harmless.
 """
 
 from collections.abc import Iterator
@@ -113,8 +113,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add each whole text's `score` from 0 to 1, without a shuffle, and what it rests on.
 
     That is the `evidence`, the summed weight of its `n_clauses` matched clauses, its parts by each of the `KINDS`, and
-    its `n_words`. A null or empty text gets the score of any text without a match. Repeated rows are each scored, and an
-    empty table stays empty.
+    its `n_words`. A null or empty text gets the score of any text without a match. Repeated rows are each scored, and
+    an empty table stays empty.
     """
     shared = prepare(docs.sparkSession).sparkContext.broadcast(model)
     weights = ", ".join(f"{name} double" for name in ("score", "evidence", *KINDS))

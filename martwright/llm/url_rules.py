@@ -91,7 +91,7 @@ def judge_urls(pages: DataFrame, index: DataFrame, default: str = "allow") -> Da
 
     Of each kind the longest rule is best; in a tie a block beats an allow. A site rule decides before a pattern
     does, and a pattern before the default. A null URL, or one without `://`, has an empty host and path. The host
-    is taken as written, with any port or user name. Repeated rows each get their verdict.
+    is taken as written, with any port or user name. Repeated rows each get their verdict. No rows give none.
     """
     judged = F.concat("address.host", "address.path", F.expr("if(kind = 'site', '', address.query)"))
     fitting = lookup(_url_tokens(pages), index, "token").where(F.regexp_like(judged, F.col("regex")))

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from martwright.llm.bpe import SHORT_WORD_BYTES, BytePairCodec, decode_texts, encode_texts
+from martwright.llm.bpe import SHORT_WORD_BYTES, BytePairCodec, decode_texts, encode_and_decode, encode_texts
 from martwright.llm.pieces import LibraryTokenizer, PieceEncoder
 from martwright.llm.queries import tokenizer_file
 from tests.llm.corpus import documents
@@ -77,9 +77,10 @@ def test_any_ids_decode_as_in_the_library(spark, codec, library):
 
 def test_odd_documents_survive_the_round_trip(spark, codec, library):
     texts = [(None, None), (1, ""), (2, "twice"), (2, "twice"), (3, "long one " * 150_000), (4, "z" * 100_000)]
-    decoded = decode_texts(encode_texts(documents(spark, texts), codec), codec)
+    docs = documents(spark, texts)
     expected = [(doc_id, library.encode(text or "").ids, text or "", "own") for doc_id, text in texts]
-    assert rows(decoded, "doc_id", "token_ids", "decoded", "token") == expected
+    for decoded in (decode_texts(encode_texts(docs, codec), codec), encode_and_decode(docs, codec)):
+        assert rows(decoded, "doc_id", "token_ids", "decoded", "token") == expected
 
 
 def test_a_tokenizer_that_would_give_other_ids_is_refused(tmp_path):

@@ -85,7 +85,8 @@ def test_every_copy_that_aligning_all_pairs_finds_is_found_whatever_the_edits(sp
         if copies := [share for share in shares if share >= 0.5]:
             expected.append((doc_id, len(copies), max(copies)))
     assert {doc_id // len(items) for doc_id, *_ in expected} == set(range(len(edits)))
-    docs, benchmark = documents(spark, enumerate(map(" ".join, texts))), _benchmark(spark, enumerate(map(" ".join, items)))
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    benchmark = _benchmark(spark, enumerate(map(" ".join, items)))
     assert rows(find_contamination(docs, benchmark).where("contaminated"), "doc_id", "n_items", "score") == expected
 
 
@@ -108,8 +109,8 @@ def test_shared_wording_flags_nothing_and_short_unspaced_and_long_items_are_foun
         "长江大桥": None,
         f"See {long}": 23,
     }
-    passages, find_passages = [], contamination._passages
-    monkeypatch.setattr(contamination, "_passages", lambda *given: passages.append(find_passages(*given)) or passages[0])
+    passages, original = [], contamination._passages
+    monkeypatch.setattr(contamination, "_passages", lambda *given: passages.append(original(*given)) or passages[0])
     found = find_contamination(documents(spark, enumerate(cases)), _benchmark(spark, enumerate(items)))
     assert rows(found, "doc_id", "item_id") == list(enumerate(cases.values()))
     assert rows(found, "max(n_items)") == [(1,)]

@@ -59,7 +59,7 @@ def test_only_a_texts_own_partition_can_clear_it(spark):
 
 
 def test_relays_give_the_same_answers_in_no_more_folders_than_the_fan_out(spark):
-    docs = spark.range(3000, numPartitions=20).selectExpr("id AS doc_id", "string(if(id % 3 = 0, id % 700, id)) AS text")
+    docs = spark.range(0, 3000, 1, 20).selectExpr("id AS doc_id", "string(if(id % 3 = 0, id % 700, id)) AS text")
     direct, relayed = exchange_fingerprints(docs), exchange_fingerprints(docs, fan_out=3)
     assert all(np.array_equal(direct.cleared(sender), relayed.cleared(sender)) for sender in range(20))
     assert len(relayed.cleared(19)) > 90

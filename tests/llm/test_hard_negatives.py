@@ -63,7 +63,8 @@ def triples(table):
         if anchor % 10 == 0:
             ranked = sorted((-int(np.dot(vector, other)), n, its == label) for n, its, other in table if n != anchor)
             for score, positive in [(-minus, n) for minus, n, same in ranked if same][:5]:
-                hard = [(n, -minus) for minus, n, same in ranked if not same and 50 * score <= -100 * minus <= 95 * score]
+                others = [(n, -minus) for minus, n, same in ranked if not same]
+                hard = [(n, its) for n, its in others if 50 * score <= 100 * its <= 95 * score]
                 yield from ((anchor, positive, rank, n, score, its) for rank, (n, its) in enumerate(hard[:3], start=1))
 
 

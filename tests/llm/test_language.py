@@ -1,11 +1,16 @@
 """Language identification, on invented languages that favour different letters, and on held-out documents."""
 
 import random
+from functools import reduce
 
 import numpy as np
 import pytest
+import regex
 
+from martwright.llm.arrays import GOLDEN, mixed
 from martwright.llm.language import (
+    BUCKET_BITS,
+    NGRAM_SIZES,
     LanguageModel,
     codewords,
     drop_unidentified,
@@ -57,6 +62,30 @@ def test_ten_languages_are_told_apart_on_new_texts(spark, model):
     assert rows(identify_languages(docs, model), "doc_id", "lang_pred") == list(enumerate(languages))
 
 
+def _decoded_plainly(model: LanguageModel, text: str) -> tuple[str, float]:
+    """A text's language and score, from a list of all its n-grams and the loss against every codeword."""
+    words = [f"\0{word}\0" for word in regex.findall(r"\p{L}+", text.lower())]
+    ngrams = [word[at : at + size] for word in words for size in NGRAM_SIZES for at in range(len(word) - size + 1)]
+    rolled = [reduce(lambda value, letter: value * int(GOLDEN) + ord(letter), ngram, len(ngram)) for ngram in ngrams]
+    buckets = mixed(np.array([value % 2**64 for value in rolled], np.uint64)) >> (64 - BUCKET_BITS)
+    losses = (np.maximum(1 - model.code * model.weights[:, buckets].mean(axis=1), 0) * model.trust).sum(axis=1)
+    return model.languages[losses.argmin()], max(1 - losses.min(), 0)
+
+
+def test_predictions_are_those_of_decoding_each_text_by_itself(spark, model):
+    chance = random.Random(3)
+    texts = [", 7 ".join(_prose(chance, lang, chance.randint(1, 9)) for lang in ALPHABETS).title() for _ in range(40)]
+    identified = identify_languages(documents(spark, enumerate(texts)), model)
+    for text, language, score in rows(identified, "text", "lang_pred", "score"):
+        assert (language, pytest.approx(score, abs=1e-4)) == _decoded_plainly(model, text)
+
+
+def test_a_tie_goes_to_the_first_language_by_name_and_is_ambiguous(spark):
+    undecided = LanguageModel(["aa", "zz"], codewords(2), np.zeros((1, 1 << BUCKET_BITS)), np.ones((2, 1)))
+    identified = identify_languages(documents(spark, [(1, "word")]), undecided)
+    assert rows(identified, "lang_pred", "ambiguous") == [("aa", True)]
+
+
 def test_odd_texts_and_an_even_mixture(spark, model):
     chance = random.Random(2)
     mixed = _prose(chance, "l0", 5000) + " " + _prose(chance, "l9", 5000)

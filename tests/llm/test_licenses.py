@@ -1,8 +1,11 @@
 """Licence scans on made-up files."""
 
+import random
+import re
+
 import pytest
 
-from martwright.llm.license_templates import NOTICES
+from martwright.llm.license_templates import NAMES, NOTICES
 from martwright.llm.licenses import index_licenses, scan_licenses
 from tests.llm.corpus import documents
 from tests.support import rows
@@ -50,6 +53,21 @@ def test_key_phrases_are_mandatory_and_other_words_only_lower_the_score(spark, i
     assert denied[1:] == reordered[1:] == ("", 0)
 
 
+def test_labels_are_those_of_trying_every_template_at_every_place(spark, index):
+    chance, patterns, texts = random.Random(0), [], []
+    for label, wording in (*NAMES, *NOTICES):
+        stretches = [re.findall("[a-z0-9]+", stretch) for stretch in re.split("[{}]", wording.lower())]
+        between = [word if n % 2 else r"\S+" for n, words in enumerate(stretches[:-1]) if n for word in words]
+        patterns.append((label, f" {' '.join(between)} "))
+        for _ in range(4):
+            edits = (chance.choices([[word], [], ["odd"], [word, word]], [20, 1, 1, 1]) for word in sum(stretches, []))
+            texts.append(" ".join(word for (edit,) in edits for word in edit))
+    texts += [" ".join(chance.sample(texts, 3)) for _ in range(40)]
+    expected = [sorted({label for label, pattern in patterns if re.search(pattern, f" {text} ")}) for text in texts]
+    found = rows(scan_licenses(documents(spark, enumerate(texts)), index), "doc_id", "labels")
+    assert found == list(enumerate(map(",".join, expected)))
+
+
 def test_a_template_without_a_key_phrase_is_refused(spark):
     with pytest.raises(ValueError, match="key phrase"):
         index_licenses(documents(spark, []), notices=[("vague", "do as you like")])

@@ -79,8 +79,8 @@ def test_empty_tables_give_empty_results(spark, data_dir, tmp_path):
         pq.write_table(schema.empty_table(), tmp_path / f"{name}.parquet")
 
     every_query = (
-        *(queries.document_languages, queries.page_verdicts, queries.formatted_conversations, queries.token_round_trips),
-        *(queries.stored_token_checksums, queries.document_toxicity, queries.benchmark_leaks),
+        *(queries.document_languages, queries.page_verdicts, queries.formatted_conversations, queries.benchmark_leaks),
+        *(queries.token_round_trips, queries.stored_token_checksums, queries.document_toxicity),
         *(queries.near_copy_classes, queries.exact_copy_groups, queries.document_licenses, corpus_pipeline.run),
         *(queries.whitened_embeddings, queries.document_token_counts, queries.hard_negative_triples),
     )

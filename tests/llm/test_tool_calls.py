@@ -69,7 +69,7 @@ def test_broken_links_are_marked_and_nothing_is_dropped(spark):
 
 
 def _one_round_at_a_time(needs: dict[str, list[str]]) -> list[str]:
-    """After each logged call, make all waiting calls that have what they need, and take their results, until none has."""
+    """After each logged call, make the waiting calls that have what they need and take their results, while any do."""
     outline, waiting = [], []
     for name in needs:
         waiting.append(name)
@@ -83,7 +83,7 @@ def test_order_across_turns_is_that_of_making_each_call_when_it_can_be_made(eith
     chance, turns, expected = random.Random(0), [], []
     for conv_id in range(30):
         names = [f"c{number}" for number in range(chance.randint(1, 9))]
-        needs = [(name, chance.sample(names[:number], min(number, chance.randrange(3)))) for number, name in enumerate(names)]
+        needs = [(name, chance.sample(names[:n], min(n, chance.randrange(3)))) for n, name in enumerate(names)]
         needs = dict(chance.sample(needs, len(needs)))
         turns += [(conv_id, turn, "assistant", call(name, *needs[name])) for turn, name in enumerate(needs)]
         turns += [(conv_id, chance.randrange(9), "tool", result(name)) for name in names]

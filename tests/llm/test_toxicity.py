@@ -61,7 +61,8 @@ def test_texts_score_as_if_every_clause_were_cut_out_and_run_through_the_transdu
     classes |= {'"': Symbol.QUOTE, ",": Symbol.PAUSE}
     texts = [" ".join(chance.sample([*classes, *".!?;", *(f"w{n}" for n in range(40))], 40)) for _ in range(200)]
     for text, *found in rows(score_toxicity(documents(spark, enumerate(texts)), ToxicityModel()), "text", *KINDS):
-        clauses = ([(classes.get(word, Symbol.WORD), 1.0) for word in part.split()] for part in re.split("[.!?;]", text))
+        parts = re.split("[.!?;]", text)
+        clauses = ([(classes.get(word, Symbol.WORD), 1.0) for word in part.split()] for part in parts)
         assert found == pytest.approx([sum(kind) for kind in zip(*(_in_turn(clause, machines) for clause in clauses))])
 
 
@@ -96,6 +97,7 @@ def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark, da
 
 def test_labels_that_reward_lone_words_leave_threats_and_aimed_insults_above_them(spark, data_dir):
     tables = (spark.read.parquet(str(data_dir / "sf0.01" / f"{name}.parquet")) for name in ("documents", "labels"))
-    rising = ["The bug is fixed.", "They said it is stupid.", "The bug is stupid.", "You are stupid.", "I will kill all of you."]
+    rising = ["The bug is fixed.", "They said it is stupid.", "The bug is stupid.", "You are stupid."]
+    rising.append("I will kill all of you.")
     scored = score_toxicity(documents(spark, enumerate(rising)), train_toxicity_model(*tables))
     assert [text for _, text in rows(scored, "score", "text")] == rising

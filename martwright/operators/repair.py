@@ -22,7 +22,6 @@ from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from martwright.operators import repair_replay
 from martwright.operators.history import HistorySpec, same_time_conflicts

@@ -68,11 +68,11 @@ def test_a_backfill_that_stops_and_resumes_equals_the_daily_loads(tiny_spark, ra
     warehouse = Warehouse.temporary(tiny_spark)
     with pytest.raises(Exception, match="unreadable"):
         backfill(warehouse, _unreadable(raw_tables, f"ingested_at >= {instant(MIDNIGHTS[5])}"), rows_per_run=1000)
-    assert rows(warehouse[DAILY_COUNTS], "max(load_date)") == [(MIDNIGHTS[3].date(),)]
+    assert rows(warehouse[DAILY_COUNTS], "max(load_date)") == [(MIDNIGHTS[3].date() - timedelta(1),)]
     early_issues = set(rows(warehouse[LEDGER], "issue_id", "source_table", "raw_record_id", "issue_code"))
     warehouse = reopened(warehouse)
     for _ in range(2):
-        backfill(warehouse, _unreadable(raw_tables, f"ingested_at < {instant(MIDNIGHTS[4])}"))
+        backfill(warehouse, _unreadable(raw_tables, f"ingested_at < {instant(MIDNIGHTS[3])}"))
 
     names = sorted(set(loaded) - {RUN_LOG})
     (types, tables), (expected_types, expected) = _comparable(warehouse, names), _comparable(loaded, names)

@@ -128,11 +128,18 @@ def test_a_rollback_leaves_what_a_load_of_the_remaining_rows_gives(spark, tmp_pa
     remaining = {feed.raw: raw_tables[feed.raw].where("batch_id NOT LIKE '2025-1%'") for feed in FEEDS}
     rolled_back, fresh = Warehouse.temporary(spark), Warehouse.temporary(spark)
     concurrently(spark, [lambda: load_warehouse(rolled_back, raw_tables), lambda: load_warehouse(fresh, remaining)])
+    keyed = "customer_id", "valid_from", "customer_sk"
+    old_keys = {row[:2]: row for row in rows(rolled_back[DIM_CUSTOMER], *keyed)}
     roll_back(rolled_back, raw_tables, "2025-1")
+    fresh_keys = rows(fresh[DIM_CUSTOMER], *keyed)
+    assert rows(rolled_back[DIM_CUSTOMER], *keyed) == [old_keys.get(row[:2], row) for row in fresh_keys]
 
     def comparable(stored):
         times = ("detected_at", "resolved_at", "staged_at", "loaded_at", "created_at", "updated_at")
         tables = {name: stored[name] for name in set(fresh) - {RUN_LOG}}
+        starts = stored[DIM_CUSTOMER].selectExpr("customer_sk", "valid_from AS period_start")
+        for name in (name for name in tables if "customer_sk" in tables[name].columns):
+            tables[name] = tables[name].join(starts, "customer_sk", "left").drop("customer_sk")
         generated = ("fact_sk", "product_sk", "seller_sk", "issue_id", "previous_order_id", *times)
         kept = {name: [c for c in table.columns if not c.endswith(generated)] for name, table in tables.items()}
         return contents({name: tables[name].select(*kept[name]) for name in tables}, tables)

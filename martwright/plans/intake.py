@@ -1,5 +1,6 @@
 """From raw rows to staged versions: record issues, leave out rejected rows, hold children without a parent."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
 from datetime import datetime
 from functools import partial
@@ -13,7 +14,7 @@ from martwright.operators.quality import RAW_ID, RECORD_ID, ledger_entries, reje
 from martwright.operators.staging import REJECTED, own_issues
 from martwright.plans.ledger import append_entries, record_issues, resolve_order_warnings
 from martwright.plans.links import CHILDREN, landed_children, sold_lines
-from martwright.plans.progress import Changes, take_changes
+from martwright.plans.progress import take_changes
 from martwright.retail.feeds import ORDER_ITEMS, ORDERS, RETURNS, Feed
 from martwright.retail.issues import order_warnings, return_standing, sale_issues
 from martwright.session import concurrently
@@ -21,6 +22,9 @@ from martwright.sources.id_ranges import ALL, Ids, Scope, onward
 from martwright.sources.scratch import materialize
 from martwright.sources.warehouse import Draft, Tables, Written
 
+# Work that needs only the staged rows. It runs while the ledger and the held rows are still being written.
+type Meanwhile = Sequence[Callable[[], object]]
+
 
 @dataclass(frozen=True)
 class Arrivals:
@@ -145,9 +149,13 @@ def _write_by_fate(draft: Draft, feed: Feed, rows: DataFrame) -> _Fates:
     return _Fates(*draft.write_parts(feed.staged, rows, fate, (part.name for part in fields(_Fates)), feed.key))
 
 
-def _admit(draft: Draft, feed: Feed, fates: _Fates) -> None:
-    """Add rows to the staged and the held table. A held folder is written anew only if one of its rows leaves it."""
+def _admit(draft: Draft, feed: Feed, fates: _Fates, meanwhile: Meanwhile) -> None:
     draft.append(feed.staged, (fates.staged + fates.released).select(*feed.staged_columns))
+    concurrently(draft.spark, [partial(_hold, draft, feed, fates), *meanwhile])
+
+
+def _hold(draft: Draft, feed: Feed, fates: _Fates) -> None:
+    """Bring the held table up to date. A folder is written anew only if one of its rows leaves it."""
     if (leaving := fates.released + fates.dismissed).folders:
         draft.remove(feed.held, leaving.rows, RAW_ID, Ids(leaving.rows, feed.parent_key))
     if feed.parent and (fates.held.folders or feed.held not in draft):
@@ -162,11 +170,13 @@ def check_and_stage(
     parents: DataFrame | None = None,
     landed_orders: DataFrame | None = None,
     new_parents: DataFrame | None = None,
+    meanwhile: Meanwhile = (),
 ) -> None:
     """Parse new raw rows once, and from that one pass record their issues and stage, hold or reject them.
 
     `parents` and `landed_orders` hold at least the staged and the landed orders that the rows name. Held rows whose
-    parent is among `new_parents` are staged too. Returns go through `check_and_stage_returns` instead.
+    parent is among `new_parents` are staged too, and the warnings of such lines are resolved. Returns go through
+    `check_and_stage_returns` instead.
     """
     checked = _with_waiting(draft, feed, feed.checked_rows(raw, instant(now)), parents, new_parents)
     fates = _write_by_fate(draft, feed, checked)
@@ -175,8 +185,14 @@ def check_and_stage(
     if feed.cross_checked:
         entries.append(order_warnings(feed, new.rows, landed_orders, now))
         draft.append(feed.landed, new.select(*feed.landed_columns))
-    steps = partial(_admit, draft, feed, fates), partial(append_entries, draft, feed, union_all(entries))
-    concurrently(draft.spark, steps)
+
+    def record() -> None:
+        if feed is ORDER_ITEMS and new_parents is not None and feed.ledger in draft:
+            lines = CHILDREN[feed].follow(draft, Ids(new_parents, feed.parent_key))
+            resolve_order_warnings(draft, new_parents, now, Ids(lines, feed.key))
+        append_entries(draft, feed, union_all(entries))
+
+    _admit(draft, feed, fates, [record, *meanwhile])
 
 
 def standing_of_lines(tables: Tables, lines: Scope, items: DataFrame) -> DataFrame:
@@ -186,7 +202,12 @@ def standing_of_lines(tables: Tables, lines: Scope, items: DataFrame) -> DataFra
 
 
 def check_and_stage_returns(
-    draft: Draft, raw: DataFrame, now: datetime, changed_items: DataFrame | None, all_lines: bool = False
+    draft: Draft,
+    raw: DataFrame,
+    now: datetime,
+    changed_items: DataFrame | None,
+    all_lines: bool = False,
+    meanwhile: Meanwhile = (),
 ) -> None:
     """Judge the lines that have a new raw return or are among the changed sales, and stage the returns that stand.
 
@@ -207,7 +228,7 @@ def check_and_stage_returns(
     issues = union_all([own_issues(landed.rows, RETURNS.record_id), sale_issues(standing, ledger)])
     refused = rejections(record_issues(draft, RETURNS, issues, now, records))
     rows = _with_waiting(draft, RETURNS, new.drop(REJECTED), standing.where("sold IS NOT NULL"), changed_items)
-    _admit(draft, RETURNS, _write_by_fate(draft, RETURNS, flag_keys(rows, refused, RAW_ID, REJECTED)))
+    _admit(draft, RETURNS, _write_by_fate(draft, RETURNS, flag_keys(rows, refused, RAW_ID, REJECTED)), meanwhile)
 
 
 def release_held(draft: Draft, feed: Feed, parents: DataFrame) -> None:
@@ -216,28 +237,21 @@ def release_held(draft: Draft, feed: Feed, parents: DataFrame) -> None:
     draft.remove(feed.held, draft.append(feed.staged, draft.having(feed.held, arrived)), RAW_ID, arrived)
 
 
-def take_in(draft: Draft, feed: Feed, arrivals: Arrivals, now: datetime) -> None:
+def take_in(draft: Draft, feed: Feed, arrivals: Arrivals, now: datetime, meanwhile: Meanwhile = ()) -> None:
     """Check and stage a feed's arrivals, and revisit the earlier rows that they or new parents affect.
 
     Of every stored table, only the ranges of the ids that the arrivals and the new parents name are read.
     """
     parents = take_changes(draft, feed.staged, [feed.parent] if feed.parent else [])
+    raw, new_parents = arrivals.rows, parents.rows.get(feed.parent)
     if feed.staged in draft and not arrivals.count and not parents:
-        return
-    if feed is RETURNS:
-        check_and_stage_returns(draft, arrivals.rows, now, parents.rows.get(feed.parent), parents.start_over)
+        concurrently(draft.spark, meanwhile)
+    elif feed is RETURNS:
+        check_and_stage_returns(draft, raw, now, new_parents, parents.start_over, meanwhile)
     elif feed.cross_checked:
-        _take_in_by_order(draft, feed, arrivals.rows, parents, now)
+        named = ALL if parents.start_over else Ids(raw.selectExpr(f"{as_id('order_id')} AS order_id"), "order_id")
+        staged = draft.near(feed.parent, named) if feed.parent else None
+        landed = draft.near(ORDERS.landed, named) if feed in (ORDERS, ORDER_ITEMS) and ORDERS.landed in draft else None
+        check_and_stage(draft, feed, raw, now, staged, landed, new_parents, meanwhile)
     else:
-        check_and_stage(draft, feed, arrivals.rows, now)
-
-
-def _take_in_by_order(draft: Draft, feed: Feed, raw: DataFrame, orders: Changes, now: datetime) -> None:
-    named = ALL if orders.start_over else Ids(raw.selectExpr(f"{as_id('order_id')} AS order_id"), "order_id")
-    staged = draft.near(feed.parent, named) if feed.parent else None
-    landed = draft.near(ORDERS.landed, named) if feed in (ORDERS, ORDER_ITEMS) and ORDERS.landed in draft else None
-    new_orders = orders.rows.get(feed.parent)
-    if feed is ORDER_ITEMS and orders and feed.landed in draft:
-        arrived = onward(named, new_orders, "order_id")
-        resolve_order_warnings(draft, new_orders, now, onward(arrived, CHILDREN[feed].follow(draft, arrived), feed.key))
-    check_and_stage(draft, feed, raw, now, staged, landed, new_orders)
+        check_and_stage(draft, feed, raw, now, meanwhile=meanwhile)

@@ -27,7 +27,7 @@ from martwright.retail.dimensions import (
     OverwrittenDimension,
 )
 from martwright.retail.facts import FACTS, ITEM_FACT, ORDER_FACT, RETURN_FACT, Fact
-from martwright.retail.feeds import CUSTOMERS, FEEDS, LEDGER, ORDER_CHILDREN, ORDERS, RETURNS, Feed, open_input
+from martwright.retail.feeds import CUSTOMERS, FEEDS, LEDGER, ORDER_CHILDREN, ORDERS, Feed, open_input
 from martwright.session import concurrently, once
 from martwright.sources.scratch import scratch_scope
 from martwright.sources.warehouse import Draft, Tables, Warehouse
@@ -75,27 +75,28 @@ class Load:
         """Take in the feeds of some facts and bring the facts up to date, once `dimensions` has readied those."""
         dimensions, current_orders = once(dimensions), once(self._current_orders)
 
-        def child(fact: Fact) -> None:
-            self.take_in(fact.feed)
+        def refresh(fact: Fact, draft: Draft) -> None:
             current_orders()
             dimensions()
-            self._fact(fact)
+            refresh_fact(draft, fact, self.now, self.strict)
+
+        def child(fact: Fact) -> None:
+            self.take_in(fact.feed, partial(refresh, fact))
             if fact is ITEM_FACT and RETURN_FACT in facts:
-                self.take_in(RETURNS)
-                self._fact(RETURN_FACT)
+                child(RETURN_FACT)
 
         def orders_and_children() -> None:
             self.take_in(ORDERS)
             self._together(current_orders, *(partial(child, fact) for fact in facts if fact.feed in ORDER_CHILDREN))
 
         self._together(dimensions, orders_and_children)
-        self._together(self._links, *(partial(self._fact, fact) for fact in facts if fact is ORDER_FACT))
+        self._together(self._links, *([self._order_fact] if ORDER_FACT in facts else []))
 
-    def take_in(self, feed: Feed) -> None:
-        """Check and stage what is new in a feed."""
+    def take_in(self, feed: Feed, *onward: Callable[[Draft], object]) -> None:
+        """Check and stage what is new in a feed. Onward steps start once it is staged, and are published with it."""
         with self.warehouse.publishing() as draft:
             arrivals = arrivals_of(draft, feed, self.raw_tables)
-            take_in(draft, feed, arrivals, self.now)
+            take_in(draft, feed, arrivals, self.now, [partial(step, draft) for step in onward])
         self.rows_taken[feed.name] = arrivals.count
 
     def _together(self, *steps: Callable[[], object]) -> None:
@@ -129,9 +130,9 @@ class Load:
                     customers.drain_queue(draft, CUSTOMERS.staged, run.started_at)
                 customers.note_staging_taken(draft)
 
-    def _fact(self, fact: Fact) -> None:
+    def _order_fact(self) -> None:
         with self.warehouse.publishing() as draft:
-            refresh_fact(draft, fact, self.now, self.strict)
+            refresh_fact(draft, ORDER_FACT, self.now, self.strict)
 
 
 def mark_up_to_date(draft: Draft, as_in: Tables | None = None) -> None:

@@ -23,7 +23,7 @@ from martwright.llm.toxicity import score_toxicity, train_toxicity_model
 from martwright.llm.url_rules import index_rules, judge_urls, rule_table
 from martwright.llm.vectors import quantised
 from martwright.llm.whitening import fit_whitening, identity_error, whiten
-from martwright.sources.scratch import scratch_location
+from martwright.sources.scratch import materialize, scratch_location
 
 TOKENIZER = "byte_bpe_50k.json"
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
@@ -153,6 +153,7 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """
     embeddings = table(spark, folder, "embeddings")
     vectors = embeddings.select("vec_id", quantised(F.col("embedding"), 64, 1_000_000).alias("embedding"))
+    vectors = materialize(vectors, "whole_embeddings")
     model = fit_whitening(vectors, n_components=32)
     n, sums = F.lit(model.n).cast("long"), F.lit(list(map(str, model.sums))).try_cast("array<long>")
     gaps = F.zip_with("embedding", sums, lambda x, total: F.try_subtract(F.try_multiply(n, x), total))

@@ -24,7 +24,7 @@ from pyspark.sql.types import IntegralType
 
 from martwright.llm.arrays import bounds_of
 from martwright.llm.runtime import prepare
-from martwright.llm.vectors import as_matrix, is_usable, usual_length
+from martwright.llm.vectors import as_matrix, is_finite, is_usable, usual_length
 
 ROUNDOFF = np.finfo(float).eps / 2
 
@@ -68,27 +68,28 @@ def solve_triangular(rows: np.ndarray, upper: np.ndarray) -> np.ndarray:
     return np.hstack([left, right])
 
 
-def _usable(rows: DataFrame, column: str, length: int) -> DataFrame:
+def _of_length(rows: DataFrame, column: str, length: int) -> DataFrame:
     prepare(rows.sparkSession)
-    return rows.select(F.col(column).alias("vector")).where(is_usable(F.col("vector"), length))
+    return rows.select(F.col(column).alias("vector")).where(F.size("vector") == length)
 
 
 def _count_and_sums(vectors: DataFrame) -> tuple[int, list[int | float]]:
     is_integral = isinstance(vectors.schema["vector"].dataType.elementType, IntegralType)
     kind, number = ("decimal(20,0)", int) if is_integral else ("double", float)
-    entries = vectors.select(F.posexplode("vector")).groupBy("pos")
+    entries = vectors.where(is_finite(F.col("vector"))).select(F.posexplode("vector")).groupBy("pos")
     totals = sorted(entries.agg(F.count("*").alias("n"), F.sum(F.col("col").cast(kind)).alias("total")).collect())
     return totals[0].n if totals else 0, [number(row.total) for row in totals]
 
 
 def _gram(vectors: DataFrame, length: int, mapped: Callable[[np.ndarray], np.ndarray], width: int) -> np.ndarray:
-    """One pass: the Gram matrix of the vectors once they are `mapped` to `width` columns. Spark adds up the parts."""
+    """One pass: the Gram matrix of the finite vectors, `mapped` to `width` columns. Spark adds up the parts."""
     upper = np.triu_indices(width)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = np.zeros((width, width))
         for batch in batches:
-            rows = mapped(as_matrix(batch["vector"], length))
+            matrix = as_matrix(batch["vector"], length)
+            rows = mapped(matrix[np.isfinite(matrix).all(axis=1)])
             part += rows.T @ rows
         yield pa.record_batch({"cell": np.arange(len(upper[0])), "value": part[upper]})
 
@@ -129,7 +130,7 @@ def fit_whitening(rows: DataFrame, column: str = "embedding", n_components: int
     row or equal rows give none; nor do vectors whose squares overflow. Tied components span their space in any way.
     """
     length = usual_length(rows, F.col(column))
-    vectors = _usable(rows, column, length)
+    vectors = _of_length(rows, column, length)
     n, sums = _count_and_sums(vectors)
     if not n:
         return Whitening(0, (), np.zeros((0, 0)), np.zeros(0), 0.0, 0)
@@ -166,7 +167,7 @@ def identity_error(rows: DataFrame, model: Whitening, column: str = "embedding")
     def beside_ones(vectors: np.ndarray) -> np.ndarray:
         return np.column_stack([np.ones(len(vectors)), model.transform(vectors)])
 
-    gram = _gram(_usable(rows, column, length), length, beside_ones, 1 + width)
+    gram = _gram(_of_length(rows, column, length), length, beside_ones, 1 + width)
     if not gram[0, 0]:
         return 0.0
     moments = gram / gram[0, 0]

@@ -133,12 +133,10 @@ def _messages(turns: DataFrame, tools: Tools, max_depth: int) -> DataFrame:
         for batch in small_slices(pa.record_batch(list(columns), ["role", "text"]) for columns in batches):
             yield pa.array([split_turn(*turn.values(), tools, max_depth) for turn in batch.to_pylist()], arrow_type)
 
-    pieces = turns.select(
-        F.struct("conv_id").alias("conversation"),
-        "turn",
-        F.xxhash64(F.to_json(F.struct("role", "text"))).alias("tie"),
-        F.posexplode(split("role", "text")).alias("piece", "message"),
-    )
+    # Hashed in a step of its own, or a turn's whole text would be hashed again for each of its messages.
+    tie = F.xxhash64(F.to_json(F.struct("role", "text")))
+    hashed = turns.select(F.struct("conv_id").alias("conversation"), "turn", tie.alias("tie"), "role", "text")
+    pieces = hashed.select("conversation", "turn", "tie", F.posexplode(split("role", "text")).alias("piece", "message"))
     place = "struct(struct(turn, tie, message.layer, 0L AS delay) AS step, piece) AS place"
     return materialize(pieces.selectExpr("conversation", place, "message.*").drop("layer"), "messages")
 

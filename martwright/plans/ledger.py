@@ -12,7 +12,7 @@ from martwright.operators.quality import ISSUE_KEY, RAW_ID, RECORD_ID, ledger_en
 from martwright.operators.versions import number_in_block
 from martwright.retail.feeds import ORDER_ITEMS, Feed
 from martwright.retail.issues import AWAITS_ORDER, CROSS_ROW_CODES, resolve_missing_orders
-from martwright.sources.id_ranges import ALL, Scope, declared_width
+from martwright.sources.id_ranges import ALL, Scope
 from martwright.sources.scratch import materialize
 from martwright.sources.warehouse import Draft
 
@@ -22,7 +22,7 @@ def append_entries(draft: Draft, feed: Feed, entries: DataFrame) -> DataFrame:
     if RECORD_ID not in entries.columns:
         entries = entries.selectExpr("*", f"CAST(NULL AS bigint) AS {RECORD_ID}")
     numbered = number_in_block(entries, "issue_id", draft.warehouse.next_number())
-    written = draft.write(feed.ledger, numbered, RECORD_ID, declared_width(draft.spark, feed.key))
+    written = draft.write(feed.ledger, numbered, RECORD_ID, like=feed.key)
     return draft.append(feed.ledger, written)
 
 

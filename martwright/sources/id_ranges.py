@@ -1,15 +1,17 @@
 """How tables are partitioned by id, and where in them a set of ids lies.
 
-Source systems hand out ids in runs, so a day's rows and corrections fall in few ranges. A range holds a declared number
+Source systems hand out ids in runs, so a day's rows and corrections fall in few ranges. A range holds a certain number
 of consecutive ids, fixed when its table is first written. A growing table gets more ranges, never larger ones, so what
 a correction reads and rewrites does not depend on the table's size, and there is no layout to keep up.
 
-The default suits ids that count up. Where they lie far apart, as hashes do, declare a width that holds a few million.
+The default width suits ids that count up. Ids that lie far apart, as hashes do, would each get a range to themselves.
+So unless a width is declared, the first rows of a table are measured if their ids reach beyond the first few ranges.
 """
 
 from copy import copy
 from functools import cache
-from itertools import batched
+from itertools import batched, pairwise
+from statistics import median_low
 from typing import Self
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -19,6 +21,13 @@ from martwright.sources.scratch import materialize
 
 IDS_PER_RANGE = "spark.martwright.idsPerRange"
 DEFAULT_IDS_PER_RANGE = 1 << 22
+MAX_IDS_PER_RANGE = 1 << 62
+
+# Ids within this many default ranges of zero cannot make many folders, however thinly they lie, and are not measured.
+NEAR_RANGES = 16
+
+# The ids are cut into this many equal shares to measure how far apart they lie.
+MEASURED_SHARES = 64
 
 # Up to this many ids are named to a scan one by one, so that Bloom filters and dictionaries can skip row groups.
 LISTED_IDS = 1000
@@ -30,10 +39,24 @@ MAX_SPANS = 16
 FEW_IDS = 1_000_000
 
 
-def declared_width(spark: SparkSession, column: str) -> int:
-    """The ids per range of a new table: `spark.martwright.idsPerRange.<column>`, or else that setting for all."""
-    for_all = spark.conf.get(IDS_PER_RANGE, str(DEFAULT_IDS_PER_RANGE))
-    return int(spark.conf.get(f"{IDS_PER_RANGE}.{column}", for_all))
+def declared_width(spark: SparkSession, column: str) -> int | None:
+    """The ids per range that `spark.martwright.idsPerRange.<column>` asks for, or else that setting for all."""
+    declared = spark.conf.get(f"{IDS_PER_RANGE}.{column}", None) or spark.conf.get(IDS_PER_RANGE, None)
+    return int(declared) if declared else None
+
+
+def measured_width(rows: DataFrame, column: str) -> int:
+    """A width at which ids that lie as far apart as these fill a range as well as consecutive ones do by default.
+
+    The distance is taken from the middle one of many shares of the distinct ids, so a hot id, stray ids, and the
+    distances between the sequences of several source systems do not count.
+    """
+    ids = rows.select(column).where(f"{column} IS NOT NULL").distinct()
+    shares = [number / MEASURED_SHARES for number in range(MEASURED_SHARES + 1)]
+    count, quantiles = ids.select(F.count("*"), F.percentile_approx(column, shares)).first()
+    spans = [high - low for low, high in pairwise(quantiles or ()) if low < high]
+    distance = median_low(spans) * len(spans) // count if spans else 1
+    return min(DEFAULT_IDS_PER_RANGE << (distance // 2).bit_length(), MAX_IDS_PER_RANGE)
 
 
 def range_of(column: str | None, width: int | None) -> str:
@@ -41,6 +64,12 @@ def range_of(column: str | None, width: int | None) -> str:
     return f"{column} DIV {width}" if width else "0L"
 
 
+def near_range_of(column: str) -> str:
+    """SQL for the default range of an id, but `NEAR_RANGES` for all ids that lie further out."""
+    default = range_of(column, DEFAULT_IDS_PER_RANGE)
+    return f"if(abs({default}) >= {NEAR_RANGES}, {NEAR_RANGES}, {default})"
+
+
 class Ids:
     """The values, null included, in a column of some rows. Spark is asked where they lie only if that matters."""
 

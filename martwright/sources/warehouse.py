@@ -25,7 +25,17 @@ from martwright.operators.joins import Key, key_columns, union_all
 from martwright.operators.versions import latest_version
 from martwright.session import configure
 from martwright.sources.files import Folder
-from martwright.sources.id_ranges import ALL, Ids, Scope, declared_width, range_of
+from martwright.sources.id_ranges import (
+    ALL,
+    DEFAULT_IDS_PER_RANGE,
+    NEAR_RANGES,
+    Ids,
+    Scope,
+    declared_width,
+    measured_width,
+    near_range_of,
+    range_of,
+)
 from martwright.sources.scratch import scratch_location
 
 RECORDS = "_published"
@@ -104,6 +114,11 @@ class Table:
     def ranges(self) -> set[int | None]:
         return set(map(_range, self.folders))
 
+    @property
+    def has_ids(self) -> bool:
+        """Whether a row is filed under an id. Until then its folders fit any width."""
+        return bool(self.by) and any(_range(folder) is not None for folder in self.folders)
+
     @property
     def is_small(self) -> bool:
         """Whether all its ids lie in one range, so that reading it costs less than asking which rows are wanted."""
@@ -163,6 +178,11 @@ class Tables(Mapping[str, DataFrame]):
             raise MissingTable(f"{self.folder.location} has no table {name}.")
         return self._tables[name]
 
+    def width_of(self, column: str) -> int | None:
+        """The ids per range for a new table: as declared, or else as in the tables that hold such ids, if any do."""
+        in_use = (table.width for table in self.stored().values() if table.by == column and table.has_ids)
+        return declared_width(self.spark, column) or max(in_use, default=None)
+
     def since(self, name: str, load_id: int) -> DataFrame:
         """The rows that later loads than the given one have added or changed."""
         table = self.table(name)
@@ -222,35 +242,58 @@ class Draft(Tables):
         self.marks.update(marks)
 
     def write_parts(
-        self, name: str, rows: DataFrame, part: str, parts: Iterable[str], by: str | None, width: int | None = None
+        self, name: str, rows: DataFrame, part: str, parts: Iterable[str], by: str | None, like: str | None = None
     ) -> list[Written]:
         """Put rows on storage in one pass, apart for each of the values in `parts` that a SQL expression takes.
 
-        Their ranges are as wide as the table's, if it exists, or else as given or as declared for the column.
+        Their ranges are as wide as the table's, if it holds ids, or else have the `width_of` the column, or of the one
+        that it is `like`. If there is none, the rows' own ids decide.
         """
-        root, columns = f"{name}/{self.load_id:08}-{uuid4().hex}", dict(rows.dtypes)
+        columns = dict(rows.dtypes)
         stamp = [] if columns.pop(LOAD_ID, None) else [f"{self.load_id}L AS {LOAD_ID}"]
-        if name in self and self.table(name).by == by:
-            width = self.table(name).width
-        width = by and (width or declared_width(self.spark, by))
-        placed = rows.selectExpr("*", *stamp, f"{part} AS part", f"{range_of(by, width)} AS id_range")
+        rows, table = rows.selectExpr("*", *stamp, f"{part} AS part"), self._tables.get(name)
+        width = table.width if table and table.by == by and table.has_ids else by and self.width_of(like or by)
+        if by and not width:
+            leaves, width = self._place_first(name, rows, by)
+        else:
+            leaves = self._place(self._new_root(name), rows, by, range_of(by, width))
+        of_parts = (tuple(leaf for leaf in leaves if f"/part={value}/" in leaf) for value in parts)
+        return [Written(self, folders, columns, by, width) for folders in of_parts]
+
+    def _new_root(self, name: str) -> str:
+        return f"{name}/{self.load_id:08}-{uuid4().hex}"
+
+    def _place(self, root: str, rows: DataFrame, by: str | None, id_range: str) -> list[str]:
+        placed = rows.selectExpr("*", f"{id_range} AS id_range")
         if by and int(self.spark.conf.get("spark.sql.shuffle.partitions")) > FEW_TASKS:
             placed = placed.hint("rebalance", "part", "id_range").sortWithinPartitions("part", "id_range", by)
         options = BLOOM_FILTERS | {f"parquet.bloom.filter.enabled#{by}": True} if by else {}
         placed.write.options(**options).partitionBy("part", "id_range").parquet(self.folder / root)
-        leaves = self.folder.matching(f"{root}/{_LEAVES}")
-        of_parts = (tuple(leaf for leaf in leaves if leaf.startswith(f"{root}/part={value}/")) for value in parts)
-        return [Written(self, folders, columns, by, width) for folders in of_parts]
+        return self.folder.matching(f"{root}/{_LEAVES}")
+
+    def _place_first(self, name: str, rows: DataFrame, by: str) -> tuple[list[str], int]:
+        """Write rows whose ids nothing is known about, and return their folders and width.
+
+        The rows are computed once. Only if ids lie far out are they read back, measured and written again.
+        """
+        root = self._new_root(name)
+        leaves = self._place(root, rows, by, near_range_of(by))
+        if NEAR_RANGES not in map(_range, leaves):
+            return leaves, DEFAULT_IDS_PER_RANGE
+        stored = self.spark.read.schema(rows.schema).parquet(self.folder / root).select(*rows.columns)
+        width = measured_width(stored, by)
+        log.info("Measured a width of %d for %s in %s. Declaring one saves writing those rows twice.", width, by, name)
+        return self._place(self._new_root(name), stored, by, range_of(by, width)), width
 
     def write_apart(self, name: str, rows: DataFrame, aside: str, by: str | None = None) -> list[Written]:
         """Put on storage, in one pass, the rows that do not meet a SQL condition and those that do."""
         return self.write_parts(name, rows, f"if({aside}, 'aside', 'kept')", ["kept", "aside"], by)
 
-    def write(self, name: str, rows: DataFrame | Written, by: str | None = None, width: int | None = None) -> Written:
+    def write(self, name: str, rows: DataFrame | Written, by: str | None = None, like: str | None = None) -> Written:
         """Put rows on storage, partitioned like the table if it exists, without adding them to it."""
         if isinstance(rows, Written):
             return rows
-        return self.write_parts(name, rows, "'kept'", ["kept"], self.table(name).by if name in self else by, width)[0]
+        return self.write_parts(name, rows, "'kept'", ["kept"], self.table(name).by if name in self else by, like)[0]
 
     def replace(self, name: str, rows: DataFrame | Written, by: str | None = None) -> DataFrame:
         """Make the rows the table's whole content, and return them as stored."""
@@ -343,7 +386,11 @@ class Draft(Tables):
         written, table = self.write(name, rows), self.table(name)
         if lacking := table.columns.items() - written.columns.items():
             raise SchemaMismatch(f"Rows for {name} lack the columns {sorted(lacking)}.")
-        return written if (written.by, written.width) == (table.by, table.width) else self.write(name, written.rows)
+        if written.by != table.by or written.width != table.width and table.has_ids:
+            written = self.write(name, written.rows)
+        if written.width != table.width:
+            self._tables[name] = replace(table, width=written.width)
+        return written
 
 
 class Warehouse(Tables):

@@ -29,14 +29,14 @@ CHOICES = {
 }
 
 
-def _text(chance: random.Random, feed: Feed, field: str, landed: datetime) -> str | None:
+def _text(chance: random.Random, feed: Feed, field: str, landed: datetime, id_step: int) -> str | None:
     read = feed.fields[field]
     if chance.random() < 0.02:
         return chance.choice(DIRT)
     if field in CHOICES:
         return chance.choice(CHOICES[field])
     if read is as_id:
-        return chance.choice(["", "", "", " 00", "+"]) + str(chance.randrange(DISTINCT_IDS.get(field, 200)))
+        return chance.choice(["", "", "", " 00", "+"]) + str(id_step * chance.randrange(DISTINCT_IDS.get(field, 200)))
     if read is as_money:
         return chance.choice(["10", "0.005", "19.99", "-0.0"])
     if read is as_quantity:
@@ -47,13 +47,13 @@ def _text(chance: random.Random, feed: Feed, field: str, landed: datetime) -> st
     return "same"
 
 
-def write_feeds(folder: Path, seed: int, days: int = 364) -> None:
+def write_feeds(folder: Path, seed: int, days: int = 364, id_step: int = 1) -> None:
     """Write all eight feeds. Landing days follow the raw ids only roughly, and the first ids are negative."""
     chance = random.Random(seed)
     for feed in FEEDS:
         count = ROWS.get(feed.name, 500)
         landings = [YEAR + timedelta((days - 4) * row // count + chance.randrange(5)) for row in range(count)]
-        texts = {name: [_text(chance, feed, name, landed) for landed in landings] for name in feed.fields}
+        texts = {name: [_text(chance, feed, name, landed, id_step) for landed in landings] for name in feed.fields}
         table = {
             "raw_record_id": range(-30, 3 * count - 30, 3),
             **texts,

@@ -41,9 +41,10 @@ def _on(tables: str, *queries):
 
 @pytest.fixture(scope="module")
 def folders(data_dir, tmp_path_factory):
-    random_feeds = tmp_path_factory.mktemp("chaos")
+    random_feeds, scattered_feeds = tmp_path_factory.mktemp("chaos"), tmp_path_factory.mktemp("scattered")
     chaos.write_feeds(random_feeds, seed=1)
-    return {"shared": data_dir / "sf0.01", "random": random_feeds}
+    chaos.write_feeds(scattered_feeds, seed=2, id_step=1 << 55)
+    return {"shared": data_dir / "sf0.01", "random": random_feeds, "scattered": scattered_feeds}
 
 
 @pytest.fixture(scope="module")
@@ -108,7 +109,14 @@ def test_arrival_ids_rise_with_landing_time(result):
     assert all(earlier < later for earlier, later in pairwise([0, *ids]))
 
 
-@pytest.mark.parametrize(("query", "tables"), _on("random", *ORDER_SENSITIVE) + _on("shared", *_queries_with_sql()))
+@pytest.mark.parametrize(
+    ("query", "tables"),
+    [
+        *_on("scattered", loads.run_warehouse_increment),
+        *_on("random", *ORDER_SENSITIVE),
+        *_on("shared", *_queries_with_sql()),
+    ],
+)
 def test_query_matches_its_sql(result, folders, query, tables):
     expected = database(folders[tables]).sql(_sql(query)).to_arrow_table()
     assert expected.num_rows > 0

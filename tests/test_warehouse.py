@@ -8,7 +8,7 @@ import pytest
 from martwright.errors import ConcurrentWriter, SchemaMismatch
 from martwright.plans.progress import take_changes
 from martwright.session import concurrently
-from martwright.sources.id_ranges import IDS_PER_RANGE, LISTED_IDS, Ids
+from martwright.sources.id_ranges import DEFAULT_IDS_PER_RANGE, IDS_PER_RANGE, LISTED_IDS, Ids, measured_width
 from martwright.sources.scratch import materialize, scratch_scope, shared_folder
 from martwright.sources.warehouse import Warehouse
 from tests.support import frame, reopened, rows
@@ -117,6 +117,45 @@ def test_a_correction_rewrites_no_more_when_the_table_is_ten_times_as_large(rang
     assert rewritten_bytes("large", 20) == pytest.approx(rewritten_bytes("small", 2), rel=0.01)
 
 
+@pytest.mark.parametrize(
+    ("ids", "times_default"),
+    [
+        pytest.param("id + 9000000000000000000", 1, id="counting up from far out"),
+        pytest.param("id % 5 * 1000000000000 + id DIV 5", 1, id="a sequence per source"),
+        pytest.param("if(id % 10 = 0, xxhash64(id), id)", 1, id="stray ids"),
+        pytest.param("if(id < 40000, 7, id * 1500)", 1024, id="far apart with a hot id"),
+        pytest.param("xxhash64(id)", 2**40, id="hashes"),
+        pytest.param("if(id = 0, 9000000000, NULL)", 1, id="one id"),
+        pytest.param("bigint(NULL)", 1, id="no id"),
+    ],
+)
+def test_the_measured_width_follows_the_usual_distance_between_ids(spark, ids, times_default):
+    table = spark.range(0, 50_000, 1, 2).selectExpr(f"{ids} AS id")
+    assert measured_width(table, "id") == times_default * DEFAULT_IDS_PER_RANGE
+
+
+def test_hashed_ids_share_a_few_ranges_even_in_a_table_that_began_without_ids(warehouse, prices):
+    hashed = warehouse.spark.range(0, 5000, 1, 2).selectExpr("xxhash64(id) AS id", "id AS price")
+    corrected = hashed.where("price = 7").selectExpr("id", "-price AS price")
+    with warehouse.publishing() as draft:
+        draft.append("a", prices((None, 5000)), by="id")
+        draft.upsert("a", hashed, "id")
+        draft.upsert("a", corrected, "id")
+        draft.append("b", corrected, by="id")
+    stored = reopened(warehouse)
+    assert stored.table("a").ranges == {None, -1, 0, 1}
+    assert rows(stored["a"], "price") == [(price,) for price in (-7, *range(7), *range(8, 5001))]
+    assert rows(stored.having("a", Ids(corrected, "id")), "price") == [(-7,)]
+    assert stored.table("b").width == stored.table("a").width
+    assert not [path for path in stored.unused_paths() if path.startswith(stored.folder / "b/")]
+
+
+def test_ids_near_zero_are_written_once(warehouse, prices):
+    with warehouse.publishing() as draft:
+        draft.append("a", prices((1, 10), (None, 20), (-3 * DEFAULT_IDS_PER_RANGE, 30)), by="id")
+    assert (warehouse.table("a").ranges, warehouse.unused_paths()) == ({0, None, -3}, [])
+
+
 @pytest.mark.parametrize("count", [3, LISTED_IDS + 1], ids=["listed", "spans"])
 def test_wanted_ids_reach_the_scan(ranged, count, capsys):
     with ranged.publishing() as draft:

@@ -22,7 +22,7 @@ from martwright.llm.tool_calls import Tools, link_tool_calls, serialise_conversa
 from martwright.llm.toxicity import score_toxicity, train_toxicity_model
 from martwright.llm.url_rules import index_rules, judge_urls, rule_table
 from martwright.llm.vectors import quantised
-from martwright.llm.whitening import fit_whitening, identity_error, whiten
+from martwright.llm.whitening import fit_whitening, identity_error, whiten, whole_deviation
 from martwright.sources.scratch import materialize, scratch_location
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -155,14 +155,13 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     vectors = embeddings.select("vec_id", quantised(F.col("embedding"), 64, 1_000_000).alias("embedding"))
     vectors = materialize(vectors, "whole_embeddings")
     model = fit_whitening(vectors, n_components=32)
-    n, sums = F.lit(model.n).cast("long"), F.lit(list(map(str, model.sums))).try_cast("array<long>")
-    gaps = F.zip_with("embedding", sums, lambda x, total: F.try_subtract(F.try_multiply(n, x), total))
-    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
-    whitened = whiten(vectors, model).select("vec_id", deviation.alias("deviation"), "whitened")
-    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+    whitened = whiten(vectors, model).select("vec_id", whole_deviation(model).alias("deviation"), "whitened")
+    # For an inner explode Spark adds a filter on the array's size, and would whiten every vector twice.
+    coordinates = whitened.select("vec_id", "deviation", F.posexplode_outer("whitened")).where("pos IS NOT NULL")
+    return coordinates.select(
         "vec_id",
         (F.col("pos") + 1).alias("component"),
-        n.alias("n"),
+        F.lit(model.n).cast("long").alias("n"),
         "deviation",
         F.col("col").alias("whitened"),
         F.lit(model.explained.tolist()).cast("array<double>")[F.col("pos")].alias("explained"),

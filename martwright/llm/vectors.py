@@ -4,6 +4,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +43,14 @@ def as_matrix(vectors: pa.Array, length: int) -> np.ndarray:
     return values.reshape(len(vectors) - vectors.null_count, length)
 
 
+def usable_rows(vectors: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Within a task: for each vector whether it `is_usable`, and those that are as the rows of a matrix."""
+    usable = pc.equal(vectors.value_lengths(), length).fill_null(False).to_numpy(zero_copy_only=False) & (length > 0)
+    finite = pc.is_finite(vectors.filter(usable).flatten()).fill_null(False).to_numpy(zero_copy_only=False)
+    usable[np.flatnonzero(usable)] = finite.reshape(usable.sum(), length).all(axis=1)
+    return usable, as_matrix(vectors.filter(usable), length)
+
+
 def in_blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of a given size, but for a shorter last one."""
     pending, count = [], 0

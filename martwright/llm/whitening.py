@@ -18,13 +18,13 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from martwright.llm.arrays import bounds_of
 from martwright.llm.runtime import prepare
-from martwright.llm.vectors import as_matrix, is_finite, is_usable, usual_length
+from martwright.llm.vectors import usable_rows
 
 ROUNDOFF = np.finfo(float).eps / 2
 
@@ -68,28 +68,49 @@ def solve_triangular(rows: np.ndarray, upper: np.ndarray) -> np.ndarray:
     return np.hstack([left, right])
 
 
-def _of_length(rows: DataFrame, column: str, length: int) -> DataFrame:
+def _vectors(rows: DataFrame, column: str) -> DataFrame:
     prepare(rows.sparkSession)
-    return rows.select(F.col(column).alias("vector")).where(F.size("vector") == length)
+    return rows.select(F.col(column).alias("vector"))
+
+
+def _exact_sums(matrix: np.ndarray) -> np.ndarray:
+    """The sums of integer columns as Python integers. The halves of a long are added apart, so none overflows."""
+    high, low = np.divmod(matrix.astype(np.int64), 1 << 32)
+    return (high.sum(axis=0).astype(object) << 32) + low.sum(axis=0).astype(object)
 
 
 def _count_and_sums(vectors: DataFrame) -> tuple[int, list[int | float]]:
+    """One pass: the number and the sums of the finite vectors of the commonest length, the shortest if several tie."""
     is_integral = isinstance(vectors.schema["vector"].dataType.elementType, IntegralType)
-    kind, number = ("decimal(20,0)", int) if is_integral else ("double", float)
-    entries = vectors.where(is_finite(F.col("vector"))).select(F.posexplode("vector")).groupBy("pos")
-    totals = sorted(entries.agg(F.count("*").alias("n"), F.sum(F.col("col").cast(kind)).alias("total")).collect())
-    return totals[0].n if totals else 0, [number(row.total) for row in totals]
+    kind, arrow_kind = ("decimal(38,0)", pa.decimal128(38)) if is_integral else ("double", pa.float64())
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, sums = {}, {}
+        for batch in batches:
+            for length in batch["vector"].value_lengths().drop_null().unique().to_pylist():
+                _, matrix = usable_rows(batch["vector"], length)
+                if len(matrix):
+                    part = _exact_sums(matrix) if is_integral else matrix.sum(axis=0, dtype=float)
+                    counts[length], sums[length] = counts.get(length, 0) + len(matrix), sums.get(length, 0) + part
+        for length, n in counts.items():
+            places = {"length": np.full(length, length), "pos": np.arange(length), "n": np.full(length, n)}
+            yield pa.record_batch(places | {"total": pa.array(sums[length].tolist(), arrow_kind)})
+
+    parts = vectors.mapInArrow(add_up, f"length long, pos long, n long, total {kind}")
+    totals = parts.groupBy("length", "pos").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    by_length = totals.groupBy("length", "n").agg(F.expr("sort_array(collect_list(struct(pos, total))).total AS sums"))
+    usual = by_length.orderBy(F.desc("n"), "length").first()
+    return (usual.n, list(map(int if is_integral else float, usual.sums))) if usual else (0, [])
 
 
 def _gram(vectors: DataFrame, length: int, mapped: Callable[[np.ndarray], np.ndarray], width: int) -> np.ndarray:
-    """One pass: the Gram matrix of the finite vectors, `mapped` to `width` columns. Spark adds up the parts."""
+    """One pass: the Gram matrix of the usable vectors, `mapped` to `width` columns. Spark adds up the parts."""
     upper = np.triu_indices(width)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = np.zeros((width, width))
         for batch in batches:
-            matrix = as_matrix(batch["vector"], length)
-            rows = mapped(matrix[np.isfinite(matrix).all(axis=1)])
+            rows = mapped(usable_rows(batch["vector"], length)[1])
             part += rows.T @ rows
         yield pa.record_batch({"cell": np.arange(len(upper[0])), "value": part[upper]})
 
@@ -129,8 +150,7 @@ def fit_whitening(rows: DataFrame, column: str = "embedding", n_components: int
     Directions that vary by no more than rounding cannot be whitened and give no component, so an empty table, a single
     row or equal rows give none; nor do vectors whose squares overflow. Tied components span their space in any way.
     """
-    length = usual_length(rows, F.col(column))
-    vectors = _of_length(rows, column, length)
+    vectors = _vectors(rows, column)
     n, sums = _count_and_sums(vectors)
     if not n:
         return Whitening(0, (), np.zeros((0, 0)), np.zeros(0), 0.0, 0)
@@ -138,7 +158,7 @@ def fit_whitening(rows: DataFrame, column: str = "embedding", n_components: int
     triangle, passes = _factor(vectors, n, mean)
     _, spreads, components = np.linalg.svd(triangle / np.sqrt(n))
     components *= np.sign(np.take_along_axis(components, np.abs(components).argmax(axis=1, keepdims=True), axis=1))
-    noise = 8 * length * ROUNDOFF * (spreads[0] + np.abs(mean).max())
+    noise = 8 * len(mean) * ROUNDOFF * (spreads[0] + np.abs(mean).max())
     kept = np.flatnonzero(spreads > noise)[:n_components]
     return Whitening(n, sums, components[kept], spreads[kept] ** 2, float(spreads @ spreads), passes)
 
@@ -150,11 +170,30 @@ def whiten(rows: DataFrame, model: Whitening, column: str = "embedding") -> Data
 
     @F.arrow_udf("array<double>")
     def project(vectors: pa.Array) -> pa.Array:
-        coordinates = model.transform(as_matrix(vectors, length))
-        bounds = bounds_of(vectors.is_valid().to_numpy(zero_copy_only=False) * coordinates.shape[1])
-        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), coordinates.ravel(), mask=vectors.is_null())
+        usable, matrix = usable_rows(vectors, length)
+        bounds = pa.array(bounds_of(usable * len(model.variances)), pa.int32())
+        return pa.ListArray.from_arrays(bounds, model.transform(matrix).ravel(), mask=pa.array(~usable))
+
+    return rows.withColumn("whitened", project(column))
+
+
+def whole_deviation(model: Whitening, column: str = "embedding") -> Column:
+    """A vector's squared distance from the mean, times n squared, which is whole and exact for integers below 2**62.
+
+    It is null for a vector that is unusable, and where it is too much for a long.
+    """
+    means, remainders = np.array([divmod(total, model.n) for total in model.sums], np.int64).reshape(-1, 2).T
+
+    @F.arrow_udf("long")
+    def deviation(vectors: pa.Array) -> pa.Array:
+        usable, matrix = usable_rows(vectors, len(means))
+        exact, estimate = np.zeros(len(vectors), np.int64), np.full(len(vectors), np.inf)
+        exact[usable] = np.square(model.n * (matrix - means) - remainders).sum(axis=1)
+        estimate[usable] = np.square(float(model.n) * (matrix - means) - remainders).sum(axis=1)
+        # A sum that wraps around once turns negative, and the estimate shows all that are larger still.
+        return pa.array(exact, mask=(exact < 0) | (estimate > 1.5 * 2**63))
 
-    return rows.withColumn("whitened", project(F.when(is_usable(F.col(column), length), F.col(column))))
+    return deviation(column)
 
 
 def identity_error(rows: DataFrame, model: Whitening, column: str = "embedding") -> float:
@@ -167,7 +206,7 @@ def identity_error(rows: DataFrame, model: Whitening, column: str = "embedding")
     def beside_ones(vectors: np.ndarray) -> np.ndarray:
         return np.column_stack([np.ones(len(vectors)), model.transform(vectors)])
 
-    gram = _gram(_of_length(rows, column, length), length, beside_ones, 1 + width)
+    gram = _gram(_vectors(rows, column), length, beside_ones, 1 + width)
     if not gram[0, 0]:
         return 0.0
     moments = gram / gram[0, 0]

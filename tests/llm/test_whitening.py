@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from martwright.llm import queries
-from martwright.llm.whitening import fit_whitening, identity_error, solve_triangular, whiten
+from martwright.llm.whitening import fit_whitening, identity_error, solve_triangular, whiten, whole_deviation
 from tests.llm.corpus import with_clashing_columns
 from tests.support import frame, rows
 
@@ -74,6 +74,27 @@ def test_nothing_to_whiten_gives_no_components(spark, vectors):
     assert not any(coordinates for (coordinates,) in rows(whiten(table, model), "whitened"))
 
 
+def test_sums_and_deviations_are_exact_beyond_doubles_and_null_beyond_a_long(spark):
+    # Nine times the third step is the largest such multiple whose square fits a long.
+    steps = [0, 5, 337_444_499, 337_444_500, 2**40]
+    whole = [[2**61 + step, -7] for step in sorted({*steps, *(-step for step in steps)})]
+    whole[4][1] += 1
+    table = frame(spark, "vec_id long, embedding array<long>", enumerate([*whole, None, [1], [1, None]])).coalesce(3)
+    model = fit_whitening(table)
+    assert (model.n, model.sums) == (9, [9 * 2**61, -62])
+    exact = [sum((9 * x - total) ** 2 for x, total in zip(vector, model.sums, strict=True)) for vector in whole]
+    expected = [value if value < 2**63 else None for value in exact]
+    assert expected.count(None) == 4
+    found = rows(table.select("vec_id", whole_deviation(model)))
+    assert [value for _, value in found] == [*expected, None, None, None]
+
+
+def test_the_shorter_of_two_equally_common_lengths_is_fitted(spark):
+    vectors = [[1.0, 2.0, 3.0], [1.0, 2.0], [4.0, 5.0, 6.0], [3.0, 5.0], [np.nan, 0.0, 0.0]]
+    model = fit_whitening(embeddings(spark, vectors))
+    assert (model.n, model.sums) == (2, [4, 7])
+
+
 @pytest.mark.parametrize(("n", "components"), [(300, 32), (5, 4)])
 def test_the_query_equals_an_eigendecomposition_in_whole_numbers(spark, tmp_path, n, components):
     floats = np.random.default_rng(2).normal(0, 0.2, (n, 40)).astype(np.float32)

@@ -112,8 +112,9 @@ def build_dimension(
     """
     draft.marks[STAGING_TAKEN] = _staging_load(draft) if mark is None else None
     mark = greatest_version(versions) if mark is None else mark
-    periods = _stamped(build_periods(versions.where(f"{RAW_ID} <= {mark}"), CUSTOMER_HISTORY), now)
-    kept, empty = draft.write_apart(DIM_CUSTOMER, periods, EMPTY_PERIOD, CUSTOMER_HISTORY.key)
+    build = partial(build_periods, versions.where(f"{RAW_ID} <= {mark}"), CUSTOMER_HISTORY)
+    periods, _ = concurrently(draft.spark, [build, partial(draft.fit_ranges, versions, CUSTOMER_HISTORY.key)])
+    kept, empty = draft.write_apart(DIM_CUSTOMER, _stamped(periods, now), EMPTY_PERIOD, CUSTOMER_HISTORY.key)
     if strict:
         _refuse_conflicts(empty.rows, "valid_from")
     draft.replace(DIM_CUSTOMER, kept)
@@ -218,9 +219,10 @@ def route_batch(draft: Draft, run: Run, batch: DataFrame, periods: DataFrame | N
 def _apply_normal(draft: Draft, run: Run, normal: DataFrame, stored: DataFrame) -> None:
     periods = _stamped(apply_versions(normal, stored, CUSTOMER_HISTORY), run.started_at)
     kept, empty = draft.write_apart(DIM_CUSTOMER, periods, EMPTY_PERIOD, CUSTOMER_HISTORY.key)
-    draft.upsert(DIM_CUSTOMER, kept, PERIOD_KEY)
     draft.append(QUARANTINE, empty)
-    run.scd2_rows_inserted = kept.rows.where(f"{PERIOD_STAMPS.inserted} = {instant(run.started_at)}").count()
+    inserted = kept.rows.where(f"{PERIOD_STAMPS.inserted} = {instant(run.started_at)}")
+    store = partial(draft.upsert, DIM_CUSTOMER, kept, PERIOD_KEY)
+    _, run.scd2_rows_inserted = concurrently(draft.spark, [store, inserted.count])
 
 
 def apply_batch(draft: Draft, run: Run, batch: DataFrame, strict: bool = False) -> None:

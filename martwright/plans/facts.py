@@ -63,10 +63,11 @@ def merge_fact(draft: Draft, fact: Fact, candidates: DataFrame, now: datetime, s
 
 
 def _store(draft: Draft, fact: Fact, changes: DataFrame, strict: bool) -> None:
+    steps = []
     if fact.checks:
         changes, broken = draft.write_apart(fact.table, changes, breaks_any(fact.checks), "order_id")
-        _quarantine(draft, fact, broken, strict)
-    store_rows(draft, fact, changes)
+        steps.append(partial(_quarantine, draft, fact, broken, strict))
+    concurrently(draft.spark, [*steps, partial(store_rows, draft, fact, changes)])
 
 
 def store_rows(draft: Draft, fact: Fact, changes: DataFrame | Written, removed: DataFrame | None = None) -> DataFrame:

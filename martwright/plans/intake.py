@@ -1,7 +1,7 @@
 """From raw rows to staged versions: record issues, leave out rejected rows, hold children without a parent."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 from datetime import datetime
 from functools import partial
 
@@ -28,10 +28,11 @@ type Meanwhile = Sequence[Callable[[], object]]
 
 @dataclass(frozen=True)
 class Arrivals:
-    """The `count` raw rows that no load has taken yet."""
+    """The `count` raw rows that no load has taken yet, and those rows `parsed` if that has been done ahead."""
 
     rows: DataFrame
     count: int
+    parsed: Written | None = None
 
 
 def taken_mark(feed: Feed) -> str:
@@ -117,6 +118,11 @@ def find_landed(draft: Draft, feed: Feed) -> Arrivals:
     return arrivals
 
 
+def fit_ranges(draft: Draft, feed: Feed, raw: DataFrame) -> None:
+    """Before a feed's first rows are stored, choose the ranges of its id from that one raw column."""
+    draft.fit_ranges(raw.selectExpr(f"{as_id(feed.key)} AS {feed.key}"), feed.key)
+
+
 @dataclass(frozen=True)
 class _Fates:
     """Typed rows, written apart by what becomes of them. Held ones whose parent has come are released or dismissed."""
@@ -178,6 +184,7 @@ def check_and_stage(
     parent is among `new_parents` are staged too, and the warnings of such lines are resolved. Returns go through
     `check_and_stage_returns` instead.
     """
+    fit_ranges(draft, feed, raw)
     checked = _with_waiting(draft, feed, feed.checked_rows(raw, instant(now)), parents, new_parents)
     fates = _write_by_fate(draft, feed, checked)
     new = fates.staged + fates.held + fates.rejected
@@ -201,20 +208,25 @@ def standing_of_lines(tables: Tables, lines: Scope, items: DataFrame) -> DataFra
     return return_standing(returns, versions, items)
 
 
+def parse_returns(draft: Draft, raw: DataFrame, now: datetime) -> Written:
+    """Put new raw returns on storage, typed and with the issues that each has by itself."""
+    fit_ranges(draft, RETURNS, raw)
+    return draft.write(RETURNS.landed, RETURNS.checked_rows(raw, instant(now)), RETURNS.key)
+
+
 def check_and_stage_returns(
     draft: Draft,
-    raw: DataFrame,
+    landed: Written,
     now: datetime,
     changed_items: DataFrame | None,
     all_lines: bool = False,
     meanwhile: Meanwhile = (),
 ) -> None:
-    """Judge the lines that have a new raw return or are among the changed sales, and stage the returns that stand.
+    """Judge the lines that have a new return or are among the changed sales, and stage the returns that stand.
 
     Unlike other rows, a return can be rejected because of others and in a later load. So each is parsed once and kept,
     and a line's earlier returns are fetched from there. With `all_lines`, `changed_items` are all the sales there are.
     """
-    landed = draft.write(RETURNS.landed, RETURNS.checked_rows(raw, instant(now)), RETURNS.key)
     new = draft.append(RETURNS.landed, landed.select(*RETURNS.landed_columns))
     if all_lines:
         lines, items = ALL, changed_items
@@ -237,6 +249,16 @@ def release_held(draft: Draft, feed: Feed, parents: DataFrame) -> None:
     draft.remove(feed.held, draft.append(feed.staged, draft.having(feed.held, arrived)), RAW_ID, arrived)
 
 
+def work_ahead(draft: Draft, feed: Feed, arrivals: Arrivals, now: datetime) -> Arrivals:
+    """Do the part of `take_in` that needs no parents, so that it can run while those are still being loaded."""
+    if not arrivals.count:
+        return arrivals
+    if feed is RETURNS:
+        return replace(arrivals, parsed=parse_returns(draft, arrivals.rows, now))
+    fit_ranges(draft, feed, arrivals.rows)
+    return arrivals
+
+
 def take_in(draft: Draft, feed: Feed, arrivals: Arrivals, now: datetime, meanwhile: Meanwhile = ()) -> None:
     """Check and stage a feed's arrivals, and revisit the earlier rows that they or new parents affect.
 
@@ -247,7 +269,8 @@ def take_in(draft: Draft, feed: Feed, arrivals: Arrivals, now: datetime, meanwhi
     if feed.staged in draft and not arrivals.count and not parents:
         concurrently(draft.spark, meanwhile)
     elif feed is RETURNS:
-        check_and_stage_returns(draft, raw, now, new_parents, parents.start_over, meanwhile)
+        landed = arrivals.parsed or parse_returns(draft, raw, now)
+        check_and_stage_returns(draft, landed, now, new_parents, parents.start_over, meanwhile)
     elif feed.cross_checked:
         named = ALL if parents.start_over else Ids(raw.selectExpr(f"{as_id('order_id')} AS order_id"), "order_id")
         staged = draft.near(feed.parent, named) if feed.parent else None

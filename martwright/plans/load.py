@@ -2,6 +2,7 @@
 
 from collections import ChainMap
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import Future
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
@@ -12,7 +13,7 @@ from martwright.operators.joins import union_all
 from martwright.plans import customers
 from martwright.plans.dimensions import merge_current_orders, refresh_dimension
 from martwright.plans.facts import UPSTREAM, refresh_fact
-from martwright.plans.intake import Arrivals, find_arrivals, find_landed, take_in
+from martwright.plans.intake import Arrivals, find_arrivals, find_landed, take_in, work_ahead
 from martwright.plans.links import extend_links
 from martwright.plans.progress import has_read, mark_as_read, take_changes
 from martwright.plans.raw_tables import LandedTables
@@ -27,7 +28,7 @@ from martwright.retail.dimensions import (
     OverwrittenDimension,
 )
 from martwright.retail.facts import FACTS, ITEM_FACT, ORDER_FACT, RETURN_FACT, Fact
-from martwright.retail.feeds import CUSTOMERS, FEEDS, LEDGER, ORDER_CHILDREN, ORDERS, Feed, open_input
+from martwright.retail.feeds import CUSTOMERS, FEEDS, LEDGER, ORDERS, Feed, open_input
 from martwright.session import concurrently, once
 from martwright.sources.scratch import scratch_scope
 from martwright.sources.warehouse import Draft, Tables, Warehouse
@@ -38,6 +39,8 @@ MERGED_TABLES = {
 }
 CORE_TABLES = (LEDGER, *(feed.staged for feed in FEEDS), *MERGED_TABLES)
 
+type Step = Callable[[Draft], object]
+
 
 def arrivals_of(draft: Draft, feed: Feed, raw_tables: Mapping[str, DataFrame]) -> Arrivals:
     """What is new in a feed, whether the warehouse has landed it or it is kept elsewhere."""
@@ -46,6 +49,11 @@ def arrivals_of(draft: Draft, feed: Feed, raw_tables: Mapping[str, DataFrame]) -
     return find_arrivals(draft, feed, raw_tables[feed.raw])
 
 
+def _refresh_current_orders(draft: Draft) -> None:
+    if changes := take_changes(draft, ORDERS_CURRENT, [ORDERS.staged]):
+        merge_current_orders(draft, changes.rows[ORDERS.staged])
+
+
 @dataclass(frozen=True)
 class Load:
     """One pass over the warehouse in dependency order, with independent branches running side by side.
@@ -72,30 +80,42 @@ class Load:
         self._together(self._customers, *(partial(self._overwritten, table) for table in OVERWRITTEN_DIMENSIONS))
 
     def sales(self, facts: Sequence[Fact], dimensions: Callable[[], object]) -> None:
-        """Take in the feeds of some facts and bring the facts up to date, once `dimensions` has readied those."""
-        dimensions, current_orders = once(dimensions), once(self._current_orders)
+        """Take in the feeds of some facts and bring the facts up to date, once `dimensions` has readied those.
+
+        Children are checked as soon as the orders are staged, while the orders' ledger is still being written. They are
+        published only after the orders, and not at all if those fail.
+        """
+        staged_orders = Future()
+        dimensions, orders = once(dimensions), once(partial(self._orders, staged_orders))
+
+        def await_parents(fact: Fact, draft: Draft) -> None:
+            if fact is RETURN_FACT:
+                children[ITEM_FACT]()
+            else:
+                draft.build_on(staged_orders.result())
 
         def refresh(fact: Fact, draft: Draft) -> None:
-            current_orders()
+            orders()
             dimensions()
             refresh_fact(draft, fact, self.now, self.strict)
 
         def child(fact: Fact) -> None:
-            self.take_in(fact.feed, partial(refresh, fact))
-            if fact is ITEM_FACT and RETURN_FACT in facts:
-                child(RETURN_FACT)
-
-        def orders_and_children() -> None:
-            self.take_in(ORDERS)
-            self._together(current_orders, *(partial(child, fact) for fact in facts if fact.feed in ORDER_CHILDREN))
+            self.take_in(fact.feed, partial(refresh, fact), first=partial(await_parents, fact))
 
-        self._together(dimensions, orders_and_children)
+        children = {fact: once(partial(child, fact)) for fact in facts if fact is not ORDER_FACT}
+        self._together(dimensions, orders, *children.values())
         self._together(self._links, *([self._order_fact] if ORDER_FACT in facts else []))
 
-    def take_in(self, feed: Feed, *onward: Callable[[Draft], object]) -> None:
-        """Check and stage what is new in a feed. Onward steps start once it is staged, and are published with it."""
+    def take_in(self, feed: Feed, *onward: Step, first: Step | None = None) -> None:
+        """Check and stage what is new in a feed. Onward steps start once it is staged, and are published with it.
+
+        The new rows are found at once, but meet their parents only when the step `first` has ended.
+        """
         with self.warehouse.publishing() as draft:
             arrivals = arrivals_of(draft, feed, self.raw_tables)
+            if first:
+                arrivals = work_ahead(draft, feed, arrivals, self.now)
+                first(draft)
             take_in(draft, feed, arrivals, self.now, [partial(step, draft) for step in onward])
         self.rows_taken[feed.name] = arrivals.count
 
@@ -106,10 +126,14 @@ class Load:
         with self.warehouse.publishing() as draft:
             extend_links(draft)
 
-    def _current_orders(self) -> None:
-        with self.warehouse.publishing() as draft:
-            if changes := take_changes(draft, ORDERS_CURRENT, [ORDERS.staged]):
-                merge_current_orders(draft, changes.rows[ORDERS.staged])
+    def _orders(self, staged: Future[Draft]) -> None:
+        """Take in the orders, and hand their draft to the waiting children once they are staged, or else the error."""
+        try:
+            self.take_in(ORDERS, staged.set_result, _refresh_current_orders)
+        except BaseException as error:
+            if not staged.done():
+                staged.set_exception(error)
+            raise
 
     def _overwritten(self, dimension: OverwrittenDimension) -> None:
         self.take_in(dimension.feed)

@@ -12,6 +12,7 @@ from martwright.operators.versions import snapshot_diff
 from martwright.plans.customers import drain_queue
 from martwright.plans.dimensions import merge_dimension
 from martwright.plans.facts import merge_fact, rekey_facts
+from martwright.plans.intake import fit_ranges
 from martwright.plans.load import Load
 from martwright.queries import CUTOFF
 from martwright.queries.customers import incremented_warehouse
@@ -27,7 +28,7 @@ from martwright.retail.facts import (
     Fact,
     in_business_terms,
 )
-from martwright.retail.feeds import CUSTOMERS, Feed, landed_before
+from martwright.retail.feeds import CUSTOMERS, ORDERS, Feed, landed_before
 from martwright.session import concurrently
 from martwright.sources.warehouse import Draft, Warehouse
 
@@ -85,7 +86,9 @@ def _store(draft: Draft, tables: DerivedTables, name: str, key: str) -> None:
 def _after_one_load(spark: SparkSession, input_folder: str, fact: Fact) -> DataFrame:
     tables, warehouse = DerivedTables.of(spark, input_folder), Warehouse.temporary(spark)
     with warehouse.publishing() as draft:
-        merge_fact(draft, fact, tables.candidates(fact), utc_now())
+        fits = (partial(fit_ranges, draft, feed, tables[feed.raw]) for feed in {ORDERS, fact.feed})
+        candidates, *_ = concurrently(spark, [partial(tables.candidates, fact), *fits])
+        merge_fact(draft, fact, candidates, utc_now())
     return in_business_terms(fact, warehouse[fact.table], tables)
 
 
@@ -158,6 +161,7 @@ def rekey_facts_after_repair(spark: SparkSession, input_folder: str, cutoff: dat
         def store(fact: Fact) -> None:
             merge_fact(draft, fact, tables.candidates(fact), utc_now())
 
+        fit_ranges(draft, ORDERS, tables[ORDERS.raw])
         concurrently(spark, [repair, *(partial(store, fact) for fact in FACTS)])
         moves = rekey_facts(draft, utc_now())
     old = unrepaired.selectExpr("customer_sk AS previous_customer_sk", "valid_from AS old_valid_from")

@@ -9,7 +9,7 @@ from martwright.functions.times import instant, utc_now
 from martwright.operators.joins import flag_keys, lookup, union_all
 from martwright.operators.quality import ISSUE_COLUMNS, RAW_ID, sent
 from martwright.operators.rollup import aggregate
-from martwright.plans.intake import check_and_stage, check_and_stage_returns, release_held, untaken_rows
+from martwright.plans.intake import check_and_stage, check_and_stage_returns, parse_returns, release_held, untaken_rows
 from martwright.plans.ledger import record_issues, resolve_order_warnings
 from martwright.plans.raw_tables import append_numbered, append_once_per_batch
 from martwright.queries import CUTOFF
@@ -135,7 +135,8 @@ def stage_feed(warehouse: Warehouse, feed: Feed, tables: DerivedTables) -> None:
     with warehouse.publishing() as draft:
         new = untaken_rows(draft, feed, raw)
         if feed is RETURNS:
-            check_and_stage_returns(draft, new, utc_now(), parents, all_lines=True)
+            now = utc_now()
+            check_and_stage_returns(draft, parse_returns(draft, new, now), now, parents, all_lines=True)
         else:
             landed_orders = tables[ORDERS.raw].selectExpr(f"order_id AS {sent('order_id')}") if feed.parent else None
             check_and_stage(draft, feed, new, utc_now(), parents, draft.get(ORDERS.landed, landed_orders), parents)

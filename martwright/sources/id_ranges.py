@@ -5,7 +5,7 @@ of consecutive ids, fixed when its table is first written. A growing table gets
 a correction reads and rewrites does not depend on the table's size, and there is no layout to keep up.
 
 The default width suits ids that count up. Ids that lie far apart, as hashes do, would each get a range to themselves.
-So unless a width is declared, the first rows of a table are measured if their ids reach beyond the first few ranges.
+So unless a width is declared, the first ids of each kind are measured before any row is written under them.
 """
 
 from copy import copy
@@ -23,7 +23,7 @@ IDS_PER_RANGE = "spark.martwright.idsPerRange"
 DEFAULT_IDS_PER_RANGE = 1 << 22
 MAX_IDS_PER_RANGE = 1 << 62
 
-# Ids within this many default ranges of zero cannot make many folders, however thinly they lie, and are not measured.
+# Ids within this many default ranges of zero cannot make many folders, however thinly they lie, and keep that width.
 NEAR_RANGES = 16
 
 # The ids are cut into this many equal shares to measure how far apart they lie.
@@ -45,16 +45,20 @@ def declared_width(spark: SparkSession, column: str) -> int | None:
     return int(declared) if declared else None
 
 
-def measured_width(rows: DataFrame, column: str) -> int:
+def measured_width(rows: DataFrame, column: str) -> int | None:
     """A width at which ids that lie as far apart as these fill a range as well as consecutive ones do by default.
 
     The distance is taken from the middle one of many shares of the distinct ids, so a hot id, stray ids, and the
-    distances between the sequences of several source systems do not count.
+    distances between the sequences of several source systems do not count. Rows without any id give None.
     """
     ids = rows.select(column).where(f"{column} IS NOT NULL").distinct()
     shares = [number / MEASURED_SHARES for number in range(MEASURED_SHARES + 1)]
     count, quantiles = ids.select(F.count("*"), F.percentile_approx(column, shares)).first()
-    spans = [high - low for low, high in pairwise(quantiles or ()) if low < high]
+    if not count:
+        return None
+    if max(-quantiles[0], quantiles[-1]) < NEAR_RANGES * DEFAULT_IDS_PER_RANGE:
+        return DEFAULT_IDS_PER_RANGE
+    spans = [high - low for low, high in pairwise(quantiles) if low < high]
     distance = median_low(spans) * len(spans) // count if spans else 1
     return min(DEFAULT_IDS_PER_RANGE << (distance // 2).bit_length(), MAX_IDS_PER_RANGE)
 
@@ -64,12 +68,6 @@ def range_of(column: str | None, width: int | None) -> str:
     return f"{column} DIV {width}" if width else "0L"
 
 
-def near_range_of(column: str) -> str:
-    """SQL for the default range of an id, but `NEAR_RANGES` for all ids that lie further out."""
-    default = range_of(column, DEFAULT_IDS_PER_RANGE)
-    return f"if(abs({default}) >= {NEAR_RANGES}, {NEAR_RANGES}, {default})"
-
-
 class Ids:
     """The values, null included, in a column of some rows. Spark is asked where they lie only if that matters."""
 

@@ -28,12 +28,10 @@ from martwright.sources.files import Folder
 from martwright.sources.id_ranges import (
     ALL,
     DEFAULT_IDS_PER_RANGE,
-    NEAR_RANGES,
     Ids,
     Scope,
     declared_width,
     measured_width,
-    near_range_of,
     range_of,
 )
 from martwright.sources.scratch import scratch_location
@@ -229,6 +227,7 @@ class Draft(Tables):
         super().__init__(parent.spark, parent.folder, ChainMap(tables, parent._tables), ChainMap(marks, parent.marks))
         self.warehouse = parent.warehouse if isinstance(parent, Draft) else parent
         self.load_id = self.warehouse.next_number()
+        self._fitted_widths: dict[str, int | None] = {}
 
     @contextmanager
     def publishing(self) -> Iterator["Draft"]:
@@ -241,50 +240,45 @@ class Draft(Tables):
         self._tables.update(tables)
         self.marks.update(marks)
 
+    def build_on(self, earlier: "Draft") -> None:
+        """See another draft's tables before they are published. This one must then not be published before it."""
+        self._tables.maps.insert(1, earlier._tables.maps[0])
+
+    def fit_ranges(self, ids: DataFrame, column: str) -> None:
+        """Unless a column has a width, measure it on ids that are cheaper to compute than the rows to be written."""
+        if not self.width_of(column):
+            self._fitted_widths[column] = measured_width(ids, column)
+
+    def width_of(self, column: str) -> int | None:
+        return super().width_of(column) or self._fitted_widths.get(column)
+
     def write_parts(
         self, name: str, rows: DataFrame, part: str, parts: Iterable[str], by: str | None, like: str | None = None
     ) -> list[Written]:
         """Put rows on storage in one pass, apart for each of the values in `parts` that a SQL expression takes.
 
         Their ranges are as wide as the table's, if it holds ids, or else have the `width_of` the column, or of the one
-        that it is `like`. If there is none, the rows' own ids decide.
+        that it is `like`. If there is none, the rows' own ids are computed first, and decide.
         """
         columns = dict(rows.dtypes)
         stamp = [] if columns.pop(LOAD_ID, None) else [f"{self.load_id}L AS {LOAD_ID}"]
         rows, table = rows.selectExpr("*", *stamp, f"{part} AS part"), self._tables.get(name)
         width = table.width if table and table.by == by and table.has_ids else by and self.width_of(like or by)
         if by and not width:
-            leaves, width = self._place_first(name, rows, by)
-        else:
-            leaves = self._place(self._new_root(name), rows, by, range_of(by, width))
+            width = measured_width(rows, by) or DEFAULT_IDS_PER_RANGE
+        leaves = self._place(name, rows, by, width)
         of_parts = (tuple(leaf for leaf in leaves if f"/part={value}/" in leaf) for value in parts)
         return [Written(self, folders, columns, by, width) for folders in of_parts]
 
-    def _new_root(self, name: str) -> str:
-        return f"{name}/{self.load_id:08}-{uuid4().hex}"
-
-    def _place(self, root: str, rows: DataFrame, by: str | None, id_range: str) -> list[str]:
-        placed = rows.selectExpr("*", f"{id_range} AS id_range")
+    def _place(self, name: str, rows: DataFrame, by: str | None, width: int | None) -> list[str]:
+        root = f"{name}/{self.load_id:08}-{uuid4().hex}"
+        placed = rows.selectExpr("*", f"{range_of(by, width)} AS id_range")
         if by and int(self.spark.conf.get("spark.sql.shuffle.partitions")) > FEW_TASKS:
             placed = placed.hint("rebalance", "part", "id_range").sortWithinPartitions("part", "id_range", by)
         options = BLOOM_FILTERS | {f"parquet.bloom.filter.enabled#{by}": True} if by else {}
         placed.write.options(**options).partitionBy("part", "id_range").parquet(self.folder / root)
         return self.folder.matching(f"{root}/{_LEAVES}")
 
-    def _place_first(self, name: str, rows: DataFrame, by: str) -> tuple[list[str], int]:
-        """Write rows whose ids nothing is known about, and return their folders and width.
-
-        The rows are computed once. Only if ids lie far out are they read back, measured and written again.
-        """
-        root = self._new_root(name)
-        leaves = self._place(root, rows, by, near_range_of(by))
-        if NEAR_RANGES not in map(_range, leaves):
-            return leaves, DEFAULT_IDS_PER_RANGE
-        stored = self.spark.read.schema(rows.schema).parquet(self.folder / root).select(*rows.columns)
-        width = measured_width(stored, by)
-        log.info("Measured a width of %d for %s in %s. Declaring one saves writing those rows twice.", width, by, name)
-        return self._place(self._new_root(name), stored, by, range_of(by, width)), width
-
     def write_apart(self, name: str, rows: DataFrame, aside: str, by: str | None = None) -> list[Written]:
         """Put on storage, in one pass, the rows that do not meet a SQL condition and those that do."""
         return self.write_parts(name, rows, f"if({aside}, 'aside', 'kept')", ["kept", "aside"], by)

@@ -2,6 +2,7 @@
 
 from collections import ChainMap
 from functools import partial
+from threading import Event
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from martwright.errors import ConstraintViolation
 from martwright.functions.times import utc_now
 from martwright.operators.point_in_time import Timeline
-from martwright.plans import load, sign_off
+from martwright.plans import intake, load, sign_off
 from martwright.plans.backfill import backfill
 from martwright.plans.customers import build_dimension
 from martwright.plans.facts import merge_fact, rekey_facts
@@ -230,6 +231,43 @@ def test_a_stopped_load_goes_on_and_late_dimension_rows_reach_old_facts(spark, w
     assert rows(warehouse[sign_off.AUDIT_RESULTS], "status") == [("PASS",)] * 24
 
 
+def _one_paid_order(spark) -> dict:
+    feeds = Feeds(spark)
+    feeds.land_moves((1, "A", 0))
+    feeds.land(ORDERS, shop.ORDER, (1, 1, day(10), 0, 0))
+    feeds.land(PAYMENTS, shop.PAYMENT, (1, 1, "SUCCESS", 5, day(10)))
+    return feeds.tables()
+
+
+def test_children_are_staged_beside_the_orders_ledger_but_not_published_if_it_fails(tiny_spark, monkeypatch):
+    warehouse, raw_tables = Warehouse.temporary(tiny_spark), _one_paid_order(tiny_spark)
+    append_entries, payments_staged = intake.append_entries, Event()
+
+    def failing_for_orders(draft, feed, entries):
+        if feed is PAYMENTS and draft[PAYMENTS.staged].count():
+            payments_staged.set()
+        if feed is ORDERS and payments_staged.wait(120):
+            raise OSError("storage went away")
+        return append_entries(draft, feed, entries)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="went away"):
+        patch.setattr(intake, "append_entries", failing_for_orders)
+        load.load_warehouse(warehouse, raw_tables)
+    warehouse = reopened(warehouse)
+    assert {DIM_CUSTOMER, ORDERS.staged, ORDERS_CURRENT, PAYMENTS.staged} & set(warehouse) == {DIM_CUSTOMER}
+    load.load_warehouse(warehouse, raw_tables)
+    assert rows(warehouse[ORDER_FACT.table], "order_id", "successful_payment_amount") == [(1, 5)]
+
+
+def test_unreadable_orders_fail_the_load_and_leave_no_child_waiting(tiny_spark):
+    warehouse, raw_tables = Warehouse.temporary(tiny_spark), _one_paid_order(tiny_spark)
+    del raw_tables[ORDERS.raw]
+    with pytest.raises(KeyError, match=ORDERS.raw):
+        load.load_warehouse(warehouse, raw_tables)
+    assert taken_mark(PAYMENTS) not in reopened(warehouse).marks
+    assert rows(warehouse[RUN_LOG], "status") == [("FAILED",)]
+
+
 def test_a_row_that_slips_in_behind_the_mark_is_still_taken_once(spark, warehouse):
     sellers = Feeds(spark).land(SELLERS, "seller_id seller_name", (1, "a"), (2, "b"), (3, None))
     for visible in (sellers.where("raw_record_id <> 2"), sellers):

@@ -126,7 +126,7 @@ def test_a_correction_rewrites_no_more_when_the_table_is_ten_times_as_large(rang
         pytest.param("if(id < 40000, 7, id * 1500)", 1024, id="far apart with a hot id"),
         pytest.param("xxhash64(id)", 2**40, id="hashes"),
         pytest.param("if(id = 0, 9000000000, NULL)", 1, id="one id"),
-        pytest.param("bigint(NULL)", 1, id="no id"),
+        pytest.param("id * 1000", 1, id="far apart but near zero"),
     ],
 )
 def test_the_measured_width_follows_the_usual_distance_between_ids(spark, ids, times_default):
@@ -150,6 +150,23 @@ def test_hashed_ids_share_a_few_ranges_even_in_a_table_that_began_without_ids(wa
     assert not [path for path in stored.unused_paths() if path.startswith(stored.folder / "b/")]
 
 
+def test_rows_without_ids_fix_no_width(warehouse, prices):
+    hashed = warehouse.spark.range(0, 5000, 1, 2).selectExpr("xxhash64(id) AS id", "id AS price")
+    with warehouse.publishing() as draft:
+        draft.fit_ranges(prices((None, 10)), "id")
+        assert draft.width_of("id") is None
+        draft.fit_ranges(hashed, "id")
+        draft.append("a", prices((1, 10)), by="id")
+    assert warehouse.table("a").width == measured_width(hashed, "id") > DEFAULT_IDS_PER_RANGE
+
+
+@pytest.mark.parametrize("ids", ["id + 7000000000", "xxhash64(id)"])
+def test_ids_far_from_zero_are_written_once(warehouse, ids):
+    with warehouse.publishing() as draft:
+        draft.append("a", warehouse.spark.range(0, 100, 1, 1).selectExpr(f"{ids} AS id"), by="id")
+    assert (warehouse["a"].count(), warehouse.unused_paths()) == (100, [])
+
+
 def test_ids_near_zero_are_written_once(warehouse, prices):
     with warehouse.publishing() as draft:
         draft.append("a", prices((1, 10), (None, 20), (-3 * DEFAULT_IDS_PER_RANGE, 30)), by="id")

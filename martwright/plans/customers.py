@@ -38,6 +38,7 @@ MARK = "customer_version"
 STAGING_SEEN = "customer_staging_seen"
 STAGING_TAKEN = "customer_staging_taken"
 LAST_REQUEST = "last_repair_request"
+GREATEST_QUEUED = "greatest_queued_version"
 PENDING_AFTER = "repairs_pending_after_load"
 QUARANTINE = f"quarantine_{DIM_CUSTOMER}"
 CATCH_UP_RUNS = "customer_catch_up_runs"
@@ -182,16 +183,24 @@ def queue_requests(draft: Draft, requests: DataFrame) -> None:
 
 
 def _queue(draft: Draft, requests: DataFrame, order: str) -> None:
-    """Append the requests for versions that are not queued yet, numbered in `order` after all earlier ones."""
+    """Append the requests for versions that are not queued yet, numbered in `order` after all earlier ones.
+
+    A version above all queued ones cannot be among them, so an ordinary batch does not search the queue.
+    """
+    greatest = draft.marks.get(GREATEST_QUEUED)
     if LATE_QUEUE in draft:
-        queued = draft.near(LATE_QUEUE, Ids(requests, "customer_version_id"))
+        doubtful = requests if greatest is None else requests.where(f"customer_version_id <= {greatest}")
+        queued = draft.near(LATE_QUEUE, Ids(doubtful, "customer_version_id"))
         requests = requests.join(queued, "customer_version_id", "left_anti")
     placed, last = requests.selectExpr("*", f"{order} AS _place").drop(REQUEST_ID), draft.marks.get(LAST_REQUEST, 0)
     added = draft.write(LATE_QUEUE, assign_ids(placed, REQUEST_ID, last, ["_place"]).drop("_place"), "customer_id")
     draft.append(LATE_QUEUE, added)
     if added.folders:
-        last, are_pending = added.rows.selectExpr(f"max({REQUEST_ID})", "bool_or(status = 'PENDING')").first()
-        draft.marks[LAST_REQUEST] = last
+        unmarked = draft[LATE_QUEUE] if greatest is None else added.rows
+        draft.marks[LAST_REQUEST], version, are_pending = unmarked.selectExpr(
+            f"max({REQUEST_ID})", "max(customer_version_id)", "bool_or(status = 'PENDING')"
+        ).first()
+        draft.marks[GREATEST_QUEUED] = max({greatest, version} - {None}, default=None)
         if are_pending and draft.marks.get(PENDING_AFTER) is None:
             draft.marks[PENDING_AFTER] = draft.load_id - 1
 

@@ -133,6 +133,15 @@ def test_a_late_version_is_repaired_in_its_own_range_and_reaches_all_the_custome
     assert rows(store.warehouse[ORDER_FACT.table].where(f"customer_id = {REGULAR}"), "customer_sk") == [(version,)] * 5
 
 
+def test_a_new_late_version_is_queued_without_a_search_of_the_queue(store):
+    store.feeds.land_moves((15, "Fir", -1))
+    store.load()
+    store.feeds.land_moves((35, "Fir", -1))
+    store.load()
+    assert LATE_QUEUE not in store.ranges_read()
+    assert rows(store.warehouse[LATE_QUEUE].where("customer_id IN (15, 35)"), "customer_id") == [(15,), (35,)]
+
+
 def test_a_new_return_is_judged_against_its_own_line_only(store):
     store.feeds.land(RETURNS, shop.RETURN, (37, 35, "REQUESTED", "1.5", 0, day(7), None))
     store.load()

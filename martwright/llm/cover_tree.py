@@ -15,7 +15,7 @@ from typing import Self
 
 import numpy as np
 
-from martwright.llm.vectors import EXACT_IN_DOUBLE
+from martwright.llm.arrays import distinct
 
 # Each level's covering radius is the one above divided by this. In many dimensions all angles are much alike, so
 # halving it would go from one node to single points in one step.
@@ -34,6 +34,11 @@ def _norms(vectors: np.ndarray) -> np.ndarray:
     return np.linalg.norm(vectors.astype(float), axis=1)
 
 
+def _exact_type(greatest: float) -> type:
+    """The fastest type that holds every integer up to twice a product of norms, and so any partial sum of a score."""
+    return next((kind for kind in (np.float32, np.float64) if greatest < 2 ** np.finfo(kind).nmant), np.int64)
+
+
 @dataclass(frozen=True, eq=False)
 class Probes:
     """Integer vectors to search for, each with its own id, its label and the `lowest` and `highest` score wanted."""
@@ -133,19 +138,21 @@ class CoverTree:
         """Each probe's `count` best points in its window that have another id, and its label or another.
 
         All probes descend together, the node with the greatest bound first. A probe skips a node that lies outside its
-        window or cannot beat what it has found. Only leaves are scored, and those in exact arithmetic.
+        window, cannot beat what it has found, or lacks the labels that it wants. Only leaves are scored, and those in
+        exact arithmetic.
         """
         found, norms = Found(probes, count), _norms(probes.vectors)
-        vectors = probes.vectors.astype(float if norms.max() * self.norm < EXACT_IN_DOUBLE / 2 else np.int64)
+        vectors = probes.vectors.astype(_exact_type(norms.max() * self.norm))
         frontier = [(0.0, 0, np.arange(len(norms)), probes.highest.astype(float))]
         while frontier:
             _, node, active, reachable = heappop(frontier)
-            active = active[reachable >= found.scores[active, -1]]
+            members, active = slice(self.starts[node], self.ends[node]), active[reachable >= found.scores[active, -1]]
+            active = active[self._holds_wanted(members, probes.labels[active], same_label)]
             if not len(active):
                 continue
             below = np.arange(self.children[node], self.children[node + 1])
             if not len(below):
-                self._verify(slice(self.starts[node], self.ends[node]), probes, vectors, active, same_label, found)
+                self._verify(members, probes, vectors, active, same_label, found)
                 continue
             least, most = self._bounds(below, vectors[active], norms[active] * self.norm)
             reachable = np.where(least <= probes.highest[active], np.minimum(most, probes.highest[active]), -np.inf)
@@ -153,6 +160,13 @@ class CoverTree:
                 heappush(frontier, (-bounds.max(), child, active, bounds))
         return found
 
+    def _holds_wanted(self, members: slice, labels: np.ndarray, same_label: bool) -> np.ndarray:
+        """Per label, whether a node has a point of it, or of another. A rare label never fills a probe's places."""
+        held = distinct(self.labels[members])
+        if same_label:
+            return held.take(np.searchsorted(held, labels), mode="clip") == labels
+        return (labels != held[0]) | (len(held) > 1)
+
     def _bounds(self, nodes: np.ndarray, vectors: np.ndarray, scales: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per node and probe, a score below and a score above all of the node's."""
         angles = _angles(self.vectors[self.starts[nodes]].astype(float) @ vectors.T / np.maximum(scales, 1))
@@ -163,10 +177,12 @@ class CoverTree:
     def _verify(
         self, leaf: slice, probes: Probes, vectors: np.ndarray, active: np.ndarray, same_label: bool, found: Found
     ) -> None:
-        scores = (vectors[active] @ self.vectors[leaf].astype(vectors.dtype).T).astype(np.int64)
+        scores = vectors.take(active, axis=0) @ self.vectors[leaf].astype(vectors.dtype).T
         found.verified += scores.size
-        rows, points = np.nonzero((scores >= found.scores[active, -1:]) & (scores <= probes.highest[active, None]))
+        # A limit that the scores' type has to round lies beyond all scores, and still does afterwards.
+        low, high = (limits[active, None].astype(scores.dtype) for limits in (found.scores[:, -1], probes.highest))
+        rows, points = np.divmod(np.flatnonzero((scores >= low) & (scores <= high)), scores.shape[1])
         asking, ids = active[rows], self.ids[leaf][points]
         fits = ((self.labels[leaf][points] == probes.labels[asking]) == same_label) & (ids != probes.ids[asking])
         if fits.any():
-            found.offer(asking[fits], scores[rows[fits], points[fits]], ids[fits])
+            found.offer(asking[fits], scores[rows[fits], points[fits]].astype(np.int64), ids[fits])

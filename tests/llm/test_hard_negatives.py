@@ -21,6 +21,8 @@ SHAPES = {
     "ties": lambda chance: chance.integers(-1, 2, (1500, 2)),
     "all_zero": lambda chance: np.zeros((200, 3), np.int64),
     "uneven_norms": lambda chance: chance.integers(-9, 10, (900, 4)) * 10 ** chance.integers(0, 5, (900, 1)),
+    "edge_of_singles": lambda chance: 1293 + chance.integers(-2, 3, (500, 5)),
+    "beyond_singles": lambda chance: 2**11 + chance.integers(-2, 3, (500, 5)),
     "beyond_doubles": lambda chance: 2**29 + chance.integers(-2, 3, (500, 5)),
 }
 
@@ -58,6 +60,16 @@ def test_nodes_above_and_below_the_window_are_skipped():
     assert tree.search(probes, 3, same_label=False).verified < 0.3 * pairs
 
 
+@pytest.mark.parametrize(("n_labels", "same_label", "share"), [(500, True, 0.03), (1, False, 0)])
+def test_nodes_without_a_wanted_label_are_skipped_even_in_noise(n_labels, same_label, share):
+    chance = np.random.default_rng(3)
+    vectors = SHAPES["noise"](chance)
+    ids = np.arange(len(vectors))
+    probes = some_probes(chance, ids, ids % n_labels, vectors)
+    found = CoverTree.build(ids, ids % n_labels, vectors, 8).search(probes, 5, same_label)
+    assert found.verified <= share * len(probes.ids) * len(ids)
+
+
 def triples(table):
     for anchor, label, vector in table:
         if anchor % 10 == 0:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.cover_tree import CoverTree, Probes
 from martwright.llm.runtime import file_system, prepare
-from martwright.llm.vectors import as_matrix, in_blocks, is_usable, usual_length
+from martwright.llm.vectors import as_matrix, in_blocks, is_usable, usable_rows, usual_length
 from martwright.sources.scratch import materialize, scratch_location
 
 # A tree holds this many entries of vectors, and meets this many probes at a time.
@@ -91,14 +91,21 @@ def _search_trees(
                 yield pa.record_batch({"probe": numbers[held[0]], "id": found.ids[held], "score": found.scores[held]})
 
 
+def _scorable(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    """The rows whose vector is usable and within the score limit. As a SQL filter, each test would compute it anew."""
+    usable, matrix = usable_rows(batch["vector"], length)
+    return batch.take(np.flatnonzero(usable)[np.square(matrix, dtype=float).sum(axis=1) < SCORE_LIMIT])
+
+
 def plant_forest(
     candidates: DataFrame, length: int, tree_entries: int = TREE_ENTRIES, first_wave: int = FIRST_WAVE
 ) -> Forest:
-    """Index every row, where it lies. All have a long `vec_id` and `label`, and an integer `vector` of one length."""
+    """Index every row that can be scored, where it lies. All have a long `vec_id` and `label`, and a `vector`."""
     prepare(candidates.sparkSession)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in in_blocks(batches, max(tree_entries // max(length, 1), 1)):
+        scorable = (_scorable(batch, length) for batch in batches)
+        for block in in_blocks(scorable, max(tree_entries // max(length, 1), 1)):
             ids, labels = block["vec_id"].to_numpy(), block["label"].to_numpy()
             tree = CoverTree.build(ids, labels, as_matrix(block["vector"], length))
             yield pa.record_batch({"tree": [tree.to_bytes()]})
@@ -134,12 +141,11 @@ def mine_hard_negatives(
         is_anchor.alias("is_anchor"),
     )
     length = usual_length(labelled, F.col("vector"))
-    squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    candidates = labelled.where(is_usable(F.col("vector"), length) & (squared_norm < SCORE_LIMIT))
-    forest = plant_forest(candidates, length, tree_entries, first_wave)
+    forest = plant_forest(labelled, length, tree_entries, first_wave)
 
-    anchors = candidates.where("is_anchor").drop("is_anchor").withColumn("probe", F.monotonically_increasing_id())
-    anchors = materialize(anchors, "anchors")
+    squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    anchors = labelled.where(F.col("is_anchor") & is_usable(F.col("vector"), length) & (squared_norm < SCORE_LIMIT))
+    anchors = materialize(anchors.drop("is_anchor").withColumn("probe", F.monotonically_increasing_id()), "anchors")
     unbounded = anchors.withColumns({"lowest": F.lit(-SCORE_LIMIT), "highest": F.lit(SCORE_LIMIT)})
     low, high = (f"CAST(score AS decimal(20,0)) * {percent} / 100" for percent in percent_window)
     pairs = anchors.join(forest.search(unbounded, n_positives, same_label=True), "probe").selectExpr(

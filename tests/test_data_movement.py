@@ -2,12 +2,19 @@
 
 import io
 import re
-from contextlib import redirect_stdout
+from collections import defaultdict
+from contextlib import contextmanager, redirect_stdout
+from functools import partial
+from itertools import product
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from martwright.operators.joins import flag_keys, with_keys, without_keys
+from martwright.operators.key_sets import KeySet
 from martwright.sources import id_ranges
 from martwright.sources.id_ranges import Ids
+from martwright.sources.warehouse import Warehouse
 from tests.support import frame, rows, tiny_session
 
 
@@ -52,3 +59,43 @@ def test_ids_are_the_same_set_in_every_form(large_spark, monkeypatch, exceeded):
     assert rows(ids.outside(table)) == [(value,) for value in others]
     assert ids.ranges(100) == {None, -(2**63 // 100), -5, -1, 0, 3, 5, 2**63 // 100}
     assert ids.ranges(None) == {0}
+
+
+@contextmanager
+def _writes():
+    """The rows that a block writes, by the name of their table."""
+    written, write = defaultdict(list), DataFrameWriter.parquet
+
+    def noting(writer, path):
+        written[path.split("/")[-2]].append(writer._df)
+        write(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", noting)
+        yield written
+
+
+def _shuffles_of(column: str, *tables) -> int:
+    assert tables
+    return sum(column in columns for table in tables for columns in _exchanges(table))
+
+
+def test_corrections_and_removals_do_not_shuffle_the_rows_that_stay(large_spark):
+    prices = partial(frame, large_spark, "id long, price long")
+    with _writes() as written, Warehouse.temporary(large_spark).publishing() as draft:
+        draft.upsert("a", prices([(1, 10), (2, 20), (3, 30), (None, 40)]), "id")
+        draft.upsert("a", prices([(1, 11), (None, 41)]), "id")
+        doomed = prices([(2, 0), (None, 0)])
+        draft.remove("a", doomed, "id", Ids(doomed, "id"))
+    assert rows(draft["a"]) == [(None, 40), (None, 41), (1, 11), (3, 30)]
+    assert _shuffles_of("price", *written["a"]) == 0
+
+
+@pytest.mark.parametrize("key", ["id", "code", ["id", "code"], ["code", "id"]], ids=str)
+def test_a_key_set_answers_as_the_joins_do(large_spark, key):
+    table = frame(large_spark, "id long, code string", [*product([None, 0, 1, 1, 2], [None, "a", "b"])])
+    others = frame(large_spark, "id long, code string", [(1, "a"), (1, "a"), (2, None), (None, "a")])
+    keys = KeySet(others, key)
+    assert rows(keys.among(table)) == rows(with_keys(table, others, key))
+    assert rows(keys.outside(table)) == rows(without_keys(table, others, key))
+    assert rows(keys.flag(table, "found")) == rows(flag_keys(table, others, key, "found"))

@@ -2,20 +2,27 @@
 
 import io
 import re
-from collections import defaultdict
+from collections import ChainMap, defaultdict
 from contextlib import contextmanager, redirect_stdout
 from functools import partial
 from itertools import product
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from martwright.operators.joins import flag_keys, with_keys, without_keys
 from martwright.operators.key_sets import KeySet
+from martwright.plans import restatement
+from martwright.plans.load import Load, load_warehouse
+from martwright.plans.true_up import true_up
+from martwright.retail.facts import FACTS, PAYMENT_FACT
+from martwright.retail.feeds import ORDERS, ORDER_ITEMS, PAYMENTS, PRODUCTS, RETURNS, SHIPMENTS
 from martwright.sources import id_ranges
 from martwright.sources.id_ranges import Ids
 from martwright.sources.warehouse import Warehouse
-from tests.support import frame, rows, tiny_session
+from tests import shop
+from tests.support import Feeds, day, frame, rows, tiny_session
 
 
 def _session(spark):
@@ -99,3 +106,49 @@ def test_a_key_set_answers_as_the_joins_do(large_spark, key):
     assert rows(keys.among(table)) == rows(with_keys(table, others, key))
     assert rows(keys.outside(table)) == rows(without_keys(table, others, key))
     assert rows(keys.flag(table, "found")) == rows(flag_keys(table, others, key, "found"))
+
+
+def _shop(spark) -> Feeds:
+    """Two made-up sales. The first has two versions of its line, payment and parcel, a bad line and a return."""
+    feeds = Feeds(spark)
+    feeds.land_moves((1, "Ash", 0), (2, "Elm", 0))
+    feeds.land(PRODUCTS, "product_id product_name", (1, "Spade"))
+    feeds.land(ORDERS, shop.ORDER, *((n, n, day(2), 0, 0) for n in (1, 2)))
+    feeds.land(ORDER_ITEMS, shop.LINE, *((n, n, 1, None, 2, 10, 0, 0) for n in (1, 2, 1)), (3, 1, 1, None, 0, 1, 0, 0))
+    feeds.land(PAYMENTS, shop.PAYMENT, *((n, n, "SUCCESS", 20, day(3)) for n in (1, 2, 1)))
+    feeds.land(SHIPMENTS, shop.PARCEL, *((n, n, "SHIPPED", day(4), None, 1) for n in (1, 2, 1)))
+    feeds.land(RETURNS, shop.RETURN, (1, 1, "REQUESTED", 1, 0, day(6), None))
+    return feeds
+
+
+@pytest.fixture(scope="module")
+def loaded(large_spark):
+    """The shop's `warehouse`, its `tables` with the raw ones, and what the load has `written`. No test changes it."""
+    raw_tables, warehouse = _shop(large_spark).tables(), Warehouse.temporary(large_spark)
+    with _writes() as written:
+        load = Load(warehouse, raw_tables, day(10))
+        load.sales(FACTS, load.dimensions)
+    return SimpleNamespace(warehouse=warehouse, tables=ChainMap(warehouse, raw_tables), written=written)
+
+
+def _noting(monkeypatch, owner, name: str, note) -> list:
+    """Keep what `note` makes of the arguments of every call of a function."""
+    notes, function = [], getattr(owner, name)
+
+    def noting(*arguments):
+        notes.append(note(*arguments))
+        return function(*arguments)
+
+    monkeypatch.setattr(owner, name, noting)
+    return notes
+
+
+def test_a_true_up_reports_on_just_the_rows_that_can_differ(large_spark, monkeypatch):
+    raw_tables, warehouse = _shop(large_spark).tables(), Warehouse.temporary(large_spark)
+    load_warehouse(warehouse, raw_tables)
+    with warehouse.publishing() as draft:
+        draft.rewrite(PAYMENT_FACT.table, lambda stored: stored.where("payment_id = 1"))
+    compared = _noting(monkeypatch, restatement, "differences", lambda _, before, after: before.count() + after.count())
+    restated = true_up(warehouse, raw_tables, audit=False)
+    assert rows(restated, "table_name", "record_id", "change") == [(PAYMENT_FACT.table, 2, "ADDED")]
+    assert sum(compared) == 1

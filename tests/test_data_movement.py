@@ -152,3 +152,18 @@ def test_a_true_up_reports_on_just_the_rows_that_can_differ(large_spark, monkeyp
     restated = true_up(warehouse, raw_tables, audit=False)
     assert rows(restated, "table_name", "record_id", "change") == [(PAYMENT_FACT.table, 2, "ADDED")]
     assert sum(compared) == 1
+
+
+def test_opening_the_folders_of_a_years_loads_starts_no_job(spark):
+    session, context = _session(spark), spark.sparkContext
+    session.conf.unset("spark.sql.sources.parallelPartitionDiscovery.threshold")
+    session.conf.set(id_ranges.IDS_PER_RANGE, "1")
+    with Warehouse.temporary(session).publishing() as draft:
+        draft.append("a", session.range(0, 36, 1, 1), by="id")
+    context.setLocalProperty("spark.jobGroup.id", "opening")
+    try:
+        assert len(draft["a"].inputFiles()) == 36
+        session.range(0, 1, 1, 1).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("opening")) <= 1

@@ -100,7 +100,8 @@ class DerivedTables(Mapping[str, DataFrame]):
         return fact.candidates(rows, self, customers)
 
     def _derive(self, name: str, recipe: Callable[[], DataFrame]) -> DataFrame:
-        return materialize(recipe().drop(*SHARED_TABLES[name]), name) if name in SHARED_TABLES else recipe()
+        rows = recipe()
+        return materialize(rows.drop(*SHARED_TABLES[name]), name, compact=True) if name in SHARED_TABLES else rows
 
     def _ledger(self, feed: Feed) -> DataFrame:
         ledger = ledger_entries(feed_issues(feed, self[feed.raw], self), feed.name, instant(self._now))

@@ -167,3 +167,11 @@ def test_opening_the_folders_of_a_years_loads_starts_no_job(spark):
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     assert len(context.statusTracker().getJobIdsForGroup("opening")) <= 1
+
+
+def test_ids_and_times_that_count_up_are_stored_in_under_a_byte_each(large_spark):
+    warehouse = Warehouse.temporary(large_spark)
+    with warehouse.publishing() as draft:
+        draft.append("a", large_spark.range(0, 100_000, 1, 1).selectExpr("id", "timestamp_seconds(7 * id) AS at"))
+    assert warehouse.folder.size("a") < 200_000
+    assert rows(warehouse["a"], "count_if(unix_seconds(at) = 7 * id)") == [(100_000,)]

@@ -175,3 +175,16 @@ def test_ids_and_times_that_count_up_are_stored_in_under_a_byte_each(large_spark
         draft.append("a", large_spark.range(0, 100_000, 1, 1).selectExpr("id", "timestamp_seconds(7 * id) AS at"))
     assert warehouse.folder.size("a") < 200_000
     assert rows(warehouse["a"], "count_if(unix_seconds(at) = 7 * id)") == [(100_000,)]
+
+
+@pytest.mark.parametrize(("tasks", "ranges", "shuffles"), [(200, 3, 0), (200, 40, 1), (2000, 3, 1)])
+def test_rows_are_gathered_before_a_write_only_if_they_would_make_many_files(spark, tasks, ranges, shuffles):
+    session = tiny_session(spark, ids_per_range=1)
+    with Warehouse.temporary(session).publishing() as draft:
+        draft.append("a", session.range(0, ranges, 1, 1), by="id")
+        session.conf.set("spark.sql.adaptive.enabled", "true")
+        session.conf.set("spark.sql.shuffle.partitions", tasks)
+        with _writes() as written:
+            draft.append("b", session.range(0, 2, 1, 2), by="id")
+    assert _shuffles_of("id", *written["b"]) == shuffles
+    assert draft.table("b").ranges == {0, 1}

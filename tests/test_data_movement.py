@@ -16,8 +16,10 @@ from martwright.operators.key_sets import KeySet
 from martwright.plans import restatement
 from martwright.plans.load import Load, load_warehouse
 from martwright.plans.true_up import true_up
+from martwright.retail.dimensions import DIM_CUSTOMER
 from martwright.retail.facts import FACTS, PAYMENT_FACT
 from martwright.retail.feeds import ORDERS, ORDER_ITEMS, PAYMENTS, PRODUCTS, RETURNS, SHIPMENTS
+from martwright.retail.integrity import unresolved_keys
 from martwright.sources import id_ranges
 from martwright.sources.id_ranges import Ids
 from martwright.sources.warehouse import Warehouse
@@ -188,3 +190,10 @@ def test_rows_are_gathered_before_a_write_only_if_they_would_make_many_files(spa
             draft.append("b", session.range(0, 2, 1, 2), by="id")
     assert _shuffles_of("id", *written["b"]) == shuffles
     assert draft.table("b").ranges == {0, 1}
+
+
+def test_dimension_keys_are_verified_without_shuffling_the_facts(loaded):
+    one_left = loaded.tables[DIM_CUSTOMER].where("customer_id = 1")
+    broken = unresolved_keys(loaded.tables.new_child({DIM_CUSTOMER: one_left}))
+    assert rows(broken, "record_id", "constraint_name") == [(2, "fk_customer_sk")] * 4
+    assert not _exchanges(broken)

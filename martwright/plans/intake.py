@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 
 from martwright.functions.parsing import as_id
 from martwright.functions.times import instant
-from martwright.operators.joins import flag_keys, union_all
+from martwright.operators.joins import union_all
+from martwright.operators.key_sets import KeySet
 from martwright.operators.quality import RAW_ID, RECORD_ID, ledger_entries, rejections
 from martwright.operators.staging import REJECTED, own_issues
 from martwright.plans.ledger import append_entries, record_issues, resolve_order_warnings
@@ -143,7 +144,7 @@ def _with_waiting(
     """
     if not feed.parent:
         return rows.selectExpr("*", "true AS has_parent")
-    rows = flag_keys(rows, parents, feed.parent_key, "has_parent")
+    rows = KeySet(parents, feed.parent_key).flag(rows, "has_parent")
     if new_parents is None or feed.held not in draft:
         return rows
     return union_all([rows, draft.having(feed.held, Ids(new_parents, feed.parent_key))])
@@ -241,7 +242,7 @@ def check_and_stage_returns(
     issues = union_all([own_issues(landed.rows, RETURNS.record_id), sale_issues(standing, ledger)])
     refused = rejections(record_issues(draft, RETURNS, issues, now, records))
     rows = _with_waiting(draft, RETURNS, new.drop(REJECTED), standing.where("sold IS NOT NULL"), changed_items)
-    _admit(draft, RETURNS, _write_by_fate(draft, RETURNS, flag_keys(rows, refused, RAW_ID, REJECTED)), meanwhile)
+    _admit(draft, RETURNS, _write_by_fate(draft, RETURNS, KeySet(refused, RAW_ID).flag(rows, REJECTED)), meanwhile)
 
 
 def release_held(draft: Draft, feed: Feed, parents: DataFrame) -> None:

@@ -197,3 +197,8 @@ def test_dimension_keys_are_verified_without_shuffling_the_facts(loaded):
     broken = unresolved_keys(loaded.tables.new_child({DIM_CUSTOMER: one_left}))
     assert rows(broken, "record_id", "constraint_name") == [(2, "fk_customer_sk")] * 4
     assert not _exchanges(broken)
+
+
+@pytest.mark.parametrize("feed", [ORDER_ITEMS, PAYMENTS, SHIPMENTS, RETURNS], ids=lambda feed: feed.name)
+def test_children_are_staged_without_being_shuffled_to_their_parents(loaded, feed):
+    assert _shuffles_of("batch_id", *loaded.written[feed.staged]) == 0

@@ -16,7 +16,8 @@ from martwright.operators.key_sets import KeySet
 from martwright.plans import restatement
 from martwright.plans.load import Load, load_warehouse
 from martwright.plans.true_up import true_up
-from martwright.retail.dimensions import DIM_CUSTOMER
+from martwright.retail import daily
+from martwright.retail.dimensions import DIM_CUSTOMER, DIM_PRODUCT
 from martwright.retail.facts import FACTS, PAYMENT_FACT
 from martwright.retail.feeds import ORDERS, ORDER_ITEMS, PAYMENTS, PRODUCTS, RETURNS, SHIPMENTS
 from martwright.retail.integrity import unresolved_keys
@@ -202,3 +203,14 @@ def test_dimension_keys_are_verified_without_shuffling_the_facts(loaded):
 @pytest.mark.parametrize("feed", [ORDER_ITEMS, PAYMENTS, SHIPMENTS, RETURNS], ids=lambda feed: feed.name)
 def test_children_are_staged_without_being_shuffled_to_their_parents(loaded, feed):
     assert _shuffles_of("batch_id", *loaded.written[feed.staged]) == 0
+
+
+def test_a_backfill_ranks_only_the_records_with_several_versions(large_spark, monkeypatch):
+    feeds = Feeds(large_spark)
+    feeds.land(PRODUCTS, "product_id product_name", (1, "Spade"), (2, "Rake"))
+    feeds.today = 1
+    feeds.land(PRODUCTS, "product_id product_name", (1, "Shovel"))
+    ranked = _noting(monkeypatch, daily, "reigning_versions", lambda versions, key, _: rows(versions, key))
+    products = daily.DailyTables(feeds.tables(), None, day(0), None).dimension(DIM_PRODUCT)
+    assert rows(products, "product_name", "since") == [("Rake", day(1)), ("Shovel", day(2)), ("Spade", day(1))]
+    assert ranked == [[(1,), (1,)]]

@@ -16,9 +16,9 @@ from martwright.operators.key_sets import KeySet
 from martwright.plans import restatement
 from martwright.plans.load import Load, load_warehouse
 from martwright.plans.true_up import true_up
-from martwright.retail import daily
+from martwright.retail import audits, daily
 from martwright.retail.dimensions import DIM_CUSTOMER, DIM_PRODUCT
-from martwright.retail.facts import FACTS, PAYMENT_FACT
+from martwright.retail.facts import FACTS, PAYMENT_FACT, RETURN_FACT
 from martwright.retail.feeds import ORDERS, ORDER_ITEMS, PAYMENTS, PRODUCTS, RETURNS, SHIPMENTS
 from martwright.retail.integrity import unresolved_keys
 from martwright.sources import id_ranges
@@ -214,3 +214,11 @@ def test_a_backfill_ranks_only_the_records_with_several_versions(large_spark, mo
     products = daily.DailyTables(feeds.tables(), None, day(0), None).dimension(DIM_PRODUCT)
     assert rows(products, "product_name", "since") == [("Rake", day(1)), ("Shovel", day(2)), ("Spade", day(1))]
     assert ranked == [[(1,), (1,)]]
+
+
+def test_without_rejections_or_returns_the_content_checks_shuffle_nothing(loaded):
+    names = ORDER_ITEMS.ledger, RETURN_FACT.table
+    emptied = {name: loaded.tables[name].where("hash(*) = 0") for name in names}
+    failures = audits.content_failures(loaded.tables.new_child(emptied)).failures
+    assert not _exchanges(failures)
+    assert failures.isEmpty()

@@ -8,6 +8,7 @@ from martwright.functions.parsing import as_date, as_id, as_money, as_quantity,
 from martwright.functions.text import is_blank, literal
 from martwright.functions.times import seconds_between, utc_month
 from martwright.operators.joins import union_all
+from martwright.operators.key_sets import KeySet
 from martwright.operators.quality import RAW_ID, Action, negative, typed, unreadable, with_typed
 from martwright.operators.rollup import aggregate
 from martwright.retail.feeds import CUSTOMERS, FEEDS, ORDERS, PAYMENTS, RETURNS, SHIPMENTS, Feed
@@ -86,6 +87,8 @@ def rows_with_issues(
     ids = [feed.key, feed.parent_key] if feed.parent else [feed.key]
     raw = tables[feed.raw] if batch_id is None else tables[feed.raw].where(f"batch_id = {literal(batch_id)}")
     entries = tables[feed.ledger]
+    if not include_clean:
+        raw = KeySet(entries, RAW_ID).among(raw)
     report = raw.select("batch_id", RAW_ID, *ids).join(entries, RAW_ID, "left" if include_clean else "inner")
     return report.select("batch_id", RAW_ID, *ids, *entries.drop(RAW_ID).columns)
 

@@ -21,6 +21,7 @@ from martwright.retail.dimensions import DIM_CUSTOMER, DIM_PRODUCT
 from martwright.retail.facts import FACTS, PAYMENT_FACT, RETURN_FACT
 from martwright.retail.feeds import ORDERS, ORDER_ITEMS, PAYMENTS, PRODUCTS, RETURNS, SHIPMENTS
 from martwright.retail.integrity import unresolved_keys
+from martwright.retail.monitoring import rows_with_issues
 from martwright.sources import id_ranges
 from martwright.sources.id_ranges import Ids
 from martwright.sources.warehouse import Warehouse
@@ -222,3 +223,10 @@ def test_without_rejections_or_returns_the_content_checks_shuffle_nothing(loaded
     failures = audits.content_failures(loaded.tables.new_child(emptied)).failures
     assert not _exchanges(failures)
     assert failures.isEmpty()
+
+
+def test_listing_issues_shuffles_no_clean_row(loaded):
+    issues = rows_with_issues(loaded.tables, ORDER_ITEMS, include_clean=False)
+    assert rows(issues, "order_item_id", "issue_code") == [("3", "INVALID_QUANTITY")]
+    mended = {ORDER_ITEMS.ledger: loaded.tables[ORDER_ITEMS.ledger].where("record_id <> 3")}
+    assert not _exchanges(rows_with_issues(loaded.tables.new_child(mended), ORDER_ITEMS, include_clean=False))

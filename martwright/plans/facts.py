@@ -13,6 +13,7 @@ from martwright.errors import ConstraintViolation
 from martwright.functions.times import instant
 from martwright.operators.constraints import breaks_any, constraint_violations
 from martwright.operators.joins import lookup, union_all
+from martwright.operators.key_sets import KeySet
 from martwright.operators.merge import changed_rows
 from martwright.operators.point_in_time import Timeline
 from martwright.operators.rollup import aggregate
@@ -36,6 +37,7 @@ from martwright.retail.facts import (
     RETURN_FACT,
     SHIPMENT_FACT,
     Fact,
+    off_their_periods,
 )
 from martwright.session import concurrently
 from martwright.sources.id_ranges import ALL, Ids, Scope, onward
@@ -193,19 +195,22 @@ def rekey_facts(draft: Draft, now: datetime) -> DataFrame:
     Fact keys and measures stay as they are. The result has one row per move: `source_table`, `record_id`,
     `customer_id`, `previous_customer_sk` and `customer_sk`.
     """
-    customers = Timeline(draft[DIM_CUSTOMER], "customer_id")
+    before, customers = draft.snapshot(), Timeline(draft[DIM_CUSTOMER], "customer_id")
 
     def with_covering_period(fact: Fact) -> DataFrame:
-        rows = draft[fact.table].withColumnRenamed("customer_sk", "previous_customer_sk")
+        rows = before[fact.table].withColumnRenamed("customer_sk", "previous_customer_sk")
         if fact.event_time:
-            return customers.attach(rows, fact.event_time, ["customer_sk"])
-        sold = with_covering_period(ITEM_FACT).select("order_item_id", "customer_id", "customer_sk")
-        return lookup(rows, sold, ["order_item_id", "customer_id"])
-
-    def move(fact: Fact, rows: DataFrame) -> DataFrame:
-        moved = rows.where("customer_sk <> previous_customer_sk")
+            stale = Ids.stored(off_their_periods(before[fact.table], customers.periods, fact.event_time), "customer_id")
+            return customers.attach(stale.among(rows), fact.event_time, ["customer_sk"])
+        sold = KeySet(rows, "order_item_id").among(before[ITEM_FACT.table].drop("customer_sk"))
+        sold = customers.attach(sold, ITEM_FACT.event_time, ["customer_sk"])
+        line = ["order_item_id", "customer_id"]
+        return lookup(rows, sold.select(*line, "customer_sk"), line)
+
+    def move(fact: Fact) -> DataFrame:
+        moved = with_covering_period(fact).where("customer_sk <> previous_customer_sk")
         moved = moved.withColumn(fact.merge.stamps.changed, F.expr(instant(now)))
         stored = draft.upsert(fact.table, moved, fact.merge.key)
         return fact.records(stored, "customer_id", "previous_customer_sk", "customer_sk")
 
-    return union_all(concurrently(draft.spark, [partial(move, fact, with_covering_period(fact)) for fact in FACTS]))
+    return union_all(concurrently(draft.spark, [partial(move, fact) for fact in FACTS]))

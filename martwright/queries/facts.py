@@ -154,15 +154,23 @@ def rekey_facts_after_repair(spark: SparkSession, input_folder: str, cutoff: dat
     """The fact rows that late repairs move to another customer period, with the starts of the old and new one."""
     warehouse = incremented_warehouse(spark, input_folder, cutoff)
     unrepaired = warehouse[DIM_CUSTOMER]
-    tables = DerivedTables.of(spark, input_folder).given({DIM_CUSTOMER: unrepaired})
+    stored = {DIM_CUSTOMER: unrepaired}
+    tables = DerivedTables.of(spark, input_folder).given(stored)
     with warehouse.publishing() as draft:
         repair = partial(drain_queue, draft, CUSTOMERS.staged, utc_now())
 
         def store(fact: Fact) -> None:
             merge_fact(draft, fact, tables.candidates(fact), utc_now())
+            stored[fact.table] = draft[fact.table]
+
+        def store_all() -> None:
+            """Returns and orders are built from the stored facts before them, so that none is derived twice."""
+            concurrently(spark, (partial(store, fact) for fact in (ITEM_FACT, PAYMENT_FACT, SHIPMENT_FACT)))
+            store(RETURN_FACT)
+            store(ORDER_FACT)
 
         fit_ranges(draft, ORDERS, tables[ORDERS.raw])
-        concurrently(spark, [repair, *(partial(store, fact) for fact in FACTS)])
+        concurrently(spark, [repair, store_all])
         moves = rekey_facts(draft, utc_now())
     old = unrepaired.selectExpr("customer_sk AS previous_customer_sk", "valid_from AS old_valid_from")
     new = warehouse[DIM_CUSTOMER].selectExpr("customer_sk", "valid_from AS new_valid_from")

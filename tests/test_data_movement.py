@@ -13,7 +13,9 @@ from pyspark.sql import DataFrameWriter
 
 from martwright.operators.joins import flag_keys, with_keys, without_keys
 from martwright.operators.key_sets import KeySet
+from martwright.operators.point_in_time import Timeline
 from martwright.plans import restatement
+from martwright.plans.facts import rekey_facts
 from martwright.plans.load import Load, load_warehouse
 from martwright.plans.true_up import true_up
 from martwright.retail import audits, daily
@@ -230,3 +232,14 @@ def test_listing_issues_shuffles_no_clean_row(loaded):
     assert rows(issues, "order_item_id", "issue_code") == [("3", "INVALID_QUANTITY")]
     mended = {ORDER_ITEMS.ledger: loaded.tables[ORDER_ITEMS.ledger].where("record_id <> 3")}
     assert not _exchanges(rows_with_issues(loaded.tables.new_child(mended), ORDER_ITEMS, include_clean=False))
+
+
+def test_rekeying_looks_up_only_the_rows_of_customers_who_have_one_off_its_period(loaded, monkeypatch):
+    periods = loaded.tables[DIM_CUSTOMER]
+    renumbered = periods.selectExpr("if(customer_id = 1, 9L, customer_sk) AS customer_sk", "* EXCEPT (customer_sk)")
+    looked_up = _noting(monkeypatch, Timeline, "attach", lambda _, events, *__: rows(events, "customer_id"))
+    with pytest.raises(InterruptedError), loaded.warehouse.publishing() as draft:
+        draft.replace(DIM_CUSTOMER, renumbered)
+        assert rows(rekey_facts(draft, day(11)), "record_id", "previous_customer_sk", "customer_sk") == [(1, 1, 9)] * 5
+        raise InterruptedError("The other tests still need the old keys.")
+    assert looked_up == [[(1,)]] * 5

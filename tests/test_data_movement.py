@@ -18,7 +18,7 @@ from martwright.plans import restatement
 from martwright.plans.facts import rekey_facts
 from martwright.plans.load import Load, load_warehouse
 from martwright.plans.true_up import true_up
-from martwright.retail import audits, daily
+from martwright.retail import audits, daily, facts
 from martwright.retail.dimensions import DIM_CUSTOMER, DIM_PRODUCT
 from martwright.retail.facts import FACTS, PAYMENT_FACT, RETURN_FACT
 from martwright.retail.feeds import ORDERS, ORDER_ITEMS, PAYMENTS, PRODUCTS, RETURNS, SHIPMENTS
@@ -243,3 +243,10 @@ def test_rekeying_looks_up_only_the_rows_of_customers_who_have_one_off_its_perio
         assert rows(rekey_facts(draft, day(11)), "record_id", "previous_customer_sk", "customer_sk") == [(1, 1, 9)] * 5
         raise InterruptedError("The other tests still need the old keys.")
     assert looked_up == [[(1,)]] * 5
+
+
+def test_returns_are_joined_to_their_own_lines_only(loaded, monkeypatch):
+    joined = _noting(monkeypatch, facts, "lookup", lambda _, sold, key: rows(sold, key))
+    returns = RETURN_FACT.candidates(loaded.tables[RETURNS.staged], loaded.tables, None)
+    assert rows(returns, "return_id", "order_id") == [(1, 1)]
+    assert joined == [[(1,)]]

@@ -11,6 +11,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from martwright.operators.constraints import Unique
 from martwright.operators.joins import flag_keys, with_keys, without_keys
 from martwright.operators.key_sets import KeySet
 from martwright.operators.point_in_time import Timeline
@@ -250,3 +251,10 @@ def test_returns_are_joined_to_their_own_lines_only(loaded, monkeypatch):
     returns = RETURN_FACT.candidates(loaded.tables[RETURNS.staged], loaded.tables, None)
     assert rows(returns, "return_id", "order_id") == [(1, 1)]
     assert joined == [[(1,)]]
+
+
+def test_rows_with_a_repeated_id_are_fetched_without_a_shuffle(large_spark):
+    table = frame(large_spark, "id long, price long", [(1, 10), (1, 11), (2, 20), (None, 30), (None, 31)])
+    offenders = Unique("uq_id", "id").offenders(table, {})
+    assert rows(offenders) == [(1, 10), (1, 11)]
+    assert not _exchanges(offenders)

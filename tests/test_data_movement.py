@@ -10,6 +10,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from martwright.operators.constraints import Unique
 from martwright.operators.joins import flag_keys, with_keys, without_keys
@@ -21,7 +22,7 @@ from martwright.plans.load import Load, load_warehouse
 from martwright.plans.true_up import true_up
 from martwright.retail import audits, daily, facts
 from martwright.retail.dimensions import DIM_CUSTOMER, DIM_PRODUCT
-from martwright.retail.facts import FACTS, PAYMENT_FACT, RETURN_FACT
+from martwright.retail.facts import FACTS, ITEM_FACT, PAYMENT_FACT, RETURN_FACT
 from martwright.retail.feeds import ORDERS, ORDER_ITEMS, PAYMENTS, PRODUCTS, RETURNS, SHIPMENTS
 from martwright.retail.integrity import unresolved_keys
 from martwright.retail.monitoring import rows_with_issues
@@ -258,3 +259,20 @@ def test_rows_with_a_repeated_id_are_fetched_without_a_shuffle(large_spark):
     offenders = Unique("uq_id", "id").offenders(table, {})
     assert rows(offenders) == [(1, 10), (1, 11)]
     assert not _exchanges(offenders)
+
+
+def _assert_only_repeats_are_ranked(loaded, monkeypatch, fact) -> None:
+    """Record 1 has versions 1 and 3, and gets a newer one whose order is unknown. Record 2 has version 2 alone."""
+    staged = loaded.tables[fact.versions]
+    stray = staged.where("raw_record_id = 3").withColumns({"raw_record_id": F.lit(9), "order_id": F.lit(9)})
+    ranked = _noting(monkeypatch, facts, "latest_version", lambda versions, *_: rows(versions, "raw_record_id"))
+    customers = Timeline(loaded.tables[DIM_CUSTOMER], "customer_id")
+    candidates = fact.candidates(staged.union(stray), loaded.tables, customers)
+    assert rows(candidates, fact.feed.key, fact.source) == [(1, 3), (2, 2)]
+    assert ranked == [[(1,), (3,)]]
+
+
+def test_lines_are_ranked_only_if_they_repeat_and_are_not_shuffled_once_they_have_their_order(loaded, monkeypatch):
+    _assert_only_repeats_are_ranked(loaded, monkeypatch, ITEM_FACT)
+    (lines,) = loaded.written[ITEM_FACT.table]
+    assert not any({"unit_price", "customer_sk"} <= columns for columns in _exchanges(lines))

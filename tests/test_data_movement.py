@@ -276,3 +276,9 @@ def test_lines_are_ranked_only_if_they_repeat_and_are_not_shuffled_once_they_hav
     _assert_only_repeats_are_ranked(loaded, monkeypatch, ITEM_FACT)
     (lines,) = loaded.written[ITEM_FACT.table]
     assert not any({"unit_price", "customer_sk"} <= columns for columns in _exchanges(lines))
+
+
+def test_the_order_audit_shuffles_the_stored_measures_once(loaded):
+    results = audits.order_suite(loaded.tables)
+    assert _shuffles_of("net_cash_after_refunds", results) == 1
+    assert rows(results, "status") == [("PASS",)] * 10

@@ -282,3 +282,10 @@ def test_the_order_audit_shuffles_the_stored_measures_once(loaded):
     results = audits.order_suite(loaded.tables)
     assert _shuffles_of("net_cash_after_refunds", results) == 1
     assert rows(results, "status") == [("PASS",)] * 10
+
+
+def test_references_are_audited_without_shuffling_them(loaded):
+    unpaid = {PAYMENTS.raw: loaded.tables[PAYMENTS.raw].where("payment_id = '1'")}
+    failures = audits.reference_failures(loaded.tables.new_child(unpaid)).failures
+    assert rows(failures) == [(13, "payments", 2)]
+    assert [_shuffles_of(column, failures) for column in ("order_id", "customer_sk", "raw_record_id")] == [0, 0, 0]

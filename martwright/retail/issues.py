@@ -9,6 +9,7 @@ from martwright.functions.parsing import as_id, unrounded
 from martwright.functions.text import cleaned, upper_cased
 from martwright.functions.times import instant
 from martwright.operators.joins import lookup, union_all, without_keys
+from martwright.operators.key_sets import KeySet
 from martwright.operators.quality import (
     RAW_ID,
     Action,
@@ -133,8 +134,15 @@ def new_duplicate_orders(new: DataFrame, earlier: DataFrame | None) -> DataFrame
 
 
 def lines_without_landed_order(lines: DataFrame, landed_orders: DataFrame) -> DataFrame:
-    """The checked lines for which no order, valid or not, was sent under the same trimmed text."""
-    return without_keys(with_order_text(lines), with_order_text(landed_orders), "order_text")
+    """The checked lines for which no order, valid or not, was sent under the same trimmed text.
+
+    Ids that are written plainly are equal as texts if they are as numbers, so only the others are joined as texts.
+    """
+    number = "try_cast(order_text AS bigint)"
+    plain_id = f"if(order_text = string({number}), {number}, NULL) AS _plain_id"
+    lines, orders = (with_order_text(rows).selectExpr("*", plain_id) for rows in (lines, landed_orders))
+    doubtful = KeySet(orders, "_plain_id").outside(lines).drop("_plain_id")
+    return without_keys(doubtful, orders.where("_plain_id IS NULL"), "order_text")
 
 
 def order_warnings(feed: Feed, rows: DataFrame, landed_orders: DataFrame | None, now: datetime) -> DataFrame:

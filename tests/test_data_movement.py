@@ -20,7 +20,7 @@ from martwright.plans import restatement
 from martwright.plans.facts import rekey_facts
 from martwright.plans.load import Load, load_warehouse
 from martwright.plans.true_up import true_up
-from martwright.retail import audits, daily, facts
+from martwright.retail import audits, daily, facts, issues
 from martwright.retail.dimensions import DIM_CUSTOMER, DIM_PRODUCT
 from martwright.retail.facts import FACTS, ITEM_FACT, PAYMENT_FACT, RETURN_FACT
 from martwright.retail.feeds import ORDERS, ORDER_ITEMS, PAYMENTS, PRODUCTS, RETURNS, SHIPMENTS
@@ -230,8 +230,8 @@ def test_without_rejections_or_returns_the_content_checks_shuffle_nothing(loaded
 
 
 def test_listing_issues_shuffles_no_clean_row(loaded):
-    issues = rows_with_issues(loaded.tables, ORDER_ITEMS, include_clean=False)
-    assert rows(issues, "order_item_id", "issue_code") == [("3", "INVALID_QUANTITY")]
+    listed = rows_with_issues(loaded.tables, ORDER_ITEMS, include_clean=False)
+    assert rows(listed, "order_item_id", "issue_code") == [("3", "INVALID_QUANTITY")]
     mended = {ORDER_ITEMS.ledger: loaded.tables[ORDER_ITEMS.ledger].where("record_id <> 3")}
     assert not _exchanges(rows_with_issues(loaded.tables.new_child(mended), ORDER_ITEMS, include_clean=False))
 
@@ -289,3 +289,12 @@ def test_references_are_audited_without_shuffling_them(loaded):
     failures = audits.reference_failures(loaded.tables.new_child(unpaid)).failures
     assert rows(failures) == [(13, "payments", 2)]
     assert [_shuffles_of(column, failures) for column in ("order_id", "customer_sk", "raw_record_id")] == [0, 0, 0]
+
+
+def test_only_lines_that_no_plain_order_id_settles_are_compared_as_text(large_spark, monkeypatch):
+    sent = partial(frame, large_spark, "sent_order_id string")
+    orders = sent((text,) for text in (" 1", "02", "x"))
+    lines = sent((text,) for text in ("1 ", "01", "2", "02", "3", "x", "y", " "))
+    compared = _noting(monkeypatch, issues, "without_keys", lambda doubtful, *_: doubtful.count())
+    assert rows(issues.lines_without_landed_order(lines, orders), "order_text") == [("01",), ("2",), ("3",), ("y",)]
+    assert compared == [6]

@@ -21,7 +21,7 @@ from martwright.plans.facts import rekey_facts
 from martwright.plans.load import Load, load_warehouse
 from martwright.plans.true_up import true_up
 from martwright.retail import audits, daily, facts, issues
-from martwright.retail.dimensions import DIM_CUSTOMER, DIM_PRODUCT
+from martwright.retail.dimensions import DIM_CUSTOMER, DIM_PRODUCT, ORDERS_CURRENT
 from martwright.retail.facts import FACTS, ITEM_FACT, PAYMENT_FACT, RETURN_FACT
 from martwright.retail.feeds import ORDERS, ORDER_ITEMS, PAYMENTS, PRODUCTS, RETURNS, SHIPMENTS
 from martwright.retail.integrity import unresolved_keys
@@ -298,3 +298,20 @@ def test_only_lines_that_no_plain_order_id_settles_are_compared_as_text(large_sp
     compared = _noting(monkeypatch, issues, "without_keys", lambda doubtful, *_: doubtful.count())
     assert rows(issues.lines_without_landed_order(lines, orders), "order_text") == [("01",), ("2",), ("3",), ("y",)]
     assert compared == [6]
+
+
+@pytest.mark.parametrize(
+    ("table", "column", "value", "checks"),
+    [
+        (PAYMENT_FACT.table, "payment_created_at", "NULL", [7]),
+        (PAYMENT_FACT.table, "payment_created_at", "timestamp_seconds(0)", [7]),
+        (ITEM_FACT.table, "customer_sk", "1", [6]),
+        (ORDERS_CURRENT, "customer_id", "1", [6, 7, 8]),
+    ],
+)
+def test_only_doubtful_customers_rows_are_audited_one_by_one(loaded, monkeypatch, table, column, value, checks):
+    damaged = loaded.tables[table].withColumn(column, F.expr(f"if(order_id = 2, {value}, {column})"))
+    audited = _noting(monkeypatch, audits, "_with_order_and_period", lambda events, _: rows(events, "record_id"))
+    failures = audits.customer_key_failures(loaded.tables.new_child({table: damaged})).failures
+    assert rows(failures, "check_id", "record_id") == [(check, 2) for check in checks]
+    assert audited == [[(2,)] * 3]

@@ -315,3 +315,7 @@ def test_only_doubtful_customers_rows_are_audited_one_by_one(loaded, monkeypatch
     failures = audits.customer_key_failures(loaded.tables.new_child({table: damaged})).failures
     assert rows(failures, "check_id", "record_id") == [(check, 2) for check in checks]
     assert audited == [[(2,)] * 3]
+
+
+def test_payments_are_ranked_only_if_they_repeat(loaded, monkeypatch):
+    _assert_only_repeats_are_ranked(loaded, monkeypatch, PAYMENT_FACT)

@@ -22,7 +22,7 @@ from martwright.plans.load import Load, load_warehouse
 from martwright.plans.true_up import true_up
 from martwright.retail import audits, daily, facts, issues
 from martwright.retail.dimensions import DIM_CUSTOMER, DIM_PRODUCT, ORDERS_CURRENT
-from martwright.retail.facts import FACTS, ITEM_FACT, PAYMENT_FACT, RETURN_FACT
+from martwright.retail.facts import FACTS, ITEM_FACT, PAYMENT_FACT, RETURN_FACT, SHIPMENT_FACT
 from martwright.retail.feeds import ORDERS, ORDER_ITEMS, PAYMENTS, PRODUCTS, RETURNS, SHIPMENTS
 from martwright.retail.integrity import unresolved_keys
 from martwright.retail.monitoring import rows_with_issues
@@ -319,3 +319,7 @@ def test_only_doubtful_customers_rows_are_audited_one_by_one(loaded, monkeypatch
 
 def test_payments_are_ranked_only_if_they_repeat(loaded, monkeypatch):
     _assert_only_repeats_are_ranked(loaded, monkeypatch, PAYMENT_FACT)
+
+
+def test_parcels_are_ranked_only_if_they_repeat(loaded, monkeypatch):
+    _assert_only_repeats_are_ranked(loaded, monkeypatch, SHIPMENT_FACT)

@@ -23,7 +23,7 @@ from martwright.plans.true_up import true_up
 from martwright.retail import audits, daily, facts, issues
 from martwright.retail.dimensions import DIM_CUSTOMER, DIM_PRODUCT, ORDERS_CURRENT
 from martwright.retail.facts import FACTS, ITEM_FACT, PAYMENT_FACT, RETURN_FACT, SHIPMENT_FACT
-from martwright.retail.feeds import ORDERS, ORDER_ITEMS, PAYMENTS, PRODUCTS, RETURNS, SHIPMENTS
+from martwright.retail.feeds import ORDERS, ORDER_ITEMS, PAYMENTS, PRODUCTS, RETURNS, SHIPMENTS, open_input
 from martwright.retail.integrity import unresolved_keys
 from martwright.retail.monitoring import rows_with_issues
 from martwright.sources import id_ranges
@@ -323,3 +323,16 @@ def test_payments_are_ranked_only_if_they_repeat(loaded, monkeypatch):
 
 def test_parcels_are_ranked_only_if_they_repeat(loaded, monkeypatch):
     _assert_only_repeats_are_ranked(loaded, monkeypatch, SHIPMENT_FACT)
+
+
+def test_a_small_file_gets_a_small_bloom_filter(large_spark):
+    warehouse = Warehouse.temporary(large_spark)
+    with warehouse.publishing() as draft:
+        draft.append("a", large_spark.range(0, 10, 1, 1), by="id")
+    assert warehouse.folder.size("a") < 10_000
+
+
+def test_feeds_are_read_in_small_shares_unless_the_caller_has_chosen_a_size(spark):
+    plain, chosen, share = spark.newSession(), spark.newSession(), "spark.sql.files.maxPartitionBytes"
+    chosen.conf.set(share, "1g")
+    assert [open_input(session, "unread").spark.conf.get(share) for session in (plain, chosen)] == ["32m", "1g"]

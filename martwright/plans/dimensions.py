@@ -34,6 +34,6 @@ def refresh_dimension(draft: Draft, dimension: OverwrittenDimension, now: dateti
         _merge(draft, dimension, draft.having(staged, ids), draft.having(dimension.table, ids), now)
 
 
-def merge_current_orders(draft: Draft, versions: DataFrame) -> None:
+def merge_current_orders(draft: Draft, versions: DataFrame, row_id: str | None = None) -> None:
     """Let order versions take the place of the stored ones that they outrank. They may come in any order."""
-    draft.keep_latest(ORDERS_CURRENT, versions, "order_id", ORDER_RANK)
+    draft.keep_latest(ORDERS_CURRENT, versions, "order_id", ORDER_RANK, row_id)

@@ -100,6 +100,7 @@ def pending_changes(draft: Draft, fact: Fact, now: datetime) -> DataFrame | None
     """The rows that a refresh has to write, or None if none of the fact's inputs has changed since the last.
 
     Only the records that a change can reach are computed again. The result is the same as that of merging in all.
+    Of many records, only those that are stored already are shuffled to be compared.
     """
     changes = take_changes(draft, fact.table, [fact.versions, *UPSTREAM[fact]])
     if not changes:
@@ -110,7 +111,13 @@ def pending_changes(draft: Draft, fact: Fact, now: datetime) -> DataFrame | None
         records = Ids.stored(union_all(rows.select(key) for rows in concurrently(draft.spark, ways)), key)
     orders = orders_of(draft, fact, records)
     stored = stored_rows(draft, fact, records, orders) if fact.table in draft else None
-    return changed_rows(candidate_rows(draft, fact, records, orders), stored, fact.merge, now)
+    candidates = candidate_rows(draft, fact, records, orders)
+    # Orders leave their rollup partitioned by their key, so comparing them takes no further shuffle.
+    if stored is None or fact is ORDER_FACT or records.are_few():
+        return changed_rows(candidates, stored, fact.merge, now)
+    known = KeySet(stored, fact.feed.key)
+    inserted = changed_rows(known.outside(candidates), None, fact.merge, now)
+    return changed_rows(known.among(candidates), stored, fact.merge, now).unionByName(inserted)
 
 
 def orders_of(tables: Tables, fact: Fact, records: Scope) -> Scope:

@@ -235,8 +235,8 @@ def check_and_stage_returns(
         touched = [new.where("order_item_id IS NOT NULL"), *([] if changed_items is None else [changed_items])]
         lines = Ids(union_all(rows.select("order_item_id") for rows in touched), "order_item_id")
         items = sold_lines(draft, lines)
-    standing = standing_of_lines(draft, lines, items).drop("return_reason")
-    standing = materialize(standing, "return_standing", compact=True)
+    unjudged = "refund_amount", "return_reason", "completed_at", "source_system", "batch_id", "ingested_at"
+    standing = materialize(standing_of_lines(draft, lines, items).drop(*unjudged), "return_standing", compact=True)
     records = onward(lines, standing, RETURNS.key)
     ledger = draft.near(RETURNS.ledger, records.named(RECORD_ID)) if RETURNS.ledger in draft else None
     issues = union_all([own_issues(landed.rows, RETURNS.record_id), sale_issues(standing, ledger)])

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators.joins import union_all
+from martwright.operators.quality import RAW_ID
 from martwright.plans import customers
 from martwright.plans.dimensions import merge_current_orders, refresh_dimension
 from martwright.plans.facts import UPSTREAM, refresh_fact
@@ -51,7 +52,7 @@ def arrivals_of(draft: Draft, feed: Feed, raw_tables: Mapping[str, DataFrame]) -
 
 def _refresh_current_orders(draft: Draft) -> None:
     if changes := take_changes(draft, ORDERS_CURRENT, [ORDERS.staged]):
-        merge_current_orders(draft, changes.rows[ORDERS.staged])
+        merge_current_orders(draft, changes.rows[ORDERS.staged], row_id=RAW_ID)
 
 
 @dataclass(frozen=True)

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -9,7 +10,7 @@ from martwright.functions.parsing import as_id, unrounded
 from martwright.functions.text import cleaned, upper_cased
 from martwright.functions.times import instant
 from martwright.operators.joins import lookup, union_all, without_keys
-from martwright.operators.key_sets import KeySet
+from martwright.operators.key_sets import KeySet, repeated_ids
 from martwright.operators.quality import (
     RAW_ID,
     Action,
@@ -31,6 +32,7 @@ from martwright.operators.running_limits import over_limit
 from martwright.operators.staging import REJECTED, without_rejected
 from martwright.operators.versions import latest_version
 from martwright.retail.feeds import FEEDS, ORDER_ITEMS, ORDERS, RETURNS, Feed
+from martwright.session import concurrently
 from martwright.sources.scratch import materialize
 
 DUPLICATE_ORDER = Issue("order_id", "DUPLICATE_ORDER_ID", Action.FLAG)
@@ -124,13 +126,29 @@ def with_order_text(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", f"{cleaned(sent('order_id'))} AS order_text").where("order_text IS NOT NULL")
 
 
+def _with_plain_id(rows: DataFrame) -> DataFrame:
+    """The rows `with_order_text`, and with that as the number `_plain_id` if it is written plainly."""
+    number = "try_cast(order_text AS bigint)"
+    return with_order_text(rows).selectExpr("*", f"if(order_text = string({number}), {number}, NULL) AS _plain_id")
+
+
 def new_duplicate_orders(new: DataFrame, earlier: DataFrame | None) -> DataFrame:
-    """The duplicate warnings that checked orders bring: on themselves, and on an earlier row that stood alone."""
+    """The duplicate warnings that checked orders bring: on themselves, and on an earlier row that stood alone.
+
+    Ids that are written plainly are counted as numbers, so only the other rows are shuffled.
+    """
     new = new.selectExpr("*", "true AS is_new")
-    orders = with_order_text(new if earlier is None else union_all([new, earlier]))
-    counts = aggregate(orders, "order_text", {"n_rows": "count(*)", "n_new": "count(is_new)"})
-    repeated = lookup(orders, counts.where("n_rows > 1 AND n_new > 0"), "order_text")
-    return DUPLICATE_ORDER.on_checked(repeated.where("is_new OR n_rows - n_new = 1"), ORDERS.record_id)
+    orders = _with_plain_id(new if earlier is None else union_all([new, earlier]))
+    plain, others = orders.where("_plain_id IS NOT NULL"), orders.where("_plain_id IS NULL")
+    repeated = repeated_ids(plain, "_plain_id").among(plain)
+    warned = [repeated.where("is_new")]
+    if earlier is not None:
+        warned_before = repeated_ids(plain.where("is_new IS NULL"), "_plain_id")
+        warned.append(warned_before.outside(repeated.where("is_new IS NULL")))
+    counts = aggregate(others, "order_text", {"n_rows": "count(*)", "n_new": "count(is_new)"})
+    others = lookup(others, counts.where("n_rows > 1 AND n_new > 0"), "order_text")
+    warned.append(others.where("is_new OR n_rows - n_new = 1"))
+    return DUPLICATE_ORDER.on_checked(union_all(warned), ORDERS.record_id)
 
 
 def lines_without_landed_order(lines: DataFrame, landed_orders: DataFrame) -> DataFrame:
@@ -138,9 +156,7 @@ def lines_without_landed_order(lines: DataFrame, landed_orders: DataFrame) -> Da
 
     Ids that are written plainly are equal as texts if they are as numbers, so only the others are joined as texts.
     """
-    number = "try_cast(order_text AS bigint)"
-    plain_id = f"if(order_text = string({number}), {number}, NULL) AS _plain_id"
-    lines, orders = (with_order_text(rows).selectExpr("*", plain_id) for rows in (lines, landed_orders))
+    lines, orders = _with_plain_id(lines), _with_plain_id(landed_orders)
     doubtful = KeySet(orders, "_plain_id").outside(lines).drop("_plain_id")
     return without_keys(doubtful, orders.where("_plain_id IS NULL"), "order_text")
 
@@ -164,10 +180,10 @@ def order_warnings(feed: Feed, rows: DataFrame, landed_orders: DataFrame | None,
 
 def return_standing(returns: DataFrame, versions: DataFrame, items: DataFrame) -> DataFrame:
     """Checked returns with the quantity `sold` of their line, and whether each `is_newest` among its `versions`."""
-    newest = aggregate(versions, "return_id", {"_newest": f"max({RAW_ID})"})
-    ranked = lookup(returns, newest, "return_id", "left").selectExpr("*", f"{RAW_ID} <=> _newest AS is_newest")
-    sales = items.selectExpr("order_item_id", "quantity AS sold")
-    return lookup(ranked.drop("_newest"), sales, "order_item_id", "left")
+    newest = aggregate(versions.where("return_id IS NOT NULL"), "return_id", {RAW_ID: f"max({RAW_ID})"})
+    rank = partial(KeySet(newest, RAW_ID).flag, returns, "is_newest")
+    ranked, sales = concurrently(returns.sparkSession, [rank, partial(KeySet(returns, "order_item_id").among, items)])
+    return lookup(ranked, sales.selectExpr("order_item_id", "quantity AS sold"), "order_item_id", "left")
 
 
 def sale_issues(standing: DataFrame, ledger: DataFrame | None) -> DataFrame:

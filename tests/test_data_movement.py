@@ -12,17 +12,19 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from martwright.operators import key_sets
 from martwright.operators.constraints import Unique
-from martwright.operators.joins import flag_keys, with_keys, without_keys
+from martwright.operators.joins import flag_keys, lookup, with_keys, without_keys
 from martwright.operators.key_sets import KeySet
 from martwright.operators.point_in_time import Timeline
+from martwright.plans import facts as fact_plans
 from martwright.plans import restatement
 from martwright.plans.facts import rekey_facts
 from martwright.plans.load import Load, load_warehouse
 from martwright.plans.true_up import true_up
 from martwright.retail import audits, daily, facts, issues
 from martwright.retail.dimensions import DIM_CUSTOMER, DIM_PRODUCT, ORDERS_CURRENT
-from martwright.retail.facts import FACTS, ITEM_FACT, PAYMENT_FACT, RETURN_FACT, SHIPMENT_FACT
+from martwright.retail.facts import FACTS, ITEM_FACT, ORDER_FACT, PAYMENT_FACT, RETURN_FACT, SHIPMENT_FACT
 from martwright.retail.feeds import ORDERS, ORDER_ITEMS, PAYMENTS, PRODUCTS, RETURNS, SHIPMENTS, open_input
 from martwright.retail.integrity import unresolved_keys
 from martwright.retail.monitoring import rows_with_issues
@@ -336,3 +338,81 @@ def test_feeds_are_read_in_small_shares_unless_the_caller_has_chosen_a_size(spar
     plain, chosen, share = spark.newSession(), spark.newSession(), "spark.sql.files.maxPartitionBytes"
     chosen.conf.set(share, "1g")
     assert [open_input(session, "unread").spark.conf.get(share) for session in (plain, chosen)] == ["32m", "1g"]
+
+
+def test_lines_are_not_shuffled_to_their_products(loaded):
+    shuffled = [columns for table in loaded.written[ITEM_FACT.table] for columns in _exchanges(table)]
+    assert shuffled
+    assert not any("product_sk" in columns and "order_item_id" not in columns for columns in shuffled)
+
+
+def test_a_fact_is_read_in_business_terms_without_being_shuffled(loaded):
+    read = facts.in_business_terms(ORDER_FACT, loaded.tables[ORDER_FACT.table], loaded.tables)
+    assert rows(read, "order_id", "customer_valid_from") == [(1, day(0)), (2, day(0))]
+    assert _shuffles_of("order_id", read) == 0
+
+
+def test_only_what_ranks_them_is_shuffled_to_find_the_current_orders(loaded):
+    assert _shuffles_of("shipping_amount", *loaded.written[ORDERS_CURRENT]) == 0
+
+
+def test_a_version_that_comes_twice_or_shares_its_row_id_is_kept_once(large_spark):
+    versions = partial(frame, large_spark, "id long, price long, row long")
+    with Warehouse.temporary(large_spark).publishing() as draft:
+        draft.keep_latest("a", versions([(1, 9, 7), (1, 9, 7), (2, 5, 7), (2, 6, None)]), "id", ["price"], "row")
+        draft.keep_latest("a", versions([(1, 8, 8), (3, 1, 9), (None, 1, 10), (None, 2, 11)]), "id", ["price"], "row")
+    assert rows(draft["a"]) == [(None, 2, 11), (1, 9, 7), (2, 6, None), (3, 1, 9)]
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("case", ["packed", "repeated id", "too large", "empty"])
+def test_looking_up_a_value_answers_as_the_join_does(large_spark, monkeypatch, how, case):
+    known = [None, 2**63 - 1, 63, 0, 5, -1, -64, -65, 64, -(2**63)]
+    prices = [(value, price) for price, value in enumerate(known)] + [(7, None)] + [(5, 99)] * (case == "repeated id")
+    if case == "too large":
+        monkeypatch.setattr(key_sets, "PACKED_BYTES", 100)
+    table = frame(large_spark, "id long, price long", [] if case == "empty" else prices)
+    sales = frame(large_spark, "sale long, id long", enumerate([*known, 5, 7, 1, 62, -2, 128, 1 - 2**63]))
+    found = key_sets.lookup_value(sales, table, "id", "price", how)
+    assert found.columns == ["sale", "id", "price"]
+    assert rows(found) == rows(lookup(sales, table, "id", how))
+    assert _shuffles_of("sale", found) == (case in ("repeated id", "too large"))
+
+
+def test_neighbouring_ids_are_counted_apart(large_spark):
+    counts = [(None, 2), (-(2**63), 1), (-17, 3), (-16, 1), (-1, 2), (0, 1), (15, 300), (16, 1), (2**63 - 1, 2)]
+    table = frame(large_spark, "id long", [(value,) for value, count in counts for _ in range(count)])
+    assert rows(id_ranges.id_counts(table, "id")) == counts
+
+
+def test_only_orders_without_a_plain_id_are_shuffled_to_find_duplicates(large_spark, monkeypatch):
+    sent = partial(frame, large_spark, "raw_record_id long, order_id long, sent_order_id string")
+    earlier = sent([(1, 1, "1"), (2, 2, "2"), (3, 2, "2"), (4, 3, "03"), (5, 4, "4"), (6, 6, "6"), (7, 6, "6")])
+    new = sent([(11, 1, " 1"), (12, 2, "2"), (13, 3, "03"), (14, 3, "3"), (15, 5, "5"), (16, 5, "5"), (17, None, "")])
+    joined = _noting(monkeypatch, issues, "lookup", lambda orders, *_: rows(orders, "raw_record_id"))
+    warned = issues.new_duplicate_orders(new, earlier)
+    assert rows(warned, "raw_record_id") == [(number,) for number in (1, 4, 11, 12, 13, 15, 16)]
+    assert joined == [[(4,), (13,)]]
+
+
+def test_returns_are_judged_in_one_shuffle_with_their_own_lines_only(loaded, monkeypatch):
+    joined = _noting(monkeypatch, issues, "lookup", lambda _, sales, key, how: rows(sales, key))
+    returns = loaded.tables[RETURNS.landed]
+    standing = issues.return_standing(returns, returns, loaded.tables[ITEM_FACT.table])
+    assert rows(standing, "return_id", "is_newest", "sold") == [(1, True, 2)]
+    assert joined == [[(1,)]]
+    assert _shuffles_of("requested_at", standing) == 1
+
+
+def test_of_many_records_only_the_stored_ones_are_compared(large_spark, loaded, monkeypatch):
+    monkeypatch.setattr(id_ranges, "LISTED_IDS", 1)
+    sent = (1, 1, "SUCCESS", 20, day(3)), (2, 1, "FAILED", 20, day(3)), (3, 2, "SUCCESS", 20, day(3))
+    versions = PAYMENTS.typed_rows(_shop(large_spark).land(PAYMENTS, shop.PAYMENT, *sent))
+    compared = _noting(monkeypatch, fact_plans, "changed_rows", lambda source, stored, *_: (source, stored))
+    with pytest.raises(InterruptedError), loaded.warehouse.publishing() as draft:
+        draft.append(PAYMENTS.staged, versions)
+        changes = fact_plans.pending_changes(draft, PAYMENT_FACT, day(11))
+        raise InterruptedError("The other tests still need the old payments.")
+    written = rows(changes, "payment_id", "payment_fact_sk", "previous_order_id", "loaded_at", "updated_at")
+    assert written == [(2, 2, 2, day(10), day(11)), (3, 6, None, day(11), day(11))]
+    assert [rows(source, "payment_id") for source, stored in compared if stored is not None] == [[(1,), (2,)]]
